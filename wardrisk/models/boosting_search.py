@@ -1,0 +1,126 @@
+"""Held-out scores for hundreds of boosting candidates.
+
+Candidates that differ only in their number of trees are stages of one fit. The remaining fits are spread over the
+cluster in one of two ways, which give identical trees:
+
+* If the binned rows are small enough to broadcast, the fits are the tasks. Histograms of deep trees would be far
+  larger than such a table, so moving the rows once is much cheaper than summing histograms at every level.
+* Otherwise the rows stay where they are and batches of fits share passes, as for any other boosted model.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wardrisk.models.base import TrainingSet
+from wardrisk.models.boosting import BoostedTrees, add_trees, bin_block, class_sizes, prior_log_odds, training_rows
+from wardrisk.models.gradient_trees import GradientTreeGrowth, GrowthRule, histograms, log_loss_derivatives
+from wardrisk.models.numerics import expit
+from wardrisk.models.trees import Binning, Tree
+from wardrisk.operators.blocks import Block
+from wardrisk.workspace import materialize
+
+# The most binned rows to broadcast. A task works with about 25 times as much memory.
+MAX_BROADCAST_BYTES = 16 << 20
+
+SCORE_SCHEMA = "candidate int, fold int, label int, probability double"
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One fit without one fold. ``stages`` lists the (trees, candidate) at which it is scored, rising."""
+
+    rule: GrowthRule
+    max_bins: int
+    fold: int
+    stages: tuple[tuple[int, int], ...]
+
+
+def boosted_fold_scores(
+    candidates: Sequence[BoostedTrees], data: TrainingSet, n_folds: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """(candidate, fold, label, probability) for every row and candidate, which is a position in ``candidates``."""
+    families = defaultdict(list)
+    for number, candidate in enumerate(candidates):
+        families[candidate.rule, candidate.max_bins].append((candidate.trees, number))
+    fits = [_Fit(*shared, fold, tuple(sorted(stages))) for shared, stages in families.items() for fold in range(n_folds)]
+    fits.sort(key=lambda fit: -fit.rule.depth)
+
+    bytes_per_row = (len(data.features) + 4) * len({fit.max_bins for fit in fits})
+    if data.blocks.n_rows * bytes_per_row <= max_broadcast_bytes:
+        return _scores_by_fit(fits, data)
+    return _scores_by_block(fits, candidates, data)
+
+
+def _scores_by_block(fits: Sequence[_Fit], candidates: Sequence[BoostedTrees], data: TrainingSet) -> DataFrame:
+    models = BoostedTrees.fit_together([(candidates[fit.stages[-1][1]], fit.fold) for fit in fits], data)
+    fitted = [(fit, model.start, model.trees) for fit, model in zip(fits, models)]
+    binnings = {fit.max_bins: model.binning for fit, model in zip(fits, models)}
+
+    def score(block: Block) -> Iterator[dict]:
+        binned = {max_bins: bin_block(block, binning) for max_bins, binning in binnings.items()}
+        for fit, start, trees in fitted:
+            yield from _stage_scores(binned[fit.max_bins], fit, start, trees)
+
+    return materialize(data.blocks.to_frame(score, SCORE_SCHEMA))
+
+
+def _scores_by_fit(fits: Sequence[_Fit], data: TrainingSet) -> DataFrame:
+    spark = data.df.sparkSession
+    tables = {}
+    for max_bins in {fit.max_bins for fit in fits}:
+        binning = Binning.fit(data.blocks, max_bins)
+        blocks = data.blocks.rdd.map(partial(bin_block, binning=binning)).collect()
+        tables[max_bins] = binning, {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+    shared = spark.sparkContext.broadcast(tables)
+
+    def run_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit in (fits[number] for number in batch["id"].to_pylist()):
+                binning, rows = shared.value[fit.max_bins]
+                yield from map(pa.record_batch, _stage_scores(rows, fit, *_boost_in_task(rows, fit, binning)))
+
+    try:
+        return materialize(spark.range(len(fits), numPartitions=len(fits)).mapInArrow(run_fits, SCORE_SCHEMA))
+    finally:
+        shared.destroy()
+
+
+def _boost_in_task(rows: Block, fit: _Fit, binning: Binning) -> tuple[float, list[Tree]]:
+    training = training_rows(rows, fit.fold)
+    bins, labels, rule = rows["bins"][training], rows["y"][training], fit.rule
+    cells = bins + binning.offsets[:-1]
+    leaves_suffice = not (rule.second_order or rule.min_hessian or rule.max_leaves)
+    start = prior_log_odds(class_sizes(labels))
+    margins, trees = np.full(len(labels), start), []
+    for _ in range(fit.stages[-1][0]):
+        gradients, hessians = log_loss_derivatives(margins, labels, len(rows["y"]))
+        summed = [gradients] if leaves_suffice else [gradients, hessians]
+        growth, nodes = GradientTreeGrowth(rule, binning), np.zeros(len(labels), np.intp)
+        while len(growth.wanted):
+            places = growth.tree.places_among(growth.wanted, nodes)
+            growth.absorb(histograms(cells, summed, places, (len(growth.wanted), binning.offsets[-1])))
+            nodes = growth.tree.descend(bins, nodes)
+        tree, _ = growth.finish(np.bincount(nodes, hessians, len(growth.tree)) if leaves_suffice else None)
+        margins = margins + tree.value.take(nodes)
+        trees.append(tree)
+    return start, trees
+
+
+def _stage_scores(rows: Block, fit: _Fit, start: float, trees: Sequence[Tree]) -> Iterator[dict[str, np.ndarray]]:
+    held_out = rows["fold"] == fit.fold
+    bins, labels = rows["bins"][held_out], rows["y"][held_out].astype(np.int32)
+    margins, n_added = np.full(len(labels), start), 0
+    for n_trees, candidate in fit.stages:
+        margins, n_added = add_trees(margins, trees[n_added:n_trees], bins), n_trees
+        yield {
+            "candidate": np.full_like(labels, candidate),
+            "fold": np.full_like(labels, fit.fold),
+            "label": labels,
+            "probability": expit(margins),
+        }

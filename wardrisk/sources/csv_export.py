@@ -1,0 +1,36 @@
+"""CSV files with a header, for handing tables and reports to other tools without loss."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
+
+from wardrisk.functions.sql_text import quoted
+from wardrisk.sources.stored import StoredTable
+
+# RFC 4180 quoting, with nothing trimmed and only an empty field meaning null.
+DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Text may hold line breaks, so a file is read by one task. This keeps the files small enough for that.
+ROWS_PER_FILE = 2_000_000
+
+
+class CsvExport(StoredTable):
+    """An export that each write replaces. NaN and empty text are written as empty fields and read as null."""
+
+    def write_sorted(self, df: DataFrame, *order: str | Column) -> DataFrame:
+        """Export with the rows in order within each file, and across the files in name order."""
+        return self.write(df.orderBy(*order))
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        blanked = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
+        columns = [f"{blanked.get(kind, '{}').format(quoted(name))} AS {quoted(name)}" for name, kind in df.dtypes]
+        df.selectExpr(*columns).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        return self.folder.spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardrisk.functions.sql_text import quoted
+from wardrisk.operators.short_tasks import prepare_worker
 from wardrisk.workspace import ship_package
 
 # "key", "x" (rows by features, NaN for a gap) and whatever else an algorithm keeps per row.
@@ -126,11 +127,7 @@ class Blocks:
         """One pass: every block's summary, combined. The size of a summary must not grow with the rows."""
         if self.n_rows == 0:
             raise ValueError("there are no rows to learn from")
-        summaries = self.rdd.map(summarize)
-        if self._n_partitions <= FAN_IN:
-            result = summaries.reduce(combine)
-        else:
-            result = _reduce_in_stages(summaries, combine, self._n_partitions)
+        result = _reduce_in_stages(self.rdd.map(summarize), combine, self._n_partitions)
         self._free_replaced()
         return result
 
@@ -157,6 +154,7 @@ def _reduce_in_stages(values: RDD[T], combine: Callable[[T, T], T], n_parts: int
     """A tree reduction that always combines in partition order, so that floating-point sums repeat."""
 
     def fold_partition(number: int, part: Iterator[T]) -> Iterator[tuple[int, T]]:
+        prepare_worker()
         for first in part:
             yield number, reduce(combine, part, first)
 

@@ -1,0 +1,29 @@
+"""Keeping a reused Python worker quick when it runs hundreds of short tasks in a row. Results are not affected.
+
+Two pauses each outlast a pass over small blocks. After every task the worker collects garbage, walking all the
+objects of its imported modules. And unless ``spark.python.unix.domain.socket.enabled`` is set, it talks to its
+executor over loopback TCP, where small messages wait some 40 ms for a delayed acknowledgement.
+"""
+
+import gc
+import socket
+from contextlib import suppress
+from functools import cache
+
+_NO_WAITING = [getattr(socket, name) for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)]
+
+
+def prepare_worker() -> None:
+    """Call at the start of a task, before reading its input."""
+    for connection in _settle_worker():
+        for option in _NO_WAITING:
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, option, 1)
+
+
+@cache
+def _settle_worker() -> list[socket.socket]:
+    """Once per process: exempt what exists so far from garbage collection, and find the open TCP connections."""
+    sockets = [each for each in gc.get_objects() if type(each) is socket.socket]
+    gc.freeze()
+    return [each for each in sockets if each.family in (socket.AF_INET, socket.AF_INET6)]

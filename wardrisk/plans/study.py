@@ -1,7 +1,5 @@
 """The study itself, from the hospital's tables to the leaderboard. Run again on the same output, a job resumes."""
 
-from importlib.resources import files
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,9 @@ from wardrisk.sources.csv_export import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.studies.definition import Study
+from wardrisk.studies.examples import HEART_FAILURE
 from wardrisk.studies.pancreatitis import STUDY
 
-EXAMPLE_STUDY = files("wardrisk.studies") / "heart_failure.json"
-
 
 def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick each adult pancreatitis patient's first eligible stay, add baseline creatinine and store the cohort."""
@@ -40,7 +37,7 @@ def run_configured_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study_file: str | None = None
 ) -> DataFrame:
     """Build and export the feature table of the study in a JSON file, by default the heart failure example."""
-    study = _read_study(spark, study_file) if study_file else Study.from_json(EXAMPLE_STUDY.read_text())
+    study = _read_study(spark, study_file) if study_file else HEART_FAILURE
     return _export_features(StudyRun(spark, data_dir, output_dir, study))
 
 

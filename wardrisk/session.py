@@ -7,15 +7,25 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These take effect only when a session starts, and affect speed alone.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Shortens each of the many small jobs of a model fit.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the stays and events seen, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(app_name: str = "wardrisk", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle partitions are left to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | (settings or {}))
     return apply_defaults(builder.getOrCreate())
 
 

@@ -33,3 +33,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def tiny_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -46,7 +46,7 @@ def test_each_pair_is_judged_on_its_own_rows(spark):
     x[:, 2] = np.concatenate([np.full(100, 0.1), rng.normal(size=100)])
     x[99:101, 3] = 1, 2
 
-    table = pairwise_correlations(cases_table(spark, x), "stay_id", ["f0", "f1", "f2", "f3"])
+    table = pairwise_correlations(cases_table(spark, x), ["f0", "f1", "f2", "f3"])
     pairs = {(row.column_a, row.column_b): (row.n_pairs, row.correlation) for row in table.collect()}
     assert pairs["f0", "f1"] == (100, pytest.approx(np.corrcoef(x[:100, 0], x[:100, 1])[0, 1], abs=1e-7))
     assert pairs["f0", "f2"] == (100, None)

@@ -8,9 +8,9 @@ import pytest
 from tests.by_hand import cases_table, columns_of
 from tests.support import assert_same_rows, by_key, pair_auc
 from wardrisk.estimators import ColumnRoles
-from wardrisk.models import BoostedTrees, Logistic
+from wardrisk.models import BoostedTrees, Logistic, boosting_passes
 from wardrisk.models.base import TrainingSet
-from wardrisk.models.boosting_search import boosted_fold_scores
+from wardrisk.models.boosting import staged_fold_scores
 from wardrisk.models.tuning import grid_search
 from wardrisk.operators.sampling import assign_folds
 
@@ -41,16 +41,19 @@ def test_the_search_finds_the_planted_winner_with_the_score_of_separate_fits(dat
         assert row.cv_auc == pytest.approx(one_fold_at_a_time(replace(winner, trees=row.trees, depth=row.depth), data.df))
 
 
-def test_broadcast_and_distributed_fits_are_identical(data):
+def test_branches_grown_in_tasks_equal_those_grown_from_histograms(data, monkeypatch):
     candidates = [
         BoostedTrees(trees=2, depth=4, min_leaf=5),
         BoostedTrees(trees=5, depth=4, min_leaf=5),
         BoostedTrees(trees=3, depth=3, second_order=True, l2=1.0, min_hessian=1.0, max_bins=4),
         BoostedTrees(trees=3, depth=4, max_leaves=4),
+        BoostedTrees(trees=3, depth=6, second_order=True, l2=1.0, min_hessian=1.0),
     ]
-    distributed = boosted_fold_scores(candidates, data, N_FOLDS, max_broadcast_bytes=0)
-    assert distributed.count() == 4 * 600
-    assert_same_rows(boosted_fold_scores(candidates, data, N_FOLDS), distributed, tolerance=0)
+    from_the_root = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
+    assert len(from_the_root) == 5 * 600
+    for branch_rows in (200, 0):
+        monkeypatch.setattr(boosting_passes, "BRANCH_ROWS", branch_rows)
+        assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), from_the_root, tolerance=0)
 
 
 def test_ties_go_to_the_lower_settings_in_the_given_order(data):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.estimators import ColumnRoles, Fitted, Learner, require_features
-from wardrisk.operators.blocks import Block, Blocks, feature_array, to_matrix
+from wardrisk.functions.arrays import feature_array, to_matrix
+from wardrisk.operators.blocks import Block, Blocks, Summary
 from wardrisk.operators.metrics import predicted_class
 from wardrisk.workspace import ship_package
 
 # In place of a held-out fold: fit on every row.
 NO_FOLD = -1
 
+# Models by the classifier and the held-out fold that they were fitted with.
+type FittedFolds = dict[tuple[Classifier, int], RiskModel]
+
 
 def draw_rows(df: DataFrame, key: str, features: Sequence[str], n_rows: int, seed: int) -> np.ndarray:
     """The features of a fixed number of rows, picked by a seeded hash of their key."""
@@ -29,15 +34,15 @@ def draw_rows(df: DataFrame, key: str, features: Sequence[str], n_rows: int, see
 class TrainingSet:
     """Labelled rows, checked and cached once for any number of fits. Use it in a ``with`` statement.
 
-    Its blocks hold "x", the label "y" and, if the table has one, the "fold".
+    Its blocks hold "x", the label "y" and the "fold", which is 0 if the table has none.
     """
 
     def __init__(self, df: DataFrame, roles: ColumnRoles) -> None:
         self.df = df
         self.roles = roles
         self.features = roles.features(df)
-        fold = {"fold": "fold"} if "fold" in df.columns else {}
-        self.blocks = Blocks.of(df, roles.key, self.features, y=roles.label, **fold)
+        with_fold = df if "fold" in df.columns else df.withColumn("fold", F.lit(0))
+        self.blocks = Blocks.of(with_fold, roles.key, self.features, y=roles.label, fold="fold")
         try:
             self._check()
         except ValueError:
@@ -57,10 +62,10 @@ class TrainingSet:
         return draw_rows(self.df, self.roles.key, self.features, n_rows, seed)
 
     def _check(self) -> None:
-        def faults(block: Block) -> tuple[np.ndarray, int]:
-            return (~np.isfinite(block["x"])).sum(axis=0), np.isin(block["y"], (0, 1), invert=True).sum()
+        def faults(block: Block) -> Summary:
+            return {"gaps": (~np.isfinite(block["x"])).sum(axis=0), "labels": (~np.isin(block["y"], (0, 1))).sum()}
 
-        gaps, bad_labels = self.blocks.total(faults)
+        gaps, bad_labels = self.blocks.total(faults).values()
         if bad_labels:
             raise ValueError(f"{self.roles.label} must be 0 or 1 in every row")
         if gaps.any():
@@ -104,18 +109,23 @@ class Classifier(Learner):
     def fit_on(self, data: TrainingSet) -> RiskModel:
         """Fit on all rows of a training set."""
 
-    @classmethod
-    def fit_together(cls, fits: Sequence[tuple[Classifier, int]], data: TrainingSet) -> list[RiskModel]:
-        """One model per (classifier of this kind, held-out fold). Kinds whose fits can share passes override it."""
+    def fit_without(self, folds: Sequence[int], data: TrainingSet) -> list[RiskModel]:
+        """One model per held-out fold. Classifiers whose folds can share passes override it."""
         models = []
-        for classifier, fold in fits:
-            if fold == NO_FOLD:
-                models.append(classifier.fit_on(data))
-            else:
-                with data.without_fold(fold) as remaining:
-                    models.append(classifier.fit_on(remaining))
+        for fold in folds:
+            with nullcontext(data) if fold == NO_FOLD else data.without_fold(fold) as remaining:
+                models.append(self.fit_on(remaining))
         return models
 
+    @classmethod
+    def fit_together(cls, classifiers: Sequence[Classifier], folds: Sequence[int], data: TrainingSet) -> FittedFolds:
+        """Each classifier of this kind without each fold. Kinds whose settings can share passes too override it."""
+        return {
+            (classifier, fold): model
+            for classifier in classifiers
+            for fold, model in zip(folds, classifier.fit_without(folds, data))
+        }
+
     def _fit(self, df: DataFrame) -> RiskModel:
         with TrainingSet(df, self.roles) as data:
             return self.fit_on(data)

@@ -1,33 +1,33 @@
-"""Gradient-boosted trees on log loss, trained over distributed blocks.
+"""Gradient-boosted trees on log loss.
 
-Features are binned once, to a byte each. Every level of a tree is then one pass in which the blocks report
-histograms, whose size depends on nodes and bins but not on rows. Any number of fits, with different settings or
-held-out folds, advance in the same passes.
+MLlib's ``GBTClassifier`` has neither second-order splits nor Newton leaf values, and fits one model at a time.
+Here features are binned once, to a byte each, and fits with different settings or held-out folds share passes.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, fields
-from functools import partial
-from itertools import count
-from typing import NamedTuple
+from dataclasses import astuple, dataclass, replace
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from wardrisk.concurrency import run_concurrently
 from wardrisk.functions.numbers import sigmoid
-from wardrisk.models.base import NO_FOLD, Classifier, RiskModel, TrainingSet
-from wardrisk.models.gradient_trees import GradientTreeGrowth, GrowthRule, histograms, log_loss_derivatives
-from wardrisk.models.trees import MAX_BINS, Binning, Tree, TreeModel
-from wardrisk.operators.blocks import Block
+from wardrisk.models.base import NO_FOLD, Classifier, FittedFolds, RiskModel, TrainingSet
+from wardrisk.models.boosting_passes import MIN_BRANCH_LEVELS, boost
+from wardrisk.models.gradient_trees import FullTrees, GrowthRules
+from wardrisk.models.numerics import expit
+from wardrisk.models.trees import MAX_BINS, Binning, TreeModel
+from wardrisk.operators.blocks import Block, Summary
 
-# Limits on the fits that share passes: the histograms that a block reports, and the margins kept per row.
-HISTOGRAM_BYTES_PER_PASS = 16 << 20
-FITS_PER_PASS = 32
+MAX_DEPTH = 12
 
-# Finished trees travel with each pass until they are added to the cached margins.
-PASSES_PER_UPDATE = 12
+# Limits on the fits that share passes: the margins that a block keeps, and the histograms that it reports.
+MARGIN_BYTES_PER_BLOCK = 8 << 20
+HISTOGRAM_BYTES_PER_PASS = 48 << 20
 
 
 @dataclass(eq=False)
@@ -36,8 +36,8 @@ class BoostedTrees(Classifier):
 
     Splits maximise the gain in ``G^2 / rows``, as in classic gradient boosting (Friedman, 2001), or with
     ``second_order`` in ``G^2 / (H + l2)`` (Chen and Guestrin, 2016). Each child needs ``min_leaf`` rows and
-    ``min_hessian``. With ``max_leaves``, the best leaf is split first until there are that many (Ke et al., 2017).
-    Every tree sees all rows and features, so nothing is random.
+    ``min_hessian``. The best leaf is split first, until there are ``max_leaves`` (Ke et al., 2017). Every tree
+    sees all rows and features, so nothing is random.
     """
 
     trees: int = 100
@@ -47,166 +47,109 @@ class BoostedTrees(Classifier):
     second_order: bool = False
     l2: float = 0.0
     min_hessian: float = 0.0
-    max_leaves: int | None = None
+    max_leaves: int = 2**MAX_DEPTH
     max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if min(self.trees, self.depth, self.min_leaf) < 1:
-            raise ValueError("trees, depth and min_leaf must be at least 1")
-
-    @property
-    def rule(self) -> GrowthRule:
-        return GrowthRule(**{setting.name: getattr(self, setting.name) for setting in fields(GrowthRule)})
+        if min(self.trees, self.depth, self.min_leaf, self.max_leaves) < 1:
+            raise ValueError("trees, depth, min_leaf and max_leaves must be at least 1")
+        if self.depth > MAX_DEPTH:
+            raise ValueError(f"boosted trees may be at most {MAX_DEPTH} deep")
 
     def fit_on(self, data: TrainingSet) -> RiskModel:
-        return self.fit_together([(self, NO_FOLD)], data)[0]
+        return self.fit_together([self], [NO_FOLD], data)[self, NO_FOLD]
 
     @classmethod
-    def fit_together(cls, fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet) -> list[RiskModel]:
-        binnings = {bins: Binning.fit(data.blocks, bins) for bins in {settings.max_bins for settings, _ in fits}}
-        folds = [fold for _, fold in fits]
-        counts = data.blocks.total(lambda block: [class_sizes(block["y"][training_rows(block, fold)]) for fold in folds])
-        runs = [
-            _Run(settings, fold, binnings[settings.max_bins], prior_log_odds(sizes))
-            for (settings, fold), sizes in zip(fits, counts)
-        ]
-        for batch in _batches(runs):
-            _boost(batch, data)
-        return [BoostedModel(data.features, run.binning, run.start, run.trees, run.gains) for run in runs]
+    def fit_together(cls, classifiers: Sequence[BoostedTrees], folds: Sequence[int], data: TrainingSet) -> FittedFolds:
+        binnings = {bins: Binning.fit(data.blocks, bins) for bins in {each.max_bins for each in classifiers}}
+
+        def fit_batch(batch: Sequence[tuple[BoostedTrees, int]]) -> FittedFolds:
+            return dict(zip(batch, _fit_batch(batch, data, binnings[batch[0][0].max_bins])))
+
+        batches = _batches(list(product(classifiers, folds)), data, binnings)
+        return dict(ChainMap(*run_concurrently(data.df.sparkSession, fit_batch, batches)))
 
 
 @dataclass(eq=False)
 class BoostedModel(TreeModel):
     start: float
-    trees: list[Tree]
+    trees: FullTrees
     gains: np.ndarray
 
+    def staged_margins(self, x: np.ndarray) -> np.ndarray:
+        """Trees by rows: the log-odds after the first tree, after the first two, and so on."""
+        return self.start + np.cumsum(self.trees.predict(self.binning.apply(x)), axis=0)
+
     def _impurity_decrease(self) -> np.ndarray:
         return self.gains
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
-        binning, start, trees = self.binning, self.start, self.trees
-        margin = self._score_batches(df, lambda x: add_trees(np.full(len(x), start), trees, binning.apply(x)))
-        return df.withColumn("probability", sigmoid(margin))
-
-
-def add_trees(margins: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    return sum((tree.predict(bins) for tree in trees), margins)
-
-
-def training_rows(block: Block, held_out: int) -> np.ndarray:
-    return np.ones(len(block["y"]), bool) if held_out == NO_FOLD else block["fold"] != held_out
+        return df.withColumn("probability", sigmoid(self._score_batches(df, lambda x: self.staged_margins(x)[-1])))
 
 
-def class_sizes(labels: np.ndarray) -> np.ndarray:
-    return np.bincount(labels.astype(np.intp), minlength=2)
+def staged_fold_scores(candidates: Sequence[BoostedTrees], data: TrainingSet, n_folds: int) -> DataFrame:
+    """(candidate, fold, label, probability): each row's score by each candidate, fitted without the row's fold.
 
-
-def prior_log_odds(sizes: np.ndarray) -> float:
-    """Finite even if a class is absent."""
-    negatives, positives = np.maximum(sizes, 1e-6)
-    return float(np.log(positives / negatives))
-
-
-def bin_block(block: Block, binning: Binning) -> Block:
-    """The byte-sized form in which the rows are kept while boosting."""
-    kept = {name: block[name].astype(np.int16) for name in ("y", "fold") if name in block}
-    return kept | {"bins": binning.apply(block["x"])}
-
-
-@dataclass
-class _Run:
-    """One fit in progress. The cached margins include its first ``n_cached`` trees."""
-
-    settings: BoostedTrees
-    held_out: int
-    binning: Binning
-    start: float
-    trees: list[Tree] = field(default_factory=list)
-    n_cached: int = 0
-
-    def __post_init__(self) -> None:
-        self.gains = np.zeros(len(self.binning.cuts))
-        self.growth = GradientTreeGrowth(self.settings.rule, self.binning)
-
-    @property
-    def is_done(self) -> bool:
-        return len(self.trees) == self.settings.trees
-
-    @property
-    def histogram_bytes(self) -> int:
-        """At its widest level: three doubles per cell, for half of the nodes."""
-        return 24 * int(self.binning.offsets[-1]) << max(self.settings.depth - 2, 0)
-
-    def absorb(self, found: np.ndarray) -> None:
-        self.growth.absorb(found)
-        if not len(self.growth.wanted):
-            tree, gains = self.growth.finish()
-            self.trees.append(tree)
-            self.gains += gains
-            self.growth = GradientTreeGrowth(self.growth.rule, self.binning)
-
-
-class _Request(NamedTuple):
-    """What one run asks of the blocks in a pass."""
-
-    run: int
-    held_out: int
-    uncached_trees: list[Tree]
-    growing: Tree
-    wanted: np.ndarray
-
-
-def _batches(runs: Sequence[_Run]) -> Iterator[list[_Run]]:
-    """Runs that can share passes: the same binning, within the limits of a pass."""
-    batch: list[_Run] = []
-    for run in sorted(runs, key=lambda run: (run.settings.max_bins, run.settings.depth)):
-        too_large = sum(each.histogram_bytes for each in [*batch, run]) > HISTOGRAM_BYTES_PER_PASS
-        if batch and (too_large or len(batch) == FITS_PER_PASS or run.binning is not batch[0].binning):
-            yield batch
-            batch = []
-        batch.append(run)
-    yield batch
-
-
-def _boost(runs: Sequence[_Run], data: TrainingSet) -> None:
-    binning, starts = runs[0].binning, np.array([run.start for run in runs])
+    Candidates that differ only in their number of trees are stages of one fit.
+    """
+    stages_by_family = defaultdict(list)
+    for number, candidate in enumerate(candidates):
+        stages_by_family[astuple(replace(candidate, trees=1))].append((candidate.trees, number))
+    stages_by_fit = {candidates[max(stages)[1]]: stages for stages in stages_by_family.values()}
+    fitted = BoostedTrees.fit_together(list(stages_by_fit), range(n_folds), data)
+    models = [(model, fold, stages_by_fit[longest]) for (longest, fold), model in fitted.items()]
+
+    def score(block: Block) -> Iterator[dict]:
+        for model, fold, stages in models:
+            held_out = block["fold"] == fold
+            margins, labels = model.staged_margins(block["x"][held_out]), block["y"][held_out].astype(np.int32)
+            for n_trees, candidate in stages:
+                names = {"candidate": np.full_like(labels, candidate), "fold": np.full_like(labels, fold)}
+                yield names | {"label": labels, "probability": expit(margins[n_trees - 1])}
+
+    return data.blocks.to_frame(score, "candidate int, fold int, label int, probability double")
+
+
+def _batches(
+    fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binnings: dict[int, Binning]
+) -> Iterator[Sequence[tuple[BoostedTrees, int]]]:
+    """Fits that can share passes: the same bins and about the same depth, within the limits of a pass."""
+    alike = defaultdict(list)
+    for settings, fold in fits:
+        alike[max(settings.depth, MIN_BRANCH_LEVELS), settings.max_bins].append((settings, fold))
+    margin_bytes = 8 * data.blocks.n_rows / data.blocks.n_blocks
+    for (depth, max_bins), group in sorted(alike.items(), reverse=True):
+        # At the widest level, half of the nodes report three doubles per bin.
+        histogram_bytes = 24 * binnings[max_bins].offsets[-1] * 2 ** (depth - 2)
+        size = min(MARGIN_BYTES_PER_BLOCK / margin_bytes, HISTOGRAM_BYTES_PER_PASS / histogram_bytes)
+        yield from batched(group, max(int(size), 1))
+
+
+def _fit_batch(fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binning: Binning) -> list[BoostedModel]:
+    def setting(name: str) -> np.ndarray:
+        return np.array([getattr(settings, name) for settings, _ in fits])
+
+    held_out = np.array([fold for _, fold in fits])
+
+    def count_classes(block: Block) -> Summary:
+        training = block["fold"] != held_out[:, None]
+        return {"sizes": np.array([(training & (block["y"] == label)).sum(axis=1) for label in (0, 1)])}
+
+    # The log-odds stay finite even if a class is absent.
+    negatives, positives = np.maximum(data.blocks.total(count_classes)["sizes"], 1e-6)
+    starts = np.log(positives / negatives)
 
     def prepare(block: Block) -> Block:
-        return bin_block(block, binning) | {"margins": np.repeat(starts[:, None], len(block["y"]), axis=1)}
-
+        return {
+            "bins": binning.apply(block["x"]),
+            "y": block["y"].astype(np.uint8),
+            "fold": block["fold"].astype(np.int16),
+            "margins": np.repeat(starts[:, None], len(block["y"]), axis=1),
+        }
+
+    rules = GrowthRules(*map(setting, GrowthRules._fields))
     with data.blocks.derive(prepare) as blocks:
-        for passes in count(1):
-            requests = [
-                _Request(at, run.held_out, run.trees[run.n_cached :], run.growth.tree, run.growth.wanted)
-                for at, run in enumerate(runs)
-                if not run.is_done
-            ]
-            if not requests:
-                return
-            answer = partial(_answer, requests=requests, offsets=binning.offsets, n_rows=blocks.n_rows)
-            for request, found in zip(requests, blocks.total(answer)):
-                runs[request.run].absorb(found)
-            if passes % PASSES_PER_UPDATE == 0:
-                blocks.update(partial(_cache_trees, trees_by_run=[run.trees[run.n_cached :] for run in runs]))
-                for run in runs:
-                    run.n_cached = len(run.trees)
-
-
-def _answer(block: Block, requests: Sequence[_Request], offsets: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    bins = block["bins"]
-    cells = bins + offsets[:-1]
-    answers = []
-    for request in requests:
-        margins = add_trees(block["margins"][request.run], request.uncached_trees, bins)
-        places = request.growing.places_among(request.wanted, request.growing.locate(bins))
-        places[~training_rows(block, request.held_out)] = -1
-        derivatives = log_loss_derivatives(margins, block["y"], n_rows)
-        answers.append(histograms(cells, derivatives, places, (len(request.wanted), offsets[-1])))
-    return answers
-
-
-def _cache_trees(block: Block, trees_by_run: Sequence[list[Tree]]) -> Block:
-    margins = [add_trees(cached, trees, block["bins"]) for cached, trees in zip(block["margins"], trees_by_run)]
-    return block | {"margins": np.array(margins)}
+        steps, gains = boost(blocks, rules, setting("trees"), held_out, binning.offsets)
+    trees = (FullTrees.gather(steps[:n_trees], at) for at, n_trees in enumerate(setting("trees")))
+    return [BoostedModel(data.features, binning, *fitted) for fitted in zip(starts.tolist(), trees, gains)]

@@ -11,7 +11,7 @@ import numpy as np
 from wardrisk.estimators import Saved
 from wardrisk.models.base import TrainingSet
 from wardrisk.models.numerics import squared_distances
-from wardrisk.operators.blocks import Block, Blocks
+from wardrisk.operators.blocks import Block, Blocks, Summary
 
 # The centres travel with every task, so their number is bounded. Beyond it, cells grow.
 MAX_CELLS = 4_096
@@ -36,11 +36,12 @@ class Cells(Saved):
 
     @classmethod
     def fit(cls, data: TrainingSet, n_cells: int, seed: int) -> Cells:
+        """A few Lloyd passes from rows drawn by key. Unlike MLlib's, the result does not depend on partitioning."""
         centres = np.unique(data.draw(min(n_cells, MAX_CELLS), seed), axis=0)
         for _ in range(KMEANS_PASSES if len(centres) > 1 else 0):
-            sizes, sums = data.blocks.total(partial(_cell_sums, centres=centres))
+            sizes, sums = data.blocks.total(partial(_cell_sums, centres=centres)).values()
             centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        sizes, _ = data.blocks.total(partial(_cell_sums, centres=centres))
+        sizes, _ = data.blocks.total(partial(_cell_sums, centres=centres)).values()
         return cls(centres, sizes)
 
     def homes(self, x: np.ndarray) -> np.ndarray:
@@ -69,27 +70,31 @@ class Cells(Saved):
     def needed_for(self, members: Blocks, trials: np.ndarray, k: int, recall: float) -> int:
         """How many nearest cells hold the share ``recall`` of the trial queries' true k nearest members."""
 
-        def keep_nearest(*candidates: np.ndarray) -> np.ndarray:
-            """Candidates are (squared distance, cell) by trials by any number of members."""
-            joined = np.concatenate(candidates, axis=2)
-            best = np.argpartition(joined[0], min(k, joined.shape[2]) - 1, axis=1)[:, :k]
-            return np.take_along_axis(joined, best[None], axis=2)
+        def keep_nearest(*candidates: Summary) -> Summary:
+            """Both entries of a candidate are trials by any number of members."""
+            joined = {name: np.hstack([each[name] for each in candidates]) for name in ("distances", "cells")}
+            best = np.argpartition(joined["distances"], min(k, joined["distances"].shape[1]) - 1, axis=1)[:, :k]
+            return {name: np.take_along_axis(values, best, axis=1) for name, values in joined.items()}
 
-        def nearest_in_block(block: Block) -> np.ndarray:
-            parts = (block["x"][rows] for rows in row_slices(len(block["x"]), len(trials)))
-            found = (np.array(np.broadcast_arrays(squared_distances(trials, x), self.homes(x))) for x in parts)
-            return reduce(keep_nearest, map(keep_nearest, found))
+        def nearest_among(x: np.ndarray) -> Summary:
+            distances = squared_distances(trials, x)
+            return keep_nearest({"distances": distances, "cells": np.broadcast_to(self.homes(x), distances.shape)})
 
-        neighbor_cells = members.total(nearest_in_block, keep_nearest)[1].astype(np.intp)
+        def nearest_in_block(block: Block) -> Summary:
+            slices = row_slices(len(block["x"]), len(trials))
+            return reduce(keep_nearest, (nearest_among(block["x"][rows]) for rows in slices))
+
+        neighbor_cells = members.total(nearest_in_block, keep_nearest)["cells"]
         cell_ranks = squared_distances(trials, self.centres).argsort(axis=1, kind="stable").argsort(axis=1)
         return 1 + int(np.quantile(np.take_along_axis(cell_ranks, neighbor_cells, axis=1), recall, method="higher"))
 
 
 def _nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([squared_distances(x[rows], centres).argmin(axis=1) for rows in row_slices(len(x), len(centres))])
+    slices = row_slices(len(x), len(centres))
+    return np.concatenate([squared_distances(x[rows], centres).argmin(axis=1) for rows in slices])
 
 
-def _cell_sums(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cell_sums(block: Block, centres: np.ndarray) -> Summary:
     homes = _nearest_centre(block["x"], centres)
     sums = np.column_stack([np.bincount(homes, values, len(centres)) for values in block["x"].T])
-    return np.bincount(homes, minlength=len(centres)), sums
+    return {"sizes": np.bincount(homes, minlength=len(centres)), "sums": sums}

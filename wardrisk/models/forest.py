@@ -1,18 +1,18 @@
 """A random forest of fully grown trees, trained and kept on the cluster.
 
-Such trees have about as many nodes as there are rows, so neither they nor their statistics can be collected. Only
-the top of each tree is decided centrally, from tallies over all blocks. Once a node has few enough rows, they are
-shuffled to one task, which finishes that branch (Panda et al., 2009). The branches stay in a table, and rows are
-scored by sending them down the tops and grouping them with the branch that they reach.
+Such trees have about as many nodes as there are rows, which rules out MLlib's forest: it holds every node in one
+process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node has
+few enough rows, they are shuffled to one task, which finishes that branch (Panda et al., 2009). The branches stay
+in a table, and rows are scored by sending them down the tops and grouping them with the branch that they reach.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 from wardrisk.estimators import Saved
 from wardrisk.functions.sql_text import quoted
 from wardrisk.models.base import Classifier, RiskModel, TrainingSet
-from wardrisk.models.gini_trees import GiniTreeGrowth, Tally, count_classes, merge_tallies
+from wardrisk.models.gini_trees import NODE_SPLIT, GiniTreeGrowth, Tally, best_splits, codes_per_node, count_classes
 from wardrisk.models.trees import MAX_BINS, Binning, Tree, TreeModel
-from wardrisk.operators.blocks import Block, Blocks
-from wardrisk.operators.parcels import deal, pack_groups, unpack
+from wardrisk.operators.blocks import Block, Blocks, Summary
+from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
 from wardrisk.sources.tables import small_table
 from wardrisk.workspace import materialize
 
 # The most rows that one task scores against one branch; a branch that more rows reach is copied.
 SCORING_ROWS = 262_144
 
+VOTE_SCHEMA = "key bigint, vote double"
+
 
 @dataclass(eq=False)
 class RandomForest(Classifier):
@@ -56,7 +58,8 @@ class RandomForest(Classifier):
         with data.blocks.derive(prepare) as blocks:
             growths = _grow_tops(blocks, plan, self.trees, self.branch_rows)
             tops = [TreeTop.of(number, growth) for number, growth in growths.items()]
-            parcels = blocks.to_frame(partial(_branch_rows, plan=plan, tops=tops), "tree int, node int, depth int, rows binary")
+            address_rows = partial(_branch_rows, plan=plan, tops=tops)
+            parcels = blocks.to_frame(address_rows, "tree int, node int, depth int, rows binary")
             grown = parcels.groupBy("tree", "node", "depth").applyInArrow(
                 lambda rows: _grow_branch(rows, plan), "tree int, node int, branch binary, decrease array<double>"
             )
@@ -96,43 +99,40 @@ class ForestModel(TreeModel):
         return decrease
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
-        binning, tops, width = self.binning, self.tops, len(self.features)
-
-        def prepare(block: Block) -> Block:
-            return {"bins": binning.apply(block["x"]), "key": block["key"]}
-
-        def count_arrivals(block: Block) -> list[np.ndarray]:
-            return [np.bincount(top.tree.locate(block["bins"]), minlength=len(top.tree)) for top in tops]
-
+        binning = self.binning
         with Blocks.of(df, self.key, self.features) as blocks:
             if blocks.n_rows == 0:
                 return df.withColumn("probability", F.lit(0.0))
-            blocks.update(prepare)
-            n_shares = [-(-arrivals // SCORING_ROWS) for arrivals in blocks.total(count_arrivals)]
-            shares = small_table(
-                df.sparkSession,
-                [
-                    (top.number, int(node), share)
-                    for top, counts in zip(tops, n_shares)
-                    for node in np.flatnonzero(top.branch_depth)
-                    for share in range(counts[node])
-                ],
-                "tree int, node int, share int",
-            )
-            arriving = blocks.to_frame(
-                partial(_arriving_rows, tops=tops, n_shares=n_shares),
-                "tree int, node int, share int, keys binary, bins binary",
-            )
-            from_branches = (
-                arriving.groupBy(*shares.columns)
-                .cogroup(self.branches.drop("decrease").join(shares, ["tree", "node"]).groupBy(*shares.columns))
-                .applyInArrow(lambda rows, branch: _branch_votes(rows, branch, width), "key bigint, vote double")
-            )
-            votes = from_branches.union(blocks.to_frame(partial(_top_votes, tops=tops), "key bigint, vote double"))
-            mean_vote = (F.sum("vote") / len(tops)).alias("probability")
+            blocks.update(lambda block: {"bins": binning.apply(block["x"]), "key": block["key"]})
+            votes = self._branch_votes(blocks).union(blocks.to_frame(partial(_top_votes, tops=self.tops), VOTE_SCHEMA))
+            mean_vote = (F.sum("vote") / len(self.tops)).alias("probability")
             scores = materialize(votes.groupBy(F.col("key").alias(self.key)).agg(mean_vote))
         return df.join(scores, self.key).select(*map(quoted, df.columns), "probability")
 
+    def _branch_votes(self, blocks: Blocks) -> DataFrame:
+        """The votes of the trees in which a row reaches a branch. A crowded branch is copied for each share."""
+        tops, width = self.tops, len(self.features)
+
+        def count_arrivals(block: Block) -> Summary:
+            bins = block["bins"]
+            return {str(top.number): np.bincount(top.tree.locate(bins), minlength=len(top.tree)) for top in tops}
+
+        n_shares = [shares_needed(arrivals, SCORING_ROWS) for arrivals in blocks.total(count_arrivals).values()]
+        addresses = [
+            (top.number, int(node), share)
+            for top, counts in zip(tops, n_shares)
+            for node in np.flatnonzero(top.branch_depth)
+            for share in range(counts[node])
+        ]
+        shares = small_table(blocks.df.sparkSession, addresses, "tree int, node int, share int")
+        copies = self.branches.drop("decrease").join(shares, ["tree", "node"])
+        arriving = blocks.to_frame(
+            partial(_arriving_rows, tops=tops, n_shares=n_shares),
+            "tree int, node int, share int, keys binary, bins binary",
+        )
+        meetings = arriving.groupBy(*shares.columns).cogroup(copies.groupBy(*shares.columns))
+        return meetings.applyInArrow(lambda rows, branch: _vote(rows, branch, width), VOTE_SCHEMA)
+
 
 @dataclass(frozen=True)
 class _Plan:
@@ -156,33 +156,38 @@ class _Plan:
 def _grow_tops(blocks: Blocks, plan: _Plan, n_trees: int, branch_rows: int) -> dict[int, GiniTreeGrowth]:
     """Split all trees level by level until no node is too large for a task.
 
-    Tallies are merged and splits are chosen on the executors, tree by tree; only the trees come back. A tree
-    whose sample is empty, as can happen with a handful of rows, is left out.
+    Spark adds up the blocks' tallies and chooses each node's split; only the splits are collected. A tree whose
+    sample is empty, as can happen with a handful of rows, is left out.
     """
-    finished: dict[int, GiniTreeGrowth] = {}
-    growing = {number: plan.growth(number, 0, 0, branch_rows) for number in range(n_trees)}
-    while growing:
-        tallies = blocks.rdd.flatMap(partial(_top_tallies, plan=plan, growing=growing)).reduceByKey(merge_tallies)
-        grown = tallies.map(partial(_split_level, growing=growing)).collectAsMap()
-        growing = {number: growth for number, growth in grown.items() if len(growth.open)}
-        finished |= {number: growth for number, growth in grown.items() if number not in growing}
-    return dict(sorted(finished.items()))
 
+    def choose(tally: pa.Table) -> pa.Table:
+        tally = tally.sort_by("code")
+        split = best_splits(Tally(tally["code"].to_numpy(), tally["rows"].to_numpy()), plan.n_candidates)
+        return tally.select(["tree", "place"]).slice(0, 1).append_column("split", [[split.tobytes()]])
 
-def _top_tallies(block: Block, plan: _Plan, growing: Mapping[int, GiniTreeGrowth]) -> Iterator[tuple[int, Tally]]:
+    sampled: dict[int, GiniTreeGrowth] = {}
+    growing = {number: plan.growth(number, 0, 0, branch_rows) for number in range(n_trees)}
+    while growing:
+        count = partial(_top_tallies, plan=plan, growing=growing)
+        tallies = blocks.to_frame(count, "tree int, place int, code bigint, rows bigint")
+        totals = tallies.groupBy("tree", "place", "code").agg(F.sum("rows").alias("rows"))
+        splits = totals.groupBy("tree", "place").applyInArrow(choose, "tree int, place int, split binary")
+        for number, nodes in groupby(sorted(splits.collect()), lambda node: node.tree):
+            growing[number].absorb(np.frombuffer(b"".join(node.split for node in nodes), NODE_SPLIT))
+            sampled[number] = growing[number]
+        growing = {number: growth for number, growth in sampled.items() if len(growth.open)}
+    return sampled
+
+
+def _top_tallies(block: Block, plan: _Plan, growing: Mapping[int, GiniTreeGrowth]) -> Iterator[dict]:
+    bins, labels = block["bins"], block["y"]
     for number, growth in growing.items():
-        copies = plan.bootstrap(block, number)
-        places = growth.tree.places_among(growth.open, growth.tree.locate(block["bins"]))
+        copies, places = plan.bootstrap(block, number), growth.tree.places_among(growth.open, growth.tree.locate(bins))
         rows = np.flatnonzero((copies > 0) & (places >= 0))
         if len(rows):
-            yield number, count_classes(block["bins"][rows], block["y"][rows], copies[rows], places[rows], growth.candidates)
-
-
-def _split_level(tallied: tuple[int, Tally], growing: Mapping[int, GiniTreeGrowth]) -> tuple[int, GiniTreeGrowth]:
-    number, tally = tallied
-    growth = deepcopy(growing[number])
-    growth.absorb(tally)
-    return number, growth
+            tally = count_classes(bins[rows], labels[rows], copies[rows], places[rows], growth.candidates)
+            place, code = np.divmod(tally.codes, codes_per_node(plan.n_candidates))
+            yield {"tree": np.full(len(code), number), "place": place, "code": code, "rows": tally.counts}
 
 
 def _branch_rows(block: Block, plan: _Plan, tops: Sequence[TreeTop]) -> Iterator[dict]:
@@ -203,7 +208,8 @@ def _grow_branch(parcels: pa.Table, plan: _Plan) -> pa.Table:
         places = growth.tree.places_among(growth.open, nodes)
         still_open = np.flatnonzero(places >= 0)
         rows, nodes, places = rows.take(still_open, axis=0), nodes[still_open], places[still_open]
-        growth.absorb(count_classes(rows, rows[:, -2], rows[:, -1], places, growth.candidates))
+        tally = count_classes(rows, rows[:, -2], rows[:, -1], places, growth.candidates)
+        growth.absorb(best_splits(tally, plan.n_candidates))
         nodes = growth.tree.descend(rows, nodes)
     address = parcels.select(["tree", "node"]).slice(0, 1)
     return address.append_column("branch", [[growth.tree.to_bytes()]]).append_column("decrease", [[growth.decrease]])
@@ -218,7 +224,7 @@ def _arriving_rows(block: Block, tops: Sequence[TreeTop], n_shares: Sequence[np.
         yield pack_groups(address, keys=keys, bins=block["bins"][sent])
 
 
-def _branch_votes(parcels: pa.Table, branch: pa.Table, width: int) -> pa.Table:
+def _vote(parcels: pa.Table, branch: pa.Table, width: int) -> pa.Table:
     shares = Tree.from_bytes(branch["branch"][0].as_py()).predict(unpack(parcels["bins"], np.uint8, width))
     return pa.table({"key": unpack(parcels["keys"], np.int64), "vote": _exactly_summable(shares)})
 

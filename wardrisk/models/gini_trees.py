@@ -2,7 +2,7 @@
 
 A tally counts rows by open node, candidate feature, bin and class. It lists only the combinations that occur, as
 sorted codes, because deep levels have thousands of nodes with a handful of rows each. Tallies of different rows
-merge exactly, so the same growth serves rows spread over a cluster and rows held by one task.
+add up exactly, so the same growth serves rows spread over a cluster and rows held by one task.
 """
 
 from typing import NamedTuple
@@ -15,11 +15,22 @@ from wardrisk.models.trees import Tree
 _BIN_SHIFT, _CANDIDATE_SHIFT = 1, 9
 
 
+# The best split of an open node. ``sums`` and ``left`` are (rows, positives); ``candidate`` is -1 if there is none.
+NODE_SPLIT = np.dtype(
+    [("sums", "f8", 2), ("candidate", "i4"), ("threshold", "u1"), ("left", "f8", 2), ("decrease", "f8")]
+)
+
+
 class Tally(NamedTuple):
     codes: np.ndarray
     counts: np.ndarray
 
 
+def codes_per_node(n_candidates: int) -> int:
+    """A code divided by this is its node's place; the remainder is its code in a tally of that node alone."""
+    return n_candidates << _CANDIDATE_SHIFT
+
+
 def count_classes(
     bins: np.ndarray, labels: np.ndarray, copies: np.ndarray, places: np.ndarray, candidates: np.ndarray
 ) -> Tally:
@@ -29,17 +40,12 @@ def count_classes(
     codes = (places[:, None] * width + np.arange(width)) << _CANDIDATE_SHIFT | values.astype(np.intp) << _BIN_SHIFT
     # With the copies packed below the code, a plain sort orders both.
     packed = np.sort((codes | labels[:, None]) << 8 | copies[:, None], axis=None)
-    return _summed(packed >> 8, packed & 0xFF)
-
-
-def merge_tallies(first: Tally, second: Tally) -> Tally:
-    codes, counts = np.concatenate([first.codes, second.codes]), np.concatenate([first.counts, second.counts])
-    order = np.argsort(codes, kind="stable")
-    return _summed(codes[order], counts[order])
+    starts = _run_starts(packed >> 8)
+    return Tally(packed[starts] >> 8, np.add.reduceat(packed & 0xFF, starts))
 
 
 class GiniTreeGrowth:
-    """A tree in the making: give it the tally of its ``open`` nodes on their ``candidates`` until none is open.
+    """A tree in the making: give it the best splits of its ``open`` nodes on their ``candidates`` until none is open.
 
     Nodes are split until they are pure, ``max_depth`` deep or made of equal rows. One whose candidates are all
     constant tries further features. A child with at most ``set_aside_rows`` rows is not opened but listed in
@@ -66,17 +72,18 @@ class GiniTreeGrowth:
         """Open nodes by the features on which each may be split now."""
         return np.ascontiguousarray(self._feature_orders[:, : self._n_candidates])
 
-    def absorb(self, tally: Tally) -> None:
-        totals, splits = _best_splits(tally, self._n_candidates)
+    def absorb(self, found: np.ndarray) -> None:
+        totals, places = found["sums"], np.flatnonzero(found["candidate"] >= 0)
         self.tree.value[self.open] = totals[:, 1] / totals[:, 0]
 
-        features = self._feature_orders[splits.place, splits.candidate]
-        children = self.tree.split(self.open[splits.place], features, splits.threshold).ravel()
-        rows, positives = splits.children.reshape(-1, 2).T
+        splits = found[places]
+        features = self._feature_orders[places, splits["candidate"]]
+        children = self.tree.split(self.open[places], features, splits["threshold"]).ravel()
+        rows, positives = np.hstack([splits["left"], splits["sums"] - splits["left"]]).reshape(-1, 2).T
         self.tree.value[children] = positives / rows
-        self.decrease += np.bincount(features, splits.decrease, len(self.decrease))
+        self.decrease += np.bincount(features, splits["decrease"], len(self.decrease))
 
-        depths = self._depths[splits.place].repeat(2) + 1
+        depths = self._depths[places].repeat(2) + 1
         unfinished = (positives > 0) & (positives < rows) & (depths < self._max_depth)
         small = rows <= self._set_aside_rows
         self.set_aside.update(zip(children[unfinished & small].tolist(), depths[unfinished & small].tolist()))
@@ -84,7 +91,7 @@ class GiniTreeGrowth:
 
         n_tried = self._n_tried + self._n_candidates
         retried = _is_mixed(totals) & (n_tried < len(self.decrease))
-        retried[splits.place] = False
+        retried[places] = False
         further_features = np.roll(self._feature_orders[retried], -self._n_candidates, axis=1)
         self.open = np.concatenate([self.open[retried], children[opened]])
         self._feature_orders = np.concatenate([further_features, self._shuffled_features(opened.sum())])
@@ -95,18 +102,8 @@ class GiniTreeGrowth:
         return self._rng.permuted(np.tile(np.arange(len(self.decrease)), (n_nodes, 1)), axis=1)
 
 
-class _Splits(NamedTuple):
-    """One entry per open node that can be split. ``children`` is splits by (left, right) by (rows, positives)."""
-
-    place: np.ndarray
-    candidate: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    decrease: np.ndarray
-
-
-def _best_splits(tally: Tally, n_candidates: int) -> tuple[np.ndarray, _Splits]:
-    """Each open node's (rows, positives), and the split of least Gini impurity for those that have one."""
+def best_splits(tally: Tally, n_candidates: int) -> np.ndarray:
+    """For each node of a tally, its totals and the split of least Gini impurity."""
     codes, counts = tally
     groups, cells = codes >> _CANDIDATE_SHIFT, codes >> _BIN_SHIFT
     before = np.zeros((len(codes) + 1, 2))
@@ -124,10 +121,13 @@ def _best_splits(tally: Tally, n_candidates: int) -> tuple[np.ndarray, _Splits]:
     np.maximum.at(best_scores, places, scores)
     tied = np.flatnonzero(scores == best_scores[places])
     best = tied[_run_starts(places[tied])]
-    midway = ((cells[cuts[best] - 1] & 0xFF) + (cells[cuts[best]] & 0xFF)) // 2
-    decrease = 2 * np.maximum(scores[best] - _purity(totals[places[best]]), 0)
-    children = np.stack([left[best], right[best]], axis=1)
-    return totals, _Splits(places[best], group[best] % n_candidates, midway, children, decrease)
+
+    found, split = np.zeros(len(totals), NODE_SPLIT), places[best]
+    found["sums"], found["candidate"] = totals, -1
+    found["candidate"][split], found["left"][split] = group[best] % n_candidates, left[best]
+    found["threshold"][split] = ((cells[cuts[best] - 1] & 0xFF) + (cells[cuts[best]] & 0xFF)) // 2
+    found["decrease"][split] = 2 * np.maximum(scores[best] - _purity(totals[split]), 0)
+    return found
 
 
 def _purity(sums: np.ndarray) -> np.ndarray:
@@ -140,8 +140,3 @@ def _is_mixed(sums: np.ndarray) -> np.ndarray:
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
-
-
-def _summed(codes: np.ndarray, counts: np.ndarray) -> Tally:
-    starts = _run_starts(codes)
-    return Tally(codes[starts], np.add.reduceat(counts, starts))

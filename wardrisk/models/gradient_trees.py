@@ -1,152 +1,225 @@
-"""One boosted tree, grown level by level from histograms.
+"""Choosing the splits of boosted trees from histograms, for the current tree of many fits at once.
 
 Rows only ever contribute sums per node, feature and bin, so they may lie anywhere. Gradients are first put on a
 binary grid fine enough for every sum to be exact. Histograms then do not depend on how the rows were divided, and
 a node's histogram can be had by subtracting its sibling's from its parent's.
+
+The root of a tree is node 1, and the children of node n are 2n and 2n + 1.
 """
 
+from __future__ import annotations
+
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from wardrisk.estimators import Saved
 from wardrisk.models.numerics import expit
-from wardrisk.models.trees import Binning, Tree
+from wardrisk.models.trees import MAX_BINS
 
-# The statistics of a histogram, in order. The last is optional for a first-order tree.
+# The statistics of a histogram, in order.
 ROWS, GRADIENT, HESSIAN = range(3)
 
+# Rows are added to histograms in slices that stay in the processor's cache.
+CACHED_ROWS = 512
 
-@dataclass(frozen=True)
-class GrowthRule:
-    """The limits of one tree; ``BoostedTrees`` describes them."""
+# A split, with the statistics of its left and its right child.
+SPLIT = np.dtype(
+    [("tree", "i4"), ("node", "i4"), ("feature", "i4"), ("threshold", "u1"), ("gain", "f8"), ("sums", "f8", (2, 3))]
+)
+
+
+class GrowthRules(NamedTuple):
+    """The limits of several trees, with an entry for each; ``BoostedTrees`` describes them."""
+
+    depth: np.ndarray
+    rate: np.ndarray
+    min_leaf: np.ndarray
+    second_order: np.ndarray
+    l2: np.ndarray
+    min_hessian: np.ndarray
+    max_leaves: np.ndarray
 
-    depth: int
-    rate: float
-    min_leaf: int
-    second_order: bool
-    l2: float
-    min_hessian: float
-    max_leaves: int | None
 
+class Nodes(NamedTuple):
+    """Some nodes of one level, with their trees and the rows that they hold."""
 
-def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> list[np.ndarray]:
-    """Gradient and hessian of each row, on a grid on which the sum over all ``n_rows`` fits a double exactly."""
+    tree: np.ndarray
+    node: np.ndarray
+    n_rows: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Nodes:
+        return Nodes(*(values[chosen] for values in self))
+
+
+@dataclass(frozen=True)
+class FullTrees(Saved):
+    """Trees of one depth. ``feature`` and ``threshold`` are trees by inner nodes; ``value`` is trees by leaves.
+
+    Rows go right if their bin is above the threshold. A node that was not split sends all its rows left.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def gather(cls, groups: Sequence[FullTrees], at: int) -> FullTrees:
+        """The tree at position ``at`` of each group."""
+        return cls(*map(np.array, zip(*((each.feature[at], each.threshold[at], each.value[at]) for each in groups))))
+
+    def descend(self, bins: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move each row of ``bins`` one level down from its node of its tree."""
+        at = trees * self.value.shape[1] + nodes
+        cells = np.arange(len(bins)) * bins.shape[1] + self.feature.take(at)
+        return 2 * nodes + (bins.take(cells) > self.threshold.take(at))
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """Trees by rows: the value of each row's leaf."""
+        n_trees, n_leaves = self.value.shape
+        trees, nodes = np.arange(n_trees)[:, None], np.ones((n_trees, len(bins)), np.intp)
+        for _ in range(n_leaves.bit_length() - 1):
+            nodes = self.descend(bins, trees, nodes)
+        return self.value.take((trees - 1) * n_leaves + nodes)
+
+
+def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
+    """The rows' gradients and hessians, on a grid on which the sum over all ``n_rows`` fits a double exactly."""
     steps = 2.0 ** (51 - n_rows.bit_length())
     probability = expit(margins)
-    return [np.rint(values * steps) / steps for values in (probability - labels, probability * (1 - probability))]
+    return np.rint(np.array([probability - labels, probability * (1 - probability)]) * steps) / steps
 
 
 def histograms(
-    cells: np.ndarray, derivatives: Sequence[np.ndarray], places: np.ndarray, shape: tuple[int, int]
+    bins: np.ndarray, derivatives: np.ndarray, places: np.ndarray, n_places: int, offsets: np.ndarray
 ) -> np.ndarray:
-    """Statistics by wanted nodes by cells. A row's cells are its bins laid end to end; place -1 leaves it out."""
-    n_nodes, n_cells = shape
-    rows = np.flatnonzero(places >= 0)
-    if n_nodes > 1 or len(rows) < len(places):
-        cells = cells.take(rows, axis=0)
-        cells += (places.take(rows) * n_cells)[:, None]
-    weights = [None, *(values.take(rows).repeat(cells.shape[1]) for values in derivatives)]
-    sums = [np.bincount(cells.ravel(), weight, n_nodes * n_cells) for weight in weights]
-    return np.array(sums, float).reshape(-1, n_nodes, n_cells)
-
-
-class GradientTreeGrowth:
-    """A tree in the making: give it the histograms of its ``wanted`` nodes until it wants none."""
-
-    def __init__(self, rule: GrowthRule, binning: Binning) -> None:
-        self.rule = rule
-        self.tree = Tree.leaf()
-        self.wanted = np.zeros(1, np.intp)
-        self._offsets = binning.offsets
-        self._level = 0
+    """Statistics by places by cells, which are the bins of all features laid end to end at ``offsets``."""
+    found = np.zeros((3, n_places * offsets[-1]))
+    for start in range(0, len(bins), CACHED_ROWS):
+        rows = slice(start, start + CACHED_ROWS)
+        cells = (places[rows, None] * offsets[-1] + offsets[:-1] + bins[rows]).ravel()
+        for sums, weights in zip(found, [1.0, *derivatives[:, rows].repeat(bins.shape[1], axis=1)]):
+            np.add.at(sums, cells, weights)
+    return found.reshape(3, n_places, -1)
+
+
+class Growth:
+    """Trees in the making, from the nodes ``start``: give it the histograms of its ``wanted`` nodes while it has any.
+
+    ``open`` lists the nodes that may be split next. Of two siblings, only the one with fewer rows is wanted.
+    """
+
+    def __init__(self, rules: GrowthRules, offsets: np.ndarray, start: Nodes) -> None:
+        self.rules = rules
+        self.offsets = offsets
+        self.level = int(start.node[0]).bit_length() - 1
+        self.open = self.wanted = start
+        self.splits = np.empty(0, SPLIT)
         self._parents: np.ndarray | None = None
-        self._siblings = np.empty(0, np.intp)
-        self._node_sums: list[np.ndarray] = []
-        self._gains: dict[int, float] = {}
+        self._start_sums = np.zeros((len(rules.depth), 3))
 
     def absorb(self, found: np.ndarray) -> None:
-        """Split the nodes of one level, and choose what to ask for next."""
-        below, nodes = self._cumulate(found), self.wanted
+        """Split the open nodes, and choose what to ask for next."""
+        below = self._cumulate(found)
         if self._parents is None:
-            self._node_sums.append(below[:, :, -1])
+            self._start_sums[self.open.tree] = below[:, :, -1].T
         else:
             below = np.concatenate([below, self._parents - below], axis=1)
-            nodes = np.concatenate([nodes, self._siblings])
-
-        chosen, cells, gains = self._best_splits(below)
-        features = np.searchsorted(self._offsets, cells, side="right") - 1
-        children = self.tree.split(nodes[chosen], features, cells - self._offsets[features])
-        left = below[:, chosen, cells]
-        right = below[:, chosen, -1] - left
-        self._node_sums.append(np.stack([left, right], axis=2).reshape(len(found), -1))
-        self._gains.update(zip(nodes[chosen].tolist(), gains.tolist()))
-        self._level += 1
-
-        # Of two children that may be split further, only the one with fewer rows has to be counted.
-        goes_on = (np.maximum(left[ROWS], right[ROWS]) >= 2 * self.rule.min_leaf) & (self._level < self.rule.depth)
-        right_is_smaller = right[ROWS] < left[ROWS]
-        self.wanted = (children[:, 0] + right_is_smaller)[goes_on]
-        self._siblings = (children[:, 1] - right_is_smaller)[goes_on]
+        chosen, splits = self._best_splits(below)
+        self.splits = np.concatenate([self.splits, splits])
+        self.level += 1
+
+        trees, sizes = splits["tree"], splits["sums"][:, :, ROWS]
+        goes_on = (sizes.max(axis=1) >= 2 * self.rules.min_leaf[trees]) & (self.level < self.rules.depth[trees])
+        self.wanted = Nodes(trees, 2 * splits["node"] + sizes.argmin(axis=1), sizes.min(axis=1)).take(goes_on)
+        siblings = Nodes(self.wanted.tree, self.wanted.node ^ 1, sizes.max(axis=1)[goes_on])
+        self.open = Nodes(*map(np.concatenate, zip(self.wanted, siblings)))
         self._parents = below.take(chosen[goes_on], axis=1)
 
-    def finish(self, hessians: np.ndarray | None = None) -> tuple[Tree, np.ndarray]:
-        """The tree with Newton steps in its leaves, and its gain per feature.
-
-        ``hessians`` gives each leaf's sum if the histograms did not.
-        """
-        sums = np.concatenate(self._node_sums, axis=1)
-        curvature = (sums[HESSIAN] if hessians is None else hessians) + self.rule.l2
-        steps = np.divide(-sums[GRADIENT], curvature, out=np.zeros(len(self.tree)), where=curvature > 0)
-        self.tree.value = self.rule.rate * steps
-        if self.rule.max_leaves is not None:
-            self._keep_best_splits(self.rule.max_leaves - 1)
-        features = self.tree.feature[list(self._gains)]
-        return self.tree, np.bincount(features, list(self._gains.values()), len(self._offsets) - 1)
+    def route_to(self, nodes: Nodes) -> FullTrees:
+        """The trees so far, predicting the position in ``nodes`` of the node that a row has reached, or -1."""
+        places = np.full((len(self.rules.depth), 1 << self.level), -1)
+        places[nodes.tree, nodes.node - places.shape[1]] = np.arange(len(nodes.tree))
+        return _trees(self.splits, places)
+
+    def graft(self, splits: np.ndarray) -> None:
+        """Take over all remaining splits from the growths that finished the open nodes."""
+        self.splits = np.concatenate([self.splits, splits])
+        self.open = self.wanted = self.open.take(np.empty(0, np.intp))
+
+    def finish(self) -> tuple[FullTrees, np.ndarray]:
+        """The trees with Newton steps in their leaves, and their gains as trees by features."""
+        rules = self.rules
+        splits = _best_first(self.splits[np.argsort(self.splits["node"])], rules.max_leaves)
+        gains = np.zeros((len(rules.depth), len(self.offsets) - 1))
+        np.add.at(gains, (splits["tree"], splits["feature"]), splits["gain"])
+        sums = self._start_sums[:, None]
+        for level in range(rules.depth.max()):
+            children = np.stack([sums, np.zeros_like(sums)], axis=2)
+            made = splits[splits["node"] >> level == 1]
+            children[made["tree"], made["node"] - (1 << level)] = made["sums"]
+            sums = children.reshape(len(sums), -1, 3)
+        curvature = sums[:, :, HESSIAN] + rules.l2[:, None]
+        steps = np.divide(-sums[:, :, GRADIENT], curvature, out=np.zeros_like(curvature), where=curvature > 0)
+        return _trees(splits, rules.rate[:, None] * steps), gains
 
     def _cumulate(self, found: np.ndarray) -> np.ndarray:
         """Sums up to each bin. Every feature's bins add up to the node's total, which restarts the sum."""
-        total = found[:, :, : self._offsets[1]].sum(axis=2, keepdims=True)
-        found[:, :, self._offsets[1:-1]] -= total
+        total = found[:, :, : self.offsets[1]].sum(axis=2, keepdims=True)
+        found[:, :, self.offsets[1:-1]] -= total
         return np.cumsum(found, axis=2, out=found)
 
-    def _best_splits(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions of the nodes that gain from an allowed split, with the best cell and its gain for each."""
-        rule = self.rule
-        weight = HESSIAN if rule.second_order else ROWS
-        large = np.flatnonzero(below[ROWS, :, -1] >= 2 * rule.min_leaf)
-        left = below.take(large, axis=1)
+    def _best_splits(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the open nodes that gain from an allowed split, and the best split of each."""
+        rules = GrowthRules(*(setting[self.open.tree, None] for setting in self.rules))
         total = left[:, :, -1:]
         right = total - left
 
         def score(sums: np.ndarray) -> np.ndarray:
-            return np.square(sums[GRADIENT]) / (sums[weight] + (rule.l2 or 1e-100))
+            weight = np.where(rules.second_order, sums[HESSIAN], sums[ROWS]) if rules.second_order.any() else sums[ROWS]
+            return np.square(sums[GRADIENT]) / (weight + np.maximum(rules.l2, 1e-100))
 
-        allowed = np.minimum(left[ROWS], right[ROWS]) >= rule.min_leaf
-        if rule.min_hessian:
-            allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= rule.min_hessian
+        allowed = np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf
+        if rules.min_hessian.any():
+            allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= rules.min_hessian
         scores = (score(left) + score(right)) * allowed
-        cells = scores.argmax(axis=1)
-        best, unsplit = scores[np.arange(len(large)), cells], score(total)[:, 0]
-        gaining = best > unsplit * (1 + 1e-12)
-        return large[gaining], cells[gaining], (best - unsplit)[gaining]
-
-    def _keep_best_splits(self, n_splits: int) -> None:
-        """Reduce the tree to the one that splitting the best leaf first would have grown.
-
-        A node's split does not depend on when it is made, so growing by level and choosing afterwards gives that
-        tree in one pass per level instead of one per leaf. A split that is given up hands its value down.
-        """
-        unused = dict(self._gains)
-        frontier = [(-unused[0], 0)] if unused else []
-        while frontier and len(self._gains) - len(unused) < n_splits:
+        best, unsplit = scores.max(axis=1), score(total)[:, 0]
+        chosen = np.flatnonzero(best > unsplit * (1 + 1e-12))
+        cells = scores.argmax(axis=1)[chosen]
+
+        splits = np.empty(len(chosen), SPLIT)
+        splits["tree"], splits["node"], _ = self.open.take(chosen)
+        splits["feature"] = np.searchsorted(self.offsets, cells, side="right") - 1
+        splits["threshold"] = cells - self.offsets[splits["feature"]]
+        splits["gain"] = (best - unsplit)[chosen]
+        splits["sums"] = np.stack([left[:, chosen, cells].T, right[:, chosen, cells].T], axis=1)
+        return chosen, splits
+
+
+def _trees(splits: np.ndarray, leaf_values: np.ndarray) -> FullTrees:
+    feature, threshold = np.zeros(leaf_values.shape, np.int16), np.full(leaf_values.shape, MAX_BINS, np.uint8)
+    feature[splits["tree"], splits["node"]] = splits["feature"]
+    threshold[splits["tree"], splits["node"]] = splits["threshold"]
+    return FullTrees(feature, threshold, leaf_values)
+
+
+def _best_first(splits: np.ndarray, max_leaves: np.ndarray) -> np.ndarray:
+    """The splits that a tree would have made by always splitting its best leaf, up to its number of leaves.
+
+    A node's split does not depend on when it is made, so growing by level and choosing afterwards gives that tree
+    in one pass per level instead of one per leaf.
+    """
+    kept = np.ones(len(splits), bool)
+    for tree in np.flatnonzero(np.bincount(splits["tree"], minlength=len(max_leaves)) >= max_leaves):
+        unused = {int(splits["node"][at]): at for at in np.flatnonzero(splits["tree"] == tree)}
+        frontier = [(0.0, 1)]
+        for _ in range(max_leaves[tree] - 1):
             _, node = heapq.heappop(frontier)
             del unused[node]
-            for child in (int(self.tree.left[node]), int(self.tree.left[node]) + 1):
-                if child in unused:
-                    heapq.heappush(frontier, (-unused[child], child))
-        for node in sorted(unused):
-            left = self.tree.left[node]
-            self.tree.value[left : left + 2] = self.tree.value[node]
-            del self._gains[node]
+            for child in unused.keys() & {2 * node, 2 * node + 1}:
+                heapq.heappush(frontier, (-splits["gain"][unused[child]], child))
+        kept[list(unused.values())] = False
+    return splits[kept]

@@ -1,5 +1,10 @@
-"""Logistic regression, and the penalised linear fit that it shares with the support vector machine."""
+"""Logistic regression, and the penalised linear fit that it shares with the support vector machine.
 
+With a few hundred features at most, a pass can sum the whole Hessian. Newton's method then reaches the optimum in
+about eight passes, where MLlib's quasi-Newton solvers take dozens to hundreds and do not repeat exactly.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +14,9 @@ from pyspark.sql import functions as F
 
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.functions.sql_text import literal, quoted, sum_of
-from wardrisk.models.base import Classifier, RiskModel, TrainingSet
+from wardrisk.models.base import NO_FOLD, Classifier, RiskModel, TrainingSet
 from wardrisk.models.numerics import expit, newton_minimize
-from wardrisk.operators.blocks import Block, Blocks
+from wardrisk.operators.blocks import Block, Blocks, Summary
 from wardrisk.sources.tables import small_table
 
 
@@ -26,27 +31,37 @@ class SoftHinge:
     softness: float
 
 
+LOG_LOSS = SoftHinge(target=0, softness=1)
+
+
 def fit_linear(
-    blocks: Blocks, loss: SoftHinge, c: float, start: np.ndarray, tolerance: float, max_passes: int
+    blocks: Blocks,
+    loss: SoftHinge,
+    c: float,
+    held_out: Sequence[int],
+    start: np.ndarray,
+    tolerance: float,
+    max_passes: int,
 ) -> np.ndarray:
     """Minimise ``c`` times the summed loss plus half the squared weights, with a free intercept.
 
-    Each row of ``start`` (weights, then intercept) is a fit of its own. Fit i leaves out the rows whose block
-    entry "left_out_of" is i, and all fits share the same passes.
+    Each row of ``start`` (weights, then intercept) is a fit of its own. Fit i leaves out the rows of fold
+    ``held_out[i]``, and all fits share the same passes.
     """
     penalty = np.append(np.ones(start.shape[1] - 1), 0)
 
     def objective(trials: np.ndarray) -> tuple[np.ndarray, ...]:
-        losses, gradients, hessians = blocks.total(partial(_loss_sums, loss=loss, trials=trials))
+        sums = blocks.total(partial(_loss_sums, loss=loss, held_out=np.array(held_out), trials=trials))
+        losses, gradients, hessians = sums.values()
         return c * losses + trials**2 @ penalty / 2, c * gradients + trials * penalty, c * hessians + np.diag(penalty)
 
     return newton_minimize(objective, start, tolerance, max_passes)
 
 
-def _loss_sums(block: Block, loss: SoftHinge, trials: np.ndarray) -> tuple[np.ndarray, ...]:
+def _loss_sums(block: Block, loss: SoftHinge, held_out: np.ndarray, trials: np.ndarray) -> Summary:
     x = np.column_stack([block["x"], np.ones(len(block["y"]))])
     signs = 2.0 * block["y"] - 1
-    counted = np.arange(len(trials))[:, None] != block.get("left_out_of", -1)
+    counted = block["fold"] != held_out[:, None]
     shortfalls = (loss.target - signs * (trials @ x.T)) / loss.softness
     pulls = expit(shortfalls) * counted
     hessians = []
@@ -56,7 +71,7 @@ def _loss_sums(block: Block, loss: SoftHinge, trials: np.ndarray) -> tuple[np.nd
         scaled = x[bending] * np.sqrt(curvature[bending])[:, None]
         hessians.append(scaled.T @ scaled)
     losses = loss.softness * (np.logaddexp(0, shortfalls) * counted).sum(axis=1)
-    return losses, -(pulls * signs) @ x, np.array(hessians)
+    return {"losses": losses, "gradients": -(pulls * signs) @ x, "hessians": np.array(hessians)}
 
 
 @dataclass(eq=False)
@@ -67,9 +82,12 @@ class Logistic(Classifier):
     max_iterations: int = 1000
 
     def fit_on(self, data: TrainingSet) -> RiskModel:
-        start = np.zeros((1, len(data.features) + 1))
-        (fitted,) = fit_linear(data.blocks, SoftHinge(target=0, softness=1), self.c, start, 1e-11, self.max_iterations)
-        return LogisticModel(data.features, fitted[:-1], float(fitted[-1]))
+        return self.fit_without([NO_FOLD], data)[0]
+
+    def fit_without(self, folds: Sequence[int], data: TrainingSet) -> list[RiskModel]:
+        start = np.zeros((len(folds), len(data.features) + 1))
+        fits = fit_linear(data.blocks, LOG_LOSS, self.c, folds, start, tolerance=1e-11, max_passes=self.max_iterations)
+        return [LogisticModel(data.features, fitted[:-1], float(fitted[-1])) for fitted in fits]
 
 
 @dataclass(eq=False)
@@ -82,7 +100,8 @@ class LogisticModel(RiskModel):
     def odds_ratios(self, spark: SparkSession) -> DataFrame:
         """(term, coefficient, odds_ratio) for each feature and for the 'intercept'."""
         terms = [*zip(self.features, self.weights.tolist()), ("intercept", self.intercept)]
-        return small_table(spark, terms, "term string, coefficient double").withColumn("odds_ratio", F.exp("coefficient"))
+        coefficients = small_table(spark, terms, "term string, coefficient double")
+        return coefficients.withColumn("odds_ratio", F.exp("coefficient"))
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
         terms = [f"{literal(weight)} * {quoted(name)}" for name, weight in zip(self.features, self.weights)]

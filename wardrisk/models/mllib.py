@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardrisk.functions.arrays import feature_array
 from wardrisk.functions.sql_text import quoted
 from wardrisk.models.base import Classifier, RiskModel, TrainingSet
-from wardrisk.operators.blocks import feature_array
 
 _COLUMN_PARAMS = {
     "featuresCol": "_features",

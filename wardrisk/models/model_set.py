@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -67,7 +67,8 @@ class ModelSet(Fitted):
         label = quoted(self.label) if self.label in df.columns else "NULL"
 
         def score(model: RiskModel) -> DataFrame:
-            return model.transform(df).selectExpr(quoted(self.key), f"int({label}) AS label", "probability", "prediction")
+            scored = model.transform(df)
+            return scored.selectExpr(quoted(self.key), f"int({label}) AS label", "probability", "prediction")
 
         scores = run_concurrently(df.sparkSession, score, self.models.values())
         return stack_results(dict(zip(self.models, scores)), "model")
@@ -87,15 +88,17 @@ def fit_folds(classifiers: Mapping[str, Classifier], data: TrainingSet, folds: S
     distinct = dict.fromkeys(base for classifier in classifiers.values() for base in _base_classifiers(classifier))
     by_kind = defaultdict(list)
     for classifier in distinct:
-        by_kind[type(classifier)] += [(classifier, fold) for fold in folds]
-    results = run_concurrently(data.df.sparkSession, lambda kind: kind.fit_together(by_kind[kind], data), by_kind)
-    fitted = {fit: model for fits, models in zip(by_kind.values(), results) for fit, model in zip(fits, models)}
+        by_kind[type(classifier)].append(classifier)
+    spark = data.df.sparkSession
+    fitted = ChainMap(*run_concurrently(spark, lambda kind: kind.fit_together(by_kind[kind], folds, data), by_kind))
+
+    def model_of(classifier: Classifier, fold: int) -> RiskModel:
+        if isinstance(classifier, SoftVote):
+            return VotingModel(data.features, assemble(classifier.members, fold))
+        return fitted[classifier, fold]
 
     def assemble(named: Mapping[str, Classifier], fold: int) -> dict[str, RiskModel]:
-        return {
-            name: VotingModel(data.features, assemble(each.members, fold)) if isinstance(each, SoftVote) else fitted[each, fold]
-            for name, each in named.items()
-        }
+        return {name: model_of(classifier, fold) for name, classifier in named.items()}
 
     return {fold: ModelSet(assemble(classifiers, fold), data.roles.key, data.roles.label) for fold in folds}
 

@@ -25,8 +25,8 @@ from wardrisk.functions.sql_text import quoted
 from wardrisk.models.base import Classifier, RiskModel, TrainingSet, draw_rows
 from wardrisk.models.cells import Cells, row_slices
 from wardrisk.models.numerics import squared_distances
-from wardrisk.operators.blocks import Block, Blocks
-from wardrisk.operators.parcels import deal, pack_groups, unpack
+from wardrisk.operators.blocks import Block, Blocks, Summary
+from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
 from wardrisk.sources.tables import small_table
 from wardrisk.workspace import materialize
 
@@ -55,7 +55,7 @@ class NeighborIndex(Saved):
     @classmethod
     def build(cls, data: TrainingSet, cell_rows: int, seed: int) -> NeighborIndex:
         cells = Cells.fit(data, math.ceil(data.blocks.n_rows / cell_rows), seed)
-        n_parts = _ceil_div(cells.sizes, TILE_MEMBERS)
+        n_parts = shares_needed(cells.sizes, TILE_MEMBERS)
 
         def address_members(block: Block) -> Iterator[dict]:
             homes = cells.homes(block["x"])
@@ -90,11 +90,15 @@ class NeighborIndex(Saved):
 
     def _visit(self, queries: Blocks, route: Route, k: int) -> DataFrame:
         """Each query's best k in every tile on its route."""
-        spark, n_cells, width = queries.spark, len(self.cells.sizes), len(self.features)
+        spark, n_cells, width = queries.df.sparkSession, len(self.cells.sizes), len(self.features)
         if queries.n_rows == 0:
             return small_table(spark, [], NEIGHBOR_SCHEMA)
-        visitors = queries.total(lambda block: sum(route(part).sum(axis=0) for part in _slices(block, n_cells)))
-        n_shares, n_parts = _ceil_div(visitors, TILE_QUERIES), _ceil_div(self.cells.sizes, TILE_MEMBERS)
+
+        def count_visitors(block: Block) -> Summary:
+            return {"visitors": sum(route(part).sum(axis=0) for part in _slices(block, n_cells))}
+
+        visitors = queries.total(count_visitors)["visitors"]
+        n_shares, n_parts = shares_needed(visitors, TILE_QUERIES), shares_needed(self.cells.sizes, TILE_MEMBERS)
 
         def address_queries(block: Block) -> Iterator[dict]:
             for part in _slices(block, n_cells * width):
@@ -104,9 +108,10 @@ class NeighborIndex(Saved):
                 yield pack_groups(address, keys=keys, radii=radii, vectors=part["x"][rows])
 
         def copied(parcels: DataFrame, name: str, counts: np.ndarray) -> DataFrame:
-            """Each parcel once per part or share of its cell. The counts are one row per cell, so few."""
+            """Each parcel once per part or share of its cell. There are at most MAX_CELLS counts to broadcast."""
             copies = small_table(spark, enumerate(counts.tolist()), "cell int, copies int").where("copies > 0")
-            return parcels.join(F.broadcast(copies), "cell").withColumn(name, F.expr("explode(sequence(0, copies - 1))"))
+            numbers = F.expr("explode(sequence(0, copies - 1))")
+            return parcels.join(F.broadcast(copies), "cell").withColumn(name, numbers)
 
         asking = queries.to_frame(address_queries, "cell int, share int, keys binary, radii binary, vectors binary")
         asking, members = copied(asking, "part", n_parts), copied(self.members, "share", n_shares)
@@ -154,10 +159,6 @@ class NeighborsModel(RiskModel):
         return df.join(votes, self.index.key).select(*map(quoted, df.columns), "probability", "farthest_distance")
 
 
-def _ceil_div(counts: np.ndarray, limit: int) -> np.ndarray:
-    return -(-counts // limit)
-
-
 def _slices(block: Block, cost_per_row: int) -> Iterator[Block]:
     for rows in row_slices(len(block["key"]), cost_per_row):
         yield {name: values[rows] for name, values in block.items()}

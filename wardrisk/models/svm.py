@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.estimators import Saved
-from wardrisk.models.base import Classifier, RiskModel, TrainingSet
+from wardrisk.models.base import NO_FOLD, Classifier, RiskModel, TrainingSet
 from wardrisk.models.calibration import calibrated, fit_sigmoids
 from wardrisk.models.linear import SoftHinge, fit_linear
 from wardrisk.models.numerics import squared_distances
@@ -56,11 +56,14 @@ class KernelSVM(Classifier):
         kernel = LandmarkKernel(data.draw(self.n_landmarks, self.seed), self.gamma or _default_gamma(data))
         whitening = kernel.whitening()
         embed = partial(_embed, kernel=kernel, whitening=whitening, n_folds=self.calibration_folds)
+        held_out = [*range(self.calibration_folds), NO_FOLD]
         with data.blocks.derive(embed) as embedded:
-            machines = np.zeros((self.calibration_folds + 1, whitening.shape[1] + 1))
+            machines = np.zeros((len(held_out), whitening.shape[1] + 1))
             for softness in SOFTNESS_SCHEDULE:
-                machines = fit_linear(embedded, SoftHinge(1, softness), self.c, machines, tolerance=1e-3, max_passes=50)
-            margins = materialize(embedded.to_frame(partial(_held_out_margins, machines=machines), "label int, margin double"))
+                loss = SoftHinge(target=1, softness=softness)
+                machines = fit_linear(embedded, loss, self.c, held_out, machines, tolerance=1e-3, max_passes=50)
+            score = partial(_held_out_margins, machines=machines)
+            margins = materialize(embedded.to_frame(score, "label int, margin double"))
         calibration = fit_sigmoids(margins.withColumn("model", F.lit("svm"))).first()
         weights, bias = whitening @ machines[-1, :-1], float(machines[-1, -1])
         return SVMModel(data.features, kernel, weights, bias, calibration.slope, calibration.intercept)
@@ -87,8 +90,8 @@ class SVMModel(RiskModel):
 
 def _default_gamma(data: TrainingSet) -> float:
     n_cells = data.blocks.n_rows * len(data.features)
-    mean = data.blocks.total(lambda block: block["x"].sum()) / n_cells
-    variance = data.blocks.total(lambda block: np.square(block["x"] - mean).sum()) / n_cells
+    mean = data.blocks.total(lambda block: {"sum": block["x"].sum()})["sum"] / n_cells
+    variance = data.blocks.total(lambda block: {"sum": np.square(block["x"] - mean).sum()})["sum"] / n_cells
     return float(1 / (len(data.features) * variance)) if variance else 1.0
 
 
@@ -96,9 +99,9 @@ def _embed(block: Block, kernel: LandmarkKernel, whitening: np.ndarray, n_folds:
     """Kernel coordinates, with each class dealt evenly to the calibration folds."""
     place_by_class = np.argsort(np.argsort(block["y"], kind="stable"))
     coordinates = (kernel(block["x"]) @ whitening).astype(np.float32)
-    return {"x": coordinates, "y": block["y"], "left_out_of": place_by_class % n_folds}
+    return {"x": coordinates, "y": block["y"], "fold": place_by_class % n_folds}
 
 
 def _held_out_margins(block: Block, machines: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
     margins = block["x"] @ machines[:, :-1].T + machines[:, -1]
-    yield {"label": block["y"], "margin": margins[np.arange(len(margins)), block["left_out_of"]]}
+    yield {"label": block["y"], "margin": margins[np.arange(len(margins)), block["fold"]]}

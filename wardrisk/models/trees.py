@@ -33,10 +33,11 @@ class Binning(Saved):
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}")
         shares = np.arange(max_bins - 1) / (max_bins - 1)
-        quantiles = blocks.total(
-            lambda block: np.sort(block["x"], axis=0)[(shares * len(block["x"])).astype(int)], np.minimum
+        lowest = blocks.total(
+            lambda block: {"cuts": np.sort(block["x"], axis=0)[(shares * len(block["x"])).astype(int)]},
+            lambda first, second: {"cuts": np.minimum(first["cuts"], second["cuts"])},
         )
-        return cls([np.unique(column) for column in quantiles.T])
+        return cls([np.unique(column) for column in lowest["cuts"].T])
 
     def apply(self, x: np.ndarray) -> np.ndarray:
         bins = np.empty(x.shape, np.uint8)

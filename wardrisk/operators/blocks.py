@@ -1,8 +1,8 @@
-"""A numeric table cached as bounded NumPy blocks, for algorithms that make many passes.
+"""A numeric table as a DataFrame of bounded blocks of rows, for fits that make many passes.
 
-Fitting a model is a loop: every block reports sums of a fixed size (gradients, histograms, moments), Spark adds
-them up, and the next step is chosen from the total. Rows never leave the executors. The blocks are an RDD because
-such a loop runs hundreds of jobs, and planning a query for each would double their overhead.
+Such a fit is a loop: every block reports sums of a fixed size (gradients, histograms, moments), Spark adds them up,
+and the next step is chosen from the total. Rows never leave the executors. Packing them once spares every pass the
+conversion of single cells between the JVM and Arrow.
 
 Rows are dealt to blocks by a hash of a unique key and sorted by it. Blocks are therefore balanced whatever the
 values, and the same for any order or partitioning of the input, so fits repeat exactly.
@@ -10,83 +10,70 @@ values, and the same for any order or partitioning of the input, so fits repeat
 
 from __future__ import annotations
 
-import pickle
+import gc
+import io
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache
 from math import ceil
-from typing import Any, TypeVar
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, MapType, StringType, StructType
 
+from wardrisk.functions.arrays import feature_array, to_matrix
 from wardrisk.functions.sql_text import quoted
-from wardrisk.operators.short_tasks import prepare_worker
-from wardrisk.workspace import ship_package
+from wardrisk.workspace import checkpoint, ship_package
 
-# "key", "x" (rows by features, NaN for a gap) and whatever else an algorithm keeps per row.
-Block = dict[str, np.ndarray]
-T = TypeVar("T")
+# Named arrays. A block has "key", "x" (rows by features, NaN for a gap) and whatever else a fit keeps per row.
+Block = Summary = dict[str, np.ndarray]
+Combine = Callable[[Summary, Summary], Summary]
 
 # Tables get small blocks until there are enough to keep a few executors busy, and then ever larger ones.
-SMALL_BLOCK_ROWS = 4_096
+SMALL_BLOCK_ROWS = 6_144
 ENOUGH_BLOCKS = 32
 LARGE_BLOCK_ROWS = 65_536
 MAX_BLOCKS_PER_TASK = 16
 
-# The most partial results that any one process adds up.
-FAN_IN = 32
+# The most summaries that are sent to any one process.
+FAN_IN = 16
 
-UPDATES_PER_CHECKPOINT = 6
+_SCHEMA = StructType().add("number", "integer").add("arrays", MapType(StringType(), BinaryType()))
+_ARROW_SCHEMA = to_arrow_schema(_SCHEMA)
 
 
-def feature_array(features: Sequence[str]) -> str:
-    """SQL for the named columns as one array of doubles."""
-    return f"cast(array({', '.join(f'double({quoted(name)})' for name in features)}) AS array<double>)"
-
-
-def to_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column made by ``feature_array`` as rows by features, with nulls as NaN."""
-    column = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
-
-
-def add_up(first: Any, second: Any) -> Any:
-    """The sum of two partial results: arrays and numbers, or lists, tuples and dicts of them."""
-    if isinstance(first, dict):
-        return first | {key: add_up(first[key], part) if key in first else part for key, part in second.items()}
-    if isinstance(first, (list, tuple)):
-        return [add_up(*pair) for pair in zip(first, second, strict=True)]
-    return first + second
+def add_up(first: Summary, second: Summary) -> Summary:
+    return {name: first[name] + second[name] for name in first}
 
 
 class Blocks:
-    """Cached blocks of rows. Use it in a ``with`` statement, which frees the cache."""
+    """Blocks of rows, one per DataFrame row. Use it in a ``with`` statement, which frees the cache.
+
+    The blocks are checkpointed to the shared folder before they are cached, so a lost executor costs one read.
+    """
 
-    def __init__(self, spark: SparkSession, rdd: RDD[Block], n_rows: int) -> None:
-        self.spark = spark
+    def __init__(self, packed: DataFrame, n_rows: int, n_blocks: int, n_tasks: int) -> None:
+        self.df = checkpoint(packed).persist()
         self.n_rows = n_rows
-        self.rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_partitions = rdd.getNumPartitions()
-        self._replaced: list[RDD[Block]] = []
-        self._updates = 0
+        self.n_blocks = n_blocks
+        self.n_tasks = n_tasks
 
     @classmethod
     def of(cls, df: DataFrame, key: str, features: Sequence[str], **columns: str) -> Blocks:
         """Pack ``df``. ``key`` is a unique integer column; ``columns`` maps further block entries to columns."""
-        spark = df.sparkSession
-        ship_package(spark)
+        ship_package(df.sparkSession)
         n_rows, width = df.count(), len(features)
         n_blocks = max(2, min(ceil(n_rows / SMALL_BLOCK_ROWS), ENOUGH_BLOCKS), ceil(n_rows / LARGE_BLOCK_ROWS))
-        n_tasks = min(n_blocks, max(spark.sparkContext.defaultParallelism, ceil(n_blocks / MAX_BLOCKS_PER_TASK)))
+        n_cores = df.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_blocks, max(n_cores, ceil(n_blocks / MAX_BLOCKS_PER_TASK)))
 
         def pack(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("key")
             block = {name: rows[name].to_numpy() for name in ("key", *columns)} | {"x": to_matrix(rows["x"], width)}
-            return pa.table({"block": [pickle.dumps(block)]})
+            return pa.Table.from_batches([_encode(rows["number"][0].as_py(), block)])
 
         dealt = df.selectExpr(
             f"int(pmod(hash({quoted(key)}), {n_blocks})) AS number",
@@ -94,8 +81,8 @@ class Blocks:
             f"{feature_array(features)} AS x",
             *(f"{quoted(column)} AS {name}" for name, column in columns.items()),
         )
-        packed = dealt.repartitionById(n_tasks, "number").groupBy("number").applyInArrow(pack, "block binary")
-        return cls(spark, packed.rdd.map(lambda row: pickle.loads(row.block)), n_rows)
+        packed = dealt.repartitionById(n_tasks, "number").groupBy("number").applyInArrow(pack, _SCHEMA)
+        return cls(packed, n_rows, n_blocks, n_tasks)
 
     def __enter__(self) -> Blocks:
         return self
@@ -104,65 +91,96 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        self._replaced.append(self.rdd)
-        self._free_replaced()
+        self.df.unpersist()
 
     def derive(self, change: Callable[[Block], Block]) -> Blocks:
         """Other blocks made from these, with a cache of their own."""
-        return Blocks(self.spark, self.rdd.map(change), self.n_rows)
+
+        def change_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in _read_blocks(batches):
+                yield _encode(number, change(block))
+
+        return Blocks(self.df.mapInArrow(change_each, _SCHEMA), self.n_rows, self.n_blocks, self.n_tasks)
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by ``change(block)``, as part of the next pass.
+        """Replace every block by ``change(block)``."""
+        changed = self.derive(change)
+        self.release()
+        self.df = changed.df
+
+    def total(self, summarize: Callable[[Block], Summary], combine: Combine = add_up) -> Summary:
+        """One pass: every block's summary, combined. The size of a summary must not grow with the rows.
 
-        Every few updates the blocks are checkpointed to the shared folder, which bounds what has to be
-        recomputed when an executor is lost.
+        Summaries are combined inside each task and then in groups of ``FAN_IN``, always in block order, so that
+        floating-point sums repeat.
         """
-        self._replaced.append(self.rdd)
-        self.rdd = self.rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        self._updates += 1
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            self.rdd.checkpoint()
-
-    def total(self, summarize: Callable[[Block], T], combine: Callable[[T, T], T] = add_up) -> T:
-        """One pass: every block's summary, combined. The size of a summary must not grow with the rows."""
         if self.n_rows == 0:
             raise ValueError("there are no rows to learn from")
-        result = _reduce_in_stages(self.rdd.map(summarize), combine, self._n_partitions)
-        self._free_replaced()
-        return result
+
+        def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if folded := _fold(((number, summarize(block)) for number, block in _read_blocks(batches)), combine):
+                yield _encode(*folded)
+
+        def within_group(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_encode(rows["group"][0].as_py(), _fold_in_order(rows, combine))])
+
+        summaries, n_summaries = self.df.mapInArrow(within_task, _SCHEMA), self.n_tasks
+        while n_summaries > FAN_IN:
+            n_summaries = ceil(n_summaries / FAN_IN)
+            grouped = summaries.withColumn("group", F.col("number") % n_summaries).groupBy("group")
+            summaries = grouped.applyInArrow(within_group, _SCHEMA)
+        return _fold_in_order(summaries.toArrow(), combine)
 
     def to_frame(self, emit: Callable[[Block], Iterable[Mapping[str, Any]]], schema: str) -> DataFrame:
-        """The rows that ``emit`` yields for each block, in batches of named columns. Use it before the cache goes."""
+        """The rows that ``emit`` yields for each block, in batches of named columns."""
         struct = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(struct)
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in batch["block"]:
-                    for columns in emit(pickle.loads(block.as_buffer())):
-                        yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        def emit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, block in _read_blocks(batches):
+                for columns in emit(block):
+                    yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+        return self.df.mapInArrow(emit_each, struct)
+
+
+def _encode(number: int, arrays: Block) -> pa.RecordBatch:
+    """One DataFrame row, with each array in NumPy's own file format."""
+    entries = []
+    for name, array in arrays.items():
+        content = io.BytesIO()
+        np.save(content, array, allow_pickle=False)
+        entries.append((name, content.getvalue()))
+    return pa.RecordBatch.from_pydict({"number": [number], "arrays": [entries]}, _ARROW_SCHEMA)
+
+
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    for batch in batches:
+        for number, entries in zip(batch["number"].to_pylist(), batch["arrays"]):
+            names, contents = entries.values.flatten()
+            yield number, {name.as_py(): np.load(io.BytesIO(content.as_py())) for name, content in zip(names, contents)}
+
 
-        packed = self.rdd.map(lambda block: (pickle.dumps(block),))
-        return self.spark.createDataFrame(packed, "block binary", verifySchema=False).mapInArrow(unpack, struct)
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    _freeze_imported_objects()
+    return _decode(batches)
 
-    def _free_replaced(self) -> None:
-        while self._replaced:
-            self._replaced.pop().unpersist()
 
+@cache
+def _freeze_imported_objects() -> None:
+    """A worker collects garbage after every task. Walking its imported modules each time would outlast a pass."""
+    gc.freeze()
 
-def _reduce_in_stages(values: RDD[T], combine: Callable[[T, T], T], n_parts: int) -> T:
-    """A tree reduction that always combines in partition order, so that floating-point sums repeat."""
 
-    def fold_partition(number: int, part: Iterator[T]) -> Iterator[tuple[int, T]]:
-        prepare_worker()
-        for first in part:
-            yield number, reduce(combine, part, first)
+def _fold(numbered: Iterator[tuple[int, Summary]], combine: Combine) -> tuple[int, Summary] | None:
+    """The first number with the combination of all summaries, if there are any."""
+    for number, combined in numbered:
+        for _, summary in numbered:
+            combined = combine(combined, summary)
+        return number, combined
+    return None
 
-    def fold_in_order(numbered: Iterable[tuple[int, T]]) -> T:
-        return reduce(combine, (value for _, value in sorted(numbered, key=lambda pair: pair[0])))
 
-    parts = values.mapPartitionsWithIndex(fold_partition)
-    while n_parts > FAN_IN:
-        n_parts = ceil(n_parts / FAN_IN)
-        parts = parts.groupBy(lambda pair, groups=n_parts: pair[0] % groups, n_parts).mapValues(fold_in_order)
-    return fold_in_order(parts.collect())
+def _fold_in_order(rows: pa.Table, combine: Combine) -> Summary:
+    _, combined = _fold(iter(sorted(_decode(rows.to_batches()), key=lambda pair: pair[0])), combine)
+    return combined

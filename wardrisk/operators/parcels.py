@@ -27,6 +27,11 @@ def unpack(parcels: pa.ChunkedArray, dtype: type, width: int | None = None) -> n
     return values if width is None else values.reshape(-1, width)
 
 
+def shares_needed(n_rows: np.ndarray, limit: int) -> np.ndarray:
+    """Into how many shares each group must be dealt for a share to have about ``limit`` rows at most."""
+    return -(-n_rows // limit)
+
+
 def deal(keys: np.ndarray, n_shares: np.ndarray) -> np.ndarray:
     """Spread rows evenly over their number of shares, by a hash of their key, to split an oversized group."""
     golden = np.uint64(0x9E3779B97F4A7C15)

@@ -31,7 +31,7 @@ def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the numeric features with each other and the label, to spot redundant features and leaks."""
     extract = DataFolder(spark, data_dir)["feature_extract"]
-    return pairwise_correlations(extract, ROLES.key, [ROLES.label, *numeric_columns(extract, ROLES.features(extract))])
+    return pairwise_correlations(extract, [ROLES.label, *numeric_columns(extract, ROLES.features(extract))])
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:

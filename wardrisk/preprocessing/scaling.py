@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.estimators import Fitted, Learner, require_features
+from wardrisk.functions.arrays import feature_array
 from wardrisk.functions.sql_text import literal, quoted
-from wardrisk.operators.blocks import feature_array
 
 
 @dataclass(frozen=True)

@@ -64,6 +64,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder. Unlike ``materialize``, this keeps its partitions as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, whether or not it is installed there."""
     package = Path(__file__).parent

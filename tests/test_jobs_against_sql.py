@@ -4,6 +4,7 @@ import pytest
 
 from tests.spoiled_tables import write_spoiled_copy
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, sql_settings
+from wardrisk.operators import all_stays, temporal
 from wardrisk.plans import (
     exchange,
     exchange_sql,
@@ -100,3 +101,21 @@ def test_on_the_sample_tables(spark, data_dir, job):
 def test_on_spoiled_and_skewed_tables_without_broadcasts(spark, spoiled_data_dir, job):
     with sql_settings(spark, AS_IF_LARGE):
         assert_same_rows(job(spark, spoiled_data_dir), run_sql(SQL_OF_JOB[job], spoiled_data_dir))
+
+
+@pytest.mark.parametrize("job", [injury.label_all_stays, features.first_day_labs], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("paired_stays", [0, 1], ids=["every patient", "some patients"])
+def test_with_stays_read_off_the_patients_timeline(spark, spoiled_data_dir, monkeypatch, job, paired_stays):
+    monkeypatch.setattr(all_stays, "MAX_PAIRED_STAYS", paired_stays)
+    assert_same_rows(job(spark, spoiled_data_dir), run_sql(SQL_OF_JOB[job], spoiled_data_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [study.build_features, injury.injury_evidence, injury.label_rule_sweep, backfill.stream_injury_alerts],
+    ids=lambda job: job.__name__,
+)
+def test_with_events_filtered_early_and_periods_sliced(spark, spoiled_data_dir, monkeypatch, job):
+    monkeypatch.setattr(temporal, "USEFUL_KEYS", range(10**9))
+    monkeypatch.setattr(temporal, "MAX_POINTS_PER_TASK", 0)
+    assert_same_rows(job(spark, spoiled_data_dir), run_sql(SQL_OF_JOB[job], spoiled_data_dir))

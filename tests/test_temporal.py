@@ -2,12 +2,14 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wardrisk.functions.times import to_micros
-from wardrisk.operators.temporal import trailing_min, window_join
+from wardrisk.operators import temporal
+from wardrisk.operators.temporal import Aggregate, aggregate_around, trailing_min, window_join
 from wardrisk.sources.tables import small_table
 from wardrisk.studies.definition import TimeWindow
 
@@ -34,6 +36,33 @@ def test_trailing_min(spark, points, hours):
     assert sorted(map(tuple, found)) == sorted((*point, value, lowest(*point)) for point, value in points.items())
 
 
+@few_examples
+@given(
+    anchors=st.lists(keyed_times, min_size=10),
+    points=st.dictionaries(keyed_times, st.integers(0, 50), min_size=30),
+    start=st.integers(-6, 3),
+    length=st.integers(0, 7),
+    n_slices=st.sampled_from([None, 3, temporal.SLICES_PER_PERIOD]),
+)
+def test_aggregates_around_anchors_with_and_without_slices(spark, anchors, points, start, length, n_slices):
+    anchor_table = small_table(spark, anchors, "key int, intime timestamp_ntz")
+    rows = [(*point, value) for point, value in points.items()]
+    point_table = small_table(spark, rows, "key int, charttime timestamp_ntz, value int")
+    aggregates = {name: Aggregate(name, F.col("value")) for name in ("min", "max", "sum")}
+    with pytest.MonkeyPatch.context() as patch:
+        if n_slices:
+            patch.setattr(temporal, "MAX_POINTS_PER_TASK", 0)
+            patch.setattr(temporal, "SLICES_PER_PERIOD", n_slices)
+        found = aggregate_around(anchor_table, point_table, "key", TimeWindow(start, start + length), aggregates)
+
+    def by_hand(key, anchor):
+        first, last = (anchor + timedelta(hours=hours) for hours in (start, start + length))
+        values = [value for other, time, value in rows if other == key and first <= time <= last]
+        return key, anchor, *(statistic(values) if values else None for statistic in (min, max, sum))
+
+    assert sorted(map(tuple, found.collect())) == sorted(by_hand(*anchor) for anchor in anchors)
+
+
 @few_examples
 @given(
     anchors=st.lists(keyed_times, min_size=5),

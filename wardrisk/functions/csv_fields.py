@@ -19,16 +19,18 @@ def split_record(line: str, n_fields: int) -> str:
     """The record's unquoted fields, with gaps as null; null for a stray quote or another number of fields."""
     ended = f"concat({line}, ',')"
     well_formed = f"regexp_like({ended}, {literal(rf'\A(?:(?>{_FIELD}),){{{n_fields}}}+\z')})"
-    fields = f"regexp_extract_all({ended}, {literal(f'({_FIELD}),')}, 1)"
+    fields = f"""CASE WHEN NOT {well_formed} THEN NULL
+        WHEN contains({line}, '"') THEN regexp_extract_all({ended}, {literal(f"({_FIELD}),")}, 1)
+        ELSE split({line}, ',') END"""
     gaps = ", ".join(literal(form) for spelling in NULL_SPELLINGS for form in (spelling, f'"{spelling}"'))
     content = f"""CASE WHEN field IN ({gaps}) THEN NULL
         WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
         ELSE field END"""
-    return f"if({well_formed}, transform({fields}, field -> {content}), NULL)"
+    return f"transform({fields}, field -> {content})"
 
 
 def parse_field(field: str, data_type: str) -> str:
-    """The field as 'string', 'int', 'bigint' or a finite 'double'; null if it does not fit."""
+    """The field as 'string', 'int', 'bigint', a finite 'double' or 'timestamp_ntz'; null if it does not fit."""
     if data_type == "string":
         return field
     if data_type in ("int", "bigint"):
@@ -36,4 +38,16 @@ def parse_field(field: str, data_type: str) -> str:
     if data_type == "double":
         number = f"try_cast({field} AS double)"
         return f"if(regexp_like({field}, {literal(_DECIMAL)}) AND abs({number}) < double('inf'), {number}, NULL)"
+    if data_type == "timestamp_ntz":
+        return f"try_cast({field} AS timestamp_ntz)"
     raise ValueError(f"CSV fields cannot be read as {data_type}")
+
+
+def inferred_type(field: str) -> str:
+    """An aggregate: 'integer', 'double' or 'text', the first that suits all the fields.
+
+    As in most data-frame tools, whole numbers with a gap among them make a 'double' column.
+    """
+    return f"""CASE WHEN bool_and({parse_field(field, "bigint")} IS NOT NULL) THEN 'integer'
+        WHEN bool_and({field} IS NULL OR {parse_field(field, "double")} IS NOT NULL) THEN 'double'
+        ELSE 'text' END"""

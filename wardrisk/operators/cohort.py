@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardrisk.functions.codes import match_code_set
 from wardrisk.functions.times import anchored_age, duration_hours
+from wardrisk.operators.joins import splittable
 from wardrisk.sources.tables import TableSet
 from wardrisk.studies.definition import ID_COLUMNS, CodeSet, Study
 from wardrisk.workspace import materialize
@@ -16,7 +17,7 @@ STAY_COLUMNS = (*ID_COLUMNS, "intime", "outtime", "admission_age")
 
 def coded_keys(diagnoses: DataFrame, codes: CodeSet, key: str) -> DataFrame:
     """The distinct admissions or patients that have a diagnosis in ``codes``."""
-    return diagnoses.where(match_code_set(codes)).select(key).distinct()
+    return splittable(diagnoses.where(match_code_set(codes)).select(key).distinct(), key)
 
 
 def include_matching(stays: DataFrame, diagnoses: DataFrame, codes: CodeSet, key: str = "hadm_id") -> DataFrame:

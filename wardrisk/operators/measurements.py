@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardrisk.functions.sql_text import literal, quoted
 from wardrisk.functions.times import elapsed_micros, to_micros
 from wardrisk.operators.reshape import stack_results
-from wardrisk.operators.temporal import window_join
+from wardrisk.operators.temporal import Aggregate, window_join
 from wardrisk.sources.events import EVENT_TABLES
 from wardrisk.sources.tables import TableSet
 from wardrisk.studies.definition import Measurement, TimeWindow
@@ -93,6 +93,33 @@ def statistics(measurements: Sequence[Measurement]) -> list[Column]:
     return [F.expr(f"{each.statistic}({_own_values(each)}) AS {quoted(each.name)}") for each in measurements]
 
 
+def partial_statistics(measurements: Sequence[Measurement]) -> dict[str, Aggregate]:
+    """Aggregates of events that can be merged over batches or times. A mean is kept as a sum and a count."""
+    parts = {}
+    for at, each in enumerate(measurements):
+        values = F.expr(_own_values(each))
+        parts[f"part_{at}"] = Aggregate("sum" if each.statistic == "mean" else each.statistic, values)
+        if each.statistic == "mean":
+            parts[f"count_{at}"] = Aggregate("sum", values.isNotNull().cast("bigint"))
+    return parts
+
+
+def final_statistics(measurements: Sequence[Measurement]) -> list[Column]:
+    """The measurements, from the columns of ``partial_statistics``."""
+    values = (
+        f"try_divide(part_{at}, count_{at})" if each.statistic == "mean" else f"part_{at}"
+        for at, each in enumerate(measurements)
+    )
+    return [F.expr(value).alias(each.name) for value, each in zip(values, measurements)]
+
+
+def relevant_events(events: DataFrame, measurements: Sequence[Measurement]) -> DataFrame:
+    """The events that have a value for one of the measurements. The item test is pushed down to the files."""
+    if all(measurement.items for measurement in measurements):
+        events = events.where(_is_item(sorted({item for measurement in measurements for item in measurement.items})))
+    return events.where(_has_value())
+
+
 def _own_values(measurement: Measurement) -> str:
     return f"if({_is_item(measurement.items)}, value, NULL)" if measurement.items else "value"
 
@@ -111,9 +138,5 @@ def _events_by_source(
     """For each event table in use: its events that some measurement needs, and those measurements."""
     for source in EVENT_TABLES:
         wanted = [measurement for measurement in measurements if measurement.source == source]
-        if not wanted:
-            continue
-        events = stay_events(stays, tables, source, window).where(_has_value())
-        if all(measurement.items for measurement in wanted):
-            events = events.where(_is_item(sorted({item for measurement in wanted for item in measurement.items})))
-        yield events, wanted
+        if wanted:
+            yield relevant_events(stay_events(stays, tables, source, window), wanted), wanted

@@ -14,29 +14,30 @@ from pyspark.sql import functions as F
 from wardrisk.functions.numbers import indicator
 from wardrisk.functions.sql_text import literal
 from wardrisk.functions.times import MICROS_PER_HOUR, duration_hours, to_micros, within_window
+from wardrisk.operators.joins import splittable
 from wardrisk.operators.temporal import trailing_min, window_join
 from wardrisk.sources.tables import small_table
 from wardrisk.studies.definition import OutcomeRule, TimeWindow
 from wardrisk.workspace import materialize
 
-POINT_COLUMNS = ("stay_id", "subject_id", "intime", "charttime")
+ANCHOR_COLUMNS = ("stay_id", "subject_id", "intime")
 
 
 def valid_readings(labs: DataFrame, items: Sequence[int]) -> DataFrame:
     """The marker's readings that have a time and a value above 0."""
     usable = (F.col("valuenum") > 0) & ~F.isnan("valuenum") & F.col("charttime").isNotNull()
-    return labs.where(F.col("itemid").isin(*items) & usable).select("labevent_id", "subject_id", "charttime", "valuenum")
+    readings = labs.where(F.col("itemid").isin(*items) & usable)
+    return readings.select("labevent_id", "subject_id", "charttime", "valuenum")
 
 
 def stay_readings(stays: DataFrame, labs: DataFrame, rule: OutcomeRule, window: TimeWindow) -> DataFrame:
     """The patient's valid readings in the window around each stay. One reading may serve several stays."""
-    anchors = stays.select("subject_id", "stay_id", "intime")
-    return window_join(anchors, valid_readings(labs, rule.items), "subject_id", window)
+    return window_join(stays.select(*ANCHOR_COLUMNS), valid_readings(labs, rule.items), "subject_id", window)
 
 
-def reading_points(readings: DataFrame) -> DataFrame:
-    """Stay readings as points: lowest, highest and n_readings (distinct ones) per stay and charttime."""
-    return readings.groupBy(*POINT_COLUMNS).agg(
+def reading_points(readings: DataFrame, by: Sequence[str] = ANCHOR_COLUMNS) -> DataFrame:
+    """Readings as points: lowest, highest and n_readings (distinct ones) per stay, or other key, and charttime."""
+    return readings.groupBy(*by, "charttime").agg(
         F.min("valuenum").alias("lowest"),
         F.max("valuenum").alias("highest"),
         F.count_distinct("labevent_id").alias("n_readings"),
@@ -45,7 +46,8 @@ def reading_points(readings: DataFrame) -> DataFrame:
 
 def merge_points(points: DataFrame) -> DataFrame:
     """Points made from several batches of readings, as if they had been made from all at once."""
-    return points.groupBy(*POINT_COLUMNS).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    by_time = points.groupBy(*ANCHOR_COLUMNS, "charttime")
+    return by_time.agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
 
 
 def rise_fires(rise: Column, min_rise: float | Column) -> Column:
@@ -66,13 +68,20 @@ def add_baseline(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFr
 
 def add_label(cohort: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
     """Stays that already have a baseline, with their label. No evidence counts as 0."""
-    summary = _summarize(cohort, labs, rule, rule.followup_window).drop(rule.baseline)
+    points = reading_points(stay_readings(cohort, labs, rule, rule.followup_window)).drop("n_readings")
+    summary = _summarize(points, rule)
     return cohort.join(summary, "stay_id", "left").select(*cohort.columns, _label(rule))
 
 
 def label_stays(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
     """The stays with baseline, n_readings of follow-up and label, from a single scan of the laboratory table."""
-    summary = _summarize(stays, labs, rule, rule.whole_window)
+    points = reading_points(stay_readings(stays, labs, rule, rule.whole_window))
+    n_readings = F.sum(F.when(_inside(rule.followup_window), F.col("n_readings"))).alias("n_readings")
+    return attach_labels(stays, _summarize(points, rule, _baseline(F.col("lowest"), rule), n_readings), rule)
+
+
+def attach_labels(stays: DataFrame, summary: DataFrame, rule: OutcomeRule) -> DataFrame:
+    """``summary`` holds the baseline and the follow-up's n_readings, largest_rise and peak of stays with readings."""
     n_readings = F.coalesce("n_readings", F.lit(0)).alias("n_readings")
     return stays.join(summary, "stay_id", "left").select(*stays.columns, rule.baseline, n_readings, _label(rule))
 
@@ -88,7 +97,7 @@ def add_recent_min(readings: DataFrame, key: str, lookback_hours: float) -> Data
 def reading_evidence(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
     """Each distinct follow-up reading with the baseline, recent_min, rise_fired and ratio_fired."""
     readings = materialize(stay_readings(stays, labs, rule, rule.whole_window))
-    baselines = readings.groupBy("stay_id").agg(_baseline(F.col("valuenum"), rule))
+    baselines = splittable(readings.groupBy("stay_id").agg(_baseline(F.col("valuenum"), rule)), "stay_id")
     followup = add_recent_min(readings.where(_inside(rule.followup_window)), "stay_id", rule.lookback_hours)
     return followup.join(baselines, "stay_id").withColumns(_rules_fired(F.col("valuenum"), rule))
 
@@ -98,7 +107,7 @@ def outcome_course(points: DataFrame, rule: OutcomeRule) -> DataFrame:
 
     ``points`` covers the rule's whole window and is read twice, so it should be a stored table.
     """
-    baselines = points.groupBy("stay_id").agg(_baseline(F.col("lowest"), rule))
+    baselines = splittable(points.groupBy("stay_id").agg(_baseline(F.col("lowest"), rule)), "stay_id")
     followup = _with_recent_min(points.where(_inside(rule.followup_window)), rule)
     judged = followup.join(baselines, "stay_id").withColumns(_rules_fired(F.col("highest"), rule))
     stays = judged.groupBy("stay_id", "subject_id", "intime", rule.baseline).agg(
@@ -221,16 +230,11 @@ def _rules_fired(value: Column, rule: OutcomeRule) -> dict[str, Column]:
     }
 
 
-def _summarize(stays: DataFrame, labs: DataFrame, rule: OutcomeRule, window: TimeWindow) -> DataFrame:
-    """Per stay with readings in ``window``: baseline, and the follow-up's n_readings, largest_rise and peak."""
-    points = _with_recent_min(reading_points(stay_readings(stays, labs, rule, window)), rule)
-    followed_up = _inside(rule.followup_window)
-    return points.groupBy("stay_id").agg(
-        _baseline(F.col("lowest"), rule),
-        F.sum(F.when(followed_up, F.col("n_readings"))).alias("n_readings"),
-        F.max(F.when(followed_up, F.col("highest") - F.col("recent_min"))).alias("largest_rise"),
-        F.max(F.when(followed_up, F.col("highest"))).alias("peak"),
-    )
+def _summarize(points: DataFrame, rule: OutcomeRule, *further: Column) -> DataFrame:
+    """Per stay with points: the follow-up's largest_rise and peak, and any further aggregates."""
+    highest = F.when(_inside(rule.followup_window), F.col("highest"))
+    extremes = [F.max(highest - F.col("recent_min")).alias("largest_rise"), F.max(highest).alias("peak")]
+    return _with_recent_min(points, rule).groupBy("stay_id").agg(*extremes, *further)
 
 
 def _label(rule: OutcomeRule) -> Column:

@@ -1,12 +1,40 @@
-"""Joining events to time windows, and minimums over a trailing window."""
+"""Joining events to time windows, and aggregates over a sliding window."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import epoch_micros, period_number, shift_time, to_micros, within_window
+from wardrisk.operators.joins import USEFUL_KEYS, likely_matches
 from wardrisk.studies.definition import TimeWindow
+from wardrisk.workspace import materialize
+
+# If a key has more points than this, each period of a sliding window is spread over this many slices.
+MAX_POINTS_PER_TASK = 100_000
+SLICES_PER_PERIOD = 4_096
+
+
+class Aggregate(NamedTuple):
+    """The 'min', 'max' or 'sum' of a value. Nulls are skipped, and without values it is null."""
+
+    statistic: str
+    value: Column
+
+    def of(self, values: Column | str) -> Column:
+        return {"min": F.min, "max": F.max, "sum": F.sum}[self.statistic](values)
+
+    def of_both(self, first: Column, second: Column) -> Column:
+        if self.statistic == "sum":
+            return F.coalesce(first + second, first, second)
+        return F.least(first, second) if self.statistic == "min" else F.greatest(first, second)
+
+
+def window_period(time: Column, window: TimeWindow) -> Column:
+    """The number of the period that holds ``time``, when periods are as long as the window and at least an hour."""
+    return period_number(epoch_micros(time), F.lit(to_micros(max(window.hours, 1))))
 
 
 def window_join(
@@ -22,36 +50,112 @@ def window_join(
     Time is cut into periods as long as the window, so a window touches two at most, and the period joins the
     key. An event thus meets only nearby anchors, and a long history spreads over many tasks. What is left of a
     hot key, one crowded period, is split by adaptive execution. Null times match nothing.
+
+    Spark broadcasts a few anchors by itself. If there are too many for that, the events are filtered before they
+    are shuffled. The anchors are counted to decide this, so they should be a stored table.
     """
-    length = F.lit(to_micros(max(window.hours, 1)))
     first, last = (
-        period_number(epoch_micros(shift_time(F.col(anchor_time), hours)), length)
-        for hours in (window.start_hours, window.end_hours)
+        window_period(shift_time(F.col(anchor_time), hours), window) for hours in (window.start_hours, window.end_hours)
     )
     anchored = anchors.withColumn("_period", F.explode(F.sequence(first, last)))
-    dated = events.withColumn("_period", period_number(epoch_micros(F.col(event_time)), length))
+    dated = events.withColumn("_period", window_period(F.col(event_time), window))
+    if 2 * anchors.count() in USEFUL_KEYS:
+        dated = likely_matches(dated, anchored, [key, "_period"])
     inside = within_window(F.col(event_time), F.col(anchor_time), window)
     return dated.join(anchored, [key, "_period"]).where(inside).drop("_period")
 
 
+def aggregate_around(
+    anchors: DataFrame, points: DataFrame, key: str, window: TimeWindow, aggregates: Mapping[str, Aggregate]
+) -> DataFrame:
+    """The anchors with aggregates of their key's points in the window around ``intime``, without pairing the two.
+
+    The end of each window is put on the key's timeline and reads the sliding aggregates there. The work is linear
+    however many windows overlap, but every point is sorted, so ``window_join`` is cheaper if few do.
+    """
+    ends = anchors.withColumn("charttime", shift_time(F.col("intime"), window.end_hours))
+    timeline = points.join(ends.select(key, "charttime").dropna().distinct(), [key, "charttime"], "full")
+    found = trailing(timeline, [key], epoch_micros(F.col("charttime")), F.lit(to_micros(window.hours)), aggregates)
+    at_ends = ends.join(found.select(key, "charttime", *map(quoted, aggregates)), [key, "charttime"], "left")
+    return at_ends.select(*map(quoted, [*anchors.columns, *aggregates]))
+
+
 def trailing_min(
     points: DataFrame, keys: Sequence[str], time: str, value: Column, span_micros: Column, name: str
 ) -> DataFrame:
-    """Add ``name``: the lowest ``value`` of the key from ``span_micros`` before a point up to the point.
+    """Add ``name``: the lowest ``value`` of the key from ``span_micros`` before a point's time up to the point."""
+    return trailing(points, keys, epoch_micros(F.col(time)), span_micros, {name: Aggregate("min", value)})
+
+
+def trailing(
+    points: DataFrame, keys: Sequence[str], position: Column, span: Column, aggregates: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Add the named aggregates over the key's points from ``span`` before a point's position up to it.
 
-    ``points`` has one row per key and time, with no null time; aggregate readings that share a time first.
+    ``points`` has one row per key and position, a whole number; aggregate the readings that share one first.
 
-    A sliding frame would put a key's whole history in one task and rescan the frame for every row. Instead, time
-    is cut into periods as long as the span (van Herk, 1992). A window is then the head of its own period plus the
-    tail of the one before, and both are running minimums: each point is also sent to the following period, at
-    the same offset, to stand in for that tail. The work is linear and a task sees two periods of a key at a time.
+    A sliding frame would put a key's whole history in one task and rescan the frame for every row. Instead, the
+    axis is cut into periods as long as a window (van Herk, 1992), and each point is placed twice: where it enters
+    the windows and where it leaves them. A window holds the points that entered earlier in its own period and
+    those that leave later in it, and both are running aggregates. The work is linear.
     """
-    micros = epoch_micros(F.col(time))
-    copies = points.select("*", F.expr("explode(array(0, 1)) AS _carried")).withColumns(
-        {"_period": period_number(micros, span_micros) + F.col("_carried"), "_offset": F.pmod(micros, span_micros)}
+    points = materialize(points)
+    is_dense = not points.groupBy(*keys).count().where(F.col("count") > MAX_POINTS_PER_TASK).isEmpty()
+    placed = _place_twice(points, position, span)
+    period = [*keys, "_period"]
+    sides = {
+        name: (F.when(~F.col("_leaves"), aggregate.value), F.when(F.col("_leaves"), aggregate.value))
+        for name, aggregate in aggregates.items()
+    }
+    if is_dense:
+        found = _aggregate_by_slice(placed, period, span, aggregates, sides)
+    else:
+        found = placed.withColumns(_running(Window.partitionBy(*period), "_offset", aggregates, sides))
+    return found.where(~F.col("_leaves")).drop("_leaves", "_period", "_offset")
+
+
+def _place_twice(points: DataFrame, position: Column, span: Column) -> DataFrame:
+    """A point at the very start of a period is in all its windows and no others, so it is placed only once."""
+    length = span + 1
+    copies = points.withColumn("_leaves", F.explode(F.lit([False, True])))
+    place = F.when(F.col("_leaves"), position + span).otherwise(position)
+    placed = copies.withColumns({"_period": period_number(place, length), "_offset": F.pmod(place, length)})
+    return placed.where(~F.col("_leaves") | (F.col("_offset") < span))
+
+
+def _running(
+    frame: WindowSpec, order: str, aggregates: Mapping[str, Aggregate], sides: Mapping[str, tuple[Column, Column]]
+) -> dict[str, Column]:
+    """Each aggregate over the entering values up to a row and the leaving values from it on."""
+    return {
+        name: aggregate.of_both(
+            aggregate.of(sides[name][0]).over(frame.orderBy(F.asc(order))),
+            aggregate.of(sides[name][1]).over(frame.orderBy(F.desc(order))),
+        )
+        for name, aggregate in aggregates.items()
+    }
+
+
+def _aggregate_by_slice(
+    placed: DataFrame,
+    period: Sequence[str],
+    span: Column,
+    aggregates: Mapping[str, Aggregate],
+    sides: Mapping[str, tuple[Column, Column]],
+) -> DataFrame:
+    """Run within thin slices of a period, and take what lies in its other slices from one row for each."""
+    sliced = placed.withColumn("_slice", F.call_function("div", "_offset", F.ceil((span + 1) / SLICES_PER_PERIOD)))
+    one_slice = [*period, "_slice"]
+    columns = {name: f"_slices_{at}" for at, name in enumerate(aggregates)}
+
+    totals = sliced.groupBy(*one_slice).agg(
+        *(F.array(*map(aggregate.of, sides[name])).alias(columns[name]) for name, aggregate in aggregates.items())
     )
-    own = F.col("_carried") == 0
-    period = Window.partitionBy(*keys, "_period")
-    head = F.min(F.when(own, value)).over(period.orderBy(F.asc("_offset")))
-    tail = F.min(F.when(~own, value)).over(period.orderBy(F.desc("_offset")))
-    return copies.withColumn(name, F.least(head, tail)).where(own).drop("_carried", "_period", "_offset")
+    other_slices = Window.partitionBy(*period).rowsBetween(Window.unboundedPreceding, -1)
+    total_sides = {name: (F.col(column)[0], F.col(column)[1]) for name, column in columns.items()}
+    outside = _running(other_slices, "_slice", aggregates, total_sides)
+    carried = totals.select(*one_slice, *(outside[name].alias(column) for name, column in columns.items()))
+
+    inside = _running(Window.partitionBy(*one_slice), "_offset", aggregates, sides)
+    whole = {name: aggregate.of_both(inside[name], F.col(columns[name])) for name, aggregate in aggregates.items()}
+    return sliced.join(carried, one_slice).withColumns(whole).drop("_slice", *columns.values())

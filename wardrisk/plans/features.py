@@ -1,28 +1,29 @@
 """The study's features outside its own table: for every stay, day by day, and free of leaks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from wardrisk.operators.all_stays import measure_any_stays
 from wardrisk.operators.cohort import index_stays
 from wardrisk.operators.comorbidities import add_code_flags, flags_known_at_stay
 from wardrisk.operators.measurements import add_measurements, daily_measurements, item_coverage, summarize_events
 from wardrisk.operators.outcome import find_onsets
 from wardrisk.preprocessing.gaps import MAX_MISSING_RATE
 from wardrisk.sources.tables import DataFolder
-from wardrisk.studies.definition import Measurement
 from wardrisk.studies.pancreatitis import COMORBIDITIES, KIDNEY_INJURY, LABEL, LABS, OUTPUT, STUDY, VITALS
 from wardrisk.workspace import materialize
 
 
 def first_day_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every stay's vital signs over its first 24 hours."""
-    return _first_day(DataFolder(spark, data_dir), VITALS)
+    tables = DataFolder(spark, data_dir)
+    return add_measurements(_stay_starts(tables), tables, VITALS, STUDY.feature_window).drop("subject_id", "intime")
 
 
 def first_day_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every stay's extreme laboratory values of its first 24 hours."""
-    return _first_day(DataFolder(spark, data_dir), LABS)
+    tables = DataFolder(spark, data_dir)
+    measured = measure_any_stays(_stay_starts(tables), tables["labevents"], LABS, STUDY.feature_window)
+    return measured.drop("subject_id", "intime")
 
 
 def first_day_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,5 @@ def first_day_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_coverage(index_stays(tables, STUDY), tables, STUDY.feature_window, MAX_MISSING_RATE)
 
 
-def _first_day(tables: DataFolder, measurements: Sequence[Measurement]) -> DataFrame:
-    stays = tables["icustays"].select("stay_id", "subject_id", "intime")
-    return add_measurements(stays, tables, measurements, STUDY.feature_window).drop("subject_id", "intime")
+def _stay_starts(tables: DataFolder) -> DataFrame:
+    return tables["icustays"].select("stay_id", "subject_id", "intime")

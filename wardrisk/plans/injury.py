@@ -5,13 +5,13 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardrisk.operators.all_stays import label_any_stays
 from wardrisk.operators.cohort import index_stays
 from wardrisk.operators.outcome import (
     RuleVariant,
     add_recent_min,
     compare_rule_variants,
     find_onsets,
-    label_stays,
     reading_evidence,
     valid_readings,
 )
@@ -52,7 +52,7 @@ def injury_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_all_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stay in the hospital, eligible or not, its baseline creatinine and kidney injury label."""
     tables = DataFolder(spark, data_dir)
-    labelled = label_stays(tables["icustays"], tables["labevents"], KIDNEY_INJURY)
+    labelled = label_any_stays(tables["icustays"], tables["labevents"], KIDNEY_INJURY)
     return labelled.select("stay_id", "subject_id", "baseline_scr", "n_readings", LABEL)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a join's oversized partitions even when an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a projection over dozens of columns is faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These take effect only when a session starts, and affect speed alone.

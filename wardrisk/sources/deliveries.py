@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardrisk.functions.csv_fields import parse_field, split_record
+from wardrisk.functions.csv_fields import inferred_type, parse_field, split_record
 from wardrisk.functions.sql_text import literal, quoted
 from wardrisk.workspace import materialize
 
@@ -58,21 +58,17 @@ def validate_lines(lines: DataFrame, schema: StructType, ids: Sequence[str], lab
 
 
 def infer_column_types(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file and column: the type that all its well-formed lines allow, with n_rows and n_missing.
-
-    As in most data-frame tools, whole numbers with a gap among them make a 'double' column.
-    """
+    """Per file and column: the type that all its well-formed lines allow, with n_rows and n_missing."""
     fields = _records(lines, schema).selectExpr("file_name", "posexplode(_fields) AS (position, field)")
     columns = fields.groupBy("file_name", "position").agg(
-        F.expr(f"bool_and({parse_field('field', 'bigint')} IS NOT NULL) AS whole"),
-        F.expr(f"bool_and(field IS NULL OR {parse_field('field', 'double')} IS NOT NULL) AS numeric"),
+        F.expr(inferred_type("field")).alias("inferred_type"),
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(field IS NULL) AS n_missing"),
     )
     return columns.selectExpr(
         "file_name",
         f"array({', '.join(map(literal, schema.names))})[position] AS column_name",
-        "CASE WHEN whole THEN 'integer' WHEN numeric THEN 'double' ELSE 'text' END AS inferred_type",
+        "inferred_type",
         "n_rows",
         "n_missing",
     )

@@ -9,11 +9,15 @@ from pyspark.sql.types import StructType
 
 from wardrisk.functions.sql_text import quoted
 from wardrisk.session import apply_defaults
+from wardrisk.sources.csv_files import read_csv, read_delivered_lines
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import CASE_TABLES, SCHEMAS, case_schema
 
 TableSet = Mapping[str, DataFrame]
 
+TABLE_SUFFIXES = (".parquet", ".csv", ".csv.gz")
+DELIVERIES_FOLDER = "deliveries"
+
 # The stored types that convert to a declared type without loss.
 NARROWER_TYPES = {
     "int": {"tinyint", "smallint"},
@@ -51,7 +55,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 class DataFolder(Mapping[str, DataFrame]):
-    """The tables of a folder by name. Each lies in ``<name>.parquet``, a file or a folder of files."""
+    """The tables of a folder by name.
+
+    Each lies in ``<name>.parquet``, ``<name>.csv`` or ``<name>.csv.gz``, a file or a folder of files. In place of
+    the table extract_lines there may be a folder ``deliveries`` with the partners' own files.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = apply_defaults(spark)
@@ -64,7 +72,7 @@ class DataFolder(Mapping[str, DataFrame]):
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in (*SCHEMAS, *CASE_TABLES) if self.location(name).exists())
+        return (name for name in (*SCHEMAS, *CASE_TABLES) if self._find(name))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -74,10 +82,23 @@ class DataFolder(Mapping[str, DataFrame]):
         self._opened.update({name: self[name] for name in names})
 
     def location(self, name: str) -> Location:
-        return self._folder / f"{name}.parquet"
+        found = self._find(name)
+        if found is None:
+            raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
+        return found
+
+    def _find(self, name: str) -> Location | None:
+        names = [name + suffix for suffix in TABLE_SUFFIXES] + ([DELIVERIES_FOLDER] if name == "extract_lines" else [])
+        return next(filter(Location.exists, (self._folder / each for each in names)), None)
 
     def _scan_table(self, name: str) -> DataFrame:
         if name not in SCHEMAS and name not in CASE_TABLES:
             raise KeyError(name)
-        stored = self.spark.read.parquet(self.location(name).path)
-        return conform(stored, case_schema(stored.columns) if name in CASE_TABLES else SCHEMAS[name], name)
+        path = self.location(name).path
+        if path.endswith(DELIVERIES_FOLDER):
+            return read_delivered_lines(self.spark, path)
+        if path.endswith(".parquet"):
+            stored = self.spark.read.parquet(path)
+            return conform(stored, SCHEMAS.get(name) or case_schema(stored.columns), name)
+        schema = SCHEMAS.get(name) or case_schema(self.spark.read.csv(path, header=True).columns)
+        return conform(read_csv(self.spark, path, schema), schema, name)

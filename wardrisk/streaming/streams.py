@@ -2,7 +2,7 @@
 
 Each takes a streaming DataFrame from any source and keeps its checkpoint and tables in one folder. None sets a
 watermark, because a clinical result is never too late to count. A batch may run twice after a stop, so every
-write is either Spark's transactional file sink or a merge of absolute values, which can be repeated.
+write is either Spark's transactional file sink or a merge that changes nothing when repeated.
 """
 
 from abc import ABC, abstractmethod
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import shift_time
-from wardrisk.operators.measurements import summarize_events
+from wardrisk.operators.joins import splittable
+from wardrisk.operators.measurements import final_statistics, partial_statistics, relevant_events, stay_events
 from wardrisk.operators.metrics import add_ratios, confusion_counts
 from wardrisk.operators.outcome import merge_points, outcome_course, reading_points, stay_readings
+from wardrisk.operators.temporal import Aggregate
 from wardrisk.sources.events import LATE_AFTER_HOURS
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
@@ -69,11 +72,8 @@ class LabIngest(StreamJob):
     def summary(self) -> DataFrame:
         """Per item and status: the events written, how many of them were stored late, and the latest time."""
         is_late = F.col("storetime") > shift_time(F.col("charttime"), LATE_AFTER_HOURS)
-        return (
-            self.read()
-            .groupBy("itemid", "status")
-            .agg(F.count("*").alias("n_events"), F.count_if(is_late).alias("n_late"), F.max("charttime").alias("last_charttime"))
-        )
+        counts = [F.count("*").alias("n_events"), F.count_if(is_late).alias("n_late")]
+        return self.read().groupBy("itemid", "status").agg(*counts, F.max("charttime").alias("last_charttime"))
 
     @property
     def _events(self) -> Location:
@@ -109,56 +109,66 @@ class InjuryAlerts(StreamJob):
             arrived.sortWithinPartitions("intime").write.mode("append").parquet(path)
             earliest = arrived.agg(F.min("intime").cast("string")).first()[0]
             stored = readings.sparkSession.read.schema(arrived.schema).parquet(path)
-            touched = stored.where(F.col("intime") >= F.lit(earliest).cast("timestamp_ntz")).join(
-                arrived.select("stay_id").distinct(), "stay_id", "left_semi"
-            )
+            recent = stored.where(F.col("intime") >= F.lit(earliest).cast("timestamp_ntz"))
+            touched = recent.join(splittable(arrived.select("stay_id").distinct(), "stay_id"), "stay_id", "left_semi")
             self._alerts.merge(outcome_course(merge_points(touched), self.rule))
         finally:
             arrived.unpersist()
 
 
-class RunningAggregate(StreamJob):
-    """A streaming aggregation whose changed rows are merged into a table after every batch."""
-
-    def __init__(self, folder: Location, keys: Sequence[str]) -> None:
-        super().__init__(folder)
-        self._table = KeyedTable(folder / "table", keys)
-
-    @abstractmethod
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        changes = self.aggregate(rows).writeStream.outputMode("update")
-        return changes.foreachBatch(lambda batch, _: self._table.merge(batch))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
+class RunningMeasurements(StreamJob):
+    """Keeps each stay's measurements current, as a few sums per stay however many events it has.
 
-class RunningMeasurements(RunningAggregate):
-    """Keeps each stay's measurements current. The state is a few sums per stay, however many events it has."""
+    The sums are kept in the table and not in streaming state, because a stateful query runs without adaptive
+    execution and could not split the join of a busy stay. A row notes the last batch that it includes, so a
+    batch that runs twice is added once.
+    """
 
-    def __init__(self, folder: Location, stays: DataFrame, measurements: Sequence[Measurement], window: TimeWindow) -> None:
-        super().__init__(folder, ["stay_id"])
+    def __init__(
+        self, folder: Location, stays: DataFrame, measurements: Sequence[Measurement], window: TimeWindow
+    ) -> None:
+        super().__init__(folder)
+        (self.source,) = {measurement.source for measurement in measurements}
         self.stays = stays
         self.measurements = measurements
         self.window = window
+        self._table = KeyedTable(folder / "table", ["stay_id"])
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return summarize_events(self.stays, {self.measurements[0].source: rows}, self.measurements, self.window)
-
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._add_batch)
 
-class MonthlyModelMetrics(RunningAggregate):
+    def read(self) -> DataFrame:
+        return self._table.read().select("stay_id", "n_values", *(quoted(each.name) for each in self.measurements))
+
+    def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        parts = {"n_values": Aggregate("sum", F.lit(1))} | partial_statistics(self.measurements)
+        events = stay_events(self.stays, {self.source: rows}, self.source, self.window)
+        by_stay = relevant_events(events, self.measurements).groupBy("stay_id")
+        sums = by_stay.agg(*(part.of(part.value).alias(name) for name, part in parts.items()))
+        if self._table.exists():
+            stored = self._table.read().select("stay_id", "last_batch", F.struct(*parts).alias("stored"))
+            new = sums.join(stored, "stay_id", "left").where(F.coalesce("last_batch", F.lit(-1)) < batch_id)
+            merged = (part.of_both(F.col(name), F.col("stored")[name]).alias(name) for name, part in parts.items())
+            sums = new.select("stay_id", *merged)
+        last_batch = F.lit(batch_id).cast("bigint").alias("last_batch")
+        self._table.merge(sums.select("*", *final_statistics(self.measurements), last_batch))
+
+
+class MonthlyModelMetrics(StreamJob):
     """Keeps each model's confusion counts and ratios per calendar month of scoring."""
 
     def __init__(self, folder: Location) -> None:
-        super().__init__(folder, ["model", "month_start"])
+        super().__init__(folder)
+        self._table = KeyedTable(folder / "table", ["model", "month_start"])
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
         month = F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
         by_month = rows.where(F.col("scored_at").isNotNull()).groupBy("model", month)
-        return add_ratios(by_month.agg(F.count("*").alias("n_scored"), *confusion_counts()))
+        metrics = add_ratios(by_month.agg(F.count("*").alias("n_scored"), *confusion_counts()))
+        return metrics.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._table.merge(changed))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class RiskScoring(StreamJob):

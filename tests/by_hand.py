@@ -86,7 +86,8 @@ def boosted_probabilities(x: np.ndarray, y: np.ndarray, settings) -> np.ndarray:
 
 def _allowed_splits(x, rows, gradients, hessians, settings):
     def score(part):
-        return gradients[part].sum() ** 2 / ((hessians[part].sum() if settings.second_order else len(part)) + settings.l2)
+        weight = hessians[part].sum() if settings.second_order else len(part)
+        return gradients[part].sum() ** 2 / (weight + settings.l2)
 
     for values in x[rows].T:
         for cut in np.unique(values)[:-1]:

@@ -81,7 +81,7 @@ def test_the_first_eligible_stay_is_chosen_and_later_disease_excludes(spark, tmp
         orphan: "unknown_patient",
     }
     flow = by_key(selection.cohort_attrition(spark, folder), "step", "n_stays", "n_patients", "n_removed")
-    assert [flow[step] for step in range(7)] == [(7, 3, 0), (6, 3, 1), (5, 2, 1), (4, 1, 1), (4, 1, 0), (3, 1, 1), (1, 1, 2)]
+    assert flow == dict(enumerate([(7, 3, 0), (6, 3, 1), (5, 2, 1), (4, 1, 1), (4, 1, 0), (3, 1, 1), (1, 1, 2)]))
 
 
 @pytest.mark.parametrize("job", [study.label_outcome, injury.label_all_stays, refresh.refresh_labels_late_labs])

@@ -36,7 +36,8 @@ def test_model_cases_are_read_with_whatever_features_the_file_has(spark, tiny_da
 
 
 def test_declared_columns_are_found_by_name_and_codes_keep_their_zeros(spark, tmp_path):
-    (tmp_path / "diagnoses_icd.csv").write_text("ICD_CODE,note,icd_version,seq_num,hadm_id,subject_id\n042,x,9,NA,2,1\n")
+    content = "ICD_CODE,note,icd_version,seq_num,hadm_id,subject_id\n042,x,9,NA,2,1\n"
+    (tmp_path / "diagnoses_icd.csv").write_text(content)
     assert [tuple(row) for row in DataFolder(spark, tmp_path)["diagnoses_icd"].collect()] == [(1, 2, None, "042", 9)]
 
 

@@ -69,8 +69,9 @@ def test_rejections_name_the_first_fault(spark):
 
 
 def test_one_field_decides_a_columns_type(spark):
-    lines = [line(aids=""), line(aids="NA", dementia="", diabetes="0.5", wbc_max="high", race='"7"', bun_max="9" * 20), "1,2"]
-    types = by_key(infer_column_types(lines_table(spark, lines), FEATURE_SCHEMA), "column_name", "inferred_type", "n_missing")
+    spoiled = line(aids="NA", dementia="", diabetes="0.5", wbc_max="high", race='"7"', bun_max="9" * 20)
+    lines = lines_table(spark, [line(aids=""), spoiled, "1,2"])
+    types = by_key(infer_column_types(lines, FEATURE_SCHEMA), "column_name", "inferred_type", "n_missing")
     assert [types[name] for name in ("aids", "dementia", "diabetes", "wbc_max", "race", "bun_max")] == [
         ("double", 2),
         ("double", 1),
@@ -95,5 +96,6 @@ def test_the_latest_delivery_wins_in_any_order_of_merging(spark, tmp_path):
         return table.read()
 
     at_once = merged("at_once", [[0, 1, 2, 3, 4]])
-    assert by_key(at_once, "stay_id", "race", "action") == {1: ("1", "kept"), 2: ("latest", "updated"), 3: (None, "inserted")}
+    expected = {1: ("1", "kept"), 2: ("latest", "updated"), 3: (None, "inserted")}
+    assert by_key(at_once, "stay_id", "race", "action") == expected
     assert_same_rows(merged("piecemeal", [[2], [0, 4], [1, 3], [0, 2]]), at_once)

@@ -19,7 +19,7 @@ from wardrisk.sources.tables import small_table
 
 def scores(spark, **models):
     """Each model is given as (the negatives' scores, the positives' scores)."""
-    rows = [(name, label, float(score)) for name, classes in models.items() for label in (0, 1) for score in classes[label]]
+    rows = [(name, label, float(score)) for name in models for label in (0, 1) for score in models[name][label]]
     return small_table(spark, rows, "model string, label int, probability double")
 
 
@@ -34,7 +34,8 @@ def test_ratios_from_confusion_counts(spark):
 
 
 def test_auc_counts_ties_half_and_ranks_undefined_areas_last(spark):
-    table = scores(spark, tied=([0.1, 0.4, 0.5, math.nan], [0.4, 0.8, 0.9]), a=([], [1]), c=([0.0], [-0.0]), b=([1], [1]))
+    tied = ([0.1, 0.4, 0.5, math.nan], [0.4, 0.8, 0.9])
+    table = scores(spark, tied=tied, a=([], [1]), c=([0.0], [-0.0]), b=([1], [1]))
     assert by_key(rank_models(roc_auc(table)), "model", "auc", "rank") == {
         "tied": (7.5 / 9, 1),
         "b": (0.5, 2),
@@ -69,7 +70,8 @@ def test_the_vote_takes_each_members_latest_score(spark):
         ("c", 1, 0, 0.75, None),
         ("a", 2, 0, 0.9, None),
     ]
-    table = small_table(spark, log, "model string, stay_id bigint, label int, probability double, scored_at timestamp_ntz")
+    schema = "model string, stay_id bigint, label int, probability double, scored_at timestamp_ntz"
+    table = small_table(spark, log, schema)
     assert list(map(tuple, vote_on_logged_scores(table, ["a", "b", "c"]).collect())) == [(1, 1, 0.5, 0)]
 
 
@@ -117,9 +119,11 @@ def test_sigmoids_are_optimal_or_flat(spark, monkeypatch):
 
 
 def test_calibrate_margins_stores_a_probability_for_every_margin(spark, data_dir, tmp_path):
-    sigmoids = by_key(score_log.calibrate_margins(spark, data_dir, str(tmp_path)), "model", "slope", "probability_at_zero")
+    fitted = score_log.calibrate_margins(spark, data_dir, str(tmp_path))
+    sigmoids = by_key(fitted, "model", "slope", "probability_at_zero")
     stored = StoredTable(Location(spark, str(tmp_path / "calibrated_scores"))).read().collect()
     assert any(row.label is None for row in stored)
     for row in stored:
         slope, at_zero = sigmoids[row.model]
-        assert row.calibrated_probability == pytest.approx(sigmoid(slope * row.margin + math.log(at_zero / (1 - at_zero))))
+        intercept = math.log(at_zero / (1 - at_zero))
+        assert row.calibrated_probability == pytest.approx(sigmoid(slope * row.margin + intercept))

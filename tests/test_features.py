@@ -24,7 +24,8 @@ def test_feature_table(spark, tmp_path):
     table = study.build_features(spark, hospital.write(tmp_path))
     assert len(table.columns) == 52
     values = ["heart_rate_mean", "sbp_mean", "glucose_max", "aniongap_min", "creatinine_max", "urineoutput_24hr"]
-    assert by_key(table, "stay_id", *values) == {measured: (100.0, None, 140.0, -12.0, None, 350.0), unmeasured: (None,) * 6}
+    expected = {measured: (100.0, None, 140.0, -12.0, None, 350.0), unmeasured: (None,) * 6}
+    assert by_key(table, "stay_id", *values) == expected
     flags = ["mild_liver_disease", "severe_liver_disease", "aids", "myocardial_infarct"]
     assert by_key(table, "stay_id", *flags) == {measured: (1, 1, 1, 0), unmeasured: (0, 0, 0, 0)}
 

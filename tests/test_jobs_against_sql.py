@@ -45,6 +45,7 @@ SQL_OF_JOB = {
     injury.creatinine_trailing_min: injury_sql.TRAILING_MIN_SQL,
     injury.injury_evidence: injury_sql.READING_EVIDENCE_SQL,
     injury.injury_onset: injury_sql.COHORT_ONSETS_SQL,
+    injury.injury_stages: injury_sql.INJURY_STAGES_SQL,
     injury.label_all_stays: injury_sql.HOSPITAL_LABELS_SQL,
     injury.label_rule_sweep: injury_sql.RULE_SWEEP_SQL,
     features.first_day_vitals: features_sql.FIRST_DAY_VITALS_SQL,
@@ -64,6 +65,7 @@ SQL_OF_JOB = {
     exchange.upsert_extract_deliveries: exchange_sql.MERGED_EXTRACT_SQL,
     profiles.missing_rates: profiles_sql.MISSING_RATES_SQL,
     profiles.cohort_characteristics: profiles_sql.CHARACTERISTICS_SQL,
+    profiles.feature_drift: profiles_sql.FEATURE_DRIFT_SQL,
     profiles.feature_correlations: profiles_sql.CORRELATIONS_SQL,
     preparation.encode_categories: preparation_sql.CATEGORY_CODES_SQL,
     preparation.fill_gaps_with_means: preparation_sql.MEAN_FILLED_CELLS_SQL,
@@ -76,6 +78,8 @@ SQL_OF_JOB = {
     score_log.roc_points: score_log_sql.ROC_POINTS_SQL,
     score_log.rank_models_by_auc: score_log_sql.AUC_RANKING_SQL,
     score_log.auc_intervals: score_log_sql.AUC_INTERVALS_SQL,
+    score_log.paired_auc_differences: score_log_sql.AUC_DIFFERENCES_SQL,
+    score_log.calibration_bins: score_log_sql.RELIABILITY_SQL,
     score_log.soft_vote_scores: score_log_sql.SOFT_VOTES_SQL,
     score_log.subgroup_metrics: score_log_sql.SUBGROUP_METRICS_SQL,
     backfill.stream_lab_ingest: backfill_sql.INGESTED_LABS_SQL,

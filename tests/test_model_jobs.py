@@ -17,7 +17,8 @@ LEAST_AUC = dict.fromkeys(catalog.CLASSIFIERS, 0.67) | {"knn": 0.57, "bayes": 0.
 @pytest.fixture(scope="module")
 def cases(data_dir):
     """Training and holdout cases in stay_id order, each with its standardised features."""
-    train, holdout = (run_sql(f"FROM {name}_cases ORDER BY stay_id", data_dir).to_pandas() for name in ("model", "holdout"))
+    queries = (f"FROM {name}_cases ORDER BY stay_id" for name in ("model", "holdout"))
+    train, holdout = (run_sql(query, data_dir).to_pandas() for query in queries)
     x = train.iloc[:, 4:].to_numpy()
     deviations = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
     return [(table, (table.iloc[:, 4:].to_numpy() - x.mean(axis=0)) / deviations) for table in (train, holdout)]

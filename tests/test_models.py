@@ -52,7 +52,8 @@ def test_logistic_regression_agrees_with_mllib(spark):
     x, y = noisy_cases(400)
     table = cases_table(spark, np.column_stack([x[:, :4], x[:, 0] * 1.001]), y)
     mllib = LogisticRegression(regParam=1 / (0.5 * len(y)), standardization=False, tol=1e-14, maxIter=500)
-    assert probabilities(Logistic(c=0.5), table) == pytest.approx(probabilities(MLlibClassifier(mllib), table), abs=1e-6)
+    expected = probabilities(MLlibClassifier(mllib), table)
+    assert probabilities(Logistic(c=0.5), table) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -67,13 +68,15 @@ def test_logistic_regression_agrees_with_mllib(spark):
 def test_boosting_matches_an_exhaustive_search(spark, settings):
     x, y = noisy_cases(500)
     x = np.clip(np.rint(x * 2), -3, 3)
-    assert probabilities(settings, cases_table(spark, x, y)) == pytest.approx(boosted_probabilities(x, y, settings), abs=1e-9)
+    expected = boosted_probabilities(x, y, settings)
+    assert probabilities(settings, cases_table(spark, x, y)) == pytest.approx(expected, abs=1e-9)
 
 
 def test_svm_is_close_to_the_exact_machine_when_every_row_is_a_landmark(spark):
     x, y = noisy_cases(200)
     table = cases_table(spark, x, y)
-    margins, calibrated, predictions = columns_of(KernelSVM().fit(table).transform(table), "margin", "probability", "prediction").T
+    scored = KernelSVM().fit(table).transform(table)
+    margins, calibrated, predictions = columns_of(scored, "margin", "probability", "prediction").T
 
     kernel = np.exp(-np.square(x[:, None] - x).sum(axis=2) / (x.shape[1] * x.var()))
     assert np.abs(margins - exact_svm_margins(kernel, y)).max() < 0.1
@@ -97,7 +100,8 @@ def test_forest_predicts_as_well_as_mllibs_wherever_its_branches_are_grown(spark
     model = RandomForest(trees=40, branch_rows=branch_rows).fit(train)
     mllib = MLlibClassifier(RandomForestClassifier(numTrees=40, maxDepth=12, featureSubsetStrategy="2", seed=0))
 
-    assert pair_auc(new_y, columns_of(model.transform(test), "probability")) > pair_auc(new_y, probabilities(mllib, train, test)) - 0.015
+    mllib_auc = pair_auc(new_y, probabilities(mllib, train, test))
+    assert pair_auc(new_y, columns_of(model.transform(test), "probability")) > mllib_auc - 0.015
     assert np.mean(columns_of(model.transform(train), "prediction") == y) > 0.995
     importances = model.importances()
     assert sum(importances.values()) == pytest.approx(1)

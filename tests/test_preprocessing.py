@@ -74,7 +74,8 @@ def test_a_fitted_pipeline_is_saved_and_loaded_as_any_other(spark, tmp_path):
     table = small_table(spark, rows, "stay_id bigint, `a.b` string, `c d` double, e int")
     fitted = preparation().fit(table)
     fitted.save(str(tmp_path / "pipeline"))
-    assert_same_rows(PipelineModel.load(str(tmp_path / "pipeline")).transform(table), fitted.transform(table), tolerance=0)
+    loaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    assert_same_rows(loaded.transform(table), fitted.transform(table), tolerance=0)
 
 
 @pytest.fixture(scope="module")

@@ -34,7 +34,8 @@ def test_item_profile(spark, large_data_dir):
             row, values, reach = found.pop((source, item)), np.sort(rows[table.value]), rows[table.owner].nunique()
             assert (row.n_values, row.min_value, row.max_value) == (len(values), values[0], values[-1])
             assert abs(row.n_entities - reach) <= max(0.05 * reach, 2)
-            assert all(is_near_quantile(values, row[f"p{percent:02d}"], percent / 100, 0.002) for percent in (1, 50, 99))
+            for percent in (1, 50, 99):
+                assert is_near_quantile(values, row[f"p{percent:02d}"], percent / 100, 0.002)
     assert not found
 
 

@@ -105,8 +105,9 @@ def test_sorted_csv_rises_across_files_and_any_reader_agrees(spark, folder):
 
 def test_narrower_types_are_widened_and_unfit_ones_named(spark):
     schema = HOSPITAL_SCHEMAS["diagnoses_icd"]
-    narrow = spark.sql("SELECT 1 AS SUBJECT_ID, 2S AS hadm_id, 3Y AS seq_num, '042' AS icd_code, 9 AS icd_version, 0 AS x")
-    assert conform(narrow, schema, "diagnoses_icd").dtypes == [(each.name, each.dataType.simpleString()) for each in schema]
+    narrow = spark.sql("SELECT 1 SUBJECT_ID, 2S hadm_id, 3Y seq_num, '042' icd_code, 9 icd_version, 0 x")
+    declared = [(each.name, each.dataType.simpleString()) for each in schema]
+    assert conform(narrow, schema, "diagnoses_icd").dtypes == declared
     with pytest.raises(SchemaError, match="diagnoses_icd lacks the column seq_num"):
         conform(narrow.drop("seq_num"), schema, "diagnoses_icd")
     with pytest.raises(SchemaError, match="icd_code of table diagnoses_icd is int"):

@@ -89,7 +89,8 @@ def test_stages_are_reused_only_while_they_are_complete_and_current(spark, tmp_p
 def test_the_whole_study_writes_its_files_and_resumes(spark, tiny_data_dir, tmp_path):
     leaderboard = study.run_study(spark, tiny_data_dir, str(tmp_path))
     output = Location(spark, str(tmp_path))
-    features, processed, published = (CsvExport(output / f"{name}_csv").read() for name in ("features", "processed", "leaderboard"))
+    exports = ("features_csv", "processed_csv", "leaderboard_csv")
+    features, processed, published = (CsvExport(output / name).read() for name in exports)
 
     rows = leaderboard.orderBy("rank").collect()
     assert [row.model for row in published.collect()] == [row.model for row in rows] and len(rows) == 10
@@ -97,7 +98,8 @@ def test_the_whole_study_writes_its_files_and_resumes(spark, tiny_data_dir, tmp_
     assert {row.n_features for row in rows} == {len(processed.columns) - 4}
 
     assert_same_rows(study.run_study(spark, tiny_data_dir, str(tmp_path)), leaderboard, tolerance=0)
-    assert all(len((output / stage).names()) == 1 for stage in ("cohort", "labels", "features", "processed", "leaderboard"))
+    for stage in ("cohort", "labels", "features", "processed", "leaderboard"):
+        assert len((output / stage).names()) == 1
 
 
 def test_new_admissions_insert_move_and_delete_patients(spark, tmp_path):

@@ -27,7 +27,8 @@ keyed_times = st.tuples(st.integers(0, 1), times)
 @few_examples
 @given(points=st.dictionaries(keyed_times, st.integers(0, 50), min_size=30), hours=st.integers(1, 7))
 def test_trailing_min(spark, points, hours):
-    table = small_table(spark, [(*point, value) for point, value in points.items()], "key int, time timestamp_ntz, value int")
+    rows = [(*point, value) for point, value in points.items()]
+    table = small_table(spark, rows, "key int, time timestamp_ntz, value int")
     found = trailing_min(table, ["key"], "time", F.col("value"), F.lit(to_micros(hours)), "lowest").collect()
 
     def lowest(key, time):

@@ -23,12 +23,14 @@ def data(spark):
     rng = np.random.default_rng(0)
     x = rng.integers(0, 6, (600, 3))
     y = (x[:, 0] > 1) ^ (x[:, 1] > 1) ^ (rng.random(600) < 0.1)
-    with TrainingSet(assign_folds(cases_table(spark, x, y), "aki_outcome", "stay_id", N_FOLDS), ColumnRoles()) as cached:
+    folded = assign_folds(cases_table(spark, x, y), "aki_outcome", "stay_id", N_FOLDS)
+    with TrainingSet(folded, ColumnRoles()) as cached:
         yield cached
 
 
 def one_fold_at_a_time(classifier, df) -> float:
-    scored = [classifier.fit(df.where(f"fold <> {fold}")).transform(df.where(f"fold = {fold}")) for fold in range(N_FOLDS)]
+    models = [classifier.fit(df.where(f"fold <> {fold}")) for fold in range(N_FOLDS)]
+    scored = [model.transform(df.where(f"fold = {fold}")) for fold, model in enumerate(models)]
     return np.mean([pair_auc(*columns_of(each, "aki_outcome", "probability").T) for each in scored])
 
 
@@ -38,7 +40,8 @@ def test_the_search_finds_the_planted_winner_with_the_score_of_separate_fits(dat
     assert [row.depth for row in rows] == [2, 2, 1, 1]
     assert (winner.trees, winner.depth, winner.rate) == (rows[0].trees, 2, 0.3)
     for row in (rows[0], rows[-1]):
-        assert row.cv_auc == pytest.approx(one_fold_at_a_time(replace(winner, trees=row.trees, depth=row.depth), data.df))
+        candidate = replace(winner, trees=row.trees, depth=row.depth)
+        assert row.cv_auc == pytest.approx(one_fold_at_a_time(candidate, data.df))
 
 
 def test_branches_grown_in_tasks_equal_those_grown_from_histograms(data, monkeypatch):

@@ -69,10 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs().items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, description=description, help=description.splitlines()[0].replace("%", "%%"))
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, description=description, help=summary)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
             command.add_argument(flag, required=required, default=argparse.SUPPRESS)
-        command.add_argument("--result-dir", help="write the result to this new folder as Parquet instead of showing it")
+        command.add_argument("--result-dir", help="write the result to this new folder as Parquet, and do not show it")
     return parser

@@ -108,7 +108,7 @@ class _Writer(MLWriter):
                 value.save((folder / name).path)
                 return {"type": "pipeline", "name": name}
             if isinstance(value, np.ndarray):
-                return {"type": "array", "dtype": value.dtype.str, "shape": value.shape, "cells": value.ravel().tolist()}
+                return {"type": "array", "dtype": value.dtype.str, "shape": value.shape, "cells": value.tolist()}
             if isinstance(value, dict):
                 return {"type": "dict", "fields": {name: encode(item) for name, item in value.items()}}
             if isinstance(value, (list, tuple)):

@@ -53,7 +53,8 @@ def _fit_batch(known: DataFrame, models: Sequence[Row]) -> list[tuple]:
         )
         rows = (
             known.join(F.broadcast(settings), "model")
-            .selectExpr("*", "(margin - centre) * scale AS z", "if(label = 1, (p + 1) / (p + 2), 1 / (n + 2)) AS target")
+            .withColumn("z", F.expr("(margin - centre) * scale"))
+            .withColumn("target", F.expr("if(label = 1, (p + 1) / (p + 2), 1 / (n + 2))"))
             .selectExpr("*", "slope * z + intercept AS score")
             .withColumn("fitted", sigmoid(F.col("score")))
         )
@@ -61,12 +62,13 @@ def _fit_batch(known: DataFrame, models: Sequence[Row]) -> list[tuple]:
         gradient = [f"(fitted - target) * {factor}" for factor in ("z", "1")]
         hessian = [f"fitted * (1 - fitted) * {factor}" for factor in ("z * z", "z", "z", "1")]
         sums = ", ".join(f"sum({term})" for term in [loss, *gradient, *hessian])
-        totals = np.array([row.sums for row in sorted(rows.groupBy("at").agg(F.expr(f"array({sums}) AS sums")).collect())])
+        by_model = rows.groupBy("at").agg(F.expr(f"array({sums}) AS sums"))
+        totals = np.array([row.sums for row in sorted(by_model.collect())])
         return totals[:, 0], totals[:, 1:3], totals[:, 3:].reshape(-1, 2, 2)
 
     start = np.array([(0, np.log((model.n_positive + 1) / (model.n_negative + 1))) for model in models])
     solutions = newton_minimize(objective, start, tolerance=1e-10, max_passes=100).tolist()
     return [
-        (model.model, model.n_positive, model.n_negative, slope * model.scale, intercept - slope * model.scale * model.centre)
-        for model, (slope, intercept) in zip(models, solutions)
+        (name, n_positive, n_negative, slope * scale, intercept - slope * scale * centre)
+        for (name, n_positive, n_negative, centre, scale), (slope, intercept) in zip(models, solutions)
     ]

@@ -14,11 +14,11 @@ from wardrisk.models.numerics import squared_distances
 from wardrisk.operators.blocks import Block, Blocks, Summary
 
 # The centres travel with every task, so their number is bounded. Beyond it, cells grow.
-MAX_CELLS = 4_096
+MIN_CELLS, MAX_CELLS = 8, 4_096
 KMEANS_PASSES = 4
 
 # The most numbers in one working matrix.
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 2_000_000
 
 
 def row_slices(n_rows: int, cost_per_row: int) -> Iterator[slice]:
@@ -37,7 +37,7 @@ class Cells(Saved):
     @classmethod
     def fit(cls, data: TrainingSet, n_cells: int, seed: int) -> Cells:
         """A few Lloyd passes from rows drawn by key. Unlike MLlib's, the result does not depend on partitioning."""
-        centres = np.unique(data.draw(min(n_cells, MAX_CELLS), seed), axis=0)
+        centres = np.unique(data.draw(min(max(n_cells, MIN_CELLS), MAX_CELLS), seed), axis=0)
         for _ in range(KMEANS_PASSES if len(centres) > 1 else 0):
             sizes, sums = data.blocks.total(partial(_cell_sums, centres=centres)).values()
             centres = sums[sizes > 0] / sizes[sizes > 0, None]

@@ -42,7 +42,8 @@ class MLlibModel(RiskModel):
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
         scored = self.model.transform(_with_vector(df, self.features))
-        return scored.select(*map(quoted, df.columns), positive_probability(F.col("_probabilities")).alias("probability"))
+        probability = positive_probability(F.col("_probabilities")).alias("probability")
+        return scored.select(*map(quoted, df.columns), probability)
 
 
 def _with_vector(df: DataFrame, features: list[str]) -> DataFrame:

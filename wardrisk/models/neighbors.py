@@ -34,6 +34,9 @@ from wardrisk.workspace import materialize
 TILE_MEMBERS = 32_768
 TILE_QUERIES = 32_768
 
+# A query's radius alone makes its shortlist, unless that would hold more than this many times k members.
+SHORTLIST = 4
+
 # Queries whose true neighbours decide how many cells the approximate search visits.
 TRIAL_QUERIES = 512
 
@@ -136,7 +139,7 @@ class NearestNeighbors(Classifier):
     """The exact ``k`` nearest training rows vote equally. ``cell_rows`` and ``seed`` affect speed only."""
 
     k: int = 5
-    cell_rows: int = 2_048
+    cell_rows: int = 16_384
     seed: int = 42
 
     def fit_on(self, data: TrainingSet) -> RiskModel:
@@ -174,25 +177,37 @@ def _first_of_runs(groups: np.ndarray, k: int) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups) < k
 
 
+def _contenders(members: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
+    """Of members with equal features only the k lowest keys can win, and the others would swell every shortlist."""
+    _, twins = np.unique(members.view(f"V{members.itemsize * members.shape[1]}").ravel(), return_inverse=True)
+    by_twins = np.lexsort([keys, twins])
+    return by_twins[_first_of_runs(twins[by_twins], k)]
+
+
+def _shortlists(queries: np.ndarray, radii: np.ndarray, members: np.ndarray, k: int) -> Iterator[tuple]:
+    """Positions of the (query, member) pairs that a matrix product, with room for its error, cannot rule out."""
+    lengths = np.square(queries).sum(axis=1)
+    extended_queries = np.column_stack([queries, lengths, np.ones(len(queries))])
+    extended_members = np.vstack([-2 * members.T, np.ones(len(members)), np.square(members).sum(axis=1)])
+    last = min(k, len(members)) - 1
+    for rows in row_slices(len(queries), len(members)) if len(members) else ():
+        rough, limits = extended_queries[rows] @ extended_members, np.square(radii[rows])
+        many = np.flatnonzero((rough <= limits[:, None]).sum(axis=1, dtype=np.int32) > SHORTLIST * k)
+        limits[many] = np.partition(rough[many], last, axis=1)[:, last]
+        limits += 1e-9 * (1 + limits + lengths[rows])
+        query, member = np.divmod(np.flatnonzero(rough <= limits[:, None]), len(members))
+        yield query + rows.start, member
+
+
 def _search_tile(asking: pa.Table, held: pa.Table, width: int, k: int) -> pa.Table:
-    """Shortlist by a matrix product, with room for its error, then measure the shortlist term by term."""
+    """Each query's best k members within its radius. Shortlisted pairs are measured term by term."""
     queries, radii = unpack(asking["vectors"], np.float64, width), unpack(asking["radii"], np.float64)
     members, member_keys = unpack(held["vectors"], np.float64, width), unpack(held["keys"], np.int64)
-
-    # Of members with equal features only the k lowest keys can win, and the others would swell every shortlist.
-    _, twins = np.unique(members.view(f"V{8 * width}").ravel(), return_inverse=True)
-    by_twins = np.lexsort([member_keys, twins])
-    eligible = by_twins[_first_of_runs(twins[by_twins], k)]
-    contenders = members[eligible]
+    contenders = _contenders(members, member_keys, k)
 
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    for rows in row_slices(len(queries), len(eligible)) if len(eligible) else ():
-        rough = squared_distances(queries[rows], contenders)
-        last = min(k, len(eligible)) - 1
-        limits = np.minimum(np.partition(rough, last, axis=1)[:, last], radii[rows] ** 2)
-        limits += 1e-9 * (1 + limits + np.square(queries[rows]).sum(axis=1))
-        query, member = np.nonzero(rough <= limits[:, None])
-        query, member = query + rows.start, eligible[member]
+    for query, contender in _shortlists(queries, radii, members[contenders], k):
+        member = contenders[contender]
         distance = np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
         order = np.lexsort([member_keys[member], distance, query])
         best = order[_first_of_runs(query[order], k)]

@@ -54,11 +54,23 @@ def metrics_by_cutoff(scored: DataFrame, by: Sequence[str] = ("model",)) -> Data
     """
     nearest = F.rint(F.col("probability") * 100)
     exceeded = nearest.cast("int") + indicator(F.col("probability") > nearest / 100)
-    tallies = with_known_scores(scored).groupBy(*by, "label", exceeded.alias("exceeded")).agg(F.count("*").alias("rows"))
+    tallies = with_known_scores(scored).groupBy(*by, "label", exceeded.alias("exceeded")).count()
     called = tallies.withColumn("cutoff_percent", F.expr("explode(sequence(0, 100))")).withColumn(
         "prediction", indicator(F.col("cutoff_percent") < F.col("exceeded"))
     )
-    return add_ratios(called.groupBy(*by, "cutoff_percent").agg(*confusion_counts(weight="rows")))
+    return add_ratios(called.groupBy(*by, "cutoff_percent").agg(*confusion_counts(weight="count")))
+
+
+def reliability(scored: DataFrame, by: Sequence[str] = ("model",), n_bins: int = 10) -> DataFrame:
+    """Per group and equally wide bin of probability: n_rows, mean_probability, observed_rate and brier_score."""
+    number = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)).cast("int")
+    bins = with_known_scores(scored).groupBy(*by, number.alias("bin"))
+    return bins.agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
+    )
 
 
 def rank_models(metrics: DataFrame, by: str = "auc") -> DataFrame:

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardrisk.functions.sql_text import literal
 from wardrisk.operators.metrics import CONFUSION, add_ratios, confusion_counts, with_known_scores
 from wardrisk.operators.ordered import OrderedGroups
+from wardrisk.workspace import materialize
 
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
@@ -39,25 +41,18 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ("model",), drop_intermedia
         is_first = "running_positives + running_negatives = positives + negatives"
         kept &= F.expr(f"{is_first} OR NOT (positives <=> next_positives AND negatives <=> next_negatives)")
     numbered = points.where(kept).accumulate("points").rows
-    point = "struct(running_points, probability, running_negatives, running_positives)"
-    origin = "struct(0L AS running_points, double(NULL) AS probability, 0L AS running_negatives, 0L AS running_positives)"
+    point = "struct(running_points AS point, probability, running_negatives AS fp, running_positives AS tp)"
+    origin = "struct(0L AS point, double(NULL) AS probability, 0L AS fp, 0L AS tp)"
     curve = numbered.selectExpr(
-        *by,
-        "total_negatives",
-        "total_positives",
-        f"inline(if(running_points = 1, array({origin}, {point}), array({point}))) AS (point, threshold, fp, tp)",
+        "*", f"inline(if(running_points = 1, array({origin}, {point}), array({point}))) AS (point, threshold, fp, tp)"
     )
-    return curve.selectExpr(*by, "point", "threshold", "fp", "tp", "fp / total_negatives AS fpr", "tp / total_positives AS tpr")
+    rates = ["fp / total_negatives AS fpr", "tp / total_positives AS tpr"]
+    return curve.selectExpr(*by, "point", "threshold", "fp", "tp", *rates)
 
 
 def auc_confidence(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Per group with two rows of each class: auc, its std_error and a 95% interval (DeLong et al., 1988)."""
-    thresholds = _thresholds(scored, by).rows.where("total_positives >= 2 AND total_negatives >= 2")
-    placements = thresholds.selectExpr(
-        "*",
-        "1 - (running_negatives - negatives / 2) / total_negatives AS of_positives",
-        "(running_positives - positives / 2) / total_positives AS of_negatives",
-    )
+    placements = _placements(scored, by)
 
     def variance_of_mean(rows: str) -> Column:
         count, placement = F.sum(rows), F.col(f"of_{rows}")
@@ -76,6 +71,36 @@ def auc_confidence(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFra
     )
 
 
+def auc_differences(log: DataFrame, champion: str) -> DataFrame:
+    """Per other model: its auc and champion_auc on the stays that both scored, their difference and its std_error.
+
+    Each model's latest score of a stay counts, if the two agree on the label. Errors on the same stays are
+    correlated, so this paired test detects gaps that two separate intervals would hide.
+    """
+    newest = F.max(F.struct("scored_at", "probability", "label")).alias("newest")
+    scores = with_known_scores(log).groupBy("model", "stay_id").agg(newest).select("model", "stay_id", "newest.*")
+    of_champion = scores.where(F.col("model") == champion).selectExpr("stay_id", "label", "probability AS champions")
+    pairs = materialize(scores.where(F.col("model") != champion).join(of_champion, ["stay_id", "label"]))
+    sides = pairs.selectExpr(
+        "model", "stay_id", "label", "posexplode(array(probability, champions)) AS (side, probability)"
+    )
+
+    placed = sides.join(_placements(sides, ["model", "side"]), ["model", "side", "probability"])
+    stays = placed.groupBy("model", "stay_id", "label").agg(
+        F.expr("max(if(label = 1, of_positives, of_negatives)) FILTER (WHERE side = 0) AS own"),
+        F.expr("max(if(label = 1, of_positives, of_negatives)) FILTER (WHERE side = 1) AS champions"),
+    )
+    variances = [f"var_samp(own - champions) FILTER (WHERE label = {y}) / count_if(label = {y})" for y in (0, 1)]
+    compared = stays.groupBy("model").agg(
+        F.expr("count(*) AS n_stays"),
+        F.expr("avg(own) FILTER (WHERE label = 1) AS auc"),
+        F.expr("avg(champions) FILTER (WHERE label = 1) AS champion_auc"),
+        F.expr("avg(own - champions) FILTER (WHERE label = 1) AS difference"),
+        F.expr(f"sqrt({' + '.join(variances)}) AS std_error"),
+    )
+    return compared.withColumn("significant", F.abs("difference") > Z_95 * F.col("std_error"))
+
+
 def estimate_auc(scored: DataFrame, by: Sequence[str] = ("model",), max_error: float = 0.005) -> DataFrame:
     """Per group: exact class counts and auc_estimate, from one scan and without sorting the log.
 
@@ -84,8 +109,9 @@ def estimate_auc(scored: DataFrame, by: Sequence[str] = ("model",), max_error: f
     bound is on ranks, so it holds however tied or crowded the probabilities are; m keeps it at half ``max_error``.
     """
     m = round(3 / max_error)
-    quantiles = f"percentile_approx(probability, array({', '.join(f'{(i + 0.5) / m!r}D' for i in range(m))}), {4 * m})"
-    classes = with_known_scores(scored).groupBy(*by, "label").agg(F.count("*").alias("rows"), F.expr(f"{quantiles} AS points"))
+    shares = ", ".join(literal((i + 0.5) / m) for i in range(m))
+    quantiles = F.expr(f"percentile_approx(probability, array({shares}), {4 * m}) AS points")
+    classes = with_known_scores(scored).groupBy(*by, "label").agg(F.count("*").alias("rows"), quantiles)
     points = (
         classes.select(*by, "label", "rows", F.explode("points").alias("probability"))
         .groupBy(*by, "probability")
@@ -118,9 +144,19 @@ def _thresholds(scored: DataFrame, by: Sequence[str], *extra: Column) -> Ordered
     return falling.accumulate("positives", "negatives")
 
 
+def _placements(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The thresholds with the share of the other class that a positive, or a negative, at each is ranked rightly to."""
+    thresholds = _thresholds(scored, by).rows.where("total_positives >= 2 AND total_negatives >= 2")
+    return thresholds.selectExpr(
+        "*",
+        "1 - (running_negatives - negatives / 2) / total_negatives AS of_positives",
+        "(running_positives - positives / 2) / total_positives AS of_negatives",
+    )
+
+
 def _auc_aggregates() -> list[Column]:
     """Pairs are counted in decimals: they outgrow 64 bits, and equal areas must come out equal."""
-    half_pairs_won = "sum(cast(negatives AS decimal(18, 0)) * cast(2 * running_positives - positives AS decimal(18, 0)))"
+    half_pairs_won = "sum(negatives::decimal(18, 0) * (2 * running_positives - positives)::decimal(18, 0))"
     return [
         F.expr("sum(positives) AS n_positive"),
         F.expr("sum(negatives) AS n_negative"),

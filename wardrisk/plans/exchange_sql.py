@@ -36,7 +36,7 @@ SELECT *,
 FROM ({_RECORDS})
 """
 
-_TYPED = ", ".join(f"try_cast(fields[{at}] AS {kind}) AS {name}" for at, (name, kind) in enumerate(zip(_NAMES, _TYPES), 1))
+_TYPED = ", ".join(f"try_cast(fields[{at + 1}] AS {kind}) AS {_NAMES[at]}" for at, kind in enumerate(_TYPES))
 
 _WITHOUT_NAN = ", ".join(
     f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name for name, kind in zip(_NAMES, _TYPES)

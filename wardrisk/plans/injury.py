@@ -12,6 +12,7 @@ from wardrisk.operators.outcome import (
     add_recent_min,
     compare_rule_variants,
     find_onsets,
+    ratio_fires,
     reading_evidence,
     valid_readings,
 )
@@ -24,6 +25,11 @@ SWEEP_LOOKBACK_HOURS = (24, 48, 72)
 SWEEP_MIN_RATIOS = (1.5, 2.0, 3.0)
 SWEEP_FOLLOWUP_HOURS = (2 * 24, 7 * 24)
 
+# The KDIGO guideline's creatinine limits for the higher stages: multiples of the baseline, and a value in mg/dL.
+STAGE_2_RATIO = 2.0
+STAGE_3_RATIO = 3.0
+STAGE_3_CREATININE = 4.0
+
 
 def creatinine_trailing_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every creatinine reading in the hospital, find the lowest of the past 48 hours and the rise above it."""
@@ -49,6 +55,17 @@ def injury_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return onsets.drop("baseline_scr").withColumnRenamed("peak", "peak_scr")
 
 
+def injury_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each cohort patient's kidney injury from stage 1 to 3 by its peak creatinine; 0 means no injury."""
+    tables = DataFolder(spark, data_dir)
+    stays = index_stays(tables, STUDY)
+    peak, baseline = F.col("peak"), F.col("baseline_scr")
+    severe = ratio_fires(peak, baseline, STAGE_3_RATIO) | (peak >= STAGE_3_CREATININE)
+    stage = F.when(severe, 3).when(ratio_fires(peak, baseline, STAGE_2_RATIO), 2).otherwise(1)
+    staged = find_onsets(stays, tables["labevents"], KIDNEY_INJURY).select("stay_id", stage.alias("stage"))
+    return stays.select("stay_id", "subject_id").join(staged, "stay_id", "left").fillna({"stage": 0})
+
+
 def label_all_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stay in the hospital, eligible or not, its baseline creatinine and kidney injury label."""
     tables = DataFolder(spark, data_dir)

@@ -41,6 +41,14 @@ COHORT_ONSETS_SQL = f"SELECT * EXCLUDE (baseline_scr) FROM ({_onsets(COHORT_SQL)
 
 HOSPITAL_ONSETS_SQL = _onsets(_ALL_STAYS)
 
+INJURY_STAGES_SQL = f"""
+SELECT s.stay_id, s.subject_id,
+       s.aki_outcome * max(CASE WHEN valuenum >= 4 OR valuenum / s.baseline_scr >= 3 THEN 3
+                                WHEN valuenum / s.baseline_scr >= 2 THEN 2 ELSE 1 END) AS stage
+FROM ({LABELLED_COHORT_SQL}) s LEFT JOIN ({READING_EVIDENCE_SQL}) r ON r.stay_id = s.stay_id
+GROUP BY s.stay_id, s.subject_id, s.aki_outcome
+"""
+
 HOSPITAL_LABELS_SQL = f"""
 SELECT s.stay_id, s.subject_id, s.baseline_scr, count(r.labevent_id) AS n_readings,
        coalesce(bool_or(r.rise_fired OR r.ratio_fired), false)::INT AS aki_outcome
@@ -60,7 +68,8 @@ WITH cohort AS ({LABELLED_COHORT_SQL}),
      positives AS (
         SELECT DISTINCT v.*, r.stay_id, r.aki_outcome
         FROM followup r JOIN followup past ON past.stay_id = r.stay_id AND past.charttime <= r.charttime, variants v
-        WHERE r.charttime <= r.intime + to_days(followup_days) AND past.charttime >= r.charttime - to_hours(lookback_hours)
+        WHERE r.charttime <= r.intime + to_days(followup_days)
+          AND past.charttime >= r.charttime - to_hours(lookback_hours)
           AND (r.valuenum - past.valuenum >= min_rise OR r.valuenum / r.baseline_scr >= min_ratio))
 SELECT min_rise, lookback_hours, min_ratio, followup_days, (SELECT count(*) FROM cohort) AS n_patients,
        count(stay_id) AS n_positive, count(*) FILTER (aki_outcome = 0) AS n_gained,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardrisk.estimators import ColumnRoles
 from wardrisk.operators.profiling import (
+    compare_distributions,
     describe_by_class,
     measure_gaps,
     numeric_columns,
@@ -34,6 +35,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlations(extract, [ROLES.label, *numeric_columns(extract, ROLES.features(extract))])
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature of the new patients has moved from those that the models were trained on."""
+    tables = DataFolder(spark, data_dir)
+    drift = compare_distributions(tables["model_cases"], tables["holdout_cases"], ROLES.features(tables["model_cases"]))
+    return drift.withColumnsRenamed({"earlier_mean": "training_mean", "later_mean": "holdout_mean"})
+
+
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cut points of 256 equally filled bins for every model feature, within 0.1% in rank."""
     cases = DataFolder(spark, data_dir)["model_cases"]

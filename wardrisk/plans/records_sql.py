@@ -21,7 +21,8 @@ def _audit(name: str) -> str:
 def _manifest(source: str, window: TimeWindow) -> str:
     table = EVENT_TABLES[source]
     return f"""
-    SELECT s.stay_id, '{source}' AS source, count(*) AS n_rows, count(*) FILTER (NOT isnan(e.{table.value})) AS n_values,
+    SELECT s.stay_id, '{source}' AS source, count(*) AS n_rows,
+           count(*) FILTER (NOT isnan(e.{table.value})) AS n_values,
            count(DISTINCT e.itemid) AS n_items, min(e.charttime) AS first_time, max(e.charttime) AS last_time
     FROM ({COHORT_SQL}) s JOIN {source} e ON e.{table.owner} = s.{table.owner} AND {in_window(window)}
     GROUP BY s.stay_id"""

@@ -25,12 +25,12 @@ def refresh_cohort(
     """
     tables = DataFolder(spark, data_dir)
     closed = tables["admissions"].where(F.col("dischtime") < F.lit(cutoff).cast("timestamp_ntz"))
-    stays, diagnoses = tables["icustays"], tables["diagnoses_icd"]
-    earlier = {"icustays": stays.join(closed, "hadm_id", "semi"), "diagnoses_icd": diagnoses.join(closed, "hadm_id", "semi")}
+    earlier = {name: tables[name].join(closed, "hadm_id", "left_semi") for name in ("icustays", "diagnoses_icd")}
+    new_stays, new_diagnoses = (tables[name].join(closed, "hadm_id", "left_anti") for name in earlier)
 
     cohort = KeyedTable(output_folder(spark, output_dir) / "refreshed_cohort", ["subject_id"])
     old = cohort.write(add_baseline(index_stays(ChainMap(earlier, tables), STUDY), tables["labevents"], KIDNEY_INJURY))
-    merge_new_admissions(cohort, tables, stays.join(closed, "hadm_id", "anti"), diagnoses.join(closed, "hadm_id", "anti"), STUDY)
+    merge_new_admissions(cohort, tables, new_stays, new_diagnoses, STUDY)
 
     change = (
         F.when(F.col("old_stay_id").isNull(), "inserted")

@@ -33,7 +33,8 @@ FROM nearest GROUP BY stay_id, label
 
 BAYES_POSTERIORS_SQL = f"""
 WITH {_STANDARDIZED},
-     smoothing AS (SELECT 1e-9 * max(variance) AS added FROM (SELECT var_pop(z) AS variance FROM training GROUP BY feature)),
+     smoothing AS (
+        SELECT 1e-9 * max(variance) AS added FROM (SELECT var_pop(z) AS variance FROM training GROUP BY feature)),
      classes AS (
         SELECT aki_outcome, feature, count(*) AS n, avg(z) AS mean, var_pop(z) + any_value(added) AS variance
         FROM training, smoothing GROUP BY aki_outcome, feature),

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.calibration import calibrated, fit_sigmoids
 from wardrisk.operators.feature_table import by_dimension
-from wardrisk.operators.metrics import classification_metrics, metrics_by_cutoff, rank_models, vote_on_logged_scores
-from wardrisk.operators.roc import auc_confidence, estimate_auc, evaluate_scores, roc_auc, roc_curve
+from wardrisk.operators.metrics import (
+    classification_metrics,
+    metrics_by_cutoff,
+    rank_models,
+    reliability,
+    vote_on_logged_scores,
+)
+from wardrisk.operators.roc import auc_confidence, auc_differences, estimate_auc, evaluate_scores, roc_auc, roc_curve
 from wardrisk.sources.csv_export import CsvExport
 from wardrisk.sources.stored import StoredTable
 from wardrisk.sources.tables import DataFolder
@@ -46,6 +52,16 @@ def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_confidence(_log(spark, data_dir))
 
 
+def paired_auc_differences(spark: SparkSession, data_dir: str, champion: str = "ward_glm") -> DataFrame:
+    """Test each model against the one in use on the stays that both scored, to see if a switch would be a gain."""
+    return auc_differences(_log(spark, data_dir), champion)
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each model's predicted risk against the observed rate, in ten bands, to see if it can be read as a risk."""
+    return reliability(_log(spark, data_dir))
+
+
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's AUC within 0.005 from a single scan."""
     return estimate_auc(_log(spark, data_dir), max_error=0.005)
@@ -62,7 +78,8 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = tables["risk_scores"].join(tables["feature_extract"].select("stay_id", *ATTRIBUTES), "stay_id")
     groups = ["model", "dimension", "group_value"]
     metrics = evaluate_scores(by_dimension(scores, {name: F.col(name) for name in ATTRIBUTES}), groups)
-    return metrics.selectExpr(*groups, "n_positive + n_negative AS n_rows", "n_positive", "sensitivity", "specificity", "auc")
+    sizes = ["n_positive + n_negative AS n_rows", "n_positive"]
+    return metrics.selectExpr(*groups, *sizes, "sensitivity", "specificity", "auc")
 
 
 def calibrate_margins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

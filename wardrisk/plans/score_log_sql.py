@@ -6,7 +6,9 @@ CONFUSION_COLUMNS = """
 count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
 count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp
 """
-RATE_COLUMNS = "coalesce(tp / nullif(tp + fn, 0), 0) AS sensitivity, coalesce(tn / nullif(tn + fp, 0), 0) AS specificity"
+RATE_COLUMNS = """
+coalesce(tp / nullif(tp + fn, 0), 0) AS sensitivity, coalesce(tn / nullif(tn + fp, 0), 0) AS specificity
+"""
 _PREDICTIVE_VALUES = "coalesce(tp / nullif(tp + fp, 0), 0) AS ppv, coalesce(tn / nullif(tn + fn, 0), 0) AS npv"
 
 _RANK_SUM_AUC = """
@@ -40,7 +42,8 @@ WITH points AS (
      corners AS (
         SELECT * FROM points WHERE negatives > 0 AND positives > 0
         WINDOW w AS (PARTITION BY model ORDER BY threshold DESC)
-        QUALIFY coalesce(lead(fp) OVER w + lag(fp) OVER w <> 2 * fp OR lead(tp) OVER w + lag(tp) OVER w <> 2 * tp, true))
+        QUALIFY coalesce(lead(fp) OVER w + lag(fp) OVER w <> 2 * fp
+                         OR lead(tp) OVER w + lag(tp) OVER w <> 2 * tp, true))
 SELECT model, row_number() OVER (PARTITION BY model ORDER BY threshold DESC) AS point, threshold, fp, tp,
        fp / negatives AS fpr, tp / positives AS tpr
 FROM corners
@@ -51,14 +54,16 @@ AUC_RANKING_SQL = f"""
 WITH areas AS (
     SELECT model, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative, {_RANK_SUM_AUC}
     FROM (SELECT *, {_mid_rank("model")} AS mid_rank FROM {_SCORES}) GROUP BY model)
-SELECT *, (row_number() OVER (ORDER BY auc DESC NULLS LAST, model))::INT AS rank, rank = 1 AND auc IS NOT NULL AS is_best
+SELECT *, (row_number() OVER (ORDER BY auc DESC NULLS LAST, model))::INT AS rank,
+       rank = 1 AND auc IS NOT NULL AS is_best
 FROM areas
 """
 
 AUC_INTERVALS_SQL = f"""
 WITH placements AS (
         SELECT model, label, ({_mid_rank("model")} - {_mid_rank("model, label")})
-               / nullif(count(*) OVER (PARTITION BY model) - count(*) OVER (PARTITION BY model, label), 0) AS share_below
+               / nullif(count(*) OVER (PARTITION BY model) - count(*) OVER (PARTITION BY model, label), 0)
+               AS share_below
         FROM {_SCORES}),
      estimates AS (
         SELECT model, avg(share_below) FILTER (label = 1) AS auc,
@@ -68,9 +73,39 @@ WITH placements AS (
 SELECT *, greatest(auc - 1.96 * std_error, 0) AS auc_low, least(auc + 1.96 * std_error, 1) AS auc_high FROM estimates
 """
 
+AUC_DIFFERENCES_SQL = f"""
+WITH latest AS (
+        FROM {_SCORES} QUALIFY 1 = row_number() OVER (
+            PARTITION BY model, stay_id ORDER BY scored_at DESC NULLS LAST, probability DESC, label DESC)),
+     sides AS (
+        SELECT a.model, stay_id, label, unnest([1, -1]) AS side, unnest([a.probability, b.probability]) AS probability
+        FROM latest a JOIN latest b USING (stay_id, label) WHERE b.model = 'ward_glm' AND a.model <> b.model),
+     placements AS (
+        SELECT *, ({_mid_rank("model, side")} - {_mid_rank("model, side, label")}) / nullif(
+            count(*) OVER (PARTITION BY model, side) - count(*) OVER (PARTITION BY model, side, label), 0) AS below
+        FROM sides),
+     stays AS (
+        SELECT model, label, max(below) FILTER (side = 1) AS own, sum(side * below) AS gap
+        FROM placements GROUP BY model, stay_id, label)
+SELECT model, count(*) AS n_stays, avg(own) FILTER (label = 1) AS auc,
+       avg(own - gap) FILTER (label = 1) AS champion_auc, avg(gap) FILTER (label = 1) AS difference,
+       sqrt(var_samp(gap) FILTER (label = 1) / sum(label)
+            + var_samp(gap) FILTER (label = 0) / sum(1 - label)) AS std_error,
+       abs(difference) > 1.96 * std_error AS significant
+FROM stays GROUP BY model HAVING sum(label) >= 2 AND sum(1 - label) >= 2
+"""
+
+RELIABILITY_SQL = f"""
+SELECT model, bin::INT AS bin, count(*) AS n_rows, avg(probability) AS mean_probability, avg(label) AS observed_rate,
+       avg((probability - label) ** 2) AS brier_score
+FROM {_SCORES} JOIN range(10) r(bin) ON 10 * probability >= bin AND (10 * probability < bin + 1 OR bin = 9)
+GROUP BY model, bin
+"""
+
 SOFT_VOTES_SQL = """
 WITH latest AS (
-    SELECT stay_id, model, max(label) AS label, first(probability ORDER BY scored_at DESC NULLS LAST, probability DESC) AS p
+    SELECT stay_id, model, max(label) AS label,
+           first(probability ORDER BY scored_at DESC NULLS LAST, probability DESC) AS p
     FROM risk_scores WHERE NOT isnan(probability) GROUP BY stay_id, model)
 SELECT stay_id, greatest(a.label, b.label, c.label) AS label, (a.p + b.p + c.p) / 3 AS probability,
        (probability > 0.5)::INT AS prediction

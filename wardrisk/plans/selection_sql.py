@@ -26,7 +26,8 @@ WITH steps(step, criterion, removes) AS (VALUES
         (3, 'no_kidney_disease', 'kidney_disease'), (4, 'adult', 'not_adult'), (5, 'full_day', 'short_stay'),
         (6, 'first_stay', 'later_stay')),
      stays AS (
-        SELECT subject_id, coalesce(step, 7) AS removed_at FROM ({STAY_VERDICTS_SQL}) LEFT JOIN steps ON verdict = removes)
+        SELECT subject_id, coalesce(step, 7) AS removed_at
+        FROM ({STAY_VERDICTS_SQL}) LEFT JOIN steps ON verdict = removes)
 SELECT step, criterion,
        (SELECT count(*) FROM stays WHERE removed_at > step) AS n_stays,
        (SELECT count(DISTINCT subject_id) FROM stays WHERE removed_at > step) AS n_patients,

@@ -41,8 +41,8 @@ class StudyRun:
 
     def labels(self) -> DataFrame:
         """The cohort with its outcome."""
-        cohort = self.cohort()
-        return self.stage("labels", lambda: add_label(cohort, self.tables["labevents"], self.study.outcome), after="cohort")
+        cohort, rule = self.cohort(), self.study.outcome
+        return self.stage("labels", lambda: add_label(cohort, self.tables["labevents"], rule), after="cohort")
 
     def features(self) -> DataFrame:
         """The labelled cohort with attributes, measurements and comorbidities."""

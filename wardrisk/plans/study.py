@@ -41,7 +41,9 @@ def run_configured_study(
     return _export_features(StudyRun(spark, data_dir, output_dir, study))
 
 
-def run_study(spark: SparkSession, data_dir: str, output_dir: str | None = None, study_file: str | None = None) -> DataFrame:
+def run_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study_file: str | None = None
+) -> DataFrame:
     """Run a whole study: cohort, labels, features, preprocessing and the leaderboard of all ten models."""
     run = StudyRun(spark, data_dir, output_dir, _read_study(spark, study_file) if study_file else STUDY)
     run.tables.check(HOSPITAL_SCHEMAS)

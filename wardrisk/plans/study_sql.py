@@ -17,7 +17,8 @@ def is_coded(codes: CodeSet) -> str:
 
     def meets(rules: Sequence[CodeRule]) -> str:
         tests = [
-            f"translate(d.icd_code, '{ascii_lowercase}', '{ascii_uppercase}') LIKE '{rule.code}{'' if rule.exact else '%'}'"
+            f"translate(d.icd_code, '{ascii_lowercase}', '{ascii_uppercase}') "
+            f"LIKE '{rule.code}{'' if rule.exact else '%'}'"
             + ("" if rule.version is None else f" AND d.icd_version = {rule.version}")
             for rule in rules
         ]
@@ -66,7 +67,8 @@ def judged_readings(cohort: str, rule: OutcomeRule, labs: str = "labevents") ->
            r.valuenum - min(past.valuenum) >= {rule.min_rise}::DOUBLE AS rise_fired,
            coalesce(r.valuenum / r.{rule.baseline} >= {rule.min_ratio}::DOUBLE, false) AS ratio_fired
     FROM followup r JOIN followup past
-      ON past.stay_id = r.stay_id AND past.charttime BETWEEN r.charttime - to_hours({rule.lookback_hours}) AND r.charttime
+      ON past.stay_id = r.stay_id
+      AND past.charttime BETWEEN r.charttime - to_hours({rule.lookback_hours}) AND r.charttime
     GROUP BY r.labevent_id, r.stay_id, r.charttime, r.valuenum, r.{rule.baseline}"""
 
 

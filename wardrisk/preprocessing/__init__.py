@@ -13,4 +13,4 @@ __all__ = ["CategoryEncoder", "ChainedImputer", "MeanImputer", "SparseFeatureFil
 
 def preparation(roles: ColumnRoles = ColumnRoles()) -> Pipeline:
     """Encode text, drop sparse features, impute the rest. Encoding comes first, so text is never dropped."""
-    return Pipeline(stages=[CategoryEncoder(roles=roles), SparseFeatureFilter(roles=roles), ChainedImputer(roles=roles)])
+    return Pipeline(stages=[step(roles=roles) for step in (CategoryEncoder, SparseFeatureFilter, ChainedImputer)])

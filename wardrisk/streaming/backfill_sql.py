@@ -26,6 +26,7 @@ WHERE n_values > 0
 """
 
 MONTHLY_METRICS_SQL = f"""
-SELECT model, date_trunc('month', scored_at)::DATE AS month_start, count(*) AS n_scored, {CONFUSION_COLUMNS}, {RATE_COLUMNS}
+SELECT model, date_trunc('month', scored_at)::DATE AS month_start, count(*) AS n_scored,
+       {CONFUSION_COLUMNS}, {RATE_COLUMNS}
 FROM risk_scores WHERE scored_at IS NOT NULL GROUP BY model, month_start
 """

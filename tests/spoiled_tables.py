@@ -17,7 +17,8 @@ HOT_KEYS = {
     "outputevents": "stay_id",
     "risk_scores": "model",
 }
-AWKWARD_TEXT = ["", " ", "nan", "NA", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "\\", "ı21", "😀", "￮"]
+LIKE_A_GAP = ["", " ", "nan", "NA"]
+AWKWARD_TEXT = [*LIKE_A_GAP, " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "\\", "ı21", "😀", "￮"]
 
 
 def write_spoiled_copy(source: str, target: Path) -> str:

@@ -123,3 +123,13 @@ def test_a_backfill_takes_several_batches_and_may_be_repeated(spark, tiny_data_d
     scores = backfill.stream_risk_scoring(spark, tiny_data_dir, str(tmp_path))
     assert_same_rows(scores, logistic_risk(spark, tiny_data_dir).drop("label"))
     assert len(list((tmp_path / "risk_scoring" / "checkpoint" / "commits").glob("[0-9]*"))) == backfill.MIN_BATCHES
+
+
+def test_a_table_of_several_files_is_streamed_in_place_and_later_files_are_picked_up(tables, tiny_data_dir, tmp_path):
+    feed, output = Feed(tables, "risk_scores", tmp_path / "risk_scores.parquet"), tmp_path / "output"
+    for half in feed.shuffled_halves():
+        for positions in np.array_split(half, backfill.MIN_BATCHES):
+            feed.deliver(positions)
+        metrics = backfill.stream_model_metrics(tables.spark, str(tmp_path), str(output))
+    assert_same_rows(metrics, run_sql(backfill_sql.MONTHLY_METRICS_SQL, tiny_data_dir))
+    assert not (output / "model_metrics" / "feed").exists()

@@ -1 +1 @@
-"""Column expressions. Everything here stays inside Spark's generated code."""
+"""Column expressions, built from Spark's own functions."""

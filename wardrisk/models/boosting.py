@@ -18,7 +18,7 @@ from wardrisk.concurrency import run_concurrently
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.base import NO_FOLD, Classifier, FittedFolds, RiskModel, TrainingSet
 from wardrisk.models.boosting_passes import MIN_BRANCH_LEVELS, boost
-from wardrisk.models.gradient_trees import FullTrees, GrowthRules
+from wardrisk.models.gradient_trees import FullTrees, GrowthRules, histogram_bytes
 from wardrisk.models.numerics import expit
 from wardrisk.models.trees import MAX_BINS, Binning, TreeModel
 from wardrisk.operators.blocks import Block, Summary
@@ -120,9 +120,9 @@ def _batches(
         alike[max(settings.depth, MIN_BRANCH_LEVELS), settings.max_bins].append((settings, fold))
     margin_bytes = 8 * data.blocks.n_rows / data.blocks.n_blocks
     for (depth, max_bins), group in sorted(alike.items(), reverse=True):
-        # At the widest level, half of the nodes report three doubles per bin.
-        histogram_bytes = 24 * binnings[max_bins].offsets[-1] * 2 ** (depth - 2)
-        size = min(MARGIN_BYTES_PER_BLOCK / margin_bytes, HISTOGRAM_BYTES_PER_PASS / histogram_bytes)
+        # Half of the nodes above the leaves report a histogram.
+        widest_level = histogram_bytes(2 ** (depth - 2), binnings[max_bins].offsets)
+        size = min(MARGIN_BYTES_PER_BLOCK / margin_bytes, HISTOGRAM_BYTES_PER_PASS / widest_level)
         yield from batched(group, max(int(size), 1))
 
 

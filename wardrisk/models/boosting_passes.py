@@ -9,24 +9,29 @@ choose the same splits.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import StructType
 
 from wardrisk.models.gradient_trees import (
+    HESSIAN,
     SPLIT,
     FullTrees,
     Growth,
     GrowthRules,
     Nodes,
+    histogram_bytes,
     histograms,
     log_loss_derivatives,
 )
 from wardrisk.operators.blocks import Block, Blocks, Summary
 from wardrisk.operators.parcels import pack_groups, unpack
 
-# The most rows of a node whose branch is finished in a task. A task gets less than twice as many.
+# The most rows of a node whose branch is finished in a task, and the size up to which smaller nodes are grouped.
 BRANCH_ROWS = 32_768
+GROUP_ROWS = 8_192
 
 # A shuffle takes about as long as two passes, so it is used only if more levels than that remain.
 MIN_BRANCH_LEVELS = 3
@@ -34,6 +39,8 @@ MIN_BRANCH_LEVELS = 3
 # Finished trees travel with each pass until this many levels of them are added to the stored margins.
 LEVELS_PER_UPDATE = 24
 
+_SPLITS_SCHEMA = StructType().add("splits", "binary")
+
 
 @dataclass(frozen=True)
 class _Progress:
@@ -92,7 +99,7 @@ def _advance(growth: Growth, blocks: Blocks, progress: _Progress) -> None:
     else:
         route, n_places = growth.route_to(growth.wanted), len(growth.wanted.tree)
         count = partial(_histograms, progress=progress, route=route, n_places=n_places, offsets=growth.offsets)
-        growth.absorb(blocks.total(count)["histograms"])
+        growth.absorb(blocks.total(count, n_bytes=histogram_bytes(n_places, growth.offsets))["histograms"])
 
 
 def _histograms(block: Block, progress: _Progress, route: FullTrees, n_places: int, offsets: np.ndarray) -> Summary:
@@ -102,39 +109,47 @@ def _histograms(block: Block, progress: _Progress, route: FullTrees, n_places: i
 
 
 def _grow_branches(growth: Growth, blocks: Blocks, progress: _Progress) -> np.ndarray:
-    """The splits below the open nodes, from tasks that each hold the rows of a few of them."""
-    rules, offsets, nodes, route = growth.rules, growth.offsets, growth.open, growth.route_to(growth.open)
-    tasks, n_rows = _assign_tasks(nodes), progress.n_rows
+    """The splits below the open nodes, whose rows are brought together in groups of a few nodes."""
+    route, groups = growth.route_to(growth.open), _group_nodes(growth.open)
+    finish = partial(_finish, nodes=growth.open, rules=growth.rules, offsets=growth.offsets, n_rows=blocks.n_rows)
 
     def address_rows(block: Block) -> Iterator[dict]:
         rows = progress.rows_reaching(block, route)
-        yield pack_groups({"task": tasks[rows["places"]]}, **rows)
-
-    def grow(parcels: pa.Table) -> pa.Table:
-        bins, places = unpack(parcels["bins"], np.uint8, len(offsets) - 1), unpack(parcels["places"], np.int64)
-        derivatives = log_loss_derivatives(unpack(parcels["margins"], float), unpack(parcels["y"], np.uint8), n_rows)
-        branches = Growth(rules, offsets, nodes.take(np.unique(places)))
-        trees, reached, _ = nodes.take(places)
-        route = branches.route_to(branches.wanted)
-        while n_wanted := len(branches.wanted.tree):
-            places = route.value[trees, reached - (1 << branches.level)]
-            rows = np.flatnonzero(places >= 0)
-            branches.absorb(histograms(bins.take(rows, axis=0), derivatives[:, rows], places[rows], n_wanted, offsets))
-            route = branches.route_to(branches.wanted)
-            reached = route.descend(bins, trees, reached)
-        return pa.table({"splits": [branches.splits.tobytes()]})
-
-    parcels = blocks.to_frame(address_rows, "task int, places binary, bins binary, margins binary, y binary")
-    grown = parcels.groupBy("task").applyInArrow(grow, "splits binary")
+        yield pack_groups({"group": groups[rows["places"]]}, **rows)
+
+    parcels = blocks.to_frame(address_rows, "group int, places binary, bins binary, margins binary, y binary")
+    n_cores = parcels.sparkSession.sparkContext.defaultParallelism
+    spread = parcels.repartitionById(min(ceil(growth.open.n_rows.sum() / (2 * GROUP_ROWS)), n_cores), "group")
+    grown = spread.groupBy("group").applyInArrow(lambda rows: pa.table({"splits": [finish(rows)]}), _SPLITS_SCHEMA)
     return unpack(grown.toArrow()["splits"], SPLIT)
 
 
-def _assign_tasks(nodes: Nodes) -> np.ndarray:
-    """Small nodes share a task if they have the same position in different trees."""
-    tasks = np.empty(len(nodes.node), np.int64)
-    n_tasks = 0
+def _group_nodes(nodes: Nodes) -> np.ndarray:
+    """Numbers the groups from 0. Small nodes share a group if they have the same position in different trees."""
+    turns = np.empty_like(nodes.node)
     for position in np.unique(nodes.node):
         alike = nodes.node == position
-        tasks[alike] = n_tasks + np.cumsum(nodes.n_rows[alike]) // (BRANCH_ROWS + 1)
-        n_tasks = tasks[alike].max() + 1
-    return tasks
+        turns[alike] = np.cumsum(nodes.n_rows[alike]) // GROUP_ROWS
+    return np.unique([nodes.node, turns], axis=1, return_inverse=True)[1]
+
+
+def _finish(parcels: pa.Table, nodes: Nodes, rules: GrowthRules, offsets: np.ndarray, n_rows: int) -> bytes:
+    """All splits below the nodes of one group. Hessians get histograms only if the choice of a split needs them."""
+    bins, places = unpack(parcels["bins"], np.uint8, len(offsets) - 1), unpack(parcels["places"], np.int32)
+    derivatives = log_loss_derivatives(unpack(parcels["margins"], float), unpack(parcels["y"], np.uint8), n_rows)
+    counted = derivatives if rules.second_order.any() or rules.min_hessian.any() else derivatives[:1]
+    hessians = np.zeros((len(rules.depth), 2 << rules.depth.max()))
+
+    growth, (trees, reached, _) = Growth(rules, offsets, nodes.take(np.unique(places))), nodes.take(places)
+    route = growth.route_to(growth.wanted)
+    while n_wanted := len(growth.wanted.tree):
+        places = route.value[trees, reached - (1 << growth.level)]
+        rows = np.flatnonzero(places >= 0)
+        growth.absorb(histograms(bins.take(rows, axis=0), counted.take(rows, axis=1), places[rows], n_wanted, offsets))
+        route = growth.route_to(growth.wanted)
+        reached = route.descend(bins, trees, reached)
+        np.add.at(hessians, (trees, reached), derivatives[1])
+
+    splits = growth.splits
+    splits["sums"][:, :, HESSIAN] = hessians.reshape(len(hessians), -1, 2)[splits["tree"], splits["node"]]
+    return splits.tobytes()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,22 +9,13 @@ import numpy as np
 
 from wardrisk.estimators import Saved
 from wardrisk.models.base import TrainingSet
-from wardrisk.models.numerics import squared_distances
+from wardrisk.models.numerics import row_slices, squared_distances
 from wardrisk.operators.blocks import Block, Blocks, Summary
 
 # The centres travel with every task, so their number is bounded. Beyond it, cells grow.
 MIN_CELLS, MAX_CELLS = 8, 4_096
 KMEANS_PASSES = 4
 
-# The most numbers in one working matrix.
-MATRIX_CELLS = 2_000_000
-
-
-def row_slices(n_rows: int, cost_per_row: int) -> Iterator[slice]:
-    """Consecutive slices whose rows, at ``cost_per_row`` numbers each, fit a working matrix."""
-    step = max(1, MATRIX_CELLS // cost_per_row)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
-
 
 @dataclass(frozen=True)
 class Cells(Saved):

@@ -17,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 
 from wardrisk.estimators import Saved
-from wardrisk.models.numerics import expit
+from wardrisk.models.numerics import expit, row_slices
 from wardrisk.models.trees import MAX_BINS
 
-# The statistics of a histogram, in order.
+# The statistics of a histogram, in order. The last may be left out if no rule looks at it.
 ROWS, GRADIENT, HESSIAN = range(3)
 
-# Rows are added to histograms in slices that stay in the processor's cache.
-CACHED_ROWS = 512
+# Histograms are filled and searched in slices of about this many cells, which stay in the processor's cache.
+CACHED_CELLS = 24_000
 
 # A split, with the statistics of its left and its right child.
 SPLIT = np.dtype(
@@ -93,17 +93,23 @@ def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray, n_rows: int) -
     return np.rint(np.array([probability - labels, probability * (1 - probability)]) * steps) / steps
 
 
+def histogram_bytes(n_nodes: int, offsets: np.ndarray) -> int:
+    """Three doubles per node and bin."""
+    return int(24 * n_nodes * offsets[-1])
+
+
 def histograms(
     bins: np.ndarray, derivatives: np.ndarray, places: np.ndarray, n_places: int, offsets: np.ndarray
 ) -> np.ndarray:
     """Statistics by places by cells, which are the bins of all features laid end to end at ``offsets``."""
-    found = np.zeros((3, n_places * offsets[-1]))
-    for start in range(0, len(bins), CACHED_ROWS):
-        rows = slice(start, start + CACHED_ROWS)
-        cells = (places[rows, None] * offsets[-1] + offsets[:-1] + bins[rows]).ravel()
+    found = np.zeros((1 + len(derivatives), n_places * offsets[-1]))
+    starts = np.arange(n_places)[:, None] * offsets[-1] + offsets[:-1]
+    for rows in row_slices(*bins.shape, CACHED_CELLS):
+        cells = starts.take(places[rows], axis=0)
+        cells += bins[rows]
         for sums, weights in zip(found, [1.0, *derivatives[:, rows].repeat(bins.shape[1], axis=1)]):
-            np.add.at(sums, cells, weights)
-    return found.reshape(3, n_places, -1)
+            np.add.at(sums, cells.ravel(), weights)
+    return found.reshape(len(found), n_places, -1)
 
 
 class Growth:
@@ -125,7 +131,7 @@ class Growth:
         """Split the open nodes, and choose what to ask for next."""
         below = self._cumulate(found)
         if self._parents is None:
-            self._start_sums[self.open.tree] = below[:, :, -1].T
+            self._start_sums[self.open.tree, : len(below)] = below[:, :, -1].T
         else:
             below = np.concatenate([below, self._parents - below], axis=1)
         chosen, splits = self._best_splits(below)
@@ -141,7 +147,7 @@ class Growth:
 
     def route_to(self, nodes: Nodes) -> FullTrees:
         """The trees so far, predicting the position in ``nodes`` of the node that a row has reached, or -1."""
-        places = np.full((len(self.rules.depth), 1 << self.level), -1)
+        places = np.full((len(self.rules.depth), 1 << self.level), -1, np.int32)
         places[nodes.tree, nodes.node - places.shape[1]] = np.arange(len(nodes.tree))
         return _trees(self.splits, places)
 
@@ -172,33 +178,42 @@ class Growth:
         found[:, :, self.offsets[1:-1]] -= total
         return np.cumsum(found, axis=2, out=found)
 
-    def _best_splits(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _best_splits(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the open nodes that gain from an allowed split, and the best split of each."""
-        rules = GrowthRules(*(setting[self.open.tree, None] for setting in self.rules))
-        total = left[:, :, -1:]
-        right = total - left
-
-        def score(sums: np.ndarray) -> np.ndarray:
-            weight = np.where(rules.second_order, sums[HESSIAN], sums[ROWS]) if rules.second_order.any() else sums[ROWS]
-            return np.square(sums[GRADIENT]) / (weight + np.maximum(rules.l2, 1e-100))
-
-        allowed = np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf
-        if rules.min_hessian.any():
-            allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= rules.min_hessian
-        scores = (score(left) + score(right)) * allowed
-        best, unsplit = scores.max(axis=1), score(total)[:, 0]
-        chosen = np.flatnonzero(best > unsplit * (1 + 1e-12))
-        cells = scores.argmax(axis=1)[chosen]
-
-        splits = np.empty(len(chosen), SPLIT)
-        splits["tree"], splits["node"], _ = self.open.take(chosen)
+        trees = self.open.tree
+        cells, gains = np.zeros(len(trees), np.intp), np.zeros(len(trees))
+        large = np.flatnonzero(below[ROWS, :, -1] >= 2 * self.rules.min_leaf[trees])
+        for some in np.array_split(large, 1 + len(large) * below.shape[2] // CACHED_CELLS):
+            rules = GrowthRules(*(setting[trees[some], None] for setting in self.rules))
+            cells[some], gains[some] = _best_cells(below.take(some, axis=1), rules)
+        chosen = np.flatnonzero(gains)
+        cells, left = cells[chosen], below[:, chosen, cells[chosen]].T
+
+        splits = np.zeros(len(chosen), SPLIT)
+        splits["tree"], splits["node"], splits["gain"] = trees[chosen], self.open.node[chosen], gains[chosen]
         splits["feature"] = np.searchsorted(self.offsets, cells, side="right") - 1
         splits["threshold"] = cells - self.offsets[splits["feature"]]
-        splits["gain"] = (best - unsplit)[chosen]
-        splits["sums"] = np.stack([left[:, chosen, cells].T, right[:, chosen, cells].T], axis=1)
+        splits["sums"][:, :, : len(below)] = np.stack([left, below[:, chosen, -1].T - left], axis=1)
         return chosen, splits
 
 
+def _best_cells(left: np.ndarray, rules: GrowthRules) -> tuple[np.ndarray, np.ndarray]:
+    """From nodes' cumulated histograms: the best cell to split after, and the gain, which is 0 if there is none."""
+    total = left[:, :, -1:]
+    right = total - left
+
+    def score(sums: np.ndarray) -> np.ndarray:
+        weight = np.where(rules.second_order, sums[HESSIAN], sums[ROWS]) if rules.second_order.any() else sums[ROWS]
+        return np.square(sums[GRADIENT]) / (weight + np.maximum(rules.l2, 1e-100))
+
+    allowed = np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf
+    if rules.min_hessian.any():
+        allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= rules.min_hessian
+    scores = (score(left) + score(right)) * allowed
+    best, unsplit = scores.max(axis=1), score(total)[:, 0]
+    return scores.argmax(axis=1), np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0)
+
+
 def _trees(splits: np.ndarray, leaf_values: np.ndarray) -> FullTrees:
     feature, threshold = np.zeros(leaf_values.shape, np.int16), np.full(leaf_values.shape, MAX_BINS, np.uint8)
     feature[splits["tree"], splits["node"]] = splits["feature"]

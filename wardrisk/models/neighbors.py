@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from wardrisk.estimators import Saved, require_features
 from wardrisk.functions.sql_text import quoted
 from wardrisk.models.base import Classifier, RiskModel, TrainingSet, draw_rows
-from wardrisk.models.cells import Cells, row_slices
-from wardrisk.models.numerics import squared_distances
+from wardrisk.models.cells import Cells
+from wardrisk.models.numerics import row_slices
 from wardrisk.operators.blocks import Block, Blocks, Summary
 from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
 from wardrisk.sources.tables import small_table

@@ -1,12 +1,21 @@
 """Array arithmetic that several models share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 # Maps one trial point per problem to the problems' losses, gradients and Hessians there.
 Objective = Callable[[np.ndarray], Sequence[np.ndarray]]
 
+# The most numbers in one working matrix.
+MATRIX_CELLS = 2_000_000
+
+
+def row_slices(n_rows: int, cost_per_row: int, budget: int = MATRIX_CELLS) -> Iterator[slice]:
+    """Consecutive slices whose rows, at ``cost_per_row`` numbers each, fit the budget."""
+    step = max(1, budget // cost_per_row)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
 
 def expit(log_odds: np.ndarray) -> np.ndarray:
     """The sigmoid, without overflow."""

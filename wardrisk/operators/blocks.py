@@ -38,8 +38,9 @@ ENOUGH_BLOCKS = 32
 LARGE_BLOCK_ROWS = 65_536
 MAX_BLOCKS_PER_TASK = 16
 
-# The most summaries that are sent to any one process.
-FAN_IN = 16
+# The most summaries, and the most bytes of them, that are sent to any one process.
+FAN_IN = 32
+FAN_IN_BYTES = 256 << 20
 
 _SCHEMA = StructType().add("number", "integer").add("arrays", MapType(StringType(), BinaryType()))
 _ARROW_SCHEMA = to_arrow_schema(_SCHEMA)
@@ -108,11 +109,11 @@ class Blocks:
         self.release()
         self.df = changed.df
 
-    def total(self, summarize: Callable[[Block], Summary], combine: Combine = add_up) -> Summary:
+    def total(self, summarize: Callable[[Block], Summary], combine: Combine = add_up, n_bytes: int = 1) -> Summary:
         """One pass: every block's summary, combined. The size of a summary must not grow with the rows.
 
-        Summaries are combined inside each task and then in groups of ``FAN_IN``, always in block order, so that
-        floating-point sums repeat.
+        Summaries are combined inside each task and then in small groups, always in block order, so that
+        floating-point sums repeat. Give the size of a large summary as ``n_bytes``, which makes the groups smaller.
         """
         if self.n_rows == 0:
             raise ValueError("there are no rows to learn from")
@@ -125,8 +126,9 @@ class Blocks:
             return pa.Table.from_batches([_encode(rows["group"][0].as_py(), _fold_in_order(rows, combine))])
 
         summaries, n_summaries = self.df.mapInArrow(within_task, _SCHEMA), self.n_tasks
-        while n_summaries > FAN_IN:
-            n_summaries = ceil(n_summaries / FAN_IN)
+        fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // n_bytes))
+        while n_summaries > fan_in:
+            n_summaries = ceil(n_summaries / fan_in)
             grouped = summaries.withColumn("group", F.col("number") % n_summaries).groupBy("group")
             summaries = grouped.applyInArrow(within_group, _SCHEMA)
         return _fold_in_order(summaries.toArrow(), combine)

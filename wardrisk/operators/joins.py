@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardrisk.functions.sql_text import quoted
+
 # The Bloom filter's 64-bit words, and so the most rows that are broadcast, whatever the tables hold.
 FILTER_WORDS = 1 << 21
 
@@ -18,7 +20,7 @@ def likely_matches(df: DataFrame, partners: DataFrame, keys: Sequence[str]) -> D
     A cohort may be too large to broadcast and still own only a few percent of the events. This Bloom filter keeps
     the rest out of the shuffle. Spark's own runtime filters cover only single keys of small, filtered tables.
     """
-    hashed = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    hashed = f"xxhash64({', '.join(f'bigint({quoted(key)})' for key in keys)})"
     word = F.expr(f"pmod(shiftright({hashed}, 12), {FILTER_WORDS})")
     bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
     words = partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

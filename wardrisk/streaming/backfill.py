@@ -30,21 +30,24 @@ def read_feed(folder: Location, schema: StructType, files_per_batch: int = MAX_F
     return conform(rows, schema, folder.path)
 
 
-def backfill(job: StreamJob, history: DataFrame) -> None:
+def backfill(job: StreamJob, tables: DataFolder, name: str) -> None:
     """Run a job over a table until it has caught up. Called again on the same folder, it resumes.
 
-    A stream cannot split a file, so the table is first laid out as a feed of enough files for several batches.
+    A folder of Parquet files is streamed where it lies. A stream cannot split a file, so a table with too few for
+    several batches, or one in CSV, is first laid out as a feed.
     """
-    feed = _Feed(job.folder / "feed")
-    rows = feed.read() if feed.exists() else feed.write(history)
+    rows, folder, feed = tables[name], tables.location(name), _Feed(job.folder / "feed")
+    if feed.exists() or len(rows.inputFiles()) < MIN_BATCHES or not folder.path.endswith(".parquet"):
+        rows = feed.read() if feed.exists() else feed.write(rows)
+        folder = feed.current().folder
     files_per_batch = min(max(len(rows.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    job.start(read_feed(feed.current().folder, rows.schema, files_per_batch)).awaitTermination()
+    job.start(read_feed(folder, rows.schema, files_per_batch)).awaitTermination()
 
 
 def stream_lab_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the laboratory feed into a table exactly once, quarantining unusable rows; sum up what was written."""
     job = LabIngest(output_folder(spark, output_dir) / "lab_ingest")
-    backfill(job, DataFolder(spark, data_dir)["labevents"])
+    backfill(job, DataFolder(spark, data_dir), "labevents")
     return job.summary()
 
 
@@ -52,7 +55,7 @@ def stream_injury_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep one kidney injury alert per stay as laboratory results stream in, however late."""
     tables = DataFolder(spark, data_dir)
     job = InjuryAlerts(output_folder(spark, output_dir) / "injury_alerts", tables["icustays"], KIDNEY_INJURY)
-    backfill(job, tables["labevents"].drop("storetime", "comments"))
+    backfill(job, tables, "labevents")
     return job.read().selectExpr("stay_id", "subject_id", "onset_time", "baseline_scr", "peak AS peak_scr")
 
 
@@ -60,7 +63,7 @@ def stream_first_day_vitals(spark: SparkSession, data_dir: str, output_dir: str
     """Keep each stay's first-day mean vital signs current as bedside readings stream in."""
     tables, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir) / "first_day_vitals"
     job = RunningMeasurements(folder, tables["icustays"], VITALS, STUDY.feature_window)
-    backfill(job, tables["chartevents"].drop("storetime"))
+    backfill(job, tables, "chartevents")
     return job.read()
 
 
@@ -71,14 +74,14 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     if not saved.exists():
         saved.write(train_model(tables["model_cases"], "logistic"))
     job = RiskScoring(folder, saved.read())
-    backfill(job, tables["holdout_cases"])
+    backfill(job, tables, "holdout_cases")
     return job.read()
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor deployed models month by month as their scores stream in."""
     job = MonthlyModelMetrics(output_folder(spark, output_dir) / "model_metrics")
-    backfill(job, DataFolder(spark, data_dir)["risk_scores"])
+    backfill(job, DataFolder(spark, data_dir), "risk_scores")
     return job.read().drop("accuracy", "ppv", "npv")
 
 

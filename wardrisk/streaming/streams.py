@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import shift_time
 from wardrisk.operators.joins import splittable
-from wardrisk.operators.measurements import final_statistics, partial_statistics, relevant_events, stay_events
+from wardrisk.operators.measurements import final_statistics, partial_statistics, relevant_events
 from wardrisk.operators.metrics import add_ratios, confusion_counts
 from wardrisk.operators.outcome import merge_points, outcome_course, reading_points, stay_readings
-from wardrisk.operators.temporal import Aggregate
-from wardrisk.sources.events import LATE_AFTER_HOURS
+from wardrisk.operators.temporal import Aggregate, window_join
+from wardrisk.sources.events import EVENT_TABLES, LATE_AFTER_HOURS
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable
@@ -128,22 +128,22 @@ class RunningMeasurements(StreamJob):
         self, folder: Location, stays: DataFrame, measurements: Sequence[Measurement], window: TimeWindow
     ) -> None:
         super().__init__(folder)
-        (self.source,) = {measurement.source for measurement in measurements}
+        (self.source,) = {EVENT_TABLES[measurement.source] for measurement in measurements}
         self.stays = stays
         self.measurements = measurements
         self.window = window
         self._table = KeyedTable(folder / "table", ["stay_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._add_batch)
+        events = relevant_events(self.source.in_common_form(rows), self.measurements)
+        return events.writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select("stay_id", "n_values", *(quoted(each.name) for each in self.measurements))
 
-    def _add_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def _add_batch(self, events: DataFrame, batch_id: int) -> None:
         parts = {"n_values": Aggregate("sum", F.lit(1))} | partial_statistics(self.measurements)
-        events = stay_events(self.stays, {self.source: rows}, self.source, self.window)
-        by_stay = relevant_events(events, self.measurements).groupBy("stay_id")
+        by_stay = window_join(self.stays, events, self.source.owner, self.window).groupBy("stay_id")
         sums = by_stay.agg(*(part.of(part.value).alias(name) for name, part in parts.items()))
         if self._table.exists():
             stored = self._table.read().select("stay_id", "last_batch", F.struct(*parts).alias("stored"))

@@ -154,9 +154,6 @@ class Study:
         """Changes whenever the definition does."""
         return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()
 
-    def measurements_of(self, source: str) -> tuple[Measurement, ...]:
-        return tuple(measurement for measurement in self.measurements if measurement.source == source)
-
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 

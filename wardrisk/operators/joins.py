@@ -33,5 +33,6 @@ def splittable(aggregated: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. Recomputing the key
     hides that the aggregate is already partitioned by it, so it gets that shuffle, unless it is broadcast anyway.
+    Adding zero would not do, because the optimizer removes it.
     """
-    return aggregated.withColumn(key, F.col(key) + 0)
+    return aggregated.withColumn(key, F.col(key).bitwiseXOR(0))

@@ -43,8 +43,8 @@ WITH cells AS (
         FROM (SELECT *, 0 AS held_out FROM model_cases UNION ALL SELECT *, 1 FROM holdout_cases)
         UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (subject_id, hadm_id, stay_id, aki_outcome, held_out))))),
      gaps AS (
-        SELECT *, sum(held_out) OVER rising / sum(held_out) OVER whole
-                  - sum(1 - held_out) OVER rising / sum(1 - held_out) OVER whole AS gap
+        SELECT *, sum(held_out) OVER rising / nullif(sum(held_out) OVER whole, 0)
+                  - sum(1 - held_out) OVER rising / nullif(sum(1 - held_out) OVER whole, 0) AS gap
         FROM cells WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY value))
 SELECT feature, avg(value) FILTER (held_out = 0) AS training_mean, avg(value) FILTER (held_out = 1) AS holdout_mean,
        max(abs(gap)) AS ks_distance

@@ -1,5 +1,6 @@
 """Feeding a stored table's history through a streaming job, in batches, as is done before it goes live."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,13 @@ def read_feed(folder: Location, schema: StructType, files_per_batch: int = MAX_F
     return conform(rows, schema, folder.path)
 
 
-def backfill(job: StreamJob, tables: DataFolder, name: str) -> None:
+def backfill(job: StreamJob, tables: DataFolder, name: str, unused: Sequence[str] = ()) -> None:
     """Run a job over a table until it has caught up. Called again on the same folder, it resumes.
 
     A folder of Parquet files is streamed where it lies. A stream cannot split a file, so a table with too few for
-    several batches, or one in CSV, is first laid out as a feed.
+    several batches, or one in CSV, is first laid out as a feed, without its ``unused`` columns.
     """
-    rows, folder, feed = tables[name], tables.location(name), _Feed(job.folder / "feed")
+    rows, folder, feed = tables[name].drop(*unused), tables.location(name), _Feed(job.folder / "feed")
     if feed.exists() or len(rows.inputFiles()) < MIN_BATCHES or not folder.path.endswith(".parquet"):
         rows = feed.read() if feed.exists() else feed.write(rows)
         folder = feed.current().folder
@@ -55,7 +56,7 @@ def stream_injury_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep one kidney injury alert per stay as laboratory results stream in, however late."""
     tables = DataFolder(spark, data_dir)
     job = InjuryAlerts(output_folder(spark, output_dir) / "injury_alerts", tables["icustays"], KIDNEY_INJURY)
-    backfill(job, tables, "labevents")
+    backfill(job, tables, "labevents", unused=["storetime", "comments"])
     return job.read().selectExpr("stay_id", "subject_id", "onset_time", "baseline_scr", "peak AS peak_scr")
 
 
@@ -63,7 +64,7 @@ def stream_first_day_vitals(spark: SparkSession, data_dir: str, output_dir: str
     """Keep each stay's first-day mean vital signs current as bedside readings stream in."""
     tables, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir) / "first_day_vitals"
     job = RunningMeasurements(folder, tables["icustays"], VITALS, STUDY.feature_window)
-    backfill(job, tables, "chartevents")
+    backfill(job, tables, "chartevents", unused=["storetime"])
     return job.read()
 
 

@@ -26,6 +26,7 @@ from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable
 from wardrisk.studies.definition import Measurement, OutcomeRule, TimeWindow
+from wardrisk.workspace import materialize
 
 
 class StreamJob(ABC):
@@ -111,7 +112,7 @@ class InjuryAlerts(StreamJob):
             stored = readings.sparkSession.read.schema(arrived.schema).parquet(path)
             recent = stored.where(F.col("intime") >= F.lit(earliest).cast("timestamp_ntz"))
             touched = recent.join(splittable(arrived.select("stay_id").distinct(), "stay_id"), "stay_id", "left_semi")
-            self._alerts.merge(outcome_course(merge_points(touched), self.rule))
+            self._alerts.merge(outcome_course(materialize(merge_points(touched)), self.rule))
         finally:
             arrived.unpersist()
 

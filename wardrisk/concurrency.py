@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,8 @@ Result = TypeVar("Result")
 
 
 def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``work(item)`` for each item, in order. The threads keep the caller's job group and scheduler pool."""
+    """``work(item)`` for each item, in order. The threads keep the caller's job group, pool and scratch owner."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each call is wrapped anew: threads that shared one copy of the job properties would overwrite each other's.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

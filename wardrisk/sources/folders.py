@@ -55,6 +55,10 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch folders that the running application made for itself."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -1,14 +1,19 @@
 """Working space in the cluster's shared folder, ``spark.checkpoint.dir``.
 
-Intermediate tables are written there rather than kept on executors, so losing an executor loses no result.
+Intermediate tables are written there rather than kept on executors, so losing an executor loses no result. Each
+lasts until it is released, until the ``Scratch`` block that made it ends, or else until the application ends.
 """
 
+from __future__ import annotations
+
 import io
 import tempfile
 import threading
 import uuid
 import zipfile
+from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +24,30 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.RLock()
 _scratch_paths: dict[str, str] = {}
 _shipped_to: set[str] = set()
+_owner: ContextVar[Scratch | None] = ContextVar("scratch_owner", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
+
+class Scratch:
+    """Owns the scratch tables and checkpoints made inside a ``with`` block, and removes them when it ends."""
+
+    def __enter__(self) -> Scratch:
+        self._folders: list[Location] = []
+        self._outer = _owner.get()
+        _owner.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _owner.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` as a scratch table that outlives this block."""
+        table = df if _folder_of.get(df) in self._folders else materialize(df)
+        self._folders.remove(_folder_of[table])
+        _hand_to(self._outer, _folder_of[table])
+        return table
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -43,14 +72,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, not yet created folder that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_paths:
-            root = shared_folder(spark) / f"wardrisk-scratch-{uuid.uuid4().hex}"
-            root.create_temporary_folder()
-            _scratch_paths[application] = root.path
-    return Location(spark, _scratch_paths[application]) / uuid.uuid4().hex
+    """A new, not yet created folder for intermediate data."""
+    return _hand_to(_owner.get(), _application_folder(spark) / uuid.uuid4().hex)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,15 +82,27 @@ def materialize(df: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark the result's true size, so that a small one is broadcast and
     the large table it is joined to is not shuffled.
     """
-    path = scratch_folder(df.sparkSession).path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder.path)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder. Unlike ``materialize``, this keeps its partitions as they are."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _folder_of[saved] = _hand_to(_owner.get(), Location(df.sparkSession, written))
+    return saved
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` or ``checkpoint`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if table in _folder_of:
+            _folder_of.pop(table).remove()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,7 +117,23 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        target = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        target = _application_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
         target.create(content.getvalue())
         spark.sparkContext.addPyFile(target.path)
         _shipped_to.add(application)
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _scratch_paths:
+            root = shared_folder(spark) / f"wardrisk-scratch-{uuid.uuid4().hex}"
+            root.create_temporary_folder()
+            _scratch_paths[application] = root.path
+    return Location(spark, _scratch_paths[application])
+
+
+def _hand_to(owner: Scratch | None, folder: Location) -> Location:
+    if owner is not None:
+        owner._folders.append(folder)
+    return folder

@@ -52,6 +52,8 @@ class Kind:
     cues: str
     # A valid match of a base kind is always reported, and an invalid one never. The classifier judges other kinds.
     base: bool = False
+    # So much else has the same form that a match without a cue is in doubt.
+    needs_cue: bool = False
 
 
 def _digits(match: Column) -> Column:
@@ -167,6 +169,7 @@ KINDS = (
         listed="^(?:AIza|AKIA|gh[opsu]_|sk[-_]|xox[bp]-)",
         closed_list=False,
         cues="api.?key|bearer|contraseña|passwd|passwor[dt]|pwd|secret|token",
+        needs_cue=True,
     ),
     Kind(
         "name",
@@ -208,7 +211,7 @@ def _impersonal(kind: Kind, before: Column, match: Column, after: Column) -> Col
 
 
 def _announced(kind: Kind, before: Column, match: Column, after: Column) -> Column:
-    return _vote(yes=_has_word(before, kind.cues))
+    return _vote(yes=_has_word(before, kind.cues), no=kind.needs_cue)
 
 
 def _announced_otherwise(kind: Kind, before: Column, match: Column, after: Column) -> Column:

@@ -33,6 +33,15 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, earlier)
 
 
+def corpus_sized(df: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, for a join with the texts.
+
+    It is never broadcast, since the size of its compressed files says little about its size in memory. The join then
+    has one plan at every scale, which hashes this side of each partition and so need not sort the texts.
+    """
+    return df.hint("shuffle_hash")
+
+
 def attach(df: DataFrame, key: Column, found: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add ``columns(match)`` to each row of ``df``, whatever other columns it has.
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.llm.frames import WORD, attach, document_key, later_occurrences, store
+from wardrisk.llm.frames import WORD, attach, corpus_sized, document_key, later_occurrences, store
 from wardrisk.workspace import Scratch
 
 # No line holds a line break, so it can mark the gaps of a variant.
@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
             removed = copies.union(_near_copies(lines, originals, max_edits))
         numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
         removals = scratch.keep(store(removed.groupBy(F.col("place.document").alias("document")).agg(numbers)))
-    return attach(docs, document_key(), removals, _remaining)
+    return attach(docs, document_key(), corpus_sized(removals), _remaining)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def _near_copies(lines: DataFrame, originals: DataFrame, max_edits: int) -> Data
     if max_edits == 1:
         halves = store(originals.select("place", "short", F.explode_outer("halves").alias("context")))
         originals = _sharing_context(halves.where("context IS NOT NULL")).unionByName(halves.where("short"))
-    suspects = store(lines.join(store(originals.select("place").distinct()), "place", "left_semi").distinct())
+    places = corpus_sized(store(originals.select("place")))
+    suspects = store(lines.join(places, "place", "left_semi").distinct())
     whole = suspects.selectExpr("place", "0L AS context", "0 AS head", "0 AS tail", "line AS window")
 
     variants = _narrow(whole) if max_edits == 1 else whole

@@ -6,7 +6,8 @@ lie within the edit bound, so each line need only be compared with the earliest
 group of similar lines is ever expanded into pairs.
 
 A line has twice as many variants as characters. For one edit, those that cannot meet another line's are ruled out
-first, by the same join with whole blocks deleted. This leaves a short window in which a line may differ from others.
+first, by the same join with half a line deleted, and then ever smaller blocks. This leaves a short window in which a
+line may differ from others.
 """
 
 from functools import reduce
@@ -14,11 +15,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.llm.frames import WORD, attach, corpus_sized, document_key, later_occurrences, store
+from wardrisk.llm.frames import attach, corpus_sized, document_key, later_occurrences, store
 from wardrisk.workspace import Scratch
 
 # No line holds a line break, so it can mark the gaps of a variant.
 GAP = "\n"
+BLANKS = " \t\v\f\r"
+
+# The most bytes that one edit touches, and the step to which lengths in bytes are rounded down.
+CHARACTER_BYTES = 4
+SCREEN_STEP = 32
 
 WINDOW_CHARS = 16
 BLOCKS = 16
@@ -41,14 +47,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         raise ValueError("max_edits cannot be negative")
     with Scratch() as scratch:
         lines, line = _lines(docs), F.col("line")
-        occurrences = store(
-            lines.select(
-                "place",
-                F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)).alias("digest"),
-                (F.length(line) <= WINDOW_CHARS).alias("short"),
-                _block_deletions(line, F.lit(0), blocks=2)["context"].alias("halves"),
-            )
-        )
+        digest = F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)).alias("digest")
+        occurrences = store(lines.select("place", digest, _halves(line.cast("binary")).alias("halves")))
         copies = store(later_occurrences(occurrences.select("place", "digest"), "digest").select("place"))
         removed = copies
         if max_edits:
@@ -62,14 +62,31 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     numbered = split.select("document", F.posexplode_outer("lines").alias("number", "line"))
-    return numbered.where(F.col("line").rlike(WORD)).select(F.struct("document", "number").alias("place"), "line")
+    worded = numbered.where(F.ltrim("line", F.lit(BLANKS)) != "")
+    return worded.select(F.struct("document", "number").alias("place"), "line")
+
+
+def _halves(encoded: Column) -> Column:
+    """Hashes of a line's two halves, one of which any single edit leaves alone, with nulls as padding.
+
+    This screen sees every line, so it works on bytes, which need no counting. A line just above a step in length is
+    also cut for the step below, where its partner may lie.
+    """
+    lengths = (F.length(encoded), F.greatest(F.length(encoded) - CHARACTER_BYTES, F.lit(0)))
+    own, below = (length - length % SCREEN_STEP for length in lengths)
+
+    def hashes(layout: Column) -> list[Column]:
+        half = F.greatest(F.shiftright(layout - CHARACTER_BYTES, 1), F.lit(0))
+        return [F.xxhash64(layout, start, F.substring(encoded, start, half)) for start in (F.lit(1), -half)]
+
+    return F.array(*hashes(own), *(F.when(below < own, each) for each in hashes(below)))
 
 
 def _near_copies(lines: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
     """The places among ``originals``, whose lines all differ, that have an earlier line within the bound."""
     if max_edits == 1:
-        halves = store(originals.select("place", "short", F.explode_outer("halves").alias("context")))
-        originals = _sharing_context(halves.where("context IS NOT NULL")).unionByName(halves.where("short"))
+        halves = store(originals.select("place", F.explode("halves").alias("context")).dropna())
+        originals = _sharing_context(halves)
     places = corpus_sized(store(originals.select("place")))
     suspects = store(lines.join(places, "place", "left_semi").distinct())
     whole = suspects.selectExpr("place", "0L AS context", "0 AS head", "0 AS tail", "line AS window")
@@ -91,7 +108,7 @@ def _narrow(windows: DataFrame) -> DataFrame:
     """
     levels = [windows]
     while not (wide := levels[-1].where(F.length("window") >= WINDOW_CHARS)).isEmpty():
-        deletions = F.explode(_block_deletions(F.col("window"), F.col("context"), BLOCKS))
+        deletions = F.explode(_block_deletions(F.col("window"), F.col("context")))
         inner = wide.withColumn("block", deletions).selectExpr(
             "place", "block.context", "head + block.head AS head", "tail + block.tail AS tail", "block.window"
         )
@@ -104,7 +121,7 @@ def _sharing_context(rows: DataFrame) -> DataFrame:
     return rows.join(shared, "context", "left_semi")
 
 
-def _block_deletions(window: Column, context: Column, blocks: int) -> Column:
+def _block_deletions(window: Column, context: Column) -> Column:
     """For each block of ``window``: the block, and the hash and the lengths of what remains on both sides of it.
 
     What precedes a block is measured from the start and what follows it from the end. Windows that are one edit apart
@@ -118,20 +135,16 @@ def _block_deletions(window: Column, context: Column, blocks: int) -> Column:
 
     def deletions(length: Column, layout: Column) -> Column:
         def deletion(block: Column) -> Column:
-            head, tail = (layout / blocks * block).cast("int"), layout - (layout / blocks * (block + 1)).cast("int")
-            remains = F.xxhash64(context, layout, block, F.left(window, head), _last(window, length, tail))
+            head, tail = (layout / BLOCKS * block).cast("int"), layout - (layout / BLOCKS * (block + 1)).cast("int")
+            remains = F.xxhash64(context, layout, block, F.left(window, head), F.right(window, tail))
             inner = F.substring(window, head + 1, length - head - tail)
             return F.struct(remains.alias("context"), head.alias("head"), tail.alias("tail"), inner.alias("window"))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), deletion)
+        return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), deletion)
 
     return F.transform(F.array(F.length(window)), layouts)[0]
 
 
-def _last(text: Column, length: Column, count: Column) -> Column:
-    return F.when(count > 0, F.substring(text, length - count + 1, count)).otherwise("")
-
-
 def _with_one_more_gap(variant: Column) -> Column:
     def gaps(position: Column) -> Column:
         return F.array(*(F.overlay(variant, F.lit(GAP), position, deleted) for deleted in (0, 1)))

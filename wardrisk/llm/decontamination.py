@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
-from wardrisk.llm.frames import attach, document_key, store
+from wardrisk.llm.frames import attach, corpus_sized, document_key, store
 from wardrisk.llm.texts import Texts, lists, per_text
 from wardrisk.llm.wand import InvertedIndex
 from wardrisk.workspace import Scratch
@@ -93,7 +93,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
             searched = attach(
                 searched,
                 document_key(),
-                scratch.keep(store(gathered)),
+                corpus_sized(scratch.keep(store(gathered))),
                 lambda more: {"leaks": F.sort_array(F.concat("leaks", F.coalesce(more["leaks"], nothing)))},
             )
     return searched.withColumn("contaminated", F.size("leaks") > 0)

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardrisk.llm.frames import attach, document_key, store
+from wardrisk.llm.frames import attach, corpus_sized, document_key, store
 from wardrisk.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Kind
 from wardrisk.llm.weak_supervision import LabelModel, fit_logistic
 from wardrisk.workspace import Scratch
@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
         spans = F.sort_array(F.collect_list(F.struct("kind", "start", "end", "base", "probability")))
         names = F.lit([kind.name for kind in KINDS])
         named = F.transform(spans, lambda span: span.withField("kind", F.get(names, span["kind"])))
-        found = scratch.keep(store(final.groupBy("document").agg(named.alias("spans"))))
+        found = corpus_sized(scratch.keep(store(final.groupBy("document").agg(named.alias("spans")))))
     return attach(docs, document_key(), found, lambda row: {"spans": F.coalesce(row["spans"], F.array().cast(SPANS))})
 
 

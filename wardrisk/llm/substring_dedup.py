@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wardrisk.llm import ragged
-from wardrisk.llm.frames import attach, document_key, later_occurrences, store, with_fields
+from wardrisk.llm.frames import attach, corpus_sized, document_key, later_occurrences, store, with_fields
 from wardrisk.llm.texts import Spans, Texts, records
 from wardrisk.workspace import Scratch, ship_package
 
@@ -41,7 +41,7 @@ def dedup_substrings(docs: DataFrame, radius: int = 20, min_passage_bytes: int =
         repeats = later_occurrences(store(chunk_documents(docs, radius)), "digest")
         chunks = F.sort_array(F.collect_set(F.struct("place.start", "length"))).alias("chunks")
         by_document = scratch.keep(store(repeats.groupBy(F.col("place.document").alias("document")).agg(chunks)))
-    marked = attach(docs, document_key(), by_document, lambda found: {"removed_spans": found["chunks"]})
+    marked = attach(docs, document_key(), corpus_sized(by_document), lambda row: {"removed_spans": row["chunks"]})
 
     def remove(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return _remove_passages(texts, repeated, min_passage_bytes)

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, by_key, run_sql
 from wardrisk.plans import preparation as jobs
 from wardrisk.plans.exchange_sql import ACCEPTED_ROWS_SQL
 from wardrisk.preprocessing import CategoryEncoder, ChainedImputer, SparseFeatureFilter, Standardizer, preparation
-from wardrisk.sources.csv_export import CsvExport
+from wardrisk.sources.exports import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.tables import small_table
 from wardrisk.studies.definition import ATTRIBUTES, ID_COLUMNS

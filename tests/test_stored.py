@@ -11,7 +11,7 @@ from tests.hospital import Hospital
 from tests.spoiled_tables import AWKWARD_TEXT
 from tests.support import AS_IF_LARGE, by_key, sql_settings
 from wardrisk.plans.records import load_source_tables
-from wardrisk.sources.csv_export import CsvExport
+from wardrisk.sources.exports import CsvExport, ParquetExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable, StoredTable
@@ -53,13 +53,36 @@ def test_dropping(spark, folder):
         table.read()
 
 
-def test_other_files_in_the_folder_are_left_alone(spark, folder):
+def test_only_versions_that_this_application_replaced_twice_are_removed(spark, folder):
+    (folder / "v000000001" / "from an earlier run").create()
+    for number in range(5):
+        StoredTable(folder).write(pairs(spark, {number: "value"}))
+    assert folder.names() == ["v000000001", "v000000005", "v000000006"]
+
+
+@pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
+def test_an_export_replaces_the_earlier_one_for_any_reader_and_leaves_other_files_alone(spark, folder, kind):
+    def found() -> list[int]:
+        options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": f"*.{kind.extension}"}
+        return sorted(int(row.id) for row in spark.read.load(folder.path, kind.extension, **options).collect())
+
     (folder / "notes.txt").create(b"keep me")
-    export = CsvExport(folder)
-    export.write(pairs(spark, {1: "first"}))
-    export.write(pairs(spark, {2: "second"}))
-    export.drop()
-    assert (folder / "notes.txt").read_text() == "keep me"
+    kind(folder).write(spark.range(100, numPartitions=4))
+    kind(folder).write(kind(folder).read().where("id < 7").coalesce(1))
+    assert found() == list(range(7))
+    with pytest.raises(Exception, match="stopped"):
+        kind(folder).write(failing(spark.range(3)))
+    assert found() == list(range(7)) and kind(folder).read().count() == 7
+    kind(folder).write(spark.range(9, numPartitions=6))
+    assert found() == list(range(9))
+    assert (folder / "notes.txt").read_text() == "keep me" and not list(Path(folder.path).glob("*/"))
+
+
+def test_an_export_never_overwrites_a_foreign_file(spark, folder):
+    (folder / "rows-000000.csv").create(b"keep me")
+    with pytest.raises(FileExistsError):
+        CsvExport(folder).write(spark.range(3))
+    assert (folder / "rows-000000.csv").read_text() == "keep me"
 
 
 def test_merges_match_a_dictionary_across_compactions(spark, folder):
@@ -94,7 +117,7 @@ def test_sorted_csv_rises_across_files_and_any_reader_agrees(spark, folder):
         export.write_sorted(shuffled, "id")
         assert export.write_sorted(shuffled, "id").count() == 500
 
-    files = sorted(Path(export.current().folder.path).glob("*.csv"))
+    files = sorted(Path(folder.path).glob("*.csv"))
     rows = []
     for path in files:
         with path.open(newline="") as lines:

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, by_key
 from wardrisk.operators.refresh import merge_late_labs, merge_new_admissions
 from wardrisk.plans import refresh, study
 from wardrisk.plans.stages import StudyRun
-from wardrisk.sources.csv_export import CsvExport
+from wardrisk.sources.exports import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.stored import KeyedTable
 from wardrisk.sources.tables import DataFolder

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.functions.arrays import feature_array
-from wardrisk.functions.sql_text import quoted
 from wardrisk.models.base import Classifier, RiskModel, TrainingSet
+from wardrisk.workspace import Scratch, checkpoint
 
 _COLUMN_PARAMS = {
     "featuresCol": "_features",
@@ -33,7 +33,12 @@ class MLlibClassifier(Classifier):
     def fit_on(self, data: TrainingSet) -> RiskModel:
         columns = _COLUMN_PARAMS | {"labelCol": data.roles.label}
         estimator = self.estimator.copy({self.estimator.getParam(name): column for name, column in columns.items()})
-        return MLlibModel(data.features, Pipeline(stages=[estimator]).fit(_with_vector(data.df, data.features)))
+        # MLlib samples by partition, so the rows are dealt by key for a fit to repeat.
+        key, label = data.roles.key, data.roles.label
+        rows = _with_vector(data.df, data.features).repartition(data.blocks.n_blocks, key).sortWithinPartitions(key)
+        with Scratch():
+            fitted = Pipeline(stages=[estimator]).fit(checkpoint(rows.select(label, "_features")))
+        return MLlibModel(data.features, fitted)
 
 
 @dataclass(eq=False)
@@ -42,8 +47,11 @@ class MLlibModel(RiskModel):
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
         scored = self.model.transform(_with_vector(df, self.features))
-        probability = positive_probability(F.col("_probabilities")).alias("probability")
-        return scored.select(*map(quoted, df.columns), probability)
+        own = {"probability": positive_probability(F.col("_probabilities")), "prediction": F.col("_prediction")}
+        return scored.withColumns(own).drop(*_COLUMN_PARAMS.values())
+
+    def _prediction(self) -> Column:
+        return F.col("prediction").cast("int")
 
 
 def _with_vector(df: DataFrame, features: list[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardrisk.operators.refresh import as_undelivered, merge_deliveries
-from wardrisk.sources.csv_export import CsvExport
 from wardrisk.sources.deliveries import Delivery, infer_column_types, validate_lines
+from wardrisk.sources.exports import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import FEATURE_SCHEMA
 from wardrisk.sources.stored import KeyedTable, StoredTable

@@ -9,8 +9,8 @@ from wardrisk.operators.measurements import stay_events
 from wardrisk.operators.reshape import stack_results
 from wardrisk.operators.source_audit import audit_tables, profile_items
 from wardrisk.sources.events import EVENT_TABLES
+from wardrisk.sources.exports import ParquetExport
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
-from wardrisk.sources.stored import StoredTable
 from wardrisk.sources.tables import DataFolder
 from wardrisk.studies.pancreatitis import STUDY
 from wardrisk.workspace import output_folder
@@ -30,7 +30,7 @@ def approx_item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_cohort_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the cohort's events inside the study's windows, one table per source, and return their manifest."""
+    """Export the cohort's events inside the study's windows, one folder per source, and return their manifest."""
     tables, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir) / "cohort_events"
     stays = index_stays(tables, STUDY)
 
@@ -39,7 +39,7 @@ def export_cohort_events(spark: SparkSession, data_dir: str, output_dir: str | N
         if source == "labevents":
             window = window.spanning(STUDY.outcome.whole_window)
         events = stay_events(stays, tables, source, window).select("stay_id", "itemid", "charttime", "value")
-        return StoredTable(folder / source).write(events)
+        return ParquetExport(folder / source).write(events)
 
     written = dict(zip(EVENT_TABLES, run_concurrently(spark, export, EVENT_TABLES)))
     return (

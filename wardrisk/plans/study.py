@@ -8,7 +8,7 @@ from wardrisk.models.catalog import CLASSIFIERS
 from wardrisk.plans.comparison import LEADERBOARD_COLUMNS, compare_models, write_leaderboard
 from wardrisk.plans.preparation import preprocess
 from wardrisk.plans.stages import StudyRun
-from wardrisk.sources.csv_export import CsvExport
+from wardrisk.sources.exports import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.studies.definition import Study

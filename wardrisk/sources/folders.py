@@ -34,9 +34,12 @@ class Location:
         return [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -48,6 +51,16 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Give this file the name of ``target``, whose content it replaces in one step if there is such a file."""
+        if not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._file_system.getUri(), self.spark._jsc.hadoopConfiguration())
+        context.rename(self._hadoop_path, target._hadoop_path, options)
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends. An existing one is an error."""
         if self.exists():
@@ -56,7 +69,7 @@ class Location:
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        """Delete this folder. Only for scratch folders that the running application made for itself."""
+        """Delete this folder. Only for folders that the running application made for itself."""
         self._file_system.delete(self._hadoop_path, True)
 
     @cached_property

@@ -1,9 +1,12 @@
 """Stored results that a stopped job cannot spoil.
 
 Every write goes to a new numbered subfolder, which counts only once its marker file exists. Readers take the
-newest complete one, so a write replaces the table in one step and a half-written folder is never read. Nothing
-is deleted here: ``obsolete_versions`` names the folders that a retention policy may remove. A table has one
-writer at a time.
+newest complete one, so a write replaces the table in one step and a half-written folder is never read. A table
+has one writer at a time.
+
+An application removes the versions that it wrote itself once they have been replaced twice, so that a stream stays
+bounded and a reader of the last version can finish. It leaves those of earlier runs, which ``obsolete_versions``
+names for a retention policy.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 from pyspark.ml import Transformer
@@ -29,6 +33,9 @@ VERSION_NAME = re.compile(r"v[0-9]{9}")
 
 SNAPSHOT, CHANGES, DROPPED = "snapshot", "changes", "dropped"
 
+# The versions that each running application has written, as (application, path).
+_written_here: set[tuple[str, str]] = set()
+
 
 @dataclass(frozen=True)
 class Version:
@@ -61,9 +68,13 @@ class VersionedFolder:
 
     def obsolete_versions(self) -> list[str]:
         """Paths of the replaced and abandoned versions, which no new reader will open."""
-        base = next((version for version in self._complete_versions() if version.kind != CHANGES), None)
-        paths = [(self.folder / name).path for name in self._version_names()]
-        return [path for path in paths if base and path < base.folder.path]
+        return [folder.path for folder in self._replaced(times=1)]
+
+    def _replaced(self, times: int) -> list[Location]:
+        bases = (version for version in self._complete_versions() if version.kind != CHANGES)
+        base = next(islice(bases, times - 1, None), None)
+        folders = [self.folder / name for name in self._version_names()]
+        return [folder for folder in folders if base and folder.path < base.folder.path]
 
     def _publish(self, kind: str, save: Callable[[str], None], notes: dict[str, Any]) -> Version:
         last = max((int(name[1:]) for name in self._version_names()), default=0)
@@ -71,6 +82,13 @@ class VersionedFolder:
         save(folder.path)
         (folder / MANIFEST).create(json.dumps({"kind": kind, "notes": notes}).encode())
         (folder / MARKER).create()
+
+        application = self.folder.spark.sparkContext.applicationId
+        _written_here.add((application, folder.path))
+        for old in self._replaced(times=2) if kind == SNAPSHOT and last > 1 else ():
+            if (application, old.path) in _written_here:
+                _written_here.remove((application, old.path))
+                old.remove()
         return Version(folder, kind, notes)
 
     def _version_names(self) -> list[str]:
@@ -116,16 +134,10 @@ class StoredTable(VersionedFolder):
         return self._open(self._publish_rows(SNAPSHOT, df, notes))
 
     def _publish_rows(self, kind: str, df: DataFrame, notes: dict[str, Any]) -> Version:
-        return self._publish(kind, lambda path: self._save(df, path), notes | {"schema": df.schema.jsonValue()})
+        return self._publish(kind, df.write.parquet, notes | {"schema": df.schema.jsonValue()})
 
     def _open(self, version: Version) -> DataFrame:
-        return self._load(version.folder.path, StructType.fromJson(version.notes["schema"]))
-
-    def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path)
-
-    def _load(self, path: str, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(path)
+        return self.folder.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.folder.path)
 
 
 class KeyedTable(StoredTable):

@@ -59,6 +59,12 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """The scratch tables and checkpoints that exist now."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("wardrisk-scratch-*/*/"), *shared.glob("*/rdd-*")}
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}

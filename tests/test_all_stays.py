@@ -1,5 +1,7 @@
 """A patient with many overlapping stays gets the same results as if each were paired with its readings."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from tests.hospital import Hospital
 from tests.support import assert_same_rows, by_key
 from wardrisk.operators import all_stays
 from wardrisk.operators.measurements import add_measurements
-from wardrisk.operators.outcome import label_stays
+from wardrisk.operators.outcome import find_onsets, label_stays
 from wardrisk.sources.tables import DataFolder
 from wardrisk.studies.definition import STATISTICS, Measurement, TimeWindow
 from wardrisk.studies.pancreatitis import KIDNEY_INJURY, LABEL
@@ -40,6 +42,14 @@ def test_labels_are_the_same_and_only_the_ordinary_stay_is_paired(tables, monkey
     assert 50 < sum(by_key(labelled, "stay_id", LABEL).values()) < 450
 
 
+@pytest.mark.parametrize("followup", [KIDNEY_INJURY.followup_window, TimeWindow(6, 66)], ids=["a week", "short"])
+def test_onsets_are_the_same(tables, followup):
+    arguments = tables["icustays"], tables["labevents"], replace(KIDNEY_INJURY, followup_window=followup)
+    found = all_stays.find_any_onsets(*arguments).toArrow()
+    assert len(found) > 20
+    assert_same_rows(found, find_onsets(*arguments).select(found.column_names), tolerance=0)
+
+
 def test_every_statistic_is_the_same(tables):
     measurements = [Measurement(f"lab_{statistic}", "labevents", statistic, (50912,)) for statistic in STATISTICS]
     stays, window = tables["icustays"], TimeWindow(-24, 96)

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, sql_settings
 from wardrisk.plans import exchange, exchange_sql, preparation, preparation_sql, study, study_sql
-from wardrisk.sources.csv_files import read_csv
+from wardrisk.sources.csv_files import LINE_BREAKS_SETTING, read_csv
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.tables import DataFolder, SchemaError
 
@@ -73,3 +73,11 @@ def test_deliveries_are_read_from_the_partners_files(spark, tiny_data_dir, tmp_p
     expected = run_sql(exchange_sql.ACCEPTED_ROWS_SQL, tiny_data_dir).drop_columns("line_id")
     assert_same_rows(exchange.read_extract_csv(spark, str(tmp_path)).drop("line_id"), expected)
     assert DataFolder(spark, tmp_path)["extract_lines"].first().received_at == received
+
+
+def test_a_file_declared_free_of_line_breaks_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(2000)))
+    with sql_settings(spark, {LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, str(tmp_path / "notes.csv")).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(number, "a, b") for number in range(2000)]
+    assert len({row.task for row in rows}) > 4

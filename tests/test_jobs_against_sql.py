@@ -119,7 +119,6 @@ def test_with_stays_read_off_the_patients_timeline(spark, spoiled_data_dir, monk
     [study.build_features, injury.injury_evidence, injury.label_rule_sweep, backfill.stream_injury_alerts],
     ids=lambda job: job.__name__,
 )
-def test_with_events_filtered_early_and_periods_sliced(spark, spoiled_data_dir, monkeypatch, job):
-    monkeypatch.setattr(temporal, "USEFUL_KEYS", range(10**9))
+def test_with_periods_sliced(spark, spoiled_data_dir, monkeypatch, job):
     monkeypatch.setattr(temporal, "MAX_POINTS_PER_TASK", 0)
     assert_same_rows(job(spark, spoiled_data_dir), run_sql(SQL_OF_JOB[job], spoiled_data_dir))

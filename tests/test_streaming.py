@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hospital import Hospital, at
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, run_sql, scratch_folders
 from wardrisk.plans.risk import logistic_risk, train_model
 from wardrisk.sources.folders import Location
 from wardrisk.sources.stored import KeyedTable
@@ -125,11 +126,49 @@ def test_a_backfill_takes_several_batches_and_may_be_repeated(spark, tiny_data_d
     assert len(list((tmp_path / "risk_scoring" / "checkpoint" / "commits").glob("[0-9]*"))) == backfill.MIN_BATCHES
 
 
-def test_a_table_of_several_files_is_streamed_in_place_and_later_files_are_picked_up(tables, tiny_data_dir, tmp_path):
-    feed, output = Feed(tables, "risk_scores", tmp_path / "risk_scores.parquet"), tmp_path / "output"
-    for half in feed.shuffled_halves():
-        for positions in np.array_split(half, backfill.MIN_BATCHES):
-            feed.deliver(positions)
-        metrics = backfill.stream_model_metrics(tables.spark, str(tmp_path), str(output))
+@pytest.mark.parametrize(
+    ("suffix", "n_files"), [("parquet", 1), ("parquet", 2), ("parquet", 3), ("csv", 1), ("csv", 3)]
+)
+def test_files_added_to_a_table_are_streamed_on_the_next_run(spark, tiny_data_dir, tmp_path, suffix, n_files):
+    rows, table = pq.read_table(f"{tiny_data_dir}/risk_scores.parquet"), tmp_path / f"risk_scores.{suffix}"
+    table.mkdir()
+    write = {"parquet": pq.write_table, "csv": pyarrow.csv.write_csv}[suffix]
+    for half in np.array_split(np.arange(len(rows)), 2):
+        for positions in np.array_split(half, n_files):
+            write(rows.take(positions), table / f"{positions[0]}.{suffix}")
+        metrics = backfill.stream_model_metrics(spark, str(tmp_path), str(tmp_path / "output"))
     assert_same_rows(metrics, run_sql(backfill_sql.MONTHLY_METRICS_SQL, tiny_data_dir))
-    assert not (output / "model_metrics" / "feed").exists()
+    assert (tmp_path / "output" / "model_metrics" / "feed").exists() == (n_files < backfill.MIN_BATCHES)
+
+
+def test_alerts_keep_each_reading_once_and_read_only_nearby_times(spark, folder, tmp_path):
+    hospital = Hospital()
+    crowded, later = hospital.patient(), hospital.patient(start=20_000)
+    for start in range(299):
+        hospital.stay(crowded, start=start / 10)
+    hospital.labs(crowded, *((1 + hour / 1000, 30 + hour / 10) for hour in range(1000)))
+    hospital.labs(later, (1.0, 20_001), (2.0, 20_002))
+    tables = DataFolder(spark, hospital.write(tmp_path / "data"))
+    feed, job = Feed(tables, "labevents", tmp_path / "feed"), InjuryAlerts(folder, tables["icustays"], KIDNEY_INJURY)
+    before = scratch_folders(spark)
+
+    feed.deliver(np.arange(1000))
+    feed.catch_up(job)
+    assert spark.read.parquet((folder / "readings").path).count() == 1000
+    for path in Path((folder / "readings").path).rglob("*.parquet"):
+        path.write_bytes(b"spoiled on purpose, so that reading it would fail")
+    feed.deliver([1000, 1001])
+    feed.catch_up(job)
+    assert job.read().count() == 301
+    assert scratch_folders(spark) <= before
+
+
+def test_ingest_drops_copies_before_the_shuffle_and_keeps_ids_off_the_heap_on_a_plain_session(tables, folder, tmp_path):
+    feed = Feed(tables, "labevents", tmp_path / "feed")
+    feed.deliver([0] * 5000 + [1, 2])
+    tables.spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    query = LabIngest(folder).start(feed.stream)
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal == 3 and state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)

@@ -2,20 +2,21 @@
 
 In a cohort a reading serves one stay. Across a hospital nothing limits how many of a patient's stays lie close
 together, as when unidentified patients share a placeholder id, and pairing each with each nearby reading would take
-quadratic work. The stays of such crowded patients get the same results from sliding aggregates along the
-patient's timeline, which never form pairs.
+quadratic work. The stays of such crowded patients get the same results from sliding aggregates and searches
+along the patient's timeline, which never form pairs.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardrisk.functions.numbers import indicator
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import epoch_micros, to_micros
 from wardrisk.operators.measurements import add_measurements, final_statistics, partial_statistics, relevant_events
-from wardrisk.operators.outcome import attach_labels, label_stays, reading_points, valid_readings
-from wardrisk.operators.temporal import Aggregate, aggregate_around, trailing, window_period
+from wardrisk.operators.outcome import find_onsets, label_stays, ratio_fires, reading_points, rise_fires, valid_readings
+from wardrisk.operators.temporal import Aggregate, aggregate_around, first_passing, window_period
 from wardrisk.sources.events import EVENT_TABLES
 from wardrisk.studies.definition import Measurement, OutcomeRule, TimeWindow
 from wardrisk.workspace import materialize
@@ -28,9 +29,7 @@ type StayJob = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def label_any_stays(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
-    """The result of ``label_stays``. The timeline needs a follow-up of two lookbacks; a shorter one pairs all stays."""
-    if rule.followup_window.hours < 2 * rule.lookback_hours:
-        return label_stays(stays, labs, rule)
+    """The result of ``label_stays``."""
     return _by_crowding(
         stays,
         labs,
@@ -40,6 +39,18 @@ def label_any_stays(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> Dat
     )
 
 
+def find_any_onsets(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
+    """stay_id, subject_id, onset_time, the baseline and peak of the result of ``find_onsets``."""
+    columns = ("stay_id", "subject_id", "onset_time", rule.baseline, "peak")
+    return _by_crowding(
+        stays,
+        labs,
+        rule.whole_window,
+        paired=lambda some, their_labs: find_onsets(some, their_labs, rule).select(*columns),
+        unpaired=lambda some, their_labs: _follow_along_timeline(some, their_labs, rule).select(*columns),
+    ).dropna(subset=["onset_time"])
+
+
 def measure_any_stays(
     stays: DataFrame, labs: DataFrame, measurements: Sequence[Measurement], window: TimeWindow
 ) -> DataFrame:
@@ -82,27 +93,46 @@ def _measure_along_timeline(
 
 
 def _label_along_timeline(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
-    """A rise counts for a stay only if both of its readings lie in the follow-up.
+    n_readings = F.coalesce("n_readings", F.lit(0)).alias("n_readings")
+    label = indicator(F.col("onset_time").isNotNull()).alias(rule.label)
+    followed = _follow_along_timeline(stays, labs, rule)
+    return followed.select(*map(quoted, stays.columns), rule.baseline, n_readings, label)
+
+
+def _follow_along_timeline(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
+    """The stays with their baseline, and the follow-up's n_readings, peak and onset_time.
 
-    Every such rise ends at least a lookback after the follow-up starts, or starts at least a lookback before it
-    ends. In either case all of the patient's rises to, or from, that reading lie in the follow-up as well.
+    Each reading first learns when the earliest rise from it ends. A stay's first rise is the earliest of these over
+    its follow-up, unless that ends after it. The ratio rule is a search from the start of the follow-up.
     """
-    lookback, followup = rule.lookback_hours, rule.followup_window
-    time, span = epoch_micros(F.col("charttime")), F.lit(to_micros(lookback))
-    lowest, highest = Aggregate("min", F.col("lowest")), Aggregate("max", F.col("highest"))
+    followup, lookback = rule.followup_window, to_micros(rule.lookback_hours)
     points = reading_points(valid_readings(labs, rule.items), ["subject_id"])
-    points = trailing(points, ["subject_id"], time, span, {"recent_min": lowest})
-    points = materialize(trailing(points, ["subject_id"], -time, span, {"coming_max": highest}))
-
-    late = TimeWindow(followup.start_hours + lookback, followup.end_hours)
-    early = TimeWindow(followup.start_hours, followup.end_hours - lookback)
-    summary = stays.select("stay_id", "subject_id", "intime")
-    for window, aggregates in [
-        (rule.baseline_window, {rule.baseline: lowest}),
-        (followup, {"peak": highest, "n_readings": Aggregate("sum", F.col("n_readings"))}),
-        (late, {"rise_to": Aggregate("max", F.expr("highest - recent_min"))}),
-        (early, {"rise_from": Aggregate("max", F.expr("coming_max - lowest"))}),
-    ]:
-        summary = aggregate_around(summary, points, "subject_id", window, aggregates)
-    with_rise = summary.withColumn("largest_rise", F.greatest("rise_to", "rise_from"))
-    return attach_labels(stays, with_rise.drop("subject_id", "intime"), rule)
+    points = materialize(points.withColumn("position", epoch_micros(F.col("charttime"))))
+    heights = points.selectExpr("subject_id", "position", "highest AS value")
+
+    def has_risen(value: Column) -> Column:
+        return rise_fires(value - F.col("lowest"), rule.min_rise)
+
+    def exceeds_baseline(value: Column) -> Column:
+        return ratio_fires(value, F.col(rule.baseline), rule.min_ratio)
+
+    lows = points.selectExpr("subject_id", "charttime", "lowest", "position AS start", f"position + {lookback} AS end")
+    rises = first_passing(lows, heights, "subject_id", has_risen, lookback).select("subject_id", "charttime", "found")
+    with_rises = materialize(points.join(rises, ["subject_id", "charttime"], "left"))
+
+    baseline = {rule.baseline: Aggregate("min", F.col("lowest"))}
+    course = {
+        "n_readings": Aggregate("sum", F.col("n_readings")),
+        "peak": Aggregate("max", F.col("highest")),
+        "first_rise": Aggregate("min", F.col("found")),
+    }
+    summary = aggregate_around(stays, points, "subject_id", rule.baseline_window, baseline)
+    admitted = epoch_micros(F.col("intime"))
+    ends = {"start": admitted + to_micros(followup.start_hours), "end": admitted + to_micros(followup.end_hours)}
+    summary = materialize(aggregate_around(summary, with_rises, "subject_id", followup, course).withColumns(ends))
+
+    exceeding = summary.where(exceeds_baseline(F.col("peak"))).select("stay_id", "subject_id", rule.baseline, *ends)
+    ratios = first_passing(exceeding, heights, "subject_id", exceeds_baseline, to_micros(followup.hours))
+    onset = F.least(F.expr("if(first_rise <= end, first_rise, NULL)"), "found")
+    onset_time = F.col("intime") + (onset - admitted) * F.expr("INTERVAL 1 MICROSECOND")
+    return summary.join(ratios.select("stay_id", "found"), "stay_id", "left").withColumn("onset_time", onset_time)

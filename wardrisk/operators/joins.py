@@ -1,32 +1,8 @@
 """Preparing the sides of a join that is too large to broadcast."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.functions.sql_text import quoted
-
-# The Bloom filter's 64-bit words, and so the most rows that are broadcast, whatever the tables hold.
-FILTER_WORDS = 1 << 21
-
-# With fewer keys Spark broadcasts the table itself. With more, the filter would let too much through.
-USEFUL_KEYS = range(200_000, 60_000_000)
-
-
-def likely_matches(df: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row of ``df`` whose integer ``keys`` occur in ``partners``, and a small share of the others.
-
-    A cohort may be too large to broadcast and still own only a few percent of the events. This Bloom filter keeps
-    the rest out of the shuffle. Spark's own runtime filters cover only single keys of small, filtered tables.
-    """
-    hashed = f"xxhash64({', '.join(f'bigint({quoted(key)})' for key in keys)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 12), {FILTER_WORDS})")
-    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
-    words = partners.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = F.col("_bits").bitwiseAND(bits) == bits
-    return df.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")
-
 
 def splittable(aggregated: DataFrame, key: str) -> DataFrame:
     """A table aggregated by the integer ``key``, ready to be joined to one in which a key may be hot.

@@ -44,12 +44,6 @@ def reading_points(readings: DataFrame, by: Sequence[str] = ANCHOR_COLUMNS) -> D
     )
 
 
-def merge_points(points: DataFrame) -> DataFrame:
-    """Points made from several batches of readings, as if they had been made from all at once."""
-    by_time = points.groupBy(*ANCHOR_COLUMNS, "charttime")
-    return by_time.agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-
-
 def rise_fires(rise: Column, min_rise: float | Column) -> Column:
     return F.coalesce(rise >= min_rise, F.lit(False))
 
@@ -77,13 +71,9 @@ def label_stays(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFra
     """The stays with baseline, n_readings of follow-up and label, from a single scan of the laboratory table."""
     points = reading_points(stay_readings(stays, labs, rule, rule.whole_window))
     n_readings = F.sum(F.when(_inside(rule.followup_window), F.col("n_readings"))).alias("n_readings")
-    return attach_labels(stays, _summarize(points, rule, _baseline(F.col("lowest"), rule), n_readings), rule)
-
-
-def attach_labels(stays: DataFrame, summary: DataFrame, rule: OutcomeRule) -> DataFrame:
-    """``summary`` holds the baseline and the follow-up's n_readings, largest_rise and peak of stays with readings."""
-    n_readings = F.coalesce("n_readings", F.lit(0)).alias("n_readings")
-    return stays.join(summary, "stay_id", "left").select(*stays.columns, rule.baseline, n_readings, _label(rule))
+    summary = _summarize(points, rule, _baseline(F.col("lowest"), rule), n_readings)
+    counted = stays.join(summary, "stay_id", "left").fillna(0, ["n_readings"])
+    return counted.select(*stays.columns, rule.baseline, "n_readings", _label(rule))
 
 
 def add_recent_min(readings: DataFrame, key: str, lookback_hours: float) -> DataFrame:

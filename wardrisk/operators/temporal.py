@@ -1,6 +1,6 @@
 """Joining events to time windows, and aggregates over a sliding window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import epoch_micros, period_number, shift_time, to_micros, within_window
-from wardrisk.operators.joins import USEFUL_KEYS, likely_matches
+from wardrisk.operators.joins import splittable
 from wardrisk.studies.definition import TimeWindow
 from wardrisk.workspace import materialize
 
@@ -16,6 +16,9 @@ from wardrisk.workspace import materialize
 MAX_POINTS_PER_TASK = 100_000
 SLICES_PER_PERIOD = 4_096
 
+# Each step of a search along the time axis settles this many bits of the answer.
+SEARCH_BITS = 8
+
 
 class Aggregate(NamedTuple):
     """The 'min', 'max' or 'sum' of a value. Nulls are skipped, and without values it is null."""
@@ -37,6 +40,12 @@ def window_period(time: Column, window: TimeWindow) -> Column:
     return period_number(epoch_micros(time), F.lit(to_micros(max(window.hours, 1))))
 
 
+def window_periods(anchor: Column, window: TimeWindow) -> Column:
+    """The numbers of the one or two periods that the window around ``anchor`` touches."""
+    ends = (shift_time(anchor, hours) for hours in (window.start_hours, window.end_hours))
+    return F.sequence(*(window_period(end, window) for end in ends))
+
+
 def window_join(
     anchors: DataFrame,
     events: DataFrame,
@@ -50,17 +59,9 @@ def window_join(
     Time is cut into periods as long as the window, so a window touches two at most, and the period joins the
     key. An event thus meets only nearby anchors, and a long history spreads over many tasks. What is left of a
     hot key, one crowded period, is split by adaptive execution. Null times match nothing.
-
-    Spark broadcasts a few anchors by itself. If there are too many for that, the events are filtered before they
-    are shuffled. The anchors are counted to decide this, so they should be a stored table.
     """
-    first, last = (
-        window_period(shift_time(F.col(anchor_time), hours), window) for hours in (window.start_hours, window.end_hours)
-    )
-    anchored = anchors.withColumn("_period", F.explode(F.sequence(first, last)))
+    anchored = anchors.withColumn("_period", F.explode(window_periods(F.col(anchor_time), window)))
     dated = events.withColumn("_period", window_period(F.col(event_time), window))
-    if 2 * anchors.count() in USEFUL_KEYS:
-        dated = likely_matches(dated, anchored, [key, "_period"])
     inside = within_window(F.col(event_time), F.col(anchor_time), window)
     return dated.join(anchored, [key, "_period"]).where(inside).drop("_period")
 
@@ -80,6 +81,37 @@ def aggregate_around(
     return at_ends.select(*map(quoted, [*anchors.columns, *aggregates]))
 
 
+def first_passing(
+    searches: DataFrame, points: DataFrame, key: str, passes: Callable[[Column], Column], longest: int
+) -> DataFrame:
+    """The ``searches`` that succeed, with ``found``: the first position from ``start`` to ``end`` whose value passes.
+
+    ``points`` holds ``key``, ``position`` and ``value``. If a value passes, all higher ones must. No search is longer
+    than ``longest``, and the searches are distinct rows.
+
+    Searches and points are never paired. The axis is divided into ever finer cells that know their highest value, and
+    a search descends into the first cell that passes. If that is the cell it starts in, the value may lie before the
+    start, so it follows the next one as well.
+    """
+
+    def cell(position: str, bits: int) -> Column:
+        return F.shiftright(F.col(position), bits)
+
+    bits = max(longest.bit_length(), 1)
+    descending = searches.withColumn("_cell", F.explode(F.sequence(cell("start", bits), cell("end", bits))))
+    while bits:
+        finer = max(bits - SEARCH_BITS, 0)
+        parts = points.groupBy(key, cell("position", finer).alias("part")).agg(F.max("value").alias("value"))
+        in_order = F.sort_array(F.collect_list(F.struct("part", "value"))).alias("_parts")
+        cells = parts.groupBy(key, cell("part", bits - finer).alias("_cell")).agg(in_order)
+        first, last = cell("start", finer), cell("end", finer)
+        passing = F.filter("_parts", lambda each: each["part"].between(first, last) & passes(each["value"]))["part"]
+        joined = descending.join(splittable(cells, key), [key, "_cell"]).withColumn("_parts", passing)
+        followed = F.slice("_parts", 1, F.when(F.get("_parts", 0) == first, 2).otherwise(1))
+        descending, bits = joined.withColumn("_cell", F.explode(followed)).drop("_parts"), finer
+    return descending.groupBy(*map(quoted, searches.columns)).agg(F.min("_cell").alias("found"))
+
+
 def trailing_min(
     points: DataFrame, keys: Sequence[str], time: str, value: Column, span_micros: Column, name: str
 ) -> DataFrame:

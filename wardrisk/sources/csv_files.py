@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from wardrisk.functions.csv_fields import NULL_SPELLINGS, inferred_type, parse_field
 from wardrisk.functions.sql_text import literal, quoted
 from wardrisk.workspace import materialize
 
+LINE_BREAKS_SETTING = "spark.wardrisk.csv.lineBreaks"
+
 SPARK_TYPES = {"integer": "bigint", "double": "double", "text": "string"}
 
 
@@ -16,21 +19,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     With a ``schema``, its columns are found by name and others are left out; a value that does not fit stops the
     job with the column's name. Without one, each column's type is inferred from all its values, in an extra scan.
-    Text may hold line breaks, so only a table without text columns is split within its files.
+
+    A file whose fields may hold line breaks must be read by one task. Files are split over tasks if the table has no
+    text column, or if the session sets ``spark.wardrisk.csv.lineBreaks`` to false.
     """
-    has_text = schema is None or any(field.dataType == StringType() for field in schema)
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=has_text, enforceSchema=False, mode="FAILFAST")
-    gaps = ", ".join(map(literal, NULL_SPELLINGS))
-    fields = raw.selectExpr(*(f"if({name} IN ({gaps}), NULL, {name}) AS {name}" for name in map(quoted, raw.columns)))
+    return _typed(spark.read.options(**_dialect(spark, schema)).csv(path), schema, path)
 
-    if schema is None:
-        cells = fields.selectExpr(f"posexplode(array({', '.join(map(quoted, raw.columns))})) AS (position, field)")
-        found = dict(cells.groupBy("position").agg(F.expr(inferred_type("field"))).collect())
-        types = {name: SPARK_TYPES[found.get(at, "text")] for at, name in enumerate(raw.columns)}
-    else:
-        declared = {field.name.lower(): field.dataType.simpleString() for field in schema}
-        types = {name: declared[name.lower()] for name in raw.columns if name.lower() in declared}
-    return fields.selectExpr(*(_strictly(name, data_type, path) for name, data_type in types.items()))
+
+def stream_csv(reader: DataStreamReader, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_csv`` as a stream. Later files must have the header of those that are there now."""
+    dialect = _dialect(spark, schema)
+    return _typed(reader.options(**dialect).csv(path, spark.read.options(**dialect).csv(path).schema), schema, path)
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +47,25 @@ def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(lines)
 
 
+def _dialect(spark: SparkSession, schema: StructType | None) -> dict[str, str | bool]:
+    has_text = schema is None or any(field.dataType == StringType() for field in schema)
+    line_breaks = has_text and spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+    return {"header": True, "escape": '"', "multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST"}
+
+
+def _typed(raw: DataFrame, schema: StructType | None, path: str) -> DataFrame:
+    gaps = ", ".join(map(literal, NULL_SPELLINGS))
+    fields = raw.selectExpr(*(f"if({name} IN ({gaps}), NULL, {name}) AS {name}" for name in map(quoted, raw.columns)))
+    if schema is None:
+        cells = fields.selectExpr(f"posexplode(array({', '.join(map(quoted, raw.columns))})) AS (position, field)")
+        found = dict(cells.groupBy("position").agg(F.expr(inferred_type("field"))).collect())
+        types = {name: SPARK_TYPES[found.get(at, "text")] for at, name in enumerate(raw.columns)}
+    else:
+        declared = {field.name.lower(): field.dataType.simpleString() for field in schema}
+        types = {name: declared[name.lower()] for name in raw.columns if name.lower() in declared}
+    return fields.selectExpr(*(_strictly(name, data_type, path) for name, data_type in types.items()))
+
+
 def _strictly(name: str, data_type: str, path: str) -> str:
     field, fault = quoted(name), literal(f"column {name} of {path} holds a value that is no {data_type}: ")
     value = f"coalesce({parse_field(field, data_type)}, raise_error({fault} || {field}))"

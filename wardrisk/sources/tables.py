@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardrisk.functions.sql_text import quoted
 from wardrisk.session import apply_defaults
-from wardrisk.sources.csv_files import read_csv, read_delivered_lines
+from wardrisk.sources.csv_files import read_csv, read_delivered_lines, stream_csv
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import CASE_TABLES, SCHEMAS, case_schema
 
@@ -81,6 +81,16 @@ class DataFolder(Mapping[str, DataFrame]):
         """Open tables now, so that a bad schema stops a job before its first stage rather than hours into it."""
         self._opened.update({name: self[name] for name in names})
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table's files, present and future, as a stream with the declared schema."""
+        folder, _, file_name = self.location(name).path.rpartition("/")
+        # A stream takes a plain path for a folder. As a pattern, the name may also be that of a single file.
+        pattern, schema = f"{folder}/{{{file_name}}}", self[name].schema
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+        if file_name.endswith(".parquet"):
+            return conform(reader.schema(schema).parquet(pattern), schema, name)
+        return conform(stream_csv(reader, self.spark, pattern, schema), schema, name)
+
     def location(self, name: str) -> Location:
         found = self._find(name)
         if found is None:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from wardrisk.plans.risk import train_model
 from wardrisk.sources.folders import Location
-from wardrisk.sources.stored import StoredModel, StoredTable
+from wardrisk.sources.stored import StoredModel
 from wardrisk.sources.tables import DataFolder, conform
 from wardrisk.streaming.streams import (
     InjuryAlerts,
@@ -32,17 +32,23 @@ def read_feed(folder: Location, schema: StructType, files_per_batch: int = MAX_F
 
 
 def backfill(job: StreamJob, tables: DataFolder, name: str, unused: Sequence[str] = ()) -> None:
-    """Run a job over a table until it has caught up. Called again on the same folder, it resumes.
+    """Run a job over a table until it has caught up. Called again on the same folder, it takes the files added since.
 
-    A folder of Parquet files is streamed where it lies. A stream cannot split a file, so a table with too few for
-    several batches, or one in CSV, is first laid out as a feed, without its ``unused`` columns.
+    A table is streamed where it lies. A stream cannot split a file, so one that starts with too few for several batches
+    first passes through a relay, a stream of its own that cuts every new file up and leaves out ``unused`` columns.
+    Either way, Spark's checkpoint records which of the table's files have been read.
     """
-    rows, folder, feed = tables[name].drop(*unused), tables.location(name), _Feed(job.folder / "feed")
-    if feed.exists() or len(rows.inputFiles()) < MIN_BATCHES or not folder.path.endswith(".parquet"):
-        rows = feed.read() if feed.exists() else feed.write(rows)
-        folder = feed.current().folder
-    files_per_batch = min(max(len(rows.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    job.start(read_feed(folder, rows.schema, files_per_batch)).awaitTermination()
+    relay, feed = job.folder / "relay", job.folder / "feed"
+    rows = tables[name].drop(*unused)
+    if relay.exists() or not job.checkpoint.exists() and len(rows.inputFiles()) < MIN_BATCHES:
+        options = {"checkpointLocation": relay.path, "maxRecordsPerFile": ceil(rows.count() / MIN_BATCHES)}
+        cutting = tables.stream(name, MAX_FILES_PER_BATCH).drop(*unused).writeStream.trigger(availableNow=True)
+        cutting.start(feed.path, "parquet", **options).awaitTermination()
+        relayed = tables.spark.read.schema(rows.schema).parquet(feed.path)
+        arriving = read_feed(feed, rows.schema, _files_per_batch(relayed))
+    else:
+        arriving = tables.stream(name, _files_per_batch(rows)).drop(*unused)
+    job.start(arriving).awaitTermination()
 
 
 def stream_lab_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,6 +92,5 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     return job.read().drop("accuracy", "ppv", "npv")
 
 
-class _Feed(StoredTable):
-    def _save(self, df: DataFrame, path: str) -> None:
-        df.write.option("maxRecordsPerFile", ceil(df.count() / MIN_BATCHES)).parquet(path)
+def _files_per_batch(table: DataFrame) -> int:
+    return min(max(len(table.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)

@@ -6,8 +6,10 @@ write is either Spark's transactional file sink or a merge that changes nothing
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +18,19 @@ from pyspark.sql.types import StructType
 
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import shift_time
+from wardrisk.operators.all_stays import find_any_onsets
 from wardrisk.operators.joins import splittable
 from wardrisk.operators.measurements import final_statistics, partial_statistics, relevant_events
 from wardrisk.operators.metrics import add_ratios, confusion_counts
-from wardrisk.operators.outcome import merge_points, outcome_course, reading_points, stay_readings
-from wardrisk.operators.temporal import Aggregate, window_join
+from wardrisk.operators.outcome import ANCHOR_COLUMNS, valid_readings
+from wardrisk.operators.temporal import Aggregate, window_join, window_period, window_periods
+from wardrisk.session import apply_defaults
 from wardrisk.sources.events import EVENT_TABLES, LATE_AFTER_HOURS
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable
 from wardrisk.studies.definition import Measurement, OutcomeRule, TimeWindow
-from wardrisk.workspace import materialize
+from wardrisk.workspace import Scratch, materialize
 
 
 class StreamJob(ABC):
@@ -34,6 +38,7 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -45,17 +50,23 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. Without a trigger, such as ``processingTime='1 minute'``, it stops once caught up."""
-        writer = self.writer(rows).option("checkpointLocation", (self.folder / "checkpoint").path)
+        apply_defaults(rows.sparkSession)
+        writer = self.writer(rows).option("checkpointLocation", self.checkpoint.path)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 class LabIngest(StreamJob):
     """Writes each laboratory event once, under ``destination=accepted`` or ``destination=quarantine``.
 
-    The ids seen so far are streaming state that never expires, so a long-lived feed should use the RocksDB store.
+    The ids seen so far are streaming state that never expires, kept in RocksDB unless the session names another store.
+    Copies that arrive together are dropped before the shuffle, so a sender stuck on one event cannot flood a task.
     """
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        def one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["labevent_id"], return_index=True)[1])
+
         status = (
             F.when(F.col("itemid").isNull(), "no_item")
             .when(F.col("charttime").isNull(), "no_time")
@@ -63,7 +74,8 @@ class LabIngest(StreamJob):
             .otherwise("accepted")
         )
         destination = F.when(status == "accepted", "accepted").otherwise("quarantine")
-        routed = rows.dropDuplicates(["labevent_id"]).withColumns({"status": status, "destination": destination})
+        distinct = rows.mapInArrow(one_of_each, rows.schema).dropDuplicates(["labevent_id"])
+        routed = distinct.withColumns({"status": status, "destination": destination})
         return routed.writeStream.format("parquet").partitionBy("destination").option("path", self._events.path)
 
     def read(self) -> DataFrame:
@@ -84,11 +96,15 @@ class LabIngest(StreamJob):
 class InjuryAlerts(StreamJob):
     """Keeps one alert per stay that meets the outcome rule, corrected as late results arrive.
 
-    A late low reading can make earlier ones fire, so the readings that matter to a stay are kept: in a table
-    rather than in streaming state, where a busy stay's would have to fit one task. Each batch appends its points
-    and judges again only the stays that it touched. Points stored twice change nothing.
+    A late low reading can make earlier ones fire, so the marker's readings are kept, each once however many stays it
+    serves. They lie in a table partitioned by time rather than in streaming state, where a busy patient's would have
+    to fit one task. A batch appends its readings and judges again the stays near them, from the partitions that those
+    stays' windows reach. Readings stored twice change nothing.
     """
 
+    # A partition of the stored readings spans this many lengths of the rule's whole window.
+    PERIODS_PER_ERA = 8
+
     def __init__(self, folder: Location, stays: DataFrame, rule: OutcomeRule) -> None:
         super().__init__(folder)
         self.stays = stays
@@ -96,25 +112,32 @@ class InjuryAlerts(StreamJob):
         self._alerts = KeyedTable(folder / "alerts", ["stay_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        readings = stay_readings(self.stays, rows, self.rule, self.rule.whole_window)
-        return readings.writeStream.foreachBatch(lambda batch, _: self._update_alerts(batch))
+        return valid_readings(rows, self.rule.items).writeStream.foreachBatch(lambda batch, _: self._add_batch(batch))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _update_alerts(self, readings: DataFrame) -> None:
-        path = (self.folder / "points").path
-        arrived = reading_points(readings).drop("n_readings").persist()
-        try:
-            # Files sorted by intime let the filter below skip the stays that are long over.
-            arrived.sortWithinPartitions("intime").write.mode("append").parquet(path)
-            earliest = arrived.agg(F.min("intime").cast("string")).first()[0]
-            stored = readings.sparkSession.read.schema(arrived.schema).parquet(path)
-            recent = stored.where(F.col("intime") >= F.lit(earliest).cast("timestamp_ntz"))
-            touched = recent.join(splittable(arrived.select("stay_id").distinct(), "stay_id"), "stay_id", "left_semi")
-            self._alerts.merge(outcome_course(materialize(merge_points(touched)), self.rule))
-        finally:
-            arrived.unpersist()
+    def _add_batch(self, readings: DataFrame) -> None:
+        path, window = (self.folder / "readings").path, self.rule.whole_window
+        era, near = F.floor(F.col("period") / self.PERIODS_PER_ERA), ["subject_id", "period"]
+
+        def sharing_a_period(df: DataFrame, others: DataFrame) -> DataFrame:
+            return df.join(splittable(others.select(*near).distinct(), "subject_id"), near, "left_semi")
+
+        def by_period(stays: DataFrame) -> DataFrame:
+            return stays.withColumn("period", F.explode(window_periods(F.col("intime"), window)))
+
+        with Scratch():
+            dated = readings.distinct().withColumn("period", window_period(F.col("charttime"), window))
+            arrived = materialize(dated.withColumn("era", era))
+            arrived.hint("rebalance", "era").write.mode("append").partitionBy("era").parquet(path)
+
+            stays = by_period(self.stays.select(*ANCHOR_COLUMNS))
+            touched = materialize(sharing_a_period(stays, arrived).select(*ANCHOR_COLUMNS).distinct())
+            eras = [row[0] for row in by_period(touched).select(era).distinct().collect()]
+            stored = readings.sparkSession.read.schema(arrived.schema).parquet(path).where(F.col("era").isin(eras))
+            labs = sharing_a_period(stored, by_period(touched)).withColumn("itemid", F.lit(self.rule.items[0]))
+            self._alerts.merge(find_any_onsets(touched, labs, self.rule))
 
 
 class RunningMeasurements(StreamJob):
@@ -175,7 +198,7 @@ class MonthlyModelMetrics(StreamJob):
 class RiskScoring(StreamJob):
     """Appends a score for every arriving case.
 
-    The model must score rows one by one, which all do but the forest and the nearest neighbours.
+    The model must score rows one by one, which all do but the nearest neighbours and a very large forest.
     """
 
     def __init__(self, folder: Location, model: Transformer) -> None:

@@ -72,15 +72,22 @@ def auc_confidence(scored: DataFrame, by: Sequence[str] = ("model",)) -> DataFra
 
 
 def auc_differences(log: DataFrame, champion: str) -> DataFrame:
-    """Per other model: its auc and champion_auc on the stays that both scored, their difference and its std_error.
+    """Per logged model: its auc and champion_auc on the stays that both scored, their difference and its std_error.
 
-    Each model's latest score of a stay counts, if the two agree on the label. Errors on the same stays are
-    correlated, so this paired test detects gaps that two separate intervals would hide.
+    Each model's latest score of a stay counts. n_stays counts the stays on whose label the two agree, and n_conflicts
+    the others, which are left out. Without two such stays of each class the measures are null. Errors on the same
+    stays are correlated, so this paired test detects gaps that two separate intervals would hide.
     """
     newest = F.max(F.struct("scored_at", "probability", "label")).alias("newest")
     scores = with_known_scores(log).groupBy("model", "stay_id").agg(newest).select("model", "stay_id", "newest.*")
-    of_champion = scores.where(F.col("model") == champion).selectExpr("stay_id", "label", "probability AS champions")
-    pairs = materialize(scores.where(F.col("model") != champion).join(of_champion, ["stay_id", "label"]))
+    of_champion = scores.where(F.col("model") == champion)
+    renamed = of_champion.selectExpr("stay_id", "label AS champions_label", "probability AS champions")
+    shared = materialize(scores.join(renamed, "stay_id"))
+    counts = shared.groupBy("model").agg(
+        F.expr("count_if(label = champions_label) AS n_stays"),
+        F.expr("count_if(label != champions_label) AS n_conflicts"),
+    )
+    pairs = shared.where("label = champions_label")
     sides = pairs.selectExpr(
         "model", "stay_id", "label", "posexplode(array(probability, champions)) AS (side, probability)"
     )
@@ -92,13 +99,13 @@ def auc_differences(log: DataFrame, champion: str) -> DataFrame:
     )
     variances = [f"var_samp(own - champions) FILTER (WHERE label = {y}) / count_if(label = {y})" for y in (0, 1)]
     compared = stays.groupBy("model").agg(
-        F.expr("count(*) AS n_stays"),
         F.expr("avg(own) FILTER (WHERE label = 1) AS auc"),
         F.expr("avg(champions) FILTER (WHERE label = 1) AS champion_auc"),
         F.expr("avg(own - champions) FILTER (WHERE label = 1) AS difference"),
         F.expr(f"sqrt({' + '.join(variances)}) AS std_error"),
     )
-    return compared.withColumn("significant", F.abs("difference") > Z_95 * F.col("std_error"))
+    models = log.select("model").distinct().join(counts, "model", "left").fillna(0).join(compared, "model", "left")
+    return models.withColumn("significant", F.abs("difference") > Z_95 * F.col("std_error"))
 
 
 def estimate_auc(scored: DataFrame, by: Sequence[str] = ("model",), max_error: float = 0.005) -> DataFrame:

@@ -32,6 +32,9 @@ NEEDED_COLUMNS = {
     "outputevents": ("charttime", "value"),
 }
 
+# Rows with one labevent_id are copies, so these columns cannot tell rows apart and need not be read.
+IMPLIED_COLUMNS = {"labevents": ("storetime", "comments")}
+
 # Sketch sizes of the item profile: quantile ranks within 0.05%, distinct counts within about 0.8%.
 QUANTILE_ACCURACY = 2_000
 DISTINCT_SKETCH_BITS = 14
@@ -71,7 +74,7 @@ def _audit_table(tables: TableSet, name: str) -> DataFrame:
     """Rows are folded into distinct rows, and those into one row per parent, before any parent is looked up."""
     table, keys = tables[name], PARENT_KEYS[name]
     incomplete = any_of(f"{column} IS NULL" for column in NEEDED_COLUMNS[name])
-    distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    distinct_rows = table.groupBy(*table.drop(*IMPLIED_COLUMNS.get(name, ())).columns).agg(F.count("*").alias("copies"))
     by_parent = distinct_rows.groupBy(*keys).agg(
         F.expr("sum(copies) AS n_rows"),
         F.expr("sum(copies - 1) AS n_repeats"),

@@ -79,20 +79,27 @@ WITH latest AS (
             PARTITION BY model, stay_id ORDER BY scored_at DESC NULLS LAST, probability DESC, label DESC)),
      sides AS (
         SELECT a.model, stay_id, label, unnest([1, -1]) AS side, unnest([a.probability, b.probability]) AS probability
-        FROM latest a JOIN latest b USING (stay_id, label) WHERE b.model = 'ward_glm' AND a.model <> b.model),
+        FROM latest a JOIN latest b USING (stay_id, label) WHERE b.model = 'ward_glm'),
      placements AS (
         SELECT *, ({_mid_rank("model, side")} - {_mid_rank("model, side, label")}) / nullif(
             count(*) OVER (PARTITION BY model, side) - count(*) OVER (PARTITION BY model, side, label), 0) AS below
         FROM sides),
      stays AS (
         SELECT model, label, max(below) FILTER (side = 1) AS own, sum(side * below) AS gap
-        FROM placements GROUP BY model, stay_id, label)
-SELECT model, count(*) AS n_stays, avg(own) FILTER (label = 1) AS auc,
-       avg(own - gap) FILTER (label = 1) AS champion_auc, avg(gap) FILTER (label = 1) AS difference,
-       sqrt(var_samp(gap) FILTER (label = 1) / sum(label)
-            + var_samp(gap) FILTER (label = 0) / sum(1 - label)) AS std_error,
-       abs(difference) > 1.96 * std_error AS significant
-FROM stays GROUP BY model HAVING sum(label) >= 2 AND sum(1 - label) >= 2
+        FROM placements GROUP BY model, stay_id, label),
+     compared AS (
+        SELECT model, avg(own) FILTER (label = 1) AS auc,
+               avg(own - gap) FILTER (label = 1) AS champion_auc, avg(gap) FILTER (label = 1) AS difference,
+               sqrt(var_samp(gap) FILTER (label = 1) / sum(label)
+                    + var_samp(gap) FILTER (label = 0) / sum(1 - label)) AS std_error,
+               abs(difference) > 1.96 * std_error AS significant
+        FROM stays GROUP BY model HAVING sum(label) >= 2 AND sum(1 - label) >= 2),
+     counts AS (
+        SELECT m.model, count(*) FILTER (a.label = b.label) AS n_stays,
+               count(*) FILTER (a.label <> b.label) AS n_conflicts
+        FROM (SELECT DISTINCT model FROM risk_scores) m LEFT JOIN latest a ON a.model = m.model
+        LEFT JOIN latest b ON b.stay_id = a.stay_id AND b.model = 'ward_glm' GROUP BY m.model)
+FROM counts LEFT JOIN compared USING (model)
 """
 
 RELIABILITY_SQL = f"""

@@ -8,7 +8,8 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.by_hand import boosted_probabilities, cases_table, columns_of, exact_svm_margins
-from tests.support import assert_same_rows, pair_auc
+from tests.support import assert_same_rows, executed_plan, pair_auc
+from wardrisk.estimators import ColumnRoles
 from wardrisk.models import (
     BoostedTrees,
     GaussianBayes,
@@ -20,8 +21,12 @@ from wardrisk.models import (
     RandomForest,
     SoftVote,
     fit_models,
-    forest,
+    forest_model,
 )
+from wardrisk.models.base import TrainingSet
+from wardrisk.models.numerics import ConvergenceWarning
+from wardrisk.models.trees import Binning
+from wardrisk.operators import blocks
 
 
 def quick_classifiers() -> dict:
@@ -30,7 +35,7 @@ def quick_classifiers() -> dict:
         "logistic": logistic,
         "bayes": GaussianBayes(),
         "svm": KernelSVM(n_landmarks=20),
-        "knn": NearestNeighbors(cell_rows=40),
+        "knn": NearestNeighbors(),
         "forest": RandomForest(trees=8, branch_rows=60),
         "boosted": boosted,
         "vote": SoftVote({"logistic": logistic, "boosted": boosted}),
@@ -116,14 +121,36 @@ def test_forest_looks_past_constant_features_and_stops_at_equal_rows(spark):
     assert found[:1500] == pytest.approx(0.25, abs=0.03) and np.all(found[1500:] == 1)
 
 
-def test_forest_scores_are_the_same_when_a_crowded_branch_is_shared_out(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "limits",
+    [{"BATCH_BYTES": 0, "SCORING_ROWS": 16}, {"BATCH_BYTES": 4000, "MIN_TREES_PER_BATCH": 1}],
+    ids=["rows go to shared-out branches", "trees come in batches"],
+)
+def test_forest_scores_are_the_same_when_the_trees_are_too_large_to_send_at_once(spark, monkeypatch, limits):
     table = cases_table(spark, *noisy_cases(300))
     model = RandomForest(trees=5).fit(table)
     expected = model.transform(table)
-    monkeypatch.setattr(forest, "SCORING_ROWS", 16)
+    assert "Exchange" not in executed_plan(expected)
+    for name, limit in limits.items():
+        monkeypatch.setattr(forest_model, name, limit)
     assert_same_rows(model.transform(table), expected, tolerance=0)
 
 
+def test_bins_are_cut_at_the_quantiles_of_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 70)
+    rng = np.random.default_rng(0)
+    x = np.column_stack([rng.standard_cauchy(1000), rng.integers(0, 9, 1000), rng.random(1000) < 0.002])
+    with TrainingSet(cases_table(spark, x), ColumnRoles()) as data:
+        cuts = Binning.fit(data.blocks, 255).cuts
+    expected = np.sort(x, axis=0)[np.arange(254) * 1000 // 254].T
+    assert [each.tolist() for each in cuts] == [np.unique(each).tolist() for each in expected]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark):
+    with pytest.warns(ConvergenceWarning, match="did not converge in 2 passes"):
+        Logistic(max_iterations=2).fit(cases_table(spark, *noisy_cases(100)))
+
+
 def test_bayes_stays_defined_far_from_both_classes(spark):
     x, y = noisy_cases(200)
     found = probabilities(GaussianBayes(), cases_table(spark, x, y), cases_table(spark, x * 1e8))
@@ -148,6 +175,15 @@ def test_fits_do_not_depend_on_row_order_or_partitioning(fitted_set):
     assert_same_rows(fit_models(quick_classifiers(), shuffled).transform(shuffled), expected, tolerance=1e-12)
 
 
+def test_fits_do_not_depend_on_the_size_of_blocks_or_branches(spark, fitted_set, monkeypatch):
+    table, _, expected = fitted_set
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 64)
+    found = fit_models(quick_classifiers() | {"forest": RandomForest(trees=8)}, table).transform(table)
+    # The SVM keeps its coordinates in single precision.
+    for models, tolerance in [("model IN ('forest', 'boosted', 'knn')", 0), ("model IN ('logistic', 'svm')", 1e-6)]:
+        assert_same_rows(found.where(models), spark.createDataFrame(expected).where(models), tolerance)
+
+
 def test_saved_models_score_alike_by_column_name_whatever_the_labels_or_other_rows(spark, fitted_set, tmp_path):
     table, models, expected = fitted_set
     models.save(str(tmp_path / "models"))

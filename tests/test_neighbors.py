@@ -5,8 +5,9 @@ import pytest
 
 from tests.by_hand import cases_table, columns_of, nearest_rows
 from wardrisk.estimators import ColumnRoles
-from wardrisk.models import NearestNeighbors, cells, neighbors
+from wardrisk.models import NearestNeighbors, near_neighbors, neighbors
 from wardrisk.models.base import TrainingSet
+from wardrisk.operators.parcels import unpack
 
 
 def scattered(rng, n):
@@ -25,28 +26,33 @@ def far_from_the_origin(rng, n):
     return 1e6 + rng.normal(size=(n, 3))
 
 
-def build_index(spark, members):
-    with TrainingSet(cases_table(spark, members), ColumnRoles()) as data:
-        return neighbors.NeighborIndex.build(data, cell_rows=30, seed=0)
-
-
 @pytest.mark.parametrize("points", [scattered, on_a_grid, one_third_copies, far_from_the_origin])
 def test_exact_search_with_split_tiles(spark, monkeypatch, points):
-    monkeypatch.setattr(neighbors, "TILE_MEMBERS", 60)
-    monkeypatch.setattr(neighbors, "TILE_QUERIES", 100)
+    monkeypatch.setattr(neighbors, "TILE_ROWS", 150)
     rng = np.random.default_rng(0)
     members, queries = points(rng, 600), points(rng, 200)
 
-    found = build_index(spark, members).nearest(cases_table(spark, queries), k=5).orderBy("key", "rank").toArrow()
+    model = NearestNeighbors().fit(cases_table(spark, members))
+    found = model.nearest(cases_table(spark, queries)).orderBy("key", "rank").toArrow()
     nearest, distances = nearest_rows(members, queries, 5)
     assert found["neighbor"].to_pylist() == nearest.ravel().tolist()
     assert found["distance"].to_numpy() == pytest.approx(distances.ravel())
 
 
-def test_distant_cells_are_never_visited():
-    centres = np.array([[0.0, 0], [10, 0], [0, 100]])
-    reach = cells.Cells(centres, np.array([5, 5, 5])).within_reach(np.array([[1.0, 0], [4, 0]]), np.array([2.0, 2]))
-    assert reach.tolist() == [[True, False, False], [True, True, False]]
+def test_cells_stay_small_and_recall_holds_when_the_regions_run_out(spark, monkeypatch):
+    for name, limit in {"MAX_REGIONS": 4, "PART_ROWS": 600, "SHARE_ROWS": 300, "TRIAL_QUERIES": 200}.items():
+        monkeypatch.setattr(near_neighbors, name, limit)
+    rng = np.random.default_rng(0)
+    members, queries = scattered(rng, 6000), scattered(rng, 800)
+    with TrainingSet(cases_table(spark, members), ColumnRoles()) as data:
+        index = near_neighbors.CellIndex.build(data, cell_rows=20, seed=0)
+        found = near_neighbors.approximate_neighbors(data, cases_table(spark, queries), cell_rows=20)
+
+    sizes = unpack(index.parts.toArrow()["sizes"], np.int64)
+    assert sizes.sum() == 6000 and sizes.max() < 80
+    assert index.reach_for(queries[:200], k=5, recall=0.9)[1] < len(sizes) / index.parts.count() / 2
+    distances = found.orderBy("key", "rank").toArrow()["distance"].to_numpy().reshape(-1, 5)
+    assert np.mean(distances <= nearest_rows(members, queries, 5)[1][:, -1:] + 1e-9) > 0.85
 
 
 def test_five_neighbours_vote(spark):

@@ -8,10 +8,11 @@ import pytest
 from tests.by_hand import cases_table, columns_of
 from tests.support import assert_same_rows, by_key, pair_auc
 from wardrisk.estimators import ColumnRoles
-from wardrisk.models import BoostedTrees, Logistic, boosting_passes
+from wardrisk.models import BoostedTrees, Logistic, boosting_passes, catalog
 from wardrisk.models.base import TrainingSet
 from wardrisk.models.boosting import staged_fold_scores
 from wardrisk.models.tuning import grid_search
+from wardrisk.operators import blocks
 from wardrisk.operators.sampling import assign_folds
 
 N_FOLDS = 3
@@ -28,8 +29,8 @@ def data(spark):
         yield cached
 
 
-def one_fold_at_a_time(classifier, df) -> float:
-    models = [classifier.fit(df.where(f"fold <> {fold}")) for fold in range(N_FOLDS)]
+def one_fold_at_a_time(classifier, df, n_folds=N_FOLDS) -> float:
+    models = [classifier.fit(df.where(f"fold <> {fold}")) for fold in range(n_folds)]
     scored = [model.transform(df.where(f"fold = {fold}")) for fold, model in enumerate(models)]
     return np.mean([pair_auc(*columns_of(each, "aki_outcome", "probability").T) for each in scored])
 
@@ -44,6 +45,31 @@ def test_the_search_finds_the_planted_winner_with_the_score_of_separate_fits(dat
         assert row.cv_auc == pytest.approx(one_fold_at_a_time(candidate, data.df))
 
 
+def test_the_grid_tunes_the_standard_model_itself():
+    assert catalog.BOOSTING_GRID_BASE is catalog.CLASSIFIERS["gbm"] and "max_bins" not in catalog.BOOSTING_GRID
+
+
+def test_with_continuous_features_too_a_candidate_scores_as_five_separate_fits(spark):
+    x = np.random.default_rng(1).normal(size=(1500, 4))
+    folded = assign_folds(cases_table(spark, x[:, :3], x.sum(axis=1) > 0), "aki_outcome", "stay_id")
+    with TrainingSet(folded, ColumnRoles()) as data:
+        ranking, candidate = grid_search(catalog.BOOSTING_GRID_BASE, {"trees": (3,), "depth": (4,)}, data)
+    assert ranking.first().cv_auc == pytest.approx(one_fold_at_a_time(candidate, folded, n_folds=5), abs=1e-12)
+
+
+def test_the_number_of_passes_does_not_grow_with_rows_or_candidates(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", blocks.LARGE_BLOCK_ROWS)
+    count_histograms, passes = boosting_passes._histograms, []
+    monkeypatch.setattr(boosting_passes, "_histograms", lambda *given: passes.append(1) or count_histograms(*given))
+    candidates = [BoostedTrees(trees=2, depth=2, min_leaf=least) for least in range(1, 13)]
+    for n_rows in (500, 130_000):
+        cases = spark.range(n_rows).selectExpr("id AS stay_id", "int(id % 7 < 2) AS aki_outcome", "id % 14 AS f0")
+        with TrainingSet(cases.selectExpr("*", "stay_id % 5 AS fold"), ColumnRoles()) as data:
+            BoostedTrees.fit_together(candidates, range(5), data)
+        assert len(passes) == 2 * 2
+        passes.clear()
+
+
 def test_branches_grown_in_tasks_equal_those_grown_from_histograms(data, monkeypatch):
     candidates = [
         BoostedTrees(trees=2, depth=4, min_leaf=5),
@@ -54,6 +80,7 @@ def test_branches_grown_in_tasks_equal_those_grown_from_histograms(data, monkeyp
     ]
     from_the_root = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
     assert len(from_the_root) == 5 * 600
+    monkeypatch.setattr(boosting_passes, "HISTOGRAM_BYTES_PER_PASS", 10_000)
     for branch_rows in (200, 0):
         monkeypatch.setattr(boosting_passes, "BRANCH_ROWS", branch_rows)
         assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), from_the_root, tolerance=0)

@@ -7,7 +7,7 @@ Here features are binned once, to a byte each, and fits with different settings
 from __future__ import annotations
 
 from collections import ChainMap, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import batched, product
 
@@ -18,16 +18,15 @@ from wardrisk.concurrency import run_concurrently
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.base import NO_FOLD, Classifier, FittedFolds, RiskModel, TrainingSet
 from wardrisk.models.boosting_passes import MIN_BRANCH_LEVELS, boost
-from wardrisk.models.gradient_trees import FullTrees, GrowthRules, histogram_bytes
+from wardrisk.models.gradient_trees import FullTrees, GrowthRules
 from wardrisk.models.numerics import expit
 from wardrisk.models.trees import MAX_BINS, Binning, TreeModel
 from wardrisk.operators.blocks import Block, Summary
 
 MAX_DEPTH = 12
 
-# Limits on the fits that share passes: the margins that a block keeps, and the histograms that it reports.
-MARGIN_BYTES_PER_BLOCK = 8 << 20
-HISTOGRAM_BYTES_PER_PASS = 48 << 20
+# The most fits that share passes. A block keeps a margin of each row for each of them.
+FITS_PER_BATCH = 64
 
 
 @dataclass(eq=False)
@@ -62,13 +61,14 @@ class BoostedTrees(Classifier):
 
     @classmethod
     def fit_together(cls, classifiers: Sequence[BoostedTrees], folds: Sequence[int], data: TrainingSet) -> FittedFolds:
-        binnings = {bins: Binning.fit(data.blocks, bins) for bins in {each.max_bins for each in classifiers}}
+        """Each fit gets the bins of its own training rows, so it is the model that a fit on those rows alone gives."""
+        spark, kinds = data.df.sparkSession, list(product({each.max_bins for each in classifiers}, folds))
+        binnings = dict(zip(kinds, run_concurrently(spark, lambda kind: Binning.fit(data.blocks, *kind), kinds)))
 
         def fit_batch(batch: Sequence[tuple[BoostedTrees, int]]) -> FittedFolds:
-            return dict(zip(batch, _fit_batch(batch, data, binnings[batch[0][0].max_bins])))
+            return dict(zip(batch, _fit_batch(batch, data, binnings)))
 
-        batches = _batches(list(product(classifiers, folds)), data, binnings)
-        return dict(ChainMap(*run_concurrently(data.df.sparkSession, fit_batch, batches)))
+        return dict(ChainMap(*run_concurrently(spark, fit_batch, _batches(list(product(classifiers, folds))))))
 
 
 @dataclass(eq=False)
@@ -98,10 +98,13 @@ def staged_fold_scores(candidates: Sequence[BoostedTrees], data: TrainingSet, n_
         stages_by_family[astuple(replace(candidate, trees=1))].append((candidate.trees, number))
     stages_by_fit = {candidates[max(stages)[1]]: stages for stages in stages_by_family.values()}
     fitted = BoostedTrees.fit_together(list(stages_by_fit), range(n_folds), data)
-    models = [(model, fold, stages_by_fit[longest]) for (longest, fold), model in fitted.items()]
+    # The models' size depends on their settings alone.
+    models = data.df.sparkSession.sparkContext.broadcast(
+        [(model, fold, stages_by_fit[longest]) for (longest, fold), model in fitted.items()]
+    )
 
     def score(block: Block) -> Iterator[dict]:
-        for model, fold, stages in models:
+        for model, fold, stages in models.value:
             held_out = block["fold"] == fold
             margins, labels = model.staged_margins(block["x"][held_out]), block["y"][held_out].astype(np.int32)
             for n_trees, candidate in stages:
@@ -111,22 +114,18 @@ def staged_fold_scores(candidates: Sequence[BoostedTrees], data: TrainingSet, n_
     return data.blocks.to_frame(score, "candidate int, fold int, label int, probability double")
 
 
-def _batches(
-    fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binnings: dict[int, Binning]
-) -> Iterator[Sequence[tuple[BoostedTrees, int]]]:
-    """Fits that can share passes: the same bins and about the same depth, within the limits of a pass."""
+def _batches(fits: Sequence[tuple[BoostedTrees, int]]) -> Iterator[Sequence[tuple[BoostedTrees, int]]]:
+    """Fits of about the same depth share their passes, whatever the number of rows."""
     alike = defaultdict(list)
     for settings, fold in fits:
-        alike[max(settings.depth, MIN_BRANCH_LEVELS), settings.max_bins].append((settings, fold))
-    margin_bytes = 8 * data.blocks.n_rows / data.blocks.n_blocks
-    for (depth, max_bins), group in sorted(alike.items(), reverse=True):
-        # Half of the nodes above the leaves report a histogram.
-        widest_level = histogram_bytes(2 ** (depth - 2), binnings[max_bins].offsets)
-        size = min(MARGIN_BYTES_PER_BLOCK / margin_bytes, HISTOGRAM_BYTES_PER_PASS / widest_level)
-        yield from batched(group, max(int(size), 1))
+        alike[max(settings.depth, MIN_BRANCH_LEVELS)].append((settings, fold))
+    for _, group in sorted(alike.items(), reverse=True):
+        yield from batched(group, FITS_PER_BATCH)
 
 
-def _fit_batch(fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binning: Binning) -> list[BoostedModel]:
+def _fit_batch(
+    fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binnings: Mapping[tuple[int, int], Binning]
+) -> list[BoostedModel]:
     def setting(name: str) -> np.ndarray:
         return np.array([getattr(settings, name) for settings, _ in fits])
 
@@ -140,9 +139,14 @@ def _fit_batch(fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binn
     negatives, positives = np.maximum(data.blocks.total(count_classes)["sizes"], 1e-6)
     starts = np.log(positives / negatives)
 
+    kinds = list(dict.fromkeys((settings.max_bins, fold) for settings, fold in fits))
+    used = [binnings[kind] for kind in kinds]
+    layers = np.array([kinds.index((settings.max_bins, fold)) for settings, fold in fits])
+    offsets = np.cumsum([0, *np.max([[len(cuts) + 1 for cuts in binning.cuts] for binning in used], axis=0)])
+
     def prepare(block: Block) -> Block:
         return {
-            "bins": binning.apply(block["x"]),
+            "bins": np.stack([binning.apply(block["x"]) for binning in used], axis=1),
             "y": block["y"].astype(np.uint8),
             "fold": block["fold"].astype(np.int16),
             "margins": np.repeat(starts[:, None], len(block["y"]), axis=1),
@@ -150,6 +154,9 @@ def _fit_batch(fits: Sequence[tuple[BoostedTrees, int]], data: TrainingSet, binn
 
     rules = GrowthRules(*map(setting, GrowthRules._fields))
     with data.blocks.derive(prepare) as blocks:
-        steps, gains = boost(blocks, rules, setting("trees"), held_out, binning.offsets)
+        steps, gains = boost(blocks, rules, setting("trees"), held_out, layers, offsets)
     trees = (FullTrees.gather(steps[:n_trees], at) for at, n_trees in enumerate(setting("trees")))
-    return [BoostedModel(data.features, binning, *fitted) for fitted in zip(starts.tolist(), trees, gains)]
+    return [
+        BoostedModel(data.features, used[layer], *fitted)
+        for layer, *fitted in zip(layers, starts.tolist(), trees, gains)
+    ]

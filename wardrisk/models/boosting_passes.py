@@ -8,7 +8,7 @@ choose the same splits.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -26,6 +26,7 @@ from wardrisk.models.gradient_trees import (
     histograms,
     log_loss_derivatives,
 )
+from wardrisk.models.numerics import row_slices
 from wardrisk.operators.blocks import Block, Blocks, Summary
 from wardrisk.operators.parcels import pack_groups, unpack
 
@@ -39,6 +40,10 @@ MIN_BRANCH_LEVELS = 3
 # Finished trees travel with each pass until this many levels of them are added to the stored margins.
 LEVELS_PER_UPDATE = 24
 
+# The most bytes of histograms that one pass reports, and the most (fit, row) pairs that a task lays out at once.
+HISTOGRAM_BYTES_PER_PASS = 128 << 20
+VISITS_AT_ONCE = 1 << 19
+
 _SPLITS_SCHEMA = StructType().add("splits", "binary")
 
 
@@ -47,44 +52,60 @@ class _Progress:
     """What a task needs to know the fits' current margins, given those in its block."""
 
     held_out: np.ndarray
+    layers: np.ndarray
     pending: Sequence[FullTrees]
     n_rows: int
 
-    def margins(self, block: Block) -> np.ndarray:
-        return sum((trees.predict(block["bins"]) for trees in self.pending), block["margins"])
-
     def with_margins(self, block: Block) -> Block:
-        return block | {"margins": self.margins(block)}
+        return block | {"margins": self._margins(block, np.arange(len(self.layers)))}
 
-    def rows_reaching(self, block: Block, route: FullTrees) -> Block:
+    def rows_reaching(self, block: Block, route: FullTrees) -> Iterator[Block]:
         """Place, bins, margin and label of each row, once for each fit that trains on it and has a place for it."""
-        places = route.predict(block["bins"])
-        fits, rows = np.nonzero((places >= 0) & (block["fold"] != self.held_out[:, None]))
-        return {
-            "places": places[fits, rows],
-            "bins": block["bins"].take(rows, axis=0),
-            "margins": self.margins(block)[fits, rows],
-            "y": block["y"].take(rows),
-        }
+        concerned = np.flatnonzero((route.value >= 0).any(axis=1))
+        n_rows, n_layers, width = block["bins"].shape
+        for some in row_slices(len(concerned), n_rows, VISITS_AT_ONCE):
+            fits = concerned[some]
+            places = self._predict(route, block, fits)
+            fit, rows = np.nonzero((places >= 0) & (block["fold"] != self.held_out[fits, None]))
+            yield {
+                "places": places[fit, rows],
+                "bins": block["bins"].reshape(-1, width).take(rows * n_layers + self.layers[fits][fit], axis=0),
+                "margins": self._margins(block, fits)[fit, rows],
+                "y": block["y"].take(rows),
+            }
+
+    def _margins(self, block: Block, fits: np.ndarray) -> np.ndarray:
+        return sum((self._predict(trees, block, fits) for trees in self.pending), block["margins"][fits])
+
+    def _predict(self, trees: FullTrees, block: Block, fits: np.ndarray) -> np.ndarray:
+        n_rows, _, width = block["bins"].shape
+        features = trees.feature[fits] + self.layers[fits, None] * width
+        return FullTrees(features, trees.threshold[fits], trees.value[fits]).predict(block["bins"].reshape(n_rows, -1))
 
 
 def boost(
-    blocks: Blocks, rules: GrowthRules, n_trees: np.ndarray, held_out: np.ndarray, offsets: np.ndarray
+    blocks: Blocks,
+    rules: GrowthRules,
+    n_trees: np.ndarray,
+    held_out: np.ndarray,
+    layers: np.ndarray,
+    offsets: np.ndarray,
 ) -> tuple[list[FullTrees], np.ndarray]:
     """The first tree of every fit, then the second and so on; and the gains of their splits, as fits by features.
 
-    The blocks hold "bins", "y", "fold" and the starting "margins", fits by rows. Fit i ignores fold ``held_out[i]``.
+    The blocks hold "bins", rows by layers by features, "y", "fold" and the starting "margins", fits by rows. Fit i
+    reads the bins of ``layers[i]`` and ignores fold ``held_out[i]``.
     """
     steps: list[FullTrees] = []
     gains, n_stored = 0, 0
     for step in range(n_trees.max()):
         if (step - n_stored) * rules.depth.max() >= LEVELS_PER_UPDATE:
-            blocks.update(_Progress(held_out, steps[n_stored:], blocks.n_rows).with_margins)
+            blocks.update(_Progress(held_out, layers, steps[n_stored:], blocks.n_rows).with_margins)
             n_stored = step
         fits = np.flatnonzero(n_trees > step)
         growth = Growth(rules, offsets, Nodes(fits, np.ones_like(fits), np.full_like(fits, blocks.n_rows)))
         while len(growth.wanted.tree):
-            _advance(growth, blocks, _Progress(held_out, steps[n_stored:], blocks.n_rows))
+            _advance(growth, blocks, _Progress(held_out, layers, steps[n_stored:], blocks.n_rows))
         trees, new_gains = growth.finish()
         steps.append(trees)
         gains += new_gains
@@ -92,20 +113,27 @@ def boost(
 
 
 def _advance(growth: Growth, blocks: Blocks, progress: _Progress) -> None:
-    """One Spark job, which grows one level or all that remain. Roots are always split where their rows lie."""
+    """Grow one level, or all that remain. Roots are always split where their rows lie."""
     levels_left = growth.rules.depth.max() - growth.level
     if growth.level > 0 and levels_left >= MIN_BRANCH_LEVELS and growth.open.n_rows.max() <= BRANCH_ROWS:
         growth.graft(_grow_branches(growth, blocks, progress))
     else:
-        route, n_places = growth.route_to(growth.wanted), len(growth.wanted.tree)
-        count = partial(_histograms, progress=progress, route=route, n_places=n_places, offsets=growth.offsets)
-        growth.absorb(blocks.total(count, n_bytes=histogram_bytes(n_places, growth.offsets))["histograms"])
+        passes = row_slices(len(growth.wanted.tree), histogram_bytes(1, growth.offsets), HISTOGRAM_BYTES_PER_PASS)
+        routes = [growth.route_to(growth.wanted.take(nodes)) for nodes in passes]
+        growth.absorb(_histograms(blocks, progress, route, growth.offsets) for route in routes)
+
+
+def _histograms(blocks: Blocks, progress: _Progress, route: FullTrees, offsets: np.ndarray) -> np.ndarray:
+    n_places = int(route.value.max()) + 1
+
+    def of_rows(rows: Block) -> np.ndarray:
+        derivatives = log_loss_derivatives(rows["margins"], rows["y"], progress.n_rows)
+        return histograms(rows["bins"], derivatives, rows["places"], n_places, offsets)
 
+    def of_block(block: Block) -> Summary:
+        return {"histograms": reduce(np.add, map(of_rows, progress.rows_reaching(block, route)))}
 
-def _histograms(block: Block, progress: _Progress, route: FullTrees, n_places: int, offsets: np.ndarray) -> Summary:
-    rows = progress.rows_reaching(block, route)
-    derivatives = log_loss_derivatives(rows["margins"], rows["y"], progress.n_rows)
-    return {"histograms": histograms(rows["bins"], derivatives, rows["places"], n_places, offsets)}
+    return blocks.total(of_block, n_bytes=histogram_bytes(n_places, offsets))["histograms"]
 
 
 def _grow_branches(growth: Growth, blocks: Blocks, progress: _Progress) -> np.ndarray:
@@ -114,8 +142,8 @@ def _grow_branches(growth: Growth, blocks: Blocks, progress: _Progress) -> np.nd
     finish = partial(_finish, nodes=growth.open, rules=growth.rules, offsets=growth.offsets, n_rows=blocks.n_rows)
 
     def address_rows(block: Block) -> Iterator[dict]:
-        rows = progress.rows_reaching(block, route)
-        yield pack_groups({"group": groups[rows["places"]]}, **rows)
+        for rows in progress.rows_reaching(block, route):
+            yield pack_groups({"group": groups[rows["places"]]}, **rows)
 
     parcels = blocks.to_frame(address_rows, "group int, places binary, bins binary, margins binary, y binary")
     n_cores = parcels.sparkSession.sparkContext.defaultParallelism
@@ -145,7 +173,8 @@ def _finish(parcels: pa.Table, nodes: Nodes, rules: GrowthRules, offsets: np.nda
     while n_wanted := len(growth.wanted.tree):
         places = route.value[trees, reached - (1 << growth.level)]
         rows = np.flatnonzero(places >= 0)
-        growth.absorb(histograms(bins.take(rows, axis=0), counted.take(rows, axis=1), places[rows], n_wanted, offsets))
+        found = histograms(bins.take(rows, axis=0), counted.take(rows, axis=1), places[rows], n_wanted, offsets)
+        growth.absorb([found])
         route = growth.route_to(growth.wanted)
         reached = route.descend(bins, trees, reached)
         np.add.at(hessians, (trees, reached), derivatives[1])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.numerics import newton_minimize
 from wardrisk.sources.tables import small_table
+from wardrisk.workspace import materialize, release
 
 # This many models are fitted in the same passes, which bounds the trial values that are broadcast.
 MODELS_PER_BATCH = 10_000
@@ -24,7 +25,7 @@ def fit_sigmoids(margins: DataFrame) -> DataFrame:
     The fit minimises cross-entropy against targets drawn in from 0 and 1, so separable margins still have a
     finite answer. The slope is 0 if a model's margins, or its labels, are all equal.
     """
-    known = margins.select("model", "label", "margin").dropna()
+    known = materialize(margins.select("model", "label", "margin").dropna())
     summaries = known.groupBy("model").agg(
         F.expr("count_if(label = 1) AS n_positive"),
         F.expr("count_if(label = 0) AS n_negative"),
@@ -35,6 +36,7 @@ def fit_sigmoids(margins: DataFrame) -> DataFrame:
     fitted = [small_table(margins.sparkSession, [], SIGMOID_SCHEMA)]
     while batch := list(islice(remaining, MODELS_PER_BATCH)):
         fitted.append(small_table(margins.sparkSession, _fit_batch(known, batch), SIGMOID_SCHEMA))
+    release(known)
     return reduce(DataFrame.union, fitted)
 
 

@@ -39,9 +39,7 @@ BOOSTING_GRID = {
     "min_leaf": (5, 10, 15, 20),
 }
 BOOSTING_TIE_BREAKS = ("rate", "depth", "min_leaf", "trees")
-
-# Deep trees spend their time on bins rather than rows, so the search uses MLlib's customary 32.
-BOOSTING_GRID_BASE = BoostedTrees(max_bins=32)
+BOOSTING_GRID_BASE = CLASSIFIERS["gbm"]
 
 
 def named(*names: str) -> dict[str, Classifier]:

@@ -1,25 +1,25 @@
-"""A division of feature space into the cells around k-means centres, for deciding where a search must look."""
+"""A division of feature space into the cells around k-means centres, for deciding where a search should look."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 
 from wardrisk.estimators import Saved
 from wardrisk.models.base import TrainingSet
 from wardrisk.models.numerics import row_slices, squared_distances
-from wardrisk.operators.blocks import Block, Blocks, Summary
+from wardrisk.operators.blocks import Summary
+from wardrisk.operators.parcels import hash_keys
 
-# The centres travel with every task, so their number is bounded. Beyond it, cells grow.
-MIN_CELLS, MAX_CELLS = 8, 4_096
 KMEANS_PASSES = 4
 
 
 @dataclass(frozen=True)
 class Cells(Saved):
-    """A row belongs to the cell of its nearest centre. ``sizes`` counts the training rows of each."""
+    """A row belongs to the cell of its nearest centre. ``sizes`` counts the rows of each."""
 
     centres: np.ndarray
     sizes: np.ndarray
@@ -27,56 +27,42 @@ class Cells(Saved):
     @classmethod
     def fit(cls, data: TrainingSet, n_cells: int, seed: int) -> Cells:
         """A few Lloyd passes from rows drawn by key. Unlike MLlib's, the result does not depend on partitioning."""
-        centres = np.unique(data.draw(min(max(n_cells, MIN_CELLS), MAX_CELLS), seed), axis=0)
-        for _ in range(KMEANS_PASSES if len(centres) > 1 else 0):
-            sizes, sums = data.blocks.total(partial(_cell_sums, centres=centres)).values()
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        sizes, _ = data.blocks.total(partial(_cell_sums, centres=centres)).values()
-        return cls(centres, sizes)
+
+        def sums(centres: np.ndarray) -> Summary:
+            return data.blocks.total(lambda block: _cell_sums(block["x"], centres))
+
+        return cls._refine(data.draw(n_cells, seed), sums)
+
+    @classmethod
+    def of(cls, x: np.ndarray, keys: np.ndarray, n_cells: int) -> Cells:
+        """The same for the rows that one task holds."""
+        return cls._refine(x[np.argsort(hash_keys(keys))[:n_cells]], partial(_cell_sums, x))
 
     def homes(self, x: np.ndarray) -> np.ndarray:
         return _nearest_centre(x, self.centres)
 
+    def ranks(self, x: np.ndarray) -> np.ndarray:
+        """Rows by cells: how many cells are nearer to the row."""
+        return self._nearest_first(x).argsort(axis=1)
+
     def nearest(self, x: np.ndarray, n_cells: int, min_members: int) -> np.ndarray:
         """Rows by cells: each row's ``n_cells`` nearest cells, and as many more as hold ``min_members``."""
-        order = np.argsort(squared_distances(x, self.centres), axis=1, kind="stable")
+        order = self._nearest_first(x)
         held_by_nearer = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         chosen = np.zeros(order.shape, bool)
         np.put_along_axis(chosen, order, (np.arange(order.shape[1]) < n_cells) | (held_by_nearer < min_members), axis=1)
         return chosen & (self.sizes > 0)
 
-    def within_reach(self, x: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Rows by cells: whether the cell may have a member within the row's radius.
-
-        Members of a cell lie beyond the plane halfway between its centre and the row's nearest centre, so the
-        distance to that plane is a lower bound. Doubt from floating-point error counts as within reach.
-        """
-        to_centres = squared_distances(x, self.centres)
-        between_centres = np.sqrt(squared_distances(self.centres[to_centres.argmin(axis=1)], self.centres))
-        excess = to_centres - to_centres.min(axis=1, keepdims=True)
-        doubt = 1e-6 * (1 + to_centres + (np.square(x).sum(axis=1) + np.square(radii))[:, None])
-        return (excess <= 2 * radii[:, None] * between_centres + doubt) & (self.sizes > 0)
+    def _nearest_first(self, x: np.ndarray) -> np.ndarray:
+        return np.argsort(squared_distances(x, self.centres), axis=1, kind="stable")
 
-    def needed_for(self, members: Blocks, trials: np.ndarray, k: int, recall: float) -> int:
-        """How many nearest cells hold the share ``recall`` of the trial queries' true k nearest members."""
-
-        def keep_nearest(*candidates: Summary) -> Summary:
-            """Both entries of a candidate are trials by any number of members."""
-            joined = {name: np.hstack([each[name] for each in candidates]) for name in ("distances", "cells")}
-            best = np.argpartition(joined["distances"], min(k, joined["distances"].shape[1]) - 1, axis=1)[:, :k]
-            return {name: np.take_along_axis(values, best, axis=1) for name, values in joined.items()}
-
-        def nearest_among(x: np.ndarray) -> Summary:
-            distances = squared_distances(trials, x)
-            return keep_nearest({"distances": distances, "cells": np.broadcast_to(self.homes(x), distances.shape)})
-
-        def nearest_in_block(block: Block) -> Summary:
-            slices = row_slices(len(block["x"]), len(trials))
-            return reduce(keep_nearest, (nearest_among(block["x"][rows]) for rows in slices))
-
-        neighbor_cells = members.total(nearest_in_block, keep_nearest)["cells"]
-        cell_ranks = squared_distances(trials, self.centres).argsort(axis=1, kind="stable").argsort(axis=1)
-        return 1 + int(np.quantile(np.take_along_axis(cell_ranks, neighbor_cells, axis=1), recall, method="higher"))
+    @classmethod
+    def _refine(cls, drawn: np.ndarray, cell_sums: Callable[[np.ndarray], Summary]) -> Cells:
+        centres = np.unique(drawn, axis=0)
+        for _ in range(KMEANS_PASSES if len(centres) > 1 else 0):
+            sizes, sums = cell_sums(centres).values()
+            centres = sums[sizes > 0] / sizes[sizes > 0, None]
+        return cls(centres, cell_sums(centres)["sizes"])
 
 
 def _nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -84,7 +70,7 @@ def _nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(x[rows], centres).argmin(axis=1) for rows in slices])
 
 
-def _cell_sums(block: Block, centres: np.ndarray) -> Summary:
-    homes = _nearest_centre(block["x"], centres)
-    sums = np.column_stack([np.bincount(homes, values, len(centres)) for values in block["x"].T])
+def _cell_sums(x: np.ndarray, centres: np.ndarray) -> Summary:
+    homes = _nearest_centre(x, centres)
+    sums = np.column_stack([np.bincount(homes, values, len(centres)) for values in x.T])
     return {"sizes": np.bincount(homes, minlength=len(centres)), "sums": sums}

@@ -1,14 +1,18 @@
 """A random forest of fully grown trees, trained and kept on the cluster.
 
 Such trees have about as many nodes as there are rows, which rules out MLlib's forest: it holds every node in one
-process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node has
-few enough rows, they are shuffled to one task, which finishes that branch (Panda et al., 2009). The branches stay
-in a table, and rows are scored by sending them down the tops and grouping them with the branch that they reach.
+process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node has so
+few rows that they take less room than its tallies, a task finishes that branch (Panda et al., 2009). Branches that
+hold much the same rows are finished by the same task, which gets each of those rows once. The branches stay in a table.
+
+A row's count in a tree's sample is a hash of its key, and a node's candidate features are a hash of its path from the
+root. The forest is therefore the same wherever its nodes are split, and however the rows are divided.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,30 +20,38 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.estimators import Saved
-from wardrisk.functions.sql_text import quoted
-from wardrisk.models.base import Classifier, RiskModel, TrainingSet
+from wardrisk.models.base import Classifier, TrainingSet
+from wardrisk.models.forest_model import ForestModel, TreeTop
 from wardrisk.models.gini_trees import NODE_SPLIT, GiniTreeGrowth, Tally, best_splits, codes_per_node, count_classes
-from wardrisk.models.trees import MAX_BINS, Binning, Tree, TreeModel
-from wardrisk.operators.blocks import Block, Blocks, Summary
-from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
-from wardrisk.sources.tables import small_table
+from wardrisk.models.trees import MAX_BINS, Binning
+from wardrisk.operators.blocks import Block, Blocks
+from wardrisk.operators.parcels import hash_keys, unpack
 from wardrisk.workspace import materialize
 
-# The most rows that one task scores against one branch; a branch that more rows reach is copied.
-SCORING_ROWS = 262_144
+# A node's tally has about this many entries, so nodes with more rows are split from tallies. In a large table a
+# task holds few rows of each node, which sets a limit of about so many branches per tree.
+TALLY_ROWS = 4_096
+BRANCHES_PER_TREE = 256
+NODES_PER_CHOICE = 64
+
+# Small forests are still spread over about this many tasks.
+MIN_TASKS = 16
+
+# The chances that a Poisson draw with mean 1 is at most 0, 1, 2 and so on.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
-VOTE_SCHEMA = "key bigint, vote double"
+# One sampled row of a branch: its place among the rows of its parcel, and its count in the tree's sample.
+_MEMBER = np.dtype([("row", "<u4"), ("copies", "u1")])
+_BRANCH = np.dtype([("tree", "<i4"), ("node", "<i4"), ("members", "<i4")])
 
 
 @dataclass(eq=False)
 class RandomForest(Classifier):
     """Each tree sees a Poisson bootstrap sample and splits by Gini impurity among the root of the feature count.
 
-    ``branch_rows`` is the most rows that one task holds while finishing a branch.
+    ``branch_rows`` is the most rows that one task holds while finishing branches. It does not affect the model.
     """
 
     trees: int = 100
@@ -48,195 +60,141 @@ class RandomForest(Classifier):
     branch_rows: int = 1_000_000
     seed: int = 42
 
-    def fit_on(self, data: TrainingSet) -> RiskModel:
-        binning = Binning.fit(data.blocks, self.max_bins)
+    def fit_on(self, data: TrainingSet) -> ForestModel:
+        binning, n_rows = Binning.fit(data.blocks, self.max_bins), data.blocks.n_rows
         plan = _Plan(self.seed, len(data.features), max(1, math.isqrt(len(data.features))), self.max_depth)
 
         def prepare(block: Block) -> Block:
-            return {"bins": binning.apply(block["x"]), "y": block["y"].astype(np.uint8), "key": block["key"][:1]}
+            return {"bins": binning.apply(block["x"]), "y": block["y"].astype(np.uint8), "key": block["key"]}
 
         with data.blocks.derive(prepare) as blocks:
-            growths = _grow_tops(blocks, plan, self.trees, self.branch_rows)
-            tops = [TreeTop.of(number, growth) for number, growth in growths.items()]
-            address_rows = partial(_branch_rows, plan=plan, tops=tops)
-            parcels = blocks.to_frame(address_rows, "tree int, node int, depth int, rows binary")
-            grown = parcels.groupBy("tree", "node", "depth").applyInArrow(
-                lambda rows: _grow_branch(rows, plan), "tree int, node int, branch binary, decrease array<double>"
+            largest_branch = min(self.branch_rows, max(TALLY_ROWS, n_rows // BRANCHES_PER_TREE))
+            growths = _grow_tops(blocks, plan, self.trees, largest_branch)
+            tasks = _assign_branches(growths, min(self.branch_rows, n_rows * self.trees // MIN_TASKS))
+            address = partial(_branch_rows, plan=plan, growths=growths, tasks=tasks)
+            parcels = blocks.to_frame(address, "task int, rows binary, branches binary, members binary")
+            grown = parcels.repartitionById(max(len(tasks), 1), "task").groupBy("task").applyInArrow(
+                lambda rows: _grow_branches(rows, plan, growths),
+                "tree int, node int, branch binary, n_bytes bigint, decrease array<double>",
             )
             branches = materialize(grown)
+        tops = [TreeTop(number, each.tree, np.array(list(each.set_aside), int)) for number, each in growths.items()]
         decrease = sum(growth.decrease for growth in growths.values())
         return ForestModel(data.features, binning, data.roles.key, tops, branches, decrease)
 
 
-@dataclass(frozen=True)
-class TreeTop(Saved):
-    """The top of tree ``number``. A leaf whose ``branch_depth`` is not 0 continues in the table of branches."""
-
-    number: int
-    tree: Tree
-    branch_depth: np.ndarray
-
-    @classmethod
-    def of(cls, number: int, growth: GiniTreeGrowth) -> TreeTop:
-        branch_depth = np.zeros(len(growth.tree), np.int32)
-        branch_depth[list(growth.set_aside)] = list(growth.set_aside.values())
-        return cls(number, growth.tree, branch_depth)
-
-
-@dataclass(eq=False)
-class ForestModel(TreeModel):
-    """The probability is the mean over the trees of the leaf's share of positives."""
-
-    key: str
-    tops: list[TreeTop]
-    branches: DataFrame
-    top_decrease: np.ndarray
-
-    def _impurity_decrease(self) -> np.ndarray:
-        decrease = self.top_decrease.copy()
-        for feature, total in self.branches.select(F.posexplode("decrease")).groupBy("pos").sum("col").collect():
-            decrease[feature] += total
-        return decrease
-
-    def _add_probability(self, df: DataFrame) -> DataFrame:
-        binning = self.binning
-        with Blocks.of(df, self.key, self.features) as blocks:
-            if blocks.n_rows == 0:
-                return df.withColumn("probability", F.lit(0.0))
-            blocks.update(lambda block: {"bins": binning.apply(block["x"]), "key": block["key"]})
-            votes = self._branch_votes(blocks).union(blocks.to_frame(partial(_top_votes, tops=self.tops), VOTE_SCHEMA))
-            mean_vote = (F.sum("vote") / len(self.tops)).alias("probability")
-            scores = materialize(votes.groupBy(F.col("key").alias(self.key)).agg(mean_vote))
-        return df.join(scores, self.key).select(*map(quoted, df.columns), "probability")
-
-    def _branch_votes(self, blocks: Blocks) -> DataFrame:
-        """The votes of the trees in which a row reaches a branch. A crowded branch is copied for each share."""
-        tops, width = self.tops, len(self.features)
-
-        def count_arrivals(block: Block) -> Summary:
-            bins = block["bins"]
-            return {str(top.number): np.bincount(top.tree.locate(bins), minlength=len(top.tree)) for top in tops}
-
-        n_shares = [shares_needed(arrivals, SCORING_ROWS) for arrivals in blocks.total(count_arrivals).values()]
-        addresses = [
-            (top.number, int(node), share)
-            for top, counts in zip(tops, n_shares)
-            for node in np.flatnonzero(top.branch_depth)
-            for share in range(counts[node])
-        ]
-        shares = small_table(blocks.df.sparkSession, addresses, "tree int, node int, share int")
-        copies = self.branches.drop("decrease").join(shares, ["tree", "node"])
-        arriving = blocks.to_frame(
-            partial(_arriving_rows, tops=tops, n_shares=n_shares),
-            "tree int, node int, share int, keys binary, bins binary",
-        )
-        meetings = arriving.groupBy(*shares.columns).cogroup(copies.groupBy(*shares.columns))
-        return meetings.applyInArrow(lambda rows, branch: _vote(rows, branch, width), VOTE_SCHEMA)
-
-
 @dataclass(frozen=True)
 class _Plan:
-    """The settings that tasks need. Every random choice is seeded by what it is for, so retries repeat it."""
+    """The settings that tasks need."""
 
     seed: int
     n_features: int
     n_candidates: int
     max_depth: int
 
-    def bootstrap(self, block: Block, tree: int) -> np.ndarray:
-        """How many times each row of a block is in a tree's sample."""
-        rng = np.random.default_rng([self.seed, 0, tree, int(block["key"][0]) % 2**64])
-        return rng.poisson(1, len(block["y"])).astype(np.uint8)
+    def bootstrap(self, keys: np.ndarray, tree: int) -> np.ndarray:
+        """How many times each row is in a tree's sample."""
+        draws = hash_keys(hash_keys(keys) ^ ~self.root_path(tree)) / 2.0**64
+        return np.searchsorted(_POISSON, draws).astype(np.uint8)
+
+    def root_path(self, tree: int) -> np.uint64:
+        return hash_keys(hash_keys(np.array([self.seed])) + np.uint64(tree))[0]
 
-    def growth(self, tree: int, node: int, depth: int, set_aside_rows: int) -> GiniTreeGrowth:
-        rng = np.random.default_rng([self.seed, 1, tree, node])
-        return GiniTreeGrowth(rng, self.n_features, self.n_candidates, self.max_depth - depth, set_aside_rows)
+    def growth(self, path: np.uint64, depth: int, set_aside_rows: int) -> GiniTreeGrowth:
+        return GiniTreeGrowth(path, self.n_features, self.n_candidates, self.max_depth - depth, set_aside_rows)
 
 
 def _grow_tops(blocks: Blocks, plan: _Plan, n_trees: int, branch_rows: int) -> dict[int, GiniTreeGrowth]:
-    """Split all trees level by level until no node is too large for a task.
+    """Split all trees level by level until no node is larger than a branch.
 
     Spark adds up the blocks' tallies and chooses each node's split; only the splits are collected. A tree whose
     sample is empty, as can happen with a handful of rows, is left out.
     """
+    codes_per_choice = NODES_PER_CHOICE * codes_per_node(plan.n_candidates)
 
     def choose(tally: pa.Table) -> pa.Table:
         tally = tally.sort_by("code")
-        split = best_splits(Tally(tally["code"].to_numpy(), tally["rows"].to_numpy()), plan.n_candidates)
-        return tally.select(["tree", "place"]).slice(0, 1).append_column("split", [[split.tobytes()]])
+        splits = best_splits(Tally(tally["code"].to_numpy(), tally["rows"].to_numpy()), plan.n_candidates)
+        return tally.select(["tree", "choice"]).slice(0, 1).append_column("splits", [[splits.tobytes()]])
+
+    def count(block: Block, growing: Mapping[int, GiniTreeGrowth]) -> Iterator[dict]:
+        bins, labels = block["bins"], block["y"]
+        for number, growth in growing.items():
+            places = growth.tree.places_among(growth.open, growth.tree.locate(bins))
+            copies = plan.bootstrap(block["key"], number)
+            if len(rows := np.flatnonzero((copies > 0) & (places >= 0))):
+                tally = count_classes(bins[rows], labels[rows], copies[rows], places[rows], growth.candidates)
+                choice, code = np.divmod(tally.codes, codes_per_choice)
+                yield {"tree": np.full(len(code), number), "choice": choice, "code": code, "rows": tally.counts}
 
     sampled: dict[int, GiniTreeGrowth] = {}
-    growing = {number: plan.growth(number, 0, 0, branch_rows) for number in range(n_trees)}
+    growing = {number: plan.growth(plan.root_path(number), 0, branch_rows) for number in range(n_trees)}
     while growing:
-        count = partial(_top_tallies, plan=plan, growing=growing)
-        tallies = blocks.to_frame(count, "tree int, place int, code bigint, rows bigint")
-        totals = tallies.groupBy("tree", "place", "code").agg(F.sum("rows").alias("rows"))
-        splits = totals.groupBy("tree", "place").applyInArrow(choose, "tree int, place int, split binary")
-        for number, nodes in groupby(sorted(splits.collect()), lambda node: node.tree):
-            growing[number].absorb(np.frombuffer(b"".join(node.split for node in nodes), NODE_SPLIT))
+        tallies = blocks.to_frame(partial(count, growing=growing), "tree int, choice int, code bigint, rows bigint")
+        totals = tallies.groupBy("tree", "choice", "code").agg(F.sum("rows").alias("rows"))
+        chosen = totals.groupBy("tree", "choice").applyInArrow(choose, "tree int, choice int, splits binary")
+        for number, choices in groupby(sorted(chosen.collect()), lambda choice: choice.tree):
+            growing[number].absorb(np.frombuffer(b"".join(choice.splits for choice in choices), NODE_SPLIT))
             sampled[number] = growing[number]
         growing = {number: growth for number, growth in sampled.items() if len(growth.open)}
     return sampled
 
 
-def _top_tallies(block: Block, plan: _Plan, growing: Mapping[int, GiniTreeGrowth]) -> Iterator[dict]:
-    bins, labels = block["bins"], block["y"]
-    for number, growth in growing.items():
-        copies, places = plan.bootstrap(block, number), growth.tree.places_among(growth.open, growth.tree.locate(bins))
-        rows = np.flatnonzero((copies > 0) & (places >= 0))
-        if len(rows):
-            tally = count_classes(bins[rows], labels[rows], copies[rows], places[rows], growth.candidates)
-            place, code = np.divmod(tally.codes, codes_per_node(plan.n_candidates))
-            yield {"tree": np.full(len(code), number), "place": place, "code": code, "rows": tally.counts}
-
-
-def _branch_rows(block: Block, plan: _Plan, tops: Sequence[TreeTop]) -> Iterator[dict]:
-    """Each tree's sampled rows, as bins followed by label and copies, addressed to the branch that they reach."""
-    for top in tops:
-        copies, nodes = plan.bootstrap(block, top.number), top.tree.locate(block["bins"])
-        sent = (copies > 0) & (top.branch_depth[nodes] > 0)
-        address = {"tree": top.number, "node": nodes[sent], "depth": top.branch_depth[nodes[sent]]}
-        yield pack_groups(address, rows=np.column_stack([block["bins"], block["y"], copies])[sent])
-
-
-def _grow_branch(parcels: pa.Table, plan: _Plan) -> pa.Table:
-    tree, node, depth = (parcels[name][0].as_py() for name in ("tree", "node", "depth"))
-    rows = unpack(parcels["rows"], np.uint8, plan.n_features + 2)
-    growth = plan.growth(tree, node, depth, set_aside_rows=0)
-    nodes = np.zeros(len(rows), np.intp)
-    while len(growth.open):
-        places = growth.tree.places_among(growth.open, nodes)
-        still_open = np.flatnonzero(places >= 0)
-        rows, nodes, places = rows.take(still_open, axis=0), nodes[still_open], places[still_open]
-        tally = count_classes(rows, rows[:, -2], rows[:, -1], places, growth.candidates)
-        growth.absorb(best_splits(tally, plan.n_candidates))
-        nodes = growth.tree.descend(rows, nodes)
-    address = parcels.select(["tree", "node"]).slice(0, 1)
-    return address.append_column("branch", [[growth.tree.to_bytes()]]).append_column("decrease", [[growth.decrease]])
-
-
-def _arriving_rows(block: Block, tops: Sequence[TreeTop], n_shares: Sequence[np.ndarray]) -> Iterator[dict]:
-    for top, counts in zip(tops, n_shares):
-        nodes = top.tree.locate(block["bins"])
-        sent = top.branch_depth[nodes] > 0
-        keys = block["key"][sent]
-        address = {"tree": top.number, "node": nodes[sent], "share": deal(keys, counts[nodes[sent]])}
-        yield pack_groups(address, keys=keys, bins=block["bins"][sent])
-
-
-def _vote(parcels: pa.Table, branch: pa.Table, width: int) -> pa.Table:
-    shares = Tree.from_bytes(branch["branch"][0].as_py()).predict(unpack(parcels["bins"], np.uint8, width))
-    return pa.table({"key": unpack(parcels["keys"], np.int64), "vote": _exactly_summable(shares)})
-
-
-def _top_votes(block: Block, tops: Sequence[TreeTop]) -> Iterator[dict]:
-    """The votes of the trees in which a row ends at a leaf of the top."""
-    votes = np.zeros(len(block["key"]))
-    for top in tops:
-        votes += np.where(top.branch_depth > 0, 0, _exactly_summable(top.tree.value))[top.tree.locate(block["bins"])]
-    yield {"key": block["key"], "vote": votes}
-
-
-def _exactly_summable(shares: np.ndarray) -> np.ndarray:
-    """Shares on a binary grid, so that their sum does not depend on the order in which votes arrive."""
-    return np.rint(shares * 2.0**36) / 2.0**36
+def _assign_branches(growths: Mapping[int, GiniTreeGrowth], task_rows: int) -> list[list[tuple[int, int]]]:
+    """For each task its (tree, node) pairs. Branches that were reached by the same turns come together."""
+    branches = sorted(
+        (growth.tree.turns_to(node), number, node, branch.n_rows)
+        for number, growth in growths.items()
+        for node, branch in growth.set_aside.items()
+    )
+    tasks, room = [], 0
+    for _, number, node, n_rows in branches:
+        if n_rows > room:
+            tasks.append([])
+            room = task_rows
+        tasks[-1].append((number, node))
+        room -= n_rows
+    return tasks
+
+
+def _branch_rows(
+    block: Block, plan: _Plan, growths: Mapping[int, GiniTreeGrowth], tasks: Sequence[Sequence[tuple[int, int]]]
+) -> Iterator[dict]:
+    """A parcel for each task: the bins and label of every row that it needs, and its branches' members."""
+    members = {}
+    for number, growth in growths.items():
+        copies, nodes = plan.bootstrap(block["key"], number), growth.tree.locate(block["bins"])
+        rows = np.flatnonzero(copies)
+        rows = rows[np.argsort(nodes[rows], kind="stable")]
+        reached, starts = np.unique(nodes[rows], return_index=True)
+        sampled = np.split(np.asarray(np.rec.fromarrays([rows, copies[rows]], _MEMBER)), starts[1:])
+        members |= {(number, node): each for node, each in zip(reached.tolist(), sampled)}
+
+    labelled = np.column_stack([block["bins"], block["y"]])
+    for task, assigned in enumerate(tasks):
+        if present := [branch for branch in assigned if branch in members]:
+            listed = np.concatenate([members[branch] for branch in present])
+            rows, listed["row"] = np.unique(listed["row"], return_inverse=True)
+            branches = np.array([(*branch, len(members[branch])) for branch in present], _BRANCH)
+            contents = {"rows": labelled[rows], "branches": branches, "members": listed}
+            yield {"task": [task]} | {name: [values.tobytes()] for name, values in contents.items()}
+
+
+def _grow_branches(parcels: pa.Table, plan: _Plan, growths: Mapping[int, GiniTreeGrowth]) -> pa.Table:
+    labelled, members, first_row = unpack(parcels["rows"], np.uint8, plan.n_features + 1), defaultdict(list), 0
+    for parcel in parcels.to_pylist():
+        branches, listed = np.frombuffer(parcel["branches"], _BRANCH), np.frombuffer(parcel["members"], _MEMBER).copy()
+        listed["row"] += first_row
+        first_row += len(parcel["rows"]) // labelled.shape[1]
+        for (tree, node, _), own in zip(branches.tolist(), np.split(listed, np.cumsum(branches["members"]))):
+            members[tree, node].append(own)
+
+    grown = []
+    for (tree, node), parts in members.items():
+        sampled, branch = np.concatenate(parts), growths[tree].set_aside[node]
+        grown.append(plan.growth(branch.path, branch.depth, set_aside_rows=0))
+        grown[-1].finish(np.column_stack([labelled[sampled["row"]], sampled["copies"]]))
+    trees, nodes = np.array(list(members), np.int32).T
+    encoded = [growth.tree.to_bytes() for growth in grown]
+    contents = {"branch": encoded, "n_bytes": list(map(len, encoded)), "decrease": [each.decrease for each in grown]}
+    return pa.table({"tree": trees, "node": nodes} | contents)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wardrisk.models.trees import Tree
+from wardrisk.operators.parcels import hash_keys
 
 # A code holds, from its lowest bit up: the class, the bin, and the node and candidate together.
 _BIN_SHIFT, _CANDIDATE_SHIFT = 1, 9
@@ -26,6 +27,14 @@ class Tally(NamedTuple):
     counts: np.ndarray
 
 
+class Branch(NamedTuple):
+    """A node that is left to be grown elsewhere."""
+
+    depth: int
+    path: np.uint64
+    n_rows: float
+
+
 def codes_per_node(n_candidates: int) -> int:
     """A code divided by this is its node's place; the remainder is its code in a tally of that node alone."""
     return n_candidates << _CANDIDATE_SHIFT
@@ -49,21 +58,21 @@ class GiniTreeGrowth:
 
     Nodes are split until they are pure, ``max_depth`` deep or made of equal rows. One whose candidates are all
     constant tries further features. A child with at most ``set_aside_rows`` rows is not opened but listed in
-    ``set_aside`` with its depth, to be grown elsewhere.
+    ``set_aside``. A node's candidates follow from its path, a hash of the root's and of the turns that lead to it.
     """
 
     def __init__(
-        self, rng: np.random.Generator, n_features: int, n_candidates: int, max_depth: int, set_aside_rows: int = 0
+        self, path: np.uint64, n_features: int, n_candidates: int, max_depth: int, set_aside_rows: int = 0
     ) -> None:
         self.tree = Tree.leaf()
         self.open = np.zeros(1, np.intp)
-        self.set_aside: dict[int, int] = {}
+        self.set_aside: dict[int, Branch] = {}
         self.decrease = np.zeros(n_features)
-        self._rng = rng
+        self._paths = np.array([path], np.uint64)
         self._n_candidates = n_candidates
         self._max_depth = max_depth
         self._set_aside_rows = set_aside_rows
-        self._feature_orders = self._shuffled_features(1)
+        self._feature_orders = self._shuffled_features(self._paths)
         self._n_tried = np.zeros(1, np.intp)
         self._depths = np.zeros(1, np.intp)
 
@@ -86,20 +95,33 @@ class GiniTreeGrowth:
         depths = self._depths[places].repeat(2) + 1
         unfinished = (positives > 0) & (positives < rows) & (depths < self._max_depth)
         small = rows <= self._set_aside_rows
-        self.set_aside.update(zip(children[unfinished & small].tolist(), depths[unfinished & small].tolist()))
-        opened = unfinished & ~small
+        paths = hash_keys(np.column_stack([self._paths[places], ~self._paths[places]]).ravel())
+        aside, opened = unfinished & small, unfinished & ~small
+        self.set_aside.update(zip(children[aside].tolist(), map(Branch, depths[aside], paths[aside], rows[aside])))
 
         n_tried = self._n_tried + self._n_candidates
         retried = _is_mixed(totals) & (n_tried < len(self.decrease))
         retried[places] = False
         further_features = np.roll(self._feature_orders[retried], -self._n_candidates, axis=1)
         self.open = np.concatenate([self.open[retried], children[opened]])
-        self._feature_orders = np.concatenate([further_features, self._shuffled_features(opened.sum())])
+        self._feature_orders = np.concatenate([further_features, self._shuffled_features(paths[opened])])
+        self._paths = np.concatenate([self._paths[retried], paths[opened]])
         self._n_tried = np.concatenate([n_tried[retried], np.zeros(opened.sum(), np.intp)])
         self._depths = np.concatenate([self._depths[retried], depths[opened]])
 
-    def _shuffled_features(self, n_nodes: int) -> np.ndarray:
-        return self._rng.permuted(np.tile(np.arange(len(self.decrease)), (n_nodes, 1)), axis=1)
+    def finish(self, rows: np.ndarray) -> None:
+        """Grow to the end from rows that are all at hand, each as its bins followed by its label and its copies."""
+        nodes = np.zeros(len(rows), np.intp)
+        while len(self.open):
+            places = self.tree.places_among(self.open, nodes)
+            still_open = np.flatnonzero(places >= 0)
+            rows, nodes, places = rows.take(still_open, axis=0), nodes[still_open], places[still_open]
+            tally = count_classes(rows, rows[:, -2], rows[:, -1], places, self.candidates)
+            self.absorb(best_splits(tally, self._n_candidates))
+            nodes = self.tree.descend(rows, nodes)
+
+    def _shuffled_features(self, paths: np.ndarray) -> np.ndarray:
+        return np.argsort(hash_keys(paths[:, None] + np.arange(1, len(self.decrease) + 1, dtype=np.uint64)), axis=1)
 
 
 def best_splits(tally: Tally, n_candidates: int) -> np.ndarray:

@@ -10,7 +10,7 @@ The root of a tree is node 1, and the children of node n are 2n and 2n + 1.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -127,23 +127,31 @@ class Growth:
         self._parents: np.ndarray | None = None
         self._start_sums = np.zeros((len(rules.depth), 3))
 
-    def absorb(self, found: np.ndarray) -> None:
-        """Split the open nodes, and choose what to ask for next."""
-        below = self._cumulate(found)
-        if self._parents is None:
-            self._start_sums[self.open.tree, : len(below)] = below[:, :, -1].T
-        else:
-            below = np.concatenate([below, self._parents - below], axis=1)
-        chosen, splits = self._best_splits(below)
-        self.splits = np.concatenate([self.splits, splits])
-        self.level += 1
-
-        trees, sizes = splits["tree"], splits["sums"][:, :, ROWS]
-        goes_on = (sizes.max(axis=1) >= 2 * self.rules.min_leaf[trees]) & (self.level < self.rules.depth[trees])
-        self.wanted = Nodes(trees, 2 * splits["node"] + sizes.argmin(axis=1), sizes.min(axis=1)).take(goes_on)
-        siblings = Nodes(self.wanted.tree, self.wanted.node ^ 1, sizes.max(axis=1)[goes_on])
+    def absorb(self, parts: Iterable[np.ndarray]) -> None:
+        """Split the open nodes and choose what to ask for next. The histograms may come in consecutive parts."""
+        splits, parents, start = [], [], 0
+        for found in parts:
+            below, places = self._cumulate(found), np.arange(start, start + found.shape[1])
+            if self._parents is None:
+                self._start_sums[self.open.tree[places], : len(below)] = below[:, :, -1].T
+                sides = [(places, below)]
+            else:
+                siblings = self._parents[:, start : start + len(places)]
+                siblings -= below
+                sides = [(places, below), (places + len(self.wanted.tree), siblings)]
+            for side, sums in sides:
+                chosen, made = self._best_splits(sums, self.open.take(side))
+                splits.append(made)
+                parents.append(sums.take(chosen[self._goes_on(made)], axis=1))
+            start += len(places)
+
+        self.splits, self._parents = np.concatenate([self.splits, *splits]), np.concatenate(parents, axis=1)
+        going_on = np.concatenate([made[self._goes_on(made)] for made in splits])
+        sizes = going_on["sums"][:, :, ROWS]
+        self.wanted = Nodes(going_on["tree"], 2 * going_on["node"] + sizes.argmin(axis=1), sizes.min(axis=1))
+        siblings = Nodes(self.wanted.tree, self.wanted.node ^ 1, sizes.max(axis=1))
         self.open = Nodes(*map(np.concatenate, zip(self.wanted, siblings)))
-        self._parents = below.take(chosen[goes_on], axis=1)
+        self.level += 1
 
     def route_to(self, nodes: Nodes) -> FullTrees:
         """The trees so far, predicting the position in ``nodes`` of the node that a row has reached, or -1."""
@@ -178,9 +186,14 @@ class Growth:
         found[:, :, self.offsets[1:-1]] -= total
         return np.cumsum(found, axis=2, out=found)
 
-    def _best_splits(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the open nodes that gain from an allowed split, and the best split of each."""
-        trees = self.open.tree
+    def _goes_on(self, splits: np.ndarray) -> np.ndarray:
+        """Whether a child of each of this level's splits may be split in turn."""
+        trees, larger = splits["tree"], splits["sums"][:, :, ROWS].max(axis=1)
+        return (larger >= 2 * self.rules.min_leaf[trees]) & (self.level + 1 < self.rules.depth[trees])
+
+    def _best_splits(self, below: np.ndarray, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the nodes that gain from an allowed split, and the best split of each."""
+        trees = nodes.tree
         cells, gains = np.zeros(len(trees), np.intp), np.zeros(len(trees))
         large = np.flatnonzero(below[ROWS, :, -1] >= 2 * self.rules.min_leaf[trees])
         for some in np.array_split(large, 1 + len(large) * below.shape[2] // CACHED_CELLS):
@@ -190,7 +203,7 @@ class Growth:
         cells, left = cells[chosen], below[:, chosen, cells[chosen]].T
 
         splits = np.zeros(len(chosen), SPLIT)
-        splits["tree"], splits["node"], splits["gain"] = trees[chosen], self.open.node[chosen], gains[chosen]
+        splits["tree"], splits["node"], splits["gain"] = trees[chosen], nodes.node[chosen], gains[chosen]
         splits["feature"] = np.searchsorted(self.offsets, cells, side="right") - 1
         splits["threshold"] = cells - self.offsets[splits["feature"]]
         splits["sums"][:, :, : len(below)] = np.stack([left, below[:, chosen, -1].T - left], axis=1)

@@ -1,174 +1,142 @@
-"""Nearest-neighbour search, exact or approximate, and the classifier built on it.
+"""Exact nearest neighbours, and the classifier built on them.
 
-Training rows are divided into the cells of a k-means clustering, and a query is sent only to the cells that can
-matter. The approximate search visits the nearest few. The exact search first finds neighbours in the query's own
-cell, then visits every cell whose border is closer than the farthest of them.
-
-Queries and members meet in tiles of bounded size: a crowded cell is split into parts, and its visitors into
-shares. A tile returns only its best k per query, never its pairs.
+Among dozens of features nearly all distances are alike, and no bound rules out a useful share of the pairs. So there
+is no index. Members are dealt into parts and queries into shares, each part meets each share in a tile of bounded
+size, and a tile returns only its best k per query. ``near_neighbors`` does less work, at the price of exactness.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardrisk.estimators import Saved, require_features
 from wardrisk.functions.sql_text import quoted
-from wardrisk.models.base import Classifier, RiskModel, TrainingSet, draw_rows
-from wardrisk.models.cells import Cells
+from wardrisk.models.base import Classifier, RiskModel, TrainingSet
 from wardrisk.models.numerics import row_slices
-from wardrisk.operators.blocks import Block, Blocks, Summary
-from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
-from wardrisk.sources.tables import small_table
+from wardrisk.operators.blocks import Block, Blocks
+from wardrisk.operators.parcels import deal, pack_groups, unpack
 from wardrisk.workspace import materialize
 
-# The most members and queries in one tile.
-TILE_MEMBERS = 32_768
-TILE_QUERIES = 32_768
-
-# A query's radius alone makes its shortlist, unless that would hold more than this many times k members.
-SHORTLIST = 4
+# The most members, and the most queries, in one tile. Small tables are still cut up, to keep a few cores busy.
+TILE_ROWS = 65_536
+MIN_PARTS = 3
 
-# Queries whose true neighbours decide how many cells the approximate search visits.
-TRIAL_QUERIES = 512
+# The nearest member of each of so many runs bounds the distance of a query's k-th nearest.
+SHORTLIST_RUNS = 64
 
 NEIGHBOR_SCHEMA = "key bigint, neighbor bigint, distance double, neighbor_label int"
 
-# Maps a slice of a block of queries to a matrix that says which cells each one visits.
-Route = Callable[[Block], np.ndarray]
-
-
-@dataclass(frozen=True)
-class NeighborIndex(Saved):
-    """``members`` holds the training rows in parcels, addressed by cell and part."""
-
-    features: list[str]
-    key: str
-    cells: Cells
-    members: DataFrame
-
-    @classmethod
-    def build(cls, data: TrainingSet, cell_rows: int, seed: int) -> NeighborIndex:
-        cells = Cells.fit(data, math.ceil(data.blocks.n_rows / cell_rows), seed)
-        n_parts = shares_needed(cells.sizes, TILE_MEMBERS)
 
-        def address_members(block: Block) -> Iterator[dict]:
-            homes = cells.homes(block["x"])
-            address = {"cell": homes, "part": deal(block["key"], n_parts[homes])}
-            yield pack_groups(address, keys=block["key"], labels=block["y"].astype(np.int32), vectors=block["x"])
+class Pairs(NamedTuple):
+    """Positions of queries and members, with their distances."""
 
-        schema = "cell int, part int, keys binary, labels binary, vectors binary"
-        return cls(data.features, data.roles.key, cells, materialize(data.blocks.to_frame(address_members, schema)))
+    query: np.ndarray
+    member: np.ndarray
+    distance: np.ndarray
 
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """Exactly the k nearest training rows: (key, neighbor, distance, neighbor_label, rank).
 
-        Equal distances go to the lower neighbor key.
-        """
-        cells = self.cells
-        nearby = materialize(self.probe(queries, k, n_cells=1))
-        radii = nearby.groupBy(F.col("key").alias(self.key)).agg(F.max("distance").alias("_radius"))
+@dataclass(eq=False)
+class NearestNeighbors(Classifier):
+    """The exact ``k`` nearest training rows vote equally."""
 
-        def remaining_cells(block: Block) -> np.ndarray:
-            return cells.within_reach(block["x"], block["radius"]) & ~cells.nearest(block["x"], 1, k)
+    k: int = 5
 
-        with Blocks.of(queries.join(radii, self.key), self.key, self.features, radius="_radius") as blocks:
-            farther = self._visit(blocks, remaining_cells, k)
-        return _best(nearby.drop("rank").union(farther), k)
+    def fit_on(self, data: TrainingSet) -> NeighborsModel:
+        n_parts = _parts_for(data.blocks.n_rows)
 
-    def probe(self, queries: DataFrame, k: int, n_cells: int) -> DataFrame:
-        """As ``nearest``, but among the members of each query's ``n_cells`` nearest cells, or enough to hold k."""
-        require_features(queries, self.features)
-        cells = self.cells
-        with Blocks.of(queries, self.key, self.features) as blocks:
-            return _best(self._visit(blocks, lambda block: cells.nearest(block["x"], n_cells, k), k), k)
+        def address(block: Block) -> Iterator[dict]:
+            part = {"part": deal(block["key"], n_parts)}
+            yield pack_groups(part, keys=block["key"], labels=block["y"].astype(np.int32), vectors=block["x"])
 
-    def _visit(self, queries: Blocks, route: Route, k: int) -> DataFrame:
-        """Each query's best k in every tile on its route."""
-        spark, n_cells, width = queries.df.sparkSession, len(self.cells.sizes), len(self.features)
-        if queries.n_rows == 0:
-            return small_table(spark, [], NEIGHBOR_SCHEMA)
+        members = materialize(data.blocks.to_frame(address, "part int, keys binary, labels binary, vectors binary"))
+        return NeighborsModel(data.features, data.roles.key, members, n_parts, self.k)
 
-        def count_visitors(block: Block) -> Summary:
-            return {"visitors": sum(route(part).sum(axis=0) for part in _slices(block, n_cells))}
 
-        visitors = queries.total(count_visitors)["visitors"]
-        n_shares, n_parts = shares_needed(visitors, TILE_QUERIES), shares_needed(self.cells.sizes, TILE_MEMBERS)
+@dataclass(eq=False)
+class NeighborsModel(RiskModel):
+    """Also adds ``farthest_distance``, the distance to the last of the voters."""
 
-        def address_queries(block: Block) -> Iterator[dict]:
-            for part in _slices(block, n_cells * width):
-                rows, cells = np.nonzero(route(part))
-                keys, radii = part["key"][rows], part.get("radius", np.full(len(part["key"]), np.inf))[rows]
-                address = {"cell": cells, "share": deal(keys, n_shares[cells])}
-                yield pack_groups(address, keys=keys, radii=radii, vectors=part["x"][rows])
+    key: str
+    members: DataFrame
+    n_parts: int
+    k: int
 
-        def copied(parcels: DataFrame, name: str, counts: np.ndarray) -> DataFrame:
-            """Each parcel once per part or share of its cell. There are at most MAX_CELLS counts to broadcast."""
-            copies = small_table(spark, enumerate(counts.tolist()), "cell int, copies int").where("copies > 0")
-            numbers = F.expr("explode(sequence(0, copies - 1))")
-            return parcels.join(F.broadcast(copies), "cell").withColumn(name, numbers)
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """(key, neighbor, distance, neighbor_label, rank). Equal distances go to the lower neighbor key."""
+        width, k = len(self.features), self.k
+        with Blocks.of(queries, self.key, self.features) as blocks:
+            n_shares = _parts_for(blocks.n_rows)
 
-        asking = queries.to_frame(address_queries, "cell int, share int, keys binary, radii binary, vectors binary")
-        asking, members = copied(asking, "part", n_parts), copied(self.members, "share", n_shares)
-        tiles = asking.groupBy("cell", "part", "share").cogroup(members.groupBy("cell", "part", "share"))
-        return materialize(tiles.applyInArrow(lambda left, right: _search_tile(left, right, width, k), NEIGHBOR_SCHEMA))
+            def address(block: Block) -> Iterator[dict]:
+                yield pack_groups({"share": deal(block["key"], n_shares)}, keys=block["key"], vectors=block["x"])
 
+            def tiled(parcels: DataFrame, name: str, copies: int):
+                return parcels.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS {name}").groupBy("part", "share")
 
-def approximate_neighbors(
-    data: TrainingSet, queries: DataFrame, k: int = 5, recall: float = 0.9, cell_rows: int = 256, seed: int = 42
-) -> DataFrame:
-    """k training rows per query, of which about ``recall`` are among the true k nearest; distances are exact.
+            asking = tiled(blocks.to_frame(address, "share int, keys binary, vectors binary"), "part", self.n_parts)
+            tiles = asking.cogroup(tiled(self.members, "share", n_shares))
+            found = tiles.applyInArrow(lambda left, right: search_tile(left, right, width, k), NEIGHBOR_SCHEMA)
+            return materialize(best_per_query(found, k))
 
-    The number of cells to visit is measured on the data, from the true neighbours of a few trial queries.
-    """
-    index = NeighborIndex.build(data, cell_rows, seed)
-    trials = draw_rows(queries, index.key, index.features, TRIAL_QUERIES, seed)
-    return index.probe(queries, k, index.cells.needed_for(data.blocks, trials, k, recall) if len(trials) else 1)
+    def _add_probability(self, df: DataFrame) -> DataFrame:
+        votes = (
+            self.nearest(df)
+            .groupBy(F.col("key").alias(self.key))
+            .agg(F.avg("neighbor_label").alias("probability"), F.max("distance").alias("farthest_distance"))
+        )
+        return df.join(votes, self.key).select(*map(quoted, df.columns), "probability", "farthest_distance")
 
 
-@dataclass(eq=False)
-class NearestNeighbors(Classifier):
-    """The exact ``k`` nearest training rows vote equally. ``cell_rows`` and ``seed`` affect speed only."""
+def best_per_query(candidates: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("key").orderBy("distance", "neighbor")
+    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
-    k: int = 5
-    cell_rows: int = 16_384
-    seed: int = 42
 
-    def fit_on(self, data: TrainingSet) -> RiskModel:
-        return NeighborsModel(data.features, NeighborIndex.build(data, self.cell_rows, self.seed), self.k)
+def nearest_pairs(queries: np.ndarray, members: np.ndarray, member_keys: np.ndarray, k: int) -> Pairs:
+    """Each query's best k members. A matrix product makes a shortlist, which is then measured term by term."""
+    contenders = _contenders(members, member_keys, k)
 
+    def measure(query: np.ndarray, contender: np.ndarray) -> Pairs:
+        distance = np.sqrt(np.square(queries[query] - members[contenders[contender]]).sum(axis=1))
+        return keep_best([Pairs(query, contenders[contender], distance)], member_keys, k)
 
-@dataclass(eq=False)
-class NeighborsModel(RiskModel):
-    """Also adds ``farthest_distance``, the distance to the last of the voters."""
+    return keep_best((measure(*pairs) for pairs in _shortlists(queries, members[contenders], k)), member_keys, k)
 
-    index: NeighborIndex
-    k: int
 
-    def _add_probability(self, df: DataFrame) -> DataFrame:
-        votes = (
-            self.index.nearest(df, self.k)
-            .groupBy(F.col("key").alias(self.index.key))
-            .agg(F.avg("neighbor_label").alias("probability"), F.max("distance").alias("farthest_distance"))
-        )
-        return df.join(votes, self.index.key).select(*map(quoted, df.columns), "probability", "farthest_distance")
+def keep_best(found: Iterable[Pairs], member_keys: np.ndarray, k: int) -> Pairs:
+    nothing = Pairs(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
+    query, member, distance = map(np.concatenate, zip(nothing, *found))
+    order = np.lexsort([member_keys[member], distance, query])
+    best = order[_first_of_runs(query[order], k)]
+    return Pairs(query[best], member[best], distance[best])
 
 
-def _slices(block: Block, cost_per_row: int) -> Iterator[Block]:
-    for rows in row_slices(len(block["key"]), cost_per_row):
-        yield {name: values[rows] for name, values in block.items()}
+def search_tile(
+    asking: pa.Table, held: pa.Table, width: int, k: int, search: Callable[..., Pairs] = nearest_pairs
+) -> pa.Table:
+    """The rows of ``NEIGHBOR_SCHEMA`` that ``search`` finds between parcels of queries and of members."""
+    queries, members = (unpack(parcels["vectors"], np.float64, width) for parcels in (asking, held))
+    member_keys = unpack(held["keys"], np.int64)
+    query, member, distance = search(queries, members, member_keys, k)
+    return pa.table(
+        {
+            "key": unpack(asking["keys"], np.int64)[query],
+            "neighbor": member_keys[member],
+            "distance": distance,
+            "neighbor_label": unpack(held["labels"], np.int32)[member],
+        }
+    )
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("key").orderBy("distance", "neighbor")
-    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+def _parts_for(n_rows: int) -> int:
+    return max(MIN_PARTS, math.ceil(n_rows / TILE_ROWS))
 
 
 def _first_of_runs(groups: np.ndarray, k: int) -> np.ndarray:
@@ -183,41 +151,16 @@ def _contenders(members: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     return by_twins[_first_of_runs(twins[by_twins], k)]
 
 
-def _shortlists(queries: np.ndarray, radii: np.ndarray, members: np.ndarray, k: int) -> Iterator[tuple]:
+def _shortlists(queries: np.ndarray, members: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the (query, member) pairs that a matrix product, with room for its error, cannot rule out."""
     lengths = np.square(queries).sum(axis=1)
     extended_queries = np.column_stack([queries, lengths, np.ones(len(queries))])
     extended_members = np.vstack([-2 * members.T, np.ones(len(members)), np.square(members).sum(axis=1)])
-    last = min(k, len(members)) - 1
+    runs = np.arange(0, len(members), max(len(members) // max(SHORTLIST_RUNS, k), 1))
+    last = min(k, len(runs)) - 1
     for rows in row_slices(len(queries), len(members)) if len(members) else ():
-        rough, limits = extended_queries[rows] @ extended_members, np.square(radii[rows])
-        many = np.flatnonzero((rough <= limits[:, None]).sum(axis=1, dtype=np.int32) > SHORTLIST * k)
-        limits[many] = np.partition(rough[many], last, axis=1)[:, last]
+        rough = extended_queries[rows] @ extended_members
+        limits = np.partition(np.minimum.reduceat(rough, runs, axis=1), last, axis=1)[:, last]
         limits += 1e-9 * (1 + limits + lengths[rows])
         query, member = np.divmod(np.flatnonzero(rough <= limits[:, None]), len(members))
         yield query + rows.start, member
-
-
-def _search_tile(asking: pa.Table, held: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's best k members within its radius. Shortlisted pairs are measured term by term."""
-    queries, radii = unpack(asking["vectors"], np.float64, width), unpack(asking["radii"], np.float64)
-    members, member_keys = unpack(held["vectors"], np.float64, width), unpack(held["keys"], np.int64)
-    contenders = _contenders(members, member_keys, k)
-
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    for query, contender in _shortlists(queries, radii, members[contenders], k):
-        member = contenders[contender]
-        distance = np.sqrt(np.square(queries[query] - members[member]).sum(axis=1))
-        order = np.lexsort([member_keys[member], distance, query])
-        best = order[_first_of_runs(query[order], k)]
-        found.append((query[best], member[best], distance[best]))
-
-    query, member, distance = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "key": unpack(asking["keys"], np.int64)[query],
-            "neighbor": member_keys[member],
-            "distance": distance,
-            "neighbor_label": unpack(held["labels"], np.int32)[member],
-        }
-    )

@@ -1,5 +1,6 @@
 """Array arithmetic that several models share."""
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +12,10 @@ Objective = Callable[[np.ndarray], Sequence[np.ndarray]]
 MATRIX_CELLS = 2_000_000
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A fit ran out of passes before it reached its tolerance."""
+
+
 def row_slices(n_rows: int, cost_per_row: int, budget: int = MATRIX_CELLS) -> Iterator[slice]:
     """Consecutive slices whose rows, at ``cost_per_row`` numbers each, fit the budget."""
     step = max(1, budget // cost_per_row)
@@ -35,7 +40,8 @@ def newton_minimize(objective: Objective, start: np.ndarray, tolerance: float, m
 
     Every call of ``objective`` is a pass over the data, which is why Newton's method suits Spark: it needs about
     ten where a gradient method needs hundreds. A step that raises the loss is shortened in the next pass. A
-    problem is solved when a full step promises less than ``tolerance`` of its loss.
+    problem is solved when a full step promises less than ``tolerance`` of its loss. If the passes run out first, the
+    best point so far is returned with a ``ConvergenceWarning``.
     """
     best, best_loss = start.astype(float), np.full(len(start), np.inf)
     step, solved = np.zeros_like(best), np.zeros(len(start), bool)
@@ -51,4 +57,7 @@ def newton_minimize(objective: Objective, start: np.ndarray, tolerance: float, m
                 step[at] /= 3
         if solved.all():
             break
+    else:
+        message = f"{np.count_nonzero(~solved)} of {len(solved)} fits did not converge in {max_passes} passes"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     return np.where(solved[:, None], best + step, best)

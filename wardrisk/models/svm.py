@@ -18,8 +18,9 @@ from wardrisk.models.base import NO_FOLD, Classifier, RiskModel, TrainingSet
 from wardrisk.models.calibration import calibrated, fit_sigmoids
 from wardrisk.models.linear import SoftHinge, fit_linear
 from wardrisk.models.numerics import squared_distances
-from wardrisk.operators.blocks import Block
-from wardrisk.workspace import materialize
+from wardrisk.operators.blocks import Block, Blocks
+from wardrisk.operators.sampling import assign_folds
+from wardrisk.workspace import Scratch
 
 # Each fit starts from the one before. The last loss is nowhere more than 0.03 above the hinge.
 SOFTNESS_SCHEDULE = (1.0, 0.3, 0.1, 0.04)
@@ -55,16 +56,17 @@ class KernelSVM(Classifier):
     def fit_on(self, data: TrainingSet) -> RiskModel:
         kernel = LandmarkKernel(data.draw(self.n_landmarks, self.seed), self.gamma or _default_gamma(data))
         whitening = kernel.whitening()
-        embed = partial(_embed, kernel=kernel, whitening=whitening, n_folds=self.calibration_folds)
-        held_out = [*range(self.calibration_folds), NO_FOLD]
-        with data.blocks.derive(embed) as embedded:
+        held_out, (label, key) = [*range(self.calibration_folds), NO_FOLD], (data.roles.label, data.roles.key)
+        folded = assign_folds(data.df, label, key, self.calibration_folds)
+        with Scratch(), Blocks.of(folded, key, data.features, y=label, fold="fold") as embedded:
+            embedded.update(lambda block: block | {"x": (kernel(block["x"]) @ whitening).astype(np.float32)})
             machines = np.zeros((len(held_out), whitening.shape[1] + 1))
             for softness in SOFTNESS_SCHEDULE:
                 loss = SoftHinge(target=1, softness=softness)
                 machines = fit_linear(embedded, loss, self.c, held_out, machines, tolerance=1e-3, max_passes=50)
             score = partial(_held_out_margins, machines=machines)
-            margins = materialize(embedded.to_frame(score, "label int, margin double"))
-        calibration = fit_sigmoids(margins.withColumn("model", F.lit("svm"))).first()
+            margins = embedded.to_frame(score, "label int, margin double")
+            calibration = fit_sigmoids(margins.withColumn("model", F.lit("svm"))).first()
         weights, bias = whitening @ machines[-1, :-1], float(machines[-1, -1])
         return SVMModel(data.features, kernel, weights, bias, calibration.slope, calibration.intercept)
 
@@ -95,13 +97,6 @@ def _default_gamma(data: TrainingSet) -> float:
     return float(1 / (len(data.features) * variance)) if variance else 1.0
 
 
-def _embed(block: Block, kernel: LandmarkKernel, whitening: np.ndarray, n_folds: int) -> Block:
-    """Kernel coordinates, with each class dealt evenly to the calibration folds."""
-    place_by_class = np.argsort(np.argsort(block["y"], kind="stable"))
-    coordinates = (kernel(block["x"]) @ whitening).astype(np.float32)
-    return {"x": coordinates, "y": block["y"], "fold": place_by_class % n_folds}
-
-
 def _held_out_margins(block: Block, machines: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
     margins = block["x"] @ machines[:, :-1].T + machines[:, -1]
     yield {"label": block["y"], "margin": margins[np.arange(len(margins)), block["fold"]]}

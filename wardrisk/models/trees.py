@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
 from wardrisk.estimators import Saved
-from wardrisk.models.base import RiskModel
+from wardrisk.models.base import NO_FOLD, RiskModel
+from wardrisk.operators.block_quantiles import column_quantiles
 from wardrisk.operators.blocks import Blocks
 
 MAX_BINS = 255
@@ -24,20 +25,15 @@ class Binning(Saved):
     cuts: list[np.ndarray]
 
     @classmethod
-    def fit(cls, blocks: Blocks, max_bins: int) -> Binning:
+    def fit(cls, blocks: Blocks, max_bins: int, held_out: int = NO_FOLD) -> Binning:
         """Cut at evenly spaced quantiles, starting with the lowest value so that rare flags can be split off.
 
-        Blocks are random parts of the table, so each one's quantiles are close to the whole's. Taking the lowest
-        over the blocks needs one pass and, unlike a merged sketch, does not depend on the order of merging.
+        The quantiles are exactly those of all rows outside the fold ``held_out``, however the rows lie in blocks.
         """
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}")
-        shares = np.arange(max_bins - 1) / (max_bins - 1)
-        lowest = blocks.total(
-            lambda block: {"cuts": np.sort(block["x"], axis=0)[(shares * len(block["x"])).astype(int)]},
-            lambda first, second: {"cuts": np.minimum(first["cuts"], second["cuts"])},
-        )
-        return cls([np.unique(column) for column in lowest["cuts"].T])
+        cuts = column_quantiles(blocks, lambda block: block["x"][block["fold"] != held_out], max_bins - 1)
+        return cls([np.unique(column) for column in cuts])
 
     def apply(self, x: np.ndarray) -> np.ndarray:
         bins = np.empty(x.shape, np.uint8)
@@ -45,11 +41,6 @@ class Binning(Saved):
             bins[:, at] = np.searchsorted(cuts, x[:, at])
         return bins
 
-    @cached_property
-    def offsets(self) -> np.ndarray:
-        """Where each feature starts when the bins of all features lie end to end, and then where they stop."""
-        return np.cumsum([0, *(len(cuts) + 1 for cuts in self.cuts)])
-
 
 @dataclass
 class Tree(Saved):
@@ -103,6 +94,25 @@ class Tree(Saved):
         places[chosen] = np.arange(len(chosen))
         return places.take(nodes)
 
+    def turns_to(self, node: int) -> list[tuple[int, int]]:
+        """The feature and side of each split from the root down to ``node``. Left children have odd numbers."""
+        turns = []
+        while node:
+            side = 1 - node % 2
+            node = int(np.argmax(self.left == node - side))
+            turns.insert(0, (int(self.feature[node]), side))
+        return turns
+
+    def with_branches(self, branches: Mapping[int, Tree]) -> Tree:
+        """This tree with other trees in place of some of its leaves."""
+        parts = [self, *branches.values()]
+        starts = np.cumsum([0, *map(len, parts)])
+        shifted = ((each.feature, each.threshold, each.left + start, each.value) for each, start in zip(parts, starts))
+        columns = [np.concatenate(column) for column in zip(*shifted)]
+        for column in columns:
+            column[list(branches)] = column[starts[1:-1]]
+        return Tree(*columns)
+
     def to_bytes(self) -> bytes:
         return np.rec.fromarrays([self.feature, self.threshold, self.left, self.value], _NODE_RECORD).tobytes()
 

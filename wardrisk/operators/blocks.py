@@ -10,10 +10,8 @@ values, and the same for any order or partitioning of the input, so fits repeat
 
 from __future__ import annotations
 
-import gc
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from math import ceil
 from typing import Any
 
@@ -26,7 +24,7 @@ from pyspark.sql.types import BinaryType, MapType, StringType, StructType
 
 from wardrisk.functions.arrays import feature_array, to_matrix
 from wardrisk.functions.sql_text import quoted
-from wardrisk.workspace import checkpoint, ship_package
+from wardrisk.workspace import checkpoint, release, ship_package
 
 # Named arrays. A block has "key", "x" (rows by features, NaN for a gap) and whatever else a fit keeps per row.
 Block = Summary = dict[str, np.ndarray]
@@ -51,7 +49,7 @@ def add_up(first: Summary, second: Summary) -> Summary:
 
 
 class Blocks:
-    """Blocks of rows, one per DataFrame row. Use it in a ``with`` statement, which frees the cache.
+    """Blocks of rows, one per DataFrame row. A ``with`` statement frees the cache and its checkpoint.
 
     The blocks are checkpointed to the shared folder before they are cached, so a lost executor costs one read.
     """
@@ -92,13 +90,13 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        self.df.unpersist()
+        release(self.df.unpersist())
 
     def derive(self, change: Callable[[Block], Block]) -> Blocks:
         """Other blocks made from these, with a cache of their own."""
 
         def change_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, block in _read_blocks(batches):
+            for number, block in _decode(batches):
                 yield _encode(number, change(block))
 
         return Blocks(self.df.mapInArrow(change_each, _SCHEMA), self.n_rows, self.n_blocks, self.n_tasks)
@@ -119,7 +117,7 @@ class Blocks:
             raise ValueError("there are no rows to learn from")
 
         def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if folded := _fold(((number, summarize(block)) for number, block in _read_blocks(batches)), combine):
+            if folded := _fold(((number, summarize(block)) for number, block in _decode(batches)), combine):
                 yield _encode(*folded)
 
         def within_group(rows: pa.Table) -> pa.Table:
@@ -139,7 +137,7 @@ class Blocks:
         arrow_schema = to_arrow_schema(struct)
 
         def emit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _read_blocks(batches):
+            for _, block in _decode(batches):
                 for columns in emit(block):
                     yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
@@ -163,17 +161,6 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
             yield number, {name.as_py(): np.load(io.BytesIO(content.as_py())) for name, content in zip(names, contents)}
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
-    _freeze_imported_objects()
-    return _decode(batches)
-
-
-@cache
-def _freeze_imported_objects() -> None:
-    """A worker collects garbage after every task. Walking its imported modules each time would outlast a pass."""
-    gc.freeze()
-
-
 def _fold(numbered: Iterator[tuple[int, Summary]], combine: Combine) -> tuple[int, Summary] | None:
     """The first number with the combination of all summaries, if there are any."""
     for number, combined in numbered:

@@ -32,9 +32,16 @@ def shares_needed(n_rows: np.ndarray, limit: int) -> np.ndarray:
     return -(-n_rows // limit)
 
 
-def deal(keys: np.ndarray, n_shares: np.ndarray) -> np.ndarray:
-    """Spread rows evenly over their number of shares, by a hash of their key, to split an oversized group."""
+def hash_keys(keys: np.ndarray) -> np.ndarray:
+    """Well-mixed 64-bit hashes of whole numbers."""
     golden = np.uint64(0x9E3779B97F4A7C15)
-    mixed = keys.astype(np.uint64) * golden
-    mixed = (mixed ^ mixed >> np.uint64(32)) * golden
-    return (mixed >> np.uint64(32)).astype(np.int64) % n_shares
+    mixed = keys.astype(np.uint64) + golden
+    for shift in (32, 29, 32):
+        mixed *= golden
+        mixed ^= mixed >> shift
+    return mixed
+
+
+def deal(keys: np.ndarray, n_shares: np.ndarray | int) -> np.ndarray:
+    """Spread rows evenly over their number of shares, by a hash of their key, to split an oversized group."""
+    return (hash_keys(keys) >> 32).astype(np.int64) % n_shares

@@ -6,14 +6,16 @@ Both tables are scaled with the model cases' means and deviations. Holdout label
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrisk.estimators import ColumnRoles
+from wardrisk.functions.arrays import feature_array
 from wardrisk.models.base import Classifier, TrainingSet
 from wardrisk.models.catalog import CLASSIFIERS, TOP_FEATURES, named
 from wardrisk.models.model_set import fit_models
-from wardrisk.models.neighbors import approximate_neighbors
+from wardrisk.models.near_neighbors import approximate_neighbors
+from wardrisk.models.shapley import explain
 from wardrisk.preprocessing import Standardizer
 from wardrisk.sources.stored import StoredModel, StoredTable
 from wardrisk.sources.tables import DataFolder
@@ -96,6 +98,31 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.importances(spark).withColumn(f"in_top_{TOP_FEATURES}", F.col("rank") <= TOP_FEATURES)
 
 
+def explain_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each holdout case's log-odds under the study's boosted model into exact Shapley values of its features."""
+    tables = DataFolder(spark, data_dir)
+    scaling = Standardizer().fit(tables["model_cases"])
+    with TrainingSet(scaling.transform(tables["model_cases"]), ColumnRoles()) as data:
+        model = CLASSIFIERS["study_gbm"].fit_on(data)
+        cases = scaling.transform(tables["holdout_cases"].withColumn("values", F.expr(feature_array(data.features))))
+        explained = explain(model, data.blocks, model.transform(cases))
+
+    def largest_first(each: Column) -> Column:
+        return F.struct(-F.abs(each["contributions"]), each["features"], each["values"], each["contributions"])
+
+    named = explained.withColumn("features", F.lit(data.features))
+    ranked = F.sort_array(F.transform(F.arrays_zip("features", "values", "contributions"), largest_first))
+    return named.select("stay_id", "base_log_odds", "probability", F.posexplode(ranked)).selectExpr(
+        "stay_id",
+        "col.features AS feature",
+        "col.values AS value",
+        "col.contributions AS contribution",
+        "pos + 1 AS rank",
+        "base_log_odds",
+        "probability",
+    )
+
+
 def save_models(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Train all ten models on the model cases and save them, with the scaling."""
     trained = train_model_set(DataFolder(spark, data_dir)["model_cases"], CLASSIFIERS)

@@ -1,13 +1,17 @@
 """The model jobs on the sample tables, judged by held-out accuracy and by agreement with each other."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.by_hand import nearest_rows, sigmoid
 from tests.support import by_key, pair_auc, run_sql
 from wardrisk.models import catalog
-from wardrisk.plans import comparison, risk
-from wardrisk.sources.csv_export import CsvExport
+from wardrisk.operators.sampling import assign_split
+from wardrisk.plans import comparison, hand_off, risk, validation
+from wardrisk.plans.study_sql import FEATURE_TABLE_SQL
+from wardrisk.sources.exports import CsvExport
 from wardrisk.sources.folders import Location
 from wardrisk.sources.stored import StoredTable
 
@@ -55,13 +59,25 @@ def test_odds_ratios_are_those_of_the_optimum(spark, data_dir, cases, saved_scor
     assert saved_scores["logistic"].probability.to_numpy() == pytest.approx(sigmoid(new_x @ weights + intercept))
 
 
-def test_importances_are_ranked_shares(spark, tiny_data_dir):
-    table = risk.feature_importances(spark, tiny_data_dir).orderBy("rank").toArrow().to_pandas()
+def test_importances_are_ranked_shares_led_by_kidney_function(spark, large_data_dir):
+    table = risk.feature_importances(spark, large_data_dir).orderBy("rank").toArrow().to_pandas()
     assert set(table.model) == {"forest", "gbm", "study_gbm"}
     for _, rows in table.groupby("model"):
         assert rows["rank"].tolist() == list(range(1, 45)) and rows.in_top_15.tolist() == [True] * 15 + [False] * 29
         assert rows.importance.sum() == pytest.approx(1) and rows.importance.is_monotonic_decreasing
         assert rows.importance[rows.feature == "aids"].item() == 0
+        assert {"creatinine_max", "urineoutput_24hr"} <= set(rows.feature[rows.in_top_15])
+
+
+def test_explanations_add_up_to_the_study_models_risk(spark, data_dir, cases, saved_scores):
+    table = risk.explain_patient_risk(spark, data_dir).orderBy("stay_id", "rank").toArrow().to_pandas()
+    by_case, holdout = table.groupby("stay_id"), cases[1][0]
+    expected = saved_scores["study_gbm"].probability.to_numpy()
+    assert by_case.probability.first().to_numpy() == pytest.approx(expected, abs=1e-12)
+    assert sigmoid(by_case.base_log_odds.first() + by_case.contribution.sum()).to_numpy() == pytest.approx(expected)
+    ranked = table.assign(size=-table.contribution.abs()).sort_values(["stay_id", "size", "feature"])
+    assert ranked.index.equals(table.index)
+    assert np.array_equal(table.value[table.feature == "creatinine_max"], holdout.creatinine_max)
 
 
 def test_approximate_neighbours_are_mostly_true_ones(spark, data_dir, cases):
@@ -105,12 +121,52 @@ def test_advanced_comparison_and_the_study_model_agree_with_the_leaderboard(spar
     assert comparison.evaluate_study_gbm(spark, data_dir, output.path).first().auc == areas["study_gbm"]
     assert [row["rank"] for row in CsvExport(output / "study_gbm/importances").read().collect()] == list(range(1, 16))
 
+    mixed = {row.model: row for row in comparison.compare_user_models(spark, data_dir).collect()}
+    assert all(mixed[row.model][2:] == row[2:] for row in leaderboard if row.model in ("logistic", "study_gbm"))
+    assert len(mixed) == 4 and mixed["user_lasso"].auc >= 0.67 and mixed["user_tree"].auc >= 0.62
+
+
+def test_stages_meet_through_csv_files_that_hold_each_row_once(spark, tiny_data_dir, tmp_path):
+    found = {row[:2]: row[2:] for row in hand_off.hand_off_stage_files(spark, tiny_data_dir, str(tmp_path)).collect()}
+    extract = run_sql("FROM feature_extract", tiny_data_dir).to_pandas()
+    values = extract.baseline_scr
+    assert found["features", "baseline_scr"] == pytest.approx((10, len(extract), values.isna().sum(), values.mean()))
+    assert found["features", "stay_id"] == (3, len(extract), 0, None) and found["features", "race"][-1] is None
+    assert {row[1:3] for (stage, _), row in found.items() if stage == "processed"} == {(len(extract), 0)}
+
+    published = pd.concat(map(pd.read_csv, sorted((tmp_path / "leaderboard").rglob("*.csv"))))
+    assert list(published) == ["Model", "Sensitivity", "Specificity", "PPV (Precision)", "NPV", "Accuracy", "AUC"]
+    assert sorted(published.Model) == sorted(catalog.CLASSIFIERS) and published.AUC.is_monotonic_decreasing
 
-def test_comparison_without_leaks_chooses_by_cross_validation(spark, data_dir):
+
+def test_the_partners_model_scores_the_hospitals_cohort(spark, data_dir, tmp_path):
+    scores = validation.score_hospital_cohort(spark, data_dir, str(tmp_path)).orderBy("stay_id").toArrow().to_pandas()
+    cohort = run_sql(FEATURE_TABLE_SQL, data_dir).to_pandas().sort_values("stay_id")
+    extract = run_sql("FROM feature_extract", data_dir).to_pandas().select_dtypes("number")
+    assert np.array_equal(scores[["stay_id", "label"]], cohort[["stay_id", "aki_outcome"]])
+    assert np.array_equal(scores.n_imputed, cohort[extract.columns[extract.isna().mean() <= 0.2]].isna().sum(axis=1))
+    assert scores.probability.to_numpy() == pytest.approx(scores.filter(regex="^p_").mean(axis=1))
+
+    areas = by_key(CsvExport(Location(spark, str(tmp_path / "hospital_metrics"))).read(), "model", "auc")
+    assert len(areas) == 4 and areas["voting"] == pytest.approx(pair_auc(scores.label, scores.probability))
+    assert areas["voting"] >= 0.65
+
+
+def test_comparison_without_leaks_chooses_by_cross_validation_whatever_the_test_rows_hold(spark, data_dir, tmp_path):
     rows = comparison.compare_models_without_leaks(spark, data_dir).collect()
     assert [row.model for row in rows if row.chosen] == [max(rows, key=lambda row: row.cv_auc).model]
     assert len(rows) == 5 and all(min(row.cv_auc, row.test_auc) >= 0.67 for row in rows)
 
+    extract = spark.read.parquet(f"{data_dir}/feature_extract.parquet")
+    others = {"creatinine_max": "-50 * creatinine_max", "bun_max": "NULL", "race": "'AAA'"}
+    changes = {name: F.expr(f"if(split = 'test', {other}, {name})") for name, other in others.items()}
+    changed = assign_split(extract, "aki_outcome", "stay_id").withColumns(changes).select(extract.columns)
+    changed.write.parquet(str(tmp_path / "feature_extract.parquet"))
+    again = {row.model: row for row in comparison.compare_models_without_leaks(spark, str(tmp_path)).collect()}
+    for row in rows:
+        assert (again[row.model].cv_auc, again[row.model].chosen) == (pytest.approx(row.cv_auc, abs=1e-9), row.chosen)
+        assert again[row.model].test_auc < row.test_auc
+
 
 def test_the_whole_grid_is_searched(spark, data_dir, tmp_path):
     rows = comparison.tune_boosting_grid(spark, data_dir, str(tmp_path)).orderBy("rank").collect()

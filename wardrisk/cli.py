@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from wardrisk.plans import (
     comparison,
     exchange,
     features,
+    hand_off,
     injury,
     preparation,
     profiles,
@@ -19,6 +21,7 @@ from wardrisk.plans import (
     score_log,
     selection,
     study,
+    validation,
 )
 from wardrisk.session import build_session
 from wardrisk.streaming import backfill
@@ -35,27 +38,30 @@ JOB_MODULES = (
     preparation,
     risk,
     comparison,
+    validation,
+    hand_off,
     score_log,
     backfill,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame | None]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame | None]]:
     """Every public function of the job modules that starts with a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
-    result = jobs()[name](build_session(f"wardrisk {name}"), **options)
+    result = jobs(modules)[name](build_session(f"wardrisk {name}"), **options)
     if result is None:
         return
     if result_dir:
@@ -64,15 +70,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardrisk", description="Cohort studies and risk models on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardrisk", description="Run a job over the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, description=description, help=summary)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
             command.add_argument(flag, required=required, default=argparse.SUPPRESS)
         command.add_argument("--result-dir", help="write the result to this new folder as Parquet, and do not show it")

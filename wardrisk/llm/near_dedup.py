@@ -17,7 +17,7 @@ from xxhash import xxh3_128_digest
 
 from wardrisk.llm import sketches
 from wardrisk.llm.components import connected_components
-from wardrisk.llm.frames import attach, document_key, store, unused_name
+from wardrisk.llm.frames import attach, corpus_sized, document_key, store, unused_name
 from wardrisk.llm.group_links import Similarity, spanning_links
 from wardrisk.llm.sketches import BINS, Sets
 from wardrisk.llm.texts import Texts, lists, per_text, records
@@ -79,7 +79,7 @@ def _components(docs: DataFrame, threshold: float, shingle_words: int, miss: flo
         component = F.coalesce("component", "document.doc_id")
         verdicts = component.alias("component_id"), component.eqNullSafe(F.col("document.doc_id")).alias("kept")
         judged = documents.join(of_set, "fingerprint", "left").select("document", "n_shingles", *verdicts)
-        return scratch.keep(store(judged))
+        return corpus_sized(scratch.keep(store(judged)))
 
 
 def _sketch(texts: Texts, shingle_words: int, band_rows: int, seed: int) -> pa.StructArray:
@@ -124,5 +124,6 @@ def _confirmed_components(docs: DataFrame, clustered: DataFrame, threshold: floa
         rows = store(clustered.select("document", "doc_id", "group", "n_shingles"))
         sizes = rows.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("n_shingles").alias("n_elements"))
         texts = docs.select(document_key().alias("document"), F.col("text").cast("binary").alias("payload"))
-        members = texts.join(store(rows.join(store(sizes), "group")), "document").dropDuplicates(["document"])
+        wanted = corpus_sized(store(rows.join(store(sizes), "group")))
+        members = texts.join(wanted, "document").dropDuplicates(["document"])
         return scratch.keep(connected_components(spanning_links(members, similarity)).toDF("doc_id", "component"))

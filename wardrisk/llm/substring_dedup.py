@@ -22,7 +22,7 @@ CHUNKS = "digest binary, place struct<document: struct<doc_id: long, version: lo
 REMOVAL = "text string, removed_chars long, removed_spans array<struct<start: long, end: long>>"
 
 
-def dedup_substrings(docs: DataFrame, radius: int = 20, min_passage_bytes: int = 64) -> DataFrame:
+def dedup_substrings(docs: DataFrame, radius: int = 20, min_passage_bytes: int = 96) -> DataFrame:
     """Cut every text into chunks, and remove the passages whose chunks all occurred earlier.
 
     Where a chunk ends depends only on the bytes around that place, so a passage is cut alike wherever it stands and an

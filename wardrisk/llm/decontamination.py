@@ -52,7 +52,7 @@ class LeakRules:
 
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
-    """Items given as one ``text``, with the last sentence or line as the ``answer`` and the rest as the ``question``."""
+    """Take the last sentence or line of an item's ``text`` as its ``answer``, and the rest as its ``question``."""
     question = F.regexp_extract("text", r"(?s)^.*(?:[.!?]\s|\n)(?=\s*\S)", 0)
     answer = F.substr("text", F.length(question) + 1)
     whole = question == ""
@@ -140,7 +140,10 @@ def _word_lists(texts: Texts) -> pa.ListArray:
 
 
 class _Shard:
-    """A bounded number of items with their index, as a task searches them. An entry of the index is a part of an item."""
+    """A bounded number of items with their index, as a task searches them.
+
+    An entry of the index is a part of an item.
+    """
 
     def __init__(self, rows: pa.Table, rules: LeakRules) -> None:
         postings = rows["postings"].combine_chunks()

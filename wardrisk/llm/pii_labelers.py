@@ -199,7 +199,8 @@ def _strict_form(kind: Kind, before: Column, match: Column, after: Column) -> Co
 
 def _fragment(kind: Kind, before: Column, match: Column, after: Column) -> Column:
     """Part of a longer token, or a placeholder that repeats one character."""
-    return _vote(no=before.rlike(r"[\w@/]\z|[0-9][.-]\z") | after.rlike(r"^[\w@]|^[.-][0-9]") | match.rlike(r"(.)\1{5}"))
+    continues = before.rlike(r"[\w@/]\z|[0-9][.-]\z") | after.rlike(r"^[\w@]|^[.-][0-9]")
+    return _vote(no=continues | match.rlike(r"(.)\1{5}"))
 
 
 def _listed(kind: Kind, before: Column, match: Column, after: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrisk.llm.decontamination import find_leaks, split_answers
-from wardrisk.llm.frames import store
+from wardrisk.llm.frames import read_table, store
 from wardrisk.llm.licenses import scan_licenses
 from wardrisk.llm.line_dedup import dedup_lines
 from wardrisk.llm.mixing import cyclic_weights, mix_sources, word_count
@@ -18,7 +18,6 @@ from wardrisk.llm.quality import judge_quality
 from wardrisk.llm.substring_dedup import dedup_substrings
 from wardrisk.llm.token_files import TokenFiles
 from wardrisk.llm.url_filter import UrlRule, judge_urls, rule_table
-from wardrisk.session import apply_defaults
 from wardrisk.workspace import output_folder
 
 # Rules for whole sites outrank the patterns for advertising, tracking, gambling and log-in pages.
@@ -47,10 +46,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def write_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token files of ``docs`` and report what reading them back gives for each document.
 

@@ -25,7 +25,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, {_WORDS.format(_ASCII_LOWER.format("text"))} AS words FROM documents
 ), sets AS (
     SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
+        array_to_string(words[place:place + 4], ' ')
+        FOR place IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
     ]) AS shingles
     FROM worded
 ), members AS (

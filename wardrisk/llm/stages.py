@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrisk.llm.decontamination import find_leaks, split_answers
-from wardrisk.llm.frames import store
+from wardrisk.llm.frames import read_table, store
 from wardrisk.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from wardrisk.llm.near_dedup import drop_near_duplicates
 from wardrisk.llm.quality import judge_quality
-from wardrisk.llm.queries import MAX_EPOCHS, MIX_SHARE, SOURCE_WEIGHTS, read_table, write_tokens
+from wardrisk.llm.queries import MAX_EPOCHS, MIX_SHARE, SOURCE_WEIGHTS, write_tokens
 from wardrisk.workspace import Scratch, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -16,6 +16,8 @@ MEMO_BITS = 21
 KEY_OCTETS = 3
 MEMO_IDS = 11
 
+POSSIBLE_CUT = re.compile(r"\s|[A-Za-z][!-/]")
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, with no truncation or padding.
@@ -82,7 +84,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         and definition.get("normalizer") is None
         and not definition["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s|[A-Za-z][!-/]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or POSSIBLE_CUT.search(token["content"])
             for token in definition.get("added_tokens", [])
         )
     )

@@ -57,7 +57,7 @@ class InvertedIndex:
         return sums.reshape(-1, self.n_blocks)
 
     def retrieve(self, terms: np.ndarray, live_blocks: list[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Every entry that scores ``threshold`` or more, and its score. It must lie in one of the rising live blocks."""
+        """Every entry of the rising ``live_blocks`` that scores ``threshold`` or more, with its score."""
         terms, entries = ragged.distinct(terms[terms >= 0]), self._entries
         lists = zip(self._postings[terms].tolist(), self._postings[terms + 1].tolist(), self._term_max[terms].tolist())
         cursors, target = [(0, at, end, most) for at, end, most in lists], 0

@@ -10,6 +10,7 @@ from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from itertools import batched, product
+from math import ceil
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from wardrisk.concurrency import run_concurrently
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.base import NO_FOLD, Classifier, FittedFolds, RiskModel, TrainingSet
-from wardrisk.models.boosting_passes import MIN_BRANCH_LEVELS, boost
+from wardrisk.models.boosting_passes import boost
 from wardrisk.models.gradient_trees import FullTrees, GrowthRules
 from wardrisk.models.numerics import expit
 from wardrisk.models.trees import MAX_BINS, Binning, TreeModel
@@ -26,7 +27,7 @@ from wardrisk.operators.blocks import Block, Summary
 MAX_DEPTH = 12
 
 # The most fits that share passes. A block keeps a margin of each row for each of them.
-FITS_PER_BATCH = 64
+FITS_PER_BATCH = 128
 
 
 @dataclass(eq=False)
@@ -115,12 +116,9 @@ def staged_fold_scores(candidates: Sequence[BoostedTrees], data: TrainingSet, n_
 
 
 def _batches(fits: Sequence[tuple[BoostedTrees, int]]) -> Iterator[Sequence[tuple[BoostedTrees, int]]]:
-    """Fits of about the same depth share their passes, whatever the number of rows."""
-    alike = defaultdict(list)
-    for settings, fold in fits:
-        alike[max(settings.depth, MIN_BRANCH_LEVELS)].append((settings, fold))
-    for _, group in sorted(alike.items(), reverse=True):
-        yield from batched(group, FITS_PER_BATCH)
+    """Fits share their passes in even batches of similar depth, whatever the number of rows."""
+    size = ceil(len(fits) / ceil(len(fits) / FITS_PER_BATCH))
+    return batched(sorted(fits, key=lambda fit: -fit[0].depth), size)
 
 
 def _fit_batch(

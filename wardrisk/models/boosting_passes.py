@@ -147,7 +147,7 @@ def _grow_branches(growth: Growth, blocks: Blocks, progress: _Progress) -> np.nd
 
     parcels = blocks.to_frame(address_rows, "group int, places binary, bins binary, margins binary, y binary")
     n_cores = parcels.sparkSession.sparkContext.defaultParallelism
-    spread = parcels.repartitionById(min(ceil(growth.open.n_rows.sum() / (2 * GROUP_ROWS)), n_cores), "group")
+    spread = parcels.repartitionById(min(ceil(growth.open.n_rows.sum() / (4 * GROUP_ROWS)), n_cores), "group")
     grown = spread.groupBy("group").applyInArrow(lambda rows: pa.table({"splits": [finish(rows)]}), _SPLITS_SCHEMA)
     return unpack(grown.toArrow()["splits"], SPLIT)
 

@@ -1,5 +1,7 @@
 import random
 import re
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +12,7 @@ from tests.support import AS_IF_LARGE, by_key, sql_settings
 from wardrisk.llm import group_links, ragged, sketches
 from wardrisk.llm.components import connected_components
 from wardrisk.llm.near_dedup import near_duplicates
+from wardrisk.llm.prefix_filter import split_by_rare_elements
 from wardrisk.sources.tables import small_table
 
 
@@ -30,6 +33,19 @@ def sketch_of(*sets: np.ndarray) -> np.ndarray:
     return sketches.sketch(sketches.Sets(np.concatenate(sets), ragged.bounds_of([len(each) for each in sets])), seed=1)
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list[list[int]]:
+    """For each step of comparisons that the test causes, the number of members in each tile."""
+    compare, sizes = group_links._compare, []
+
+    def counting(members, tile, similarity):
+        sizes.append([row[1] for row in members.groupBy(tile).count().collect()])
+        return compare(members, tile, similarity)
+
+    monkeypatch.setattr(group_links, "_compare", counting)
+    return sizes
+
+
 @pytest.mark.parametrize("union", [5, 50, 5000])
 def test_sketches_fill_and_concentrate_around_the_similarity(union):
     elements = np.random.default_rng(0).integers(2**63, size=(200, union), dtype=np.uint64)
@@ -62,7 +78,9 @@ def test_a_tie_at_the_threshold_links(spark):
     assert components(spark, texts, 0.85) == [(100, 0, True), (85, 0, False), (100, 2, True), (84, 3, True)]
 
 
-def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_outer_blocks", [0, 1000])
+def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch, max_outer_blocks):
+    monkeypatch.setattr(group_links, "MAX_OUTER_BLOCKS", max_outer_blocks)
     monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 16)
     crowd = [edited(prose(0, 200), seed, 1 + seed % 6) for seed in range(180)]
     texts = crowd + [edited(text, 999, 1) for text in crowd[5::12]]
@@ -72,14 +90,7 @@ def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
         assert components(spark, texts) == expected
 
 
-def test_a_crowd_of_near_copies_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
-    compare, tiles = group_links._compare, []
-
-    def counting(members, tile, similarity):
-        tiles.append([row[1] for row in members.groupBy(tile).count().collect()])
-        return compare(members, tile, similarity)
-
-    monkeypatch.setattr(group_links, "_compare", counting)
+def test_a_crowd_of_near_copies_takes_linear_work_in_bounded_tiles(spark, monkeypatch, tiles):
     monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 100)
     found = components(spark, [edited(prose(0, 300), seed, 1) for seed in range(2000)])
     assert {label for _, label, _ in found} == {0}
@@ -88,6 +99,38 @@ def test_a_crowd_of_near_copies_takes_linear_work_in_bounded_tiles(spark, monkey
     assert max(size for sizes in tiles for size in sizes) < 300
 
 
+def test_pages_with_one_template_take_linear_work_and_keep_their_links(spark, monkeypatch, tiles):
+    monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 20)
+    pages = [f"{prose(0, 160)} {prose(seed, 30 + seed % 20)}" for seed in range(1, 801)]
+    texts = pages + [edited(page, seed, 1) for seed, page in enumerate(pages[::10])]
+    expected = by_all_pairs(texts, 80)
+    assert sum(kept for _, _, kept in expected) == len(pages)
+    assert components(spark, texts) == expected
+    # Comparing the 44 blocks two by two would move each text 44 times.
+    assert sum(map(sum, tiles[2:])) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_splitting_by_rare_elements_parts_no_similar_sets(spark, percent):
+    draw = random.Random(percent)
+    sizes = [draw.randint(1, 20) for _ in range(400)]
+    sets = [set(range(size)) ^ set(draw.sample(range(30), draw.randint(0, 3))) for size in sizes for _ in range(3)]
+    rows = [(at // 3, at, " ".join(map(str, each))) for at, each in enumerate(sets)]
+    members = small_table(spark, rows, "group long, doc_id long, text string").selectExpr("*", "binary(text) payload")
+    as_sets = partial(sketches.shingle_sets, shingle_words=1)
+    similarity = group_links.Similarity(as_sets, lambda shared, union: 100 * shared >= percent * union)
+
+    parts = by_key(split_by_rare_elements(members, similarity), "doc_id", "group")
+    pairs = [pair for first in range(0, len(sets), 3) for pair in combinations(range(first, first + 3), 2)]
+    links = [(i, j) for i, j in pairs if similarity.linked(len(sets[i] & sets[j]), len(sets[i] | sets[j]) or 1)]
+    assert len(links) > 100 and all(parts[i] == parts[j] for i, j in links)
+
+    holders = Counter((at // 3, element) for at, each in enumerate(sets) for element in each)
+    shared = [sum(holders[at // 3, element] > 1 for element in each) for at, each in enumerate(sets)]
+    too_unlike = {at for at, each in enumerate(sets) if not similarity.linked(shared[at], len(each) or 1)}
+    assert too_unlike and too_unlike.isdisjoint(parts)
+
+
 def test_components_of_long_paths_and_hubs(spark):
     draw = random.Random(0)
     path = draw.sample(range(100), 100)

@@ -5,7 +5,8 @@ per member, to the smallest member that it reaches, and never the pairs.
 
 Most groups are one block. In a larger one, every block also gets the same few anchor members. Members that reach the
 same anchor are connected across blocks without being compared, so a crowd of near copies takes linear work. Only the
-members outside that core are then compared with all blocks of their group, so that no link is lost.
+members outside that core are then compared with all blocks of their group, so that no link is lost. That too is linear
+while they fill few blocks. A group with more of them is called loose, and is handed back to the caller.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,8 @@ BLOCK_ELEMENTS = 500_000
 # A block holds about this many members for each anchor.
 MEMBERS_PER_ANCHOR = 20
 MIN_ANCHORS = 4
+# A group is loose if the members outside its core fill more blocks than this.
+MAX_OUTER_BLOCKS = 4
 
 MATRIX_CELLS = 1 << 22
 
@@ -35,17 +38,23 @@ COMPARED = "group long, blocks long, doc_id long, root long, anchor long, payloa
 
 @dataclass(frozen=True)
 class Similarity:
-    """How to read payloads as sets, and whether sets are linked, given the sizes of their intersection and union."""
+    """How to read payloads as sets, and whether sets are linked, given the sizes of their intersection and union.
+
+    ``linked`` is plain arithmetic, so that it serves arrays and columns alike.
+    """
 
     as_sets: Callable[[Texts], Sets]
     linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+def spanning_links(
+    members: DataFrame, similarity: Similarity, link_loose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Pairs of ids that connect the members of each group just as all their links would.
 
     ``members`` holds ``doc_id``, its binary ``payload``, its ``group``, and that group's ``n_members`` and
-    ``n_elements``, the summed size of its sets.
+    ``n_elements``, the summed size of its sets. ``link_loose`` gets the members of the loose groups and returns their
+    pairs. Without it, their blocks are compared two by two, in quadratic time.
     """
     size = F.col("n_members")
     blocks = F.least(size, F.ceil(F.greatest(size / BLOCK_MEMBERS, F.col("n_elements") / BLOCK_ELEMENTS)))
@@ -55,31 +64,47 @@ def spanning_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     visits = visits.withColumn("goes_on", F.expr("blocks > 1 AND block = home"))
     in_blocks = store(_compare(visits, F.xxhash64("group", "block"), similarity))
 
-    tiles = _remaining_tiles(in_blocks.where("payload IS NOT NULL"))
+    links, split = in_blocks.select("doc_id", "root"), in_blocks.where("payload IS NOT NULL")
+    layouts, is_loose = store(_layouts(split)), F.col("outer_blocks") > MAX_OUTER_BLOCKS
+    if link_loose and not layouts.where(is_loose).isEmpty():
+        loose = split.select("group", "doc_id", "payload").join(layouts.where(is_loose), "group", "left_semi")
+        links, layouts = links.union(link_loose(loose)), layouts.where(~is_loose)
+
+    tiles = _remaining_tiles(split, layouts)
     tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     across = _compare(tiles.withColumns({"is_anchor": F.lit(False), "goes_on": F.lit(False)}), tile, similarity)
-    return in_blocks.union(across).select("doc_id", "root")
+    return links.union(across.select("doc_id", "root"))
+
+
+def link_to_smallest(members: DataFrame) -> DataFrame:
+    """Pair every member with the smallest of its group, without comparing them."""
+    smallest = store(members.groupBy("group").agg(F.min("doc_id").alias("root")))
+    return members.join(smallest, "group").select("doc_id", "root")
 
 
 def _lot(choices: Column, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "group", "doc_id"), choices)
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Deal split groups anew, those outside the core first, and pair each block with the blocks it has yet to meet."""
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each split group with members outside its core: the core's anchor, and how many blocks either side fills."""
     families = members.groupBy("group", "blocks", "anchor").count()
     largest = F.max(F.when(F.col("anchor").isNotNull(), F.struct("count", "anchor")))
     inside, everyone = F.coalesce(largest["count"], F.lit(0)), F.sum("count")
-    layouts = families.groupBy("group", "blocks").agg(
+    sides = families.groupBy("group", "blocks").agg(
         largest["anchor"].alias("core"),
         F.ceil((everyone - inside) / everyone * F.col("blocks")).alias("outer_blocks"),
         F.ceil(inside / everyone * F.col("blocks")).alias("core_blocks"),
     )
+    return sides.where("outer_blocks > 0").drop("blocks")
+
+
+def _remaining_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Deal split groups anew, those outside the core first, and pair each block with the blocks it has yet to meet."""
     in_core, outer, core = F.expr("anchor = core"), F.col("outer_blocks"), F.col("core_blocks")
     block = F.when(in_core, outer + _lot(core, "tile")).otherwise(_lot(outer, "tile"))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    unsettled = members.join(store(layouts.where(outer > 0).drop("blocks")), "group")
-    return unsettled.withColumn("block", block).withColumn("partner", F.explode(partners))
+    return members.join(layouts, "group").withColumn("block", block).withColumn("partner", F.explode(partners))
 
 
 def _compare(members: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:

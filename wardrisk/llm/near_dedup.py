@@ -4,6 +4,9 @@
 2. Sketches that agree in a whole band share a bucket, and are candidates if they agree in enough coordinates overall.
 3. Chains of candidates form clusters. Each text travels to its one cluster, not once per band or per partner.
 4. Within a cluster, links are confirmed on the full sets, and the confirmed links give the components.
+
+A large bucket of documents that are alike but no near copies, such as pages with one template, would take quadratic
+work. All its members pass as candidates, and their cluster is split by its rarest shingles before links are confirmed.
 """
 
 from fractions import Fraction
@@ -18,7 +21,8 @@ from xxhash import xxh3_128_digest
 from wardrisk.llm import sketches
 from wardrisk.llm.components import connected_components
 from wardrisk.llm.frames import attach, corpus_sized, document_key, store, unused_name
-from wardrisk.llm.group_links import Similarity, spanning_links
+from wardrisk.llm.group_links import Similarity, link_to_smallest, spanning_links
+from wardrisk.llm.prefix_filter import split_by_rare_elements
 from wardrisk.llm.sketches import BINS, Sets
 from wardrisk.llm.texts import Texts, lists, per_text, records
 from wardrisk.workspace import Scratch
@@ -111,7 +115,8 @@ def _candidate_clusters(sets: DataFrame, least_agreement: int) -> DataFrame:
         buckets = store(shared.groupBy("n_members", "roster").agg(F.min("group").alias("group")).drop("roster"))
         members = entries.join(buckets, "group").join(sets.selectExpr("doc_id", "sketch AS payload"), "doc_id")
         similarity = Similarity(_coordinate_sets, lambda agreeing, _: agreeing >= least_agreement)
-        links = spanning_links(members.withColumn("n_elements", F.col("n_members") * BINS), similarity)
+        sized = members.withColumn("n_elements", F.col("n_members") * BINS)
+        links = spanning_links(sized, similarity, link_loose=link_to_smallest)
         return scratch.keep(connected_components(links).toDF("doc_id", "group"))
 
 
@@ -120,10 +125,15 @@ def _confirmed_components(docs: DataFrame, clustered: DataFrame, threshold: floa
     above, below = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
     as_sets = partial(sketches.shingle_sets, shingle_words=shingle_words)
     similarity = Similarity(as_sets, lambda shared, union: below * shared >= above * union)
+
+    def split_and_link(loose: DataFrame) -> DataFrame:
+        return spanning_links(split_by_rare_elements(loose, similarity), similarity)
+
     with Scratch() as scratch:
         rows = store(clustered.select("document", "doc_id", "group", "n_shingles"))
         sizes = rows.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("n_shingles").alias("n_elements"))
         texts = docs.select(document_key().alias("document"), F.col("text").cast("binary").alias("payload"))
         wanted = corpus_sized(store(rows.join(store(sizes), "group")))
         members = texts.join(wanted, "document").dropDuplicates(["document"])
-        return scratch.keep(connected_components(spanning_links(members, similarity)).toDF("doc_id", "component"))
+        links = spanning_links(members, similarity, link_loose=split_and_link)
+        return scratch.keep(connected_components(links).toDF("doc_id", "component"))

@@ -94,6 +94,16 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
     assert len(shards) > 1 and np.concatenate(stream).tolist() == sum(ids, [])
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 2001) AS doc_id", "'same' AS text")
+    with sql_settings(spark, AS_IF_LARGE):
+        files = TokenFiles.write(docs, str(tmp_path), vocabulary(), end_id=2)
+    written = files.documents().orderBy("start").collect()
+    assert [row.doc_id for row in written] == sorted(row.doc_id for row in docs.collect())
+    assert [row.start for row in written] == list(range(0, 8000, 2))
+    assert max(pq.read_table(tmp_path / "shards")["shard_ids"].to_pylist()) < 2000
+
+
 def test_an_empty_corpus_gives_an_empty_stream_that_is_not_overwritten(spark, tmp_path):
     assert TokenFiles.write(documents(spark, []), str(tmp_path), vocabulary(), 2).documents().count() == 0
     with pytest.raises(AnalysisException, match="already exists"):

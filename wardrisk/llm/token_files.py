@@ -77,8 +77,10 @@ class TokenFiles:
                     yield pa.record_batch(segment)
                     offset += len(ids)
 
-        files, order = cls(spark, path), ("doc_id", "version")
+        # Equal rows may come in any order, so the partition that they come from lets a range end among them.
+        files, order = cls(spark, path), ("doc_id", "version", "origin")
         keyed = docs.select(document_key().alias("document"), "text").select("document.*", "text")
+        keyed = keyed.withColumn("origin", F.spark_partition_id())
         ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
         ordered.mapInArrow(pack, SEGMENTS).write.options(**CONTAINER_OPTIONS).parquet(f"{path}/segments")
 

@@ -49,6 +49,12 @@ def test_each_source_meets_its_target_within_half_a_document_however_it_is_split
     assert in_order(mix_sources(docs, weights, 1, 2, seed=1), "source", "copies") != copies
 
 
+def test_rows_without_ids_still_come_near_the_target(spark):
+    docs = corpus(spark, [("a", size) for size in range(1, 201)]).withColumn("doc_id", F.lit(None).cast("long"))
+    mixed = mix_sources(docs, {"a": 1}, total_share=0.5)
+    assert mixed.agg(F.sum("taken")).first()[0] == pytest.approx(20_100 / 2, abs=100)
+
+
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     sources = ["", "Z", "a", "a10", "a2", "\uffee", "😀", None]
     with sql_settings(spark, AS_IF_LARGE):

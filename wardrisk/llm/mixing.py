@@ -33,12 +33,13 @@ def mix_sources(
 
     Adds ``size`` (by default in words, 0 for a null text), the source's ``source_size`` and ``target``, ``copies``,
     and ``taken``, which is ``copies * size``. Null is a source like any other. A source without a positive weight or
-    without words has target 0. Repeated rows each count; rows that share an id, or have none, are drawn together.
+    without words has target 0. Repeated rows each count. Rows that share an id are drawn as one document, and so are
+    rows of one size that have no id.
     """
     if total_share < 0 or max_epochs <= 0:
         raise ValueError("total_share cannot be negative, and max_epochs must be positive")
     size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.when(F.isnull("doc_id"), F.xxhash64(size)))
     with Scratch() as scratch:
         sized = docs.groupBy(_source_key().alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size"))
         lots = OrderedGroups.of(store(sized), ["key"], ["draw"])

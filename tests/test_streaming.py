@@ -163,6 +163,22 @@ def test_alerts_keep_each_reading_once_and_read_only_nearby_times(spark, folder,
     assert scratch_folders(spark) <= before
 
 
+def test_a_long_running_alert_stream_leaves_no_scratch_tables(spark, folder, tmp_path):
+    hospital = Hospital()
+    stays = [hospital.patient() for _ in range(10)]
+    for stay in stays:
+        hospital.labs(stay, (1.0, 5), (2.0, 40))
+    tables = DataFolder(spark, hospital.write(tmp_path / "data"))
+    feed, job = Feed(tables, "labevents", tmp_path / "feed"), InjuryAlerts(folder, tables["icustays"], KIDNEY_INJURY)
+    before = scratch_folders(spark)
+
+    for position in range(20):
+        feed.deliver([position])
+        feed.catch_up(job)
+        assert scratch_folders(spark) <= before
+    assert by_key(job.read(), "stay_id", "onset_time") == dict.fromkeys(stays, at(40))
+
+
 def test_ingest_drops_copies_before_the_shuffle_and_keeps_ids_off_the_heap_on_a_plain_session(tables, folder, tmp_path):
     feed = Feed(tables, "labevents", tmp_path / "feed")
     feed.deliver([0] * 5000 + [1, 2])

@@ -3,11 +3,17 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, by_key, sql_settings
-from wardrisk.llm.url_filter import EVERY_URL, UrlRule, index_rules, judge_urls, rule_table
+from tests.support import AS_IF_LARGE, by_key, executed_plan, sql_settings
+from wardrisk.llm import url_filter
+from wardrisk.llm.url_filter import EVERY_URL, UrlRule, candidate_rules, index_rules, judge_urls, rule_table
 from wardrisk.sources.tables import small_table
 
 
+@pytest.fixture(params=[10**6, -1], ids=["looked up", "joined"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(url_filter, "INLINE_CHARS", request.param)
+
+
 def judged(spark, urls, rules, *columns, **options) -> list:
     pages = small_table(spark, enumerate(urls), "page_id long, url string")
     found = by_key(judge_urls(pages, rule_table(spark, rules), **options), "page_id", *columns)
@@ -26,7 +32,7 @@ def by_every_rule(url: str, rules: list[UrlRule]) -> str | None:
     return max(ranked)[-1] if ranked else None
 
 
-def test_the_index_finds_what_trying_every_rule_finds(spark):
+def test_the_index_finds_what_trying_every_rule_finds(spark, either_way):
     draw = random.Random(0)
 
     def joined(parts: list[str], separators: str, most: int) -> str:
@@ -43,7 +49,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
         assert judged(spark, urls, rules, "rule") == expected
 
 
-def test_hosts_paths_and_precedence(spark):
+def test_hosts_paths_and_precedence(spark, either_way):
     rules = [UrlRule("allow", "org/"), UrlRule("block", "example.org/en/1"), UrlRule("allow", "com/a")]
     rules += [UrlRule("block", "com/a")] * 2 + [UrlRule("block", None), UrlRule("block", "")]
     cases = {
@@ -64,18 +70,40 @@ def test_hosts_paths_and_precedence(spark):
     assert judged(spark, list(cases), rules, "host", "path", "rule", "verdict", default="block") == list(cases.values())
 
 
-def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    rules = [UrlRule("block", each) for each in ("example.org/en/1", "example.org/rare", "*.org/ra*/", "*casino*")]
-    tokens = small_table(spark, zip(["org"] * 5 + ["example"] * 3 + ["en"] * 2), "token string")
-    assert by_key(index_rules(rule_table(spark, rules), tokens), "pattern", "token") == {
+def test_a_rule_is_indexed_under_its_rarest_token_or_stem(spark):
+    addresses = ["example.org/en/10", "example.org/en/11", "example.org/12", "a.org/rat", "b.org/", *["c.net/ram"] * 5]
+    expected = {
         "example.org/en/1": "en",
-        "example.org/rare": "example",
+        "example.org/": "example",
+        "example.org/rare": "rare*",
+        "example.org/0123456789ABCDEFGH": "0123456789abcdef*",
         "*.org/ra*/": "org",
         "*casino*": EVERY_URL,
     }
+    rules = rule_table(spark, [UrlRule("block", pattern) for pattern in expected])
+    index = index_rules(rules, small_table(spark, zip(addresses), "address string"))
+    assert by_key(index.select("rule.pattern", "token"), "pattern", "token") == expected
+
+
+def test_many_rules_for_one_host_are_not_all_tried_on_each_of_its_pages(spark):
+    patterns = [f"hot.org/page{number}" for number in range(1000, 4000)]
+    rules = [UrlRule("block", each) for each in patterns[::2]]
+    addresses = small_table(spark, zip(patterns), "address string")
+    assert candidate_rules(addresses, index_rules(rule_table(spark, rules), addresses)).count() == len(rules)
+    assert judged(spark, [f"http://{each}x" for each in patterns], rules, "verdict") == ["block", "allow"] * 1500
+
+
+def test_a_small_index_shuffles_no_page(spark):
+    pages = spark.range(100).selectExpr("concat('http://a.org/', id) AS url", "'<p>' AS html")
+    blocked = judge_urls(pages, rule_table(spark, [UrlRule("block", "a.org/1")])).where("verdict = 'block'")
+    assert blocked.count() == 11 and "Exchange" not in executed_plan(blocked)
+
+
+def test_no_rule_fits_a_missing_url(spark, either_way):
+    assert judged(spark, [None, "plain", "a://b"], [UrlRule("block", "*")], "rule") == [None, None, "*"]
 
 
-def test_repeated_rows_clashing_columns_and_empty_tables(spark):
+def test_repeated_rows_clashing_columns_and_empty_tables(spark, either_way):
     rules = rule_table(spark, [UrlRule("block", "org/", None)])
     pages = small_table(spark, [("a://org/", 1, 2, 3)] * 2, "url string, address int, verdict int, _key int")
     assert judge_urls(pages, rules).select("address", "verdict", "_key").collect() == [(1, "block", 3)] * 2

@@ -1,12 +1,14 @@
 """URL filtering by pattern rules, with an index that spares a URL the rules that cannot fit it."""
 
+import json
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-from wardrisk.llm.frames import attach, store
+from wardrisk.llm.frames import attach, corpus_sized, store, unused_name
 from wardrisk.sources.tables import small_table
 from wardrisk.workspace import Scratch
 
@@ -15,8 +17,13 @@ VERDICTS = ("allow", "block")
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
-# Every URL has this token. It indexes the rules that have no whole token of their own.
+# Every URL has this token. It indexes the rules in which no token begins.
 EVERY_URL = ""
+# A token that may run on in the URL is indexed by its stem: at most so many of its first characters, and a star.
+STEM_CHARS = 16
+
+# An index whose regular expressions have at most so many characters, a few hundred rules, travels with the plan.
+INLINE_CHARS = 16_384
 
 
 class UrlRule(NamedTuple):
@@ -39,9 +46,10 @@ def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge the ``url`` of every row by ``rules``, a table of any size with the columns of ``UrlRule``.
 
-    Each rule is indexed under the one of its whole tokens that the fewest URLs hold. A URL fetches the rules of its
-    own tokens, and only their regular expressions run. A rule without a whole token, such as ``*casino*``, is tried
-    on every URL. Repeated URLs are judged once.
+    Each rule is indexed under the one of its literal tokens that the fewest URLs hold. A URL fetches the rules of its
+    own tokens, and only their regular expressions run. A rule in which no token begins, such as ``*casino*``, is tried
+    on every URL. A small index is consulted where the rows are read, so they are not shuffled. A larger one is joined
+    to the distinct URLs, with the same results.
 
     Adds ``host`` (from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case), ``path`` (from there
     to ``?`` or ``#``), the winning ``rule`` and its ``priority``, or nulls, and the ``verdict``: the rule's, or else
@@ -54,40 +62,85 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     raw_host, path, query = (F.coalesce(F.regexp_extract("url", URL_PARTS, part), F.lit("")) for part in (1, 2, 3))
     host = _ascii_lower(raw_host)
     address = F.concat(host, path, query)
+    addresses, winner = pages.select(address.alias("address")), unused_name(pages, "winner")
 
     with Scratch() as scratch:
-        addresses = store(pages.select(address.alias("address")).where("address != ''").distinct())
-        tokens = F.array_union(_tokens(F.col("address"), "[a-z0-9]+"), F.array(F.lit(EVERY_URL)))
-        tokenized = addresses.select("address", F.explode(tokens).alias("token"))
-        candidates = tokenized.join(store(index_rules(rules, tokenized)), "token")
-        fitting = candidates.where(F.regexp_like("address", "regex"))
-        precedence = F.struct("priority", F.length("pattern"), "verdict", "pattern")
-        winners = scratch.keep(store(fitting.groupBy("address").agg(F.max(precedence).alias("rule"))))
+        index = store(index_rules(rules, addresses))
+        if (index.agg(F.sum(F.length("rule.regex"))).first()[0] or 0) <= INLINE_CHARS:
+            judged = pages.withColumn(winner, _looked_up_winner(address, index))
+        else:
+            winners = scratch.keep(store(_joined_winners(addresses, index)))
+            judged = attach(pages, address, corpus_sized(winners), lambda found: {winner: found["rule"]})
 
-    def columns(winner: Column) -> dict[str, Column]:
-        rule = winner["rule"]
-        verdict = F.coalesce(rule["verdict"], F.lit(default))
-        return {"host": host, "path": path, "rule": rule["pattern"], "priority": rule["priority"], "verdict": verdict}
+    rule = F.col(winner)
+    verdict = F.coalesce(rule["verdict"], F.lit(default))
+    added = {"host": host, "path": path, "rule": rule["pattern"], "priority": rule["priority"], "verdict": verdict}
+    return judged.withColumns(added).drop(winner)
 
-    return attach(pages, address, winners, columns)
 
+def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each distinct ``rule`` under the ``token`` of its own that the fewest ``addresses``, URLs without a scheme, hold.
 
-def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex``, under the ``token`` of its own that is rarest in ``url_tokens``."""
+    A rule is a struct that ends with its ``regex``. Of two such structs, the greater takes precedence.
+    """
     host = _ascii_lower(F.regexp_extract("pattern", "^[^/?]*", 0))
     rest = F.regexp_replace("pattern", "^[^/?]*", "")
     # A token beside a wildcard, or at the open end of a path, may be part of a longer one in the URL.
-    open_ended = F.concat(host, rest, F.when(rest != "", "*").otherwise(""))
-    whole_tokens = _tokens(open_ended, "(?<![a-z0-9*])[a-z0-9]++(?![*])")
+    open_ended = _ascii_lower(F.concat(host, rest, F.when(rest != "", "*").otherwise("")))
+    whole = _tokens(open_ended, "(?<![a-z0-9*])[a-z0-9]++(?![*])")
+    stems = _stems(open_ended, f"(?<![a-z0-9*])[a-z0-9]{{1,{STEM_CHARS}}}+(?=[a-z0-9]*+[*])")
     regex = F.concat(F.lit(r"(?s)^(?:[^/?]*\.)?"), _glob(host, "[^/?]*"), F.lit("(?![^/?])"), _prefix_glob(rest))
 
-    rule = F.struct("verdict", "pattern", F.coalesce("priority", F.lit(0)).alias("priority"), regex.alias("regex"))
-    options = rules.select(rule.alias("rule"), F.explode_outer(whole_tokens).alias("token"))
+    priority, length = F.coalesce("priority", F.lit(0)).alias("priority"), F.length("pattern").alias("length")
+    rule = F.struct(priority, length, "verdict", "pattern", regex.alias("regex"))
+    options = rules.select(rule.alias("rule"), F.explode_outer(F.concat(whole, stems)).alias("token"))
     options = store(options.fillna(EVERY_URL, ["token"]))
-    frequencies = store(url_tokens.join(options.select("token").distinct(), "token").groupBy("token").count())
+    counts = _tokenized(addresses, options).groupBy("token").count()
+    frequencies = store(counts.join(options.select("token"), "token", "left_semi"))
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     rarest = options.join(frequencies, "token", "left").groupBy("rule").agg(F.min(rarity)["token"].alias("token"))
-    return rarest.select("token", "rule.*")
+    return rarest.select("token", "rule")
+
+
+def candidate_rules(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """Each ``address`` with every ``rule`` that one of its tokens fetches from the index."""
+    return _tokenized(addresses, index).join(index, "token").drop("token")
+
+
+def _joined_winners(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    candidates = candidate_rules(store(addresses.where("address != ''").distinct()), index)
+    return candidates.where(F.regexp_like("address", "rule.regex")).groupBy("address").agg(F.max("rule").alias("rule"))
+
+
+def _looked_up_winner(address: Column, index: DataFrame) -> Column:
+    listed, lengths = {}, _stem_lengths(index)
+    for token, rule in index.collect():
+        listed.setdefault(token, []).append(rule.asDict())
+    rules_of = F.from_json(F.lit(json.dumps(listed)), MapType(StringType(), ArrayType(index.schema["rule"].dataType)))
+
+    def best(own: Column) -> Column:
+        fetched = F.transform(_url_tokens(own, lengths), lambda token: F.try_element_at(rules_of, token))
+        fitting = F.filter(F.flatten(F.array_compact(fetched)), lambda rule: F.regexp_like(own, rule["regex"]))
+        return F.when(own != "", F.array_max(fitting))
+
+    return F.transform(F.array(address), best)[0]
+
+
+def _tokenized(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    return addresses.withColumn("token", F.explode_outer(_url_tokens(F.col("address"), _stem_lengths(index))))
+
+
+def _stem_lengths(index: DataFrame) -> list[int]:
+    lengths = index.where(F.col("token").endswith("*")).select(F.length("token") - 1).distinct()
+    return sorted(length for (length,) in lengths.collect())
+
+
+def _url_tokens(address: Column, stem_lengths: Iterable[int]) -> Column:
+    def tokens(lowered: Column) -> Column:
+        stems = (_stems(lowered, f"(?<![a-z0-9])[a-z0-9]{{{length}}}") for length in stem_lengths)
+        return F.array_distinct(F.concat(F.array(F.lit(EVERY_URL)), _tokens(lowered, "[a-z0-9]+"), *stems))
+
+    return F.transform(F.array(_ascii_lower(address)), tokens)[0]
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -95,7 +148,11 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _tokens(text: Column, token: str) -> Column:
-    return F.regexp_extract_all(_ascii_lower(text), F.lit(token), 0)
+    return F.regexp_extract_all(text, F.lit(token), 0)
+
+
+def _stems(text: Column, stem: str) -> Column:
+    return F.transform(_tokens(text, stem), lambda found: F.concat(found, F.lit("*")))
 
 
 def _glob(pattern: Column, wildcard: str) -> Column:

@@ -55,6 +55,23 @@ def test_rows_without_ids_still_come_near_the_target(spark):
     assert mixed.agg(F.sum("taken")).first()[0] == pytest.approx(20_100 / 2, abs=100)
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_the_draw_may_end_within_a_row_that_fills_most_of_its_source(spark, hot_id):
+    columns = f"if(id % 10 = 0, id, {hot_id}) AS doc_id", "'a b c d' AS text", "if(id < 3000, 'hot', 'b') AS source"
+    docs = spark.range(4000).selectExpr(*columns, "id % 5 AS turn", "map(1, 2) AS `odd.name`", "'x' AS size")
+
+    def mix(rows):
+        mixed = mix_sources(rows, {"hot": 1, "b": 1}, total_share=0.75, max_epochs=2)
+        assert mixed.columns == [*docs.columns, "source_size", "target", "copies", "taken"]
+        return Counter(mixed.select("source", "doc_id", "turn", "taken").collect())
+
+    found = mix(docs)
+    assert found.total() == 4000
+    assert [sum(row.taken for row in found.elements() if row.source == each) for each in ("hot", "b")] == [6000, 6000]
+    with sql_settings(spark, AS_IF_LARGE):
+        assert mix(docs.repartition(7)) == found
+
+
 def test_weights_cycle_over_sources_by_code_point_with_null_last(spark):
     sources = ["", "Z", "a", "a10", "a2", "\uffee", "😀", None]
     with sql_settings(spark, AS_IF_LARGE):

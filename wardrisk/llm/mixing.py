@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.llm.frames import WORD, attach, store
+from wardrisk.llm.frames import WORD, attach, store, unused_name
 from wardrisk.operators.ordered import OrderedGroups, number_rows
 from wardrisk.workspace import Scratch
 
@@ -33,27 +33,35 @@ def mix_sources(
 
     Adds ``size`` (by default in words, 0 for a null text), the source's ``source_size`` and ``target``, ``copies``,
     and ``taken``, which is ``copies * size``. Null is a source like any other. A source without a positive weight or
-    without words has target 0. Repeated rows each count. Rows that share an id are drawn as one document, and so are
-    rows of one size that have no id.
+    without words has target 0. Every row counts as a document, even a repeated one or one without an id. Rows of one
+    id and size are drawn one after the other, so a source's draw may end among them.
     """
     if total_share < 0 or max_epochs <= 0:
         raise ValueError("total_share cannot be negative, and max_epochs must be positive")
-    size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.when(F.isnull("doc_id"), F.xxhash64(size)))
+    measure = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
+    names = size_name, source_name, turn_name = [unused_name(docs, name) for name in ("size", "source", "turn")]
+    docs, size, source = docs.withColumn(size_name, measure), F.col(size_name), F.col(source_name)
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.xxhash64(size))
     with Scratch() as scratch:
-        sized = docs.groupBy(_source_key().alias("key"), draw.alias("draw")).agg(F.sum(size).alias("size"))
+        by_draw = docs.groupBy(_source_key().alias("key"), draw.alias("draw"))
+        sized = by_draw.agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
         lots = OrderedGroups.of(store(sized), ["key"], ["draw"])
         sizes = lots.rows.groupBy("key").agg(F.sum("size").alias("source_size"))
         sources = store(sizes.join(_weight_table(docs, weights), "key", "left").fillna(0.0, ["weight"]))
         targets = _water_fill(sources, total_share, max_epochs)
-        plan = scratch.keep(store(targets.join(_last_draws(lots, targets), "key", "left")))
+        plan = scratch.keep(store(targets.join(_last_lots(lots, targets), "key", "left")))
 
-    def columns(source: Column) -> dict[str, Column]:
-        copies = source["epochs"] + F.when(draw <= source["last_draw"], 1).otherwise(0)
+    def with_copies(rows: DataFrame, drawn: Column) -> DataFrame:
+        copies = source["epochs"] + F.when(drawn, 1).otherwise(0)
         planned = {"size": size, "source_size": source["source_size"], "target": source["target"]}
-        return planned | {"copies": copies, "taken": copies * size}
+        return rows.withColumns(planned | {"copies": copies, "taken": copies * size}).drop(*names)
 
-    return attach(docs, _source_key(), plan, columns)
+    rows, last = attach(docs, _source_key(), plan, lambda found: {source_name: found}), source["last"]
+    if plan.where("last.wanted < last.rows").isEmpty():
+        return with_copies(rows, draw <= last["draw"])
+    divided = draw.eqNullSafe(last["draw"]) & (last["wanted"] < last["rows"])
+    in_turn = with_copies(_take_turns(rows.where(divided), turn_name), F.col(turn_name) < last["wanted"])
+    return with_copies(rows.where(~divided), draw <= last["draw"]).union(in_turn)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
@@ -102,11 +110,23 @@ def _water_fill(sources: DataFrame, total_share: float, max_epochs: float) -> Da
     return sources.withColumns({"target": target, "epochs": F.floor(target / F.greatest(size, F.lit(1)))})
 
 
-def _last_draws(lots: OrderedGroups, targets: DataFrame) -> DataFrame:
-    """For each source, the last draw that brings the fractional epoch nearer to its target.
+def _last_lots(lots: OrderedGroups, targets: DataFrame) -> DataFrame:
+    """For each source, the ``last`` lot with a row that brings the fractional epoch nearer to its target.
 
-    The running totals are summed over balanced ranges of draws, so a source of any size is spread over many tasks.
+    A lot is the ``rows`` that have one ``draw``, of which so many are ``wanted``. The running totals are summed over
+    balanced ranges of draws, so a source of any size is spread over many tasks.
     """
     rests = store(targets.selectExpr("key", "target - epochs * source_size AS rest"))
-    taken = lots.accumulate("size").rows.join(rests, "key").where("running_size - size / 2 < rest")
-    return taken.groupBy("key").agg(F.max("draw").alias("last_draw"))
+    offered = lots.accumulate("size").rows.join(rests, "key").withColumn("room", F.expr("rest - running_size + size"))
+    wanted = F.expr("least(rows, ceil(try_divide(room * rows, size) - 0.5))")
+    taken = offered.withColumn("wanted", wanted).where("room > 0 AND wanted > 0")
+    return taken.groupBy("key").agg(F.max(F.struct("draw", "rows", "wanted")).alias("last"))
+
+
+def _take_turns(rows: DataFrame, name: str) -> DataFrame:
+    """Number each source's rows from 0, in balanced ranges. Only rows equal in every column may swap on a rerun."""
+    packed = rows.select(_source_key().alias("key"), F.struct("*").alias("document"))
+    order = {"content": F.xxhash64(F.col("document").cast("string")), "serial": F.monotonically_increasing_id()}
+    with Scratch() as scratch:
+        numbered = number_rows(store(packed.withColumns(order)), ["key"], list(order), "turn")
+        return scratch.keep(store(numbered)).select("document.*", F.col("turn").alias(name))

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
-from tests.support import AS_IF_LARGE, sql_settings
+from tests.support import AS_IF_LARGE, executed_plan, sql_settings
 from wardrisk.llm import pfor
 from wardrisk.llm.frames import read_table
 from wardrisk.llm.queries import token_manifest
@@ -94,6 +94,18 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
     assert len(shards) > 1 and np.concatenate(stream).tolist() == sum(ids, [])
 
 
+def test_any_part_of_the_stream_is_read_from_its_own_shards(spark, tmp_path):
+    docs = documents(spark, [prose(seed, 40) for seed in range(80)])
+    with sql_settings(spark, AS_IF_LARGE):
+        files = TokenFiles.write(docs, str(tmp_path), vocabulary(), end_id=2)
+    stream = sum(in_order(files.documents(), "ids"), [])
+    for start, stop in [(0, 1), (127, 129), (1000, 6000), (len(stream) - 3, 10**12), (50, 50), (10**9, 10**10)]:
+        parts = sorted(files.between(start, stop).collect())
+        assert sum((part.ids for part in parts), []) == stream[start:stop]
+        assert all(part.ids and part.ids == stream[part.start :][: len(part.ids)] for part in parts)
+    assert "LessThanOrEqual(shard,0)" in executed_plan(files.between(0, 1))
+
+
 def test_a_row_that_is_repeated_very_often_is_spread_over_the_shards(spark, tmp_path):
     docs = spark.range(4000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 2001) AS doc_id", "'same' AS text")
     with sql_settings(spark, AS_IF_LARGE):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardrisk.llm import pfor, ragged
@@ -91,13 +91,34 @@ class TokenFiles:
 
     def segments(self) -> DataFrame:
         """The stored segments, each with its ``start`` in the whole stream."""
-        placed = self._read("segments", SEGMENTS).join(self._read("shards", SHARDS), "shard")
-        return placed.select(F.expr("shard_start + offset").alias("start"), "n_ids", "doc_ids", "lengths", "packed")
+        return self._placed().select("start", "n_ids", "doc_ids", "lengths", "packed")
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` in the stream, ``n_tokens`` and the ``ids`` of every document, read from the files."""
         return self.summarize("ids", "array<long>", lambda ids: ids.astype(np.int64))
 
+    def between(self, start: int, stop: int) -> DataFrame:
+        """The stream from ``start`` up to ``stop``, as a row of ``start`` and ``ids`` for each segment that it touches.
+
+        This is how a loader resumes, or takes its own part. Only the shards in the range are read, and the index of a
+        segment leads to the blocks to unpack. Whatever lies outside the stream is left out.
+        """
+        ship_package(self.spark)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for own, packed in zip(batch["start"].to_pylist(), batch["packed"]):
+                    ids = pfor.decode(packed.as_py(), max(start - own, 0), stop - own).astype(np.int64)
+                    yield pa.record_batch({"start": [max(start, own)], "ids": lists(ids, np.array([0, len(ids)]))})
+
+        def overlaps(first: str, length: str) -> Column:
+            return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col(length), F.lit(stop))
+
+        shards = self._read("shards", SHARDS).where(overlaps("shard_start", "shard_ids"))
+        in_shards = F.col("shard").between(*shards.agg(F.min("shard"), F.max("shard")).first())
+        touched = self._placed().where(in_shards & overlaps("start", "n_ids"))
+        return touched.select("start", "packed").mapInArrow(unpack, "start long, ids array<long>")
+
     def summarize(self, name: str, data_type: str, summary: Callable[[np.ndarray], object]) -> DataFrame:
         """Like ``documents``, with ``summary`` of a document's unsigned 32-bit ids in place of the ids."""
         ship_package(self.spark)
@@ -113,5 +134,9 @@ class TokenFiles:
         schema = f"doc_id long, start long, n_tokens long, {name} {data_type}"
         return self.segments().drop("n_ids").mapInArrow(unpack, schema)
 
+    def _placed(self) -> DataFrame:
+        placed = self._read("segments", SEGMENTS).join(self._read("shards", SHARDS), "shard")
+        return placed.withColumn("start", F.expr("shard_start + offset"))
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")

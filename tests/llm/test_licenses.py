@@ -44,6 +44,28 @@ def test_notices_are_told_apart_and_located(spark):
     ]
 
 
+def test_no_version_is_guessed(spark):
+    cases = {
+        "See the GNU General Public License for details.": ["GPL"],
+        "GNU General Public License, version 3.\nSee the GNU General Public License for details.": ["GPL-3.0"],
+        "Creative Commons Attribution-NonCommercial 3.0": ["CC-BY-NC"],
+        "Released under the Apache License.": ["Apache"],
+        "Send me a cc by mail.": [],
+    }
+    assert in_order(scan_licenses(documents(spark, cases)), "licenses") == list(cases.values())
+
+
+def test_a_notice_is_found_among_the_phrases_of_a_longer_licence(spark):
+    text = "This program is free software: you can redistribute it under the terms of the GNU GPL version 2."
+    assert in_order(scan_licenses(documents(spark, [text])), "licenses") == [["GPL-2.0"]]
+
+
+def test_the_reservation_in_a_licences_copyright_line_does_not_outweigh_the_licence(spark):
+    text = next(each.text for each in default_templates() if each.license == "BSD-2-Clause" and len(each.text) > 400)
+    found = scan_licenses(documents(spark, [f"Copyright 2020 Somebody. All rights reserved.\n\n{text}"]))
+    assert in_order(found, "licenses", "terms") == [(["BSD-2-Clause"], "permissive")]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_prune_no_template_that_reaches_the_threshold(threshold):
     draw, text = random.Random(0), prose(0, 60).split()

@@ -1,5 +1,6 @@
 """The licence notices and texts that are known by default, under their SPDX identifiers."""
 
+import re
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -15,6 +16,13 @@ class Template(NamedTuple):
 # From the fewest conditions on reuse to the most.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
 
+# An identifier or a name that ends in a version. The group is its family, such as GPL.
+VERSIONED = r"^(.*?)(?:-| [Vv]ersion | )[0-9.]+$"
+# A family's name with fewer words, such as CC BY, counts only within a notice.
+MIN_NAME_WORDS = 3
+
+RESERVATION = "All rights reserved"
+
 # Each licence's terms, and the names by which notices refer to it.
 NAMES = {
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License version 3", "GNU AGPL version 3"),
@@ -43,12 +51,25 @@ NAMES = {
 
 
 def default_templates() -> list[Template]:
-    """For each licence its names, a notice with each, its SPDX tag, and its standard header or text if that is here."""
-    templates = [Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved")]
+    """For each licence its names, a notice with each, its SPDX tag, and its standard header or text if that is here.
+
+    A name or notice without a version stands for the family, so that no version is guessed. A reservation of rights
+    just before a licence's text is part of its copyright line, and so of the licence.
+    """
+    templates = [Template("LicenseRef-All-Rights-Reserved", "reserved", RESERVATION)]
     for identifier, (terms, *names) in NAMES.items():
-        wordings = [*names, *(f"Licensed under the {name}" for name in names), f"SPDX-License-Identifier: {identifier}"]
+        wordings = [*names, *map(_notice, names), f"SPDX-License-Identifier: {identifier}"]
         standard = files(__package__) / "license_texts" / f"{identifier}.txt"
         if standard.is_file():
-            wordings.append(standard.read_text("utf-8"))
+            wordings += [opening + standard.read_text("utf-8") for opening in ("", f"{RESERVATION}.\n\n")]
         templates += [Template(identifier, terms, wording) for wording in wordings]
-    return templates
+
+        if family := re.match(VERSIONED, identifier):
+            bare = [found[1] for name in names if (found := re.match(VERSIONED, name))]
+            telling = [name for name in bare if len(re.split("[ -]", name)) >= MIN_NAME_WORDS]
+            templates += [Template(family[1], terms, wording) for wording in (*telling, *map(_notice, bare))]
+    return list(dict.fromkeys(templates))
+
+
+def _notice(name: str) -> str:
+    return f"Licensed under the {name}"

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
-from wardrisk.llm.license_templates import TERMS, Template, default_templates
+from wardrisk.llm.license_templates import TERMS, VERSIONED, Template, default_templates
 from wardrisk.llm.texts import Spans, Texts, per_text
 
 # Words that vary between wordings of one notice. Each is read as the word given, or is skipped if that is empty.
@@ -26,6 +27,8 @@ EQUIVALENTS = {
 
 # A passage runs on across this many bigrams that no template has, such as those of a copyright holder's name.
 GAPS = (0, 8)
+# Templates of up to so many bigrams also mark passages on their own, or the phrases of long ones would hide them.
+NOTICE_BIGRAMS = 16
 # The templates go to every executor. All of the SPDX list takes about a tenth of this.
 MAX_TEMPLATE_CHARS = 50_000_000
 
@@ -44,8 +47,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     one with the most shared bigrams, weighted by its coefficient, wins; then the first licence by name.
 
     Adds ``matches`` in text order, each with ``start`` and exclusive ``end`` in code points, ``license``, ``terms``
-    and ``dice``; the sorted, distinct ``licenses``; and ``terms``, the strictest among them. A null or empty text,
-    like any without a notice, has no matches and null terms.
+    and ``dice``; the sorted, distinct ``licenses``; and ``terms``, the strictest among them. A family such as ``GPL``
+    is among the ``licenses`` only if none of its versions is. A null or empty text, like any without a notice, has no
+    matches and null terms.
     """
     templates = default_templates() if templates is None else templates
     if not 0 < threshold <= 1:
@@ -55,7 +59,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(templates, threshold))
     matches = per_text(docs.sparkSession, lambda texts: scanner.value.scan(texts), F.col("text"), MATCHES)
     strictest = F.try_element_at(F.array_intersect(F.lit(list(TERMS)), "matches.terms"), F.lit(-1))
-    licenses = F.sort_array(F.array_distinct("matches.license"))
+    families = F.transform("matches.license", lambda license: F.regexp_extract(license, VERSIONED, 1))
+    licenses = F.sort_array(F.array_except("matches.license", families))
     return docs.withColumn("matches", matches).withColumns({"licenses": licenses, "terms": strictest})
 
 
@@ -82,6 +87,8 @@ class LicenseScanner:
         self._templates = sorted(sets, key=lambda template: len(template[0]))
         self._sizes = [len(bigrams) for bigrams, _, _ in self._templates]
         self._known = pd.Index(list(set().union(*(bigrams for bigrams, _, _ in self._templates))), np.uint64)
+        notices = self._templates[: bisect_right(self._sizes, NOTICE_BIGRAMS)]
+        self._in_notice = self._known.isin(np.array([each for bigrams, _, _ in notices for each in bigrams], np.uint64))
 
     def bigram_set(self, text: str) -> frozenset[int]:
         return frozenset(ragged.gram_hashes(self._normalize(Texts.of(pa.array([text])))[0], 2).tolist())
@@ -101,9 +108,11 @@ class LicenseScanner:
     def scan(self, texts: Texts) -> pa.ListArray:
         hashes, words = self._normalize(texts)
         bigrams = ragged.gram_hashes(hashes, 2)
+        numbers = self._known.get_indexer(bigrams)
+        known = np.flatnonzero(numbers >= 0)
         matches = [
             Match(-shared * dice, license, terms, dice, first, last)
-            for first, last in _passages(texts, words, np.flatnonzero(self._known.get_indexer(bigrams) >= 0))
+            for first, last in _passages(texts, words, known, known[self._in_notice[numbers[known]]])
             for license, terms, shared, dice in self.compare(frozenset(bigrams[first:last].tolist()))
         ]
         claimed, winners = np.zeros(len(hashes), bool), []
@@ -135,13 +144,13 @@ def _word_hashes(words: Sequence[str]) -> np.ndarray:
     return texts.hashes(Spans(texts.bounds[:-1], texts.bounds[1:], np.arange(len(texts) + 1)))
 
 
-def _passages(texts: Texts, words: Spans, known: np.ndarray) -> set[tuple[int, int]]:
-    """The first and last word of each stretch of the ``known`` bigrams, for each way in which a stretch may end."""
+def _passages(texts: Texts, words: Spans, *selections: np.ndarray) -> set[tuple[int, int]]:
+    """The first and last word of each stretch of selected bigrams, for each way in which a stretch may end."""
     breaks = np.flatnonzero(texts.data == ord("\n"))
     stops = np.flatnonzero((texts.data[:-1] == ord(".")) & (texts.data[1:] <= ord(" ")))
     blank_lines = breaks[1:][np.diff(breaks) <= 2]
     passages = set()
-    for ends in (stops, breaks, np.append(stops, breaks), blank_lines, breaks[:0]):
+    for known, ends in product(selections, (stops, breaks, np.append(stops, breaks), blank_lines, breaks[:0])):
         limits = np.sort(np.append(ends, texts.bounds))
         unit, next_unit = (np.searchsorted(limits, words.starts[known + word], "right") for word in (0, 1))
         within, unit = known[unit == next_unit], unit[unit == next_unit]

@@ -86,6 +86,13 @@ def test_an_item_is_not_pieced_together_from_two_documents(spark):
     assert leaked_items(spark, [" ".join(item[:15]), " ".join(item[15:])] * 20, [(1, " ".join(item), "")]) == [[]] * 40
 
 
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    ideographs = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0xA000, 400)))
+    item = f"{ideographs[:12]}のは12か{ideographs[12:24]}"
+    texts = [f"{ideographs[100:200]}{copy}{ideographs[200:]}" for copy in (item, f"{item[:9]}、{item[9:]}。", "")]
+    assert leaked_items(spark, texts, [(1, item, None)]) == [[1], [1], []]
+
+
 def test_odd_items(spark):
     text = prose(1, 20)
     items = [(1, None, text), (1, None, text), (None, text, None), (2, None, None), (3, "", "?!"), (4, "one", None)]

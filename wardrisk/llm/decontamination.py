@@ -64,7 +64,9 @@ def split_answers(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Search whole texts for ``items``, which have an integer ``item_id``, a ``question`` and an ``answer``.
 
-    Words are runs of letters and digits in lower case, so punctuation, case and line breaks do not hide a leak.
+    Words are runs of letters and digits in lower case, so punctuation, case and line breaks do not hide a leak. In
+    Chinese and Japanese, each character is a word.
+
     Adds ``contaminated`` and ``leaks``: for each item found, by rising id, its best ``score`` and the shares of its
     question and answer that are matched near the retrieved passages. The share of a part without words is null.
 

@@ -75,20 +75,25 @@ class Texts:
         return self.runs(~self.is_space())
 
     def terms(self) -> Spans:
-        """Runs of letters and digits. Beyond ASCII that is all but the Latin-1, general and CJK punctuation."""
+        """Runs of letters and digits. Beyond ASCII that is all but the Latin-1, general and CJK punctuation.
+
+        Chinese and Japanese are written without spaces, so each ideograph or kana is a term of its own.
+        """
         data = self.data
         inside = ((data | 32) - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
         leads = np.flatnonzero((data == 0xC2) | (data - 0xE2 < 2))
         latin = data[leads] == 0xC2
         signs = latin | np.isin(data[leads].astype(int) << 8 | data[leads + 1], [0xE280, 0xE281, 0xE380])
         inside[ragged.ranges(leads[signs], np.where(latin, 2, 3)[signs])] = False
-        return self.runs(inside)
+        unspaced = np.flatnonzero(data - 0xE3 < 7)
+        return self.runs(inside, unspaced, unspaced + 3)
 
-    def runs(self, inside: np.ndarray) -> Spans:
-        """The longest runs of the bytes marked ``inside`` that stay within one text."""
+    def runs(self, inside: np.ndarray, *cuts: np.ndarray) -> Spans:
+        """The longest runs of the bytes marked ``inside`` that stay within one text and cross none of the ``cuts``."""
         before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
         opens, closes = after & ~before, before & ~after
-        opens[self.bounds], closes[self.bounds] = after[self.bounds], before[self.bounds]
+        for places in (self.bounds, *cuts):
+            opens[places], closes[places] = after[places], before[places]
         starts = np.flatnonzero(opens)
         return Spans(starts, np.flatnonzero(closes), np.searchsorted(starts, self.bounds))
 

@@ -1,0 +1,54 @@
+"""Keeping all rows that a stream has seen, without a new set of files for every batch that ever ran."""
+
+from pyspark.sql import DataFrame
+
+from wardrisk.sources.folders import Location
+
+# So many folders of one size are rewritten as one.
+FAN_IN = 16
+
+
+class History:
+    """Partitioned Parquet folders, each named after the number of batches up to its last.
+
+    Every 16th batch takes the 15 before it into its own folder, every 256th the 15 such folders before it too, and so
+    on. The number of folders, and the times that a row is rewritten, thus grow with the logarithm of the batches. Which
+    folders count follows from the batch's number alone, so a batch may run twice; its rows are then there twice until
+    they are next rewritten. Replaced folders are removed if this object made them, and otherwise just never read again.
+    """
+
+    def __init__(self, folder: Location, partition: str) -> None:
+        self.folder = folder
+        self.partition = partition
+        self._made: set[int] = set()
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch, and return those of all batches so far. Batches count from 0 without gaps."""
+        before, after = _folders_after(batch_id), _folders_after(batch_id + 1)
+        for replaced in self._made - before - after:
+            self._location(replaced).remove()
+            self._made.remove(replaced)
+
+        def read(numbers: set[int]) -> DataFrame:
+            reader = rows.sparkSession.read.schema(rows.schema).option("basePath", self.folder.path)
+            return reader.parquet(*(self._location(number).path for number in numbers)).select(rows.columns)
+
+        target = self._location(batch_id + 1)
+        if not target.exists():
+            self._made.add(batch_id + 1)
+        merged = rows.union(read(before - after)).distinct() if before - after else rows
+        merged.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(target.path)
+        return read(after)
+
+    def _location(self, number: int) -> Location:
+        return self.folder / f"batches={number}"
+
+
+def _folders_after(n_batches: int) -> set[int]:
+    numbers, size = set(), 1
+    while n_batches:
+        while n_batches % (size * FAN_IN):
+            numbers.add(n_batches)
+            n_batches -= size
+        size *= FAN_IN
+    return numbers

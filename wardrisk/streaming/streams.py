@@ -29,6 +29,7 @@ from wardrisk.sources.events import EVENT_TABLES, LATE_AFTER_HOURS
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable
+from wardrisk.streaming.history import History
 from wardrisk.studies.definition import Measurement, OutcomeRule, TimeWindow
 from wardrisk.workspace import Scratch, materialize
 
@@ -109,16 +110,17 @@ class InjuryAlerts(StreamJob):
         super().__init__(folder)
         self.stays = stays
         self.rule = rule
+        self._readings = History(folder / "readings", "era")
         self._alerts = KeyedTable(folder / "alerts", ["stay_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return valid_readings(rows, self.rule.items).writeStream.foreachBatch(lambda batch, _: self._add_batch(batch))
+        return valid_readings(rows, self.rule.items).writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _add_batch(self, readings: DataFrame) -> None:
-        path, window = (self.folder / "readings").path, self.rule.whole_window
+    def _add_batch(self, readings: DataFrame, batch_id: int) -> None:
+        window = self.rule.whole_window
         era, near = F.floor(F.col("period") / self.PERIODS_PER_ERA), ["subject_id", "period"]
 
         def sharing_a_period(df: DataFrame, others: DataFrame) -> DataFrame:
@@ -130,12 +132,12 @@ class InjuryAlerts(StreamJob):
         with Scratch():
             dated = readings.distinct().withColumn("period", window_period(F.col("charttime"), window))
             arrived = materialize(dated.withColumn("era", era))
-            arrived.hint("rebalance", "era").write.mode("append").partitionBy("era").parquet(path)
+            so_far = self._readings.add(arrived, batch_id)
 
             stays = by_period(self.stays.select(*ANCHOR_COLUMNS))
             touched = materialize(sharing_a_period(stays, arrived).select(*ANCHOR_COLUMNS).distinct())
             eras = [row[0] for row in by_period(touched).select(era).distinct().collect()]
-            stored = readings.sparkSession.read.schema(arrived.schema).parquet(path).where(F.col("era").isin(eras))
+            stored = so_far.where(F.col("era").isin(eras))
             labs = sharing_a_period(stored, by_period(touched)).withColumn("itemid", F.lit(self.rule.items[0]))
             self._alerts.merge(find_any_onsets(touched, labs, self.rule))
 

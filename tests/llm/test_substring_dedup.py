@@ -3,11 +3,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
-from wardrisk.llm.substring_dedup import GEAR, chunk_texts, dedup_substrings, gear_hashes
+from wardrisk.llm.substring_dedup import GEAR, chunk_documents, chunk_texts, dedup_substrings, gear_hashes
 from wardrisk.llm.texts import Texts
 
 
@@ -28,6 +29,11 @@ def one_by_one(texts: list[str | None]) -> list[str | None]:
     return results
 
 
+def windows(text: str) -> set[tuple[str, ...]]:
+    words = text.split()
+    return {tuple(words[at : at + 51]) for at in range(len(words) - 50)}
+
+
 @given(st.binary(max_size=100))
 def test_doubling_gives_the_rolling_hash(data):
     state, expected = 0, []
@@ -68,3 +74,22 @@ def test_every_repeated_passage_of_fifty_words_is_caught_and_first_copies_stay(s
     texts = [f"{prose(1000 + row, row % 37)} {prose(row % 300, 51)} {prose(2000 + row, 20)}" for row in range(600)]
     removed = in_order(dedup_substrings(documents(spark, texts)), "removed_chars")
     assert max(removed[:300]) == 0 and min(removed[300:]) > 100
+
+
+@pytest.mark.parametrize("lengths", [(60, 90), (90, 60), (60, 51)])
+def test_runs_of_different_lengths_leave_no_window_of_an_earlier_document(spark, lengths):
+    phrases = ["a", "of", "the", "漢字", "again and again", "nineteen-byte-words"]
+    runs = [f"{phrase} " * times for phrase in phrases for times in lengths]
+    texts = [f"{prose(row, 10)} {run}{prose(100 + row, 10)}" for row, run in enumerate(runs)]
+    remains = in_order(dedup_substrings(documents(spark, texts)), "text")
+    for earlier, later, remaining in zip(texts[::2], texts[1::2], remains[1::2]):
+        assert windows(earlier) & windows(later)
+        assert not windows(earlier) & windows(remaining)
+    for row, remaining in enumerate(remains):
+        assert remaining.startswith(f"{prose(row, 10)} ") and remaining.endswith(f" {prose(100 + row, 10)}")
+    assert all(f" {phrase} " in remaining for phrase, remaining in zip(phrases, remains[::2]))
+
+
+def test_a_long_run_takes_few_rows(spark):
+    lengths = [row.length for row in chunk_documents(documents(spark, ["ab " * 100_000]), 20).collect()]
+    assert len(lengths) < 10 and sum(lengths) == 300_000

@@ -50,7 +50,10 @@ def dedup_substrings(docs: DataFrame, radius: int = 20, min_passage_bytes: int =
 
 
 def chunk_documents(docs: DataFrame, radius: int) -> DataFrame:
-    """One row for each chunk: its ``digest``, its ``place`` (document and first byte) and its ``length`` in bytes."""
+    """One row for each chunk: its ``digest``, its ``place`` (document and first byte) and its ``length`` in bytes.
+
+    Of equal chunks in a row, all but the first are repeats in any case. They share one row, with their whole length.
+    """
     ship_package(docs.sparkSession)
     return docs.select(document_key().alias("document"), "text").mapInArrow(partial(_digests, radius=radius), CHUNKS)
 
@@ -69,7 +72,8 @@ def chunk_texts(texts: Texts, radius: int) -> Spans:
 
     Unlike a bit mask with a minimum size, this rule does not depend on the previous cut, so two copies of a passage
     fall in step at once. White space ranks below all other bytes, so that words stay whole in languages that have
-    them, and no cut falls inside a character. Where a short pattern repeats, only its first and last minimum count.
+    them, and no cut falls inside a character. Where a short pattern repeats, every repetition is cut, so that runs of
+    different lengths consist of the same chunks.
     """
     # Blanks between the texts keep each one's cuts independent of the text that happens to lie beside it.
     margin = max(radius, GEAR_BYTES)
@@ -87,23 +91,57 @@ def chunk_texts(texts: Texts, radius: int) -> Spans:
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     inner = scores[radius:-radius]
     ends_chunk = (inner <= np.minimum(lowest[: -radius - 1], lowest[radius + 1 :])) & ~barred[radius:-radius]
-    minima = np.flatnonzero(ends_chunk)
-    tied = np.diff(minima) <= radius
-    ends_chunk[minima[1:-1][tied[:-1] & tied[1:]]] = False
-    return texts.cut_before(np.roll(ends_chunk[is_text[radius:-radius]], 1))
+    chunks = texts.cut_before(np.roll(ends_chunk[is_text[radius:-radius]], 1))
+    return _cut_run_ends(texts, chunks, radius + GEAR_BYTES)
+
+
+def _cut_run_ends(texts: Texts, chunks: Spans, reach: int) -> Spans:
+    """Carry a run's cuts on to both its ends, where the text around it can hide the minima of ``reach`` bytes."""
+    echoes, owners = _echoes(texts, chunks), ragged.owners(chunks.bounds)
+    is_cut = np.zeros(len(texts.data), bool)
+    is_cut[chunks.starts] = True
+    for direction, outermost in ((-1, ~echoes & np.roll(echoes, -1)), (1, echoes & ~np.roll(echoes, -1))):
+        starts, lengths, text = chunks.starts[outermost], (chunks.ends - chunks.starts)[outermost], owners[outermost]
+        for _ in range(reach):
+            copies = starts + direction * lengths
+            live = np.flatnonzero((texts.bounds[text] < copies) & (copies + lengths < texts.bounds[text + 1]))
+            # The byte before a copy must agree too, or a cut could fall inside the word before the run.
+            live = live[_same_bytes(texts.data, starts[live] - 1, copies[live] - 1, lengths[live] + 1)]
+            if not len(live):
+                break
+            starts, lengths, text = copies[live], lengths[live], text[live]
+            is_cut[starts] = is_cut[starts + lengths] = True
+    return texts.cut_before(is_cut)
+
+
+def _echoes(texts: Texts, chunks: Spans) -> np.ndarray:
+    """Whether each chunk has the same bytes as the one before it in its text."""
+    starts, ends, bounds = chunks
+    echoes = ~(ragged.run_heads(ends - starts) | ragged.run_heads(ragged.owners(bounds)))
+    alike = np.flatnonzero(echoes)
+    echoes[alike] = _same_bytes(texts.data, starts[alike], starts[alike - 1], ends[alike] - starts[alike])
+    return echoes
+
+
+def _same_bytes(data: np.ndarray, starts: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    differences = data[ragged.ranges(starts, lengths)] != data[ragged.ranges(others, lengths)]
+    return ragged.sums(differences, ragged.bounds_of(lengths)) == 0
 
 
 def _digests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in Texts.of(batch["text"]).portions():
-            starts, ends, bounds = chunk_texts(texts, radius)
-            text = ragged.owners(bounds)
+            chunks = chunk_texts(texts, radius)
+            echoes = _echoes(texts, chunks)
+            rows = np.flatnonzero(~(echoes & np.roll(echoes, 1)))
+            lengths = ragged.sums(chunks.ends - chunks.starts, np.append(rows, len(echoes)))
+            starts, ends, text = chunks.starts[rows], chunks.ends[rows], ragged.owners(chunks.bounds)[rows]
             offsets = (starts - texts.bounds[text]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "digest": pa.array(list(map(xxh3_128_digest, texts.cut_out(starts, ends))), pa.binary()),
                     "place": records(document=batch["document"].take(first + text), start=offsets),
-                    "length": (ends - starts).astype(np.int32),
+                    "length": lengths.astype(np.int32),
                 }
             )
 

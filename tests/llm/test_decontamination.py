@@ -18,6 +18,16 @@ def leaked_items(spark, texts, items) -> list[list[int]]:
     return in_order(find_leaks(documents(spark, texts), small_table(spark, items, ITEMS)), "leaks.item_id")
 
 
+def holds(text: str, question: str, answer: str) -> bool:
+    fields, matched = [field.split() for field in (question, answer) if field], []
+    for field in fields:
+        size = min(3, len(field))
+        starts = [at for at in range(len(field) - size + 1) if f" {' '.join(field[at : at + size])} " in f" {text} "]
+        matched.append(len({at + shift for at in starts for shift in range(size)}))
+    enough = sum(matched) >= min(8, sum(map(len, fields)))
+    return enough and any(2 * count >= len(field) for count, field in zip(matched, fields))
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.6, 0.9])
 def test_block_max_wand_retrieves_what_scoring_every_entry_does(threshold):
     random = np.random.default_rng(0)
@@ -83,7 +93,33 @@ def test_items_of_any_length_are_found_at_any_offset(spark, monkeypatch, shard_w
 
 def test_an_item_is_not_pieced_together_from_two_documents(spark):
     item = prose(1, 30).split()
-    assert leaked_items(spark, [" ".join(item[:15]), " ".join(item[15:])] * 20, [(1, " ".join(item), "")]) == [[]] * 40
+    items = [(1, " ".join(item), "")]
+    assert leaked_items(spark, [" ".join(item[:14]), " ".join(item[14:28])] * 20, items) == [[]] * 40
+    halves = documents(spark, [" ".join(item[:15]), " ".join(item[15:])] * 20)
+    assert in_order(find_leaks(halves, small_table(spark, items, ITEMS)), "leaks.question_overlap") == [[0.5]] * 40
+
+
+def test_partial_quotes_are_found_as_by_verifying_every_item(spark):
+    shapes = [(13, 18), (8, 24), (40, 8), (40, 0), (0, 16), (100, 30), (20, 1), (20, 2), (2, 2)]
+    items = [(at, prose(at, asked), prose(100 + at, answered)) for at, (asked, answered) in enumerate(shapes)]
+    quotes = []
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        quotes += [question, answer, " ".join(word if at % 6 < 3 else "gap" for at, word in enumerate(words))]
+        quotes += [" ".join(words[at : at + size]) for size in (7, 8, 19, 20, 50) for at in range(0, len(words), 3)]
+    texts = [f"{prose(1000, row % 70)} {quote} {prose(1001, row % 3 * 40)}" for row, quote in enumerate(quotes)]
+    expected = [[item_id for item_id, *fields in items if holds(text, *fields)] for text in texts]
+    assert 100 < sum(map(bool, expected)) < len(texts) - 100
+    assert leaked_items(spark, texts, items) == expected
+
+
+def test_a_quote_of_the_lightest_words_is_found_with_its_low_score(spark):
+    common = prose(0, 10).split()
+    items = [(0, " ".join(common), prose(1, 20))]
+    items += [(at, " ".join(reversed(common)), prose(at, 20)) for at in range(2, 50)]
+    found = find_leaks(documents(spark, [" ".join(common)]), small_table(spark, items, ITEMS))
+    ((leak,),) = in_order(found, "leaks")
+    assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (0, 1, 0) and 0 < leak.score < 0.01
 
 
 def test_an_item_is_found_in_a_script_without_spaces(spark):

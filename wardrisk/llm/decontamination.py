@@ -6,6 +6,9 @@ verified by the overlap of word sequences with the item's question and answer.
 A long item is indexed in parts of at most ``stride`` words. Passages are twice that long and begin every ``stride``
 words, so any copy of a part lies wholly within a passage. A score is divided by the part's score against itself, which
 lets one threshold serve short and long items alike.
+
+No threshold on that score finds every leak, since a quote may hold only an item's lightest words. An index of word runs
+therefore brings every other passage that could pass to verification as well.
 """
 
 import math
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
 from wardrisk.llm.frames import attach, corpus_sized, document_key, store
+from wardrisk.llm.shared_runs import RunIndex
 from wardrisk.llm.texts import Texts, lists, per_text
-from wardrisk.llm.wand import InvertedIndex
+from wardrisk.llm.wand import BLOCK_ENTRIES, InvertedIndex
 from wardrisk.workspace import Scratch
 
 # The index is broadcast in shards of about this many words, and the corpus is read once for each shard.
@@ -50,6 +54,11 @@ class LeakRules:
     # Shorter items turn up by chance, and are not looked for.
     min_item_words: int = 4
 
+    def is_leak(self, matched: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Judge the matched words of questions and answers, which lie side by side along the last axis."""
+        enough = matched.sum(axis=-1) >= np.minimum(self.min_matched_words, lengths.sum(axis=-1))
+        return enough & (matched / np.maximum(lengths, 1) >= self.min_overlap).any(axis=-1)
+
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
     """Take the last sentence or line of an item's ``text`` as its ``answer``, and the rest as its ``question``."""
@@ -69,6 +78,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
     Adds ``contaminated`` and ``leaks``: for each item found, by rising id, its best ``score`` and the shares of its
     question and answer that are matched near the retrieved passages. The share of a part without words is null.
+    An item is found if it meets the ``rules`` for a leak near any passage, so its score may be under ``min_score``.
 
     A null or empty text holds nothing, and neither does any text if there are no items. Repeated items count once.
     With a benchmark of one shard, the documents are not shuffled.
@@ -153,18 +163,25 @@ class _Shard:
         keys, entries = np.unique(pc.list_parent_indices(postings).to_numpy() << 32 | parts, return_inverse=True)
         self._index, self._item_of_entry = InvertedIndex(terms, entries, weights), keys >> 32
         self._items, self._rules = rows.select(["item_id", "question", "answer"]).to_pylist(), rules
+        self._runs = RunIndex([(item["question"], item["answer"]) for item in self._items], rules.run_words)
 
     def search(self, texts: Texts) -> pa.ListArray:
         words, bounds = _words(texts)
         hits = defaultdict(list)
         for text, start, item, score in self.retrieve(words, bounds):
             hits[text, item].append((start, score))
+        found = {}
+        for (text, number), passages in hits.items():
+            found[text, number] = self._leak(number, words[bounds[text] : bounds[text + 1]], passages)
+        for text, number, places in self._runs.search(words, bounds, self._rules.is_leak):
+            if not found.get((text, number)):
+                own = words[bounds[text] : bounds[text + 1]]
+                if passages := self._quoting_passages(number, own, places):
+                    found[text, number] = self._leak(number, own, passages)
         leaks = [[] for _ in range(len(texts))]
-        for (text, number), passages in sorted(hits.items()):
-            starts, scores = zip(*passages)
-            item = self._items[number]
-            if overlaps := self._verify(item, words[bounds[text] : bounds[text + 1]], starts):
-                leaks[text].append((item["item_id"], round(max(scores), 9), *overlaps))
+        for (text, _), leak in sorted(found.items()):
+            if leak:
+                leaks[text].append(leak)
         return pa.array(leaks, pa.list_(LEAK))
 
     def retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
@@ -186,6 +203,30 @@ class _Shard:
                 for entry, score in index.retrieve(terms[start : own[passage + 2]], blocks, threshold):
                     yield owner, start - bounds[owner], self._item_of_entry[entry], score
 
+    def _quoting_passages(self, number: int, words: np.ndarray, places: np.ndarray) -> list[tuple[int, float]]:
+        """(first word, score) of the passages near the item's runs, from the first to the last that shows a leak."""
+        item, rules = self._items[number], self._rules
+        length, width = len(item["question"]) + len(item["answer"]), 2 * rules.stride
+        starts = np.arange(0, len(words), rules.stride)
+        runs_nearby = np.searchsorted(places, starts + width + length) - np.searchsorted(places, starts - length)
+        starts = starts[runs_nearby * rules.run_words >= min(rules.min_matched_words, length)].tolist()
+        for end in (-1, 0):
+            while starts and not self._verify(item, words, (starts[end],)):
+                starts.pop(end)
+        return [(start, self._score(number, words[start : start + width])) for start in starts]
+
+    def _score(self, number: int, passage: np.ndarray) -> float:
+        """The passage's best score on a part of the item, however low."""
+        first, end = np.searchsorted(self._item_of_entry, [number, number + 1]).tolist()
+        blocks = list(range(first // BLOCK_ENTRIES, (end - 1) // BLOCK_ENTRIES + 1))
+        scores = self._index.retrieve(self._index.look_up(passage), blocks, 0)
+        return max((score for entry, score in scores if first <= entry < end), default=0.0)
+
+    def _leak(self, number: int, words: np.ndarray, passages: list[tuple[int, float]]) -> tuple | None:
+        item, (starts, scores) = self._items[number], zip(*passages)
+        overlaps = self._verify(item, words, starts)
+        return (item["item_id"], round(max(scores), 9), *overlaps) if overlaps else None
+
     def _verify(self, item: dict, words: np.ndarray, starts: tuple[int, ...]) -> list[float | None] | None:
         """The overlaps with question and answer within an item's length of the passages, if they amount to a leak."""
         rules, fields = self._rules, (item["question"], item["answer"])
@@ -193,8 +234,7 @@ class _Shard:
         nearby = words[max(min(starts) - length, 0) : max(starts) + 2 * rules.stride + length].tolist()
         matched = [_matched_words(field, nearby, min(rules.run_words, len(field))) for field in fields]
         overlaps = [count / len(field) if field else None for count, field in zip(matched, fields)]
-        enough = sum(matched) >= min(rules.min_matched_words, length)
-        return overlaps if enough and max(overlap or 0 for overlap in overlaps) >= rules.min_overlap else None
+        return overlaps if rules.is_leak(np.array(matched), np.array(list(map(len, fields)))) else None
 
 
 def _matched_words(field: list[int], nearby: list[int], run_words: int) -> int:

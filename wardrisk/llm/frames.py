@@ -10,6 +10,7 @@ from wardrisk.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Frees a query's shuffle files when it ends. It is switched on once, unless the session's owner has made a choice.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,12 +30,9 @@ def store(df: DataFrame) -> DataFrame:
     only if it is small. Otherwise both sides come straight from a shuffle, which lets Spark split hot keys.
     """
     settings = apply_defaults(df.sparkSession).conf
-    earlier = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(df)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, earlier)
+    if settings.get(SHUFFLE_CLEANUP, None) is None:
+        settings.set(SHUFFLE_CLEANUP, "true")
+    return materialize(df)
 
 
 def corpus_sized(df: DataFrame) -> DataFrame:

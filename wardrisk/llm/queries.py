@@ -6,8 +6,10 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardrisk.llm.collocations import mine_collocations
 from wardrisk.llm.decontamination import find_leaks, split_answers
 from wardrisk.llm.frames import read_table, store
+from wardrisk.llm.html_extraction import extract_main_text
 from wardrisk.llm.licenses import scan_licenses
 from wardrisk.llm.line_dedup import dedup_lines
 from wardrisk.llm.mixing import cyclic_weights, mix_sources, word_count
@@ -129,5 +131,15 @@ def token_manifest(
     return write_tokens(_texts(spark, data_dir), output_dir, tokenizer_dir)
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur at least 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its markup and whatever surrounds it."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

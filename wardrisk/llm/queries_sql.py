@@ -69,3 +69,32 @@ SELECT doc_id, len(words) AS n_words,
        len(words) < 50 OR 2 * coalesce(n_repeat_words, 0) > len(words) AS base_failed
 FROM lined LEFT JOIN repeated USING (doc_id)
 """
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM documents, unnest(regexp_split_to_array({_ASCII_LOWER.format("text")}, '[.,;:!?\x0A-\x0D]')) AS each(piece)
+), starts AS (
+    SELECT lang, unnest([words[place:place + 3] FOR place IN range(1, len(words) + 1)]) AS words FROM pieces
+), counts AS (
+    SELECT lang, words[:size] AS words, count(*) AS f
+    FROM starts JOIN range(1, 5) AS sizes(size) ON size <= len(words)
+    GROUP BY ALL HAVING f >= 30
+), cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM cuts AS longer
+    WHERE longer.lang = cuts.lang AND longer.phrase != cuts.phrase AND 100 * longer.a >= 80 * cuts.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

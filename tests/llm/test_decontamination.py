@@ -1,13 +1,16 @@
 import math
 from collections import Counter
+from itertools import count, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose
 from tests.support import by_key, executed_plan
-from wardrisk.llm import decontamination
-from wardrisk.llm.decontamination import LeakRules, find_leaks, index_items, split_answers
+from wardrisk.llm import decontamination, wand
+from wardrisk.llm.decontamination import ItemIndex, LeakRules, find_leaks, index_items, split_answers
+from wardrisk.llm.texts import Texts
 from wardrisk.llm.wand import InvertedIndex
 from wardrisk.sources.tables import small_table
 
@@ -25,41 +28,85 @@ def holds(text: str, question: str, answer: str) -> bool:
         starts = [at for at in range(len(field) - size + 1) if f" {' '.join(field[at : at + size])} " in f" {text} "]
         matched.append(len({at + shift for at in starts for shift in range(size)}))
     enough = sum(matched) >= min(8, sum(map(len, fields)))
-    return enough and any(2 * count >= len(field) for count, field in zip(matched, fields))
+    return enough and any(2 * n_words >= len(field) for n_words, field in zip(matched, fields))
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.6, 0.9])
-def test_block_max_wand_retrieves_what_scoring_every_entry_does(threshold):
+def by_verifying_every_item(text: str, items) -> list[int]:
+    words, held = text.split(), []
+    for item_id, *fields in items:
+        stride = next(64 * 4**power for power in count() if 64 * 4**power >= len(" ".join(fields).split()))
+        passages = (" ".join(words[start : start + 2 * stride]) for start in range(0, len(words), stride))
+        held += [item_id] * any(holds(passage, *fields) for passage in passages)
+    return held
+
+
+@pytest.mark.parametrize("threshold", [1, 200, 600, 900])
+def test_block_max_wand_retrieves_what_scoring_every_entry_does(monkeypatch, threshold):
+    monkeypatch.setattr(wand, "BLOCK_POSTINGS", 3)
     random = np.random.default_rng(0)
     held = random.random((300, 800)) < 2 / np.arange(2, 802)
-    held[:, 0] = True
     weights = held * random.uniform(0.5, 1, held.shape) * np.log(np.arange(2, 802))
-    weights /= weights.sum(axis=1, keepdims=True)
+    weights = np.ceil(1000 * weights / weights.sum(axis=1, keepdims=True)).astype(int)
     entries, terms = np.nonzero(weights)
     index = InvertedIndex(terms, entries, weights[entries, terms])
-    retrieved = live_blocks = 0
-    for entry in range(300):
-        query = np.flatnonzero(held[entry] & (random.random(800) < 0.8) | (random.random(800) < 0.03))
-        numbers, scores = index.look_up(query), weights[:, query].sum(axis=1)
-        bounds = index.block_bounds(numbers, np.array([0, len(query)]))[0] + index.allowance
-        live = np.flatnonzero(bounds >= threshold).tolist()
-        found = dict(index.retrieve(numbers, live, threshold))
-        assert found == pytest.approx({at: score for at, score in enumerate(scores) if score >= threshold})
-        retrieved, live_blocks = retrieved + len(found), live_blocks + len(live)
-    assert retrieved > 30
-    assert threshold < 0.9 or live_blocks < 0.2 * 300 * index.n_blocks
-
-
-def test_weights_are_bm25_as_shares_of_the_items_own_score(spark):
+    asked = held & (random.random(held.shape) < 0.8) | (random.random(held.shape) < 0.03)
+    queries, terms = np.nonzero(asked & held.any(axis=0))
+    found = [row for batch in index.retrieve(queries, index.look_up(terms), threshold) for row in zip(*batch)]
+    scores = asked @ weights.T
+    assert len(found) > 30 and sorted(found) == [(*pair, scores[*pair]) for pair in np.argwhere(scores >= threshold)]
+
+
+def test_blocks_of_light_postings_are_skipped():
+    weights = np.where(np.arange(3200) == 3000, 10, 1)
+    index = InvertedIndex(np.zeros(3200, int), np.arange(3200), weights)
+    steps = list(index.retrieve(np.array([0]), np.array([0]), 10))
+    assert [entry for _, entries, _ in steps for entry in entries] == [3000]
+    assert len(steps) < 3200 / wand.BLOCK_POSTINGS + wand.BLOCK_POSTINGS
+
+
+def test_weights_are_bm25_and_the_threshold_is_that_of_the_lightest_leak(spark):
     texts = ["a a b c", "a b d d d e", "a f g h i"]
-    indexed = index_items(small_table(spark, [(at, text, None) for at, text in enumerate(texts)], ITEMS), LeakRules())
-    for item_id, weights in by_key(indexed, "item_id", "postings.weight").items():
-        counts, scores = Counter(texts[item_id].split()), []
-        for word, count in counts.items():
+    items = small_table(spark, [(at, text, None) for at, text in enumerate(texts)], ITEMS)
+    indexed = index_items(items, LeakRules(term_words=1, min_matched_words=3))
+    for item_id, (entry,) in by_key(indexed, "item_id", "entries").items():
+        counts, scores = Counter(texts[item_id].split()), {}
+        for word, frequency in counts.items():
             holders = sum(word in text for text in texts)
             idf = math.log(1 + (3 - holders + 0.5) / (holders + 0.5))
-            scores.append(idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * counts.total() / 5)))
-        assert sorted(weights) == pytest.approx(sorted(score / sum(scores) for score in scores))
+            scores[word] = idf * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * counts.total() / 5))
+        assert sorted(each.weight for each in entry.postings) == pytest.approx(sorted(scores.values()))
+        lightest = sorted(scores[word] / counts[word] for word in counts.elements())
+        assert entry.threshold == pytest.approx(sum(lightest[:3]))
+
+
+@pytest.mark.parametrize("term_words", [1, 2, 3])
+def test_with_few_words_chance_leaks_are_found_as_by_verifying_every_item(spark, term_words):
+    random = np.random.default_rng(0)
+
+    def babble(length: int) -> str:
+        return " ".join(random.choice(list("aaabbcdefgh"), length))
+
+    shapes = [*product([0, 1, 2, 3, 4, 5, 7, 12, 20], repeat=2), (70, 2), (50, 30)]
+    items = [(at, babble(asked), babble(answered)) for at, (asked, answered) in enumerate(shapes)]
+    texts = [babble(length) for length in range(0, 600, 9)]
+    found = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS), LeakRules(term_words=term_words))
+    expected = [by_verifying_every_item(text, items) for text in texts]
+    assert 0.2 < sum(map(len, expected)) / len(texts) / len(items) < 0.8
+    assert [sorted(long + short) for long, short in in_order(found, "leaks.item_id", "short_items")] == expected
+
+
+def test_only_what_is_retrieved_is_verified_and_unrelated_items_add_no_work(spark, monkeypatch):
+    related = [(at, prose(at, 20), prose(-at, 9)) for at in range(1, 20)]
+    unrelated = [(at, f"q{at} " * 20, f"a{at} " * 9) for at in range(20, 5000)]
+    texts = Texts.of(pa.array([f"{prose(100, 70)} {question}" for _, question, _ in related]))
+    retrieve, cursors = InvertedIndex.retrieve, []
+    monkeypatch.setattr(InvertedIndex, "retrieve", lambda *given: cursors.append(len(given[1])) or retrieve(*given))
+    for items in (related, related + unrelated):
+        index = ItemIndex(index_items(small_table(spark, items, ITEMS), LeakRules()).toArrow(), LeakRules())
+        assert index.search(texts).flatten().field("item_id").to_pylist() == list(range(1, 20))
+    assert cursors == [19 * 19] * 2
+    monkeypatch.setattr(InvertedIndex, "retrieve", lambda *given: [])
+    assert not len(index.search(texts).flatten())
 
 
 def test_question_and_answer_are_verified(spark):
@@ -83,8 +130,8 @@ def test_question_and_answer_are_verified(spark):
 @pytest.mark.parametrize("shard_words", [10**6, 400])
 def test_items_of_any_length_are_found_at_any_offset(spark, monkeypatch, shard_words):
     monkeypatch.setattr(decontamination, "SHARD_WORDS", shard_words)
-    items = [(length, prose(length, length), None) for length in (4, 9, 31, 32, 33, 64, 65, 700)]
-    cases = [(item, offset) for item in items for offset in (0, 1, 31, 32, 33, 63)]
+    items = [(length, prose(length, length), None) for length in (4, 9, 31, 63, 64, 65, 257, 700)]
+    cases = [(item, offset) for item in items for offset in (0, 1, 63, 64, 65, 127)]
     texts = [f"{prose(1000, offset)} {text} {prose(1001, offset % 2)}" for (_, text, _), offset in cases]
     texts += [" ".join(text for _, text, _ in items), f"{prose(1002, 200_000)} {items[1][1]}", prose(1003, 500)]
     expected = [[item[0]] for item, _ in cases] + [[item[0] for item in items], [9], []]
@@ -114,12 +161,11 @@ def test_partial_quotes_are_found_as_by_verifying_every_item(spark):
 
 
 def test_a_quote_of_the_lightest_words_is_found_with_its_low_score(spark):
-    common = prose(0, 10).split()
-    items = [(0, " ".join(common), prose(1, 20))]
-    items += [(at, " ".join(reversed(common)), prose(at, 20)) for at in range(2, 50)]
-    found = find_leaks(documents(spark, [" ".join(common)]), small_table(spark, items, ITEMS))
-    ((leak,),) = in_order(found, "leaks")
-    assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (0, 1, 0) and 0 < leak.score < 0.01
+    common = prose(0, 10)
+    items = [(0, f"{common} {prose(1, 10)}", prose(2, 20))]
+    items += [(at, f"{common} {prose(at, 20)}", None) for at in range(3, 50)]
+    ((leak,),) = in_order(find_leaks(documents(spark, [common]), small_table(spark, items, ITEMS)), "leaks")
+    assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (0, 0.5, 0) and 0 < leak.score < 0.01
 
 
 def test_an_item_is_found_in_a_script_without_spaces(spark):
@@ -134,6 +180,8 @@ def test_odd_items(spark):
     items = [(1, None, text), (1, None, text), (None, text, None), (2, None, None), (3, "", "?!"), (4, "one", None)]
     assert leaked_items(spark, [text, *ODD_TEXTS], items) == [[1, None]] + [[]] * len(ODD_TEXTS)
     assert leaked_items(spark, [text], []) == [[]]
+    found = find_leaks(documents(spark, [text, "Just ONE."]), small_table(spark, items, ITEMS))
+    assert in_order(found, "contaminated", "short_items") == [(True, []), (False, [4])]
 
 
 def test_the_last_sentence_or_line_is_the_answer(spark):

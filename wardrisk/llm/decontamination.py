@@ -1,18 +1,16 @@
 """Benchmark decontamination: find the training documents that hold test items.
 
-The test items are indexed with BM25 weights, every passage of every document is a query, and whatever it retrieves is
-verified by the overlap of word sequences with the item's question and answer.
+Questions and answers are separate entries of a BM25 index. Every passage of every document is a query, answered by
+block-max WAND, and whatever it retrieves is verified by the overlap of word runs with the item's question and answer.
 
-A long item is indexed in parts of at most ``stride`` words. Passages are twice that long and begin every ``stride``
-words, so any copy of a part lies wholly within a passage. A score is divided by the part's score against itself, which
-lets one threshold serve short and long items alike.
+An entry's threshold follows from the leak rule. It is the score of the lightest terms that a leak must at least share
+with the entry, so retrieval misses nothing that verification would accept.
 
-No threshold on that score finds every leak, since a quote may hold only an item's lightest words. An index of word runs
-therefore brings every other passage that could pass to verification as well.
+Passages overlap by half and are at least twice as long as the items that they are compared with, so any copy of an item
+lies wholly within one. Items of very different lengths therefore have separate indexes.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,41 +22,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
-from wardrisk.llm.frames import attach, corpus_sized, document_key, store
-from wardrisk.llm.shared_runs import RunIndex
-from wardrisk.llm.texts import Texts, lists, per_text
-from wardrisk.llm.wand import BLOCK_ENTRIES, InvertedIndex
+from wardrisk.llm.frames import attach, corpus_sized, document_key, store, unused_name
+from wardrisk.llm.shared_runs import matched_words
+from wardrisk.llm.texts import Texts, lists, per_text, records
+from wardrisk.llm.wand import InvertedIndex
 from wardrisk.workspace import Scratch
 
 # The index is broadcast in shards of about this many words, and the corpus is read once for each shard.
 SHARD_WORDS = 1_000_000
-BOUND_CELLS = 1 << 20
 
-LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
-LEAK = pa.struct({"item_id": pa.int64()} | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64()))
+# An entry's weights are scaled so that its threshold is this whole number, and are rounded up.
+THRESHOLD = 1 << 20
+
+# From one length of passages to the next.
+STRIDE_FACTOR = 4
+
+_LEAK_FIELDS = "item_id: long, score: double, question_overlap: double, answer_overlap: double"
+_FOUND = f"array<struct<{_LEAK_FIELDS}, is_short: boolean>>"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What is retrieved, and what counts as a leak."""
+    """What is indexed, and what counts as a leak."""
 
-    stride: int = 32
+    # The shortest passages begin every so many words.
+    stride: int = 64
+    # A term is so many words in a row, at most ``run_words``. Single words give the same leaks, but retrieve far more.
+    term_words: int = 2
     k1: float = 1.2
     b: float = 0.75
-    min_score: float = 0.6
-    # A word of the item is matched if it lies in a run of so many words that the document has too.
+    # A word of the item is matched if it lies in a run of so many words that the passage has too.
     run_words: int = 3
     # A leak matches this share of the question or of the answer, and so many words in all, or else the whole item.
     min_overlap: float = 0.5
     min_matched_words: int = 8
-    # Shorter items turn up by chance, and are not looked for.
+    # Shorter items turn up by chance, so they are listed apart from the leaks.
     min_item_words: int = 4
 
+    def __post_init__(self) -> None:
+        if not (1 <= self.term_words <= self.run_words and 0 < self.min_overlap <= 1 and self.stride >= 1):
+            raise ValueError("terms need 1 to run_words words, min_overlap must lie in (0, 1] and stride be positive")
+
     def is_leak(self, matched: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Judge the matched words of questions and answers, which lie side by side along the last axis."""
         enough = matched.sum(axis=-1) >= np.minimum(self.min_matched_words, lengths.sum(axis=-1))
         return enough & (matched / np.maximum(lengths, 1) >= self.min_overlap).any(axis=-1)
 
+    def terms_needed(self, length: Column, other: Column) -> Column:
+        """How many terms must retrieve a field of this length, so that no leak is missed. Null if it needs no entry.
+
+        A field that is too short for a leak of its own is left to the item's other one, which must supply the rest.
+        """
+        whole = F.least(F.lit(self.min_matched_words), length + other)
+
+        def own_share(field: Column, partner: Column) -> Column:
+            return F.greatest(F.ceil(self.min_overlap * field - 1e-9), whole - partner)
+
+        def leans(field: Column, partner: Column) -> Column:
+            return (field > 0) & (whole - field > own_share(field, partner))
+
+        run, term = F.least(F.lit(self.run_words), length), F.least(F.lit(self.term_words), length)
+        words = F.greatest(run, F.least(own_share(length, other), F.when(leans(other, length), whole - other)))
+        return F.when((length > 0) & ~leans(length, other), F.ceil(words * (run - term + 1) / run))
+
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
     """Take the last sentence or line of an item's ``text`` as its ``answer``, and the rest as its ``question``."""
@@ -74,63 +100,132 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """Search whole texts for ``items``, which have an integer ``item_id``, a ``question`` and an ``answer``.
 
     Words are runs of letters and digits in lower case, so punctuation, case and line breaks do not hide a leak. In
-    Chinese and Japanese, each character is a word.
+    Chinese and Japanese, each character is a word. A text holds an item if one of its passages meets the ``rules``.
 
-    Adds ``contaminated`` and ``leaks``: for each item found, by rising id, its best ``score`` and the shares of its
-    question and answer that are matched near the retrieved passages. The share of a part without words is null.
-    An item is found if it meets the ``rules`` for a leak near any passage, so its score may be under ``min_score``.
+    Adds ``contaminated`` and ``leaks``: for each item held, by rising id, the best ``score`` of those passages as a
+    share of the entry's score against itself, and their best overlaps with question and answer. The overlap with a part
+    without words is null. Items under ``min_item_words`` contaminate nothing, and their ids go to ``short_items``.
 
-    A null or empty text holds nothing, and neither does any text if there are no items. Repeated items count once.
-    With a benchmark of one shard, the documents are not shuffled.
+    A null or empty text holds nothing, no text holds an item without words, and an empty table stays empty. Texts and
+    items may have any length. Repeated items count once. With a benchmark of one shard, documents are not shuffled.
     """
-    if not 0 < rules.min_score < 1:
-        raise ValueError("min_score must lie between 0 and 1")
-    spark, nothing = docs.sparkSession, F.array().cast(LEAKS)
+    spark, nothing, name = docs.sparkSession, F.array().cast(_FOUND), unused_name(docs, "held")
 
     def search(shard: Broadcast) -> Column:
-        return per_text(spark, lambda texts: shard.value.search(texts), F.col("text"), LEAKS)
+        return per_text(spark, lambda texts: shard.value.search(texts), F.col("text"), _FOUND)
 
     with Scratch() as scratch:
-        leaks, shard, earlier = nothing, None, None
+        held, shard, earlier = nothing, None, None
         for rows in _index_shards(items, rules):
             if shard is not None:
-                found = store(docs.select(document_key().alias("document"), F.explode_outer(leaks).alias("leak")))
+                found = store(docs.select(document_key().alias("document"), F.explode_outer(held).alias("item")))
                 earlier = found if earlier is None else earlier.union(found)
                 shard.destroy()
-            shard = spark.sparkContext.broadcast(_Shard(rows, rules))
-            leaks = search(shard)
-        searched = docs.withColumn("leaks", leaks)
+            shard = spark.sparkContext.broadcast(ItemIndex(rows, rules))
+            held = search(shard)
+        searched = docs.withColumn(name, held)
         if earlier is not None:
-            gathered = earlier.dropna().groupBy("document").agg(F.collect_set("leak").alias("leaks"))
+            gathered = earlier.dropna().groupBy("document").agg(F.collect_set("item").alias("items"))
             searched = attach(
                 searched,
                 document_key(),
                 corpus_sized(scratch.keep(store(gathered))),
-                lambda more: {"leaks": F.sort_array(F.concat("leaks", F.coalesce(more["leaks"], nothing)))},
+                lambda more: {name: F.sort_array(F.concat(name, F.coalesce(more["items"], nothing)))},
             )
-    return searched.withColumn("contaminated", F.size("leaks") > 0)
+    leaks = F.transform(F.filter(name, lambda item: ~item["is_short"]), lambda item: item.dropFields("is_short"))
+    short_items = F.filter(name, lambda item: item["is_short"])["item_id"]
+    judged = searched.withColumns({"leaks": leaks, "short_items": short_items}).drop(name)
+    return judged.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def index_items(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each distinct item with the word hashes of ``question`` and ``answer``, and its ``postings`` of BM25 weights."""
+    """Each distinct item that has words: the word hashes of ``question`` and ``answer``, and its ``entries``.
+
+    An entry has the ``term_words`` of its terms, ``postings`` of a term and its BM25 ``weight``, and a ``threshold``.
+    """
     fields = (per_text(items.sparkSession, _word_lists, F.col(name), "array<long>") for name in ("question", "answer"))
     worded = items.select(F.col("item_id").cast("long"), *fields).toDF("item_id", "question", "answer").distinct()
-    keyed = worded.selectExpr("*", "xxhash64(*, size(answer)) AS item", "size(question) + size(answer) AS n_words")
-    usable = store(keyed).where(F.col("n_words") >= rules.min_item_words)
+    keyed = store(worded.selectExpr("*", "xxhash64(*, size(answer)) AS item", "size(question) + size(answer) n_words"))
 
-    words = usable.selectExpr("item", "n_words", "posexplode(concat(question, answer)) AS (place, term)")
-    part = F.expr(f"place * ceil(n_words / {rules.stride}) DIV n_words").alias("part")
-    of_part = "OVER (PARTITION BY item, part)"
-    counted = words.groupBy("item", part, "term").agg(F.count("*").alias("frequency"))
-    postings = store(counted.selectExpr("*", f"sum(frequency) {of_part} AS length"))
-    parts, total = postings.agg(F.count_distinct("item", "part"), F.sum("frequency")).first()
+    length, entry = F.size("words"), ("item", "field", "term_words", "needed", "length")
+    term_words = F.least(F.lit(rules.term_words), length)
+    sizes = {"term_words": term_words, "needed": rules.terms_needed(length, F.col("n_words") - length)}
+    entries = keyed.selectExpr("item", "n_words", "posexplode(array(question, answer)) AS (field, words)")
+    entries = entries.withColumns(sizes | {"length": length - term_words + 1}).where("needed IS NOT NULL")
+    terms = entries.select(*entry, F.explode_outer(_term_lists("words", "term_words")).alias("term"))
+    postings = store(terms.groupBy(*entry, "term").agg(F.count("*").alias("frequency")))
+    n_entries, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
 
     holders, frequency = F.count("*"), F.col("frequency")
-    rarities = store(postings.groupBy("term").agg(F.log1p((parts - holders + 0.5) / (holders + 0.5)).alias("idf")))
-    saturation = rules.k1 * (1 - rules.b + rules.b * F.col("length") * parts / (total or 1))
-    weighted = postings.join(rarities, "term").withColumn("bm25", F.col("idf") * frequency / (frequency + saturation))
-    shares = weighted.selectExpr("item", f"struct(part, term, bm25 / sum(bm25) {of_part} AS weight) AS posting")
-    return usable.join(shares.groupBy("item").agg(F.collect_list("posting").alias("postings")), "item")
+    rarities = store(postings.groupBy("term").agg(F.log1p((n_entries - holders + 0.5) / (holders + 0.5)).alias("idf")))
+    saturation = rules.k1 * (1 - rules.b + rules.b * F.col("length") / (mean_length or 1))
+    weight = F.col("idf") * frequency * (rules.k1 + 1) / (frequency + saturation)
+    by_occurrence = "sort_array(flatten(collect_list(array_repeat(weight / frequency, int(frequency)))))"
+    lightest = f"aggregate(slice({by_occurrence}, 1, int(needed)), 0D, (total, each) -> total + each) AS threshold"
+    described = F.expr(f"struct(term_words, collect_list(struct(term, weight)) AS postings, {lightest}) AS entry")
+    listed = postings.join(rarities, "term").withColumn("weight", weight).groupBy(*entry).agg(described)
+    return keyed.join(listed.groupBy("item").agg(F.collect_list("entry").alias("entries")), "item")
+
+
+class ItemIndex:
+    """A bounded number of rows of ``index_items``, as a task searches them."""
+
+    def __init__(self, rows: pa.Table, rules: LeakRules) -> None:
+        self._rules, self._item_ids = rules, rows["item_id"].combine_chunks()
+        self._fields = [_flattened(rows[name].combine_chunks()) for name in ("question", "answer")]
+        self._lengths = np.column_stack([np.diff(bounds) for _, bounds in self._fields])
+        strides = np.full(len(rows), rules.stride)
+        while (too_short := strides < self._lengths.sum(axis=1)).any():
+            strides[too_short] *= STRIDE_FACTOR
+
+        listed = rows["entries"].combine_chunks()
+        entries, self._item_of = listed.flatten(), pc.list_parent_indices(listed).to_numpy()
+        entry = pc.list_parent_indices(entries.field("postings")).to_numpy()
+        terms, weights = (each.to_numpy() for each in entries.field("postings").flatten().flatten())
+        weights = np.ceil(weights / entries.field("threshold").to_numpy()[entry] * THRESHOLD).astype(np.int64)
+        self._own_scores = np.bincount(entry, weights)
+        kinds = np.column_stack([strides[self._item_of], entries.field("term_words")])
+        self._indexes = {}
+        for kind in np.unique(kinds, axis=0).tolist():
+            own = (kinds == kind).all(axis=1)[entry]
+            self._indexes[*kind] = InvertedIndex(terms[own], entry[own], weights[own])
+
+    def search(self, texts: Texts) -> pa.ListArray:
+        words, bounds = _words(texts)
+        keys, measures = [np.empty(0, np.int64)], [np.empty((0, 3))]
+        for passages, items, scores in self.retrieve(words, bounds):
+            verified = (matched_words(field, items, words, passages, self._rules.run_words) for field in self._fields)
+            matched = np.column_stack(list(verified))
+            leaks = self._rules.is_leak(matched, self._lengths[items])
+            keys.append((np.searchsorted(bounds, passages[leaks, 0], "right") - 1) << 32 | items[leaks])
+            measures.append(np.column_stack([scores, matched / np.maximum(self._lengths[items], 1)])[leaks])
+        keys, pairs = np.unique(np.concatenate(keys), return_inverse=True)
+        best, items = np.zeros((len(keys), 3)), keys & 0xFFFFFFFF
+        np.maximum.at(best, pairs, np.concatenate(measures))
+        found = records(
+            item_id=self._item_ids.take(items),
+            score=best[:, 0].round(4),
+            question_overlap=pa.array(best[:, 1], mask=self._lengths[items, 0] == 0),
+            answer_overlap=pa.array(best[:, 2], mask=self._lengths[items, 1] == 0),
+            is_short=self._lengths[items].sum(axis=1) < self._rules.min_item_words,
+        )
+        return lists(found, np.searchsorted(keys >> 32, np.arange(len(texts) + 1)))
+
+    def retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of (passage, item, score) for those that reach an entry's threshold. A passage is its two ends."""
+        text_of_word = ragged.owners(bounds)
+        for (stride, term_words), index in self._indexes.items():
+            terms = index.look_up(_grams(words, term_words))
+            places = np.flatnonzero(terms >= 0)
+            origins, ends = bounds[text_of_word[places]], bounds[text_of_word[places] + 1]
+            # A term lies in two passages, which are known by their first words. A text's last stride begins none.
+            starts = places - (places - origins) % stride - [[0], [stride]]
+            exists = (starts == origins) | (starts > origins) & (starts + stride < ends)
+            pairs = ragged.distinct((starts << 32 | terms[places])[exists])
+            retrieved = index.retrieve(pairs >> 32, pairs & 0xFFFFFFFF, THRESHOLD)
+            for starts, entries, scores in ragged.gathered(retrieved, len(words)):
+                ends = np.minimum(starts + 2 * stride, bounds[text_of_word[starts] + 1])
+                yield np.column_stack([starts, ends]), self._item_of[entries], scores / self._own_scores[entries]
 
 
 def _index_shards(items: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
@@ -151,95 +246,17 @@ def _word_lists(texts: Texts) -> pa.ListArray:
     return lists(*_words(texts))
 
 
-class _Shard:
-    """A bounded number of items with their index, as a task searches them.
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    return ragged.gram_hashes(words.view(np.uint64), size).view(np.int64)
 
-    An entry of the index is a part of an item.
-    """
 
-    def __init__(self, rows: pa.Table, rules: LeakRules) -> None:
-        postings = rows["postings"].combine_chunks()
-        parts, terms, weights = (field.to_numpy() for field in postings.flatten().flatten())
-        keys, entries = np.unique(pc.list_parent_indices(postings).to_numpy() << 32 | parts, return_inverse=True)
-        self._index, self._item_of_entry = InvertedIndex(terms, entries, weights), keys >> 32
-        self._items, self._rules = rows.select(["item_id", "question", "answer"]).to_pylist(), rules
-        self._runs = RunIndex([(item["question"], item["answer"]) for item in self._items], rules.run_words)
+def _term_lists(words: str, term_words: str) -> Column:
+    def terms_of(fields: pa.Array, sizes: pa.Array) -> pa.Array:
+        terms = [_grams(field.values.to_numpy(), size) for field, size in zip(fields, sizes.to_pylist())]
+        return pa.array(terms, pa.list_(pa.int64()))
 
-    def search(self, texts: Texts) -> pa.ListArray:
-        words, bounds = _words(texts)
-        hits = defaultdict(list)
-        for text, start, item, score in self.retrieve(words, bounds):
-            hits[text, item].append((start, score))
-        found = {}
-        for (text, number), passages in hits.items():
-            found[text, number] = self._leak(number, words[bounds[text] : bounds[text + 1]], passages)
-        for text, number, places in self._runs.search(words, bounds, self._rules.is_leak):
-            if not found.get((text, number)):
-                own = words[bounds[text] : bounds[text + 1]]
-                if passages := self._quoting_passages(number, own, places):
-                    found[text, number] = self._leak(number, own, passages)
-        leaks = [[] for _ in range(len(texts))]
-        for (text, _), leak in sorted(found.items()):
-            if leak:
-                leaks[text].append(leak)
-        return pa.array(leaks, pa.list_(LEAK))
-
-    def retrieve(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(text, first word of the passage, item, score) for every part of an item that a passage scores enough on."""
-        index, stride, threshold = self._index, self._rules.stride, self._rules.min_score
-        terms = index.look_up(words)
-        # A passage is two strides in a row, so each stride's bounds serve twice. An empty stride ends each text.
-        strides = -(-np.diff(bounds) // stride) + 1
-        text = ragged.owners(ragged.bounds_of(strides))
-        cuts = np.append(np.minimum(bounds[text] + stride * ragged.ranges(0, strides), bounds[text + 1]), len(words))
-        step = max(BOUND_CELLS // index.n_blocks, 1)
-        for first in range(0, len(text) - 1, step):
-            own = cuts[first : first + step + 2]
-            halves = index.block_bounds(terms[own[0] : own[-1]], own)
-            live = halves[:-1] + halves[1:] >= threshold - index.allowance - 1e-9
-            for passage in np.flatnonzero(live.any(axis=1) & (own[:-2] < own[1:-1])).tolist():
-                start, owner = own[passage], text[first + passage]
-                blocks = np.flatnonzero(live[passage]).tolist()
-                for entry, score in index.retrieve(terms[start : own[passage + 2]], blocks, threshold):
-                    yield owner, start - bounds[owner], self._item_of_entry[entry], score
-
-    def _quoting_passages(self, number: int, words: np.ndarray, places: np.ndarray) -> list[tuple[int, float]]:
-        """(first word, score) of the passages near the item's runs, from the first to the last that shows a leak."""
-        item, rules = self._items[number], self._rules
-        length, width = len(item["question"]) + len(item["answer"]), 2 * rules.stride
-        starts = np.arange(0, len(words), rules.stride)
-        runs_nearby = np.searchsorted(places, starts + width + length) - np.searchsorted(places, starts - length)
-        starts = starts[runs_nearby * rules.run_words >= min(rules.min_matched_words, length)].tolist()
-        for end in (-1, 0):
-            while starts and not self._verify(item, words, (starts[end],)):
-                starts.pop(end)
-        return [(start, self._score(number, words[start : start + width])) for start in starts]
-
-    def _score(self, number: int, passage: np.ndarray) -> float:
-        """The passage's best score on a part of the item, however low."""
-        first, end = np.searchsorted(self._item_of_entry, [number, number + 1]).tolist()
-        blocks = list(range(first // BLOCK_ENTRIES, (end - 1) // BLOCK_ENTRIES + 1))
-        scores = self._index.retrieve(self._index.look_up(passage), blocks, 0)
-        return max((score for entry, score in scores if first <= entry < end), default=0.0)
-
-    def _leak(self, number: int, words: np.ndarray, passages: list[tuple[int, float]]) -> tuple | None:
-        item, (starts, scores) = self._items[number], zip(*passages)
-        overlaps = self._verify(item, words, starts)
-        return (item["item_id"], round(max(scores), 9), *overlaps) if overlaps else None
-
-    def _verify(self, item: dict, words: np.ndarray, starts: tuple[int, ...]) -> list[float | None] | None:
-        """The overlaps with question and answer within an item's length of the passages, if they amount to a leak."""
-        rules, fields = self._rules, (item["question"], item["answer"])
-        length = sum(map(len, fields))
-        nearby = words[max(min(starts) - length, 0) : max(starts) + 2 * rules.stride + length].tolist()
-        matched = [_matched_words(field, nearby, min(rules.run_words, len(field))) for field in fields]
-        overlaps = [count / len(field) if field else None for count, field in zip(matched, fields)]
-        return overlaps if rules.is_leak(np.array(matched), np.array(list(map(len, fields)))) else None
-
-
-def _matched_words(field: list[int], nearby: list[int], run_words: int) -> int:
-    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(words[shift:] for shift in range(run_words)))
-
-    present = set(runs(field)).intersection(runs(nearby))
-    return len({at + shift for at, run in enumerate(runs(field)) if run in present for shift in range(run_words)})
+    return F.arrow_udf(terms_of, "array<long>")(words, term_words)
+
+
+def _flattened(listed: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return listed.flatten().to_numpy(), ragged.bounds_of(listed.value_lengths().to_numpy())

@@ -1,6 +1,6 @@
 """NumPy steps on many lists at once. The lists lie end to end in one array, and ``bounds`` holds their limits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -64,6 +64,19 @@ def portions(bounds: np.ndarray, elements: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def gathered(batches: Iterable[tuple[np.ndarray, ...]], rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of columns, run together until they have at least so many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch[0])
+        if count >= rows:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive hashes."""
     count = max(len(hashes) - size + 1, 0)

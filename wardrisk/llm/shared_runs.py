@@ -1,77 +1,41 @@
-"""An index of word runs, which counts exactly how much of each item a text has, however common its words are."""
-
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+"""Verifying retrieved passages: how many words of a question or answer lie in runs that the passage has too."""
 
 import numpy as np
 import pandas as pd
 
 from wardrisk.llm import ragged
 
-# Texts are matched in groups that touch at most so many postings. A single text touches each posting once at most.
-GROUP_POSTINGS = 1 << 18
-LOW_HALF = 0xFFFFFFFF
-
-
-class RunIndex:
-    """Every ``run_words`` words in a row of each item's two fields of word hashes. A shorter field is one run."""
-
-    def __init__(self, items: Sequence[tuple[list[int], list[int]]], run_words: int) -> None:
-        fields = list(chain.from_iterable(items))
-        words, lengths = np.fromiter(chain.from_iterable(fields), np.int64), np.array(list(map(len, fields)))
-        bounds, sizes = ragged.bounds_of(lengths), np.clip(lengths, 1, run_words)
-        self._lengths, self._field_of_word = lengths.reshape(-1, 2), ragged.owners(bounds)
-
-        counts = lengths - sizes + 1
-        starts, sizes = ragged.ranges(bounds[:-1], counts), np.repeat(sizes, counts)
-        self._run_sizes, hashes = ragged.distinct(sizes).tolist(), np.zeros(len(starts), np.uint64)
-        for size in self._run_sizes:
-            hashes[sizes == size] = ragged.gram_hashes(words.view(np.uint64), size)[starts[sizes == size]]
-        vocabulary, self._runs = np.unique(hashes, return_inverse=True)
-        self._vocabulary, self._first_run = pd.Index(vocabulary), ragged.bounds_of(counts)[::2]
-        order = np.argsort(self._runs)
-        self._postings = ragged.bounds_of(np.bincount(self._runs))
-        self._starts, self._sizes = starts[order], sizes[order]
-
-    def search(
-        self, words: np.ndarray, bounds: np.ndarray, suffices: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(text, item, rising places of the item's runs in the text) wherever ``suffices(matched, lengths)`` holds.
-
-        Both arguments have a row for each pair of text and item that share a run, and a count of words for each field.
-        """
-        owners = ragged.owners(bounds)
-        places, runs = self._look_up(words, owners)
-        first_place = np.searchsorted(places, bounds)
-        held = ragged.distinct(owners[places] << 32 | runs)
-        first_held = np.searchsorted(held >> 32, np.arange(len(bounds)))
-        counts = self._postings[(held & LOW_HALF) + 1] - self._postings[held & LOW_HALF]
-        for first, last in ragged.portions(ragged.bounds_of(counts)[first_held], GROUP_POSTINGS):
-            group = slice(first_held[first], first_held[last])
-            pairs, matched = self._count_matches(held[group], counts[group])
-            for pair in pairs[suffices(matched, self._lengths[pairs & LOW_HALF])].tolist():
-                text, item = pair >> 32, pair & LOW_HALF
-                own = slice(first_place[text], first_place[text + 1])
-                of_item = np.isin(runs[own], self._runs[self._first_run[item] : self._first_run[item + 1]])
-                yield text, item, places[own][of_item] - bounds[text]
-
-    def _look_up(self, words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rising places at which a text has an indexed run, and the numbers of those runs."""
-        found = []
-        for size in self._run_sizes:
-            runs = self._vocabulary.get_indexer(ragged.gram_hashes(words.view(np.uint64), size))
-            places = np.flatnonzero(runs >= 0)
-            places = places[owners[places] == owners[places + size - 1]]
-            found.append(places << 32 | runs[places])
-        ordered = np.sort(np.concatenate(found))
-        return ordered >> 32, ordered & LOW_HALF
-
-    def _count_matches(self, held: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From pairs of text and run, with ``counts`` postings, to pairs of text and item with their matched words."""
-        postings = ragged.ranges(self._postings[held & LOW_HALF], counts)
-        starts = np.repeat(held & ~LOW_HALF, counts) | self._starts[postings]
-        covered = ragged.distinct(ragged.ranges(starts, self._sizes[postings]))
-        items, fields = np.divmod(self._field_of_word[covered & LOW_HALF], 2)
-        pairs = covered & ~LOW_HALF | items
-        bounds = np.append(np.flatnonzero(ragged.run_heads(pairs)), len(pairs))
-        return pairs[bounds[:-1]], np.column_stack([ragged.sums(fields == field, bounds) for field in (0, 1)])
+# Pairs are verified in groups whose fields have at most so many words together.
+GROUP_WORDS = 1 << 19
+
+
+def matched_words(
+    fields: tuple[np.ndarray, np.ndarray], items: np.ndarray, words: np.ndarray, passages: np.ndarray, run_words: int
+) -> np.ndarray:
+    """For each pair of an item and a passage, the words of the item's field that lie in a shared run.
+
+    ``fields`` holds the word hashes of all items' fields and their bounds. A passage is a row of its start and its end
+    among the hashes ``words``. A run is ``run_words`` words in a row, or all of a shorter field.
+    """
+    field_words, bounds = fields
+    lengths, matched = bounds[items + 1] - bounds[items], np.zeros(len(items), np.int64)
+    for size in range(1, run_words + 1):
+        pairs = np.flatnonzero(np.minimum(lengths, run_words) == size)
+        for first, last in ragged.portions(ragged.bounds_of(lengths[pairs]), GROUP_WORDS):
+            group = pairs[first:last]
+            quoted = field_words[ragged.ranges(bounds[items[group]], lengths[group])]
+            matched[group] = _covered(quoted, lengths[group], words, passages[group], size)
+    return matched
+
+
+def _covered(quoted: np.ndarray, lengths: np.ndarray, words: np.ndarray, passages: np.ndarray, size: int) -> np.ndarray:
+    bounds, n_runs = ragged.bounds_of(lengths), lengths - size + 1
+    firsts, (starts, ends) = ragged.ranges(bounds[:-1], n_runs), passages.repeat(n_runs, axis=0).T
+    runs, wanted = pd.factorize(ragged.gram_hashes(quoted.view(np.uint64), size)[firsts])
+    in_text = pd.Index(wanted).get_indexer(ragged.gram_hashes(words.view(np.uint64), size))
+    places = np.flatnonzero(in_text >= 0)
+    occurrences = np.sort(in_text[places] << 32 | places)
+    from_start, from_end = np.searchsorted(occurrences, (runs << 32) + [starts, ends - size + 1])
+    covered = np.zeros(len(quoted), bool)
+    covered[firsts[from_start < from_end, None] + np.arange(size)] = True
+    return ragged.sums(covered, bounds)

@@ -1,10 +1,12 @@
 """Threshold queries on an inverted index by block-max WAND (Ding and Suel, 2011).
 
-Blocks are ranges of entry numbers that all terms share, as in Dimopoulos, Nepomnyachiy and Suel (2013). That lets the
-block maxima be summed for thousands of queries at once; the cursors then visit only the blocks that are still live.
+Each term of a query has a cursor in its list of postings. The pivot is the first entry that the terms which have not
+passed it could lift to the threshold. If even the maxima of their current blocks fall short, they all skip to the end
+of the first of those blocks. The work follows the postings of a query's own terms, whatever else the index holds.
+
+Thousands of queries take each of these steps together, as operations on arrays of cursors.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,72 +14,76 @@ import pandas as pd
 
 from wardrisk.llm import ragged
 
-BLOCK_ENTRIES = 4
-# A term in more than this share of the blocks, and in at least so many, is assumed to be in every query.
-COMMON_SHARE = 0.1
-COMMON_BLOCKS = 8
+BLOCK_POSTINGS = 16
+
+# Above the number of any entry.
+_BEYOND = (1 << 32) - 1
 
 
 class InvertedIndex:
-    """Postings of (term, entry, weight). A query is a set of terms, and scores the sum of their weights in an entry."""
+    """Postings of (term, entry, weight). A query is a set of terms, and scores the sum of their weights in an entry.
+
+    Weights are whole numbers, so that no sum depends on its order.
+    """
 
     def __init__(self, term_hashes: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> None:
         vocabulary, terms = np.unique(term_hashes, return_inverse=True)
-        order = np.lexsort((entries, terms))
-        terms, entries, weights = terms[order], entries[order], weights[order]
-        self.n_blocks = int(entries.max()) // BLOCK_ENTRIES + 1
+        order = np.argsort(terms << 32 | entries)
         self._vocabulary = pd.Index(vocabulary)
-        self._postings = np.searchsorted(terms, np.arange(len(vocabulary) + 1))
-        self._entries, self._weights = entries.tolist(), weights.tolist()
-        self._term_max = np.maximum.reduceat(weights, self._postings[:-1])
+        self._keys, self._entries, self._weights = (terms << 32 | entries)[order], entries[order], weights[order]
+        self._bounds = ragged.bounds_of(np.bincount(terms))
+        self._term_max = np.maximum.reduceat(self._weights, self._bounds[:-1])
 
-        blocks = np.flatnonzero(ragged.run_heads(terms * self.n_blocks + entries // BLOCK_ENTRIES))
-        self._block, self._block_max = entries[blocks] // BLOCK_ENTRIES, np.maximum.reduceat(weights, blocks)
-        self._first_block = np.searchsorted(blocks, self._postings)
-        self._block_count = np.diff(self._first_block)
-
-        # Common terms weigh little but would touch nearly every block, so each block allows for them in advance.
-        self._is_rare = self._block_count <= max(COMMON_SHARE * self.n_blocks, COMMON_BLOCKS)
-        from_common = np.bincount(entries, weights * ~self._is_rare[terms], self.n_blocks * BLOCK_ENTRIES)
-        self.allowance = from_common.reshape(-1, BLOCK_ENTRIES).max(axis=1)
+        opens_block = ragged.ranges(0, np.diff(self._bounds)) % BLOCK_POSTINGS == 0
+        self._block = np.cumsum(opens_block) - 1
+        self._block_max = np.maximum.reduceat(self._weights, np.flatnonzero(opens_block))
+        self._block_last = self._entries[np.roll(opens_block, -1)]
 
     def look_up(self, term_hashes: np.ndarray) -> np.ndarray:
         """The number of each term, or -1 if no entry has it."""
         return self._vocabulary.get_indexer(term_hashes)
 
-    def block_bounds(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each list of terms and each block: the most that its rare terms can score in an entry of the block."""
-        rare = np.flatnonzero((terms >= 0) & self._is_rare.take(terms))
-        pairs = ragged.distinct(ragged.owners(bounds)[rare] << 32 | terms[rare])
-        queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        counts = self._block_count.take(terms)
-        touched = ragged.ranges(self._first_block.take(terms), counts)
-        cells = np.repeat(queries * self.n_blocks, counts) + self._block.take(touched)
-        sums = np.bincount(cells, self._block_max.take(touched), (len(bounds) - 1) * self.n_blocks)
-        return sums.reshape(-1, self.n_blocks)
-
-    def retrieve(self, terms: np.ndarray, live_blocks: list[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Every entry of the rising ``live_blocks`` that scores ``threshold`` or more, with its score."""
-        terms, entries = ragged.distinct(terms[terms >= 0]), self._entries
-        lists = zip(self._postings[terms].tolist(), self._postings[terms + 1].tolist(), self._term_max[terms].tolist())
-        cursors, target = [(0, at, end, most) for at, end, most in lists], 0
-        while (live := bisect_left(live_blocks, target // BLOCK_ENTRIES)) < len(live_blocks):
-            target = max(target, live_blocks[live] * BLOCK_ENTRIES)
-            cursors = sorted(
-                (entries[moved], moved, end, most)
-                for _, at, end, most in cursors
-                if (moved := bisect_left(entries, target, at, end)) < end
-            )
-            # The pivot is the first entry for which the terms that have not passed it could suffice.
-            reach = 0.0
-            for target, _, _, most in cursors:
-                reach += most
-                if reach >= threshold:
-                    break
-            else:
+    def retrieve(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of (query, entry, score) for every score of ``threshold`` or more. A query has each term once."""
+        cursors = self._bounds[terms]
+        while len(cursors):
+            order = np.argsort(queries << 32 | self._entries[cursors], kind="stable")
+            queries, terms, cursors = queries[order], terms[order], cursors[order]
+            pivots = self._pivots(queries, terms, cursors, threshold)
+            queries, terms, cursors, pivots = (each[pivots >= 0] for each in (queries, terms, cursors, pivots))
+            if not len(cursors):
                 return
-            if cursors[0][0] == target:
-                score = sum(self._weights[at] for entry, at, _, _ in cursors if entry == target)
-                if score >= threshold:
-                    yield target, score
-                target += 1
+
+            heads = ragged.run_heads(queries)
+            firsts, owner, entries = np.flatnonzero(heads), np.cumsum(heads) - 1, self._entries[cursors]
+            behind, at_pivot = entries <= pivots, self._seek(terms, cursors, pivots)
+            counts = behind & (at_pivot < self._bounds[terms + 1])
+            blocks = self._block.take(at_pivot, mode="clip")
+            within_reach = np.add.reduceat(counts * self._block_max[blocks], firsts) >= threshold
+
+            holds = counts & within_reach[owner] & (self._entries.take(at_pivot, mode="clip") == pivots)
+            scores = np.zeros(len(firsts), np.int64)
+            np.add.at(scores, owner[holds], self._weights[at_pivot[holds]])
+            yield tuple(each[scores >= threshold] for each in (queries[firsts], pivots[firsts], scores))
+
+            # Up to the end of a block, or the entry of a cursor further on, the bound that fell short still holds.
+            bound_ends = np.where(counts, self._block_last[blocks] + 1, np.where(behind, _BEYOND, entries))
+            targets = np.where(within_reach, pivots[firsts] + 1, np.minimum.reduceat(bound_ends, firsts))
+            cursors = self._seek(terms, cursors, targets[owner])
+            queries, terms, cursors = (each[cursors < self._bounds[terms + 1]] for each in (queries, terms, cursors))
+
+    def _pivots(self, queries: np.ndarray, terms: np.ndarray, cursors: np.ndarray, threshold: int) -> np.ndarray:
+        """For each cursor, the pivot of its query, or -1. A query's cursors are in order of their entries."""
+        heads, most = ragged.run_heads(queries), self._term_max[terms]
+        owner, before = np.cumsum(heads) - 1, np.cumsum(most) - most
+        before -= before[heads][owner]
+        tips = (before < threshold) & (before + most >= threshold)
+        pivots = np.full(owner[-1] + 1, -1)
+        pivots[owner[tips]] = self._entries[cursors[tips]]
+        return pivots[owner]
+
+    def _seek(self, terms: np.ndarray, cursors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Each cursor moved on to its first posting from the target entry on, or else to the end of its list."""
+        moved, short = cursors.copy(), np.flatnonzero(self._entries[cursors] < targets)
+        moved[short] = np.searchsorted(self._keys, terms[short] << 32 | targets[short])
+        return moved

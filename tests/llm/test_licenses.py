@@ -1,21 +1,92 @@
 import random
 import textwrap
+from itertools import pairwise, product
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 from tests.support import executed_plan
 from wardrisk.llm.license_templates import Template, default_templates
-from wardrisk.llm.licenses import LicenseScanner, scan_licenses
-
-
-def test_every_template_is_found_as_itself_within_prose(spark):
+from wardrisk.llm.licenses import scan_licenses
+
+FULL_TEXTS = {each.license: each.text for each in reversed(default_templates()) if each.kind == "text"}
+
+
+def by_scoring_every_passage(words: list[str], templates: list[Template], threshold: float) -> list[tuple]:
+    """(first word, last word, licence, Dice) of the matches that win when every passage meets every template."""
+    bigrams, matches, claimed, winners = list(pairwise(words)), [], set(), []
+    for template, first in product(templates, range(len(bigrams))):
+        wording = set(pairwise(template.text.split()))
+        ends = [end for end in range(len(bigrams), first, -1) if bigrams[end - 1] in wording]
+        sizes = [(len(set(bigrams[first:end]) & wording), len(set(bigrams[first:end]))) for end in ends]
+        scores = [2 * shared / (size + len(wording)) for shared, size in sizes]
+        if (dice := max(scores, default=0)) >= threshold:
+            best = scores.index(dice)
+            begins_run = bigrams[first] in wording and (first == 0 or bigrams[first - 1] not in wording)
+            matches.append((not begins_run, -sizes[best][0] * dice, template.license, first, ends[best], dice))
+    for inferior, _, name, first, last, dice in sorted(matches):
+        if inferior:
+            assert any(not each[0] and each[2] == name and each[3] < last and each[5] >= dice for each in matches)
+        elif 2 * len(claimed.intersection(range(first, last + 1))) < last + 1 - first:
+            claimed.update(range(first, last + 1))
+            winners.append((first, last, name, dice))
+    return sorted(winners)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.85, 1.0])
+def test_agrees_with_scoring_every_passage_against_every_template(spark, threshold):
+    draw, vocabulary = random.Random(0), [f"w{number:02}" for number in range(40)]
+    source = draw.choices(vocabulary, k=70)
+    wordings = [source[start : start + draw.randint(3, 30)] for start in draw.choices(range(40), k=12)]
+    templates = [Template(f"L{at}", "permissive", " ".join(wording)) for at, wording in enumerate(wordings)]
+    quotes = (sum(draw.sample([*wordings, vocabulary[:9]], 3), []) for _ in range(40))
+    texts = [[word if draw.random() < 0.95 else draw.choice(vocabulary) for word in quote] for quote in quotes]
+    found = in_order(scan_licenses(documents(spark, map(" ".join, texts)), templates, threshold), "matches")
+    in_words = [[(each.start // 4, each.end // 4, each.license, each.dice) for each in matches] for matches in found]
+    assert sum(map(len, in_words)) > 40
+    assert in_words == [by_scoring_every_passage(words, templates, threshold) for words in texts]
+
+
+def test_every_template_is_found_as_itself_within_prose_and_a_bare_name_grants_nothing(spark):
     templates = default_templates()
     found = scan_licenses(documents(spark, [f"{prose(1, 40)} {each.text} {prose(2, 40)}" for each in templates]))
-    assert in_order(found, "licenses", "terms") == [([each.license], each.terms) for each in templates]
+    for each, verdict in zip(templates, in_order(found, "licenses", "terms", "mentions"), strict=True):
+        assert verdict == (([], None, [each.license]) if each.kind == "name" else ([each.license], each.terms, []))
     assert "Exchange" not in executed_plan(found)
 
 
+def test_full_texts_are_told_apart_side_by_side_and_without_their_appendices(spark):
+    pairs = [("LGPL-3.0", "GPL-3.0"), ("GPL-2.0", "LGPL-2.1"), ("MIT", "Apache-2.0"), ("BSD-3-Clause", "BSD-2-Clause")]
+    cases = {"\n".join(map(FULL_TEXTS.get, names)): sorted(names) for names in [*pairs, FULL_TEXTS]}
+    cases |= {FULL_TEXTS[name].partition("END OF TERMS")[0]: [name] for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")}
+    found = scan_licenses(documents(spark, cases))
+    assert in_order(found, "licenses", "mentions") == [(names, []) for names in cases.values()]
+
+
+def test_every_licence_of_an_spdx_expression_is_read(spark):
+    cases = {
+        "MIT AND GPL-2.0": (["GPL-2.0", "MIT"], "copyleft"),
+        "(mit OR Apache-2.0) and(ISC) */ int x;": (["Apache-2.0", "ISC", "MIT"], "permissive"),
+        "GPL-2.0+ WITH Linux-syscall-note OR LGPL-2.1-or-later.": (["GPL-2.0", "LGPL-2.1"], "copyleft"),
+        "CC-BY-NC-4.0 OR LicenseRef-Own\nAND more": (["CC-BY-NC-4.0", "LicenseRef-Own"], "unknown"),
+        "": ([], None),
+    }
+    found = scan_licenses(documents(spark, [f"/* é SPDX-License-Identifier: {expression}" for expression in cases]))
+    assert in_order(found, "licenses", "terms") == list(cases.values())
+    assert [tuple(match[:3]) for match in in_order(found, "matches")[0]] == [(30, 33, "MIT"), (38, 45, "GPL-2.0")]
+
+
+def test_grants_are_kept_apart_from_mentions(spark):
+    cases = {
+        "Released under the MIT License, which is shorter than the GNU GPL v3.": (["MIT"], ["GPL-3.0"]),
+        "This is not licensed under the Apache License, Version 2.0.": ([], ["Apache-2.0"]),
+        "Author: nobody. License: CC BY 4.0, mostly.": (["CC-BY-4.0"], []),
+        "# The MIT License (MIT)\n\nSee the website.": (["MIT"], []),
+        "We argued about the GNU General Public License.\n\n2. The next section": ([], ["GPL"]),
+    }
+    assert in_order(scan_licenses(documents(spark, cases)), "licenses", "mentions") == list(cases.values())
+
+
 def test_full_texts_survive_edits_rewrapping_and_comment_marks(spark):
     templates = [each for each in default_templates() if len(each.text) > 400]
     texts = [" ".join([*each.text.split()[:10], "changed", *each.text.split()[11:]]).upper() for each in templates]
@@ -29,7 +100,7 @@ def test_notices_are_told_apart_and_located(spark):
         "é😀 Licenced under CC BY-NC 4.0.": ["Licenced under CC BY-NC 4.0"],
         "Released under MIT licence\nAll rights reserved.": ["Released under MIT licence", "All rights reserved"],
         "Licensed under the Foo License, with all the rights of a public trustee.": [],
-        f"{prose(1, 200_000)} GNU GPL v3": ["GNU GPL v3"],
+        f"{prose(1, 200_000)}\nGNU GPL v3": ["GNU GPL v3"],
         "so ends this text: All rights": [],
         "reserved, so the next begins": [],
     } | dict.fromkeys(ODD_TEXTS, [])
@@ -52,7 +123,8 @@ def test_no_version_is_guessed(spark):
         "Released under the Apache License.": ["Apache"],
         "Send me a cc by mail.": [],
     }
-    assert in_order(scan_licenses(documents(spark, cases)), "licenses") == list(cases.values())
+    found = in_order(scan_licenses(documents(spark, cases)), "licenses", "mentions")
+    assert [granted + mentioned for granted, mentioned in found] == list(cases.values())
 
 
 def test_a_notice_is_found_among_the_phrases_of_a_longer_licence(spark):
@@ -66,19 +138,6 @@ def test_the_reservation_in_a_licences_copyright_line_does_not_outweigh_the_lice
     assert in_order(found, "licenses", "terms") == [(["BSD-2-Clause"], "permissive")]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_size_bounds_prune_no_template_that_reaches_the_threshold(threshold):
-    draw, text = random.Random(0), prose(0, 60).split()
-    stretches = [text[start : start + draw.randint(2, 50)] for start in draw.choices(range(10), k=80)]
-    templates = [Template(str(at), "permissive", " ".join(stretch)) for at, stretch in enumerate(stretches)]
-    scanner = LicenseScanner(templates, threshold)
-    sets = [set(zip(stretch, stretch[1:])) for stretch in stretches]
-    for stretch, own in zip(stretches, sets):
-        dice = {str(at): 2 * len(own & other) / (len(own) + len(other)) for at, other in enumerate(sets)}
-        found = {name: score for name, _, _, score in scanner.compare(scanner.bigram_set(" ".join(stretch)))}
-        assert found == {name: score for name, score in dice.items() if score >= threshold}
-
-
 def test_ties_go_to_the_first_name_and_no_templates_find_nothing(spark):
     docs = documents(spark, ["free for all uses"])
     twins = [Template(name, "permissive", "Free for all uses") for name in "BA"] + [Template("C", "reserved", "")]

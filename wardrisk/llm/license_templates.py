@@ -1,4 +1,4 @@
-"""The licence notices and texts that are known by default, under their SPDX identifiers."""
+"""The licence texts, notices and names that are known by default, under their SPDX identifiers."""
 
 import re
 from importlib.resources import files
@@ -6,18 +6,19 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. ``terms`` is public_domain, permissive, copyleft, restricted or reserved."""
+    """One wording of a licence. ``terms`` is one of ``TERMS``, and ``kind`` is text, notice or name."""
 
     license: str
     terms: str
     text: str
+    kind: str = "text"
 
 
-# From the fewest conditions on reuse to the most.
-TERMS = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
+# From the fewest conditions on reuse to the most. A declared licence without a template has unknown terms.
+TERMS = ("public_domain", "permissive", "copyleft", "restricted", "unknown", "reserved")
 
 # An identifier or a name that ends in a version. The group is its family, such as GPL.
-VERSIONED = r"^(.*?)(?:-| [Vv]ersion | )[0-9.]+$"
+VERSIONED = r"^(.*?)(?:-| [Vv]ersion | )[0-9.]+(?:-Perl)?$"
 # A family's name with fewer words, such as CC BY, counts only within a notice.
 MIN_NAME_WORDS = 3
 
@@ -27,8 +28,11 @@ RESERVATION = "All rights reserved"
 NAMES = {
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License version 3", "GNU AGPL version 3"),
     "Apache-2.0": ("permissive", "Apache License Version 2.0", "Apache 2.0 License"),
+    "Artistic-1.0-Perl": ("permissive", "Artistic License 1.0"),
+    "Artistic-2.0": ("permissive", "Artistic License 2.0"),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "2-Clause BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "3-Clause BSD License"),
+    "BSL-1.0": ("permissive", "Boost Software License Version 1.0"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
     "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     "CC-BY-NC-ND-4.0": (
@@ -40,36 +44,48 @@ NAMES = {
     "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     "CC0-1.0": ("public_domain", "CC0 1.0 Universal", "Creative Commons Zero 1.0"),
+    "EPL-1.0": ("copyleft", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License Version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License version 2", "GNU GPL version 2"),
     "GPL-3.0": ("copyleft", "GNU General Public License version 3", "GNU GPL version 3"),
     "ISC": ("permissive", "ISC License"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License version 2"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License version 2.1", "GNU LGPL version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License version 3", "GNU LGPL version 3"),
     "MIT": ("permissive", "MIT License"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License Version 2.0"),
+    "Unlicense": ("public_domain",),
+    "Zlib": ("permissive", "zlib License"),
 }
 
+# The folders of this package that hold licences' own wordings, each file named after its identifier.
+WORDINGS = {"text": "license_texts", "notice": "license_headers"}
+
 
 def default_templates() -> list[Template]:
-    """For each licence its names, a notice with each, its SPDX tag, and its standard header or text if that is here.
+    """For each licence its names, a notice with each, and its standard header and full text where those are here.
 
     A name or notice without a version stands for the family, so that no version is guessed. A reservation of rights
-    just before a licence's text is part of its copyright line, and so of the licence.
+    just before a licence's wording is part of its copyright line, and so of the licence.
     """
-    templates = [Template("LicenseRef-All-Rights-Reserved", "reserved", RESERVATION)]
+    templates = [Template("LicenseRef-All-Rights-Reserved", "reserved", RESERVATION, "notice")]
     for identifier, (terms, *names) in NAMES.items():
-        wordings = [*names, *map(_notice, names), f"SPDX-License-Identifier: {identifier}"]
-        standard = files(__package__) / "license_texts" / f"{identifier}.txt"
-        if standard.is_file():
-            wordings += [opening + standard.read_text("utf-8") for opening in ("", f"{RESERVATION}.\n\n")]
-        templates += [Template(identifier, terms, wording) for wording in wordings]
-
+        templates += _references(identifier, terms, names, names)
+        for kind, folder in WORDINGS.items():
+            if (file := files(__package__) / folder / f"{identifier}.txt").is_file():
+                wordings = (opening + file.read_text("utf-8") for opening in ("", f"{RESERVATION}.\n\n"))
+                templates += [Template(identifier, terms, wording, kind) for wording in wordings]
         if family := re.match(VERSIONED, identifier):
             bare = [found[1] for name in names if (found := re.match(VERSIONED, name))]
             telling = [name for name in bare if len(re.split("[ -]", name)) >= MIN_NAME_WORDS]
-            templates += [Template(family[1], terms, wording) for wording in (*telling, *map(_notice, bare))]
+            templates += _references(family[1], terms, telling, bare)
     return list(dict.fromkeys(templates))
 
 
-def _notice(name: str) -> str:
-    return f"Licensed under the {name}"
+def _references(license: str, terms: str, alone: list[str], in_notices: list[str]) -> list[Template]:
+    notices = [Template(license, terms, f"Licensed under the {name}", "notice") for name in in_notices]
+    return [Template(license, terms, name, "name") for name in alone] + notices

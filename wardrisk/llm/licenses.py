@@ -1,18 +1,22 @@
-"""Licence scanning: compare the passages of each document with licence templates, by Dice over word bigrams."""
+"""Licence scanning: compare the passages of each document with licence templates, by Dice over word bigrams.
 
-from bisect import bisect_left, bisect_right
+Two sets share at most the smaller one. For a coefficient of t, a passage must therefore hold t / (2 - t) of a
+template's bigrams. That bound leaves few templates for each text, and few places at which their passages can begin.
+"""
+
+import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
-from wardrisk.llm.license_templates import TERMS, VERSIONED, Template, default_templates
+from wardrisk.llm.license_templates import NAMES, TERMS, VERSIONED, Template, default_templates
 from wardrisk.llm.texts import Spans, Texts, per_text
 
 # Words that vary between wordings of one notice. Each is read as the word given, or is skipped if that is empty.
@@ -25,31 +29,46 @@ EQUIVALENTS = {
     "v3": "3",
 }
 
-# A passage runs on across this many bigrams that no template has, such as those of a copyright holder's name.
-GAPS = (0, 8)
-# Templates of up to so many bigrams also mark passages on their own, or the phrases of long ones would hide them.
-NOTICE_BIGRAMS = 16
+# A passage may repeat itself, up to this many times the length that the size bound allows.
+MAX_STRETCH = 2
+# The passage for a template of up to so many bigrams lies within a sentence, or a heading could pass for its version.
+SENTENCE_BIGRAMS = 12
 # The templates go to every executor. All of the SPDX list takes about a tenth of this.
 MAX_TEMPLATE_CHARS = 50_000_000
+MATRIX_CELLS = 1 << 19
 
-MATCHES = "array<struct<start: long, end: long, license: string, terms: string, dice: double>>"
+MATCHES = "array<struct<start: long, end: long, license: string, terms: string, dice: double, kind: string>>"
 MATCH = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "license": pa.string(), "terms": pa.string(), "dice": pa.float64()}
+    dict.fromkeys(("start", "end"), pa.int64())
+    | {"license": pa.string(), "terms": pa.string(), "dice": pa.float64(), "kind": pa.string()}
 )
 
+_IDENTIFIER = rb"[A-Za-z0-9]++(?:[.:-][A-Za-z0-9]++)*+"
+_OPERAND = rb"[ \t(]*+" + _IDENTIFIER + rb"\+?[ \t)]*+"
+_SPDX_TAG = re.compile(rb"SPDX-License-Identifier:(%b(?:(?:AND|OR|WITH|and|or|with)\b%b)*+)" % (_OPERAND, _OPERAND))
+_SPDX_LICENSE = re.compile(rb"(?i)(?:and|or)(?=[ \t(])|with%b|(%b)" % (_OPERAND, _IDENTIFIER))
+_SENTENCE_END = re.compile(rb"(?<!\b[Vv])\.\s|\n[^\w\n]*+\n")
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
-    """Find licence notices and licence texts anywhere in each whole text. Nothing is shuffled.
+# A name grants its licence after these words or on a line of its own. After a denial, not even a notice does.
+CONTEXT_BYTES = 48
+_GRANTING = re.compile(rb"(?i)(?:\bunder|\b(?:governed|covered) by|licen[cs]e\W?\s*[:=])(?:\W|the|terms|of|an?)*\Z")
+_DENYING = re.compile(rb"(?i)(?:\bnot|\bnever|\bno longer|n't)(?: \w+ under(?: the)?)?\s*\Z")
+_LINE_START, _LINE_END = re.compile(rb"(?i)(?:\A|\n)\W*(?:the\W+)?\Z"), re.compile(rb"(?:[^\w\n]|\(\w+\))*(?:\n|\Z)")
 
-    Text is normalised to lower-case runs of letters and digits, without filler words and with synonyms unified. A
-    passage is a stretch of bigrams that templates know, ending at a sentence, a line, a paragraph or not at all. It is
-    compared only with the templates whose size allows a Dice coefficient of ``threshold``. Where matches overlap, the
-    one with the most shared bigrams, weighted by its coefficient, wins; then the first licence by name.
 
-    Adds ``matches`` in text order, each with ``start`` and exclusive ``end`` in code points, ``license``, ``terms``
-    and ``dice``; the sorted, distinct ``licenses``; and ``terms``, the strictest among them. A family such as ``GPL``
-    is among the ``licenses`` only if none of its versions is. A null or empty text, like any without a notice, has no
-    matches and null terms.
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
+    """Find licence texts, notices and names anywhere in each whole text, however long. Nothing is shuffled.
+
+    Text is normalised to lower-case runs of letters and digits, without filler words and with synonyms unified. Any
+    passage with a Dice coefficient of ``threshold`` matches. Matches claim their words in order of shared bigrams
+    weighted by the coefficient, then by the licence's name, and one that finds half its words taken is dropped. A full
+    text thus hides the other licences that it cites. Every licence of an SPDX tag's expression is read as declared.
+
+    Adds ``matches`` in text order, each with ``start`` and exclusive ``end`` in code points, ``license``, ``terms``,
+    ``dice`` and ``kind``: text, notice, tag, or mention for a name that grants nothing. ``licenses`` lists the granted
+    ones, ``terms`` is the strictest of theirs, and ``mentions`` lists the others. A family such as ``GPL`` is listed
+    only if none of its versions is. A null or empty text, like any without a licence, has empty lists and null terms.
+    Repeated rows get the same result, and an empty table stays empty.
     """
     templates = default_templates() if templates is None else templates
     if not 0 < threshold <= 1:
@@ -58,10 +77,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(templates, threshold))
     matches = per_text(docs.sparkSession, lambda texts: scanner.value.scan(texts), F.col("text"), MATCHES)
-    strictest = F.try_element_at(F.array_intersect(F.lit(list(TERMS)), "matches.terms"), F.lit(-1))
-    families = F.transform("matches.license", lambda license: F.regexp_extract(license, VERSIONED, 1))
-    licenses = F.sort_array(F.array_except("matches.license", families))
-    return docs.withColumn("matches", matches).withColumns({"licenses": licenses, "terms": strictest})
+
+    def listed(chosen: Column) -> Column:
+        families = F.transform(chosen["license"], lambda license: F.regexp_extract(license, VERSIONED, 1))
+        return F.sort_array(F.array_except(chosen["license"], families))
+
+    grants = F.filter("matches", lambda match: match["kind"] != "mention")
+    strictest = F.try_element_at(F.array_intersect(F.lit(list(TERMS)), grants["terms"]), F.lit(-1))
+    mentions = F.array_except(listed(F.col("matches")), grants["license"])
+    verdicts = {"licenses": listed(grants), "terms": strictest, "mentions": mentions}
+    return docs.withColumn("matches", matches).withColumns(verdicts)
 
 
 class Match(NamedTuple):
@@ -69,66 +94,96 @@ class Match(NamedTuple):
 
     rank: float
     license: str
-    terms: str
-    dice: float
     first: int
     last: int
+    dice: float
+    template: Template
 
 
 class LicenseScanner:
-    """Templates as sets of bigram hashes, in order of size."""
+    """Templates as sets of bigrams, with the templates that hold each bigram."""
 
     def __init__(self, templates: Sequence[Template], threshold: float) -> None:
         self._threshold = threshold
         variants, readings = (_word_hashes(words) for words in (EQUIVALENTS, EQUIVALENTS.values()))
         self._variants, self._readings = pd.Index(variants), readings
         self._is_filler = np.array([not reading for reading in EQUIVALENTS.values()] + [False])
-        sets = ((self.bigram_set(template.text), template.license, template.terms) for template in templates)
-        self._templates = sorted(sets, key=lambda template: len(template[0]))
-        self._sizes = [len(bigrams) for bigrams, _, _ in self._templates]
-        self._known = pd.Index(list(set().union(*(bigrams for bigrams, _, _ in self._templates))), np.uint64)
-        notices = self._templates[: bisect_right(self._sizes, NOTICE_BIGRAMS)]
-        self._in_notice = self._known.isin(np.array([each for bigrams, _, _ in notices for each in bigrams], np.uint64))
-
-    def bigram_set(self, text: str) -> frozenset[int]:
-        return frozenset(ragged.gram_hashes(self._normalize(Texts.of(pa.array([text])))[0], 2).tolist())
-
-    def compare(self, bigrams: frozenset[int]) -> Iterator[tuple[str, str, int, float]]:
-        """Licence, terms, shared bigrams and Dice coefficient of each template that reaches the threshold.
-
-        Two sets share at most the smaller one, so their sizes can differ by a factor of (2 - t) / t at most.
-        """
-        factor = (2 - self._threshold) / self._threshold + 1e-9
-        sized = slice(bisect_left(self._sizes, len(bigrams) / factor), bisect_right(self._sizes, len(bigrams) * factor))
-        for template, license, terms in self._templates[sized]:
-            shared = len(bigrams & template)
-            if (dice := 2 * shared / (len(bigrams) + len(template))) >= self._threshold:
-                yield license, terms, shared, dice
+        terms = {name: each[0] for name, each in NAMES.items()} | {each.license: each.terms for each in templates}
+        self._declarable = {name.lower(): (name, terms[name]) for name in terms}
+
+        self._templates = [template._replace(text="") for template in templates]
+        bigrams = [ragged.gram_hashes(self._normalize(Texts.of(pa.array([each.text])))[0], 2) for each in templates]
+        self._sets = list(map(ragged.distinct, bigrams))
+        self._longest = [int(MAX_STRETCH * len(each) * (2 - threshold) / threshold) for each in bigrams]
+        sizes = np.array(list(map(len, self._sets)), int)
+        self._least_shared = np.maximum(np.ceil(sizes * threshold / (2 - threshold) - 1e-9), 1)
+        known, numbers = np.unique(np.concatenate([np.empty(0, np.uint64), *self._sets]), return_inverse=True)
+        self._known, self._holder_bounds = pd.Index(known), ragged.bounds_of(np.bincount(numbers))
+        self._holders = ragged.owners(ragged.bounds_of(sizes))[np.argsort(numbers)]
 
     def scan(self, texts: Texts) -> pa.ListArray:
         hashes, words = self._normalize(texts)
-        bigrams = ragged.gram_hashes(hashes, 2)
+        bigrams, matches = ragged.gram_hashes(hashes, 2), [[] for _ in range(len(texts))]
+        contents = texts.cut_out(texts.bounds[:-1], texts.bounds[1:])
+        for text, numbers in self.candidates(bigrams, words.bounds):
+            first, end = words.bounds[text : text + 2]
+            starts, ends = (places[first:end] - texts.bounds[text] for places in words[:2])
+            sentences = np.searchsorted([dot.start() for dot in _SENTENCE_END.finditer(contents[text])], starts)
+            for match in _winners(self._matches(bigrams[first : end - 1], sentences, numbers), end - first):
+                start, stop, template = int(starts[match.first]), int(ends[match.last]), match.template
+                kind = _kind_in_context(template.kind, contents[text], start, stop)
+                matches[text].append((start, stop, template.license, template.terms, match.dice, kind))
+        found = (self._with_tags(content, own) for content, own in zip(contents, matches))
+        return pa.array(list(map(_in_code_points, contents, found)), pa.list_(MATCH))
+
+    def candidates(self, bigrams: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text that has enough of the bigrams of some templates, with their numbers."""
         numbers = self._known.get_indexer(bigrams)
-        known = np.flatnonzero(numbers >= 0)
-        matches = [
-            Match(-shared * dice, license, terms, dice, first, last)
-            for first, last in _passages(texts, words, known, known[self._in_notice[numbers[known]]])
-            for license, terms, shared, dice in self.compare(frozenset(bigrams[first:last].tolist()))
-        ]
-        claimed, winners = np.zeros(len(hashes), bool), []
-        for match in sorted(matches):
-            if not claimed[match.first : match.last + 1].any():
-                claimed[match.first : match.last + 1] = True
-                winners.append(match)
-
-        found = [[] for _ in range(len(texts))]
-        continuations = np.flatnonzero(~texts.starts_character())
-        for match in sorted(winners, key=lambda match: match.first):
-            text = np.searchsorted(words.bounds, match.first, "right") - 1
-            places = np.array([texts.bounds[text], words.starts[match.first], words.ends[match.last]])
-            origin, start, end = (places - np.searchsorted(continuations, places)).tolist()
-            found[text].append((start - origin, end - origin, match.license, match.terms, match.dice))
-        return pa.array(found, pa.list_(MATCH))
+        places = np.flatnonzero(numbers >= 0)
+        texts, numbers = np.divmod(ragged.distinct(ragged.owners(bounds)[places] << 32 | numbers[places]), 1 << 32)
+        counts = self._holder_bounds[numbers + 1] - self._holder_bounds[numbers]
+        holders = self._holders[ragged.ranges(self._holder_bounds[numbers], counts)]
+        pairs, shared = np.unique(texts.repeat(counts) << 32 | holders, return_counts=True)
+        texts, templates = np.divmod(pairs[shared >= self._least_shared[pairs % (1 << 32)]], 1 << 32)
+        firsts = np.flatnonzero(ragged.run_heads(texts))
+        return zip(texts[firsts].tolist(), np.split(templates, firsts[1:]))
+
+    def _matches(self, bigrams: np.ndarray, sentences: np.ndarray, numbers: np.ndarray) -> Iterator[Match]:
+        """For each template, the best passage from each place where a run of its bigrams begins.
+
+        No passage gains by beginning anywhere else, since one more of the template's bigrams never lowers Dice.
+        """
+        order = np.argsort(bigrams, kind="stable")
+        previous, places = np.empty_like(order), np.arange(len(order))
+        previous[order] = np.where(ragged.run_heads(bigrams[order]), -1, np.roll(order, 1))
+        sentence_ends = np.searchsorted(sentences, sentences[:-1], "right") - 1
+        for number in numbers.tolist():
+            template, own, width = self._templates[number], self._sets[number], self._longest[number]
+            limits = np.minimum(places + width, sentence_ends if len(own) <= SENTENCE_BIGRAMS else len(places))
+            hits = (own.take(np.searchsorted(own, bigrams), mode="clip") == bigrams) & (limits > places)
+            firsts, counted = np.flatnonzero(hits & ragged.run_heads(hits)), ragged.bounds_of(hits)
+            firsts = firsts[counted[limits[firsts]] - counted[firsts] >= self._least_shared[number]]
+            for some in np.array_split(firsts, 1 + len(firsts) * width // MATRIX_CELLS):
+                ahead = some[:, None] + places[:width]
+                is_new = previous.take(ahead, mode="clip") < some[:, None]
+                can_end = hits.take(ahead, mode="clip") & (ahead < limits[some, None])
+                shared = np.cumsum(is_new & can_end, axis=1)
+                coefficients = can_end * 2 * shared / (np.cumsum(is_new, axis=1) + len(own))
+                furthest_best = ahead.shape[1] - 1 - coefficients[:, ::-1].argmax(axis=1)
+                for row, (first, best) in enumerate(zip(some.tolist(), furthest_best.tolist())):
+                    if (dice := float(coefficients[row, best])) >= self._threshold:
+                        rank = -int(shared[row, best]) * dice
+                        yield Match(rank, template.license, first, first + best + 1, dice, template)
+
+    def _with_tags(self, content: bytes, matches: list[tuple]) -> list[tuple]:
+        """Add the licences that SPDX tags declare, in place of whatever else was matched in them."""
+        tags = list(_SPDX_TAG.finditer(content))
+        starts, ends = [*(tag.start() for tag in tags), len(content)], [tag.end() for tag in tags]
+        kept = [match for match in matches if match[1] <= starts[bisect_right(ends, match[0])]]
+        for found in (found for tag in tags for found in _SPDX_LICENSE.finditer(content, *tag.span(1)) if found[1]):
+            name = re.sub("-only$|-or-later$", "", found[1].decode())
+            kept.append((*found.span(), *self._declarable.get(name.lower(), (name, "unknown")), 1.0, "tag"))
+        return kept
 
     def _normalize(self, texts: Texts) -> tuple[np.ndarray, Spans]:
         terms = texts.terms()
@@ -144,17 +199,27 @@ def _word_hashes(words: Sequence[str]) -> np.ndarray:
     return texts.hashes(Spans(texts.bounds[:-1], texts.bounds[1:], np.arange(len(texts) + 1)))
 
 
-def _passages(texts: Texts, words: Spans, *selections: np.ndarray) -> set[tuple[int, int]]:
-    """The first and last word of each stretch of selected bigrams, for each way in which a stretch may end."""
-    breaks = np.flatnonzero(texts.data == ord("\n"))
-    stops = np.flatnonzero((texts.data[:-1] == ord(".")) & (texts.data[1:] <= ord(" ")))
-    blank_lines = breaks[1:][np.diff(breaks) <= 2]
-    passages = set()
-    for known, ends in product(selections, (stops, breaks, np.append(stops, breaks), blank_lines, breaks[:0])):
-        limits = np.sort(np.append(ends, texts.bounds))
-        unit, next_unit = (np.searchsorted(limits, words.starts[known + word], "right") for word in (0, 1))
-        within, unit = known[unit == next_unit], unit[unit == next_unit]
-        for gap in GAPS:
-            opens = ragged.run_heads(unit) | (np.diff(within, prepend=0) > gap + 1)
-            passages.update(zip(within[opens].tolist(), (within[np.roll(opens, -1)] + 1).tolist()))
-    return passages
+def _winners(matches: Iterator[Match], n_words: int) -> Iterator[Match]:
+    claimed = np.zeros(n_words, bool)
+    for match in sorted(matches):
+        if claimed[match.first : match.last + 1].mean() < 0.5:
+            claimed[match.first : match.last + 1] = True
+            yield match
+
+
+def _kind_in_context(kind: str, content: bytes, start: int, end: int) -> str:
+    before = content[max(start - CONTEXT_BYTES, 0) : start]
+    if kind != "text" and _DENYING.search(before):
+        return "mention"
+    if kind != "name":
+        return kind
+    stands_alone = _LINE_START.search(before) and _LINE_END.match(content[end : end + CONTEXT_BYTES])
+    return "notice" if stands_alone or _GRANTING.search(before) else "mention"
+
+
+def _in_code_points(content: bytes, matches: list[tuple]) -> list[tuple]:
+    """The matches in text order, with their first two fields turned from bytes into code points."""
+    if not matches or content.isascii():
+        return sorted(matches)
+    continuations = np.flatnonzero(np.frombuffer(content, np.uint8) >> 6 == 0b10)
+    return [(*(each[:2] - np.searchsorted(continuations, each[:2])).tolist(), *each[2:]) for each in sorted(matches)]

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 from wardrisk.llm.frames import read_table, store
 from wardrisk.llm.pii import SpanClassifier, find_personal_data, propose_spans, redact
+from wardrisk.llm.pii_labelers import GIVEN_NAMES
 from wardrisk.llm.queries import personal_data_report
 from wardrisk.llm.weak_supervision import LabelModel, fit_logistic
 
@@ -82,16 +84,17 @@ def test_long_runs_take_neither_quadratic_time_nor_the_stack(spark):
     assert [sum(span.base for span in spans) for spans in found] == [1] * 7 + [20_000]
 
 
-def test_expectation_maximisation_recovers_reliabilities():
+def test_expectation_maximisation_recovers_reliabilities_for_each_kind():
     random = np.random.default_rng(0)
-    reliabilities, kinds = np.array([0.95, 0.85, 0.75, 0.65]), random.integers(2, size=50_000)
-    truth = np.where(random.random(len(kinds)) < np.array([0.2, 0.7])[kinds], 1, -1)
-    votes = truth[:, None] * np.where(random.random((len(kinds), 4)) < reliabilities, 1, -1)
+    reliabilities = np.array([[0.95, 0.85, 0.75, 0.71], [0.71, 0.75, 0.97, 0.8]])
+    kinds = random.integers(2, size=100_000)
+    truth = np.where(random.random(len(kinds)) < np.array([0.45, 0.7])[kinds], 1, -1)
+    votes = truth[:, None] * np.where(random.random((len(kinds), 4)) < reliabilities[kinds], 1, -1)
     votes *= random.random(votes.shape) < 0.7
     patterns, counts = np.unique(np.column_stack([kinds, votes]), axis=0, return_counts=True)
     model = LabelModel.fit(patterns[:, 0], patterns[:, 1:], counts, n_kinds=2)
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.015)
-    assert model.prevalences == pytest.approx([0.2, 0.7], abs=0.015)
+    assert model.prevalences == pytest.approx([0.45, 0.7], abs=0.015)
     by_majority = np.mean((votes.sum(axis=1) > 0) == (truth > 0))
     assert np.mean((model.posterior(kinds, votes) > 0.5) == (truth > 0)) > by_majority + 0.03
 
@@ -113,6 +116,21 @@ def test_accuracy_on_held_out_texts(spark):
     assert len(reported & expected) >= 0.95 * max(len(reported), len(expected))
 
 
+def test_announced_names_outside_the_gazetteer_are_found_by_a_classifier_that_never_saw_one(spark, data_dir):
+    classifier = SpanClassifier.fit(store(propose_spans(read_table(spark, data_dir, "documents"))))
+    names = ["Kevin Brown", "Oluwaseun Adeyemi", "Hiroshi Tanaka", "Craig McDonald", "Siobhán O'Connor", "Ji-woo Park"]
+    names += ["Ruth Lloyd-Jones", "Ines van der Berg", "Dmitri A. Volkov", "Nguyen Thi Lan", "Łukasz D’Angelo"]
+    assert not set(" ".join(names).split()) & set(GIVEN_NAMES)
+    cues = ["Dear ", "Patient name: ", "Dr. ", "signed by ", "Mr. ", "Hello, ", "My name is ", "Regards,\n", "To: "]
+    cases = [*product(cues, names), *product(["Mrs ", "Dear Dr. ", "Ask Prof. "], ["Okafor", "O'Neill", "MacLeod"])]
+    others = ["Dear Valued Customer", "the patient flew to New York", "File name: Annual Report", "Dr. who"]
+    others += ["signed by Acme Corporation", "The Blue River", "Dear Sir", "Machine Learning", "Contact Support"]
+    texts = [f"{prose(1, 5)}. {cue}{name}'s {prose(2, 5)}" for cue, name in cases] + others
+    found = in_order(find_personal_data(documents(spark, texts), classifier), "spans")
+    quoted = [[text[span.start : span.end] for span in spans] for text, spans in zip(texts, found)]
+    assert quoted == [[name] for _, name in cases] + [[]] * len(others)
+
+
 def test_redaction(spark):
     texts = ["😀 mail a@b.co or call +1 (212) 555-0100.", "Dr. Maria Lopez, 8.8.8.8@dns.org", "nothing here", "", None]
     expected = ["😀 mail [EMAIL] or call [PHONE].", "Dr. [NAME], [EMAIL]", "nothing here", "", None]
@@ -120,9 +138,11 @@ def test_redaction(spark):
 
 
 def test_the_report_counts_and_digests_base_spans(spark, data_dir):
-    columns = ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")
+    columns = ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "n_spans", "has_personal_data")
     texts = in_order(read_table(spark, data_dir, "documents"), "text")
-    for text, (*counts, digest, spans) in zip(texts, in_order(personal_data_report(spark, data_dir), *columns)):
+    report = in_order(personal_data_report(spark, data_dir), *columns)
+    for text, (*counts, digest, spans, n_spans, has_personal_data) in zip(texts, report):
+        assert (2 * n_spans, has_personal_data) == (spans.count(":"), bool(spans))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text))
         assert counts == [listed.count(kind) for kind in BASE]
         assert digest == hashlib.sha256(listed.encode()).hexdigest() and spans.startswith(listed)

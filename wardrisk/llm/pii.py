@@ -1,7 +1,7 @@
 """Finding personal data by weak supervision.
 
 1. Patterns propose spans, and regex, gazetteer and context labelers vote on each (``pii_labelers``).
-2. Expectation-maximisation over the votes on all spans estimates how reliable each labeler is.
+2. Expectation-maximisation over the votes on all spans estimates how reliable each labeler is for each kind.
 3. The resulting soft labels train a logistic span classifier, which also sees a span's shape and its neighbours.
 4. The classifier's spans are added to the base ones, which a strict form or a checksum settles alone.
 
@@ -11,6 +11,7 @@ Everything that touches the corpus is a DataFrame expression.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,17 +28,21 @@ CONTEXT_CHARS = 32
 
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean, probability: double>>"
 
-# The classifier's weights: three for each labeler's possible votes, one for each kind, then hashed features.
-KIND_SLOTS = 3 * len(LABELERS)
-HASHED_SLOTS = KIND_SLOTS + len(KINDS)
+# The classifier's weights. Each kind has three for each labeler's possible votes, and two for whether any is in favour.
+# The rest are for hashed features.
+KIND_SLOTS = 3 * len(LABELERS) + 2
+HASHED_SLOTS = KIND_SLOTS * len(KINDS)
 SLOTS = 4096
 
+# The soft label of a span that no labeler votes for. Abstentions alone would leave it at its kind's prevalence.
+UNSUPPORTED_LABEL = 0.05
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated ``reliabilities``, and the ``weights`` of the classifier that was trained with them."""
+    """The labelers' estimated ``reliabilities`` by kind, and the ``weights`` of the classifier trained with them."""
 
-    reliabilities: dict[str, float]
+    reliabilities: dict[str, dict[str, float]]
     weights: list[float]
 
     @classmethod
@@ -63,14 +68,16 @@ class SpanClassifier:
 
         kinds, votes, counts = columns(counted, 1, len(LABELERS), 1)
         labels = LabelModel.fit(kinds.ravel(), votes, counts.ravel(), len(KINDS))
-        of_labeler, of_kind = np.split(labels.log_odds(), [len(LABELERS)])
         # Starting from half of the votes' evidence leaves the other half for the span's own features to learn.
-        prior = np.concatenate([np.outer(of_labeler, [-1, 0, 1]).ravel(), of_kind, np.zeros(SLOTS - HASHED_SLOTS)]) / 2
-        weights = prior
+        unsupported, weights = math.log(UNSUPPORTED_LABEL / (1 - UNSUPPORTED_LABEL)), np.zeros(SLOTS)
+        for own, (*of_labeler, of_kind) in zip(weights[:HASHED_SLOTS].reshape(len(KINDS), -1), labels.log_odds() / 2):
+            own[:] = [*np.outer(of_labeler, [-1, 0, 1]).ravel(), unsupported, of_kind]
         if examples:
             kinds, votes, slots = columns(examples, 1, len(LABELERS), len(examples[0].slots))
-            weights = fit_logistic(slots, labels.posterior(kinds.ravel(), votes), prior, penalty)
-        return cls(dict(zip(LABELERS, labels.reliabilities.tolist())), weights.round(4).tolist())
+            targets = np.where((votes > 0).any(axis=1), labels.posterior(kinds.ravel(), votes), UNSUPPORTED_LABEL)
+            weights = fit_logistic(slots, targets, weights, penalty)
+        reliabilities = {kind.name: dict(zip(LABELERS, own)) for kind, own in zip(KINDS, labels.reliabilities.tolist())}
+        return cls(reliabilities, weights.round(4).tolist())
 
     def probability(self, slots: Column) -> Column:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
@@ -85,7 +92,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     ``probability``. Base spans are the leftmost matches of e-mail addresses, IP addresses, card numbers and
     international phone numbers that pass their checks; kinds may overlap. Spans of the other kinds are added where the
     classifier gives more than ``threshold`` and no base span overlaps. Without a ``classifier``, one is trained on
-    ``docs`` themselves. A null or empty text has no spans. Only proposed spans are shuffled in order to judge them.
+    ``docs`` themselves. A null or empty text has no spans, repeated rows count once and get the same spans, and an
+    empty table stays empty. Only proposed spans are shuffled in order to judge them.
     """
     with Scratch() as scratch:
         candidates = store(propose_spans(docs))
@@ -195,8 +203,9 @@ def _slots(before: Column, match: Column, after: Column) -> Column:
         F.lower(F.regexp_extract(after, r"^\P{L}*\p{L}*", 0)),
     )
     hashes = (F.xxhash64("kind", F.lit(number), feature) for number, feature in enumerate(features))
+    first = F.col("kind") * KIND_SLOTS
     return F.array(
-        *(F.col("votes")[number] + 3 * number + 1 for number in range(len(LABELERS))),
-        F.col("kind") + KIND_SLOTS,
+        *(first + 3 * number + 1 + F.col("votes")[number] for number in range(len(LABELERS))),
+        first + 3 * len(LABELERS) + F.array_contains("votes", 1).cast("int"),
         *(F.pmod(each, F.lit(SLOTS - HASHED_SLOTS)).cast("int") + HASHED_SLOTS for each in hashes),
     )

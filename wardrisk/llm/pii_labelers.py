@@ -21,12 +21,31 @@ GIVEN_NAMES = """
 
 # Words that mark a span as a place, a body, a role or an example rather than a person's.
 IMPERSONAL_WORDS = """
-    abuse admin airport church college company example foundation hospital inc info institute license ltd noreply
-    postmaster sales sample school support test university webmaster
+    abuse admin airport bank church clinic colleagues college committee company corporation customer department example
+    foundation friends hospital inc info institute license ltd madam manager members noreply office postmaster sales
+    sample school service sir support team test university user webmaster
 """.split()
 
 # Words before a span that announce something else of the same form.
 OTHER_CUES = "build checksum chapter commit doi invoice isbn md5 order page release section serial sha1 sha256 version"
+THING_CUES = "a|an|at|in|near|the"
+
+# Titles, after which a single word is a name, and greetings. Neither is part of the name.
+TITLES = "Dr|Dra|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Mx|Prof|Professor|Señor|Señora|Sir|Sr|Sra"
+GREETINGS = "Attn|Bonjour|Cher|Chère|Contact|Dear|Estimada|Estimado|Hallo|Hello|Hi|Hola|Liebe|Lieber|Patient"
+
+# What else announces a name: a field of a form, a closing, or a verb of authorship.
+NAME_CUES = (
+    r"(?:(?:my|her|his|their|first|last|full|patient|customer|applicant)\s|(?<![\p{L}_][ _]))names?(?=:| is| was)",
+    "(?:attn|author|cc|from|patient|to)(?=:)",
+    "(?:regards|sincerely|yours|thanks)(?=,)",
+    "(?:approved|authored|examined|posted|prepared|reviewed|signed|submitted|treated|written)(?=:| by)",
+)
+
+# One word of a name, such as O'Brien, McDonald or Ji-woo, and what may stand between two: initials and particles.
+NAME_TAIL = r"(?:['’]\p{Lu})?+\p{Ll}++(?:[-'’]?+\p{Lu}\p{Ll}++|-\p{Ll}++|['’]\p{Ll}{2,}+){0,3}+"
+NAME_JOINT = r" (?:\p{Lu}\.?+ ){0,2}+(?:(?:al|bin|da|de|del|den|der|di|dos|du|el|ibn|la|le|ter|van|von)[ -]){0,2}+"
+NAME_PART = rf"{NAME_JOINT}\p{{Lu}}{NAME_TAIL}(?<! (?:{TITLES}))"
 
 STREET_WORDS = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Way"
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
@@ -54,6 +73,8 @@ class Kind:
     base: bool = False
     # So much else has the same form that a match without a cue is in doubt.
     needs_cue: bool = False
+    # Its cues are everyday words, so they count only directly before a match that nothing marks as impersonal.
+    close_cue: bool = False
 
 
 def _digits(match: Column) -> Column:
@@ -173,12 +194,14 @@ KINDS = (
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<!\p{L}.)(?!ear |rs? |s )\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+",
+        rf"\p{{Lu}}(?<!\p{{L}}.)(?:(?={NAME_TAIL}{NAME_PART})|(?<=\b(?:{TITLES})\.? .))"
+        rf"{NAME_TAIL}(?<!\b(?:{TITLES}|{GREETINGS}))(?:{NAME_PART}){{0,3}}+",
         hint="",
-        valid=lambda match: F.lit(None).cast("boolean"),
-        listed=f"(?:^| )(?:{'|'.join(GIVEN_NAMES)}) ",
-        closed_list=True,
-        cues="dear|dr|frau|herr|madame|monsieur|mrs?|ms|name|patient|señora?|signed",
+        valid=lambda match: F.when(match.rlike(r" (?:Ma?c|O['’])\p{Lu}\p{Ll}++$"), True),
+        listed=f"(?:^| )(?:{'|'.join(GIVEN_NAMES)})[ -]",
+        closed_list=False,
+        cues="|".join([TITLES, GREETINGS, *NAME_CUES]),
+        close_cue=True,
     ),
 )
 
@@ -212,11 +235,15 @@ def _impersonal(kind: Kind, before: Column, match: Column, after: Column) -> Col
 
 
 def _announced(kind: Kind, before: Column, match: Column, after: Column) -> Column:
+    if kind.close_cue:
+        is_next = before.rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cues})(?: by| is| was)?[.,:]?\s++\z")
+        return _vote(yes=is_next & (_impersonal(kind, before, match, after) == 0), no=kind.needs_cue)
     return _vote(yes=_has_word(before, kind.cues), no=kind.needs_cue)
 
 
 def _announced_otherwise(kind: Kind, before: Column, match: Column, after: Column) -> Column:
-    return _vote(no=_has_word(before, OTHER_CUES.replace(" ", "|")))
+    cues = rf"(?:{THING_CUES})(?= \z)" if kind.close_cue else OTHER_CUES.replace(" ", "|")
+    return _vote(no=_has_word(before, cues))
 
 
 # Each sees a match and the text on both sides, and votes 1 for personal, -1 against, or 0 to abstain.

@@ -40,6 +40,9 @@ URL_RULES = (
     UrlRule("block", "*/*&sessionid="),
 )
 
+# The report of near copies is stricter than their removal, which uses the operator's own similarity.
+REPORTED_SIMILARITY = 0.85
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -83,12 +86,12 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds."""
     searched = find_leaks(_texts(spark, data_dir), split_answers(read_table(spark, data_dir, "benchmark")))
-    return searched.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+    return searched.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_leaks", "leaks", "short_items")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.85 over five-word shingles."""
-    return near_duplicates(_texts(spark, data_dir), threshold=0.85).drop("text")
+    return near_duplicates(_texts(spark, data_dir), REPORTED_SIMILARITY).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +112,13 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     digest = F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256")
     found = find_personal_data(_texts(spark, data_dir))
-    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+    summary = F.expr("bigint(size(spans)) AS n_spans"), F.expr("size(spans) > 0 AS has_personal_data")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(F.col("spans")).alias("spans"), *summary)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that every document names or quotes, and the strictest of their terms."""
-    return scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "terms", "matches")
+    """The licences that every document grants, the strictest of their terms, and those that it only mentions."""
+    return scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "terms", "mentions", "matches")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

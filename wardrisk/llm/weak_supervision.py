@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Before any evidence, a labeler counts as having been right in 16 of 20 votes, and a kind as personal in 3 of 10 spans.
+# Before any evidence, a labeler was right in 16 of 20 votes on each kind, and a kind personal in 5 of 10 spans.
 PRIOR_RIGHT, PRIOR_VOTES = 16, 20
-PRIOR_POSITIVE, PRIOR_SPANS = 3, 10
-# Copies repeat one span's votes many times, so no amount of agreement is taken for certainty.
-RELIABILITY_RANGE = (0.6, 0.99)
-PREVALENCE_RANGE = (0.1, 0.9)
+PRIOR_POSITIVE, PRIOR_SPANS = 5, 10
+# Copies repeat one span's votes many times, so no amount of agreement is taken for certainty. At the lower ends, one
+# unopposed vote still decides, even for a kind of which the corpus had no true span.
+RELIABILITY_RANGE = (0.7, 0.99)
+PREVALENCE_RANGE = (0.4, 0.9)
 
 TOLERANCE = 1e-7
 MAX_STEPS = 2000
@@ -21,7 +22,7 @@ MAX_STEPS = 2000
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Each labeler's chance of being right when it votes, and each kind's share of positive spans."""
+    """For each kind: every labeler's chance of being right when it votes, and the share of positive spans."""
 
     reliabilities: np.ndarray
     prevalences: np.ndarray
@@ -29,26 +30,26 @@ class LabelModel:
     @classmethod
     def fit(cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_kinds: int) -> "LabelModel":
         """Expectation-maximisation (Dawid and Skene, 1979) on the count of each kind and combination of votes."""
-        model = cls(np.full(votes.shape[1], PRIOR_RIGHT / PRIOR_VOTES), np.full(n_kinds, PRIOR_POSITIVE / PRIOR_SPANS))
+        tallies = counts * (kinds == np.arange(n_kinds)[:, None])
+        reliabilities = np.full((n_kinds, votes.shape[1]), PRIOR_RIGHT / PRIOR_VOTES)
+        model = cls(reliabilities, np.full(n_kinds, PRIOR_POSITIVE / PRIOR_SPANS))
         for _ in range(MAX_STEPS):
-            positive = counts * model.posterior(kinds, votes)
-            right = positive @ (votes > 0) + (counts - positive) @ (votes < 0)
-            reliabilities = (right + PRIOR_RIGHT) / (counts @ (votes != 0) + PRIOR_VOTES)
-            found, proposed = (np.bincount(kinds, each, n_kinds) for each in (positive, counts))
-            prevalences = (found + PRIOR_POSITIVE) / (proposed + PRIOR_SPANS)
+            positive = tallies * model.posterior(kinds, votes)
+            right = positive @ (votes > 0) + (tallies - positive) @ (votes < 0)
+            reliabilities = (right + PRIOR_RIGHT) / (tallies @ (votes != 0) + PRIOR_VOTES)
+            prevalences = (positive.sum(axis=1) + PRIOR_POSITIVE) / (tallies.sum(axis=1) + PRIOR_SPANS)
             earlier, model = model, cls(reliabilities.clip(*RELIABILITY_RANGE), prevalences.clip(*PREVALENCE_RANGE))
             if np.abs(model.log_odds() - earlier.log_odds()).max() < TOLERANCE:
                 break
         return model
 
     def log_odds(self) -> np.ndarray:
-        """The evidence in each labeler's vote, followed by that in each kind."""
-        chances = np.concatenate([self.reliabilities, self.prevalences])
+        """A row for each kind: the evidence in each labeler's vote, followed by that in the kind itself."""
+        chances = np.column_stack([self.reliabilities, self.prevalences])
         return np.log(chances / (1 - chances))
 
     def posterior(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
-        of_labeler, of_kind = np.split(self.log_odds(), [len(self.reliabilities)])
-        return _sigmoid(of_kind[kinds] + votes @ of_labeler)
+        return _sigmoid(np.vecdot(self.log_odds()[kinds], np.column_stack([votes, np.ones(len(votes))])))
 
 
 def fit_logistic(slots: np.ndarray, targets: np.ndarray, prior: Sequence[float], penalty: float) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,44 @@ def test_an_export_replaces_the_earlier_one_for_any_reader_and_leaves_other_file
     assert (folder / "notes.txt").read_text() == "keep me" and not list(Path(folder.path).glob("*/"))
 
 
+@pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
+@pytest.mark.parametrize("next_call", ["read", "write"])
+def test_an_export_stopped_at_any_rename_is_one_whole_table_after_the_next_call(spark, tmp_path, kind, next_call):
+    def seen_by_any_reader(export) -> list[int]:
+        options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": f"*.{kind.extension}"}
+        return sorted(int(row.id) for row in spark.read.load(export.folder.path, kind.extension, **options).collect())
+
+    # One rename commits, two bring the new files, one blanks the surplus file, and one moves the manifest.
+    for allowed in range(5):
+        export, turns = kind(Location(spark, str(tmp_path / str(allowed)))), count()
+
+        def move_or_stop(source, target, move_to=Location.move_to):
+            if next(turns) >= allowed:
+                # Some file systems delete the target first, and the stop may come just after that.
+                Path(target.path).unlink(missing_ok=True)
+                raise InterruptedError
+            move_to(source, target)
+
+        export.write(spark.range(30, numPartitions=3))
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Location, "move_to", move_or_stop)
+            export.write(spark.range(100, 120, numPartitions=2))
+        if next_call == "write":
+            with pytest.raises(Exception, match="stopped"):
+                kind(export.folder).write(failing(spark.range(1)))
+        else:
+            kind(export.folder).read()
+        expected = list(range(100, 120) if allowed else range(30))
+        assert seen_by_any_reader(export) == sorted(row.id for row in export.read().collect()) == expected
+
+
+def test_a_first_export_that_stopped_before_its_commit_cannot_be_read(spark, folder):
+    with pytest.raises(Exception, match="stopped"):
+        CsvExport(folder).write(failing(spark.range(1)))
+    with pytest.raises(FileNotFoundError):
+        CsvExport(folder).read()
+
+
 def test_an_export_never_overwrites_a_foreign_file(spark, folder):
     (folder / "rows-000000.csv").create(b"keep me")
     with pytest.raises(FileExistsError):

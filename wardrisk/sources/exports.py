@@ -1,9 +1,15 @@
 """Tables and reports for other tools: plain files, directly in a folder that the caller names.
 
-Rows are first written to a hidden staging folder, so a job that stops leaves the earlier export as it was. The finished
-files then take fixed names, ``rows-000000.csv`` and so on, in place of the earlier export's files of those names. If
-that had more files, the rest are rewritten without rows. Any reader of the folder thus finds each row once. Only the
-staging folder is ever removed, and files that no export wrote are never touched. A folder has one writer at a time.
+Rows are first written to a hidden staging folder, so a job that stops there leaves the earlier export as it was. A
+manifest in that folder then commits the new export. Its files take fixed names, ``rows-000000.csv`` and so on, in place
+of the earlier export's files of those names. If that had more files, the rest are replaced by files without rows. Last,
+the manifest moves too. Any reader of the folder thus finds each row once.
+
+A job that stops after the commit leaves its manifest and remaining files in the staging folder. The next ``read`` or
+``write`` finishes the renames, without computing anything again. Until then, other tools see a mix of both exports.
+
+Only a run's own staging folder is ever removed, and files that no export wrote are never touched. A folder has one
+writer at a time, and no reader while that is at work.
 """
 
 import json
@@ -19,6 +25,7 @@ from wardrisk.functions.sql_text import quoted
 from wardrisk.sources.folders import Location
 
 MANIFEST = "_export.json"
+STAGING = "_staging-"
 STAGED_FILE = re.compile(r"part-([0-9]+)-.*[-.]c([0-9]+)\..*")
 
 # RFC 4180 quoting, with nothing trimmed and only an empty field meaning null.
@@ -45,23 +52,32 @@ class Export(ABC):
 
     def write(self, df: DataFrame) -> DataFrame:
         """Replace the export with ``df``, which may itself be read from it, and return the exported rows."""
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        self.recover()
+        staging = self.folder / f"{STAGING}{uuid.uuid4().hex}"
         try:
-            self._publish(df, staging)
+            self._commit(df, staging)
+            self._publish(staging)
         finally:
-            staging.remove()
+            if not (staging / MANIFEST).exists():
+                staging.remove()
         return self.read()
 
+    def recover(self) -> None:
+        """Finish an export that was committed but stopped during its renames, if there is one."""
+        for name in self.folder.names():
+            if name.startswith(STAGING) and (self.folder / name / MANIFEST).exists():
+                self._publish(self.folder / name)
+
     def write_sorted(self, df: DataFrame, *order: str | Column) -> DataFrame:
         """Export with the rows in order within each file, and across the files in name order."""
         return self.write(df.orderBy(*order))
 
     def read(self) -> DataFrame:
-        """The exported rows. It is an error if there are none, or if a writer stopped while it renamed its files."""
-        manifest = self._manifest()
-        if not manifest["complete"]:
+        """The rows of the last export that was committed. It is an error if there is none."""
+        self.recover()
+        if not (self.folder / MANIFEST).exists():
             raise FileNotFoundError(f"there is no complete export in {self.folder.path}")
-        reader = self._reader().schema(StructType.fromJson(manifest["schema"]))
+        reader = self._reader().schema(StructType.fromJson(_manifest_in(self.folder)["schema"]))
         return reader.option("pathGlobFilter", f"rows-*.{self.extension}").load(self.folder.path)
 
     @abstractmethod
@@ -72,35 +88,43 @@ class Export(ABC):
     def _reader(self) -> DataFrameReader:
         """A reader of what ``_save`` writes."""
 
-    def _publish(self, df: DataFrame, staging: Location) -> None:
-        staged, n_earlier = self._stage(df, staging / "rows"), self._manifest()["files"]
+    def _commit(self, df: DataFrame, staging: Location) -> None:
+        staged = self._stage(df, staging / "rows")
+        n_earlier = _manifest_in(self.folder)["files"] if (self.folder / MANIFEST).exists() else 0
         if len(staged) < n_earlier:
-            without_rows = self._stage(df.limit(0), staging / "empty")[0].read_bytes()
+            without_rows = (staging / "empty" / self._stage(df.limit(0), staging / "empty")[0]).read_bytes()
+            (staging / "empty").remove()
             for number in range(len(staged), n_earlier):
-                staged.append(staging / f"empty-{number}")
-                staged[-1].create(without_rows)
+                staged.append(f"empty-{number}")
+                (staging / "rows" / staged[-1]).create(without_rows)
 
-        names = [f"rows-{number:06d}.{self.extension}" for number in range(len(staged))]
-        if foreign := set(names[n_earlier:]).intersection(self.folder.names()):
+        further_names = set(map(self._name_of, range(n_earlier, len(staged))))
+        if foreign := further_names.intersection(self.folder.names()):
             raise FileExistsError(f"{min(foreign)} in {self.folder.path} is not part of an earlier export")
 
-        def record(complete: bool) -> None:
-            content = {"files": len(names), "complete": complete, "schema": df.schema.jsonValue()}
-            (staging / MANIFEST).create(json.dumps(content).encode())
-            (staging / MANIFEST).move_to(self.folder / MANIFEST)
+        # The manifest gets its name only once it is whole.
+        manifest = {"files": len(staged), "staged": staged, "schema": df.schema.jsonValue()}
+        (staging / "_draft").create(json.dumps(manifest).encode())
+        (staging / "_draft").move_to(staging / MANIFEST)
+
+    def _publish(self, staging: Location) -> None:
+        """Move the files that are still staged into place. This can be repeated after a stop at any point."""
+        remaining = set((staging / "rows").names())
+        moves = [(name, number) for number, name in enumerate(_manifest_in(staging)["staged"]) if name in remaining]
 
-        record(complete=False)
-        run_concurrently(df.sparkSession, lambda at: staged[at].move_to(self.folder / names[at]), range(len(names)))
-        record(complete=True)
+        def move(name: str, number: int) -> None:
+            (staging / "rows" / name).move_to(self.folder / self._name_of(number))
 
-    def _stage(self, df: DataFrame, folder: Location) -> list[Location]:
+        run_concurrently(self.folder.spark, lambda each: move(*each), moves)
+        (staging / MANIFEST).move_to(self.folder / MANIFEST)
+
+    def _stage(self, df: DataFrame, folder: Location) -> list[str]:
         self._save(df, folder.path)
         parts = filter(None, map(STAGED_FILE.fullmatch, folder.names()))
-        return [folder / part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
+        return [part[0] for part in sorted(parts, key=lambda part: (int(part[1]), int(part[2])))]
 
-    def _manifest(self) -> dict:
-        manifest = self.folder / MANIFEST
-        return json.loads(manifest.read_text()) if manifest.exists() else {"files": 0, "complete": False}
+    def _name_of(self, number: int) -> str:
+        return f"rows-{number:06d}.{self.extension}"
 
 
 class ParquetExport(Export):
@@ -130,3 +154,7 @@ class CsvExport(Export):
 def exported_csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of CSV as exports write it. Without a schema, every column is text."""
     return spark.read.format("csv").options(**DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def _manifest_in(folder: Location) -> dict:
+    return json.loads((folder / MANIFEST).read_text())

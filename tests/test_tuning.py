@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from tests.by_hand import cases_table, columns_of
-from tests.support import assert_same_rows, by_key, pair_auc
+from tests.support import assert_same_rows, by_key, executed_plan, pair_auc
 from wardrisk.estimators import ColumnRoles
-from wardrisk.models import BoostedTrees, Logistic, boosting_passes, catalog
+from wardrisk.models import BoostedTrees, Logistic, boosting_passes, boosting_rows, catalog
 from wardrisk.models.base import TrainingSet
 from wardrisk.models.boosting import staged_fold_scores
+from wardrisk.models.boosting_rows import BoostingRows
 from wardrisk.models.tuning import grid_search
-from wardrisk.operators import blocks
 from wardrisk.operators.sampling import assign_folds
 
 N_FOLDS = 3
@@ -57,33 +57,61 @@ def test_with_continuous_features_too_a_candidate_scores_as_five_separate_fits(s
     assert ranking.first().cv_auc == pytest.approx(one_fold_at_a_time(candidate, folded, n_folds=5), abs=1e-12)
 
 
-def test_the_number_of_passes_does_not_grow_with_rows_or_candidates(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", blocks.LARGE_BLOCK_ROWS)
-    count_histograms, passes = boosting_passes._histograms, []
-    monkeypatch.setattr(boosting_passes, "_histograms", lambda *given: passes.append(1) or count_histograms(*given))
-    candidates = [BoostedTrees(trees=2, depth=2, min_leaf=least) for least in range(1, 13)]
-    for n_rows in (500, 130_000):
-        cases = spark.range(n_rows).selectExpr("id AS stay_id", "int(id % 7 < 2) AS aki_outcome", "id % 14 AS f0")
-        with TrainingSet(cases.selectExpr("*", "stay_id % 5 AS fold"), ColumnRoles()) as data:
-            BoostedTrees.fit_together(candidates, range(5), data)
-        assert len(passes) == 2 * 2
-        passes.clear()
-
-
-def test_branches_grown_in_tasks_equal_those_grown_from_histograms(data, monkeypatch):
-    candidates = [
-        BoostedTrees(trees=2, depth=4, min_leaf=5),
-        BoostedTrees(trees=5, depth=4, min_leaf=5),
-        BoostedTrees(trees=3, depth=3, second_order=True, l2=1.0, min_hessian=1.0, max_bins=4),
-        BoostedTrees(trees=3, depth=4, max_leaves=4),
-        BoostedTrees(trees=3, depth=6, second_order=True, l2=1.0, min_hessian=1.0),
-    ]
-    from_the_root = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
-    assert len(from_the_root) == 5 * 600
-    monkeypatch.setattr(boosting_passes, "HISTOGRAM_BYTES_PER_PASS", 10_000)
-    for branch_rows in (200, 0):
-        monkeypatch.setattr(boosting_passes, "BRANCH_ROWS", branch_rows)
-        assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), from_the_root, tolerance=0)
+@pytest.mark.parametrize(("n_rows", "n_candidates", "passes_per_tree"), [(500, 1, 2), (4_000, 1, 9), (12_000, 4, 9)])
+def test_passes_are_bounded_by_the_depth_alone(spark, monkeypatch, n_rows, n_candidates, passes_per_tree):
+    monkeypatch.setattr(boosting_passes, "BRANCH_ROWS", 500 if n_rows == 500 else 50)
+    monkeypatch.setattr(boosting_passes, "COLLECTED_BYTES", 0)
+    visit, passes = BoostingRows.visit, []
+    monkeypatch.setattr(BoostingRows, "visit", lambda *given: passes.append(1) or visit(*given))
+    candidates = [BoostedTrees(trees=2, depth=8, min_leaf=1 + least) for least in range(n_candidates)]
+    x = np.random.default_rng(0).normal(size=(n_rows, 3))
+    cases = cases_table(spark, x[:, :2], x.sum(axis=1) > 0).selectExpr("*", "stay_id % 5 AS fold")
+    with TrainingSet(cases, ColumnRoles()) as data:
+        BoostedTrees.fit_together(candidates, range(5), data)
+    assert len(passes) == 2 * passes_per_tree
+
+
+FIRST_ORDER = [
+    BoostedTrees(trees=2, depth=4, min_leaf=5),
+    BoostedTrees(trees=5, depth=4, min_leaf=5),
+    BoostedTrees(trees=3, depth=4, max_leaves=4),
+    BoostedTrees(trees=2, depth=1),
+    BoostedTrees(trees=2, depth=4, min_leaf=1000),
+]
+SECOND_ORDER = [
+    BoostedTrees(trees=3, depth=3, second_order=True, l2=1.0, min_hessian=1.0, max_bins=4),
+    BoostedTrees(trees=3, depth=6, second_order=True, l2=1.0, min_hessian=1.0),
+]
+
+
+@pytest.mark.parametrize("candidates", [FIRST_ORDER, FIRST_ORDER[:3] + SECOND_ORDER], ids=["first order", "mixed"])
+def test_trees_are_the_same_wherever_their_splits_are_chosen(data, monkeypatch, candidates):
+    branches_below_the_root = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
+    assert len(branches_below_the_root) == 5 * 600
+    monkeypatch.setattr(boosting_passes, "HISTOGRAM_BYTES_PER_TASK", 10_000)
+    for name, limit in [("BRANCH_ROWS", 200), ("BRANCH_ROWS", 0), ("COLLECTED_BYTES", 0), ("BRANCH_ROWS", 600)]:
+        monkeypatch.setattr(boosting_passes, name, limit)
+        assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), branches_below_the_root, tolerance=0)
+
+
+def test_bins_are_stored_once_and_meet_the_stored_margins_without_a_shuffle(data, monkeypatch):
+    candidates = [BoostedTrees(trees=7, depth=2)]
+    expected = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
+    checkpoint, visit, stored, plans = boosting_rows.checkpoint, BoostingRows.visit, [], []
+
+    def recording_visit(*given):
+        reports = visit(*given)
+        plans.append(executed_plan(reports))
+        return reports
+
+    monkeypatch.setattr(boosting_rows, "LEVELS_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting_rows, "UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting_rows, "checkpoint", lambda df: stored.append(set(df.columns)) or checkpoint(df))
+    monkeypatch.setattr(BoostingRows, "visit", recording_visit)
+    assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), expected, tolerance=0)
+    assert stored == [{"number", "bins", "y", "fold"}, {"number", "margins"}, {"number", "margins"}]
+    assert "Join" in plans[-1] and "Exchange" not in str(plans)
+    assert data.df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_ties_go_to_the_lower_settings_in_the_given_order(data):

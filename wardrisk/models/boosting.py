@@ -19,7 +19,8 @@ from wardrisk.concurrency import run_concurrently
 from wardrisk.functions.numbers import sigmoid
 from wardrisk.models.base import NO_FOLD, Classifier, FittedFolds, RiskModel, TrainingSet
 from wardrisk.models.boosting_passes import boost
-from wardrisk.models.gradient_trees import FullTrees, GrowthRules
+from wardrisk.models.boosting_rows import BoostingRows, Fits
+from wardrisk.models.gradient_trees import FullTrees, GrowthRules, SplitSearch
 from wardrisk.models.numerics import expit
 from wardrisk.models.trees import MAX_BINS, Binning, TreeModel
 from wardrisk.operators.blocks import Block, Summary
@@ -142,17 +143,9 @@ def _fit_batch(
     layers = np.array([kinds.index((settings.max_bins, fold)) for settings, fold in fits])
     offsets = np.cumsum([0, *np.max([[len(cuts) + 1 for cuts in binning.cuts] for binning in used], axis=0)])
 
-    def prepare(block: Block) -> Block:
-        return {
-            "bins": np.stack([binning.apply(block["x"]) for binning in used], axis=1),
-            "y": block["y"].astype(np.uint8),
-            "fold": block["fold"].astype(np.int16),
-            "margins": np.repeat(starts[:, None], len(block["y"]), axis=1),
-        }
-
-    rules = GrowthRules(*map(setting, GrowthRules._fields))
-    with data.blocks.derive(prepare) as blocks:
-        steps, gains = boost(blocks, rules, setting("trees"), held_out, layers, offsets)
+    search = SplitSearch(GrowthRules(*map(setting, GrowthRules._fields)), offsets)
+    with BoostingRows(data.blocks, used, Fits(layers, held_out, starts)) as rows:
+        steps, gains = boost(rows, search, setting("trees"))
     trees = (FullTrees.gather(steps[:n_trees], at) for at, n_trees in enumerate(setting("trees")))
     return [
         BoostedModel(data.features, used[layer], *fitted)

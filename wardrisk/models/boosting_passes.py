@@ -1,184 +1,217 @@
 """The Spark jobs that grow boosted trees, for a batch of fits at a time.
 
-Every level of a tree is one pass in which the blocks report histograms, whose size depends on nodes and bins but
-not on rows. Deep in a tree that stops paying, because a small node's rows take less room than the histograms still
-to come. Such nodes' rows are shuffled instead, and tasks finish their branches (Panda et al., 2009). Both ways
-choose the same splits.
+Every level of a tree is one job in which the tasks report histograms, whose size depends on nodes and bins but not on
+rows. The reports are shuffled by node, other tasks add them up and choose the splits, and only the splits are
+collected. Deep in a tree that stops paying, because a small node's rows take less room than the histograms still to
+come. Such nodes' rows are shuffled instead, and tasks finish their branches (Panda et al., 2009). Both ways choose the
+same splits, and a tree takes at most one job more than it has levels.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import batched
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardrisk.models.gradient_trees import (
-    HESSIAN,
-    SPLIT,
-    FullTrees,
-    Growth,
-    GrowthRules,
-    Nodes,
-    histogram_bytes,
-    histograms,
-    log_loss_derivatives,
-)
+from wardrisk.models.boosting_rows import BoostingRows, Visits
+from wardrisk.models.gradient_trees import HESSIAN, SPLIT, FullTrees, Growth, Nodes, SplitSearch, log_loss_derivatives
 from wardrisk.models.numerics import row_slices
-from wardrisk.operators.blocks import Block, Blocks, Summary
-from wardrisk.operators.parcels import pack_groups, unpack
+from wardrisk.operators.parcels import positions_by_value, unpack
 
-# The most rows of a node whose branch is finished in a task, and the size up to which smaller nodes are grouped.
+# The most rows of a node whose branch is finished in a task, and about how many rows of such nodes a task gets.
 BRANCH_ROWS = 32_768
+MAX_TASK_ROWS = 1 << 20
+
+# A task grows smaller nodes side by side, up to about this many rows of them.
 GROUP_ROWS = 8_192
 
 # A shuffle takes about as long as two passes, so it is used only if more levels than that remain.
 MIN_BRANCH_LEVELS = 3
 
-# Finished trees travel with each pass until this many levels of them are added to the stored margins.
-LEVELS_PER_UPDATE = 24
-
-# The most bytes of histograms that one pass reports, and the most (fit, row) pairs that a task lays out at once.
-HISTOGRAM_BYTES_PER_PASS = 128 << 20
-VISITS_AT_ONCE = 1 << 19
-
-_SPLITS_SCHEMA = StructType().add("splits", "binary")
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """What a task needs to know the fits' current margins, given those in its block."""
-
-    held_out: np.ndarray
-    layers: np.ndarray
-    pending: Sequence[FullTrees]
-    n_rows: int
-
-    def with_margins(self, block: Block) -> Block:
-        return block | {"margins": self._margins(block, np.arange(len(self.layers)))}
-
-    def rows_reaching(self, block: Block, route: FullTrees) -> Iterator[Block]:
-        """Place, bins, margin and label of each row, once for each fit that trains on it and has a place for it."""
-        concerned = np.flatnonzero((route.value >= 0).any(axis=1))
-        n_rows, n_layers, width = block["bins"].shape
-        for some in row_slices(len(concerned), n_rows, VISITS_AT_ONCE):
-            fits = concerned[some]
-            places = self._predict(route, block, fits)
-            fit, rows = np.nonzero((places >= 0) & (block["fold"] != self.held_out[fits, None]))
-            yield {
-                "places": places[fit, rows],
-                "bins": block["bins"].reshape(-1, width).take(rows * n_layers + self.layers[fits][fit], axis=0),
-                "margins": self._margins(block, fits)[fit, rows],
-                "y": block["y"].take(rows),
-            }
-
-    def _margins(self, block: Block, fits: np.ndarray) -> np.ndarray:
-        return sum((self._predict(trees, block, fits) for trees in self.pending), block["margins"][fits])
-
-    def _predict(self, trees: FullTrees, block: Block, fits: np.ndarray) -> np.ndarray:
-        n_rows, _, width = block["bins"].shape
-        features = trees.feature[fits] + self.layers[fits, None] * width
-        return FullTrees(features, trees.threshold[fits], trees.value[fits]).predict(block["bins"].reshape(n_rows, -1))
-
-
-def boost(
-    blocks: Blocks,
-    rules: GrowthRules,
-    n_trees: np.ndarray,
-    held_out: np.ndarray,
-    layers: np.ndarray,
-    offsets: np.ndarray,
-) -> tuple[list[FullTrees], np.ndarray]:
-    """The first tree of every fit, then the second and so on; and the gains of their splits, as fits by features.
-
-    The blocks hold "bins", rows by layers by features, "y", "fold" and the starting "margins", fits by rows. Fit i
-    reads the bins of ``layers[i]`` and ignores fold ``held_out[i]``.
-    """
-    steps: list[FullTrees] = []
-    gains, n_stored = 0, 0
-    for step in range(n_trees.max()):
-        if (step - n_stored) * rules.depth.max() >= LEVELS_PER_UPDATE:
-            blocks.update(_Progress(held_out, layers, steps[n_stored:], blocks.n_rows).with_margins)
-            n_stored = step
-        fits = np.flatnonzero(n_trees > step)
-        growth = Growth(rules, offsets, Nodes(fits, np.ones_like(fits), np.full_like(fits, blocks.n_rows)))
-        while len(growth.wanted.tree):
-            _advance(growth, blocks, _Progress(held_out, layers, steps[n_stored:], blocks.n_rows))
-        trees, new_gains = growth.finish()
-        steps.append(trees)
-        gains += new_gains
-    return steps, gains
-
-
-def _advance(growth: Growth, blocks: Blocks, progress: _Progress) -> None:
-    """Grow one level, or all that remain. Roots are always split where their rows lie."""
-    levels_left = growth.rules.depth.max() - growth.level
-    if growth.level > 0 and levels_left >= MIN_BRANCH_LEVELS and growth.open.n_rows.max() <= BRANCH_ROWS:
-        growth.graft(_grow_branches(growth, blocks, progress))
-    else:
-        passes = row_slices(len(growth.wanted.tree), histogram_bytes(1, growth.offsets), HISTOGRAM_BYTES_PER_PASS)
-        routes = [growth.route_to(growth.wanted.take(nodes)) for nodes in passes]
-        growth.absorb(_histograms(blocks, progress, route, growth.offsets) for route in routes)
+# The most bytes of histograms that one task holds. A level with more is counted by several tasks for each block.
+HISTOGRAM_BYTES_PER_TASK = 128 << 20
 
+# If all reports of a level are this small together, they are collected, which saves the shuffle.
+COLLECTED_BYTES = 8 << 20
 
-def _histograms(blocks: Blocks, progress: _Progress, route: FullTrees, offsets: np.ndarray) -> np.ndarray:
-    n_places = int(route.value.max()) + 1
+NODES_PER_CHOICE = 16
 
-    def of_rows(rows: Block) -> np.ndarray:
-        derivatives = log_loss_derivatives(rows["margins"], rows["y"], progress.n_rows)
-        return histograms(rows["bins"], derivatives, rows["places"], n_places, offsets)
+# Histograms of a node: either one task's, or the complete ones together with the node's split.
+_REPORTS = StructType().add("tree", "integer").add("node", "integer").add("sums", "binary").add("split", "binary")
+_LEAVES = StructType().add("leaf", "long").add("gradient", "double").add("hessian", "double")
+_PARCELS = StructType().add("task", "integer").add("bins", "binary").add("visits", "binary")
+_SPLITS = StructType().add("splits", "binary")
+_VISIT = np.dtype([("row", "i4"), ("place", "i4"), ("margin", "f8"), ("label", "u1")])
 
-    def of_block(block: Block) -> Summary:
-        return {"histograms": reduce(np.add, map(of_rows, progress.rows_reaching(block, route)))}
 
-    return blocks.total(of_block, n_bytes=histogram_bytes(n_places, offsets))["histograms"]
+def boost(rows: BoostingRows, search: SplitSearch, n_trees: np.ndarray) -> tuple[list[FullTrees], np.ndarray]:
+    """The first tree of every fit, then the second and so on; and the gains of their splits, as fits by features."""
+    most_wanted = np.maximum(2**search.rules.depth // 4, 1).sum()
+    collected = rows.n_tasks * most_wanted * search.node_bytes <= COLLECTED_BYTES
+    search = search if collected else search.without_idle_hessians()
+    steps, gains = [], 0
+    for step in range(n_trees.max()):
+        if steps:
+            rows.add(steps[-1])
+        fits = np.flatnonzero(n_trees > step)
+        growth = Growth(search, Nodes(fits, np.ones_like(fits), np.full_like(fits, rows.n_rows)))
+        (_split_collected if collected else _split_on_executors)(growth, rows)
+        if len(growth.open.tree):
+            growth.graft(_grow_branches(growth, rows))
+        trees, new_gains = growth.finish(partial(_measure_leaves, rows))
+        steps.append(trees)
+        gains += new_gains
+    return steps, gains
 
 
-def _grow_branches(growth: Growth, blocks: Blocks, progress: _Progress) -> np.ndarray:
-    """The splits below the open nodes, whose rows are brought together in groups of a few nodes."""
-    route, groups = growth.route_to(growth.open), _group_nodes(growth.open)
-    finish = partial(_finish, nodes=growth.open, rules=growth.rules, offsets=growth.offsets, n_rows=blocks.n_rows)
+def _level_reports(growth: Growth, rows: BoostingRows) -> Iterator[DataFrame]:
+    """The tasks' histograms, level by level, until only branches remain. Roots are split where their rows lie."""
+    search, n_rows = growth.search, rows.n_rows
 
-    def address_rows(block: Block) -> Iterator[dict]:
-        for rows in progress.rows_reaching(block, route):
-            yield pack_groups({"group": groups[rows["places"]]}, **rows)
+    def report(nodes: Nodes, all_visits: Iterator[Visits]) -> Iterator[dict]:
+        found = search.empty_histograms(len(nodes.tree))
+        for bins, row, place, margin, label in all_visits:
+            search.count(found, bins, row, log_loss_derivatives(margin, label, n_rows), place)
+        sums = [each.tobytes() for each in found.swapaxes(0, 1)]
+        yield {"tree": nodes.tree, "node": nodes.node, "sums": sums, "split": [None] * len(sums)}
 
-    parcels = blocks.to_frame(address_rows, "group int, places binary, bins binary, margins binary, y binary")
-    n_cores = parcels.sparkSession.sparkContext.defaultParallelism
-    spread = parcels.repartitionById(min(ceil(growth.open.n_rows.sum() / (4 * GROUP_ROWS)), n_cores), "group")
-    grown = spread.groupBy("group").applyInArrow(lambda rows: pa.table({"splits": [finish(rows)]}), _SPLITS_SCHEMA)
-    return unpack(grown.toArrow()["splits"], SPLIT)
+    while n_wanted := len(growth.wanted.tree):
+        levels_left = search.rules.depth.max() - growth.level
+        if growth.level > 0 and levels_left >= MIN_BRANCH_LEVELS and growth.open.n_rows.max() <= BRANCH_ROWS:
+            return
+        slices = map(growth.wanted.take, row_slices(n_wanted, search.node_bytes, HISTOGRAM_BYTES_PER_TASK))
+        reports = (rows.visit(growth.route_to(nodes), partial(report, nodes), _REPORTS) for nodes in slices)
+        yield reduce(DataFrame.union, reports)
+
+
+def _split_collected(growth: Growth, rows: BoostingRows) -> None:
+    chosen: list[pa.RecordBatch] = []
+    for reports in _level_reports(growth, rows):
+        chosen = list(_choose([*reports.toArrow().to_batches(), *(each.drop_null() for each in chosen)], growth.search))
+        growth.absorb(unpack(pa.Table.from_batches(chosen)["split"], SPLIT))
+
+
+def _split_on_executors(growth: Growth, rows: BoostingRows) -> None:
+    """A split node's histograms stay in the cache, and meet those of its smaller child in the next shuffle."""
+    cached: list[DataFrame] = []
+    try:
+        for reports in _level_reports(growth, rows):
+            n_wanted, n_cores = len(growth.wanted.tree), reports.sparkSession.sparkContext.defaultParallelism
+            n_bytes = n_wanted * growth.search.node_bytes
+            worthwhile = min(n_cores, n_wanted, ceil(rows.n_tasks * n_bytes / HISTOGRAM_BYTES_PER_TASK * 16))
+            n_tasks = max(worthwhile, ceil(2 * n_bytes / HISTOGRAM_BYTES_PER_TASK))
+            if cached:
+                reports = reports.union(cached[-1].where("sums IS NOT NULL"))
+            families = reports.selectExpr("*", "if(split IS NULL, shiftright(node, 1), node) AS parent")
+            dealt = families.repartition(n_tasks, "tree", "parent")
+            cached.append(dealt.mapInArrow(partial(_choose, search=growth.search), _REPORTS).persist())
+            growth.absorb(unpack(cached[-1].select("split").toArrow()["split"], SPLIT))
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        while cached:
+            cached.pop().unpersist()
+
+
+def _choose(batches: Iterable[pa.RecordBatch], search: SplitSearch) -> Iterator[pa.RecordBatch]:
+    """Add up the reports as they arrive, and report the splits of those nodes and of their siblings."""
+    found, parents = {}, {}
+    for batch in batches:
+        for tree, node, sums, split in zip(*batch.select(["tree", "node", "sums", "split"]).columns):
+            values, key = np.frombuffer(sums.as_buffer()).reshape(search.n_statistics, -1), (tree.as_py(), node.as_py())
+            held = parents if split.is_valid else found
+            held[key] = values + held.get(key, 0)
+    for keys in batched(found, NODES_PER_CHOICE):
+        above = np.stack([parents[tree, node // 2] for tree, node in keys], axis=1) if parents else None
+        splits, going_on = search.choose(np.stack([found[key] for key in keys], axis=1), *np.transpose(keys), above)
+        kept = iter(going_on.swapaxes(0, 1))
+        sums = [next(kept).tobytes() if goes_on else None for goes_on in search.goes_on(splits)]
+        columns = [splits["tree"], splits["node"], sums, [split.tobytes() for split in splits]]
+        yield pa.record_batch(columns, to_arrow_schema(_REPORTS))
+
+
+def _measure_leaves(rows: BoostingRows, route: FullTrees) -> np.ndarray:
+    """The summed gradients and hessians of the leaves that ``route`` numbers."""
+    n_leaves, n_rows = route.value.size, rows.n_rows
+
+    def report(all_visits: Iterator[Visits]) -> Iterator[dict]:
+        for visits in all_visits:
+            leaves = np.flatnonzero(np.bincount(visits.place))
+            derivatives = log_loss_derivatives(visits.margin, visits.label, n_rows)
+            yield dict(zip(_LEAVES.names, [leaves, *(np.bincount(visits.place, each)[leaves] for each in derivatives)]))
+
+    leaves, *totals = rows.visit(route, report, _LEAVES).groupBy("leaf").sum("gradient", "hessian").toArrow().columns
+    sums = np.zeros((2, n_leaves))
+    sums[:, leaves.to_numpy()] = [each.to_numpy() for each in totals]
+    return sums
+
+
+def _grow_branches(growth: Growth, rows: BoostingRows) -> np.ndarray:
+    """The splits below the open nodes. Nodes of one layer share tasks, and a task gets each row's bins once."""
+    nodes = growth.open.take(np.lexsort([growth.open.node, rows.fits.layers[growth.open.tree]]))
+    n_cores = rows.spark.sparkContext.defaultParallelism
+    task_rows = np.clip(ceil(nodes.n_rows.sum() / n_cores), BRANCH_ROWS, MAX_TASK_ROWS)
+    tasks = ((np.cumsum(nodes.n_rows) - nodes.n_rows) // task_rows).astype(int)
+    search, n_rows = growth.search.without_idle_hessians(), rows.n_rows
+
+    def address(all_visits: Iterator[Visits]) -> Iterator[dict]:
+        for visits in all_visits:
+            for task, own in positions_by_value(tasks.take(visits.place)):
+                yield {"task": [task]} | _pack(visits.take(own))
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        visits = _unpack(parcels, search.n_features)
+        groups = positions_by_value(_group_nodes(nodes).take(visits.place))
+        return pa.table({"splits": [_finish(visits.take(own), nodes, search, n_rows).tobytes() for _, own in groups]})
+
+    dealt = rows.visit(growth.route_to(nodes), address, _PARCELS).repartitionById(int(tasks[-1]) + 1, "task")
+    return unpack(dealt.groupBy("task").applyInArrow(finish, _SPLITS).toArrow()["splits"], SPLIT)
+
+
+def _pack(visits: Visits) -> dict[str, list[bytes]]:
+    needed = np.bincount(visits.row, minlength=len(visits.bins)) > 0
+    listed = np.rec.fromarrays([np.cumsum(needed).take(visits.row) - 1, *visits[2:]], _VISIT)
+    return {"bins": [visits.bins[needed].tobytes()], "visits": [listed.tobytes()]}
+
+
+def _unpack(parcels: pa.Table, n_features: int) -> Visits:
+    n_bins, n_visits = (np.array([each.as_buffer().size for each in parcels[name]]) for name in ("bins", "visits"))
+    listed = unpack(parcels["visits"], _VISIT)
+    rows = listed["row"] + ((np.cumsum(n_bins) - n_bins) // n_features).repeat(n_visits // _VISIT.itemsize)
+    others = (listed[name].copy() for name in _VISIT.names[1:])
+    return Visits(unpack(parcels["bins"], np.uint8, n_features), rows, *others)
 
 
 def _group_nodes(nodes: Nodes) -> np.ndarray:
     """Numbers the groups from 0. Small nodes share a group if they have the same position in different trees."""
     turns = np.empty_like(nodes.node)
-    for position in np.unique(nodes.node):
-        alike = nodes.node == position
+    for _, alike in positions_by_value(nodes.node):
         turns[alike] = np.cumsum(nodes.n_rows[alike]) // GROUP_ROWS
     return np.unique([nodes.node, turns], axis=1, return_inverse=True)[1]
 
 
-def _finish(parcels: pa.Table, nodes: Nodes, rules: GrowthRules, offsets: np.ndarray, n_rows: int) -> bytes:
-    """All splits below the nodes of one group. Hessians get histograms only if the choice of a split needs them."""
-    bins, places = unpack(parcels["bins"], np.uint8, len(offsets) - 1), unpack(parcels["places"], np.int32)
-    derivatives = log_loss_derivatives(unpack(parcels["margins"], float), unpack(parcels["y"], np.uint8), n_rows)
-    counted = derivatives if rules.second_order.any() or rules.min_hessian.any() else derivatives[:1]
-    hessians = np.zeros((len(rules.depth), 2 << rules.depth.max()))
-
-    growth, (trees, reached, _) = Growth(rules, offsets, nodes.take(np.unique(places))), nodes.take(places)
-    route = growth.route_to(growth.wanted)
+def _finish(visits: Visits, nodes: Nodes, search: SplitSearch, n_rows: int) -> np.ndarray:
+    """All splits below the nodes of one group, each with the hessians of its children."""
+    derivatives = log_loss_derivatives(visits.margin, visits.label, n_rows)
+    hessians = np.zeros((len(search.rules.depth), 2 << search.rules.depth.max()))
+    growth = Growth(search, nodes.take(np.flatnonzero(np.bincount(visits.place))))
+    trees, reached, _ = nodes.take(visits.place)
+    route, parents = growth.route_to(growth.wanted), None
     while n_wanted := len(growth.wanted.tree):
-        places = route.value[trees, reached - (1 << growth.level)]
-        rows = np.flatnonzero(places >= 0)
-        found = histograms(bins.take(rows, axis=0), counted.take(rows, axis=1), places[rows], n_wanted, offsets)
-        growth.absorb([found])
+        places = route.value.take(((trees - 1) << growth.level) + reached)
+        wanted, found = np.flatnonzero(places >= 0), search.empty_histograms(n_wanted)
+        search.count(found, visits.bins, visits.row[wanted], derivatives.take(wanted, axis=1), places[wanted])
+        splits, parents = search.choose(found, growth.wanted.tree, growth.wanted.node, parents)
+        growth.absorb(splits)
         route = growth.route_to(growth.wanted)
-        reached = route.descend(bins, trees, reached)
-        np.add.at(hessians, (trees, reached), derivatives[1])
+        reached = route.descend(visits.bins, visits.row, trees, reached)
+        np.add.at(hessians.ravel(), trees * hessians.shape[1] + reached, derivatives[1])
 
     splits = growth.splits
     splits["sums"][:, :, HESSIAN] = hessians.reshape(len(hessians), -1, 2)[splits["tree"], splits["node"]]
-    return splits.tobytes()
+    return splits

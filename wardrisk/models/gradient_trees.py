@@ -10,8 +10,8 @@ The root of a tree is node 1, and the children of node n are 2n and 2n + 1.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ ROWS, GRADIENT, HESSIAN = range(3)
 # Histograms are filled and searched in slices of about this many cells, which stay in the processor's cache.
 CACHED_CELLS = 24_000
 
-# A split, with the statistics of its left and its right child.
+# A split, with the statistics of its left and its right child. Those that were left out are NaN.
 SPLIT = np.dtype(
     [("tree", "i4"), ("node", "i4"), ("feature", "i4"), ("threshold", "u1"), ("gain", "f8"), ("sums", "f8", (2, 3))]
 )
@@ -71,19 +71,26 @@ class FullTrees(Saved):
         """The tree at position ``at`` of each group."""
         return cls(*map(np.array, zip(*((each.feature[at], each.threshold[at], each.value[at]) for each in groups))))
 
-    def descend(self, bins: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move each row of ``bins`` one level down from its node of its tree."""
+    @property
+    def depth(self) -> int:
+        return self.value.shape[1].bit_length() - 1
+
+    def descend(self, bins: np.ndarray, rows: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move each of these rows of ``bins`` one level down from its node of its tree."""
         at = trees * self.value.shape[1] + nodes
-        cells = np.arange(len(bins)) * bins.shape[1] + self.feature.take(at)
-        return 2 * nodes + (bins.take(cells) > self.threshold.take(at))
+        return 2 * nodes + (bins.take(rows * bins.shape[1] + self.feature.take(at)) > self.threshold.take(at))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """Trees by rows: the value of each row's leaf."""
         n_trees, n_leaves = self.value.shape
-        trees, nodes = np.arange(n_trees)[:, None], np.ones((n_trees, len(bins)), np.intp)
-        for _ in range(n_leaves.bit_length() - 1):
-            nodes = self.descend(bins, trees, nodes)
-        return self.value.take((trees - 1) * n_leaves + nodes)
+        rows, values = np.arange(len(bins)), np.empty((n_trees, len(bins)), self.value.dtype)
+        for some in row_slices(n_trees, max(len(bins), 1), CACHED_CELLS):
+            trees = np.arange(n_trees)[some, None]
+            nodes = np.ones_like(trees)
+            for _ in range(self.depth):
+                nodes = self.descend(bins, rows, trees, nodes)
+            values[some] = self.value.take((trees - 1) * n_leaves + nodes)
+        return values
 
 
 def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray, n_rows: int) -> np.ndarray:
@@ -93,60 +100,108 @@ def log_loss_derivatives(margins: np.ndarray, labels: np.ndarray, n_rows: int) -
     return np.rint(np.array([probability - labels, probability * (1 - probability)]) * steps) / steps
 
 
-def histogram_bytes(n_nodes: int, offsets: np.ndarray) -> int:
-    """Three doubles per node and bin."""
-    return int(24 * n_nodes * offsets[-1])
+@dataclass(frozen=True)
+class SplitSearch:
+    """Histograms are statistics by nodes by cells, which are the bins of all features end to end at ``offsets``."""
+
+    rules: GrowthRules
+    offsets: np.ndarray
+    n_statistics: int = 3
+
+    @property
+    def n_features(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def node_bytes(self) -> int:
+        return int(8 * self.n_statistics * self.offsets[-1])
+
+    def without_idle_hessians(self) -> SplitSearch:
+        """The same search with smaller histograms, if only the leaves need hessians."""
+        return self if self.rules.second_order.any() or self.rules.min_hessian.any() else replace(self, n_statistics=2)
+
+    def empty_histograms(self, n_nodes: int) -> np.ndarray:
+        return np.zeros((self.n_statistics, n_nodes, self.offsets[-1]))
+
+    def count(
+        self, found: np.ndarray, bins: np.ndarray, rows: np.ndarray, derivatives: np.ndarray, places: np.ndarray
+    ) -> None:
+        """Add these rows of ``bins`` to the histograms of the nodes at ``places``."""
+        starts = np.arange(found.shape[1])[:, None] * self.offsets[-1] + self.offsets[:-1]
+        for some in row_slices(len(rows), self.n_features, CACHED_CELLS):
+            cells = starts.take(places[some], axis=0)
+            cells += bins.take(rows[some], axis=0)
+            repeated = derivatives[: self.n_statistics - 1, some].repeat(self.n_features, axis=1)
+            for sums, weights in zip(found, [1.0, *repeated]):
+                np.add.at(sums.ravel(), cells.ravel(), weights)
+
+    def choose(
+        self, found: np.ndarray, trees: np.ndarray, nodes: np.ndarray, parents: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The splits of nodes with the histograms ``found``, and of their siblings if they have ``parents``.
+
+        Also returns the cumulated histograms of the splits that go on, which are the next level's parents. Both
+        arguments are used up.
+        """
+        below = self._cumulate(found)
+        sides = [(nodes, below)]
+        if parents is not None:
+            sides.append((nodes ^ 1, np.subtract(parents, below, out=parents)))
+        splits, going_on = [], []
+        for side, sums in sides:
+            chosen, made = self._best_splits(sums, trees, side)
+            splits.append(made)
+            going_on += [sums[:, at : at + 1] for at in chosen[self.goes_on(made)].tolist()]
+        return np.concatenate(splits), np.concatenate([below[:, :0], *going_on], axis=1)
+
+    def goes_on(self, splits: np.ndarray) -> np.ndarray:
+        """Whether a child of each split may be split in turn."""
+        trees, larger = splits["tree"], splits["sums"][:, :, ROWS].max(axis=1)
+        return (larger >= 2 * self.rules.min_leaf[trees]) & (2 * splits["node"] < 1 << self.rules.depth[trees])
 
+    def _cumulate(self, found: np.ndarray) -> np.ndarray:
+        """Sums up to each bin. Every feature's bins add up to the node's total, which restarts the sum."""
+        total = found[:, :, : self.offsets[1]].sum(axis=2, keepdims=True)
+        found[:, :, self.offsets[1:-1]] -= total
+        return np.cumsum(found, axis=2, out=found)
 
-def histograms(
-    bins: np.ndarray, derivatives: np.ndarray, places: np.ndarray, n_places: int, offsets: np.ndarray
-) -> np.ndarray:
-    """Statistics by places by cells, which are the bins of all features laid end to end at ``offsets``."""
-    found = np.zeros((1 + len(derivatives), n_places * offsets[-1]))
-    starts = np.arange(n_places)[:, None] * offsets[-1] + offsets[:-1]
-    for rows in row_slices(*bins.shape, CACHED_CELLS):
-        cells = starts.take(places[rows], axis=0)
-        cells += bins[rows]
-        for sums, weights in zip(found, [1.0, *derivatives[:, rows].repeat(bins.shape[1], axis=1)]):
-            np.add.at(sums, cells.ravel(), weights)
-    return found.reshape(len(found), n_places, -1)
+    def _best_splits(self, below: np.ndarray, trees: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the nodes that gain from an allowed split, and the best split of each."""
+        cells, gains = np.zeros(len(trees), np.intp), np.zeros(len(trees))
+        large = np.flatnonzero(below[ROWS, :, -1] >= 2 * self.rules.min_leaf[trees])
+        for part in row_slices(len(large), below.shape[2], CACHED_CELLS):
+            some = large[part]
+            rules = GrowthRules(*(setting[trees[some], None] for setting in self.rules))
+            cells[some], gains[some] = _best_cells(below.take(some, axis=1), rules)
+        chosen = np.flatnonzero(gains)
+        cells, left = cells[chosen], below[:, chosen, cells[chosen]].T
+
+        splits = np.zeros(len(chosen), SPLIT)
+        splits["tree"], splits["node"], splits["gain"] = trees[chosen], nodes[chosen], gains[chosen]
+        splits["feature"] = np.searchsorted(self.offsets, cells, side="right") - 1
+        splits["threshold"] = cells - self.offsets[splits["feature"]]
+        splits["sums"][:, :, HESSIAN] = np.nan
+        splits["sums"][:, :, : len(below)] = np.stack([left, below[:, chosen, -1].T - left], axis=1)
+        return chosen, splits
 
 
 class Growth:
-    """Trees in the making, from the nodes ``start``: give it the histograms of its ``wanted`` nodes while it has any.
+    """Trees in the making, from the nodes ``start``: give it the splits of its ``open`` nodes while it has any.
 
-    ``open`` lists the nodes that may be split next. Of two siblings, only the one with fewer rows is wanted.
+    Of two open siblings, only the one with fewer rows needs histograms. Those nodes are ``wanted``.
     """
 
-    def __init__(self, rules: GrowthRules, offsets: np.ndarray, start: Nodes) -> None:
-        self.rules = rules
-        self.offsets = offsets
+    def __init__(self, search: SplitSearch, start: Nodes) -> None:
+        self.search = search
         self.level = int(start.node[0]).bit_length() - 1
         self.open = self.wanted = start
         self.splits = np.empty(0, SPLIT)
-        self._parents: np.ndarray | None = None
-        self._start_sums = np.zeros((len(rules.depth), 3))
-
-    def absorb(self, parts: Iterable[np.ndarray]) -> None:
-        """Split the open nodes and choose what to ask for next. The histograms may come in consecutive parts."""
-        splits, parents, start = [], [], 0
-        for found in parts:
-            below, places = self._cumulate(found), np.arange(start, start + found.shape[1])
-            if self._parents is None:
-                self._start_sums[self.open.tree[places], : len(below)] = below[:, :, -1].T
-                sides = [(places, below)]
-            else:
-                siblings = self._parents[:, start : start + len(places)]
-                siblings -= below
-                sides = [(places, below), (places + len(self.wanted.tree), siblings)]
-            for side, sums in sides:
-                chosen, made = self._best_splits(sums, self.open.take(side))
-                splits.append(made)
-                parents.append(sums.take(chosen[self._goes_on(made)], axis=1))
-            start += len(places)
-
-        self.splits, self._parents = np.concatenate([self.splits, *splits]), np.concatenate(parents, axis=1)
-        going_on = np.concatenate([made[self._goes_on(made)] for made in splits])
+        self._started = start.tree
+
+    def absorb(self, splits: np.ndarray) -> None:
+        """Move down a level. The wanted nodes come in the order of their parents among the splits."""
+        self.splits = np.concatenate([self.splits, splits])
+        going_on = splits[self.search.goes_on(splits)]
         sizes = going_on["sums"][:, :, ROWS]
         self.wanted = Nodes(going_on["tree"], 2 * going_on["node"] + sizes.argmin(axis=1), sizes.min(axis=1))
         siblings = Nodes(self.wanted.tree, self.wanted.node ^ 1, sizes.max(axis=1))
@@ -155,7 +210,7 @@ class Growth:
 
     def route_to(self, nodes: Nodes) -> FullTrees:
         """The trees so far, predicting the position in ``nodes`` of the node that a row has reached, or -1."""
-        places = np.full((len(self.rules.depth), 1 << self.level), -1, np.int32)
+        places = np.full((len(self.search.rules.depth), 1 << self.level), -1, np.int32)
         places[nodes.tree, nodes.node - places.shape[1]] = np.arange(len(nodes.tree))
         return _trees(self.splits, places)
 
@@ -164,67 +219,50 @@ class Growth:
         self.splits = np.concatenate([self.splits, splits])
         self.open = self.wanted = self.open.take(np.empty(0, np.intp))
 
-    def finish(self) -> tuple[FullTrees, np.ndarray]:
-        """The trees with Newton steps in their leaves, and their gains as trees by features."""
-        rules = self.rules
+    def finish(self, measure_leaves: Callable[[FullTrees], np.ndarray]) -> tuple[FullTrees, np.ndarray]:
+        """The trees with Newton steps in their leaves, and their gains as trees by features.
+
+        If the splits do not tell every leaf's gradient and hessian, trees that number the leaves measure them.
+        """
+        rules = self.search.rules
         splits = _best_first(self.splits[np.argsort(self.splits["node"])], rules.max_leaves)
-        gains = np.zeros((len(rules.depth), len(self.offsets) - 1))
+        gains = np.zeros((len(rules.depth), self.search.n_features))
         np.add.at(gains, (splits["tree"], splits["feature"]), splits["gain"])
-        sums = self._start_sums[:, None]
+        sums = np.zeros((len(rules.depth), 1, 3))
+        sums[self._started] = np.nan
         for level in range(rules.depth.max()):
             children = np.stack([sums, np.zeros_like(sums)], axis=2)
             made = splits[splits["node"] >> level == 1]
             children[made["tree"], made["node"] - (1 << level)] = made["sums"]
             sums = children.reshape(len(sums), -1, 3)
-        curvature = sums[:, :, HESSIAN] + rules.l2[:, None]
-        steps = np.divide(-sums[:, :, GRADIENT], curvature, out=np.zeros_like(curvature), where=curvature > 0)
+        gradients, hessians = sums[:, :, GRADIENT], sums[:, :, HESSIAN]
+        if (unknown := np.isnan(hessians)).any():
+            numbers = np.where(unknown, np.arange(unknown.size).reshape(unknown.shape), -1)
+            gradients[unknown], hessians[unknown] = measure_leaves(_trees(splits, numbers))[:, unknown.ravel()]
+        curvature = hessians + rules.l2[:, None]
+        steps = np.divide(-gradients, curvature, out=np.zeros_like(curvature), where=curvature > 0)
         return _trees(splits, rules.rate[:, None] * steps), gains
 
-    def _cumulate(self, found: np.ndarray) -> np.ndarray:
-        """Sums up to each bin. Every feature's bins add up to the node's total, which restarts the sum."""
-        total = found[:, :, : self.offsets[1]].sum(axis=2, keepdims=True)
-        found[:, :, self.offsets[1:-1]] -= total
-        return np.cumsum(found, axis=2, out=found)
-
-    def _goes_on(self, splits: np.ndarray) -> np.ndarray:
-        """Whether a child of each of this level's splits may be split in turn."""
-        trees, larger = splits["tree"], splits["sums"][:, :, ROWS].max(axis=1)
-        return (larger >= 2 * self.rules.min_leaf[trees]) & (self.level + 1 < self.rules.depth[trees])
-
-    def _best_splits(self, below: np.ndarray, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the nodes that gain from an allowed split, and the best split of each."""
-        trees = nodes.tree
-        cells, gains = np.zeros(len(trees), np.intp), np.zeros(len(trees))
-        large = np.flatnonzero(below[ROWS, :, -1] >= 2 * self.rules.min_leaf[trees])
-        for some in np.array_split(large, 1 + len(large) * below.shape[2] // CACHED_CELLS):
-            rules = GrowthRules(*(setting[trees[some], None] for setting in self.rules))
-            cells[some], gains[some] = _best_cells(below.take(some, axis=1), rules)
-        chosen = np.flatnonzero(gains)
-        cells, left = cells[chosen], below[:, chosen, cells[chosen]].T
-
-        splits = np.zeros(len(chosen), SPLIT)
-        splits["tree"], splits["node"], splits["gain"] = trees[chosen], nodes.node[chosen], gains[chosen]
-        splits["feature"] = np.searchsorted(self.offsets, cells, side="right") - 1
-        splits["threshold"] = cells - self.offsets[splits["feature"]]
-        splits["sums"][:, :, : len(below)] = np.stack([left, below[:, chosen, -1].T - left], axis=1)
-        return chosen, splits
-
 
 def _best_cells(left: np.ndarray, rules: GrowthRules) -> tuple[np.ndarray, np.ndarray]:
-    """From nodes' cumulated histograms: the best cell to split after, and the gain, which is 0 if there is none."""
-    total = left[:, :, -1:]
+    """From nodes' cumulated histograms, which are used up: the best cell to split after, and the gain or else 0."""
+    total = left[:, :, -1:].copy()
     right = total - left
 
     def score(sums: np.ndarray) -> np.ndarray:
         weight = np.where(rules.second_order, sums[HESSIAN], sums[ROWS]) if rules.second_order.any() else sums[ROWS]
-        return np.square(sums[GRADIENT]) / (weight + np.maximum(rules.l2, 1e-100))
+        weight += np.maximum(rules.l2, 1e-100)
+        return np.divide(np.square(sums[GRADIENT], out=sums[GRADIENT]), weight, out=weight)
 
-    allowed = np.minimum(left[ROWS], right[ROWS]) >= rules.min_leaf
+    barred = np.minimum(left[ROWS], right[ROWS]) < rules.min_leaf.astype(float)
     if rules.min_hessian.any():
-        allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= rules.min_hessian
-    scores = (score(left) + score(right)) * allowed
-    best, unsplit = scores.max(axis=1), score(total)[:, 0]
-    return scores.argmax(axis=1), np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0)
+        barred |= np.minimum(left[HESSIAN], right[HESSIAN]) < rules.min_hessian
+    scores = score(left)
+    scores += score(right)
+    np.copyto(scores, 0, where=barred)
+    cells, unsplit = scores.argmax(axis=1), score(total)[:, 0]
+    best = scores[np.arange(len(cells)), cells]
+    return cells, np.where(best > unsplit * (1 + 1e-12), best - unsplit, 0)
 
 
 def _trees(splits: np.ndarray, leaf_values: np.ndarray) -> FullTrees:

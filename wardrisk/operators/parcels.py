@@ -4,7 +4,7 @@ A parcel is one Spark row that carries, as binary columns, all rows of a block w
 then moves a few large values instead of many small ones, and the receiving task reads them without parsing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,13 @@ def pack_groups(address: Mapping[str, np.ndarray | int], **contents: np.ndarray)
     return dict(zip(address, labels[:, order[starts]])) | packed
 
 
+def positions_by_value(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of some whole numbers from 0, in rising order, with the positions at which it stands."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
+    return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def unpack(parcels: pa.ChunkedArray, dtype: type, width: int | None = None) -> np.ndarray:
     """The rows of all parcels in a column, as a vector, or as a matrix if they have a ``width``."""
     values = np.frombuffer(b"".join(parcels.to_pylist()), dtype)

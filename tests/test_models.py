@@ -123,7 +123,7 @@ def test_forest_looks_past_constant_features_and_stops_at_equal_rows(spark):
 
 @pytest.mark.parametrize(
     "limits",
-    [{"BATCH_BYTES": 0, "SCORING_ROWS": 16}, {"BATCH_BYTES": 4000, "MIN_TREES_PER_BATCH": 1}],
+    [{"BATCH_BYTES": 0, "SCORING_ROWS": 16}, {"BATCH_BYTES": 4000, "MIN_TOPS_PER_BATCH": 1}],
     ids=["rows go to shared-out branches", "trees come in batches"],
 )
 def test_forest_scores_are_the_same_when_the_trees_are_too_large_to_send_at_once(spark, monkeypatch, limits):

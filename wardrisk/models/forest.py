@@ -1,9 +1,12 @@
 """A random forest of fully grown trees, trained and kept on the cluster.
 
 Such trees have about as many nodes as there are rows, which rules out MLlib's forest: it holds every node in one
-process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node has so
-few rows that they take less room than its tallies, a task finishes that branch (Panda et al., 2009). Branches that
-hold much the same rows are finished by the same task, which gets each of those rows once. The branches stay in a table.
+process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node's rows
+fit a task, they are sent there and the task finishes that branch (Panda et al., 2009). The branches stay in a table.
+
+Trees with different tops need each row in different tasks, so on a large table the shuffle would grow with the trees.
+There, groups of trees therefore share one top, a trunk (Gieseke and Igel, 2018). A row travels once for each trunk,
+and the task that gets it grows a branch for every tree of the group.
 
 A row's count in a tree's sample is a hash of its key, and a node's candidate features are a hash of its path from the
 root. The forest is therefore the same wherever its nodes are split, and however the rows are divided.
@@ -12,74 +15,89 @@ root. The forest is therefore the same wherever its nodes are split, and however
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardrisk.models.base import Classifier, TrainingSet
 from wardrisk.models.forest_model import ForestModel, TreeTop
+from wardrisk.models.forest_rows import ALL_TOPS, ForestRows, Routes, rows_by_top
 from wardrisk.models.gini_trees import NODE_SPLIT, GiniTreeGrowth, Tally, best_splits, codes_per_node, count_classes
-from wardrisk.models.trees import MAX_BINS, Binning
-from wardrisk.operators.blocks import Block, Blocks
-from wardrisk.operators.parcels import hash_keys, unpack
+from wardrisk.models.trees import MAX_BINS, Binning, Tree
+from wardrisk.operators.parcels import hash_keys, positions_by_value
 from wardrisk.workspace import materialize
 
-# A node's tally has about this many entries, so nodes with more rows are split from tallies. In a large table a
-# task holds few rows of each node, which sets a limit of about so many branches per tree.
-TALLY_ROWS = 4_096
-BRANCHES_PER_TREE = 256
 NODES_PER_CHOICE = 64
 
-# Small forests are still spread over about this many tasks.
+# A task's tallies are small only while its rows lie in few nodes. Once a top has this many times as many open nodes as
+# when the rows were last dealt, they are dealt anew by node.
+NODES_PER_DEAL = 128
+
+# The branches of a table that fits one task are still spread over this many.
 MIN_TASKS = 16
 
+# The most full-sized branches below all tops together. That bounds the tops' broadcasts at a few hundred megabytes,
+# and with the default settings allows 400 billion rows.
+MAX_BRANCHES = 1 << 22
+
 # The chances that a Poisson draw with mean 1 is at most 0, 1, 2 and so on.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
-# One sampled row of a branch: its place among the rows of its parcel, and its count in the tree's sample.
-_MEMBER = np.dtype([("row", "<u4"), ("copies", "u1")])
-_BRANCH = np.dtype([("tree", "<i4"), ("node", "<i4"), ("members", "<i4")])
+_BRANCHES_SCHEMA = "tree int, top int, node int, branch binary, n_bytes bigint, decrease array<double>"
 
 
 @dataclass(eq=False)
 class RandomForest(Classifier):
     """Each tree sees a Poisson bootstrap sample and splits by Gini impurity among the root of the feature count.
 
-    ``branch_rows`` is the most rows that one task holds while finishing branches. It does not affect the model.
+    Nodes with more than ``trunk_rows`` rows belong to ``trunks`` that groups of trees share. They too are split among
+    random features, but on all their rows. With a trunk for each tree, all trees are independent at any size.
+
+    ``branch_rows`` is the most rows that one task holds, unless a node that leaves a trunk has more. It does not affect
+    the model.
     """
 
     trees: int = 100
     max_depth: int = 30
     max_bins: int = MAX_BINS
+    trunks: int = 10
+    trunk_rows: int = 1_000_000
     branch_rows: int = 1_000_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if min(self.trees, self.max_depth, self.trunks, self.trunk_rows) < 1:
+            raise ValueError("trees, max_depth, trunks and trunk_rows must be at least 1")
+
     def fit_on(self, data: TrainingSet) -> ForestModel:
-        binning, n_rows = Binning.fit(data.blocks, self.max_bins), data.blocks.n_rows
-        plan = _Plan(self.seed, len(data.features), max(1, math.isqrt(len(data.features))), self.max_depth)
-
-        def prepare(block: Block) -> Block:
-            return {"bins": binning.apply(block["x"]), "y": block["y"].astype(np.uint8), "key": block["key"]}
-
-        with data.blocks.derive(prepare) as blocks:
-            largest_branch = min(self.branch_rows, max(TALLY_ROWS, n_rows // BRANCHES_PER_TREE))
-            growths = _grow_tops(blocks, plan, self.trees, largest_branch)
-            tasks = _assign_branches(growths, min(self.branch_rows, n_rows * self.trees // MIN_TASKS))
-            address = partial(_branch_rows, plan=plan, growths=growths, tasks=tasks)
-            parcels = blocks.to_frame(address, "task int, rows binary, branches binary, members binary")
-            grown = parcels.repartitionById(max(len(tasks), 1), "task").groupBy("task").applyInArrow(
-                lambda rows: _grow_branches(rows, plan, growths),
-                "tree int, node int, branch binary, n_bytes bigint, decrease array<double>",
-            )
-            branches = materialize(grown)
-        tops = [TreeTop(number, each.tree, np.array(list(each.set_aside), int)) for number, each in growths.items()]
-        decrease = sum(growth.decrease for growth in growths.values())
+        n_rows, width = data.blocks.n_rows, len(data.features)
+        n_tops = min(self.trees, self.trunks) if n_rows > self.trunk_rows else self.trees
+        plan = _Plan(self.seed, self.trees, n_tops, width, max(1, math.isqrt(width)), self.max_depth)
+        largest_branch = self.trunk_rows if plan.shares_tops else self.branch_rows
+        if n_tops * n_rows > MAX_BRANCHES * max(largest_branch, 1):
+            raise ValueError("the tops would be too large to broadcast: raise trunk_rows and branch_rows")
+
+        binning = Binning.fit(data.blocks, self.max_bins)
+        with ForestRows(data.blocks, binning, plan.copies_in_top) as rows:
+            growths = _grow_tops(rows, plan, largest_branch)
+            # A task gets each row once, so it can take any number of branches of a table that fits it.
+            room = self.branch_rows if n_rows > self.branch_rows else n_rows * n_tops // MIN_TASKS
+            branches = _grow_branches(rows, plan, growths, room)
+        tops = [
+            TreeTop(number, list(plan.trees_of(number)), growth.tree, np.array(list(growth.set_aside), int))
+            for number, growth in growths.items()
+        ]
+        decrease = sum(len(top.trees) * growths[top.number].decrease for top in tops)
         return ForestModel(data.features, binning, data.roles.key, tops, branches, decrease)
 
 
@@ -88,15 +106,31 @@ class _Plan:
     """The settings that tasks need."""
 
     seed: int
+    n_trees: int
+    n_tops: int
     n_features: int
     n_candidates: int
     max_depth: int
 
+    @property
+    def shares_tops(self) -> bool:
+        return self.n_tops < self.n_trees
+
+    def trees_of(self, top: int) -> range:
+        return range(top, self.n_trees, self.n_tops)
+
     def bootstrap(self, keys: np.ndarray, tree: int) -> np.ndarray:
         """How many times each row is in a tree's sample."""
         draws = hash_keys(hash_keys(keys) ^ ~self.root_path(tree)) / 2.0**64
         return np.searchsorted(_POISSON, draws).astype(np.uint8)
 
+    def copies_in_top(self, keys: np.ndarray, top: int) -> np.ndarray:
+        return np.ones(len(keys), np.uint8) if self.shares_tops else self.bootstrap(keys, top)
+
+    def own_path(self, path: np.uint64, tree: int) -> np.uint64:
+        """Where a tree leaves its top. Below a shared one, each draws other features."""
+        return path ^ self.root_path(tree) if self.shares_tops else path
+
     def root_path(self, tree: int) -> np.uint64:
         return hash_keys(hash_keys(np.array([self.seed])) + np.uint64(tree))[0]
 
@@ -104,97 +138,85 @@ class _Plan:
         return GiniTreeGrowth(path, self.n_features, self.n_candidates, self.max_depth - depth, set_aside_rows)
 
 
-def _grow_tops(blocks: Blocks, plan: _Plan, n_trees: int, branch_rows: int) -> dict[int, GiniTreeGrowth]:
-    """Split all trees level by level until no node is larger than a branch.
+def _grow_tops(rows: ForestRows, plan: _Plan, branch_rows: int) -> dict[int, GiniTreeGrowth]:
+    """Split all tops level by level until no node is larger than a branch.
 
-    Spark adds up the blocks' tallies and chooses each node's split; only the splits are collected. A tree whose
-    sample is empty, as can happen with a handful of rows, is left out.
+    Spark adds up the tasks' tallies and chooses each node's split; only the splits are collected. A tree whose sample
+    is empty, as can happen with a handful of rows, is left out.
     """
-    codes_per_choice = NODES_PER_CHOICE * codes_per_node(plan.n_candidates)
 
     def choose(tally: pa.Table) -> pa.Table:
         tally = tally.sort_by("code")
         splits = best_splits(Tally(tally["code"].to_numpy(), tally["rows"].to_numpy()), plan.n_candidates)
-        return tally.select(["tree", "choice"]).slice(0, 1).append_column("splits", [[splits.tobytes()]])
-
-    def count(block: Block, growing: Mapping[int, GiniTreeGrowth]) -> Iterator[dict]:
-        bins, labels = block["bins"], block["y"]
-        for number, growth in growing.items():
-            places = growth.tree.places_among(growth.open, growth.tree.locate(bins))
-            copies = plan.bootstrap(block["key"], number)
-            if len(rows := np.flatnonzero((copies > 0) & (places >= 0))):
-                tally = count_classes(bins[rows], labels[rows], copies[rows], places[rows], growth.candidates)
-                choice, code = np.divmod(tally.codes, codes_per_choice)
-                yield {"tree": np.full(len(code), number), "choice": choice, "code": code, "rows": tally.counts}
+        return tally.select(["top", "choice"]).slice(0, 1).append_column("splits", [[splits.tobytes()]])
 
     sampled: dict[int, GiniTreeGrowth] = {}
-    growing = {number: plan.growth(plan.root_path(number), 0, branch_rows) for number in range(n_trees)}
+    growing = {number: plan.growth(plan.root_path(number), 0, branch_rows) for number in range(plan.n_tops)}
+    dealt_for = 1
     while growing:
-        tallies = blocks.to_frame(partial(count, growing=growing), "tree int, choice int, code bigint, rows bigint")
-        totals = tallies.groupBy("tree", "choice", "code").agg(F.sum("rows").alias("rows"))
-        chosen = totals.groupBy("tree", "choice").applyInArrow(choose, "tree int, choice int, splits binary")
-        for number, choices in groupby(sorted(chosen.collect()), lambda choice: choice.tree):
+        if (n_open := max(len(growth.open) for growth in growing.values())) >= NODES_PER_DEAL * dealt_for:
+            unfinished = ((top, *node) for top, growth in sampled.items() for node in growth.unfinished())
+            rows.deal_by_node(_trees_of(sampled), unfinished)
+            dealt_for = n_open
+        frontiers = rows.broadcast({top: (each.tree, each.open, each.candidates) for top, each in growing.items()})
+        tallies = rows.to_frame(partial(_tally, plan, frontiers), "top int, choice int, code bigint, rows bigint")
+        totals = tallies.groupBy("top", "choice", "code").agg(F.sum("rows").alias("rows"))
+        chosen = totals.groupBy("top", "choice").applyInArrow(choose, "top int, choice int, splits binary")
+        for number, choices in groupby(sorted(chosen.collect()), lambda choice: choice.top):
             growing[number].absorb(np.frombuffer(b"".join(choice.splits for choice in choices), NODE_SPLIT))
             sampled[number] = growing[number]
+        frontiers.destroy()
         growing = {number: growth for number, growth in sampled.items() if len(growth.open)}
     return sampled
 
 
-def _assign_branches(growths: Mapping[int, GiniTreeGrowth], task_rows: int) -> list[list[tuple[int, int]]]:
-    """For each task its (tree, node) pairs. Branches that were reached by the same turns come together."""
-    branches = sorted(
-        (growth.tree.turns_to(node), number, node, branch.n_rows)
-        for number, growth in growths.items()
-        for node, branch in growth.set_aside.items()
-    )
-    tasks, room = [], 0
-    for _, number, node, n_rows in branches:
-        if n_rows > room:
-            tasks.append([])
-            room = task_rows
-        tasks[-1].append((number, node))
-        room -= n_rows
-    return tasks
-
-
-def _branch_rows(
-    block: Block, plan: _Plan, growths: Mapping[int, GiniTreeGrowth], tasks: Sequence[Sequence[tuple[int, int]]]
-) -> Iterator[dict]:
-    """A parcel for each task: the bins and label of every row that it needs, and its branches' members."""
-    members = {}
-    for number, growth in growths.items():
-        copies, nodes = plan.bootstrap(block["key"], number), growth.tree.locate(block["bins"])
-        rows = np.flatnonzero(copies)
-        rows = rows[np.argsort(nodes[rows], kind="stable")]
-        reached, starts = np.unique(nodes[rows], return_index=True)
-        sampled = np.split(np.asarray(np.rec.fromarrays([rows, copies[rows]], _MEMBER)), starts[1:])
-        members |= {(number, node): each for node, each in zip(reached.tolist(), sampled)}
-
-    labelled = np.column_stack([block["bins"], block["y"]])
-    for task, assigned in enumerate(tasks):
-        if present := [branch for branch in assigned if branch in members]:
-            listed = np.concatenate([members[branch] for branch in present])
-            rows, listed["row"] = np.unique(listed["row"], return_inverse=True)
-            branches = np.array([(*branch, len(members[branch])) for branch in present], _BRANCH)
-            contents = {"rows": labelled[rows], "branches": branches, "members": listed}
-            yield {"task": [task]} | {name: [values.tobytes()] for name, values in contents.items()}
-
-
-def _grow_branches(parcels: pa.Table, plan: _Plan, growths: Mapping[int, GiniTreeGrowth]) -> pa.Table:
-    labelled, members, first_row = unpack(parcels["rows"], np.uint8, plan.n_features + 1), defaultdict(list), 0
-    for parcel in parcels.to_pylist():
-        branches, listed = np.frombuffer(parcel["branches"], _BRANCH), np.frombuffer(parcel["members"], _MEMBER).copy()
-        listed["row"] += first_row
-        first_row += len(parcel["rows"]) // labelled.shape[1]
-        for (tree, node, _), own in zip(branches.tolist(), np.split(listed, np.cumsum(branches["members"]))):
-            members[tree, node].append(own)
-
-    grown = []
-    for (tree, node), parts in members.items():
-        sampled, branch = np.concatenate(parts), growths[tree].set_aside[node]
-        grown.append(plan.growth(branch.path, branch.depth, set_aside_rows=0))
-        grown[-1].finish(np.column_stack([labelled[sampled["row"]], sampled["copies"]]))
-    trees, nodes = np.array(list(members), np.int32).T
-    encoded = [growth.tree.to_bytes() for growth in grown]
-    contents = {"branch": encoded, "n_bytes": list(map(len, encoded)), "decrease": [each.decrease for each in grown]}
-    return pa.table({"tree": trees, "node": nodes} | contents)
+def _tally(plan: _Plan, frontiers: Broadcast, served: int, rows: np.ndarray) -> Iterator[dict]:
+    bins, labels = np.ascontiguousarray(rows["bins"]), rows["label"]
+    for top, (tree, open_nodes, candidates) in frontiers.value.items():
+        if served not in (top, ALL_TOPS):
+            continue
+        places, copies = tree.places_among(open_nodes, tree.locate(bins)), plan.copies_in_top(rows["key"], top)
+        if len(own := np.flatnonzero((copies > 0) & (places >= 0))):
+            tally = count_classes(bins[own], labels[own], copies[own], places[own], candidates)
+            choice, code = np.divmod(tally.codes, NODES_PER_CHOICE * codes_per_node(plan.n_candidates))
+            yield {"top": np.full(len(code), top), "choice": choice, "code": code, "rows": tally.counts}
+
+
+def _grow_branches(rows: ForestRows, plan: _Plan, growths: Mapping[int, GiniTreeGrowth], room: int) -> DataFrame:
+    """The table of all branches. Those reached by the same first turn have many rows in common and share tasks."""
+    sizes = [(top, node, each.n_rows) for top, growth in growths.items() for node, each in growth.set_aside.items()]
+    sizes.sort(key=lambda branch: (growths[branch[0]].tree.feature[0], min(branch[1], 3)))
+    routes = rows.broadcast(Routes.packing(_trees_of(growths), sizes, room))
+    starts = rows.broadcast({top: growth.branch_starts() for top, growth in growths.items()})
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_BRANCHES_SCHEMA))
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        grown = _branches_of_task(parcels, plan, routes.value, starts.value)
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, branch)) for branch in grown], arrow_schema)
+
+    branches = materialize(rows.by_task(routes).applyInArrow(finish, _BRANCHES_SCHEMA))
+    routes.destroy()
+    starts.destroy()
+    return branches
+
+
+def _branches_of_task(parcels: pa.Table, plan: _Plan, routes: Routes, starts: Mapping[int, tuple]) -> Iterator[tuple]:
+    """Nothing but rows was sent: their nodes follow from the tops, and their trees' samples from their keys."""
+    task = parcels["task"][0].as_py()
+    for served, rows in rows_by_top(parcels, plan.n_features):
+        labelled = np.column_stack([rows["bins"], rows["label"]])
+        for top in routes.tops_of(task) if served == ALL_TOPS else [served]:
+            tree, (depths, paths) = routes.trees[top], starts[top]
+            reached = positions_by_value(tree.locate(labelled))
+            assigned = ((node, own) for node, own in reached if routes.tasks[top][node] == task)
+            for (node, own), number in product(assigned, plan.trees_of(top)):
+                growth = plan.growth(plan.own_path(paths[node], number), depths[node], set_aside_rows=0)
+                growth.tree.value[0] = tree.value[node]
+                if (copies := plan.bootstrap(rows["key"][own], number)).any():
+                    growth.finish(np.column_stack([labelled[own[copies > 0]], copies[copies > 0]]))
+                encoded = growth.tree.to_bytes()
+                yield number, top, node, encoded, len(encoded), growth.decrease
+
+
+def _trees_of(growths: Mapping[int, GiniTreeGrowth]) -> dict[int, Tree]:
+    return {top: growth.tree for top, growth in growths.items()}

@@ -1,16 +1,17 @@
 """Scoring with a forest whose branches lie in a table.
 
 Trees go to the rows, in batches of a checked size, for as long as that is cheaper than the other way round. With trees
-too large for that, rows are sent down the tops and grouped with the branch that they reach. Votes are added exactly,
-so both ways give the same scores.
+too large for that, rows are sent down each top once and grouped with the branches that they reach. Votes are added
+exactly, so both ways give the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,11 @@ from wardrisk.operators.parcels import deal, pack_groups, shares_needed, unpack
 from wardrisk.sources.tables import small_table
 from wardrisk.workspace import materialize, release
 
-# The most bytes of trees in one broadcast. A pass over the rows costs about as much as shuffling them for eight trees.
+# The most bytes of trees in one broadcast. A pass over the rows costs about as much as shuffling them for eight tops.
 BATCH_BYTES = 128 << 20
-MIN_TREES_PER_BATCH = 8
+MIN_TOPS_PER_BATCH = 8
 
-# The most rows that one task scores against one branch; a branch that more rows reach is copied.
+# The most rows that one task scores against the branches of a node. If more rows reach them, they are copied.
 SCORING_ROWS = 262_144
 
 VOTE_SCHEMA = "key bigint, vote double"
@@ -38,9 +39,10 @@ VOTE_SCHEMA = "key bigint, vote double"
 
 @dataclass(frozen=True)
 class TreeTop(Saved):
-    """The top of tree ``number``. Its leaves ``branch_nodes`` continue in the table of branches."""
+    """The top of one or more ``trees``. For each, its leaves ``branch_nodes`` go on in the table of branches."""
 
     number: int
+    trees: list[int]
     tree: Tree
     branch_nodes: np.ndarray
 
@@ -61,18 +63,20 @@ class ForestModel(TreeModel):
         return decrease
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
+        trees = [(number, top.tree) for top in self.tops for number in top.trees]
         sizes = self.branches.groupBy("tree").agg(F.sum("n_bytes").alias("n_bytes"))
-        trees_per_batch = BATCH_BYTES // (sizes.agg(F.max("n_bytes")).first()[0] or 1)
-        if trees_per_batch < min(MIN_TREES_PER_BATCH, len(self.tops)):
+        largest_top = max(len(top.tree.to_bytes()) for top in self.tops)
+        per_batch = BATCH_BYTES // (largest_top + (sizes.agg(F.max("n_bytes")).first()[0] or 0))
+        if per_batch * ceil(len(self.tops) / MIN_TOPS_PER_BATCH) < len(trees):
             voted = self._send_rows(df)
         else:
-            voted = self._send_trees(df, trees_per_batch)
-        return voted.select(*map(quoted, df.columns), (F.col("_votes") / len(self.tops)).alias("probability"))
+            voted = self._send_trees(df, map(dict, batched(trees, per_batch)))
+        return voted.select(*map(quoted, df.columns), (F.col("_votes") / len(trees)).alias("probability"))
 
-    def _send_trees(self, df: DataFrame, trees_per_batch: int) -> DataFrame:
+    def _send_trees(self, df: DataFrame, batches: Iterable[Mapping[int, Tree]]) -> DataFrame:
         stored = voted = df.withColumn("_votes", F.lit(0.0))
         trees = None
-        for tops in batched(self.tops, trees_per_batch):
+        for tops in batches:
             if trees is not None:
                 earlier, stored = stored, materialize(voted)
                 release(earlier)
@@ -82,11 +86,11 @@ class ForestModel(TreeModel):
             voted = stored.withColumn("_votes", F.col("_votes") + votes)
         return voted
 
-    def _whole_trees(self, tops: Sequence[TreeTop]) -> list[Tree]:
-        branches = {top.number: {} for top in tops}
+    def _whole_trees(self, tops: Mapping[int, Tree]) -> list[Tree]:
+        branches = {number: {} for number in tops}
         for row in self.branches.where(F.col("tree").isin(list(branches))).select("tree", "node", "branch").collect():
             branches[row.tree][row.node] = Tree.from_bytes(row.branch)
-        return [top.tree.with_branches(branches[top.number]) for top in tops]
+        return [top.with_branches(branches[number]) for number, top in tops.items()]
 
     def _send_rows(self, df: DataFrame) -> DataFrame:
         binning = self.binning
@@ -94,33 +98,37 @@ class ForestModel(TreeModel):
             if blocks.n_rows == 0:
                 return df.withColumn("_votes", F.lit(0.0))
             blocks.update(lambda block: {"bins": binning.apply(block["x"]), "key": block["key"]})
-            votes = self._branch_votes(blocks).union(blocks.to_frame(partial(_top_votes, tops=self.tops), VOTE_SCHEMA))
+            tops = df.sparkSession.sparkContext.broadcast(self.tops)
+            votes = self._branch_votes(blocks, tops).union(blocks.to_frame(partial(_top_votes, tops=tops), VOTE_SCHEMA))
             totals = materialize(votes.groupBy(F.col("key").alias(self.key)).agg(F.sum("vote").alias("_votes")))
+        tops.destroy()
         return df.join(totals, self.key)
 
-    def _branch_votes(self, blocks: Blocks) -> DataFrame:
+    def _branch_votes(self, blocks: Blocks, tops: Broadcast) -> DataFrame:
         """The votes of the trees in which a row reaches a branch. A crowded branch is copied for each share."""
-        tops, width = self.tops, len(self.features)
+        width, address = len(self.features), ("top", "node", "share")
 
         def count_arrivals(block: Block) -> Summary:
             bins = block["bins"]
-            return {str(top.number): np.bincount(top.tree.locate(bins), minlength=len(top.tree)) for top in tops}
+            return {str(top.number): np.bincount(top.tree.locate(bins), minlength=len(top.tree)) for top in tops.value}
 
-        n_shares = [shares_needed(arrivals, SCORING_ROWS) for arrivals in blocks.total(count_arrivals).values()]
+        arrivals = blocks.total(count_arrivals, n_bytes=sum(8 * len(top.tree) for top in self.tops))
+        spark = blocks.df.sparkSession
+        n_shares = spark.sparkContext.broadcast([shares_needed(counts, SCORING_ROWS) for counts in arrivals.values()])
         addresses = [
             (top.number, int(node), int(counts[node]))
-            for top, counts in zip(tops, n_shares)
+            for top, counts in zip(self.tops, n_shares.value)
             for node in top.branch_nodes
         ]
-        shares = small_table(blocks.df.sparkSession, addresses, "tree int, node int, shares int").where("shares > 0")
-        copies = self.branches.join(shares, ["tree", "node"])
-        copies = copies.selectExpr("tree", "node", "branch", "explode(sequence(0, shares - 1)) AS share")
+        shares = small_table(spark, addresses, "top int, node int, shares int").where("shares > 0")
+        copies = self.branches.join(shares, ["top", "node"])
+        copies = copies.selectExpr("top", "node", "branch", "explode(sequence(0, shares - 1)) AS share")
         arriving = blocks.to_frame(
             partial(_arriving_rows, tops=tops, n_shares=n_shares),
-            "tree int, node int, share int, keys binary, bins binary",
+            "top int, node int, share int, keys binary, bins binary",
         )
-        meetings = arriving.groupBy("tree", "node", "share").cogroup(copies.groupBy("tree", "node", "share"))
-        return meetings.applyInArrow(lambda rows, branch: _vote(rows, branch, width), VOTE_SCHEMA)
+        meetings = arriving.groupBy(*address).cogroup(copies.groupBy(*address))
+        return meetings.applyInArrow(lambda rows, branches: _vote(rows, branches, width), VOTE_SCHEMA)
 
 
 def _votes_of(x: np.ndarray, trees: Broadcast, binning: Binning) -> np.ndarray:
@@ -128,26 +136,27 @@ def _votes_of(x: np.ndarray, trees: Broadcast, binning: Binning) -> np.ndarray:
     return sum(_exactly_summable(tree.predict(bins)) for tree in trees.value)
 
 
-def _arriving_rows(block: Block, tops: Sequence[TreeTop], n_shares: Sequence[np.ndarray]) -> Iterator[dict]:
-    for top, counts in zip(tops, n_shares):
+def _arriving_rows(block: Block, tops: Broadcast, n_shares: Broadcast) -> Iterator[dict]:
+    for top, counts in zip(tops.value, n_shares.value):
         nodes = top.tree.locate(block["bins"])
         sent = np.isin(nodes, top.branch_nodes)
         keys = block["key"][sent]
-        address = {"tree": top.number, "node": nodes[sent], "share": deal(keys, counts[nodes[sent]])}
+        address = {"top": top.number, "node": nodes[sent], "share": deal(keys, counts[nodes[sent]])}
         yield pack_groups(address, keys=keys, bins=block["bins"][sent])
 
 
-def _vote(parcels: pa.Table, branch: pa.Table, width: int) -> pa.Table:
-    shares = Tree.from_bytes(branch["branch"][0].as_py()).predict(unpack(parcels["bins"], np.uint8, width))
-    return pa.table({"key": unpack(parcels["keys"], np.int64), "vote": _exactly_summable(shares)})
+def _vote(parcels: pa.Table, branches: pa.Table, width: int) -> pa.Table:
+    bins = unpack(parcels["bins"], np.uint8, width)
+    votes = sum(_exactly_summable(Tree.from_bytes(branch.as_py()).predict(bins)) for branch in branches["branch"])
+    return pa.table({"key": unpack(parcels["keys"], np.int64), "vote": votes})
 
 
-def _top_votes(block: Block, tops: Sequence[TreeTop]) -> Iterator[dict]:
+def _top_votes(block: Block, tops: Broadcast) -> Iterator[dict]:
     """The votes of the trees in which a row ends at a leaf of the top."""
     votes = np.zeros(len(block["key"]))
-    for top in tops:
+    for top in tops.value:
         leaves = top.tree.locate(block["bins"])
-        votes += np.where(np.isin(leaves, top.branch_nodes), 0, _exactly_summable(top.tree.value)[leaves])
+        votes += len(top.trees) * _exactly_summable(top.tree.value[leaves]) * ~np.isin(leaves, top.branch_nodes)
     yield {"key": block["key"], "vote": votes}
 
 

@@ -32,7 +32,7 @@ class Branch(NamedTuple):
 
     depth: int
     path: np.uint64
-    n_rows: float
+    n_rows: int
 
 
 def codes_per_node(n_candidates: int) -> int:
@@ -75,6 +75,7 @@ class GiniTreeGrowth:
         self._feature_orders = self._shuffled_features(self._paths)
         self._n_tried = np.zeros(1, np.intp)
         self._depths = np.zeros(1, np.intp)
+        self._sizes = np.zeros(1, int)
 
     @property
     def candidates(self) -> np.ndarray:
@@ -97,7 +98,8 @@ class GiniTreeGrowth:
         small = rows <= self._set_aside_rows
         paths = hash_keys(np.column_stack([self._paths[places], ~self._paths[places]]).ravel())
         aside, opened = unfinished & small, unfinished & ~small
-        self.set_aside.update(zip(children[aside].tolist(), map(Branch, depths[aside], paths[aside], rows[aside])))
+        branches = map(Branch, depths[aside], paths[aside], rows[aside].astype(int))
+        self.set_aside.update(zip(children[aside].tolist(), branches))
 
         n_tried = self._n_tried + self._n_candidates
         retried = _is_mixed(totals) & (n_tried < len(self.decrease))
@@ -108,6 +110,18 @@ class GiniTreeGrowth:
         self._paths = np.concatenate([self._paths[retried], paths[opened]])
         self._n_tried = np.concatenate([n_tried[retried], np.zeros(opened.sum(), np.intp)])
         self._depths = np.concatenate([self._depths[retried], depths[opened]])
+        self._sizes = np.concatenate([totals[retried, 0], rows[opened]]).astype(int)
+
+    def unfinished(self) -> list[tuple[int, int]]:
+        """The nodes below the root that are open or set aside, each with its number of rows."""
+        return [*zip(self.open, self._sizes), *((node, branch.n_rows) for node, branch in self.set_aside.items())]
+
+    def branch_starts(self) -> tuple[np.ndarray, np.ndarray]:
+        """By node, the depth and the path of those that are set aside."""
+        depths, paths = np.zeros(len(self.tree), np.int16), np.zeros(len(self.tree), np.uint64)
+        for node, branch in self.set_aside.items():
+            depths[node], paths[node] = branch.depth, branch.path
+        return depths, paths
 
     def finish(self, rows: np.ndarray) -> None:
         """Grow to the end from rows that are all at hand, each as its bins followed by its label and its copies."""

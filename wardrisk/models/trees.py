@@ -94,15 +94,6 @@ class Tree(Saved):
         places[chosen] = np.arange(len(chosen))
         return places.take(nodes)
 
-    def turns_to(self, node: int) -> list[tuple[int, int]]:
-        """The feature and side of each split from the root down to ``node``. Left children have odd numbers."""
-        turns = []
-        while node:
-            side = 1 - node % 2
-            node = int(np.argmax(self.left == node - side))
-            turns.insert(0, (int(self.feature[node]), side))
-        return turns
-
     def with_branches(self, branches: Mapping[int, Tree]) -> Tree:
         """This tree with other trees in place of some of its leaves."""
         parts = [self, *branches.values()]

@@ -7,7 +7,9 @@ from tests.by_hand import cases_table, columns_of, nearest_rows
 from wardrisk.estimators import ColumnRoles
 from wardrisk.models import NearestNeighbors, near_neighbors, neighbors
 from wardrisk.models.base import TrainingSet
+from wardrisk.operators import blocks
 from wardrisk.operators.parcels import unpack
+from wardrisk.workspace import materialize
 
 
 def scattered(rng, n):
@@ -27,8 +29,11 @@ def far_from_the_origin(rng, n):
 
 
 @pytest.mark.parametrize("points", [scattered, on_a_grid, one_third_copies, far_from_the_origin])
-def test_exact_search_with_split_tiles(spark, monkeypatch, points):
-    monkeypatch.setattr(neighbors, "TILE_ROWS", 150)
+@pytest.mark.parametrize(("tile_rows", "tiles_per_part"), [(50, 16), (75, 1)], ids=["long parts", "three sweeps"])
+def test_exact_search_with_split_tiles(spark, monkeypatch, points, tile_rows, tiles_per_part):
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 75)
+    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbors, "TILES_PER_PART", tiles_per_part)
     rng = np.random.default_rng(0)
     members, queries = points(rng, 600), points(rng, 200)
 
@@ -39,6 +44,23 @@ def test_exact_search_with_split_tiles(spark, monkeypatch, points):
     assert found["distance"].to_numpy() == pytest.approx(distances.ravel())
 
 
+def test_a_sweep_reports_about_k_candidates_per_query_however_many_parts_it_has(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "TILE_ROWS", 100)
+    monkeypatch.setattr(neighbors, "TILES_PER_PART", 1)
+    sweep, reported = neighbors.NeighborsModel._sweep, []
+
+    def counting(model, asking, n_shares, parts):
+        found = materialize(sweep(model, asking, n_shares, parts))
+        reported.append((len(parts), found.count() / 300))
+        return found
+
+    monkeypatch.setattr(neighbors.NeighborsModel, "_sweep", counting)
+    rng = np.random.default_rng(0)
+    NearestNeighbors().fit(cases_table(spark, scattered(rng, 2400))).nearest(cases_table(spark, scattered(rng, 300)))
+    # A part holds one of a query's best five with a chance of one in all the parts that have then been seen.
+    assert reported == [(3, 15), *((n, pytest.approx(5 * n / (n + 1), abs=0.5)) for n in (3, 6, 12))]
+
+
 def test_cells_stay_small_and_recall_holds_when_the_regions_run_out(spark, monkeypatch):
     for name, limit in {"MAX_REGIONS": 4, "PART_ROWS": 600, "SHARE_ROWS": 300, "TRIAL_QUERIES": 200}.items():
         monkeypatch.setattr(near_neighbors, name, limit)

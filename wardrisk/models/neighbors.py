@@ -1,8 +1,12 @@
 """Exact nearest neighbours, and the classifier built on them.
 
-Among dozens of features nearly all distances are alike, and no bound rules out a useful share of the pairs. So there
-is no index. Members are dealt into parts and queries into shares, each part meets each share in a tile of bounded
-size, and a tile returns only its best k per query. ``near_neighbors`` does less work, at the price of exactness.
+Among dozens of features nearly all distances are alike, and no index rules out a useful share of the pairs. So members
+are dealt into parts and queries into shares, and each part meets each share. A task holds its share and lets its part
+stream by, tile by tile. Each query's k-th distance so far bounds what it takes from the next tile.
+
+With many parts, the search goes in sweeps that each double the members seen. The best neighbours so far travel with the
+queries, and a task reports only those that beat them: about k for each query in a sweep, however many parts it has.
+``near_neighbors`` compares fewer pairs, at the price of exactness.
 """
 
 from __future__ import annotations
@@ -10,6 +14,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +29,11 @@ from wardrisk.models.base import Classifier, RiskModel, TrainingSet
 from wardrisk.models.numerics import row_slices
 from wardrisk.operators.blocks import Block, Blocks
 from wardrisk.operators.parcels import deal, pack_groups, unpack
-from wardrisk.workspace import materialize
+from wardrisk.workspace import materialize, release
 
 # The most members, and the most queries, in one tile. Small tables are still cut up, to keep a few cores busy.
 TILE_ROWS = 65_536
+TILES_PER_PART = 16
 MIN_PARTS = 3
 
 # The nearest member of each of so many runs bounds the distance of a query's k-th nearest.
@@ -33,6 +41,11 @@ SHORTLIST_RUNS = 64
 
 NEIGHBOR_SCHEMA = "key bigint, neighbor bigint, distance double, neighbor_label int"
 
+_NEIGHBOR = np.dtype([("key", "<i8"), ("neighbor", "<i8"), ("distance", "<f8"), ("neighbor_label", "<i4")])
+
+# What a parcel holds. A task reads its parcels in this order.
+_QUERIES, _BEST, _MEMBERS = range(3)
+
 
 class Pairs(NamedTuple):
     """Positions of queries and members, with their distances."""
@@ -49,13 +62,12 @@ class NearestNeighbors(Classifier):
     k: int = 5
 
     def fit_on(self, data: TrainingSet) -> NeighborsModel:
-        n_parts = _parts_for(data.blocks.n_rows)
+        n_parts = _parts_for(data.blocks.n_rows, TILES_PER_PART * TILE_ROWS)
 
         def address(block: Block) -> Iterator[dict]:
-            part = {"part": deal(block["key"], n_parts)}
-            yield pack_groups(part, keys=block["key"], labels=block["y"].astype(np.int32), vectors=block["x"])
+            yield pack_groups({"part": deal(block["key"], n_parts)}, rows=_points(block, block["y"]))
 
-        members = materialize(data.blocks.to_frame(address, "part int, keys binary, labels binary, vectors binary"))
+        members = materialize(data.blocks.to_frame(address, "part int, rows binary"))
         return NeighborsModel(data.features, data.roles.key, members, n_parts, self.k)
 
 
@@ -70,20 +82,33 @@ class NeighborsModel(RiskModel):
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """(key, neighbor, distance, neighbor_label, rank). Equal distances go to the lower neighbor key."""
-        width, k = len(self.features), self.k
         with Blocks.of(queries, self.key, self.features) as blocks:
-            n_shares = _parts_for(blocks.n_rows)
+            n_shares = _parts_for(blocks.n_rows, TILE_ROWS)
 
             def address(block: Block) -> Iterator[dict]:
-                yield pack_groups({"share": deal(block["key"], n_shares)}, keys=block["key"], vectors=block["x"])
-
-            def tiled(parcels: DataFrame, name: str, copies: int):
-                return parcels.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS {name}").groupBy("part", "share")
-
-            asking = tiled(blocks.to_frame(address, "share int, keys binary, vectors binary"), "part", self.n_parts)
-            tiles = asking.cogroup(tiled(self.members, "share", n_shares))
-            found = tiles.applyInArrow(lambda left, right: search_tile(left, right, width, k), NEIGHBOR_SCHEMA)
-            return materialize(best_per_query(found, k))
+                yield pack_groups({"share": deal(block["key"], n_shares), "holds": _QUERIES}, rows=_points(block, 0))
+
+            asking, best, parts = blocks.to_frame(address, "share int, holds int, rows binary"), None, range(0)
+            while parts.stop < self.n_parts:
+                parts = range(parts.stop, min(max(2 * parts.stop, MIN_PARTS), self.n_parts))
+                if best is None:
+                    best = materialize(best_per_query(self._sweep(asking, n_shares, parts), self.k))
+                else:
+                    found = self._sweep(asking.union(_as_parcels(best, n_shares)), n_shares, parts)
+                    earlier, best = best, materialize(best_per_query(found.union(best.drop("rank")), self.k))
+                    release(earlier)
+            return best
+
+    def _sweep(self, asking: DataFrame, n_shares: int, parts: range) -> DataFrame:
+        """The members of these parts that are among a query's best so far, in a task for each part and share."""
+        members = self.members.where(F.col("part").between(parts[0], parts[-1])).withColumn("holds", F.lit(_MEMBERS))
+        meeting = asking.withColumn("part", F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))).unionByName(
+            members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        )
+        tasks = meeting.selectExpr(f"(part - {parts[0]}) * {n_shares} + share AS task", "holds", "rows")
+        in_order = tasks.repartitionById(len(parts) * n_shares, "task").sortWithinPartitions("task", "holds")
+        search = partial(_search_parts, width=len(self.features), k=self.k, tile_rows=TILE_ROWS)
+        return in_order.mapInArrow(search, NEIGHBOR_SCHEMA)
 
     def _add_probability(self, df: DataFrame) -> DataFrame:
         votes = (
@@ -99,15 +124,21 @@ def best_per_query(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def nearest_pairs(queries: np.ndarray, members: np.ndarray, member_keys: np.ndarray, k: int) -> Pairs:
-    """Each query's best k members. A matrix product makes a shortlist, which is then measured term by term."""
+def nearest_pairs(
+    queries: np.ndarray, members: np.ndarray, member_keys: np.ndarray, k: int, bounds: np.ndarray | float = np.inf
+) -> Pairs:
+    """Each query's best k members, except those clearly beyond its bound.
+
+    A matrix product makes a shortlist, which is then measured term by term.
+    """
     contenders = _contenders(members, member_keys, k)
 
     def measure(query: np.ndarray, contender: np.ndarray) -> Pairs:
         distance = np.sqrt(np.square(queries[query] - members[contenders[contender]]).sum(axis=1))
         return keep_best([Pairs(query, contenders[contender], distance)], member_keys, k)
 
-    return keep_best((measure(*pairs) for pairs in _shortlists(queries, members[contenders], k)), member_keys, k)
+    shortlists = _shortlists(queries, members[contenders], k, np.broadcast_to(bounds, len(queries)))
+    return keep_best((measure(*pairs) for pairs in shortlists), member_keys, k)
 
 
 def keep_best(found: Iterable[Pairs], member_keys: np.ndarray, k: int) -> Pairs:
@@ -135,8 +166,72 @@ def search_tile(
     )
 
 
-def _parts_for(n_rows: int) -> int:
-    return max(MIN_PARTS, math.ceil(n_rows / TILE_ROWS))
+def _search_parts(batches: Iterator[pa.RecordBatch], width: int, k: int, tile_rows: int) -> Iterator[pa.RecordBatch]:
+    point = _point_type(width)
+    for _, parcels in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("task")):
+        queries = np.empty(0, point)
+        best = earlier = np.empty(0, _NEIGHBOR)
+        for holds, alike in groupby(parcels, itemgetter("holds")):
+            contents = map(itemgetter("rows"), alike)
+            if holds == _QUERIES:
+                queries = np.frombuffer(b"".join(contents), point)
+                queries = queries[np.argsort(queries["key"])]
+            elif holds == _BEST:
+                best = earlier = np.sort(np.frombuffer(b"".join(contents), _NEIGHBOR), order=["key", "distance"])
+            else:
+                for tile in _joined(contents, tile_rows * point.itemsize):
+                    best = _improve(best, queries, np.frombuffer(tile, point), k)
+        new = best[~np.isin(best["neighbor"], earlier["neighbor"])]
+        yield pa.record_batch({name: np.ascontiguousarray(new[name]) for name in _NEIGHBOR.names})
+
+
+def _improve(best: np.ndarray, queries: np.ndarray, members: np.ndarray, k: int) -> np.ndarray:
+    """Each query's best k neighbours after one more tile. Like ``best``, they are in order of query and distance."""
+    asker, bounds = np.searchsorted(queries["key"], best["key"]), np.full(len(queries), np.inf)
+    is_kth = ~_first_of_runs(asker, k - 1)
+    bounds[asker[is_kth]] = best["distance"][is_kth]
+    vectors = (np.ascontiguousarray(points["x"]) for points in (queries, members))
+    query, member, distance = nearest_pairs(*vectors, members["key"], k, bounds)
+    found = [queries["key"][query], members["key"][member], distance, members["label"][member]]
+    both = np.concatenate([best, np.rec.fromarrays(found, _NEIGHBOR)])
+    both = both[np.lexsort([both["neighbor"], both["distance"], both["key"]])]
+    return both[_first_of_runs(both["key"], k)]
+
+
+def _joined(contents: Iterable[bytes], n_bytes: int) -> Iterator[bytearray]:
+    """The contents, run together until they have at least so many bytes."""
+    held = bytearray()
+    for content in contents:
+        held += content
+        if len(held) >= n_bytes:
+            yield held
+            held = bytearray()
+    if held:
+        yield held
+
+
+def _as_parcels(best: DataFrame, n_shares: int) -> DataFrame:
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.rec.fromarrays([batch[name].to_numpy() for name in _NEIGHBOR.names], _NEIGHBOR)
+            yield pa.record_batch(pack_groups({"share": deal(rows["key"], n_shares), "holds": _BEST}, rows=rows))
+
+    parcels = best.mapInArrow(address, "share long, holds long, rows binary")
+    return parcels.selectExpr("int(share)", "int(holds)", "rows")
+
+
+def _points(block: Block, labels: np.ndarray | int) -> np.ndarray:
+    points = np.empty(len(block["key"]), _point_type(block["x"].shape[1]))
+    points["key"], points["label"], points["x"] = block["key"], labels, block["x"]
+    return points
+
+
+def _point_type(width: int) -> np.dtype:
+    return np.dtype([("key", "<i8"), ("label", "<i8"), ("x", "<f8", (width,))])
+
+
+def _parts_for(n_rows: int, part_rows: int) -> int:
+    return max(MIN_PARTS, math.ceil(n_rows / part_rows))
 
 
 def _first_of_runs(groups: np.ndarray, k: int) -> np.ndarray:
@@ -151,7 +246,9 @@ def _contenders(members: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
     return by_twins[_first_of_runs(twins[by_twins], k)]
 
 
-def _shortlists(queries: np.ndarray, members: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shortlists(
+    queries: np.ndarray, members: np.ndarray, k: int, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the (query, member) pairs that a matrix product, with room for its error, cannot rule out."""
     lengths = np.square(queries).sum(axis=1)
     extended_queries = np.column_stack([queries, lengths, np.ones(len(queries))])
@@ -161,6 +258,7 @@ def _shortlists(queries: np.ndarray, members: np.ndarray, k: int) -> Iterator[tu
     for rows in row_slices(len(queries), len(members)) if len(members) else ():
         rough = extended_queries[rows] @ extended_members
         limits = np.partition(np.minimum.reduceat(rough, runs, axis=1), last, axis=1)[:, last]
+        np.minimum(limits, np.square(bounds[rows]), out=limits)
         limits += 1e-9 * (1 + limits + lengths[rows])
         query, member = np.divmod(np.flatnonzero(rough <= limits[:, None]), len(members))
         yield query + rows.start, member

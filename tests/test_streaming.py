@@ -14,7 +14,7 @@ from wardrisk.plans.risk import logistic_risk, train_model
 from wardrisk.sources.folders import Location
 from wardrisk.sources.stored import KeyedTable
 from wardrisk.sources.tables import DataFolder
-from wardrisk.streaming import backfill, backfill_sql, history
+from wardrisk.streaming import backfill, backfill_sql
 from wardrisk.streaming.streams import InjuryAlerts, LabIngest, MonthlyModelMetrics, RiskScoring, RunningMeasurements
 from wardrisk.studies.pancreatitis import KIDNEY_INJURY, STUDY, VITALS
 
@@ -177,19 +177,7 @@ def test_a_long_running_alert_stream_leaves_no_scratch_tables(spark, folder, tmp
         feed.catch_up(job)
         assert scratch_folders(spark) <= before
     assert by_key(job.read(), "stay_id", "onset_time") == dict.fromkeys(stays, at(40))
-    assert (folder / "readings").names() == [f"batches={number}" for number in range(16, 21)]
-
-
-def test_a_history_is_compacted_without_losing_rows_to_reruns_or_restarts(spark, folder, monkeypatch):
-    monkeypatch.setattr(history, "FAN_IN", 2)
-    for batch_ids in ([0, 1, 1, 2, 3], [3, 4, 5, 6, 7, 8]):
-        kept = history.History(folder, "part")
-        for batch_id in batch_ids:
-            rows = spark.range(batch_id, batch_id + 1).where("id NOT IN (0, 6)").selectExpr("id % 2 AS part", "id")
-            assert set(kept.add(rows, batch_id).collect()) == {(n % 2, n) for n in range(1, batch_id + 1) if n != 6}
-    left_by_the_first_run = ["batches=2", "batches=3", "batches=4"]
-    assert folder.names() == [*left_by_the_first_run, "batches=8", "batches=9"]
-    assert spark.read.parquet((folder / "batches=8").path).count() == 6
+    assert spark.read.parquet((folder / "readings").path).count() == 20
 
 
 def test_ingest_drops_copies_before_the_shuffle_and_keeps_ids_off_the_heap_on_a_plain_session(tables, folder, tmp_path):

@@ -29,7 +29,6 @@ from wardrisk.sources.events import EVENT_TABLES, LATE_AFTER_HOURS
 from wardrisk.sources.folders import Location
 from wardrisk.sources.schemas import HOSPITAL_SCHEMAS
 from wardrisk.sources.stored import KeyedTable
-from wardrisk.streaming.history import History
 from wardrisk.studies.definition import Measurement, OutcomeRule, TimeWindow
 from wardrisk.workspace import Scratch, materialize
 
@@ -110,7 +109,7 @@ class InjuryAlerts(StreamJob):
         super().__init__(folder)
         self.stays = stays
         self.rule = rule
-        self._readings = History(folder / "readings", "era")
+        self._readings = folder / "readings"
         self._alerts = KeyedTable(folder / "alerts", ["stay_id"])
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -132,12 +131,14 @@ class InjuryAlerts(StreamJob):
         with Scratch():
             dated = readings.distinct().withColumn("period", window_period(F.col("charttime"), window))
             arrived = materialize(dated.withColumn("era", era))
-            so_far = self._readings.add(arrived, batch_id)
+            arrived.hint("rebalance", "era").write.mode("append").partitionBy("era").parquet(self._readings.path)
 
             stays = by_period(self.stays.select(*ANCHOR_COLUMNS))
             touched = materialize(sharing_a_period(stays, arrived).select(*ANCHOR_COLUMNS).distinct())
             eras = [row[0] for row in by_period(touched).select(era).distinct().collect()]
-            stored = so_far.where(F.col("era").isin(eras))
+            # Only these eras' folders are listed, however many the stream has filled.
+            folders = [folder.path for number in eras if (folder := self._readings / f"era={number}").exists()]
+            stored = arrived.sparkSession.read.schema(dated.schema).parquet(*folders)
             labs = sharing_a_period(stored, by_period(touched)).withColumn("itemid", F.lit(self.rule.items[0]))
             self._alerts.merge(find_any_onsets(touched, labs, self.rule))
 

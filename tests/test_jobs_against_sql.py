@@ -55,6 +55,7 @@ SQL_OF_JOB = {
     features.comorbidities_at_stay: features_sql.FLAGS_AT_STAY_SQL,
     features.daily_features: features_sql.DAILY_FEATURES_SQL,
     features.features_before_onset: features_sql.FEATURES_BEFORE_ONSET_SQL,
+    features.build_early_warning_set: features_sql.EARLY_WARNING_SQL,
     features.first_day_item_coverage: features_sql.ITEM_COVERAGE_SQL,
     refresh.refresh_cohort: refresh_sql.COHORT_CHANGES_SQL,
     refresh.refresh_labels_late_labs: refresh_sql.LABEL_CHANGES_SQL,

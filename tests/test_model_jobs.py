@@ -174,3 +174,19 @@ def test_the_whole_grid_is_searched(spark, data_dir, tmp_path):
     assert rows == sorted(rows, key=lambda row: (-row.cv_auc, row.rate, row.depth, row.min_leaf, row.trees))
     assert rows[0].test_auc >= 0.67 and all(row.test_auc is None for row in rows[1:])
     assert CsvExport(Location(spark, str(tmp_path / "best_boosting_settings"))).read().collect() == rows[:1]
+
+
+def test_each_round_of_elimination_refits_on_the_best_features_of_the_one_before(spark, data_dir, cases, tmp_path):
+    found = comparison.eliminate_features(spark, data_dir, str(tmp_path)).toPandas()
+    rounds = [each.sort_values("rank") for _, each in found.groupby("n_features")][::-1]
+    assert list(map(len, rounds)) == [44, 40, 35, 30, 25, 20, 15]
+    for each, following in zip(rounds, [*rounds[1:], rounds[-1]]):
+        assert each.importance.sum() == pytest.approx(1) and each.importance.is_monotonic_decreasing
+        assert set(each.feature[each.kept]) == set(each.feature[: len(following)]) == set(following.feature)
+    assert {"creatinine_max", "urineoutput_24hr"} <= set(rounds[-1].feature)
+    assert found.test_auc.min() >= 0.67 and found.test_auc.nunique() == 7
+    assert set(zip(found.n_train, found.n_test)) == {(1400, 600)}
+
+    exported = CsvExport(Location(spark, str(tmp_path / "selected_features_csv"))).read().orderBy("stay_id").toPandas()
+    assert set(exported.columns[4:]) == set(rounds[-1].feature)
+    pd.testing.assert_frame_equal(exported, cases[0][0][exported.columns])

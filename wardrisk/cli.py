@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardrisk.plans import (
     comparison,
+    effects,
     exchange,
     features,
     hand_off,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     profiles,
     preparation,
     risk,
+    effects,
     comparison,
     validation,
     hand_off,

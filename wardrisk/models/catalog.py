@@ -31,6 +31,9 @@ ADVANCED_MODELS = ("logistic", "study_gbm", "newton_boost", "leafwise_boost", "v
 # How many of a model's features the reports single out.
 TOP_FEATURES = 15
 
+# The sizes through which recursive elimination takes the features.
+ELIMINATION_SIZES = (40, 35, 30, 25, 20, TOP_FEATURES)
+
 # The values tried when tuning gradient boosting, and the settings that break ties between candidates.
 BOOSTING_GRID = {
     "trees": (50, 100, 150, 200),

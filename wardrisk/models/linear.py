@@ -89,6 +89,13 @@ class Logistic(Classifier):
         fits = fit_linear(data.blocks, LOG_LOSS, self.c, folds, start, tolerance=1e-11, max_passes=self.max_iterations)
         return [LogisticModel(data.features, fitted[:-1], float(fitted[-1])) for fitted in fits]
 
+    def weight_variances(self, model: "LogisticModel", data: TrainingSet) -> np.ndarray:
+        """Each weight's diagonal entry in the inverse Hessian of the objective, intercept included."""
+        fitted = np.append(model.weights, model.intercept)[None]
+        sums = data.blocks.total(partial(_loss_sums, loss=LOG_LOSS, held_out=np.array([NO_FOLD]), trials=fitted))
+        hessian = self.c * sums["hessians"][0] + np.diag(np.append(np.ones(len(model.weights)), 0))
+        return np.diag(np.linalg.pinv(hessian, hermitian=True))[:-1]
+
 
 @dataclass(eq=False)
 class LogisticModel(RiskModel):

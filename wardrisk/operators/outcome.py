@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardrisk.functions.numbers import indicator
 from wardrisk.functions.sql_text import literal
-from wardrisk.functions.times import MICROS_PER_HOUR, duration_hours, to_micros, within_window
+from wardrisk.functions.times import MICROS_PER_HOUR, duration_hours, elapsed_micros, to_micros, within_window
 from wardrisk.operators.joins import splittable
 from wardrisk.operators.temporal import trailing_min, window_join
 from wardrisk.sources.tables import small_table
@@ -130,6 +130,18 @@ def find_onsets(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFra
     return outcome_course(materialize(points), rule)
 
 
+def times_to_onset(stays: DataFrame, labs: DataFrame, rule: OutcomeRule) -> DataFrame:
+    """The stays that have follow-up readings, with the microseconds of ``time`` to the onset or the last of them.
+
+    ``event`` is true if it is the onset. The laboratory table is scanned once.
+    """
+    points = materialize(reading_points(stay_readings(stays, labs, rule, rule.whole_window)).drop("n_readings"))
+    followed = points.where(_inside(rule.followup_window)).groupBy("stay_id").agg(F.max("charttime").alias("last_time"))
+    ends = followed.join(outcome_course(points, rule).select("stay_id", "onset_time"), "stay_id", "left")
+    time = elapsed_micros(F.col("intime"), F.coalesce("onset_time", "last_time")).alias("time")
+    return stays.join(ends, "stay_id").select(*stays.columns, time, F.col("onset_time").isNotNull().alias("event"))
+
+
 @dataclass(frozen=True)
 class RuleVariant:
     """Other thresholds and windows for an outcome rule."""

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardrisk.operators.all_stays import measure_any_stays
 from wardrisk.operators.cohort import index_stays
 from wardrisk.operators.comorbidities import add_code_flags, flags_known_at_stay
+from wardrisk.operators.landmarks import snapshots
 from wardrisk.operators.measurements import add_measurements, daily_measurements, item_coverage, summarize_events
 from wardrisk.operators.outcome import find_onsets
+from wardrisk.plans.stages import StudyRun
 from wardrisk.preprocessing.gaps import MAX_MISSING_RATE
 from wardrisk.sources.tables import DataFolder
 from wardrisk.studies.pancreatitis import COMORBIDITIES, KIDNEY_INJURY, LABEL, LABS, OUTPUT, STUDY, VITALS
@@ -64,6 +66,21 @@ def features_before_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.drop("subject_id", "intime")
 
 
+def build_early_warning_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Snapshot each cohort stay every six hours: what was on record, and whether injury followed within 48 hours.
+
+    The table is stored as the stage ``early_warning``, for training models that predict again and again.
+    """
+    run = StudyRun(spark, data_dir, output_dir)
+    cohort = run.cohort()
+
+    def build() -> DataFrame:
+        onsets = find_onsets(cohort, run.tables["labevents"], KIDNEY_INJURY).select("stay_id", "onset_time")
+        return snapshots(materialize(cohort.join(onsets, "stay_id", "left")), run.tables, [*VITALS, *LABS, OUTPUT])
+
+    return run.stage("early_warning", build, inputs=["chartevents", "outputevents"], after="cohort")
+
+
 def first_day_item_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of all recorded items are measured often enough on the cohort's first day to become features."""
     tables = DataFolder(spark, data_dir)

@@ -10,10 +10,11 @@ from wardrisk.plans.study_sql import (
     measurement_columns,
 )
 from wardrisk.sources.events import EVENT_TABLES
-from wardrisk.studies.definition import TimeWindow
+from wardrisk.studies.definition import Measurement, TimeWindow
 from wardrisk.studies.pancreatitis import COMORBIDITIES, LABS, OUTPUT, STUDY, VITALS
 
 _DAY = TimeWindow(0, 24)
+_DAY_BEFORE = TimeWindow(-24, 0)
 
 FIRST_DAY_VITALS_SQL = f"SELECT stay_id, {measurement_columns(VITALS, _DAY)} FROM icustays s"
 
@@ -55,6 +56,29 @@ SELECT stay_id, aki_outcome, onset_time,
 FROM stays s
 """
 
+
+def _on_record(measurement: Measurement) -> str:
+    """A scalar subquery for the snapshot ``s``, whose intime is its own time."""
+    table = EVENT_TABLES[measurement.source]
+    return f"""(
+        SELECT first(e.{table.value} ORDER BY e.charttime DESC, e.storetime DESC, e.{table.value} DESC)
+        FROM {measurement.source} e
+        WHERE e.{table.owner} = s.{table.owner} AND e.itemid IN {list(measurement.items)}
+          AND NOT isnan(e.{table.value}) AND {in_window(_DAY_BEFORE)} AND e.storetime <= s.intime
+    ) AS {measurement.name.rpartition("_")[0]}_last"""
+
+
+EARLY_WARNING_SQL = f"""
+WITH snapshots AS (
+    SELECT c.stay_id, c.subject_id, c.intime + to_hours(hours) AS as_of, as_of AS intime, o.onset_time
+    FROM ({COHORT_SQL}) c LEFT JOIN ({COHORT_ONSETS_SQL}) o ON o.stay_id = c.stay_id, range(6, 121, 6) r(hours)
+    WHERE as_of < least(c.outtime, o.onset_time))
+SELECT stay_id, as_of, coalesce(onset_time <= as_of + to_hours(48), false)::INT AS label,
+       {", ".join(map(_on_record, [*VITALS, *LABS]))},
+       {measurement_columns([OUTPUT], _DAY_BEFORE, "e.storetime <= s.intime")}
+FROM snapshots s
+"""
+
 _FIRST_DAY_EVENTS = " UNION ALL ".join(
     f"""SELECT '{source}' AS source, e.itemid, s.stay_id
         FROM cohort s JOIN {source} e ON e.{table.owner} = s.{table.owner} AND {in_window(_DAY)}

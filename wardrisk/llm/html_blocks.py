@@ -42,7 +42,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))++)
     | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<raw>{RAW_ELEMENTS})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)(?![a-z])[^>]*+>?|\Z)
+    | <(?P<raw>{RAW_ELEMENTS})(?=[\s>]){_ATTRIBUTES}(?<!/)>(?P<content>.*?)(?:</(?P=raw)(?![a-z])[^>]*+>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
     | <[^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -75,6 +75,7 @@ class Page:
     def __init__(self, html: str) -> None:
         self.elements = [Element("body", {}, None)]
         self.blocks: list[Block] = []
+        self.title = ""
         # The open tags, each with the block-level element that its text goes to, or None if that text is unread.
         self._open: list[tuple[str, Element | None]] = [("", self.elements[0])]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
@@ -83,9 +84,11 @@ class Page:
         self._prose: list[str] = []
         self._in_link = False
         for token in _TOKEN.finditer(html.removeprefix("\N{BYTE ORDER MARK}")):
-            text, _, end, tag, attributes = token.groups()
+            text, raw, content, end, tag, attributes = token.groups()
             if text:
                 self._read(text)
+            elif raw and raw.lower() == "title":
+                self.title = self.title or _one_line([_decoded(content)])
             elif end:
                 self._end(tag.lower())
             elif tag:
@@ -95,7 +98,7 @@ class Page:
     def _read(self, text: str) -> None:
         if element := self._open[-1][1]:
             self._holder = element
-            self._text.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._text.append(_decoded(text))
             if not self._in_link:
                 self._prose.append(self._text[-1])
 
@@ -146,7 +149,15 @@ class Page:
             self._depths[self._open.pop()[0]].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            prose = text if len(self._prose) == len(self._text) else " ".join("".join(self._prose).split())
+        if text := _one_line(self._text):
+            prose = text if len(self._prose) == len(self._text) else _one_line(self._prose)
             self.blocks.append(Block(self._holder, text, prose))
         self._text, self._prose = [], []
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _one_line(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())

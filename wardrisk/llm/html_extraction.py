@@ -2,15 +2,16 @@
 
 The paragraphs of an article share one path of tags from the root, which carries much text and punctuation for each of
 its nodes. Menus spread little text over many nodes, and reader comments spread theirs over many containers. Both ratios
-are smoothed over the tree, so that headings, lists and tables share in those of the paragraphs around them. They are
-then fused, with each other and with what the markup says of a path, and the paths near the best one are the content.
+are weighted by what the markup says of a path. They are then smoothed over the tree, so that headings, lists and tables
+share in those of the paragraphs around them, and fused into one score. The paths near the best score are the content.
 """
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from math import sqrt
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +26,16 @@ THRESHOLD = 0.5
 # What is left of a ratio after a step into or out of a division of the page.
 DECAY = 0.25
 
-# The punctuation's part in the fused score, and the factor for paths in an article or beside the headline.
+# The punctuation's part in the fused score.
 PUNCTUATION_WEIGHT = 0.25
+
+# A path weighs this much more for each sign of content: lying in a main element, in an article, and by the headline.
 CONTENT_FACTOR = 3
 
+# The least prose of a paragraph, and the most blocks between a headline and the text that it heads.
+PARAGRAPH_CHARS = 80
+LEAD_BLOCKS = 3
+
 # Elements, ARIA roles and words of class names by which pages mark what surrounds their content.
 FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -38,6 +45,7 @@ FURNITURE_WORDS = frozenset(
     "reply share sharing sidebar social sponsor sponsored subscribe".split()
 )
 HEADER_WORDS = frozenset(("header", "masthead"))
+ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 _PUNCTUATION = re.compile("[.,;:!?،؟।、。！，：；？]")
 
@@ -57,8 +65,8 @@ class TagPath:
     n_marks: int = 0
 
     def ratio(self, total: int) -> float:
-        """The geometric mean of a sum per block and per container."""
-        return total / sqrt(len(self.blocks) * len(self.containers)) if self.weight else 0.0
+        """A sum, lowered by the number of blocks that it is spread over, and more so by that of containers."""
+        return self.weight * total / len(self.blocks) ** 0.5 / len(self.containers) ** 0.75
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -88,8 +96,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     for path in paths:
         fused = lengths[path] ** (1 - PUNCTUATION_WEIGHT) * (1 + marks[path]) ** PUNCTUATION_WEIGHT
         is_heading = page.blocks[path.blocks[0]].element.tag in HEADINGS
+        # A list of links scores little even in the midst of the content.
+        unlinked = 1 if is_heading else min(2 * path.n_prose / path.n_chars, 1)
         for at in path.blocks:
-            scores[at] = fused * path.weight * (1 if is_heading else sqrt(path.n_prose / path.n_chars))
+            scores[at] = fused * unlinked
     least = threshold * max(scores, default=0)
     return "\n".join(block.text for block, score in zip(page.blocks, scores) if score >= least and score > 0)
 
@@ -98,90 +108,131 @@ class _Layout:
     """How a page is divided. A container is an article, or a dividing element with more than one block."""
 
     def __init__(self, page: Page) -> None:
-        self.page = page
-        root, *self.below_root = page.elements
-        self.n_blocks, self.n_prose = Counter(block.element for block in page.blocks), Counter()
+        self.blocks, (self.root, *self.below_root) = page.blocks, page.elements
+        n_blocks, self.n_prose = Counter(block.element for block in page.blocks), Counter()
         for block in page.blocks:
             self.n_prose[block.element] += len(block.prose)
-        self.around_content = {each for each in page.elements if each.tag in ("h1", "main")}
         for element in reversed(self.below_root):
-            self.n_blocks[element.parent] += self.n_blocks[element]
+            n_blocks[element.parent] += n_blocks[element]
             self.n_prose[element.parent] += self.n_prose[element]
-            if element in self.around_content:
-                self.around_content.add(element.parent)
 
-        self.container, self.in_article = {root: root}, {root: False}
+        self.headline = _find_headline(page)
+        self.above_headline = set(_lineage(None if self.headline is None else page.blocks[self.headline].element))
+        self.container, self.in_article = {self.root: self.root}, {self.root: False}
         for element in self.below_root:
-            divides = element.tag == "article" or (element.tag not in TEXT_ELEMENTS and self.n_blocks[element] > 1)
+            divides = element.tag == "article" or (element.tag not in TEXT_ELEMENTS and n_blocks[element] > 1)
             self.container[element] = element if divides else self.container[element.parent]
             self.in_article[element] = element.parent.tag == "article" or self.in_article[element.parent]
+        self.titled = {self.container[block.element] for block in page.blocks if block.element.tag in HEADINGS}
+        self.headed = None if self.headline is None else self.container[page.blocks[self.headline].element]
 
     def tag_paths(self) -> list[TagPath]:
-        """A step of a path is a tag with the words of its class and id. Containers without any are told apart."""
-        root = self.page.elements[0]
-        beside_headline = {self.container[each] for each in self.page.elements if each.tag == "h1"} - {root}
-        path_of, children = {root: TagPath(1)}, {}
+        """The paths that lead to text and are not marked as furniture.
+
+        A step is a tag with its class and the words of its id. Containers without a class are told apart by position.
+        """
+        path_of, signs, children = {self.root: TagPath(1)}, {self.root: frozenset()}, {}
         for element in self.below_root:
-            parent, names = path_of[element.parent], _names(element)
-            weight = parent.weight
-            if not weight or self._is_furniture(element, names):
-                weight = 0
-            elif element.tag in ("article", "main") or element in beside_headline:
-                weight = CONTENT_FACTOR
-            step = (parent, element.tag, weight, names or (self.container[element] is element and element))
-            path_of[element] = children.get(step) or children.setdefault(step, TagPath(weight))
-        for at, (element, text, prose) in enumerate(self.page.blocks):
-            path = path_of[element]
-            path.blocks.append(at)
-            path.containers.add(self.container[element])
-            path.n_chars += len(text)
-            path.n_prose += len(prose) if prose is text or any(map(str.isalnum, prose)) else 0
-            path.n_marks += len(_PUNCTUATION.findall(prose))
+            if element.parent in path_of and not self._is_furniture(element):
+                own = {"headline" if element is self.headed else "", element.tag} & {"article", "headline", "main"}
+                signs[element] = signs[element.parent] | own
+                label = element.attributes.get("class") or (element if self.container[element] is element else None)
+                step = (path_of[element.parent], element.tag, label, _names(element))
+                path_of[element] = children.setdefault(step, TagPath(0))
+                path_of[element].weight = max(path_of[element].weight, CONTENT_FACTOR ** len(signs[element]))
+        for at, (element, text, prose) in enumerate(self.blocks):
+            if path := path_of.get(element):
+                path.blocks.append(at)
+                path.containers.add(self.container[element])
+                path.n_chars += len(text)
+                path.n_prose += len(prose) if prose is text or any(map(str.isalnum, prose)) else 0
+                path.n_marks += len(_PUNCTUATION.findall(prose))
+
+        # A headline that shares its container with no paragraph, or with the whole page, points to the next ones.
+        if self.headed is self.root or (self.headed and self.n_prose[self.headed] < 2 * PARAGRAPH_CHARS):
+            later = (block.element for block in self.blocks[self.headline + 1 :] if len(block.prose) >= PARAGRAPH_CHARS)
+            following = list(islice(filter(path_of.__contains__, later), 2))
+            if following and (self.headed is self.root or "headline" not in signs[following[0]]):
+                for path in {path_of[element] for element in following}:
+                    path.weight *= CONTENT_FACTOR
         return [path for path in dict.fromkeys(path_of.values()) if path.blocks]
 
     def smooth(self, ratios: dict[TagPath, float]) -> dict[TagPath, float]:
         """Each container pools the ratios of its paths and passes them on, weakened by each division that they cross.
 
-        Divisions within an article weaken nothing. In page order, the paths within the stretch of the strongest one,
-        and a heading just before it, get its value too.
+        In page order, the paths within the stretch of the strongest one get its value too.
         """
-        blocks, pooled = self.page.blocks, defaultdict(float)
+        pooled = defaultdict(float)
         for path, ratio in ratios.items():
             for container in path.containers:
                 pooled[container] += ratio
         for element in reversed(self.below_root):
-            kept = 1 if self.in_article[element] or self.container[element] is not element else DECAY
+            kept = DECAY if self.container[element] is element and self._is_division(element) else 1
             pooled[element.parent] = max(pooled[element.parent], kept * pooled[element])
         for element in self.below_root:
-            is_cell = element.tag == "td" and self.container[element] is not element
-            kept = 1 if self.in_article[element] or element.tag in TEXT_ELEMENTS or is_cell else DECAY
+            kept = DECAY if self._is_division(element) else 1
             pooled[element] = max(pooled[element], kept * pooled[element.parent])
-        smoothed = {path: max(ratios[path], *(pooled[blocks[at].element] for at in path.blocks)) for path in ratios}
+        around = [pooled[block.element] for block in self.blocks]
+        smoothed = {path: max(own, *(around[at] for at in path.blocks)) for path, own in ratios.items()}
 
-        if strongest := max(ratios, key=lambda path: ratios[path] * path.weight, default=None):
-            first, last = strongest.blocks[0], strongest.blocks[-1]
-            while first and blocks[first - 1].element.tag in HEADINGS:
-                first -= 1
-            value = max(pooled[container] for container in strongest.containers)
+        if strongest := max(ratios, key=ratios.get, default=None):
+            first, value = self._opening(strongest.blocks[0]), max(map(pooled.get, strongest.containers))
             for path in ratios:
-                if first <= path.blocks[0] and path.blocks[-1] <= last:
+                if first <= path.blocks[0] and path.blocks[-1] <= strongest.blocks[-1]:
                     smoothed[path] = max(smoothed[path], value)
         return smoothed
 
-    def _is_furniture(self, element: Element, names: frozenset[str]) -> bool:
-        """A form or a class name does not condemn a wrapper around the headline and most of the page's prose."""
+    def _opening(self, first: int) -> int:
+        """Where a text begins: at the heading just before its first block, or else at a headline shortly before."""
+        if first and self.blocks[first - 1].element.tag in HEADINGS:
+            return first - 1
+        return self.headline if self.headline in range(first - 1 - LEAD_BLOCKS, first) else first
+
+    def _is_division(self, element: Element) -> bool:
+        """The parts of an article divide nothing, and neither do plain cells or the sections under a heading."""
+        if element.tag in TEXT_ELEMENTS or self.in_article[element]:
+            return False
+        if element.tag == "section":
+            return element.parent is self.root or element.parent not in self.titled
+        return element.tag != "td" or self.container[element] is element
+
+    def _is_furniture(self, element: Element) -> bool:
+        """A form or a class name does not condemn a wrapper around the headline and much of the page's prose."""
+        names = _names(element)
         if element.tag in FURNITURE_ELEMENTS or element.attributes.get("role") in FURNITURE_ROLES:
             return True
-        if element.tag == "header" or (names & HEADER_WORDS and element.tag not in TEXT_ELEMENTS):
-            return not self.in_article[element]
-        is_wrapper = element in self.around_content and 2 * self.n_prose[element] > self.n_prose[self.page.elements[0]]
+        is_header = element.tag == "header" or (names & HEADER_WORDS and element.tag not in TEXT_ELEMENTS)
+        if is_header and not self.in_article[element] and not (names | _names(element.parent)) & ARTICLE_WORDS:
+            return True
+        is_wrapper = element in self.above_headline and 4 * self.n_prose[element] > self.n_prose[self.root]
         return (element.tag == "form" or bool(names & FURNITURE_WORDS)) and not is_wrapper
 
 
+def _find_headline(page: Page) -> int | None:
+    """The heading that makes up most of the title, or else the highest; of equals one in an article, or the first."""
+    in_article = set()
+    for element in page.elements:
+        if element.tag in ("article", "main") or element.parent in in_article:
+            in_article.add(element)
+
+    def merit(at: int) -> tuple:
+        element, text, _ = page.blocks[at]
+        is_title = 2 * len(text) >= len(page.title) and text in page.title
+        return is_title, -int(element.tag[1]), element in in_article, -at
+
+    return max((at for at, block in enumerate(page.blocks) if block.element.tag in HEADINGS), key=merit, default=None)
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _names(element: Element) -> frozenset[str]:
-    """The words of an element's class and id. The id of a heading or paragraph is an anchor made from its text."""
-    anchor = "" if element.tag in HEADINGS or element.tag == "p" else element.attributes.get("id", "")
-    return _words_of(f"{element.attributes.get('class', '')} {anchor}")
+    """The words of an element's class and id. A heading's id, or a section's long one, only repeats its title."""
+    classes, anchor = (_words_of(element.attributes.get(name, "")) for name in ("class", "id"))
+    return classes if element.tag in HEADINGS or (element.tag == "section" and len(anchor) > 2) else classes | anchor
 
 
 @lru_cache(maxsize=4096)

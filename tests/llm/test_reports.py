@@ -1,10 +1,14 @@
 """The jobs over the sample tables, against SQL and against the labels."""
 
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import in_order
+from tests.llm.corpora import in_order, words
+from tests.llm.test_line_dedup import by_all_pairs
+from tests.llm.test_substring_dedup import windows
 from tests.support import assert_same_rows, run_sql
 from wardrisk.llm import queries, queries_sql
 from wardrisk.llm.frames import read_table
@@ -40,3 +44,43 @@ def test_license_report_marks_the_documents_with_a_notice(spark, data_dir):
     texts = in_order(read_table(spark, data_dir, "documents"), "text")
     expected = [bool(re.search("[Ll]icensed under|MIT License|rights reserved", text)) for text in texts]
     assert any(expected) and list(map(bool, in_order(queries.license_report(spark, data_dir), "licenses"))) == expected
+
+
+def test_deduplicated_lines_agree_with_comparing_all_pairs(spark, tiny_data_dir):
+    texts = in_order(read_table(spark, tiny_data_dir, "documents"), "text")
+    found = queries.deduplicated_lines(spark, tiny_data_dir)
+    assert in_order(found, "text", "n_lines", "removed_lines") == by_all_pairs(texts, 1)
+
+
+def test_deduplicated_passages_lose_every_repeated_window_and_only_text_that_came_earlier(spark, data_dir):
+    texts = in_order(read_table(spark, data_dir, "documents"), "text")
+    found = in_order(queries.deduplicated_passages(spark, data_dir), "text", "removed_spans")
+    earlier_windows, earlier_words, n_repeats = set(), set(), 0
+    for text, (remaining, spans) in zip(texts, found, strict=True):
+        n_repeats += bool(windows(text) & earlier_windows)
+        assert not windows(remaining) & earlier_windows
+        for start, end in spans:
+            assert set(words(text[start:end])[1:-1]) <= earlier_words.union(words(text[:start]))
+        earlier_windows |= windows(text)
+        earlier_words.update(words(text))
+    assert n_repeats > 50
+
+
+def test_source_mix_agrees_with_resharing_the_excess_step_by_step(spark, data_dir):
+    docs = in_order(read_table(spark, data_dir, "documents"), "source", "text")
+    sizes = Counter(source for source, text in docs for _ in words(text))
+    weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(sorted(sizes))}
+    targets, excess = dict.fromkeys(sizes, 0.0), 1.5 * sizes.total()
+    while excess > 1e-6:
+        below = {source: weight for source, weight in weights.items() if targets[source] < 2 * sizes[source]}
+        offered = {source: targets[source] + excess * below.get(source, 0) / sum(below.values()) for source in sizes}
+        targets = {source: min(share, 2 * sizes[source]) for source, share in offered.items()}
+        excess = sum(offered.values()) - sum(targets.values())
+
+    taken, largest = Counter(), Counter()
+    mix = in_order(queries.source_mix(spark, data_dir), "size", "source_size", "target", "taken")
+    for (source, text), (size, source_size, target, own) in zip(docs, mix, strict=True):
+        assert (size, source_size, target) == (len(words(text)), sizes[source], pytest.approx(targets[source]))
+        assert own in (0, size, 2 * size)
+        taken[source], largest[source] = taken[source] + own, max(largest[source], size)
+    assert all(abs(taken[source] - target) <= largest[source] / 2 for source, target in targets.items())

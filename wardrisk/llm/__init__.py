@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing and tokenizing.
 
-The operators take documents with a ``doc_id`` and a ``text`` and share these conventions.
+The operators that judge or change documents take a ``doc_id`` and a ``text`` and share these conventions.
 
 * They return every input row with all its columns and add their own, which replace columns of the same name.
 * A word is a run of characters other than ASCII white space, unless an operator says otherwise.

@@ -38,7 +38,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Lines end at ``\\n`` and come in the order of their documents. The earlier line may be in the same document, and
     counts even if it is removed itself. Lines without a word always stay. Replaces ``text`` by the remaining lines,
     and adds ``n_lines``, counted before, and ``removed_lines``, their 0-based numbers. A null text stays null and has
-    no lines; a document that loses every line keeps an empty text.
+    no lines; a document that loses every line keeps an empty text. An empty table stays empty.
 
     With one edit or none the work is in proportion to the text, however long the lines. With more, a line has about
     ``(2 * length) ** max_edits`` variants, which suits only short lines such as titles.

@@ -34,7 +34,8 @@ def mix_sources(
     Adds ``size`` (by default in words, 0 for a null text), the source's ``source_size`` and ``target``, ``copies``,
     and ``taken``, which is ``copies * size``. Null is a source like any other. A source without a positive weight or
     without words has target 0. Every row counts as a document, even a repeated one or one without an id. Rows of one
-    id and size are drawn one after the other, so a source's draw may end among them.
+    id and size are drawn one after the other, so a source's draw may end among them. A text of any length counts
+    whole, and an empty table stays empty.
     """
     if total_share < 0 or max_epochs <= 0:
         raise ValueError("total_share cannot be negative, and max_epochs must be positive")

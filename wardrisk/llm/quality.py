@@ -49,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     * ``kept``: not that, and the covered fraction and the longest repeat are within their limits. A tie passes.
 
     A null or empty text measures zero throughout and fails as too short. Words and lines are compared by 64-bit
-    hashes. A text of n words takes time and memory of the order of n log n at worst.
+    hashes. A text of n words takes time and memory of the order of n log n at worst. Repeated rows are judged alike,
+    and an empty table stays empty.
     """
     measure = partial(_measure, long_repeat_words=rules.long_repeat_words)
     measured = with_fields(docs, per_text(docs.sparkSession, measure, F.col("text"), MEASURES))

@@ -32,8 +32,9 @@ def dedup_substrings(docs: DataFrame, radius: int = 20, min_passage_bytes: int =
     repeated passage is left behind, because it reaches into the text around it.
 
     Replaces ``text`` by what remains, and adds ``removed_chars`` and ``removed_spans``, in code points of the original
-    text with exclusive ends. Null and empty texts stay as they are. Only digests are shuffled to find the repeats, and
-    those of a passage that very many documents share are reduced to one per task first.
+    text with exclusive ends. Null and empty texts stay as they are, texts of any length are chunked whole, and an empty
+    table stays empty. Only digests are shuffled to find the repeats, and those of a passage that very many documents
+    share are reduced to one per task first.
     """
     if radius < 1:
         raise ValueError("the radius must be at least one byte")

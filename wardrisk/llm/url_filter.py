@@ -54,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Adds ``host`` (from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case), ``path`` (from there
     to ``?`` or ``#``), the winning ``rule`` and its ``priority``, or nulls, and the ``verdict``: the rule's, or else
     ``default``. A URL that is null or lacks ``://`` has an empty host and path, and no rule fits it. Rules without
-    a pattern are ignored, a null priority is 0, and a verdict other than allow or block is an error.
+    a pattern are ignored, a null priority is 0, and a verdict other than allow or block is an error. URLs of any
+    length are matched whole, repeated rows get the same verdict, and an empty table stays empty.
     """
     rules = rules.where(F.length("pattern") > 0)
     if default not in VERDICTS or not rules.where(F.isnull("verdict") | ~F.col("verdict").isin(*VERDICTS)).isEmpty():

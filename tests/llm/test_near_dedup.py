@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import partial
 from itertools import combinations
 
@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, prose, smallest_reachable, words
-from tests.support import AS_IF_LARGE, by_key, sql_settings
-from wardrisk.llm import group_links, ragged, sketches
+from tests.support import AS_IF_LARGE, by_key, executed_plan, sql_settings
+from wardrisk.llm import group_links, prefix_filter, ragged, sketches
 from wardrisk.llm.components import connected_components
-from wardrisk.llm.near_dedup import near_duplicates
-from wardrisk.llm.prefix_filter import split_by_rare_elements
+from wardrisk.llm.near_dedup import drop_near_duplicates, near_duplicates
+from wardrisk.llm.prefix_filter import split_by_rare_traits
 from wardrisk.sources.tables import small_table
 
 
@@ -110,25 +110,53 @@ def test_pages_with_one_template_take_linear_work_and_keep_their_links(spark, mo
     assert sum(map(sum, tiles[2:])) < 2 * len(texts)
 
 
+def slot_pages(count: int) -> list[str]:
+    """Pages of one template, whose eight slots are each filled with one of ten phrases."""
+    draw = random.Random(0)
+    slots = [[f"{prose(slot, 18)} {prose(100 + 10 * slot + each, 6)}" for each in range(10)] for slot in range(8)]
+    return [" ".join(map(draw.choice, slots)) for _ in range(count)]
+
+
+def test_pages_that_fill_slots_from_a_few_phrases_move_a_few_times_and_keep_their_links(spark, monkeypatch, tiles):
+    monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 24)
+    pages = slot_pages(1400)
+    texts = pages + [edited(page, seed, 1) for seed, page in enumerate(pages[::20])]
+    expected = by_all_pairs(texts, 85)
+    assert sum(kept for _, _, kept in expected) <= len(pages)
+    assert components(spark, texts, 0.85) == expected
+    # Comparing the 62 blocks two by two would move each text 62 times.
+    assert sum(map(sum, tiles[2:])) < 6 * len(texts) and max(map(max, filter(None, tiles[2:]))) < 60
+
+
 @pytest.mark.parametrize("percent", [50, 80])
-def test_splitting_by_rare_elements_parts_no_similar_sets(spark, percent):
+def test_splitting_by_rare_traits_parts_no_similar_sets(spark, monkeypatch, percent):
+    monkeypatch.setattr(prefix_filter, "SMALL_BLOCK_MEMBERS", 4)
     draw = random.Random(percent)
-    sizes = [draw.randint(1, 20) for _ in range(400)]
+    sizes = [draw.randint(1, 20) for _ in range(300)]
     sets = [set(range(size)) ^ set(draw.sample(range(30), draw.randint(0, 3))) for size in sizes for _ in range(3)]
-    rows = [(at // 3, at, " ".join(map(str, each))) for at, each in enumerate(sets)]
+    groups = [at // 3 for at in range(len(sets))] + [-1] * 600
+    for _ in range(600):
+        phrases = [100 * slot + 10 * draw.randrange(9) for slot in range(1, 4)]
+        sets.append({*range(draw.randrange(4)), *(first + at for first in phrases for at in range(draw.randint(3, 4)))})
+    rows = [(groups[at], at, " ".join(map(str, each))) for at, each in enumerate(sets) if each]
     members = small_table(spark, rows, "group long, doc_id long, text string").selectExpr("*", "binary(text) payload")
     as_sets = partial(sketches.shingle_sets, shingle_words=1)
     similarity = group_links.Similarity(as_sets, lambda shared, union: 100 * shared >= percent * union)
 
-    parts = by_key(split_by_rare_elements(members, similarity), "doc_id", "group")
-    pairs = [pair for first in range(0, len(sets), 3) for pair in combinations(range(first, first + 3), 2)]
+    parts = defaultdict(set)
+    for row in split_by_rare_traits(members, similarity).collect():
+        parts[row.doc_id].add(row.group)
+    pairs = [(i, j) for i, j in combinations(range(len(sets)), 2) if groups[i] == groups[j]]
     links = [(i, j) for i, j in pairs if similarity.linked(len(sets[i] & sets[j]), len(sets[i] | sets[j]) or 1)]
-    assert len(links) > 100 and all(parts[i] == parts[j] for i, j in links)
+    assert len(links) > 100 and all(parts[i] & parts[j] for i, j in links)
+    assert sum(bool(parts[i] & parts[j]) for i, j in pairs) < 0.1 * len(pairs)
+
 
-    holders = Counter((at // 3, element) for at, each in enumerate(sets) for element in each)
-    shared = [sum(holders[at // 3, element] > 1 for element in each) for at, each in enumerate(sets)]
-    too_unlike = {at for at, each in enumerate(sets) if not similarity.linked(shared[at], len(each) or 1)}
-    assert too_unlike and too_unlike.isdisjoint(parts)
+def test_dropping_copies_shuffles_the_rows_once(spark):
+    with sql_settings(spark, AS_IF_LARGE):
+        plan = executed_plan(drop_near_duplicates(documents(spark, [prose(1, 20)] * 2)))
+    # One exchange is of the rows and the other of the verdicts.
+    assert plan.count("Exchange") == 2 and plan.count("WindowGroupLimit") == 2
 
 
 def test_components_of_long_paths_and_hubs(spark):

@@ -25,6 +25,8 @@ from wardrisk.llm.texts import PORTION_BYTES, Texts
 
 BLOCK_MEMBERS = 512
 BLOCK_ELEMENTS = 500_000
+# A crowd connects in smaller blocks too, which are cheaper and spread more evenly.
+SMALL_BLOCK_MEMBERS = 64
 # A block holds about this many members for each anchor.
 MEMBERS_PER_ANCHOR = 20
 MIN_ANCHORS = 4
@@ -54,14 +56,16 @@ def spanning_links(
 
     ``members`` holds ``doc_id``, its binary ``payload``, its ``group``, and that group's ``n_members`` and
     ``n_elements``, the summed size of its sets. ``link_loose`` gets the members of the loose groups and returns their
-    pairs. Without it, their blocks are compared two by two, in quadratic time.
+    pairs. Without it, their blocks are compared two by two, in quadratic time, so the first blocks are then large too,
+    to leave as few members as possible outside the core.
     """
     size = F.col("n_members")
     blocks = F.least(size, F.ceil(F.greatest(size / BLOCK_MEMBERS, F.col("n_elements") / BLOCK_ELEMENTS)))
-    is_anchor = _lot(size, "anchor") < F.greatest(F.lit(MIN_ANCHORS), size / blocks / MEMBERS_PER_ANCHOR)
-    dealt = members.withColumns({"blocks": blocks, "home": _lot(blocks, "block"), "is_anchor": is_anchor})
-    visits = dealt.withColumn("block", F.expr("explode(if(is_anchor, sequence(0L, blocks - 1), array(home)))"))
-    visits = visits.withColumn("goes_on", F.expr("blocks > 1 AND block = home"))
+    homes = F.greatest(blocks, F.ceil(size / SMALL_BLOCK_MEMBERS)) if link_loose else blocks
+    is_anchor = _lot(size, "anchor") < F.greatest(F.lit(MIN_ANCHORS), size / homes / MEMBERS_PER_ANCHOR)
+    dealt = members.withColumns({"blocks": blocks, "homes": homes, "home": _lot(homes, "home"), "is_anchor": is_anchor})
+    visits = dealt.withColumn("block", F.expr("explode(if(is_anchor, sequence(0L, homes - 1), array(home)))"))
+    visits = visits.withColumn("goes_on", F.expr("homes > 1 AND block = home"))
     in_blocks = store(_compare(visits, F.xxhash64("group", "block"), similarity))
 
     links, split = in_blocks.select("doc_id", "root"), in_blocks.where("payload IS NOT NULL")
@@ -87,14 +91,18 @@ def _lot(choices: Column, purpose: str) -> Column:
 
 
 def _layouts(members: DataFrame) -> DataFrame:
-    """For each split group with members outside its core: the core's anchor, and how many blocks either side fills."""
+    """For each split group with members outside its core: the core's anchor, and how many blocks either side fills.
+
+    A few outer members are cheap to copy, so they meet the core in small blocks.
+    """
     families = members.groupBy("group", "blocks", "anchor").count()
     largest = F.max(F.when(F.col("anchor").isNotNull(), F.struct("count", "anchor")))
     inside, everyone = F.coalesce(largest["count"], F.lit(0)), F.sum("count")
+    matching_size = F.greatest(everyone - inside, F.lit(SMALL_BLOCK_MEMBERS))
     sides = families.groupBy("group", "blocks").agg(
         largest["anchor"].alias("core"),
         F.ceil((everyone - inside) / everyone * F.col("blocks")).alias("outer_blocks"),
-        F.ceil(inside / everyone * F.col("blocks")).alias("core_blocks"),
+        F.ceil(F.greatest(inside / everyone * F.col("blocks"), inside / matching_size)).alias("core_blocks"),
     )
     return sides.where("outer_blocks > 0").drop("blocks")
 

@@ -6,7 +6,7 @@
 4. Within a cluster, links are confirmed on the full sets, and the confirmed links give the components.
 
 A large bucket of documents that are alike but no near copies, such as pages with one template, would take quadratic
-work. All its members pass as candidates, and their cluster is split by its rarest shingles before links are confirmed.
+work. All its members pass as candidates, and their cluster is split by its rarest phrases before links are confirmed.
 """
 
 from fractions import Fraction
@@ -22,21 +22,25 @@ from wardrisk.llm import sketches
 from wardrisk.llm.components import connected_components
 from wardrisk.llm.frames import attach, corpus_sized, document_key, store, unused_name
 from wardrisk.llm.group_links import Similarity, link_to_smallest, spanning_links
-from wardrisk.llm.prefix_filter import split_by_rare_elements
+from wardrisk.llm.prefix_filter import split_by_rare_traits
 from wardrisk.llm.sketches import BINS, Sets
 from wardrisk.llm.texts import Texts, lists, per_text, records
 from wardrisk.workspace import Scratch
 
+# The Jaccard similarity from which documents are near copies, unless a caller sets another.
+SIMILARITY = 0.8
+
 SKETCHED = "n_shingles long, fingerprint binary, sketch binary, bands array<long>"
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss: float = 1e-5, seed: int = 42
+    docs: DataFrame, threshold: float = SIMILARITY, shingle_words: int = 5, miss: float = 1e-5, seed: int = 42
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of ``threshold`` or more.
 
     A document's set holds its distinct runs of ``shingle_words`` words with A to Z in lower case, as 64-bit hashes.
     With fewer words, the whole text is one shingle. A null text or one without words is linked to nothing.
+    Texts of any length count whole, and an empty table stays empty.
 
     No link is false. Banding and the comparison of sketches each overlook a pair right at the threshold with a
     probability of about ``miss``, and a more similar pair far less often.
@@ -53,14 +57,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss: float = 1e-5, seed: int = 42
+    docs: DataFrame, threshold: float = SIMILARITY, shingle_words: int = 5, miss: float = 1e-5, seed: int = 42
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with their own columns alone. Of repeated rows, one stays."""
+    """The rows that ``near_duplicates`` keeps, with their own columns alone. Of repeated rows, one stays.
+
+    Each task drops its own repeats first, and the one shuffle that drops the rest also serves to look up the verdicts.
+    """
     key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
-    kept = _components(docs, threshold, shingle_words, miss, seed).where("kept").select(F.col("document").alias(key))
-    rows = docs.withColumn(key, document_key()).join(kept, key, "left_semi")
+    # A struct would be cast for the join, and the cast would cost another shuffle.
+    kept = _components(docs, threshold, shingle_words, miss, seed).where("kept").selectExpr(f"string(document) {key}")
+    rows = docs.withColumn(key, document_key().cast("string"))
     numbered = rows.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(turn) == 1).drop(key, turn)
+    return numbered.where(F.col(turn) == 1).join(kept, key).drop(key, turn)
 
 
 def _components(docs: DataFrame, threshold: float, shingle_words: int, miss: float, seed: int) -> DataFrame:
@@ -127,7 +135,7 @@ def _confirmed_components(docs: DataFrame, clustered: DataFrame, threshold: floa
     similarity = Similarity(as_sets, lambda shared, union: below * shared >= above * union)
 
     def split_and_link(loose: DataFrame) -> DataFrame:
-        return spanning_links(split_by_rare_elements(loose, similarity), similarity)
+        return spanning_links(split_by_rare_traits(loose, similarity), similarity)
 
     with Scratch() as scratch:
         rows = store(clustered.select("document", "doc_id", "group", "n_shingles"))

@@ -1,54 +1,60 @@
-"""Splitting groups of sets by their rarest elements, without parting any two that are similar (Xiao and others, 2008).
+"""Splitting groups of sets by their rarest traits, without parting any two that are similar (Xiao and others, 2008).
 
 Pages of one site share so much of a template that they meet in buckets, yet few of them are near copies. What tells
 them apart is what they do not share with the crowd.
 
-List each set's elements from the commonest to the rarest. If the rarest element that two sets share comes k-th in one
-of them, they share k at most. So they can be similar only if they have an element in common near the rare end of both
-lists, where no template lies. Chains of such elements give the new groups.
+Elements with much the same holders, such as the shingles of one phrase, form a trait. List each set's traits from the
+rarest on, leaving out those that most of the group has. If the first trait that two sets share comes late in one list,
+that set loses all the elements before it. So similar sets share an early trait, or can afford to share none. Each such
+trait gives a new group of at most half the size, which is split in turn while it is large. A set thus ends up with the
+few others that fill several slots of the template in the same way.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardrisk.llm.components import connected_components
 from wardrisk.llm.frames import corpus_sized, store
-from wardrisk.llm.group_links import Similarity
+from wardrisk.llm.group_links import SMALL_BLOCK_MEMBERS, Similarity
 from wardrisk.llm.texts import Texts, lists, per_text
-from wardrisk.workspace import Scratch
+from wardrisk.workspace import Scratch, release
+
+# Elements are one trait if their numbers of holders are alike, and so many random orders have the same holder first.
+HOLDER_SAMPLES = 3
+
+# A set in a group. It has ``lost`` the elements that it cannot share with a partner for whom it is in that group.
+_MEMBER = ("group", "doc_id", "version", "size", "lost")
 
 
-def split_by_rare_elements(members: DataFrame, similarity: Similarity) -> DataFrame:
+def split_by_rare_traits(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Regroup ``members`` (``group``, ``doc_id``, ``payload``) as input for ``spanning_links``.
 
     ``similarity`` must be a threshold on the Jaccard similarity of sets of 64-bit elements. Any two members of a group
-    that it links stay together, and a member that cannot have a link is left out. Holders of an element are only
-    counted or reduced to their minimum, so the work is in proportion to the elements, however common they are.
+    that it links share one of the new groups, and a member that cannot have a link is left out. Holders are only
+    counted or reduced to a minimum, so no task depends on how common an element is.
     """
     with Scratch() as scratch:
-        held = store(_elements(members, similarity))
-        holders = store(held.groupBy("group", "element").count().where("count > 1"))
-        commonest_first = Window.partitionBy("group", "doc_id", "version").orderBy(F.desc("count"), "element")
-        place, size = F.col("place"), F.col("size")
-        placed = held.join(holders, ["group", "element"]).withColumn("place", F.row_number().over(commonest_first))
-        rare = store(placed.withColumn("place", place.cast("long")).where(similarity.linked(place, size)))
-
-        # The smaller set of a pair has a tighter bound, since its partner adds at least as much to their union.
-        leading = rare.where(similarity.linked(place, 2 * size - place))
-        leaders = store(leading.groupBy("group", "element").agg(F.min("doc_id").alias("leader")))
-        parts = connected_components(rare.join(leaders, ["group", "element"]).select("doc_id", "leader"))
-
-        sets = store(rare.select("doc_id", "version", "size").distinct().join(parts.toDF("doc_id", "group"), "doc_id"))
+        placed, traits = _traits(members, similarity)
+        settled = []
+        while not placed.isEmpty():
+            earlier = placed, traits
+            done, placed, traits = _split(placed, traits, similarity)
+            settled.append(done)
+            release(*earlier)
+        sets = reduce(DataFrame.union, settled, placed)
         sizes = store(sets.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("size").alias("n_elements")))
-        regrouped = scratch.keep(store(sets.drop("size").join(sizes, "group")))
+        groups = F.collect_list(F.struct("group", "n_members", "n_elements")).alias("groups")
+        regrouped = scratch.keep(store(sets.join(sizes, "group").groupBy("doc_id", "version").agg(groups)))
     versioned = members.select("doc_id", F.xxhash64("payload").alias("version"), "payload")
-    return versioned.join(corpus_sized(regrouped), ["doc_id", "version"])
+    joined = versioned.join(corpus_sized(regrouped), ["doc_id", "version"])
+    return joined.select("doc_id", "payload", F.inline("groups"))
 
 
-def _elements(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each element of each member's set, with the set's ``size``. ``version`` tells apart sets of one id."""
+def _traits(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members, and a row for each ``trait`` of each with its ``weight`` in elements."""
 
     def as_lists(payloads: Texts) -> pa.ListArray:
         elements, bounds = similarity.as_sets(payloads)
@@ -56,5 +62,50 @@ def _elements(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     elements = per_text(members.sparkSession, as_lists, F.col("payload"), "array<long>").alias("elements")
     sets = members.select("group", "doc_id", F.xxhash64("payload").alias("version"), elements)
-    sized = sets.withColumn("size", F.size("elements").cast("long"))
-    return sized.withColumn("element", F.explode_outer("elements")).drop("elements")
+    sized = store(sets.selectExpr("*", "bigint(size(elements)) AS size", "0L AS lost"))
+    held = sized.select(*_MEMBER, F.explode("elements").alias("element"))
+    first_holders = (F.min(F.xxhash64(F.lit(order), "doc_id")) for order in range(HOLDER_SAMPLES))
+    trait = F.xxhash64(F.floor(F.log2(F.count("*"))), *first_holders).alias("trait")
+    named = store(held.groupBy("group", "element").agg(trait))
+    traits = store(held.join(named, ["group", "element"]).groupBy(*_MEMBER, "trait").agg(F.count("*").alias("weight")))
+    placed = store(sized.select(*_MEMBER))
+    release(sized, named)
+    return placed, traits
+
+
+def _split(placed: DataFrame, traits: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One step: the members of the groups that are final, and the members and traits of those that go on.
+
+    A group stays as it is if its parts together would hold more pairs, as those of a crowd of near copies do.
+    """
+
+    def can_afford(loss: Column) -> Column:
+        shared = F.col("size") - loss
+        return similarity.linked(shared, F.greatest(shared, "smallest") + loss)
+
+    with Scratch() as scratch:
+        groups = store(placed.groupBy("group").agg(F.count("*").alias("n_members"), F.min("size").alias("smallest")))
+        holders = traits.groupBy("group", "trait").count().join(groups, "group")
+        telling = store(holders.where("2 * count <= n_members").select("group", "trait", "count"))
+        rarest_first = Window.partitionBy(*_MEMBER).orderBy("count", "trait")
+        before = F.sum("weight").over(rarest_first) - F.col("weight")
+        listed = store(traits.join(telling, ["group", "trait"]).withColumn("before", before))
+
+        # A null trait ends each list, for the pairs that share none.
+        lengths = listed.select(*_MEMBER, "weight").union(placed.withColumn("weight", F.lit(0)))
+        ends = lengths.groupBy(*_MEMBER).agg(F.sum("weight").alias("before"))
+        firsts = listed.where("count > 1").select(*_MEMBER, "before", "trait").union(ends.selectExpr("*", "NULL"))
+        viable = firsts.join(groups, "group").where(can_afford(F.col("lost") + F.col("before")))
+        moves = store(viable.withColumn("part", F.xxhash64("group", "trait", F.lit("part"))))
+        parts = store(moves.groupBy("group", "part", "trait").count().where("count > 1"))
+        pairs = parts.groupBy("group").agg(F.sum(F.pow("count", 2)).alias("pairs")).join(groups, "group")
+        whole = store(pairs.where("pairs >= pow(n_members, 2)").select("group"))
+
+        goes_on = F.col("trait").isNotNull() & (F.col("count") > SMALL_BLOCK_MEMBERS)
+        fates = parts.join(whole, "group", "left_anti").select("part", goes_on.alias("goes_on"))
+        moved = store(moves.join(fates, "part").select(*_MEMBER, "part", F.col("before").alias("skipped"), "goes_on"))
+        in_part = ("part AS group", "doc_id", "version", "size", "lost + skipped AS lost")
+        done = moved.where("NOT goes_on").selectExpr(*in_part).union(placed.join(whole, "group", "left_semi"))
+        later = moved.where("goes_on").join(listed, list(_MEMBER)).where("before > skipped")
+        results = done, moved.where("goes_on").selectExpr(*in_part), later.selectExpr(*in_part, "trait", "weight")
+        return tuple(scratch.keep(store(each)) for each in results)

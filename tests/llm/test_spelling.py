@@ -57,7 +57,7 @@ def test_searches_reach_exactly_the_leaves_within_one_surplus_and_one_deficit(ve
     counts = np.array(vectors)
     trie = CountTrie(counts)
     row_of_leaf = np.argsort(trie.leaves)
-    found = [sorted(pair) for ends in trie.search(counts) for pair in zip(ends.path, row_of_leaf[ends.node])]
+    found = [sorted(pair) for ends in trie.search(counts, range(4)) for pair in zip(ends.path, row_of_leaf[ends.node])]
     surplus = (counts[:, None] - counts).clip(min=0).sum(axis=2)
     assert sorted(found) == np.argwhere(np.triu((surplus <= 1) & (surplus.T <= 1))).tolist()
 
@@ -66,7 +66,7 @@ def test_searches_reach_exactly_the_leaves_within_one_surplus_and_one_deficit(ve
 @given(st.lists(st.text("abcé😀", min_size=1, max_size=4), min_size=1, max_size=60, unique=True))
 def test_every_near_pair_is_found_once(words):
     spellings = Spellings(words, np.arange(0x20000) % 3, 3)
-    found = [sorted(pair) for batch in near_pairs(spellings, np.arange(len(words))) for pair in zip(*batch)]
+    found = [sorted(pair) for batch in near_pairs(spellings, np.arange(len(words)), range(3)) for pair in zip(*batch)]
     pairs = combinations(range(len(words)), 2)
     assert sorted(found) == [[first, second] for first, second in pairs if one_edit_apart(words[first], words[second])]
 

@@ -15,8 +15,8 @@ import numpy as np
 
 from wardrisk.llm import ragged
 
-# What a search has spent: nothing, the surplus, or the surplus and the deficit.
-NOTHING, SURPLUS, BOTH = range(3)
+# What a search has spent. After one more detour, it has spent the deficit too.
+NOTHING, SURPLUS = range(2)
 
 # The step from its own count that a search can still afford, by what it has spent.
 DETOURS = {NOTHING: -1, SURPLUS: 1}
@@ -47,8 +47,11 @@ class CountTrie:
             edges, self.leaves = np.unique((self.leaves << 32) + level, return_inverse=True)
             self._edges.append(edges)
 
-    def search(self, paths: np.ndarray) -> Iterator[Searches]:
-        """The searches that arrive at a leaf, depth first, when one starts for each row of counts."""
+    def search(self, paths: np.ndarray, surplus_levels: range) -> Iterator[Searches]:
+        """The searches that arrive at a leaf, depth first, when one starts for each row of counts.
+
+        They spend their surplus only at the given levels.
+        """
         zeros = np.zeros(len(paths), np.int64)
         stack = [(0, Searches(np.arange(len(paths)), zeros, zeros + NOTHING, zeros - 1))]
         while stack:
@@ -58,15 +61,16 @@ class CountTrie:
             elif level == len(self._edges):
                 yield searches
             else:
-                stack.append((level + 1, self._descend(searches, level, paths[searches.path, level])))
+                can_turn = (NOTHING, SURPLUS) if level in surplus_levels else (SURPLUS,)
+                stack.append((level + 1, self._descend(searches, level, paths[searches.path, level], can_turn)))
 
-    def _descend(self, searches: Searches, level: int, counts: np.ndarray) -> Searches:
+    def _descend(self, searches: Searches, level: int, counts: np.ndarray, can_turn: tuple[int, ...]) -> Searches:
         straight = searches._replace(node=(searches.node << 32) + counts)
         moves = [straight]
-        for spent, step in DETOURS.items():
+        for spent in can_turn:
             path, edge, _, surplus = straight.take(searches.spent == spent)
             surplus = np.where(surplus < 0, level, surplus)
-            moves.append(Searches(path, edge + step, np.full_like(path, spent + 1), surplus))
+            moves.append(Searches(path, edge + DETOURS[spent], np.full_like(path, spent + 1), surplus))
         moved, edges = Searches(*map(np.concatenate, zip(*moves))), self._edges[level]
         children = np.searchsorted(edges, moved.node).clip(max=len(edges) - 1)
         return moved._replace(node=children).take(edges[children] == moved.node)
@@ -106,7 +110,9 @@ class Spellings:
         return ragged.sums(ours != theirs, bounds) == 0
 
 
-def near_pairs(spellings: Spellings, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def near_pairs(
+    spellings: Spellings, members: np.ndarray, surplus_levels: range, within_leaves: bool = True
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of (word, member) that are one edit apart, as the searches of all words find them in the members' trie.
 
     A leaf can hold many anagrams, so its words are not compared with each visitor in turn. The search tells from which
@@ -128,7 +134,8 @@ def near_pairs(spellings: Spellings, members: np.ndarray) -> Iterator[tuple[np.n
     by_kind, kind_bounds = np.argsort(kinds), ragged.bounds_of(np.bincount(kinds, minlength=len(firsts) * n_groups))
     opens_run = ragged.run_heads(spellings.letters) | (places == 0)
 
-    for path, leaf, spent, surplus in trie.search(spellings.counts[firsts]):
+    for arrivals in trie.search(spellings.counts[firsts], surplus_levels):
+        path, leaf, spent, surplus = arrivals.take((arrivals.spent != NOTHING) | within_leaves)
         starts = kind_bounds[path * n_groups + surplus.clip(min=0)]
         sizes = kind_bounds[path * n_groups + np.where(surplus < 0, n_groups, surplus + 1)] - starts
         for first, last in ragged.portions(ragged.bounds_of(sizes), BATCH):

@@ -1,7 +1,11 @@
 """Grouping the spellings of a word under its usual form, by a search in a trie of letter counts.
 
-The trie of a large vocabulary fits no machine. Its crowded nodes are a table, through which Spark leads every search
-level by level. Each subtrie below them is built by one task, which finishes the searches that reach it.
+The trie of a large vocabulary fits no machine, so each of its subtries is built and searched by one task. To keep
+searches from branching into many subtries, the levels are taken in three rotations. An edit changes at most two counts,
+so in one rotation two near words agree in the whole first third and part in the second, and only that one reports them.
+
+A node below the first third may still have too many words for a task. Such crowded nodes are a table, through which
+Spark leads the searches level by level.
 """
 
 import heapq
@@ -12,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardrisk.llm.count_trie import BOTH, DETOURS, NOTHING, SURPLUS, Spellings, near_pairs
+from wardrisk.llm.count_trie import DETOURS, NOTHING, SURPLUS, Spellings, near_pairs
 from wardrisk.llm.frames import store
 from wardrisk.llm.texts import lists
 from wardrisk.workspace import Scratch, release, ship_package
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 
-# The levels of the trie.
+# The levels of the trie, and the middle third in which a search may first leave its own path.
 LETTER_GROUPS = 12
+ROTATIONS = range(0, LETTER_GROUPS, LETTER_GROUPS // 3)
+SURPLUS_LEVELS = range(ROTATIONS[1], ROTATIONS[2])
 
 # The most words in one task's subtrie, and how many times as many searches from elsewhere the task takes.
 SUBTRIE_WORDS = 65_536
@@ -98,23 +104,32 @@ def _search_top(words: DataFrame, subtrie_words: int) -> DataFrame:
 
     A ``node`` is a hash of the counts that lead to it. The word belongs to the one at which it has ``spent`` nothing.
     """
-    path = [F.lit(0).cast("long")]
+    rotated = words.withColumn("rotation", F.explode(F.lit(list(ROTATIONS))))
+
+    def count_at(level: int) -> Column:
+        return F.get("counts", (F.col("rotation") + level) % LETTER_GROUPS)
+
+    path = [F.col("rotation").cast("long")]
     for level in range(LETTER_GROUPS):
-        path.append(F.xxhash64(path[-1], F.col("counts")[level]))
-    sizes = words.select(F.posexplode(F.array(*path)).alias("level", "node")).groupBy("level", "node").count()
-    crowded = store(sizes.where(F.col("count") > subtrie_words).selectExpr("level", "node", "true AS crowded"))
-    n_levels = crowded.select("level").distinct().count()
-
-    visits = words.withColumns({"node": path[0], "spent": F.lit(NOTHING), "crowded": F.lit(n_levels > 0)})
-    for level in range(min(n_levels, LETTER_GROUPS)):
-        ways = F.expr(f"explode(if(crowded AND spent != {BOTH}, array(0, 1), array(0)))")
+        path.append(F.xxhash64(path[-1], count_at(level)))
+    first = SURPLUS_LEVELS.start
+    sizes = rotated.select(F.posexplode(F.array(*path[first:])).alias("depth", "node")).groupBy("depth", "node").count()
+    crowded = store(sizes.where(F.col("count") > subtrie_words).selectExpr("depth", "node", "true AS crowded"))
+
+    def arriving(searches: DataFrame, level: int) -> DataFrame:
+        return searches.join(crowded.where(F.col("depth") == level - first), "node", "left").fillna({"crowded": False})
+
+    visits = arriving(rotated.withColumns({"node": path[first], "spent": F.lit(NOTHING)}), first)
+    for level in range(first, LETTER_GROUPS)[: crowded.select("depth").distinct().count()]:
+        can_turn = F.col("crowded") & F.col("spent").isin(SURPLUS, NOTHING if level in SURPLUS_LEVELS else SURPLUS)
+        ways = F.explode(F.when(can_turn, F.lit([0, 1])).otherwise(F.lit([0])))
         step = F.when(F.col("spent") == NOTHING, DETOURS[NOTHING]).otherwise(DETOURS[SURPLUS])
-        count = F.col("counts")[level] + F.col("detour") * step
+        count = count_at(level) + F.col("detour") * step
         child = F.when(F.col("crowded"), F.xxhash64("node", count)).otherwise(F.col("node"))
         moved = visits.withColumn("detour", ways).where(count >= 0)
-        moved = moved.select("word", "n", "counts", child.alias("node"), F.expr("spent + detour AS spent"))
-        visits = moved.join(crowded.where(F.col("level") == level + 1), "node", "left").fillna({"crowded": False})
-    return store(visits.select("word", "n", "node", "spent", "crowded"))
+        moved = moved.select("word", "n", "counts", "rotation", child.alias("node"), F.expr("spent + detour AS spent"))
+        visits = arriving(moved, level + 1)
+    return store(visits.select("word", "n", "rotation", "node", "spent", "crowded"))
 
 
 def _search_subtries(visits: DataFrame, group_of: np.ndarray, subtrie_words: int) -> DataFrame:
@@ -125,23 +140,24 @@ def _search_subtries(visits: DataFrame, group_of: np.ndarray, subtrie_words: int
     dealt = visits.join(inhabited, "node").withColumn("own_share", F.pmod(F.xxhash64("word"), "shares"))
     share = F.expr(f"explode(if(spent = {NOTHING}, sequence(0, shares - 1), array(own_share)))")
     roles = (f"spent = {NOTHING} AS member", "share = own_share AS searches")
-    tasks = dealt.withColumn("share", share).selectExpr("node", "share", "word", "n", *roles).groupBy("node", "share")
-    return tasks.applyInArrow(lambda rows: _search_subtrie(rows, group_of), _TALLY_SCHEMA)
+    rows = dealt.withColumn("share", share).selectExpr("node", "share", "rotation", "word", "n", *roles)
+    return rows.groupBy("node", "share").applyInArrow(lambda own: _search_subtrie(own, group_of), _TALLY_SCHEMA)
 
 
 def _search_subtrie(rows: pa.Table, group_of: np.ndarray) -> pa.Table:
     """For each word, how many near words this task finds, and the most frequent. Pairs never leave the task."""
     rows = rows.sort_by([("n", "descending"), ("word", "ascending")])
-    member, searches = rows["member"].to_numpy(), rows["searches"].to_numpy()
-    spellings = Spellings(rows["word"].to_pylist(), group_of, LETTER_GROUPS)
+    member, searches, rotation = rows["member"].to_numpy(), rows["searches"].to_numpy(), rows["rotation"][0].as_py()
+    level_of = (group_of + (LETTER_GROUPS - rotation)) % LETTER_GROUPS
+    spellings = Spellings(rows["word"].to_pylist(), level_of, LETTER_GROUPS)
     n_near, best = np.zeros(len(rows), np.int64), np.full(len(rows), len(rows))
-    for visitor, other in near_pairs(spellings, np.flatnonzero(member)):
+    for visitor, other in near_pairs(spellings, np.flatnonzero(member), SURPLUS_LEVELS, within_leaves=rotation == 0):
         pairs = np.array([visitor, other])[:, searches[visitor]]
         np.add.at(n_near, pairs.ravel(), 1)
         np.minimum.at(best, pairs.ravel(), pairs[::-1].ravel())
     forms = rows.take(pa.array(best, mask=n_near == 0))
     tallies = {"word": rows["word"], "n": rows["n"], "n_near": n_near, "form": forms["word"], "form_n": forms["n"]}
-    return pa.table(tallies).filter((n_near > 0) | (member & searches))
+    return pa.table(tallies).filter((n_near > 0) | (member & searches & (rotation == 0)))
 
 
 def _verify_crowded_leaves(visits: DataFrame) -> DataFrame:
@@ -155,7 +171,8 @@ def _verify_crowded_leaves(visits: DataFrame) -> DataFrame:
 
     members = visits.where(F.col("spent") == NOTHING)
     held = remains(members, "array(word)", "true").selectExpr("node", "gap", "rest", "word AS other", "n AS other_n")
-    asked = remains(visits, f"if(spent = {SURPLUS}, array_distinct({rests}), array())", f"spent != {SURPLUS}")
+    visitors = visits.where(f"spent != {NOTHING} OR rotation = 0")
+    asked = remains(visitors, f"if(spent = {SURPLUS}, array_distinct({rests}), array())", f"spent != {SURPLUS}")
     pairs = asked.join(held, ["node", "gap", "rest"]).where(f"spent != {NOTHING} OR word < other")
     both_ways = "stack(2, word, n, 1L, other, other_n, other, other_n, 1L, word, n) AS (word, n, n_near, form, form_n)"
     return pairs.selectExpr(both_ways).union(members.selectExpr("word", "n", "0L", "string(NULL)", "bigint(NULL)"))

@@ -28,7 +28,7 @@ BRANCH_ROWS = 32_768
 MAX_TASK_ROWS = 1 << 20
 
 # A task grows smaller nodes side by side, up to about this many rows of them.
-GROUP_ROWS = 8_192
+GROUP_ROWS = 16_384
 
 # A shuffle takes about as long as two passes, so it is used only if more levels than that remain.
 MIN_BRANCH_LEVELS = 3
@@ -37,7 +37,10 @@ MIN_BRANCH_LEVELS = 3
 HISTOGRAM_BYTES_PER_TASK = 128 << 20
 
 # If all reports of a level are this small together, they are collected, which saves the shuffle.
-COLLECTED_BYTES = 8 << 20
+COLLECTED_BYTES = 24 << 20
+
+# From this many levels in all fits, one more pass for the leaves costs less than hessians in every histogram.
+LEVELS_PER_EXTRA_PASS = 32
 
 NODES_PER_CHOICE = 16
 
@@ -51,16 +54,15 @@ _VISIT = np.dtype([("row", "i4"), ("place", "i4"), ("margin", "f8"), ("label", "
 
 def boost(rows: BoostingRows, search: SplitSearch, n_trees: np.ndarray) -> tuple[list[FullTrees], np.ndarray]:
     """The first tree of every fit, then the second and so on; and the gains of their splits, as fits by features."""
-    most_wanted = np.maximum(2**search.rules.depth // 4, 1).sum()
-    collected = rows.n_tasks * most_wanted * search.node_bytes <= COLLECTED_BYTES
-    search = search if collected else search.without_idle_hessians()
+    if search.rules.depth.sum() >= LEVELS_PER_EXTRA_PASS:
+        search = search.without_idle_hessians()
     steps, gains = [], 0
     for step in range(n_trees.max()):
         if steps:
             rows.add(steps[-1])
         fits = np.flatnonzero(n_trees > step)
         growth = Growth(search, Nodes(fits, np.ones_like(fits), np.full_like(fits, rows.n_rows)))
-        (_split_collected if collected else _split_on_executors)(growth, rows)
+        _grow_levels(growth, rows)
         if len(growth.open.tree):
             growth.graft(_grow_branches(growth, rows))
         trees, new_gains = growth.finish(partial(_measure_leaves, rows))
@@ -69,8 +71,40 @@ def boost(rows: BoostingRows, search: SplitSearch, n_trees: np.ndarray) -> tuple
     return steps, gains
 
 
-def _level_reports(growth: Growth, rows: BoostingRows) -> Iterator[DataFrame]:
-    """The tasks' histograms, level by level, until only branches remain. Roots are split where their rows lie."""
+def _grow_levels(growth: Growth, rows: BoostingRows) -> None:
+    """Split level by level from histograms, until only branches remain. Roots are always split where their rows lie.
+
+    A split node's histograms stay where the split was chosen, and meet those of its smaller child on the next level.
+    """
+    search, collected, cached = growth.search, [], []
+    try:
+        while len(growth.wanted.tree) and not _only_branches_remain(growth):
+            reports, n_bytes = _reports(growth, rows), len(growth.wanted.tree) * search.node_bytes
+            if not cached and rows.n_tasks * n_bytes <= COLLECTED_BYTES:
+                chosen = pa.Table.from_batches(_choose([*reports.toArrow().to_batches(), *collected], search))
+                collected = chosen.drop_null().to_batches()
+            else:
+                if cached:
+                    reports = reports.union(cached[-1].where("sums IS NOT NULL"))
+                elif collected:
+                    reports = reports.union(rows.spark.createDataFrame(pa.Table.from_batches(collected)))
+                cached.append(_choose_on_executors(reports, search, n_bytes).persist())
+                chosen = cached[-1].select("split").toArrow()
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+            growth.absorb(unpack(chosen["split"], SPLIT))
+    finally:
+        while cached:
+            cached.pop().unpersist()
+
+
+def _only_branches_remain(growth: Growth) -> bool:
+    levels_left = growth.search.rules.depth.max() - growth.level
+    return growth.level > 0 and levels_left >= MIN_BRANCH_LEVELS and growth.open.n_rows.max() <= BRANCH_ROWS
+
+
+def _reports(growth: Growth, rows: BoostingRows) -> DataFrame:
+    """Every task's histograms of the wanted nodes."""
     search, n_rows = growth.search, rows.n_rows
 
     def report(nodes: Nodes, all_visits: Iterator[Visits]) -> Iterator[dict]:
@@ -80,42 +114,17 @@ def _level_reports(growth: Growth, rows: BoostingRows) -> Iterator[DataFrame]:
         sums = [each.tobytes() for each in found.swapaxes(0, 1)]
         yield {"tree": nodes.tree, "node": nodes.node, "sums": sums, "split": [None] * len(sums)}
 
-    while n_wanted := len(growth.wanted.tree):
-        levels_left = search.rules.depth.max() - growth.level
-        if growth.level > 0 and levels_left >= MIN_BRANCH_LEVELS and growth.open.n_rows.max() <= BRANCH_ROWS:
-            return
-        slices = map(growth.wanted.take, row_slices(n_wanted, search.node_bytes, HISTOGRAM_BYTES_PER_TASK))
-        reports = (rows.visit(growth.route_to(nodes), partial(report, nodes), _REPORTS) for nodes in slices)
-        yield reduce(DataFrame.union, reports)
-
-
-def _split_collected(growth: Growth, rows: BoostingRows) -> None:
-    chosen: list[pa.RecordBatch] = []
-    for reports in _level_reports(growth, rows):
-        chosen = list(_choose([*reports.toArrow().to_batches(), *(each.drop_null() for each in chosen)], growth.search))
-        growth.absorb(unpack(pa.Table.from_batches(chosen)["split"], SPLIT))
+    slices = map(growth.wanted.take, row_slices(len(growth.wanted.tree), search.node_bytes, HISTOGRAM_BYTES_PER_TASK))
+    parts = (rows.visit(growth.route_to(nodes), partial(report, nodes), _REPORTS) for nodes in slices)
+    return reduce(DataFrame.union, parts)
 
 
-def _split_on_executors(growth: Growth, rows: BoostingRows) -> None:
-    """A split node's histograms stay in the cache, and meet those of its smaller child in the next shuffle."""
-    cached: list[DataFrame] = []
-    try:
-        for reports in _level_reports(growth, rows):
-            n_wanted, n_cores = len(growth.wanted.tree), reports.sparkSession.sparkContext.defaultParallelism
-            n_bytes = n_wanted * growth.search.node_bytes
-            worthwhile = min(n_cores, n_wanted, ceil(rows.n_tasks * n_bytes / HISTOGRAM_BYTES_PER_TASK * 16))
-            n_tasks = max(worthwhile, ceil(2 * n_bytes / HISTOGRAM_BYTES_PER_TASK))
-            if cached:
-                reports = reports.union(cached[-1].where("sums IS NOT NULL"))
-            families = reports.selectExpr("*", "if(split IS NULL, shiftright(node, 1), node) AS parent")
-            dealt = families.repartition(n_tasks, "tree", "parent")
-            cached.append(dealt.mapInArrow(partial(_choose, search=growth.search), _REPORTS).persist())
-            growth.absorb(unpack(cached[-1].select("split").toArrow()["split"], SPLIT))
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-    finally:
-        while cached:
-            cached.pop().unpersist()
+def _choose_on_executors(reports: DataFrame, search: SplitSearch, n_bytes: int) -> DataFrame:
+    """A task holds the sums of its nodes and their parents, which take ``n_bytes`` each for the whole level."""
+    n_busy = min(reports.sparkSession.sparkContext.defaultParallelism, n_bytes // search.node_bytes)
+    families = reports.selectExpr("*", "if(split IS NULL, shiftright(node, 1), node) AS parent")
+    dealt = families.repartition(max(n_busy, ceil(2 * n_bytes / HISTOGRAM_BYTES_PER_TASK)), "tree", "parent")
+    return dealt.mapInArrow(partial(_choose, search=search), _REPORTS)
 
 
 def _choose(batches: Iterable[pa.RecordBatch], search: SplitSearch) -> Iterator[pa.RecordBatch]:

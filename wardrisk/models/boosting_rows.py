@@ -27,8 +27,9 @@ from wardrisk.models.trees import Binning
 from wardrisk.operators.blocks import Block, Blocks
 from wardrisk.workspace import checkpoint, release
 
-# Finished trees travel with each pass until this many levels of them are added to the cached margins.
-LEVELS_PER_UPDATE = 16
+# Finished trees travel with each pass, until the passes for one more tree would descend this many of their levels.
+# They are then added to the cached margins.
+LEVELS_PER_UPDATE = 48
 UPDATES_PER_CHECKPOINT = 8
 
 # The most (fit, row) pairs that a task lays out at once.
@@ -106,6 +107,7 @@ class BoostingRows:
         self._margins: DataFrame | None = None
         self._cached = [self._bins.withColumn("margins", F.lit(None).cast("binary")).persist()]
         self._updates: list[Broadcast] = []
+        self._n_passes = 0
 
     def __enter__(self) -> BoostingRows:
         return self
@@ -125,12 +127,14 @@ class BoostingRows:
             for columns in work(visits for block in blocks for visits in fits.visits(block, route)):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
+        self._n_passes += 1
         return self._cached[-1].mapInArrow(in_task, schema)
 
     def add(self, trees: FullTrees) -> None:
         """Add the next tree of every fit to the margins."""
         self.fits = replace(self.fits, pending=(*self.fits.pending, trees))
-        if len(self.fits.pending) * trees.depth < LEVELS_PER_UPDATE:
+        n_passes, self._n_passes = self._n_passes, 0
+        if n_passes * len(self.fits.pending) * trees.depth < LEVELS_PER_UPDATE:
             return
         fits = self.spark.sparkContext.broadcast(self.fits)
         self._updates.append(fits)

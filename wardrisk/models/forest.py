@@ -1,8 +1,8 @@
 """A random forest of fully grown trees, trained and kept on the cluster.
 
 Such trees have about as many nodes as there are rows, which rules out MLlib's forest: it holds every node in one
-process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node's rows
-fit a task, they are sent there and the task finishes that branch (Panda et al., 2009). The branches stay in a table.
+process. Here only the top of each tree is collected, split by split, from tallies over all blocks. Once a node has few
+enough rows, they are sent to a task, which finishes that branch (Panda et al., 2009). The branches stay in a table.
 
 Trees with different tops need each row in different tasks, so on a large table the shuffle would grow with the trees.
 There, groups of trees therefore share one top, a trunk (Gieseke and Igel, 2018). A row travels once for each trunk,
@@ -36,6 +36,10 @@ from wardrisk.models.trees import MAX_BINS, Binning, Tree
 from wardrisk.operators.parcels import hash_keys, positions_by_value
 from wardrisk.workspace import materialize
 
+# A node's tally has about this many entries, so a tree with a top of its own splits larger nodes from tallies, up to
+# about so many branches.
+TALLY_ROWS = 4_096
+BRANCHES_PER_TREE = 64
 NODES_PER_CHOICE = 64
 
 # A task's tallies are small only while its rows lie in few nodes. Once a top has this many times as many open nodes as
@@ -83,7 +87,8 @@ class RandomForest(Classifier):
         n_rows, width = data.blocks.n_rows, len(data.features)
         n_tops = min(self.trees, self.trunks) if n_rows > self.trunk_rows else self.trees
         plan = _Plan(self.seed, self.trees, n_tops, width, max(1, math.isqrt(width)), self.max_depth)
-        largest_branch = self.trunk_rows if plan.shares_tops else self.branch_rows
+        below_own_top = min(self.branch_rows, max(TALLY_ROWS, n_rows // BRANCHES_PER_TREE))
+        largest_branch = self.trunk_rows if plan.shares_tops else below_own_top
         if n_tops * n_rows > MAX_BRANCHES * max(largest_branch, 1):
             raise ValueError("the tops would be too large to broadcast: raise trunk_rows and branch_rows")
 
@@ -183,9 +188,8 @@ def _tally(plan: _Plan, frontiers: Broadcast, served: int, rows: np.ndarray) ->
 
 
 def _grow_branches(rows: ForestRows, plan: _Plan, growths: Mapping[int, GiniTreeGrowth], room: int) -> DataFrame:
-    """The table of all branches. Those reached by the same first turn have many rows in common and share tasks."""
+    """The table of all trees' branches, grown in tasks with ``room`` for so many rows."""
     sizes = [(top, node, each.n_rows) for top, growth in growths.items() for node, each in growth.set_aside.items()]
-    sizes.sort(key=lambda branch: (growths[branch[0]].tree.feature[0], min(branch[1], 3)))
     routes = rows.broadcast(Routes.packing(_trees_of(growths), sizes, room))
     starts = rows.broadcast({top: growth.branch_starts() for top, growth in growths.items()})
     arrow_schema = to_arrow_schema(StructType.fromDDL(_BRANCHES_SCHEMA))

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, scratch_folders, sql_settings
 from wardrisk.llm import phrase_counts, queries, queries_sql
 from wardrisk.llm.collocations import mine_collocations, rank_collocations
-from wardrisk.llm.phrase_counts import Schedule, active_occurrences, frequent_phrases
+from wardrisk.llm.phrase_counts import Schedule, frequent_phrases, spell_frequent, tally_active
 from wardrisk.sources.tables import small_table
 
 SCHEMA = "lang string, text string"
@@ -56,29 +56,31 @@ def rows_of(df) -> list[tuple]:
     return sorted(map(tuple, df.collect()))
 
 
-@pytest.mark.parametrize(("n_shards", "n_slots"), [(1, 1 << 20), (4, 1 << 20), (3, 500), (2, 1)])
-def test_counts_are_exact_for_any_shards_and_however_crowded_the_schedule(spark, n_shards, n_slots):
-    found = frequent_phrases(small_table(spark, ROWS, SCHEMA), 5, 4, n_shards, n_slots)
+@pytest.mark.parametrize(("n_shards", "schedule_bits"), [(1, 20), (4, 20), (3, 9), (2, 0)])
+def test_counts_are_exact_for_any_shards_and_however_crowded_the_schedule(spark, n_shards, schedule_bits):
+    found = frequent_phrases(small_table(spark, ROWS, SCHEMA), 5, 4, n_shards, schedule_bits)
     expected = [(*key, count) for key, count in count_everything(ROWS).items() if count >= 5]
     assert rows_of(found.drop("n_words")) == sorted(expected)
 
 
 def test_a_phrase_is_counted_for_one_cycle_from_when_both_its_subphrases_are_frequent(spark):
-    batch, schedule = pa.record_batch({"lang": ["en"], "seed": [7], "text": ["a b c"]}), Schedule(1 << 20, 3)
-    counted = []
+    batches, anything = [pa.record_batch({"lang": ["en"], "seed": [7], "text": ["a b c"]})], Schedule(spark, 0, 1, 3)
+    anything.record(small_table(spark, [(0,)], "key long"))
+    keys = {row["phrase"]: row["key"] for batch in spell_frequent(batches, anything) for row in batch.to_pylist()}
+    schedule, counted = Schedule(spark, bits=20, n_shards=3, max_words=3), []
     for reaching in (["a", "b"], ["c", "a b"], ["b c"], [], [], [], []):
-        rows = pa.Table.from_batches(active_occurrences([batch], schedule, 3)).to_pylist()
-        counted.append("|".join(row["phrase"] for row in rows if row["n_words"]))
-        schedule.record(small_table(spark, [(row["slot"],) for row in rows if row["phrase"] in reaching], "slot int"))
-    assert counted == ["a|b|c", "a|b|c|a b", "a|b|c|a b|b c", "a b|b c|a b c", "b c|a b c", "a b c", ""]
+        tallied = {key for batch in tally_active(batches, schedule) for key in batch["key"].to_pylist()}
+        counted.append("|".join(sorted(phrase for phrase, key in keys.items() if phrase and key in tallied)))
+        schedule.record(small_table(spark, [(keys[phrase],) for phrase in reaching], "key long"))
+    assert counted == ["a|b|c", "a|a b|b|c", "a|a b|b|b c|c", "a b|a b c|b c", "a b c|b c", "a b c", ""]
 
 
 def test_an_even_corpus_takes_fewer_scans_than_a_cycle_per_length(spark, monkeypatch):
     store, stored = phrase_counts.store, []
-    monkeypatch.setattr(phrase_counts, "store", lambda df: stored.append(df) or store(df))
+    monkeypatch.setattr(phrase_counts, "store", lambda df: stored.append(df.columns) or store(df))
     docs = small_table(spark, [("en", f"once upon a time. {number}") for number in range(200)], SCHEMA)
     assert frequent_phrases(docs, 5, 4, n_shards=4).where("n_words = 4").first()["count"] == 200
-    assert len(stored) == 4 + 3
+    assert sum("first_scan" in columns for columns in stored) == 4 + 3
 
 
 def test_the_ranking_agrees_with_its_definition_whatever_other_columns_there_are(spark):

@@ -1,12 +1,11 @@
 """Each language's set phrases: word sequences that hold together however they are cut in two."""
 
-from math import isqrt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardrisk.llm.frames import store
-from wardrisk.llm.phrase_counts import frequent_phrases
+from wardrisk.llm.phrase_counts import MAX_SCHEDULE_BITS, frequent_phrases
+from wardrisk.operators.ordered import number_rows
 from wardrisk.workspace import Scratch
 
 # The score of a phrase whose parts never occur without each other.
@@ -14,7 +13,12 @@ FULL_SCORE = 1_000_000
 
 
 def mine_collocations(
-    docs: DataFrame, min_count: int = 30, max_words: int = 4, top: int = 2000, absorbed_percent: int = 80
+    docs: DataFrame,
+    min_count: int = 30,
+    max_words: int = 4,
+    top: int = 2000,
+    absorbed_percent: int = 80,
+    schedule_bits: int = MAX_SCHEDULE_BITS,
 ) -> DataFrame:
     """The ``top`` phrases of each ``lang``, as ``rank_collocations`` gives them, from the counts of all texts.
 
@@ -22,7 +26,7 @@ def mine_collocations(
     row counts again. Other columns are ignored. An empty table, or a language without candidates, gives no rows.
     """
     with Scratch() as scratch:
-        counts = frequent_phrases(docs, min_count, max_words)
+        counts = frequent_phrases(docs, min_count, max_words, schedule_bits=schedule_bits)
         return scratch.keep(store(rank_collocations(counts, top, absorbed_percent)))
 
 
@@ -38,7 +42,7 @@ def rank_collocations(counts: DataFrame, top: int, absorbed_percent: int) -> Dat
     longest = store(_inner_phrases(candidates).groupBy("lang", "phrase").agg(F.max("a").alias("outer")))
     scored = _weakest_cuts(candidates, counts).join(longest, ["lang", "phrase"], "left")
     free = store(scored.where(f"outer IS NULL OR 100BD * outer < {absorbed_percent}BD * a"))
-    totals = counts.where("n_words = 0").selectExpr("lang", "count AS n")
+    totals = store(counts.where("n_words = 0").selectExpr("lang", "count AS n"))
     ranked = _best_per_language(free, top).join(totals, "lang")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
@@ -64,9 +68,7 @@ def _inner_phrases(candidates: DataFrame) -> DataFrame:
 
 
 def _best_per_language(phrases: DataFrame, top: int) -> DataFrame:
-    """Heats and a final, both of about the root of the rows times ``top``, so no task sorts a whole language."""
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(1 + isqrt(phrases.count() // top)))
-    for rivals in (["lang", heat], ["lang"]):
-        best_first = Window.partitionBy(*rivals).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        phrases = phrases.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
-    return phrases.withColumn("rank", F.col("rank").cast("long"))
+    """Phrases are ranked in balanced ranges, so no task sorts a whole language."""
+    falling = {"minus_score": -F.col("score"), "minus_a": -F.col("a")}
+    placed = number_rows(phrases.withColumns(falling), ["lang"], [*falling, "phrase"], "place")
+    return placed.where(F.col("place") < top).withColumn("rank", F.col("place") + 1)

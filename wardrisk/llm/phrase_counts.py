@@ -4,25 +4,26 @@ The corpus is dealt into shards, which are scanned in a cycle. Words are counted
 joins at the first scan after both of its subphrases have reached the threshold, without waiting for the cycle to end,
 and leaves once it has seen every shard. So one scan counts phrases of all lengths.
 
-The counters are a table keyed by the phrases themselves. Candidates are never listed: a task works out from the
-subphrases of each occurrence whether its phrase is being counted.
+Candidates are never listed: a task works out from the subphrases of each occurrence whether its phrase is being
+counted. Nearly all counters stay below the threshold, so they are a table of 64-bit hashes. Only the frequent phrases
+are spelled out, in one last pass. Among a billion counters, a phrase shares its hash with a chance of 1 in 18 billion.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
 from wardrisk.llm.frames import store
 from wardrisk.llm.texts import Texts
+from wardrisk.operators.parcels import positions_by_value
 from wardrisk.workspace import Scratch, release, scratch_folder, ship_package
 
 # No phrase reaches across one of these characters.
@@ -31,143 +32,186 @@ UNKNOWN_LANGUAGE = "und"
 
 SHARDS = 3
 
-# Bounds the schedule at a byte per slot in a task, and at four bytes per slot in all its broadcasts together.
-SCHEDULE_SLOTS = 1 << 26
+# The schedule has a slot of one byte for about every so many bytes of compressed text. The limit bounds its broadcast.
+BYTES_PER_SLOT = 8
+MAX_SCHEDULE_BITS = 27
 
+# A task tallies so many occurrences at a time, and remembers about so many phrases as spelled.
+TALLIED_AT_ONCE = 1 << 22
+REMEMBERED_PHRASES = 1 << 20
+
+_COUNTER = ("key", "n_words", "first_scan")
 _IS_BREAK = np.isin(np.arange(256), list(PHRASE_BREAKS))
-_KEY = ("lang", "phrase", "n_words", "slot", "first_scan")
-_OCCURRENCE_SCHEMA = "lang string, phrase string, n_words int, slot int, first_scan int, count long"
 
 
-@dataclass(frozen=True)
 class Schedule:
-    """After which scan each phrase reached the threshold, in a fixed number of slots that phrases are hashed to.
+    """After which scan each phrase reached the threshold, in ``2 ** bits`` slots that phrases are hashed to.
 
     A slot keeps the earliest scan of its phrases and never changes afterwards. Sharing a slot can thus make a phrase
     start early or needlessly, but every phrase that starts is counted in each shard exactly once.
     """
 
-    n_slots: int
-    n_shards: int
-    reached: list[Broadcast] = field(default_factory=list)
-
-    @property
-    def scan(self) -> int:
-        """The number of the coming scan."""
-        return len(self.reached)
-
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * np.uint64(self.n_slots) >> 32).astype(np.int32)
-
-    def frequent_from(self) -> np.ndarray:
-        """For each slot, the first scan that knows it to be frequent, or 0 if none does."""
-        scans = np.zeros(self.n_slots, np.min_scalar_type(self.scan))
-        for scan, slots in enumerate(self.reached, 1):
-            scans[slots.value] = scan
-        return scans
+    def __init__(self, spark: SparkSession, bits: int, n_shards: int, max_words: int) -> None:
+        self.n_shards, self.max_words = n_shards, max_words
+        # The number of the coming scan, and for each slot the first scan that knows it to be frequent, or 0.
+        self.scan = 0
+        self.slots = spark.sparkContext.broadcast(np.zeros(1 << bits, np.min_scalar_type(n_shards * max_words + 1)))
 
     def record(self, frequent: DataFrame) -> bool:
-        """End a scan, in which the phrases with these slots reached the threshold. True if a slot was new."""
-        slots = frequent.select("slot").distinct().toArrow()["slot"].to_numpy()
-        new = np.sort(slots[self.frequent_from()[slots] == 0])
-        self.reached.append(frequent.sparkSession.sparkContext.broadcast(new))
-        return len(new) > 0
+        """End a scan, in which the phrases with these keys reached the threshold. True if a slot was new."""
+        earlier, self.scan = self.slots, self.scan + 1
+        slot = F.pmod("key", F.lit(len(earlier.value))).cast("int")
+        packed = frequent.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), slot)))
+        places, words = (column.to_numpy() for column in packed.toArrow().columns)
+        bitmap = np.zeros(len(earlier.value) // 64 + 1, "<i8")
+        bitmap[places] = words
+        new = np.unpackbits(bitmap.view(np.uint8), count=len(earlier.value), bitorder="little") & (earlier.value == 0)
+        if new.any():
+            self.slots = frequent.sparkSession.sparkContext.broadcast(np.where(new, self.scan, earlier.value))
+            earlier.destroy()
+        return self.slots is not earlier
 
 
 def frequent_phrases(
-    docs: DataFrame, min_count: int, max_words: int, n_shards: int = SHARDS, n_slots: int = SCHEDULE_SLOTS
+    docs: DataFrame, min_count: int, max_words: int, n_shards: int = SHARDS, schedule_bits: int = MAX_SCHEDULE_BITS
 ) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and ``count`` of all phrases of up to ``max_words`` with ``min_count`` or more.
 
     A phrase is words between two ``PHRASE_BREAKS``, with A to Z in lower case and joined by one space. Overlapping
-    occurrences all count. The phrase of no words has the count of all words of its language, however few they are.
-    Neither ``n_shards`` nor ``n_slots`` affects the result.
+    occurrences all count. The phrase of no words occurs once for each word of its language. Neither ``n_shards`` nor
+    ``schedule_bits``, which limits the schedule's size, affects the result.
     """
-    if min(min_count, max_words, n_shards, n_slots) < 1:
-        raise ValueError("min_count, max_words, n_shards and n_slots must be at least 1")
+    if min(min_count, max_words, n_shards) < 1 or not 0 <= schedule_bits <= 30:
+        raise ValueError("min_count, max_words and n_shards must be at least 1, and schedule_bits at most 30")
     ship_package(docs.sparkSession)
-    schedule, counters, n_scans = Schedule(n_slots, n_shards), None, n_shards
     with Scratch() as scratch:
-        shards = _deal(docs, n_shards)
-        while schedule.scan < n_scans:
-            shard = shards.where(F.col("shard") == schedule.scan % n_shards)
-            find = partial(active_occurrences, schedule=schedule, max_words=max_words)
-            found = shard.select("lang", F.xxhash64("lang").alias("seed"), "text").mapInArrow(find, _OCCURRENCE_SCHEMA)
-            rows = found.withColumn("before", F.lit(0))
-            if counters is not None:
-                rows = rows.unionByName(counters.withColumn("before", F.col("count")))
-            summed = rows.groupBy(*_KEY).agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
-            goes_on = F.col("first_scan") + n_shards > schedule.scan + 1
-            earlier, counters = counters, store(summed.where(goes_on | F.expr(f"count >= {min_count} OR n_words = 0")))
-            if earlier is not None:
-                release(earlier)
-            crossed = f"before < {min_count} AND count >= {min_count} AND n_words BETWEEN 1 AND {max_words - 1}"
-            if schedule.record(counters.where(crossed)):
-                n_scans = schedule.scan + n_shards
-        for slots in schedule.reached:
-            slots.destroy()
-        return scratch.keep(counters).select("lang", "phrase", "n_words", "count")
-
-
-def active_occurrences(
-    batches: Iterator[pa.RecordBatch], schedule: Schedule, max_words: int
-) -> Iterator[pa.RecordBatch]:
-    """A row for each occurrence of a phrase that is being counted. Texts come with ``lang`` and its hash, ``seed``."""
-    frequent_from, oldest = schedule.frequent_from(), schedule.scan - schedule.n_shards + 1
-    for batch in batches:
-        for first, texts in Texts.of(batch["text"]).portions():
-            rows, words = batch.slice(first, len(texts)), _Words.of(texts.ascii_lower())
-            if oldest <= 0:
-                sizes = np.bincount(words.rows, minlength=len(rows))
-                yield _occurrences(rows["lang"], pa.repeat("", len(rows)), 0, 0, 0, sizes)
-
-            # Where the phrases of each length begin whose subphrases are all frequent, and since when they are.
-            at, since = np.arange(len(words.rows)), np.zeros(len(words.rows), int)
-            hashes = rows["seed"].to_numpy().view(np.uint64)[words.rows]
-            for n_words in range(1, max_words + 1):
-                hashes = ragged.scramble(hashes + words.hashes[at + n_words - 1])
-                slots, active = schedule.slots(hashes), np.flatnonzero(since >= oldest)
-                langs, phrases = rows["lang"].take(words.rows[at[active]]), words.phrases(at[active], n_words)
-                yield _occurrences(langs, phrases, n_words, slots[active], since[active], 1)
-
-                known = frequent_from[slots]
-                overlap = (np.diff(at) == 1) & (np.diff(words.pieces[at]) == 0)
-                both, since = np.flatnonzero(overlap & (known[:-1] > 0) & (known[1:] > 0)), np.maximum(since, known)
-                at, since, hashes = at[both], np.maximum(since[both], since[both + 1]), hashes[both]
-
-
-class _Words(NamedTuple):
-    """The words of some texts, each with its hash, its text, and the piece between two breaks that it lies in."""
-
-    spellings: pa.StringArray
-    hashes: np.ndarray
-    rows: np.ndarray
-    pieces: np.ndarray
+        shards, n_bytes = _deal(docs, n_shards)
+        bits = min((n_bytes // BYTES_PER_SLOT).bit_length(), schedule_bits)
+        schedule = Schedule(docs.sparkSession, bits, n_shards, max_words)
+        counters = _count_in_cycles(shards, schedule, min_count)
+        schedule.record(counters)
+        spelled = shards.mapInArrow(partial(spell_frequent, schedule=schedule), "key long, lang string, phrase string")
+        phrases = store(spelled.distinct().join(counters, "key").select("lang", "phrase", "n_words", "count"))
+        schedule.slots.destroy()
+        return scratch.keep(phrases)
+
+
+def tally_active(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Iterator[pa.RecordBatch]:
+    """The counts of the phrases that are within their cycle. Texts come with ``seed``, the hash of their language."""
+    frequent_from, oldest = schedule.slots.value, schedule.scan - schedule.n_shards + 1
+    held, n_held = defaultdict(list), 0
+
+    def tallies() -> Iterator[pa.RecordBatch]:
+        while held:
+            labels, parts = held.popitem()
+            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            columns = [keys, *(np.full(len(keys), label, np.int32) for label in labels), counts]
+            yield pa.record_batch(columns, names=[*_COUNTER, "count"])
+
+    for words in _Words.of(batches):
+        for n_words, (_, keys, since) in enumerate(words.candidates(frequent_from, schedule.max_words)):
+            active = np.flatnonzero(since >= max(oldest, 0))
+            for first_scan, own in positions_by_value(since[active].astype(int)):
+                held[n_words, first_scan].append(keys[active[own]])
+            n_held += len(active)
+        if n_held >= TALLIED_AT_ONCE:
+            yield from tallies()
+            n_held = 0
+    yield from tallies()
+
+
+def spell_frequent(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Iterator[pa.RecordBatch]:
+    """Key, language and words of every phrase in a frequent slot, at least once."""
+    frequent_from = schedule.slots.value
+    # Each place starts with a key that belongs elsewhere.
+    spelled = np.arange(REMEMBERED_PHRASES) + 1
+    for words in _Words.of(batches):
+        for n_words, (at, keys, _) in enumerate(words.candidates(frequent_from, schedule.max_words)):
+            is_new = (_entries(frequent_from, keys) > 0) & (_entries(spelled, keys) != keys)
+            keys, firsts = np.unique(keys[is_new], return_index=True)
+            spelled[keys % len(spelled)], at = keys, at[is_new][firsts]
+            yield pa.record_batch({"key": keys, "lang": words.languages(at), "phrase": words.phrases(at, n_words)})
+
+
+class _Candidates(NamedTuple):
+    """Where phrases of one length begin, their hashes, and the scan from which all subphrases were frequent."""
+
+    at: np.ndarray
+    keys: np.ndarray
+    since: np.ndarray
+
+
+class _Words:
+    """The words of some rows with ``lang``, ``seed`` and the given texts."""
+
+    def __init__(self, rows: pa.RecordBatch, texts: Texts) -> None:
+        breaks = _IS_BREAK.take(texts.data)
+        self._rows, self._texts, self._spans = rows, texts, texts.runs(~(breaks | texts.is_space()))
+        self._opens_piece = np.zeros(len(self._spans.starts) + 1, bool)
+        self._opens_piece[np.searchsorted(self._spans.starts, np.flatnonzero(breaks))] = True
+        self._opens_piece[self._spans.bounds] = True
 
     @classmethod
-    def of(cls, texts: Texts) -> Self:
-        breaks = _IS_BREAK[texts.data]
-        inside = ~(breaks | texts.is_space())
-        spans = texts.runs(inside)
-        offsets = pa.py_buffer(ragged.bounds_of(spans.ends - spans.starts).astype(np.int32))
-        spellings = pa.StringArray.from_buffers(len(spans.starts), offsets, pa.py_buffer(texts.data[inside]))
-        pieces = np.searchsorted(texts.cut_before(breaks).starts, spans.starts, "right")
-        return cls(spellings, texts.hashes(spans), ragged.owners(spans.bounds), pieces)
+    def of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Words"]:
+        for batch in batches:
+            for first, texts in Texts.of(batch["text"]).portions():
+                yield cls(batch.slice(first, len(texts)), texts.ascii_lower())
+
+    def candidates(self, frequent_from: np.ndarray, max_words: int) -> Iterator[_Candidates]:
+        """For each length from 0 on, the occurrences of the phrases whose subphrases are all frequent."""
+        hashes = self._texts.hashes(self._spans)
+        keys = self._rows["seed"].to_numpy().repeat(np.diff(self._spans.bounds))
+        at, since = np.arange(len(hashes)), np.zeros(len(hashes), frequent_from.dtype)
+        yield _Candidates(at, keys, since)
+        for n_words in range(max_words):
+            if n_words:
+                known = _entries(frequent_from, keys)
+                overlap = (np.diff(at) == 1) & ~self._opens_piece.take(at[1:])
+                both, since = np.flatnonzero(overlap & (known[:-1] > 0) & (known[1:] > 0)), np.maximum(since, known)
+                at, keys, since = at.take(both), keys.take(both), np.maximum(since[:-1], since[1:]).take(both)
+            keys = ragged.scramble(keys.view(np.uint64) + hashes[n_words:].take(at)).view(np.int64)
+            yield _Candidates(at, keys, since)
+
+    def languages(self, at: np.ndarray) -> pa.Array:
+        return self._rows["lang"].take(np.searchsorted(self._spans.bounds, at, "right") - 1)
 
-    def phrases(self, starts: np.ndarray, n_words: int) -> pa.StringArray:
-        return pc.binary_join_element_wise(*(self.spellings.take(starts + step) for step in range(n_words)), " ")
+    def phrases(self, at: np.ndarray, n_words: int) -> pa.Array:
+        if not n_words:
+            return pa.repeat("", len(at))
+        edges = np.append(np.column_stack(self._spans[:2]), len(self._texts.data)).astype(np.int32)
+        words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, self._texts.data)))
+        return pc.binary_join_element_wise(*(words_and_gaps.take(2 * (at + step)) for step in range(n_words)), " ")
 
 
-def _occurrences(langs: pa.Array, phrases: pa.Array, *numbers: np.ndarray | int) -> pa.RecordBatch:
-    types = (np.int32, np.int32, np.int32, np.int64)
-    columns = [np.broadcast_to(values, len(phrases)).astype(kind) for values, kind in zip(numbers, types)]
-    return pa.record_batch([langs, phrases, *columns], names=[*_KEY, "count"])
+def _entries(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return table.take(keys & len(table) - 1)
 
 
-def _deal(docs: DataFrame, n_shards: int) -> DataFrame:
-    """The texts with a folder for each ``shard``, so that a scan reads only its own. Nothing is shuffled."""
+def _deal(docs: DataFrame, n_shards: int) -> tuple[DataFrame, int]:
+    """The texts with a folder for each ``shard``, so that a scan reads only its own, and the bytes of their files."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = docs.where("text != ''").select(lang, "text", F.pmod(F.hash("text"), F.lit(n_shards)).alias("shard"))
     folder = scratch_folder(docs.sparkSession)
     texts.write.partitionBy("shard").parquet(folder.path)
-    return docs.sparkSession.read.schema(texts.schema).parquet(folder.path)
+    shards, (n_bytes, _, _) = docs.sparkSession.read.schema(texts.schema).parquet(folder.path), folder.signature()
+    return shards.withColumn("seed", F.xxhash64("lang")), n_bytes
+
+
+def _count_in_cycles(shards: DataFrame, schedule: Schedule, min_count: int) -> DataFrame:
+    """The counters that reach the threshold. Scans go on for one cycle after the last new frequent subphrase."""
+    counters, n_scans = None, schedule.n_shards
+    while schedule.scan < n_scans:
+        shard = shards.where(F.col("shard") == schedule.scan % schedule.n_shards).select("seed", "text")
+        tally = partial(tally_active, schedule=schedule)
+        rows = shard.mapInArrow(tally, "key long, n_words int, first_scan int, count long").selectExpr("*", "0 before")
+        if counters is not None:
+            rows = rows.union(counters.withColumn("before", F.col("count")))
+        summed = rows.groupBy(*_COUNTER).agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
+        goes_on = F.col("first_scan") + schedule.n_shards > schedule.scan + 1
+        earlier, counters = counters, store(summed.where(goes_on | (F.col("count") >= min_count)))
+        if earlier is not None:
+            release(earlier)
+        crossed = f"before < {min_count} AND count >= {min_count} AND n_words BETWEEN 1 AND {schedule.max_words - 1}"
+        if schedule.record(counters.where(crossed)):
+            n_scans = schedule.scan + schedule.n_shards
+    return counters

@@ -52,3 +52,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, small_table(spark, [], SCHEMA), folder).count() == 0
+
+
+# Null and empty texts, a repeated row, two texts under one id, a tie between ids, and a very long text.
+ODD_ROWS = [(1, None), (2, ""), (3, TEXTS[1]), (3, TEXTS[1]), (3, TEXTS[2]), (4, TEXTS[1]), (None, TEXTS[3])]
+ODD_ROWS += [(5, prose(5, 60_000))]
+
+
+@pytest.mark.parametrize(
+    ("stage", "least", "most"),
+    [
+        ("quality_rules", [3, 3, 3, 4, None, 5], None),
+        ("near_dedup", [1, 2, 3, 3, None, 5], None),
+        ("decontamination", [1, 2, 3, 3, 3, 4, None, 5], None),
+        ("source_mixing", [1, 2, 3, 3, 3, 4, None, 5], [1, 2, 3, 3, 3, 4, None, 5] * 2),
+        ("token_output", [1, 2, 3, 3, 3, 4, None, 5], None),
+    ],
+)
+def test_every_stage_takes_odd_rows(spark, folder, stage, least, most):
+    docs = small_table(spark, [(*row, None, "a", None, "b") for row in ODD_ROWS], SCHEMA)
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, store(docs), folder).collect()
+    assert Counter(least) <= Counter(row.doc_id for row in rows) <= Counter(most or least)
+    assert stage != "token_output" or [row.n_tokens for row in rows if row.doc_id in (1, 2)] == [1, 1]

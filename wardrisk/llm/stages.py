@@ -1,7 +1,7 @@
 """The steps from raw documents to token files. Each takes a session, the documents so far, and the data folder.
 
 All but the last return the columns that they were given. The operators see those columns packed into one, so that none
-can clash with a column that an operator adds.
+can clash with a column that an operator adds. Every step reads texts of any length whole, and gives no rows for none.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardrisk.llm.decontamination import find_leaks, split_answers
 from wardrisk.llm.frames import read_table, store
-from wardrisk.llm.mixing import cyclic_weights, mix_sources, repeat_copies
+from wardrisk.llm.mixing import cyclic_weights, mix_sources, repeat_copies, word_count
 from wardrisk.llm.near_dedup import drop_near_duplicates
 from wardrisk.llm.quality import judge_quality
 from wardrisk.llm.queries import MAX_EPOCHS, MIX_SHARE, SOURCE_WEIGHTS, write_tokens
@@ -21,30 +21,40 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them."""
+    """Drop the documents that the quality rules reject, null and empty ones among them. Repeated rows all stay."""
     return judge_quality(_packed(docs, "text")).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row of the document with the smallest id."""
+    """Of each group of documents linked by ``near_dedup.SIMILARITY``, keep one row of that with the smallest id.
+
+    Null and empty texts are copies of nothing, so one row stays for each of their ids.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's ``benchmark``. Null, empty and repeated texts stay."""
     items = split_answers(read_table(spark, data_dir, "benchmark"))
     return find_leaks(_packed(docs, "doc_id", "text"), items).where("NOT contaminated").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row as often as the mix of sources takes it: never, once or twice. Repeats keep their id."""
-    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
-    planned = mix_sources(_packed(docs, "doc_id", "text", "source"), weights, MIX_SHARE, MAX_EPOCHS)
+    """Each row as often as the mix of sources takes it: never, once or twice. Repeats keep their id.
+
+    A null or empty text counts no words, and is taken as often as the draw of its source happens to reach it. The rows
+    are stored with their sizes first, so that words are counted once.
+    """
+    sized = store(docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row")))
+    planned = mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS, size=F.col("size"))
     return repeat_copies(planned).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row to token files, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
+    """Write every row to token files, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+
+    A null or empty text is the end id alone, and rows that share an id lie one after the other.
+    """
     return write_tokens(docs, output_dir)
 
 

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, scratch_folders, sql_settings
 from wardrisk.llm import phrase_counts, queries, queries_sql
 from wardrisk.llm.collocations import mine_collocations, rank_collocations
-from wardrisk.llm.phrase_counts import Schedule, frequent_phrases, spell_frequent, tally_active
+from wardrisk.llm.phrase_counts import Schedule, frequent_phrases, spell_wanted, tally_active
 from wardrisk.sources.tables import small_table
 
 SCHEMA = "lang string, text string"
@@ -66,7 +67,8 @@ def test_counts_are_exact_for_any_shards_and_however_crowded_the_schedule(spark,
 def test_a_phrase_is_counted_for_one_cycle_from_when_both_its_subphrases_are_frequent(spark):
     batches, anything = [pa.record_batch({"lang": ["en"], "seed": [7], "text": ["a b c"]})], Schedule(spark, 0, 1, 3)
     anything.record(small_table(spark, [(0,)], "key long"))
-    keys = {row["phrase"]: row["key"] for batch in spell_frequent(batches, anything) for row in batch.to_pylist()}
+    spelled = spell_wanted(batches, anything, spark.sparkContext.broadcast(np.ones(1, np.uint8)))
+    keys = {row["phrase"]: row["key"] for batch in spelled for row in batch.to_pylist()}
     schedule, counted = Schedule(spark, bits=20, n_shards=3, max_words=3), []
     for reaching in (["a", "b"], ["c", "a b"], ["b c"], [], [], [], []):
         tallied = {key for batch in tally_active(batches, schedule) for key in batch["key"].to_pylist()}

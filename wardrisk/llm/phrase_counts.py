@@ -6,17 +6,18 @@ and leaves once it has seen every shard. So one scan counts phrases of all lengt
 
 Candidates are never listed: a task works out from the subphrases of each occurrence whether its phrase is being
 counted. Nearly all counters stay below the threshold, so they are a table of 64-bit hashes. Only the frequent phrases
-are spelled out, in one last pass. Among a billion counters, a phrase shares its hash with a chance of 1 in 18 billion.
+are spelled out, in a last cycle. Among a billion counters, a phrase shares its hash with a chance of 1 in 18 billion.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,8 @@ class Schedule:
     def record(self, frequent: DataFrame) -> bool:
         """End a scan, in which the phrases with these keys reached the threshold. True if a slot was new."""
         earlier, self.scan = self.slots, self.scan + 1
-        slot = F.pmod("key", F.lit(len(earlier.value))).cast("int")
-        packed = frequent.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), slot)))
-        places, words = (column.to_numpy() for column in packed.toArrow().columns)
-        bitmap = np.zeros(len(earlier.value) // 64 + 1, "<i8")
-        bitmap[places] = words
-        new = np.unpackbits(bitmap.view(np.uint8), count=len(earlier.value), bitorder="little") & (earlier.value == 0)
+        reached = np.unpackbits(slot_bitmap(frequent, len(earlier.value)), count=len(earlier.value), bitorder="little")
+        new = reached & (earlier.value == 0)
         if new.any():
             self.slots = frequent.sparkSession.sparkContext.broadcast(np.where(new, self.scan, earlier.value))
             earlier.destroy()
@@ -89,13 +86,21 @@ def frequent_phrases(
         bits = min((n_bytes // BYTES_PER_SLOT).bit_length(), schedule_bits)
         schedule = Schedule(docs.sparkSession, bits, n_shards, max_words)
         counters = _count_in_cycles(shards, schedule, min_count)
-        schedule.record(counters)
-        spelled = shards.mapInArrow(partial(spell_frequent, schedule=schedule), "key long, lang string, phrase string")
-        phrases = store(spelled.distinct().join(counters, "key").select("lang", "phrase", "n_words", "count"))
+        phrases = _spell(counters, shards, schedule).select("lang", "phrase", "n_words", "count")
         schedule.slots.destroy()
         return scratch.keep(phrases)
 
 
+def slot_bitmap(counters: DataFrame, n_slots: int) -> np.ndarray:
+    """Bytes with a bit for each slot, set if a ``key`` falls in it. A row for every 64 slots is the most collected."""
+    slot = F.pmod("key", F.lit(n_slots)).cast("int")
+    packed = counters.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), slot)))
+    places, words = (column.to_numpy() for column in packed.toArrow().columns)
+    bitmap = np.zeros(n_slots // 64 + 1, "<i8")
+    bitmap[places] = words
+    return bitmap.view(np.uint8)
+
+
 def tally_active(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Iterator[pa.RecordBatch]:
     """The counts of the phrases that are within their cycle. Texts come with ``seed``, the hash of their language."""
     frequent_from, oldest = schedule.slots.value, schedule.scan - schedule.n_shards + 1
@@ -120,14 +125,15 @@ def tally_active(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Itera
     yield from tallies()
 
 
-def spell_frequent(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Iterator[pa.RecordBatch]:
-    """Key, language and words of every phrase in a frequent slot, at least once."""
+def spell_wanted(batches: Iterator[pa.RecordBatch], schedule: Schedule, wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Key, language and words, at least once, of every counted phrase whose slot is set in the bitmap ``wanted``."""
     frequent_from = schedule.slots.value
     # Each place starts with a key that belongs elsewhere.
     spelled = np.arange(REMEMBERED_PHRASES) + 1
     for words in _Words.of(batches):
         for n_words, (at, keys, _) in enumerate(words.candidates(frequent_from, schedule.max_words)):
-            is_new = (_entries(frequent_from, keys) > 0) & (_entries(spelled, keys) != keys)
+            slots = keys & len(frequent_from) - 1
+            is_new = (wanted.value.take(slots >> 3) >> (slots & 7) & 1 > 0) & (_entries(spelled, keys) != keys)
             keys, firsts = np.unique(keys[is_new], return_index=True)
             spelled[keys % len(spelled)], at = keys, at[is_new][firsts]
             yield pa.record_batch({"key": keys, "lang": words.languages(at), "phrase": words.phrases(at, n_words)})
@@ -215,3 +221,19 @@ def _count_in_cycles(shards: DataFrame, schedule: Schedule, min_count: int) -> D
         if schedule.record(counters.where(crossed)):
             n_scans = schedule.scan + schedule.n_shards
     return counters
+
+
+def _spell(counters: DataFrame, shards: DataFrame, schedule: Schedule) -> DataFrame:
+    """The counters with ``lang`` and ``phrase``. Each shard is searched only for those that the earlier ones lack."""
+    found = []
+    for number in range(schedule.n_shards):
+        wanted = shards.sparkSession.sparkContext.broadcast(slot_bitmap(counters, len(schedule.slots.value)))
+        spell = partial(spell_wanted, schedule=schedule, wanted=wanted)
+        spellings = shards.where(F.col("shard") == number).mapInArrow(spell, "key long, lang string, phrase string")
+        joined = store(counters.join(spellings.distinct(), "key", "left"))
+        wanted.destroy()
+        found.append(joined.where("phrase IS NOT NULL"))
+        counters = joined.where("phrase IS NULL").drop("lang", "phrase")
+        if counters.isEmpty():
+            break
+    return reduce(DataFrame.union, found)

@@ -32,6 +32,9 @@ SURPLUS_LEVELS = range(ROTATIONS[1], ROTATIONS[2])
 SUBTRIE_WORDS = 65_536
 VISITORS_PER_WORD = 2
 
+# A subtrie is not split to even out the tasks if it has no more words than this.
+MIN_SUBTRIE_WORDS = 2_048
+
 _TALLY_SCHEMA = "word string, n long, n_near long, form string, form_n long"
 
 
@@ -64,7 +67,7 @@ def group_spellings(
     with Scratch() as scratch:
         counted = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
         vocabulary = store(counted.where(F.col("n") >= min_count))
-        group_of = _letter_groups(vocabulary)
+        group_of, subtrie_words = _letter_groups(vocabulary), min(subtrie_words, _even_share(vocabulary))
         visits = _search_top(store(vocabulary.withColumn("counts", _letter_counts(group_of))), subtrie_words)
         tallies = _search_subtries(visits.where("NOT crowded"), group_of, subtrie_words).unionByName(
             _verify_crowded_leaves(visits.where("crowded"))
@@ -78,6 +81,12 @@ def group_spellings(
         return scratch.keep(store(rooted.selectExpr("word", "form", root, "n", "n_near", "form_n")))
 
 
+def _even_share(vocabulary: DataFrame) -> int:
+    """The words of all rotations that fall to one partition of a shuffle. A larger subtrie would be a straggler."""
+    n_partitions = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(len(ROTATIONS) * vocabulary.count() // n_partitions, MIN_SUBTRIE_WORDS)
+
+
 def _letter_groups(vocabulary: DataFrame) -> np.ndarray:
     """The group of each code point, such that groups are about equally common. Unicode bounds what is collected."""
     letters = vocabulary.select(F.explode(F.split("word", "")).alias("letter")).groupBy("letter").count().collect()
@@ -85,7 +94,8 @@ def _letter_groups(vocabulary: DataFrame) -> np.ndarray:
     loads = [(0, group) for group in range(LETTER_GROUPS)]
     for letter, count in sorted(letters, key=lambda row: (-row["count"], row.letter)):
         load, group = loads[0]
-        group_of[ord(letter)] = group
+        # The commonest letters get groups of their own, which are spread over the three thirds.
+        group_of[ord(letter)] = ROTATIONS[group % 3] + group // 3
         heapq.heapreplace(loads, (load + count, group))
     return group_of
 
@@ -104,31 +114,27 @@ def _search_top(words: DataFrame, subtrie_words: int) -> DataFrame:
 
     A ``node`` is a hash of the counts that lead to it. The word belongs to the one at which it has ``spent`` nothing.
     """
-    rotated = words.withColumn("rotation", F.explode(F.lit(list(ROTATIONS))))
 
     def count_at(level: int) -> Column:
         return F.get("counts", (F.col("rotation") + level) % LETTER_GROUPS)
 
-    path = [F.col("rotation").cast("long")]
-    for level in range(LETTER_GROUPS):
-        path.append(F.xxhash64(path[-1], count_at(level)))
-    first = SURPLUS_LEVELS.start
-    sizes = rotated.select(F.posexplode(F.array(*path[first:])).alias("depth", "node")).groupBy("depth", "node").count()
-    crowded = store(sizes.where(F.col("count") > subtrie_words).selectExpr("depth", "node", "true AS crowded"))
-
-    def arriving(searches: DataFrame, level: int) -> DataFrame:
-        return searches.join(crowded.where(F.col("depth") == level - first), "node", "left").fillna({"crowded": False})
+    rotated = words.withColumns({"rotation": F.explode(F.lit(list(ROTATIONS))), "spent": F.lit(NOTHING)})
+    members = visits = rotated.withColumn("node", F.xxhash64("rotation", *map(count_at, range(SURPLUS_LEVELS.start))))
+    for level in range(SURPLUS_LEVELS.start, LETTER_GROUPS + 1):
+        sizes = members.groupBy("node").count()
+        crowded = store(sizes.where(F.col("count") > subtrie_words).selectExpr("node", "true AS crowded"))
+        visits = visits.join(crowded, "node", "left").fillna({"crowded": False})
+        if level == LETTER_GROUPS or crowded.isEmpty():
+            break
+        members = members.join(crowded, "node", "left_semi").withColumn("node", F.xxhash64("node", count_at(level)))
 
-    visits = arriving(rotated.withColumns({"node": path[first], "spent": F.lit(NOTHING)}), first)
-    for level in range(first, LETTER_GROUPS)[: crowded.select("depth").distinct().count()]:
         can_turn = F.col("crowded") & F.col("spent").isin(SURPLUS, NOTHING if level in SURPLUS_LEVELS else SURPLUS)
         ways = F.explode(F.when(can_turn, F.lit([0, 1])).otherwise(F.lit([0])))
         step = F.when(F.col("spent") == NOTHING, DETOURS[NOTHING]).otherwise(DETOURS[SURPLUS])
         count = count_at(level) + F.col("detour") * step
         child = F.when(F.col("crowded"), F.xxhash64("node", count)).otherwise(F.col("node"))
         moved = visits.withColumn("detour", ways).where(count >= 0)
-        moved = moved.select("word", "n", "counts", "rotation", child.alias("node"), F.expr("spent + detour AS spent"))
-        visits = arriving(moved, level + 1)
+        visits = moved.select("word", "n", "counts", "rotation", child.alias("node"), F.expr("spent + detour AS spent"))
     return store(visits.select("word", "n", "rotation", "node", "spent", "crowded"))
 
 

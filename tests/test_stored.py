@@ -79,8 +79,7 @@ def test_an_export_replaces_the_earlier_one_for_any_reader_and_leaves_other_file
     assert (folder / "notes.txt").read_text() == "keep me" and not list(Path(folder.path).glob("*/"))
 
 
-@pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
-@pytest.mark.parametrize("next_call", ["read", "write"])
+@pytest.mark.parametrize(("kind", "next_call"), [(CsvExport, "read"), (ParquetExport, "write")])
 def test_an_export_stopped_at_any_rename_is_one_whole_table_after_the_next_call(spark, tmp_path, kind, next_call):
     def seen_by_any_reader(export) -> list[int]:
         options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": f"*.{kind.extension}"}

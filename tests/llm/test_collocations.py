@@ -82,7 +82,7 @@ def test_an_even_corpus_takes_fewer_scans_than_a_cycle_per_length(spark, monkeyp
     monkeypatch.setattr(phrase_counts, "store", lambda df: stored.append(df.columns) or store(df))
     docs = small_table(spark, [("en", f"once upon a time. {number}") for number in range(200)], SCHEMA)
     assert frequent_phrases(docs, 5, 4, n_shards=4).where("n_words = 4").first()["count"] == 200
-    assert sum("first_scan" in columns for columns in stored) == 4 + 3
+    assert sum("phrase" not in columns for columns in stored) == 4 + 3
 
 
 def test_the_ranking_agrees_with_its_definition_whatever_other_columns_there_are(spark):

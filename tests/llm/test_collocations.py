@@ -112,3 +112,19 @@ def test_a_table_without_words_gives_no_rows_and_leaves_only_its_result(spark, r
 
 def test_top_collocations(spark, data_dir):
     assert_same_rows(queries.top_collocations(spark, data_dir), run_sql(queries_sql.TOP_COLLOCATIONS_SQL, data_dir))
+
+
+@pytest.mark.parametrize("bytes_per_bucket", [1 << 24, 1 << 12])
+def test_rare_phrases_are_counted_in_parcels_and_never_become_rows(spark, monkeypatch, bytes_per_bucket):
+    store, sizes = phrase_counts.store, []
+
+    def counting(df):
+        sizes.append((stored := store(df)).count())
+        return stored
+
+    monkeypatch.setattr(phrase_counts, "store", counting)
+    monkeypatch.setattr(phrase_counts, "BYTES_PER_BUCKET", bytes_per_bucket)
+    rows = [("en", " ".join(f"so on w{row}x{word}" for word in range(200))) for row in range(100)]
+    found = frequent_phrases(small_table(spark, rows, SCHEMA), 5, 2)
+    assert rows_of(found.drop("n_words")) == sorted((*key, n) for key, n in count_everything(rows).items() if n >= 5)
+    assert max(sizes) < 500

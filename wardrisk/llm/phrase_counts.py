@@ -7,6 +7,9 @@ and leaves once it has seen every shard. So one scan counts phrases of all lengt
 Candidates are never listed: a task works out from the subphrases of each occurrence whether its phrase is being
 counted. Nearly all counters stay below the threshold, so they are a table of 64-bit hashes. Only the frequent phrases
 are spelled out, in a last cycle. Among a billion counters, a phrase shares its hash with a chance of 1 in 18 billion.
+
+There are nearly as many counters as words. They are shuffled and stored in parcels, one for each bucket of hashes, and
+the buckets grow in number with the corpus. Only the counters of frequent phrases ever become rows of their own.
 """
 
 from collections import defaultdict
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardrisk.llm import ragged
 from wardrisk.llm.frames import store
-from wardrisk.llm.texts import Texts
+from wardrisk.llm.texts import Texts, lists
 from wardrisk.operators.parcels import positions_by_value
 from wardrisk.workspace import Scratch, release, scratch_folder, ship_package
 
@@ -41,7 +44,15 @@ MAX_SCHEDULE_BITS = 27
 TALLIED_AT_ONCE = 1 << 22
 REMEMBERED_PHRASES = 1 << 20
 
+# One task adds up the counters of about so many bytes of compressed text.
+BYTES_PER_BUCKET = 16 << 20
+
+# Every task spells each wanted phrase that it meets, so the search begins with one in so many texts of a shard.
+FIRST_SEARCH_STEP = 8
+
 _COUNTER = ("key", "n_words", "first_scan")
+_ADDRESS = ("bucket", "n_words", "first_scan")
+_PARCELS = "bucket int, n_words int, first_scan int, keys binary, counts binary"
 _IS_BREAK = np.isin(np.arange(256), list(PHRASE_BREAKS))
 
 
@@ -85,7 +96,8 @@ def frequent_phrases(
         shards, n_bytes = _deal(docs, n_shards)
         bits = min((n_bytes // BYTES_PER_SLOT).bit_length(), schedule_bits)
         schedule = Schedule(docs.sparkSession, bits, n_shards, max_words)
-        counters = _count_in_cycles(shards, schedule, min_count)
+        n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_BUCKET)
+        counters = _count_in_cycles(shards, schedule, min_count, n_buckets)
         phrases = _spell(counters, shards, schedule).select("lang", "phrase", "n_words", "count")
         schedule.slots.destroy()
         return scratch.keep(phrases)
@@ -102,7 +114,10 @@ def slot_bitmap(counters: DataFrame, n_slots: int) -> np.ndarray:
 
 
 def tally_active(batches: Iterator[pa.RecordBatch], schedule: Schedule) -> Iterator[pa.RecordBatch]:
-    """The counts of the phrases that are within their cycle. Texts come with ``seed``, the hash of their language."""
+    """The counts of the phrases that are within their cycle. Texts come with ``seed``, the hash of their language.
+
+    A batch holds phrases of one length and one first scan, by rising key.
+    """
     frequent_from, oldest = schedule.slots.value, schedule.scan - schedule.n_shards + 1
     held, n_held = defaultdict(list), 0
 
@@ -203,33 +218,89 @@ def _deal(docs: DataFrame, n_shards: int) -> tuple[DataFrame, int]:
     return shards.withColumn("seed", F.xxhash64("lang")), n_bytes
 
 
-def _count_in_cycles(shards: DataFrame, schedule: Schedule, min_count: int) -> DataFrame:
+def _count_in_cycles(shards: DataFrame, schedule: Schedule, min_count: int, n_buckets: int) -> DataFrame:
     """The counters that reach the threshold. Scans go on for one cycle after the last new frequent subphrase."""
     counters, n_scans = None, schedule.n_shards
     while schedule.scan < n_scans:
         shard = shards.where(F.col("shard") == schedule.scan % schedule.n_shards).select("seed", "text")
-        tally = partial(tally_active, schedule=schedule)
-        rows = shard.mapInArrow(tally, "key long, n_words int, first_scan int, count long").selectExpr("*", "0 before")
+        tally = partial(_tally_in_parcels, schedule=schedule, n_buckets=n_buckets)
+        parcels = shard.mapInArrow(tally, _PARCELS).withColumn("carried", F.lit(False))
         if counters is not None:
-            rows = rows.union(counters.withColumn("before", F.col("count")))
-        summed = rows.groupBy(*_COUNTER).agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
-        goes_on = F.col("first_scan") + schedule.n_shards > schedule.scan + 1
-        earlier, counters = counters, store(summed.where(goes_on | (F.col("count") >= min_count)))
+            parcels = parcels.union(counters.drop("crossed").withColumn("carried", F.lit(True)))
+        summed = _add_up(parcels, n_buckets, min_count, schedule.scan + 1 - schedule.n_shards)
+        earlier, counters = counters, store(summed)
         if earlier is not None:
             release(earlier)
-        crossed = f"before < {min_count} AND count >= {min_count} AND n_words BETWEEN 1 AND {schedule.max_words - 1}"
-        if schedule.record(counters.where(crossed)):
+        subphrases = counters.where(F.col("n_words").between(1, schedule.max_words - 1))
+        if schedule.record(subphrases.select(F.explode("crossed").alias("key"))):
             n_scans = schedule.scan + schedule.n_shards
-    return counters
+    return counters.drop("crossed").mapInArrow(_as_rows, "key long, n_words int, count long")
+
+
+def _tally_in_parcels(
+    batches: Iterator[pa.RecordBatch], schedule: Schedule, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The buckets are equal ranges of keys, so a sorted tally falls apart into its parcels."""
+    for tally in tally_active(batches, schedule):
+        keys, counts = tally["key"].to_numpy(), tally["count"].to_numpy()
+        buckets = ((keys >> 32) + (1 << 31)) * n_buckets >> 32
+        starts = np.flatnonzero(ragged.run_heads(buckets))
+        labels = {name: tally[name].take(starts) for name in _ADDRESS[1:]}
+        yield pa.record_batch({"bucket": buckets[starts].astype(np.int32)} | labels | _pack(keys, counts, starts))
+
+
+def _add_up(parcels: DataFrame, n_buckets: int, min_count: int, last_complete: int) -> DataFrame:
+    """One parcel for each address, with the keys that have just ``crossed`` the threshold.
+
+    Counters that began by the scan ``last_complete`` have seen every shard, and are dropped unless they are frequent.
+    """
+
+    def merge(own: pa.Table) -> pa.Table:
+        keys, counts = _unpack(own)
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(ragged.run_heads(keys := keys.take(order)))
+        keys, counts = keys.take(starts), np.add.reduceat(counts.take(order), starts)
+        carried, before = _unpack(own.filter(own["carried"]))
+        frequent = counts >= min_count
+        crossed = np.setdiff1d(keys[frequent], carried[before >= min_count], assume_unique=True)
+        if own["first_scan"][0].as_py() <= last_complete:
+            keys, counts = keys[frequent], counts[frequent]
+        merged = {name: own[name][:1] for name in _ADDRESS} | _pack(keys, counts, np.zeros(1, int))
+        return pa.table(merged | {"crossed": lists(crossed, np.array([0, len(crossed)]))}).slice(0, min(len(keys), 1))
+
+    by_address = parcels.repartitionById(n_buckets, "bucket").groupBy(*_ADDRESS)
+    return by_address.applyInArrow(merge, f"{_PARCELS}, crossed array<long>")
+
+
+def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        keys, counts = _unpack(parcel)
+        yield pa.record_batch({"key": keys, "n_words": pa.repeat(parcel["n_words"][0], len(keys)), "count": counts})
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> dict[str, list[bytes]]:
+    """A parcel from each start on. Its counts take as few bytes each as the largest of them allows."""
+    narrow = (each.astype(np.min_scalar_type(each.max(initial=0))) for each in np.split(counts, starts[1:]))
+    parts = {"keys": np.split(keys, starts[1:]), "counts": narrow}
+    return {name: [each.tobytes() for each in arrays] for name, arrays in parts.items()}
+
+
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for own_keys, own_counts in zip(parcels["keys"], parcels["counts"]):
+        keys.append(np.frombuffer(own_keys.as_buffer(), np.int64))
+        counts.append(np.frombuffer(content := own_counts.as_buffer(), f"u{content.size // len(keys[-1])}"))
+    return np.concatenate(keys), np.concatenate(counts, dtype=np.int64)
 
 
 def _spell(counters: DataFrame, shards: DataFrame, schedule: Schedule) -> DataFrame:
-    """The counters with ``lang`` and ``phrase``. Each shard is searched only for those that the earlier ones lack."""
-    found = []
-    for number in range(schedule.n_shards):
+    """The counters with ``lang`` and ``phrase``. Texts are searched only for those that the earlier ones lack."""
+    first, *others = (F.col("shard") == number for number in range(schedule.n_shards))
+    found, early = [], F.pmod(F.xxhash64("text"), F.lit(FIRST_SEARCH_STEP)) == 0
+    for searched in (first & early, first & ~early, *others):
         wanted = shards.sparkSession.sparkContext.broadcast(slot_bitmap(counters, len(schedule.slots.value)))
         spell = partial(spell_wanted, schedule=schedule, wanted=wanted)
-        spellings = shards.where(F.col("shard") == number).mapInArrow(spell, "key long, lang string, phrase string")
+        spellings = shards.where(searched).mapInArrow(spell, "key long, lang string, phrase string")
         joined = store(counters.join(spellings.distinct(), "key", "left"))
         wanted.destroy()
         found.append(joined.where("phrase IS NOT NULL"))

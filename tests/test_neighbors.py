@@ -5,7 +5,7 @@ import pytest
 
 from tests.by_hand import cases_table, columns_of, nearest_rows
 from wardrisk.estimators import ColumnRoles
-from wardrisk.models import NearestNeighbors, near_neighbors, neighbors
+from wardrisk.models import NearestNeighbors, near_neighbors, neighbors, range_search
 from wardrisk.models.base import TrainingSet
 from wardrisk.operators import blocks
 from wardrisk.operators.parcels import unpack
@@ -81,3 +81,34 @@ def test_five_neighbours_vote(spark):
     model = NearestNeighbors().fit(cases_table(spark, np.arange(7.0)[:, None], np.array([0, 0, 1, 1, 1, 0, 0])))
     scored = model.transform(cases_table(spark, np.array([[2.1]])))
     assert columns_of(scored, "probability", "prediction", "farthest_distance")[0] == pytest.approx([0.6, 1, 2.1])
+
+
+def with_flags(rng, n):
+    return np.column_stack([scattered(rng, n), 5 * rng.integers(0, 2, (n, 3))])
+
+
+def with_outliers(rng, n):
+    return scattered(rng, n) * np.where(rng.random((n, 1)) < 0.01, 1e30, 1)
+
+
+def closer_than_single_precision(rng, n):
+    return on_a_grid(rng, n) + 1e-10 * rng.normal(size=(n, 2))
+
+
+@pytest.mark.parametrize(
+    "points",
+    [on_a_grid, one_third_copies, far_from_the_origin, with_flags, with_outliers, closer_than_single_precision],
+)
+@pytest.mark.parametrize("scale", [1e-40, 1, 1e40])
+def test_the_tightest_bounds_lose_no_neighbour(points, scale):
+    rng = np.random.default_rng(0)
+    members, queries = scale * points(rng, 3000), scale * points(rng, 300)
+    nearest, distances = nearest_rows(members, queries, 5)
+    found = neighbors.nearest_pairs(queries, members, np.arange(3000), 5, distances[:, -1])
+    assert found.member.tolist() == nearest.ravel().tolist()
+
+
+def test_queries_skip_the_members_whose_flags_put_them_out_of_reach():
+    rng = np.random.default_rng(0)
+    boxes = range_search.boxes_in_reach(with_flags(rng, 300), with_flags(rng, 6000), np.full(300, 3.0))
+    assert sum(len(asking) * len(inside) for asking, inside in boxes) < 300 * 6000 / 7

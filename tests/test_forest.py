@@ -1,5 +1,6 @@
 """The forest on tables that are many times larger than a task."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.by_hand import cases_table, columns_of
 from tests.support import assert_same_rows, pair_auc, scratch_folders
 from tests.test_models import noisy_cases, probabilities
-from wardrisk.models import RandomForest, forest, forest_model, forest_rows
+from wardrisk.models import RandomForest, forest, forest_model, forest_rows, gini_trees
 from wardrisk.models.forest_rows import ForestRows
 
 # Five bins, a label and a key.
@@ -77,3 +78,23 @@ def test_tops_that_would_outgrow_their_broadcast_are_refused(spark, monkeypatch)
     monkeypatch.setattr(forest, "MAX_BRANCHES", 10)
     with pytest.raises(ValueError, match="too large to broadcast"):
         RandomForest(trunk_rows=10).fit(cases_table(spark, *noisy_cases(100)))
+
+
+def test_a_branch_is_tallied_in_small_pieces_which_do_not_change_it(monkeypatch):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(0, [2] * 8 + [255] * 8, (60_000, 16))
+    rows = np.column_stack([bins, bins[:, -1] > rng.integers(0, 255, len(bins))]).astype(np.uint8)
+    copies = rng.integers(1, 4, len(rows)).astype(np.uint8)
+
+    def grow() -> bytes:
+        growth = gini_trees.GiniTreeGrowth(np.uint64(1), 16, 4, 30)
+        growth.finish(rows, np.arange(len(rows)), copies)
+        return growth.tree.to_bytes()
+
+    tracemalloc.start()
+    in_pieces, (_, peak) = grow(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 120 * len(rows)
+    monkeypatch.setattr(gini_trees, "TALLIED_ROWS", len(rows))
+    monkeypatch.setattr(gini_trees, "DENSE_ROWS", 2 * len(rows))
+    assert grow() == in_pieces

@@ -57,7 +57,7 @@ class MultipleImputer(Learner):
             order = [int(at) for at in np.argsort(n_gaps, kind="stable") if 0 < n_gaps[at] < blocks.n_rows]
             blocks.update(partial(_start, means=means, n_copies=self.copies))
             for _ in range(self.sweeps if order else 0):
-                sweeps = _draw_sweeps(blocks, order, self.copies, random)
+                sweeps = _draw_sweeps(blocks, order, len(columns), self.copies, random)
                 chains = [chain + sweep for chain, sweep in zip(chains, sweeps)]
                 blocks.update(partial(_replay, chains=sweeps))
         return CompletedCopies(columns, self.roles.key, means, chains)
@@ -102,12 +102,16 @@ def pool_estimates(estimates: DataFrame, by: str) -> DataFrame:
     return pooled.withColumn("std_error", F.sqrt(total_variance)).drop("copies")
 
 
-def _draw_sweeps(blocks: Blocks, order: Sequence[int], n_copies: int, random: np.random.Generator) -> list[list[Draw]]:
+def _draw_sweeps(
+    blocks: Blocks, order: Sequence[int], width: int, n_copies: int, random: np.random.Generator
+) -> list[list[Draw]]:
     """For each copy one draw per incomplete feature, each seeing the values that the earlier ones filled in."""
     sweeps: list[list[Draw]] = [[] for _ in range(n_copies)]
     for columns in batched(order, REGRESSIONS_PER_PASS):
         streams = random.integers(1 << 62, size=(n_copies, len(columns))).tolist()
-        by_copy = blocks.total(partial(_grams_by_pattern, earlier=sweeps, columns=columns, streams=streams))["grams"]
+        grams_by_pattern = partial(_grams_by_pattern, earlier=sweeps, columns=columns, streams=streams)
+        n_bytes = 8 * n_copies * (width + 1 + len(columns)) ** 2 << len(columns)
+        by_copy = blocks.total(grams_by_pattern, n_bytes=max(n_bytes, 1))["grams"]
         for sweep, grams, own_streams in zip(sweeps, by_copy, streams):
             for bit, (column, stream) in enumerate(zip(columns, own_streams)):
                 has_gap = (np.arange(len(grams)) >> bit & 1).astype(bool)

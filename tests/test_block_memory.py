@@ -1,7 +1,11 @@
 """What a Python worker holds of a large table at one time."""
 
+import numpy as np
 import pyarrow as pa
 
+from wardrisk.models.base import NO_FOLD
+from wardrisk.models.boosting_rows import BoostingRows, Fits
+from wardrisk.models.trees import Binning
 from wardrisk.operators.blocks import Blocks
 
 
@@ -13,3 +17,13 @@ def test_a_large_table_reaches_workers_in_small_batches_of_small_blocks(spark):
         sizes = packed.df.mapInArrow(lambda given: (pa.record_batch({"n": [each.nbytes]}) for each in given), "n long")
         assert sum(row.n for row in rows) == 400_000 and max(rows).n < 9_000
         assert max(sizes.collect()).n < 8 << 20
+
+
+def test_the_passes_of_boosting_get_small_batches_too(spark):
+    table = spark.range(20).selectExpr("id", "id % 2 AS y", "0 AS fold")
+    fits = Fits(np.array([0]), np.array([NO_FOLD]), np.zeros(1))
+    with Blocks.of(table, "id", ["id"], y="y", fold="fold") as packed:
+        with BoostingRows(packed, [Binning([np.zeros(1)])], fits) as rows:
+            wide = rows.spark.range(40, numPartitions=1).selectExpr("binary(repeat(string(id), 500000)) AS bins")
+            sizes = wide.mapInArrow(lambda given: (pa.record_batch({"n": [each.nbytes]}) for each in given), "n long")
+            assert max(sizes.collect()).n < 8 << 20

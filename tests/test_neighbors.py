@@ -9,6 +9,8 @@ from wardrisk.models import NearestNeighbors, near_neighbors, neighbors, range_s
 from wardrisk.models.base import TrainingSet
 from wardrisk.operators import blocks
 from wardrisk.operators.parcels import unpack
+from wardrisk.sources.folders import Location
+from wardrisk.sources.stored import StoredModel
 from wardrisk.workspace import materialize
 
 
@@ -112,3 +114,43 @@ def test_queries_skip_the_members_whose_flags_put_them_out_of_reach():
     rng = np.random.default_rng(0)
     boxes = range_search.boxes_in_reach(with_flags(rng, 300), with_flags(rng, 6000), np.full(300, 3.0))
     assert sum(len(asking) * len(inside) for asking, inside in boxes) < 300 * 6000 / 7
+
+
+@pytest.mark.parametrize(("points", "region_rows"), [(with_flags, 60), (on_a_grid, 40), (one_third_copies, 150)])
+def test_a_saved_model_with_regions_finds_the_same_from_fewer_candidates(
+    spark, monkeypatch, tmp_path, points, region_rows
+):
+    for name, limit in {"REGIONS_FROM_ROWS": 1, "SAMPLE_ROWS_PER_REGION": region_rows, "TILE_ROWS": 40}.items():
+        monkeypatch.setattr(neighbors, name, limit)
+    sweep, reported = neighbors.NeighborsModel._sweep, []
+
+    def recording(*given):
+        reported.append(materialize(sweep(*given)))
+        return reported[-1]
+
+    monkeypatch.setattr(neighbors.NeighborsModel, "_sweep", recording)
+    rng = np.random.default_rng(0)
+    members, queries = points(rng, 300), points(rng, 120)
+    saved = StoredModel(Location(spark, str(tmp_path)))
+    saved.write(NearestNeighbors().fit(cases_table(spark, members)))
+
+    found = saved.read().nearest(cases_table(spark, queries)).orderBy("key", "rank").toArrow()
+    assert found["neighbor"].to_pylist() == nearest_rows(members, queries, 5)[0].ravel().tolist()
+    # Without a bound from its own region, a query gets five candidates from each of three parts.
+    assert reported[0].count() < 12 * len(queries)
+
+
+def test_a_query_whose_region_has_too_few_members_looks_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "REGIONS_FROM_ROWS", 1)
+    monkeypatch.setattr(neighbors, "SAMPLE_ROWS_PER_REGION", 8)
+    model = NearestNeighbors().fit(cases_table(spark, np.array([*range(8), 100.0, 101.0])[:, None]))
+    found = model.nearest(cases_table(spark, np.array([[99.0], [0.0]]))).orderBy("key", "rank").toArrow()
+    assert len(model.regions) == 2 and found["neighbor"].to_pylist() == [8, 9, 7, 6, 5, 0, 1, 2, 3, 4]
+
+
+def test_queries_skip_members_that_agree_on_a_distant_flag():
+    rng = np.random.default_rng(0)
+    queries, members = with_flags(rng, 300), with_flags(rng, 200)
+    members[:, -1] = 0
+    [(asking, _)] = range_search.boxes_in_reach(queries, members, np.full(300, 3.0))
+    assert asking.tolist() == np.flatnonzero(queries[:, -1] == 0).tolist()

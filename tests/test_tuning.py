@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.by_hand import cases_table, columns_of
-from tests.support import assert_same_rows, by_key, executed_plan, pair_auc
+from tests.support import assert_same_rows, by_key, executed_plan, pair_auc, scratch_folders
 from wardrisk.estimators import ColumnRoles
 from wardrisk.models import BoostedTrees, Logistic, boosting_passes, boosting_rows, catalog
 from wardrisk.models.base import TrainingSet
@@ -123,3 +123,17 @@ def test_ties_go_to_the_lower_settings_in_the_given_order(data):
 def test_any_classifier_can_be_searched(data):
     ranking, _ = grid_search(Logistic(), {"c": (0.01, 1.0)}, data, N_FOLDS)
     assert by_key(ranking, "c", "cv_auc")[0.01] == pytest.approx(one_fold_at_a_time(Logistic(c=0.01), data.df))
+
+
+def test_each_level_is_counted_once_when_executors_choose_the_splits(spark, data, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "BRANCH_ROWS", 0)
+    monkeypatch.setattr(boosting_passes, "COLLECTED_BYTES", 0)
+    visit, tasks, before = BoostingRows.visit, spark.sparkContext.accumulator(0), scratch_folders(spark)
+
+    def counting_visit(rows, route, work, schema):
+        return visit(rows, route, lambda visits: tasks.add(1) or work(visits), schema)
+
+    monkeypatch.setattr(BoostingRows, "visit", counting_visit)
+    BoostedTrees(trees=1, depth=3).fit_on(data)
+    assert tasks.value == 3 * data.blocks.n_tasks
+    assert scratch_folders(spark) <= before

@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
+from tests.by_hand import cases_table
 from wardrisk.models.base import NO_FOLD
 from wardrisk.models.boosting_rows import BoostingRows, Fits
 from wardrisk.models.trees import Binning
 from wardrisk.operators.blocks import Blocks
+from wardrisk.preprocessing.multiple_imputation import MultipleImputer
 
 
 def test_a_large_table_reaches_workers_in_small_batches_of_small_blocks(spark):
@@ -27,3 +29,17 @@ def test_the_passes_of_boosting_get_small_batches_too(spark):
             wide = rows.spark.range(40, numPartitions=1).selectExpr("binary(repeat(string(id), 500000)) AS bins")
             sizes = wide.mapInArrow(lambda given: (pa.record_batch({"n": [each.nbytes]}) for each in given), "n long")
             assert max(sizes.collect()).n < 8 << 20
+
+
+def test_the_copies_of_a_multiple_imputation_share_their_observed_cells(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(400, 20))
+    x[::4, :2] = np.nan
+    update, sizes = Blocks.update, []
+
+    def measured_update(packed, change):
+        update(packed, change)
+        sizes.append(packed.total(lambda block: {"bytes": sum(each.nbytes for each in block.values())})["bytes"])
+
+    monkeypatch.setattr(Blocks, "update", measured_update)
+    MultipleImputer(copies=5, sweeps=1).fit(cases_table(spark, x, x[:, 2] > 0))
+    assert max(sizes) < 2 * x.nbytes

@@ -3,9 +3,11 @@
 Each regression's weights are drawn from their posterior, and each gap gets the prediction plus noise. The noise is a
 hash of the row's key, so a task that runs again draws the same values. It also counts as one more column, which keeps
 a fill linear. One pass can thus serve several regressions, as in ``imputation``, and all copies share it.
+
+Copies differ only in their gaps. So a block keeps the observed cells once, and a task lays out one copy at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -80,8 +82,10 @@ class CompletedCopies(Fitted):
         @F.arrow_udf("array<double>")
         def fill(keys: pa.Array, rows: pa.Array) -> pa.Array:
             x = to_matrix(rows, width)
-            drawn = _replay(_start({"key": keys.to_numpy(), "x": x}, means, len(chains)), chains)["centred"]
-            filled = np.where(np.isnan(x), drawn[:, :, :-1] + means, x).swapaxes(0, 1)
+            block = _start({"key": keys.to_numpy(), "x": x}, means, len(chains))
+            filled = x[:, None].repeat(len(chains), axis=1)
+            for copy, values in enumerate(_completed(block, chains)):
+                np.add(values[:, :-1], means, out=filled[:, copy], where=block["gaps"])
             return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(chains) * width, filled.ravel())
 
         filled = df.withColumn("_filled", fill(self.key, F.expr(feature_array(self.columns))))
@@ -130,30 +134,38 @@ def _observe(block: Block) -> Summary:
 def _start(block: Block, means: np.ndarray, n_copies: int) -> Block:
     gaps = np.isnan(block["x"])
     centred = np.column_stack([np.where(gaps, 0, block["x"] - means), np.ones(len(gaps))])
-    return {"key": block["key"], "gaps": gaps, "centred": np.stack([centred] * n_copies)}
+    return {"key": block["key"], "gaps": gaps, "centred": centred, "fills": np.zeros((n_copies, gaps.sum()))}
 
 
 def _replay(block: Block, chains: Sequence[Sequence[Draw]]) -> Block:
-    copies, rows_with_gap = block["centred"].copy(), [np.flatnonzero(gaps) for gaps in block["gaps"].T]
-    for values, chain in zip(copies, chains):
+    return block | {"fills": np.array([values[:, :-1][block["gaps"]] for values in _completed(block, chains)])}
+
+
+def _completed(block: Block, chains: Sequence[Sequence[Draw]]) -> Iterator[np.ndarray]:
+    """Each copy's centred rows in turn: its stored fills, changed by the further draws of its chain."""
+    cells, rows_with_gap = np.nonzero(block["gaps"]), [np.flatnonzero(gaps) for gaps in block["gaps"].T]
+    for fills, chain in zip(block["fills"], chains):
+        values = block["centred"].copy()
+        values[cells] = fills
         for draw in chain:
             rows = rows_with_gap[draw.column]
             expected = np.einsum("ij,j->i", values.take(rows, axis=0), draw.weights)
             values[rows, draw.column] = expected + draw.noise * _normals(block["key"][rows], draw.stream)
-    return block | {"centred": copies}
+        yield values
 
 
 def _grams_by_pattern(
     block: Block, earlier: Sequence[Sequence[Draw]], columns: Sequence[int], streams: Sequence[Sequence[int]]
 ) -> Summary:
     """Copies by patterns. Bit i of a pattern is set for a gap in ``columns[i]``, whose noise follows the columns."""
-    copies, patterns = _replay(block, earlier)["centred"], block["gaps"][:, columns] @ (1 << np.arange(len(columns)))
-    width = copies.shape[2] + len(columns)
-    grams = np.zeros((len(copies), 1 << len(columns), width, width))
-    for own_grams, values, own_streams in zip(grams, copies, streams):
+    by_pattern = list(positions_by_value(block["gaps"][:, columns] @ (1 << np.arange(len(columns)))))
+    width = block["centred"].shape[1] + len(columns)
+    grams = np.zeros((len(earlier), 1 << len(columns), width, width))
+    for own_grams, values, own_streams in zip(grams, _completed(block, earlier), streams):
         extended = np.column_stack([values, *(_normals(block["key"], stream) for stream in own_streams)])
-        for pattern, rows in positions_by_value(patterns):
-            own_grams[pattern] = extended[rows].T @ extended[rows]
+        for pattern, rows in by_pattern:
+            alike = extended.take(rows, axis=0)
+            own_grams[pattern] = alike.T @ alike
     return {"grams": grams}
 
 

@@ -1,7 +1,8 @@
 """Helpers for comparing results and for changing settings within a test."""
 
 import math
-from collections.abc import Iterator
+import tracemalloc
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -59,6 +60,16 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for ``work`` at one time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def scratch_folders(spark: SparkSession) -> set[Path]:
     """The scratch tables and checkpoints that exist now."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -4,9 +4,13 @@ import numpy as np
 import pyarrow as pa
 
 from tests.by_hand import cases_table
+from tests.support import peak_bytes
+from wardrisk.models import linear
 from wardrisk.models.base import NO_FOLD
 from wardrisk.models.boosting_rows import BoostingRows, Fits
+from wardrisk.models.svm import KernelSVM, LandmarkKernel
 from wardrisk.models.trees import Binning
+from wardrisk.operators import blocks
 from wardrisk.operators.blocks import Blocks
 from wardrisk.preprocessing.multiple_imputation import MultipleImputer
 
@@ -43,3 +47,26 @@ def test_the_copies_of_a_multiple_imputation_share_their_observed_cells(spark, m
     monkeypatch.setattr(Blocks, "update", measured_update)
     MultipleImputer(copies=5, sweeps=1).fit(cases_table(spark, x, x[:, 2] > 0))
     assert max(sizes) < 2 * x.nbytes
+
+
+def test_the_kernel_machines_make_no_spare_copies_of_a_wide_block():
+    x, rows = np.random.default_rng(0).normal(size=(8_192, 4)), np.arange(8_192)
+    kernel = LandmarkKernel(x[:256], gamma=0.25)
+    block = {"x": kernel(x), "y": rows % 2, "fold": rows % 5}
+    one_copy, encoded = block["x"].nbytes, blocks._encode(0, block)
+    folds, trials = np.array([0, NO_FOLD]), np.zeros((2, 257))
+
+    assert peak_bytes(lambda: kernel(x)) < 1.2 * one_copy
+    assert peak_bytes(lambda: list(blocks._decode([encoded]))) < 1.2 * one_copy
+    assert peak_bytes(lambda: linear._loss_sums(block, linear.LOG_LOSS, folds, trials)) < 2 * one_copy
+
+
+def test_a_task_checkpoints_only_a_bounded_share_of_the_embedded_rows(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 100)
+    monkeypatch.setattr(blocks, "WIDENED_BYTES_PER_TASK", 100 * 16 * 4)
+    update, n_tasks = Blocks.update, []
+    monkeypatch.setattr(Blocks, "update", lambda own, change: n_tasks.append(own.n_tasks) or update(own, change))
+    x = np.random.default_rng(0).normal(size=(400, 4))
+    KernelSVM(n_landmarks=16).fit(cases_table(spark, x[:, :3], x.sum(axis=1) > 0))
+    assert n_tasks == [4]

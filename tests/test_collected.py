@@ -8,6 +8,7 @@ from tests.support import assert_same_rows
 from tests.test_models import noisy_cases
 from wardrisk import models
 from wardrisk.operators import blocks
+from wardrisk.preprocessing.imputation import ChainedImputer
 
 
 @pytest.fixture
@@ -47,3 +48,15 @@ def test_large_summaries_are_added_up_before_they_are_collected(spark, collected
     with blocks.Blocks.of(spark.range(300), "id", ["id"]) as packed:
         total = packed.total(lambda block: {"sums": np.full(1 << 17, block["x"].sum())}, n_bytes=1 << 20)
     assert (total["sums"] == 44_850).all() and list(map(len, collected)) == [1]
+
+
+def test_imputation_collects_weights_instead_of_a_matrix_for_each_pattern_of_gaps(spark, monkeypatch, collected):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300, 20)) + rng.normal(size=(300, 1))
+    x[:, :8][rng.random((300, 8)) < 0.4] = np.nan
+    table, imputer = cases_table(spark, x), ChainedImputer(max_sweeps=1)
+    on_executors = imputer.fit(table)
+    assert 0 < sum(each.nbytes for each in collected) < 20_000
+
+    monkeypatch.setattr(blocks, "COLLECTED_SUMMARIES", 32)
+    assert_same_rows(on_executors.transform(table), imputer.fit(table).transform(table), tolerance=1e-12)

@@ -154,3 +154,21 @@ def test_queries_skip_members_that_agree_on_a_distant_flag():
     members[:, -1] = 0
     [(asking, _)] = range_search.boxes_in_reach(queries, members, np.full(300, 3.0))
     assert asking.tolist() == np.flatnonzero(queries[:, -1] == 0).tolist()
+
+
+def with_twin_features(rng, n):
+    x = with_flags(rng, n)
+    return np.column_stack([x, rng.integers(0, 4, n), x[:, :4] + 0.1 * rng.normal(size=(n, 4))])
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_screening_without_flags_and_minor_axes_loses_no_neighbour(offset):
+    rng = np.random.default_rng(0)
+    members, queries = offset + with_twin_features(rng, 3000), offset + with_twin_features(rng, 300)
+    nearest, distances = nearest_rows(members, queries, 5)
+    layout = range_search.along_principal_axes(queries, members, distances[:, -1])
+    assert layout.members[:, layout.major].shape == (3000, 9) and layout.members[:, layout.flags].shape == (3000, 3)
+
+    assert sum(pairs.shape[1] for pairs in range_search.pairs_within(queries, members, distances[:, -1])) < 1520
+    found = neighbors.nearest_pairs(queries, members, np.arange(3000), 5, distances[:, -1])
+    assert found.member.tolist() == nearest.ravel().tolist()

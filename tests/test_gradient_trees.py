@@ -1,9 +1,12 @@
-"""Sending rows down boosted trees."""
+"""Sending rows down boosted trees, and counting them there."""
+
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from wardrisk.models.gradient_trees import FullTrees
+from wardrisk.models import gradient_trees
+from wardrisk.models.gradient_trees import FullTrees, SplitSearch, Tallies, log_loss_derivatives
 
 
 @pytest.mark.parametrize(("depth", "n_lookups"), [(0, 0), (1, 0), (3, 0), (5, 0), (6, 1), (9, 4)])
@@ -23,3 +26,22 @@ def test_rows_reach_their_leaves_without_lookups_in_the_top_levels(monkeypatch,
     monkeypatch.setattr(FullTrees, "descend", lambda *given: lookups.append(1) or descend(*given))
     assert trees.predict(bins).tolist() == [[walk(tree, row) for row in bins] for tree in range(4)]
     assert len(lookups) == n_lookups
+
+
+@pytest.mark.parametrize("n_statistics", [2, 3])
+@pytest.mark.parametrize(
+    ("n_bins", "n_bundles"), [([255], 1), ([1, 255, 1], 1), ([1] * 80, 1), ([255, *[2] * 14, 15, 100, 17], 5)]
+)
+def test_tallies_give_the_same_histograms_from_fewer_additions(monkeypatch, n_statistics, n_bins, n_bundles):
+    monkeypatch.setattr(gradient_trees, "TALLIED_ROWS", 700)
+    rng, search = np.random.default_rng(0), SplitSearch(None, np.cumsum([0, *n_bins]), n_statistics)
+    bins, rows = rng.integers(n_bins, size=(900, len(n_bins)), dtype=np.uint8), rng.integers(900, size=2_000)
+    derivatives = log_loss_derivatives(rng.normal(size=2_000), rng.integers(2, size=2_000), 2_000)
+    places, expected, tallies = rng.integers(3, size=2_000), search.empty_histograms(4), Tallies(search, 4)
+    search.count(expected, bins, rows, derivatives, places)
+
+    with monkeypatch.context() as counting:
+        counting.setattr(np, "add", add := Mock(wraps=np.add))
+        tallies.add(bins, rows, derivatives, places)
+    assert np.array_equal(tallies.histograms(), expected)
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) == 2_000 * n_bundles * (n_statistics - 1)

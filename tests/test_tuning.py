@@ -137,3 +137,21 @@ def test_each_level_is_counted_once_when_executors_choose_the_splits(spark, data
     BoostedTrees(trees=1, depth=3).fit_on(data)
     assert tasks.value == 3 * data.blocks.n_tasks
     assert scratch_folders(spark) <= before
+
+
+def test_small_reports_share_one_task_and_large_ones_are_spread(spark, data, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(boosting_passes, "COLLECTED_BYTES", 0)
+    choose, n_tasks, candidates = boosting_passes._choose_on_executors, [], [BoostedTrees(trees=1, depth=2)]
+
+    def counting(*given):
+        level = choose(*given)
+        n_tasks.append(level.rdd.getNumPartitions())
+        return level
+
+    monkeypatch.setattr(boosting_passes, "_choose_on_executors", counting)
+    in_one_task = staged_fold_scores(candidates, data, N_FOLDS).toArrow()
+    assert n_tasks == [1, 1]
+    monkeypatch.setattr(boosting_passes, "REPORTED_BYTES_PER_TASK", 1)
+    assert_same_rows(staged_fold_scores(candidates, data, N_FOLDS), in_one_task, tolerance=0)
+    assert n_tasks[2:] == [N_FOLDS, N_FOLDS]

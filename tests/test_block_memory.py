@@ -1,5 +1,7 @@
 """What a Python worker holds of a large table at one time."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -70,3 +72,27 @@ def test_a_task_checkpoints_only_a_bounded_share_of_the_embedded_rows(spark, mon
     x = np.random.default_rng(0).normal(size=(400, 4))
     KernelSVM(n_landmarks=16).fit(cases_table(spark, x[:, :3], x.sum(axis=1) > 0))
     assert n_tasks == [4]
+
+
+def test_a_worker_adds_up_the_summaries_of_many_tasks_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "SMALL_BLOCK_ROWS", 20)
+    monkeypatch.setattr(blocks, "MAX_BLOCKS_PER_TASK", 1)
+
+    class Tracing:
+        """Starts to trace memory in the worker that receives it."""
+
+        def __reduce__(self):
+            return tracemalloc.start, ()
+
+    def with_peak(total, tracing=Tracing()):
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return total | {"peak": peak}
+
+    def summarize(block):
+        return {"sums": np.full(1 << 19, block["x"].sum())}
+
+    with Blocks.of(spark.range(600), "id", ["id"]) as packed:
+        total = packed.total(summarize, n_bytes=4 << 20, conclude=with_peak)
+    assert packed.n_tasks == 30 and (total["sums"] == 179_700).all()
+    assert 0 < total["peak"] < 80 << 20

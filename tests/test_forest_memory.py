@@ -1,9 +1,13 @@
 """What a task of a forest needs beside its rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 
 from tests.support import peak_bytes
-from wardrisk.models.forest import _Plan
+from wardrisk.models.forest import _branches_of_task, _Plan
+from wardrisk.models.forest_rows import ALL_TOPS, Routes, _row_type
+from wardrisk.models.trees import Tree
 
 
 def test_a_branch_takes_less_working_memory_than_its_rows():
@@ -18,3 +22,21 @@ def test_a_branch_takes_less_working_memory_than_its_rows():
     leaves = growth.tree.locate(rows)
     assert len(set(leaves)) == 8
     assert all(growth.tree.value[leaf] == rows[leaves == leaf, -1].mean() for leaf in set(leaves))
+
+
+def test_a_full_task_needs_less_than_twenty_bytes_beside_each_row():
+    rng, rows = np.random.default_rng(0), np.empty(1_000_000, _row_type(9))
+    rows["bins"], rows["key"] = rng.integers(255, size=rows["bins"].shape, dtype=np.uint8), np.arange(len(rows))
+    rows["label"] = rows["bins"].mean(axis=1) > 127
+    plan = _Plan(seed=0, n_trees=2, n_tops=1, n_features=9, n_candidates=3, max_depth=4)
+    routes = SimpleNamespace(value=Routes.packing({0: Tree.leaf()}, [(0, 0, len(rows))], len(rows)))
+    starts, branches = SimpleNamespace(value={0: (np.zeros(1, np.int16), np.ones(1, np.uint64))}), []
+
+    grown = _branches_of_task(plan, routes, starts, 0, ALL_TOPS, rows)
+    assert peak_bytes(lambda: branches.extend(grown)) < 20 * len(rows)
+    assert len(branches) == 2
+    for number, _, _, encoded, *_ in branches:
+        tree, copies = Tree.from_bytes(encoded), plan.bootstrap(rows["key"], number)
+        leaves, reached = np.unique(tree.locate(rows["bins"].copy()), return_inverse=True)
+        assert len(leaves) == 16
+        assert (tree.value[leaves] == np.bincount(reached, copies * rows["label"]) / np.bincount(reached, copies)).all()

build_early_warning_set: sort far fewer rows in each task

Symptom: Tasks hold so many rows for sorting that they spill once partitions grow or one stay is very busy.
Evidence: On 0.10 GB, the join to the stays sorted every event (185 MB in a task), and readings copied to each snapshot were sorted twice more as wide structs (143 and 168 MB).
Fix: Stream events past a hash table of the stays, drop those that reach no snapshot, and settle each measurement's latest value before copying it to the snapshots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1159 -> 818 s, shuffle 5.43 -> 2.38 GB, spill 0.96 -> 0.00 GB, read 1.75 -> 1.76 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 5477 -> 3479 s, shuffle 53.19 -> 31.33 GB, spill 0.79 -> 0.00 GB, read 10.66 -> 10.71 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 1813 -> 554 MB; with hot keys, at 1 GB of input CPU 960 -> 735 s, shuffle 4.11 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -12,3 +12,14 @@ def splittable(aggregated: DataFrame, key: str) -> DataFrame:
     Adding zero would not do, because the optimizer removes it.
     """
     return aggregated.withColumn(key, F.col(key).bitwiseXOR(0))
+
+
+def lookup_side(smaller: DataFrame) -> DataFrame:
+    """The much smaller side of a join, marked so that the other side streams past it and is never sorted.
+
+    A task holds one shuffle partition of it, so it must have few rows for each key. A table that is small enough for
+    Spark to broadcast is left alone, because the hint would rule that out.
+    """
+    size = smaller._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= smaller.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return smaller if is_small else smaller.hint("shuffle_hash")

@@ -1,19 +1,21 @@
 """Snapshots of a stay at regular times, each with only what was on record by then.
 
 An event is usable from when it was both taken and stored until it is too old, which is a range of snapshots.
-Events with the same range are reduced before they are copied to its snapshots, so a monitor that writes every second
-sends a few rows per task into the shuffle.
+Events that reach none of their stay's snapshots are dropped at the join. The others are reduced before they are copied
+to the snapshots, so a monitor that writes every second sends a few rows per task into the next shuffle, and the copies
+are plain numbers that need no sorting.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardrisk.functions.numbers import indicator
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import elapsed_micros, period_number, shift_time, to_micros
+from wardrisk.operators.joins import lookup_side
 from wardrisk.operators.measurements import relevant_events
 from wardrisk.operators.temporal import window_join
 from wardrisk.sources.events import EVENT_TABLES
@@ -44,16 +46,18 @@ def snapshots(
     measurement becomes ``<name>_last``, the value taken last; ties go to the one stored last, then to the highest.
     """
     step = F.expr(f"INTERVAL {to_micros(landmarks.step_hours)} MICROSECONDS")
-    steps = stays.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(landmarks.n_steps))))
-    at_risk = steps.withColumn("as_of", F.col("intime") + step * F.col("step"))
-    in_horizon = F.col("onset_time") <= shift_time(F.col("as_of"), landmarks.horizon_hours)
-    rows = at_risk.where("as_of < outtime AND (as_of >= onset_time) IS NOT TRUE").select(
-        "stay_id", "step", "as_of", indicator(in_horizon).alias("label")
-    )
+    at_risk = _stays_at_risk(stays, landmarks)
+    steps = at_risk.withColumn("step", F.explode(F.sequence(F.lit(1), "last_step")))
+    as_of = F.col("intime") + step * F.col("step")
+    in_horizon = F.col("onset_time") <= shift_time(as_of, landmarks.horizon_hours)
+    rows = steps.select("stay_id", "step", as_of.alias("as_of"), indicator(in_horizon).alias("label"))
     for source in EVENT_TABLES:
-        if wanted := [each for each in measurements if each.source == source]:
-            known = _usable_events(stays, tables, source, wanted, landmarks)
-            rows = rows.join(known.groupBy("stay_id", "step").agg(*map(_value, wanted)), ["stay_id", "step"], "left")
+        sums = [each for each in measurements if each.source == source and each.statistic == "sum"]
+        others = [each for each in measurements if each.source == source and each.statistic != "sum"]
+        for wanted, by_step in ((sums, _totals), (others, _latest_values)):
+            if wanted:
+                usable = _usable_events(at_risk, tables, source, wanted, landmarks)
+                rows = rows.join(by_step(usable, wanted), ["stay_id", "step"], "left")
     return rows.select("stay_id", "as_of", "label", *(quoted(snapshot_name(each)) for each in measurements))
 
 
@@ -63,27 +67,64 @@ def snapshot_name(measurement: Measurement) -> str:
     return f"{measurement.name.removesuffix(f'_{measurement.statistic}')}_last"
 
 
+def _stays_at_risk(stays: DataFrame, landmarks: Landmarks) -> DataFrame:
+    """The stays that have snapshots, with the ``last_step`` that lies strictly before outtime and any onset."""
+    followed = elapsed_micros(F.col("intime"), F.least("outtime", "onset_time"))
+    n_steps = period_number(followed - 1, F.lit(to_micros(landmarks.step_hours)))
+    at_risk = stays.where(F.col("outtime").isNotNull() & (n_steps >= 1))
+    return at_risk.withColumn("last_step", F.least(n_steps, F.lit(landmarks.n_steps)).cast("int"))
+
+
 def _usable_events(
     stays: DataFrame, tables: TableSet, source: str, wanted: Sequence[Measurement], landmarks: Landmarks
 ) -> DataFrame:
-    """Rows of stay_id, step and itemid with the ``latest`` and the ``total`` of some of the events usable there."""
+    """The events that some snapshot of a stay can use, with the ``first`` and the ``last`` step that can."""
     table, length = EVENT_TABLES[source], F.lit(to_micros(landmarks.step_hours))
     events = tables[source].select(table.owner, "itemid", "charttime", "storetime", F.col(table.value).alias("value"))
     window = TimeWindow(landmarks.step_hours - landmarks.lookback_hours, landmarks.step_hours * landmarks.n_steps)
     stored = relevant_events(events, wanted).where("storetime IS NOT NULL")
-    nearby = window_join(stays.select("subject_id", "stay_id", "intime"), stored, table.owner, window)
+    anchors = lookup_side(stays.select("subject_id", "stay_id", "intime", "last_step"))
+    nearby = window_join(anchors, stored, table.owner, window)
 
     on_record = elapsed_micros(F.col("intime"), F.greatest("charttime", "storetime"))
-    expiry = elapsed_micros(F.col("intime"), shift_time(F.col("charttime"), landmarks.lookback_hours))
-    first = F.greatest(-period_number(-on_record, length), F.lit(1)).alias("first")
-    last = F.least(period_number(expiry, length), F.lit(landmarks.n_steps)).alias("last")
-    reduced = nearby.groupBy("stay_id", "itemid", first, last).agg(
-        F.max(F.struct("charttime", "storetime", "value")).alias("latest"), F.sum("value").alias("total")
+    expiry = elapsed_micros(F.col("intime"), F.col("charttime")) + to_micros(landmarks.lookback_hours)
+    first = F.greatest(-period_number(-on_record, length), F.lit(1))
+    last = F.least(period_number(expiry, length), "last_step")
+    return nearby.withColumns({"first": first, "last": last}).where("first <= last")
+
+
+def _totals(usable: DataFrame, wanted: Sequence[Measurement]) -> DataFrame:
+    """Per stay_id and step: the sum of each measurement's usable values."""
+    ranges = usable.groupBy("stay_id", "itemid", "first", "last").agg(F.sum("value").alias("value"))
+    totals = (F.sum(F.when(_is_own(each), F.col("value"))).alias(snapshot_name(each)) for each in wanted)
+    return _copy_to_steps(ranges).groupBy("stay_id", "step").agg(*totals)
+
+
+def _latest_values(usable: DataFrame, wanted: Sequence[Measurement]) -> DataFrame:
+    """Per stay_id and step: each measurement's latest usable value.
+
+    The latest event on record is also the last to grow too old. So the running maximum, in the order in which events
+    became usable, holds until more arrive or it expires, and gives each step one value at most.
+    """
+    arrivals = usable.groupBy("stay_id", "itemid", "first").agg(
+        F.max(F.struct("charttime", "storetime", "value")).alias("latest"), F.max("last").alias("last")
     )
-    return reduced.where("first <= last").withColumn("step", F.expr("explode(sequence(int(first), int(last)))"))
+    served = F.array_compact(F.array(*(F.when(_is_own(each), at) for at, each in enumerate(wanted))))
+    # A stay is down to a row per item and step by now, and one shuffle serves both the window and the pivot.
+    by_stay = arrivals.repartition("stay_id").withColumn("measurement", F.explode(served))
+    so_far = Window.partitionBy("stay_id", "measurement").orderBy("first")
+    until = F.least(F.max("last").over(so_far), F.lead("first").over(so_far) - 1).alias("last")
+    ranges = by_stay.select("stay_id", "measurement", "first", until, F.max("latest").over(so_far).alias("latest"))
+    values = (
+        F.max(F.when(F.col("measurement") == at, F.col("latest.value"))).alias(snapshot_name(each))
+        for at, each in enumerate(wanted)
+    )
+    return _copy_to_steps(ranges).groupBy("stay_id", "step").agg(*values)
+
+
+def _copy_to_steps(ranges: DataFrame) -> DataFrame:
+    return ranges.where("first <= last").withColumn("step", F.expr("explode(sequence(int(first), int(last)))"))
 
 
-def _value(measurement: Measurement) -> Column:
-    is_own = F.col("itemid").isin(*measurement.items) if measurement.items else F.lit(True)
-    total, latest = F.sum(F.when(is_own, F.col("total"))), F.max(F.when(is_own, F.col("latest")))["value"]
-    return (total if measurement.statistic == "sum" else latest).alias(snapshot_name(measurement))
+def _is_own(measurement: Measurement) -> Column:
+    return F.col("itemid").isin(*measurement.items) if measurement.items else F.lit(True)

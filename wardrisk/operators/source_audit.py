load_source_tables: keep related rows together to find repeats

Symptom: Auditing the hospital tables shuffles 3.82 times their size.
Evidence: On 0.10 GB, grouping on every column scattered rows that share an owner and a time, so they compressed badly (chartevents 187 MB, labevents 113 MB) and each task sent most owners on again.
Fix: Shuffle by owner and time (diagnoses by admission) and compare whole rows there. A two-column scan first sizes the partitions; a table that would overload a task is still grouped on every column. No broadcast is added.
Effect: at 1 GB of input CPU 696 -> 546 s, shuffle 5.02 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.26 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 805 -> 487 MB; at 6 GB of input CPU 2992 -> 1891 s, shuffle 33.32 -> 16.12 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 7.55 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 805 -> 554 MB; with hot keys, at 1 GB of input CPU 632 -> 578 s, shuffle 4.92 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 805 -> 453 MB.

@@ -1,6 +1,8 @@
 """Counting repeated, unmatched and incomplete rows in the hospital's tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardrisk.functions.sql_text import any_of
@@ -35,6 +37,20 @@ NEEDED_COLUMNS = {
 # Rows with one labevent_id are copies, so these columns cannot tell rows apart and need not be read.
 IMPLIED_COLUMNS = {"labevents": ("storetime", "comments")}
 
+# What the rows of one entry share, be it an admission's list of codes, a laboratory panel or a set of vital signs.
+ENTRY_COLUMNS = {
+    "diagnoses_icd": ("subject_id", "hadm_id"),
+    "labevents": ("subject_id", "charttime"),
+    "chartevents": ("stay_id", "charttime"),
+}
+
+# In the shuffle these follow the entry's columns, so that the bytes which neighbouring rows share form long runs.
+COLUMN_ORDER = ("storetime", "icd_version", "valuenum", "itemid")
+
+# A shuffle is even if no partition has more rows than this multiple of the mean, or than this small number.
+MAX_SKEW = 1.2
+FEW_ROWS = 100_000
+
 # Sketch sizes of the item profile: quantile ranks within 0.05%, distinct counts within about 0.8%.
 QUANTILE_ACCURACY = 2_000
 DISTINCT_SKETCH_BITS = 14
@@ -71,13 +87,14 @@ def profile_items(tables: TableSet) -> DataFrame:
 
 
 def _audit_table(tables: TableSet, name: str) -> DataFrame:
-    """Rows are folded into distinct rows, and those into one row per parent, before any parent is looked up."""
-    table, keys = tables[name], PARENT_KEYS[name]
+    """Repeats are found, and the rows folded into one per parent, before any parent is looked up."""
+    table, keys = tables[name].drop(*IMPLIED_COLUMNS.get(name, ())), PARENT_KEYS[name]
     incomplete = any_of(f"{column} IS NULL" for column in NEEDED_COLUMNS[name])
-    distinct_rows = table.groupBy(*table.drop(*IMPLIED_COLUMNS.get(name, ())).columns).agg(F.count("*").alias("copies"))
-    by_parent = distinct_rows.groupBy(*keys).agg(
+    entry = ENTRY_COLUMNS.get(name)
+    counted = _mark_repeats(table, entry) if entry and _spreads_evenly(table, entry) else _fold_repeats(table)
+    by_parent = counted.groupBy(*keys).agg(
         F.expr("sum(copies) AS n_rows"),
-        F.expr("sum(copies - 1) AS n_repeats"),
+        F.expr("sum(repeats) AS n_repeats"),
         F.expr(f"sum(if({incomplete}, copies, 0)) AS n_incomplete"),
     )
     for key in keys:
@@ -85,3 +102,29 @@ def _audit_table(tables: TableSet, name: str) -> DataFrame:
     unmatched = any_of(f"has_{key} IS NULL" for key in keys)
     counts = by_parent.selectExpr("n_rows", "n_repeats", f"if({unmatched}, n_rows, 0) AS n_unmatched", "n_incomplete")
     return counts.selectExpr(*(f"coalesce(sum({count}), 0) AS {count}" for count in counts.columns))
+
+
+def _mark_repeats(table: DataFrame, entry: Sequence[str]) -> DataFrame:
+    """Every row, with ``copies`` 1, and ``repeats`` 1 if it equals an earlier row of its entry.
+
+    An entry's rows cross the shuffle side by side, so what they share is compressed away. They also meet in one task,
+    which leaves fewer rows for the fold by parent.
+    """
+    leading = [name for name in COLUMN_ORDER if name in table.columns]
+    others = [*leading, *table.drop(*entry, *leading).columns]
+    in_order = Window.partitionBy(*entry).orderBy(*others)
+    is_repeat = F.row_number().over(in_order) > F.rank().over(in_order)
+    return table.select(*entry, *others).withColumns({"copies": F.lit(1), "repeats": is_repeat.cast("int")})
+
+
+def _fold_repeats(table: DataFrame) -> DataFrame:
+    """The distinct rows with their ``copies`` and ``repeats``. This shuffles more, but evenly whatever the rows are."""
+    return table.groupBy(*table.columns).agg(F.expr("count(*) AS copies"), F.expr("count(*) - 1 AS repeats"))
+
+
+def _spreads_evenly(table: DataFrame, entry: Sequence[str]) -> bool:
+    """Whether a shuffle by entry overloads no task, as a stuck clock or a flood of copies would."""
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = table.groupBy(F.pmod(F.hash(*entry), F.lit(n_partitions))).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return not total or largest <= max(MAX_SKEW * total / n_partitions, FEW_ROWS)

@@ -1,5 +1,7 @@
 """The streams give the batch answer for any arrival order, across stops, and when a batch is run twice."""
 
+import math
+import re
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hospital import Hospital, at
-from tests.support import assert_same_rows, by_key, run_sql, scratch_folders
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, executed_plan, run_sql, scratch_folders, sql_settings
 from wardrisk.plans.risk import logistic_risk, train_model
 from wardrisk.sources.folders import Location
 from wardrisk.sources.stored import KeyedTable
@@ -110,6 +112,37 @@ def test_a_late_low_reading_moves_an_alert_earlier(spark, folder, tmp_path):
     assert seen == [None, (at(40), 1.5), (at(5), 1.0), (at(5), 1.0)]
 
 
+def test_running_means_of_odd_readings_and_an_empty_batch(spark, folder, tmp_path):
+    # Made-up readings; 220045 is the heart rate.
+    hospital = Hospital()
+    stay, undated, unknown = hospital.patient(), hospital.patient(start=None), 99
+    for owner in (stay, undated, unknown, None):
+        hospital.chart(owner, 220045, (80.0, 0), (110.0, 24), (110.0, 24), (9.0, -1), (9.0, 25), (9.0, None))
+        hospital.chart(owner, 220045, (None, 3), (math.nan, 3))
+        hospital.chart(owner, None, *((float(minute), minute / 60) for minute in range(500)))
+    tables = DataFolder(spark, hospital.write(tmp_path / "data"))
+    feed = Feed(tables, "chartevents", tmp_path / "feed")
+    job = RunningMeasurements(folder, tables["icustays"], VITALS, STUDY.feature_window)
+
+    with sql_settings(spark, AS_IF_LARGE):
+        for positions in (np.arange(len(feed.rows)), np.arange(0), [0]):
+            feed.deliver(positions)
+            feed.catch_up(job)
+    assert by_key(job.read(), "stay_id", "n_values", "heart_rate_mean", "sbp_mean") == {stay: (4, 95.0, None)}
+
+
+def test_a_large_batch_is_shuffled_with_shared_columns_first_and_never_sorted(tables, folder, tmp_path, monkeypatch):
+    feed, plans = Feed(tables, "chartevents", tmp_path / "feed"), []
+    monkeypatch.setattr(KeyedTable, "merge", lambda table, upserts: plans.append(executed_plan(upserts)))
+    feed.deliver(np.arange(len(feed.rows)))
+    with sql_settings(tables.spark, AS_IF_LARGE):
+        feed.catch_up(RunningMeasurements(folder, tables["icustays"], VITALS, STUDY.feature_window))
+
+    (plan,) = plans
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project \[stay_id#\w+, charttime#", plan)
+    assert not re.search(r"Sort \[.*_period", plan)
+
+
 def test_scoring_resumes_without_losing_or_doubling_cases(tables, folder, tmp_path):
     feed, model = Feed(tables, "holdout_cases", tmp_path / "feed"), train_model(tables["model_cases"], "study_gbm")
     for positions in feed.shuffled_halves():

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wardrisk.functions.sql_text import quoted
 from wardrisk.functions.times import shift_time
 from wardrisk.operators.all_stays import find_any_onsets
-from wardrisk.operators.joins import splittable
+from wardrisk.operators.joins import estimated_bytes, lookup_side, splittable
 from wardrisk.operators.measurements import final_statistics, partial_statistics, relevant_events
 from wardrisk.operators.metrics import add_ratios, confusion_counts
 from wardrisk.operators.outcome import ANCHOR_COLUMNS, valid_readings
@@ -170,7 +170,7 @@ class RunningMeasurements(StreamJob):
 
     def _add_batch(self, events: DataFrame, batch_id: int) -> None:
         parts = {"n_values": Aggregate("sum", F.lit(1))} | partial_statistics(self.measurements)
-        by_stay = window_join(self.stays, events, self.source.owner, self.window).groupBy("stay_id")
+        by_stay = self._join_stays(events).groupBy("stay_id")
         sums = by_stay.agg(*(part.of(part.value).alias(name) for name, part in parts.items()))
         if self._table.exists():
             stored = self._table.read().select("stay_id", "last_batch", F.struct(*parts).alias("stored"))
@@ -180,6 +180,19 @@ class RunningMeasurements(StreamJob):
         last_batch = F.lit(batch_id).cast("bigint").alias("last_batch")
         self._table.merge(sums.select("*", *final_statistics(self.measurements), last_batch))
 
+    def _join_stays(self, events: DataFrame) -> DataFrame:
+        """The batch's events inside their stays' windows.
+
+        Readings taken together differ only in value and item. With those side by side, the rest of a row repeats the
+        one before it, and the shuffle compresses it away. A partition of the same bytes then has more rows, so a batch
+        that outweighs the stays streams past them unsorted. A smaller one is left to Spark, which may broadcast it.
+        """
+        events = events.select(self.source.owner, "charttime", "value", "itemid")
+        stays = self.stays.select(*sorted({"stay_id", self.source.owner}), "intime")
+        if estimated_bytes(stays) < estimated_bytes(events):
+            stays = lookup_side(stays)
+        return window_join(stays, events, self.source.owner, self.window)
+
 
 class MonthlyModelMetrics(StreamJob):
     """Keeps each model's confusion counts and ratios per calendar month of scoring."""
